@@ -14,6 +14,11 @@ def along(day: str) -> WindowSpec:
     return Window.orderBy(day)
 
 
+def whole_series() -> WindowSpec:
+    """A window in which every row of a daily series sees all the others."""
+    return Window.partitionBy()
+
+
 def fill_gaps(series: DataFrame, day: str) -> DataFrame:
     """Add the days missing between the first and the last, with 0 in every other column."""
     last_covered = F.coalesce(F.date_sub(F.lead(day).over(along(day)), 1), day)

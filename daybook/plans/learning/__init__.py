@@ -1,0 +1 @@
+"""Jobs that learn from the deliveries in order to predict, estimate or group."""
