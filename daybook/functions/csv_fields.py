@@ -12,7 +12,8 @@ from daybook.functions.text import trim_white_space
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A field is quoted, with inner quotes doubled, or else runs to the next comma.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
 
 
 def is_blank(record: Column) -> Column:
@@ -20,6 +21,11 @@ def is_blank(record: Column) -> Column:
     return record.rlike(r"\A[ \t]*+\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record stops in the middle of a quoted field."""
+    return line.contains('"') & line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
 def split_fields(record: Column) -> Column:
     """The record's unquoted fields; null if a quoted field isn't closed right before its end."""
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))

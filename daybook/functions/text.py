@@ -1,6 +1,7 @@
 """Standardizing text cells: null tokens, padding and blanks."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def named(name: str) -> Column:
 
 def null_if_token(cell: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Null where the cell is exactly a null token. A padded token stays text."""
-    return F.when(~cell.isin(*tokens), cell)
+    return F.when(~_is_token(cell, tokens), cell)
 
 
 def trim_white_space(cell: Column) -> Column:
@@ -53,7 +54,16 @@ def trim_to_null(cell: Column) -> Column:
 
 def clean_text(cell: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The trimmed cell, or null for a blank or a null token."""
-    return F.when(~cell.isin(*tokens), trim_to_null(cell))
+    return F.when(~_is_token(cell, tokens), trim_to_null(cell))
+
+
+def _is_token(cell: Column, tokens: Sequence[str]) -> Column:
+    return F.array_contains(_text_array(tuple(tokens)), cell)
+
+
+@cache
+def _text_array(texts: tuple[str, ...]) -> Column:
+    return F.lit(list(texts)).cast("array<string>")
 
 
 def _strip(cell: Column) -> Column:

@@ -1,8 +1,9 @@
 """Turning raw text rows into typed rows. No row is dropped and no text fails the job."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.parsing import Parser, parse_date, parse_number, parse_timestamp
@@ -29,11 +30,11 @@ def standardize(
     raw: DataFrame, parsers: Mapping[str, Parser], null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Clean every text column, extra ones included, then parse those that ``parsers`` names."""
-    texts = text_columns(raw)
+    texts, tokens = text_columns(raw), tuple(null_tokens)
     # In two projections, because a parser mentions its input several times.
-    cleaned = raw.withColumns({name: clean_text(named(name), null_tokens) for name in texts})
+    cleaned = raw.withColumns({name: _cleaned(name, tokens) for name in texts})
     return cleaned.withColumns(
-        {name: parse(F.col(name)) for name, parse in parsers.items() if name in texts}
+        {name: _parsed(name, parse) for name, parse in parsers.items() if name in texts}
     )
 
 
@@ -45,3 +46,24 @@ def standardize_orders(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS)
 def standardize_items(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Items with a decimal quantity and price, and an instant."""
     return standardize(raw, ITEM_PARSERS, null_tokens)
+
+
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition on freshly parsed columns.
+
+    Spark would push a filter below the cleaning by copying the parsing into it, once per mention
+    of a column. That parses each value several times, and makes the generated method too long for
+    the JVM to compile. A generator that yields one row or none stays where it is.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+
+
+# Each node of an expression is a call into the JVM, and nearly every job needs these same ones.
+@cache
+def _cleaned(name: str, null_tokens: tuple[str, ...]) -> Column:
+    return clean_text(named(name), null_tokens)
+
+
+@cache
+def _parsed(name: str, parse: Parser) -> Column:
+    return parse(F.col(name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from daybook.functions.money import add_amounts, or_zero
-from daybook.operators.skew import split_hot
+from daybook.operators.skew import HotKeys
 from daybook.session import checkpoint
 
 Walk = Callable[..., DataFrame]
@@ -79,10 +79,10 @@ def walk_in_slices(
 
 
 def walk_by_key(
-    rows: DataFrame, keys: Sequence[str], build: Callable[[DataFrame, Walk], DataFrame]
+    rows: DataFrame, hot_keys: HotKeys, build: Callable[[DataFrame, Walk], DataFrame]
 ) -> DataFrame:
     """Apply ``build(rows, walk)`` to all keys, paying for slices only on the hot ones."""
-    ordinary, hot = split_hot(rows, keys)
+    ordinary, hot = hot_keys.split(rows)
     result = build(ordinary, walk)
     return result if hot is None else result.unionByName(build(hot, walk_in_slices))
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.money import line_amount, round_to_cents
+from daybook.operators.cleaning import where_parsed
+from daybook.operators.skew import never_broadcast
 from daybook.operators.validation import is_valid_order
 
 COMPLETED = "completed"
@@ -27,16 +29,18 @@ def completed(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status") == COMPLETED)
 
 
-def total_lines(items: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
-    """``line_count``, ``amount`` and any ``more`` aggregates per key, of items with good values.
+def priced_lines(items: DataFrame) -> DataFrame:
+    """The items that break no value rule, each with its exact ``amount``."""
+    return where_parsed(items.withColumn("amount", line_amount()), F.col("amount").isNotNull())
+
 
-    Keys without such an item have no row. Filtering the items first would give the same result,
-    but Spark would push that filter below the parsing and parse every number twice.
-    """
-    totals = items.withColumn("amount", line_amount()).groupBy(*keys)
-    return totals.agg(
-        F.count("amount").alias("line_count"), F.sum("amount").alias("amount"), *more
-    ).where(F.col("line_count") > 0)
+def total_lines(items: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
+    """``line_count``, ``amount`` and any ``more`` aggregates of the priced lines of each key."""
+    return (
+        priced_lines(items)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount"), *more)
+    )
 
 
 def order_totals(
@@ -45,7 +49,7 @@ def order_totals(
     """The exact total of each completed order that has an item with good values."""
     return (
         total_lines(items, keys)
-        .join(completed(valid_orders), list(keys))
+        .join(never_broadcast(completed(valid_orders)), list(keys))
         .select(
             *keys, "order_date", "customer_id", "line_count", F.col("amount").alias("order_total")
         )

@@ -15,7 +15,7 @@ from daybook.session import shuffle_partitions
 
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
-_SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
 _SALT = "_salt"
 
 
@@ -31,20 +31,39 @@ class HotKeys:
         """Whether a row's key is one of them. A null key is a key like any other."""
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any.
+
+        The ordinary rows come partitioned by key, so any chain of windows and aggregations within
+        a key costs that one shuffle. The hot rows stay spread out.
+        """
+        if not self.hashes:
+            return rows.repartition(*self.columns), None
+        is_hot = self.holds_row
+        return rows.where(~is_hot).repartition(*self.columns), rows.where(is_hot)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the largest keys with about ``HOT_KEY_ROWS`` rows or more, from a sample of the keys."""
     largest = (
-        rows.sample(_SAMPLE_FRACTION, seed=0)
+        rows.sample(SAMPLE_FRACTION, seed=0)
         .groupBy(F.xxhash64(*keys).alias("hash"))
         .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
+        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
     return HotKeys(tuple(keys), tuple(sorted(row.hash for row in largest)))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows in step with the data.
+
+    Spark would judge it by its compressed input files, and so underrate it about tenfold.
+    """
+    return rows.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -67,16 +86,3 @@ def lookup(
     salted = rows.withColumn(_SALT, F.spark_partition_id() % ways)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Split into the rows of ordinary keys and those of hot keys, if there are any.
-
-    The ordinary rows come partitioned by key, so any chain of windows and aggregations within a
-    key costs that one shuffle. The hot rows stay spread out.
-    """
-    hot = find_hot_keys(rows, keys)
-    if not hot.hashes:
-        return rows.repartition(*keys), None
-    is_hot = hot.holds_row
-    return rows.where(~is_hot).repartition(*keys), rows.where(is_hot)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import named
-from daybook.operators.skew import HotKeys, lookup
+from daybook.operators.skew import HotKeys, lookup, never_broadcast
 
 # A rule maps its rejection reason to the condition that breaks it. Rules apply in their order.
 Rules = Mapping[str, Column]
@@ -73,7 +73,7 @@ def tag_items(
     """
     parents = valid_orders.select(*keys, F.lit(True).alias(_HAS_ORDER))
     rules = {**item_value_rules(), ORPHAN_ITEM: F.col(_HAS_ORDER).isNull()}
-    return lookup(items, parents, keys, "left", hot).select(
+    return lookup(items, never_broadcast(parents), keys, "left", hot).select(
         *map(named, items.columns), first_failure(rules).alias(REASON)
     )
 

@@ -6,11 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.money import AMOUNT_TYPE, line_amount
+from daybook.functions.money import AMOUNT_TYPE
 from daybook.functions.text import NULL_TOKENS
 from daybook.operators import revenue
 from daybook.operators.cleaning import standardize_items, standardize_orders
-from daybook.operators.skew import HotKeys, find_hot_keys, lookup
+from daybook.operators.skew import HotKeys, find_hot_keys, lookup, never_broadcast
 from daybook.operators.validation import REQUIRED_ORDER_FIELDS, tag_items, tag_orders, valid_rows
 from daybook.operators.versions import newest_versions
 from daybook.sources.csv_files import ITEMS, ORDERS
@@ -100,18 +100,17 @@ class Book:
     @cached_property
     def revenue_lines(self) -> DataFrame:
         """The valid items of completed orders, with their amount, order date and customer."""
-        priced = self.items.withColumn("amount", line_amount().cast(AMOUNT_TYPE))
-        return self.of_completed_orders(priced.where(F.col("amount").isNotNull()))
+        lines = self.of_completed_orders(revenue.priced_lines(self.items))
+        return lines.withColumn("amount", F.col("amount").cast(AMOUNT_TYPE))
 
     @cached_property
     def order_products(self) -> DataFrame:
         """``revenue_lines`` totalled per order and product, the null product included."""
-        quantity = F.when(F.col("amount").isNotNull(), F.col("quantity"))
         totals = revenue.total_lines(
             self.items,
             [*self.keys, "product_id"],
-            F.sum(quantity).alias("units"),
-            F.max(quantity).alias("largest_quantity"),
+            F.sum("quantity").alias("units"),
+            F.max("quantity").alias("largest_quantity"),
         )
         return self.of_completed_orders(totals)
 
@@ -129,4 +128,8 @@ class Book:
         """Keep the item rows of valid, completed orders and add the order's date and customer."""
         parents = revenue.completed(self.valid_orders)
         parents = parents.select(*self.keys, "order_date", "customer_id")
-        return lookup(rows, parents, self.keys, hot=self.hot_orders)
+        return lookup(rows, never_broadcast(parents), self.keys, hot=self.hot_orders)
+
+    def join_valid_orders(self, totals: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows that have been reduced to a few per order to their valid order."""
+        return totals.join(never_broadcast(self.valid_orders), self.keys, how)

@@ -48,14 +48,10 @@ def process_batches(book: Book, run_dates: DataFrame | None = None) -> Iterator[
 
 @contextmanager
 def process_files(
-    spark: SparkSession,
-    run_date: date,
-    input_dir: str,
-    multiline: bool = True,
-    null_tokens: Sequence[str] = NULL_TOKENS,
+    spark: SparkSession, run_date: date, input_dir: str, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> Iterator[Outputs]:
     """Apply the daily rules to the two CSV files of a run date, parsing each file once."""
-    raw_orders, raw_items = read_batch(spark, input_dir, run_date, multiline)
+    raw_orders, raw_items = read_batch(spark, input_dir, run_date)
     book = Book(raw_orders, raw_items, per_run_date=True, null_tokens=null_tokens)
     with cached(book.items), process_batches(book, one_run_date(spark, run_date)) as outputs:
         yield outputs
@@ -66,7 +62,6 @@ def run_daily_job(
     run_date: str,
     input_dir: str = "data",
     output_dir: str = "output",
-    multiline: bool = True,
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> RunFolder:
     """Process ``orders_<run_date>.csv`` and ``order_items_<run_date>.csv`` into ``output_dir``.
@@ -76,7 +71,7 @@ def run_daily_job(
     """
     day = parse_run_date(run_date)
     folder = RunFolder(spark, output_dir)
-    with process_files(spark, day, input_dir, multiline, null_tokens) as outputs:
+    with process_files(spark, day, input_dir, null_tokens) as outputs:
         folder.write(outputs)
     return folder
 

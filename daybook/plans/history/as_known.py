@@ -78,7 +78,7 @@ def trace_revenue(book: Book) -> DataFrame:
     """Revenue by order date, run date of the winning order version, and run date of the items."""
     deliveries = total_lines(book.items, ["order_id", F.col("run_date").alias("item_run_date")])
     return (
-        deliveries.join(completed(book.valid_orders), "order_id")
+        completed(book.join_valid_orders(deliveries))
         .groupBy("order_date", F.col("run_date").alias("order_run_date"), "item_run_date")
         .agg(
             F.sum("line_count").alias("line_count"),

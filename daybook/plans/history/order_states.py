@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import ratio
+from daybook.operators.cleaning import where_parsed
 from daybook.operators.ordered import Walk, medians, walk_by_key
+from daybook.operators.skew import find_hot_keys
 from daybook.plans.book import Book
 from daybook.session import checkpoint, scratch_folder
 from daybook.sources.formats import PARQUET
@@ -28,7 +30,8 @@ def spells(versions: DataFrame, state: Column) -> DataFrame:
         return walk(starts.select(instants.columns), key, time, neighbours=["state", *time])
 
     timed = versions.select(*key, *time, "line_id", state.alias("state"))
-    return walk_by_key(timed.dropna(), key, build)
+    is_complete = F.isnotnull("order_id") & F.isnotnull("ingested_at") & F.isnotnull("state")
+    return walk_by_key(where_parsed(timed, is_complete), find_hot_keys(versions, key), build)
 
 
 def state_history(versions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import or_zero
 from daybook.operators.revenue import CANCELLED, COMPLETED, PENDING, total_lines
-from daybook.operators.skew import lookup
+from daybook.operators.skew import lookup, never_broadcast
 from daybook.operators.validation import is_valid_order
 from daybook.operators.versions import version
 from daybook.plans.book import Book
@@ -83,7 +83,7 @@ def once_pending_orders(book: Book) -> DataFrame:
     status = F.col("newest.status")
     return (
         orders.where(F.col("newest.is_valid") & F.col("pending").isNotNull())
-        .join(total_lines(book.items, ["order_id"]), "order_id", "left")
+        .join(never_broadcast(total_lines(book.items, ["order_id"])), "order_id", "left")
         .select(
             "order_id",
             "pending.customer_id",

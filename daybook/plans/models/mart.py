@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.money import add_amounts, as_double, line_amount
-from daybook.operators.revenue import completed, daily_totals, order_totals
-from daybook.operators.skew import find_hot_keys, lookup
-from daybook.operators.validation import tag_item_values, tag_orders, valid_rows
+from daybook.functions.money import add_amounts, as_double
+from daybook.operators.revenue import completed, daily_totals, order_totals, priced_lines
+from daybook.operators.skew import find_hot_keys, lookup, never_broadcast
+from daybook.operators.validation import tag_orders, valid_rows
 from daybook.plans.book import Book
 from daybook.plans.models.staging import (
     ITEM_COLUMNS,
@@ -38,7 +38,7 @@ def filter_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_valid_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged items with a quantity and a price of at least a cent."""
-    return valid_rows(tag_item_values(stg_order_items(spark, data_dir)))
+    return priced_lines(stg_order_items(spark, data_dir)).drop("amount")
 
 
 def semi_join_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def join_items_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the mart adds up, each with its completed order's date."""
     orders = completed(filter_valid_orders(spark, data_dir)).select("order_id", "order_date")
     lines = _join_valid_items(spark, data_dir, orders, "inner")
-    return lines.select("order_date", "order_id", "item_id", line_amount().alias("amount"))
+    return lines.select("order_date", "order_id", "item_id", "amount")
 
 
 def reconcile(batch: DataFrame, mart: DataFrame) -> DataFrame:
@@ -95,4 +95,4 @@ def reconcile_batch_and_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def _join_valid_items(spark: SparkSession, data_dir: str, orders: DataFrame, how: str) -> DataFrame:
     items = stg_order_items(spark, data_dir)
     hot = find_hot_keys(items, ["order_id"])
-    return lookup(valid_rows(tag_item_values(items)), orders, ["order_id"], how, hot)
+    return lookup(priced_lines(items), never_broadcast(orders), ["order_id"], how, hot)

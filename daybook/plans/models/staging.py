@@ -15,6 +15,7 @@ from daybook.functions.parsing import (
 )
 from daybook.operators.cleaning import text_columns
 from daybook.operators.ordered import Walk, walk_by_key
+from daybook.operators.skew import find_hot_keys
 from daybook.operators.versions import newest_versions, precedence
 from daybook.plans.book import stack_sources
 from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
@@ -130,4 +131,5 @@ def rank_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     def rank(versions: DataFrame, walk: Walk) -> DataFrame:
         return walk(versions, ["order_id"], [precedence()]).withColumnRenamed("position", "rn")
 
-    return walk_by_key(stage_versions(RAW_ORDERS.read(spark, data_dir)), ["order_id"], rank)
+    staged = stage_versions(RAW_ORDERS.read(spark, data_dir))
+    return walk_by_key(staged, find_hot_keys(staged, ["order_id"]), rank)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import or_zero
 from daybook.operators.days import month_of
-from daybook.operators.revenue import total_lines
-from daybook.operators.skew import lookup
-from daybook.operators.validation import tag_item_values, valid_rows
+from daybook.operators.revenue import priced_lines, total_lines
+from daybook.operators.skew import lookup, never_broadcast
+from daybook.operators.validation import valid_rows
 from daybook.plans.book import Book
 from daybook.session import cached, run_together, scratch_folder
 from daybook.sources.formats import JSON, PARQUET
@@ -41,8 +41,8 @@ def publish_tables(book: Book, output_dir: str) -> DataFrame:
     manifest_path = f"{output_dir}/manifest.json"
     orders = valid_rows(book.whole_orders).drop("duplicates_removed")
     orders = orders.withColumn("order_month", month_of("order_date"))
-    months = orders.select("order_id", "order_month")
-    items = lookup(valid_rows(tag_item_values(book.items)), months, ["order_id"], hot=book.hot_orders)
+    months = never_broadcast(orders.select("order_id", "order_month"))
+    items = lookup(priced_lines(book.items).drop("amount"), months, ["order_id"], hot=book.hot_orders)
     JSON.withdraw(book.spark, manifest_path, MANIFEST_SCHEMA)
     with cached(orders):
         stored = run_together(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import or_zero
 from daybook.operators.revenue import COMPLETED, total_lines
-from daybook.operators.skew import split_hot
+from daybook.operators.skew import find_hot_keys, never_broadcast
 from daybook.operators.validation import REASON, tag_orders
 from daybook.operators.versions import version
 from daybook.plans.book import Book
@@ -21,7 +21,8 @@ def find_hidden_versions(book: Book) -> DataFrame:
         .where(F.col("newest")[REASON].isNotNull() & F.col("fallback").isNotNull())
     )
     lost = F.when(F.col("fallback.status") == COMPLETED, F.col("amount"))
-    return hidden.join(total_lines(book.items, ["order_id"]), "order_id", "left").select(
+    items = never_broadcast(total_lines(book.items, ["order_id"]))
+    return hidden.join(items, "order_id", "left").select(
         "order_id",
         F.col("newest.line_id").alias("rejected_line_id"),
         F.col("newest")[REASON].alias(REASON),
@@ -40,7 +41,8 @@ def hidden_valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_ties(versions: DataFrame) -> DataFrame:
     """Each order whose versions at its latest instant differ in customer, date or status."""
-    ordinary, hot = split_hot(versions.where(F.col("order_id").isNotNull()), ["order_id"])
+    keyed = versions.where(F.col("order_id").isNotNull())
+    ordinary, hot = find_hot_keys(keyed, ["order_id"]).split(keyed)
     return _ties(ordinary) if hot is None else _ties(ordinary).unionByName(_ties(hot))
 
 

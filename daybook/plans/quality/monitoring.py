@@ -97,8 +97,7 @@ def measure_lags(book: Book) -> DataFrame:
     )
     items = total_lines(book.items, ["order_id", F.col("run_date").alias("came_on")])
     lags = (
-        stack_sources(orders, items)
-        .join(book.valid_orders, "order_id")
+        book.join_valid_orders(stack_sources(orders, items))
         .groupBy("source_table", F.date_diff("came_on", "order_date").alias("lag_days"))
         .agg(F.sum("line_count").alias("row_count"))
     )

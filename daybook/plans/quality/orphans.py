@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import as_double, line_amount
+from daybook.functions.money import as_double
 from daybook.operators.bloom import BloomTable
-from daybook.operators.revenue import total_lines
-from daybook.operators.skew import find_hot_keys, lookup
+from daybook.operators.revenue import priced_lines, total_lines
+from daybook.operators.skew import find_hot_keys, lookup, never_broadcast
 from daybook.operators.timeline import order_timeline
 from daybook.operators.validation import REASON, is_valid_order
 from daybook.plans.book import Book
@@ -19,7 +19,7 @@ def explain_orphans(book: Book) -> DataFrame:
     parents = book.orders.select("order_id", "line_id", F.col(REASON).alias("order_reason"))
     orphans = (
         total_lines(book.items, ["order_id"])
-        .join(parents, "order_id", "left")
+        .join(never_broadcast(parents), "order_id", "left")
         .where(F.col("line_id").isNull() | F.col("order_reason").isNotNull())
     )
     look_alikes = book.valid_orders.groupBy(_loose_key().alias("loose_key")).agg(
@@ -31,7 +31,8 @@ def explain_orphans(book: Book) -> DataFrame:
         .when(F.col("look_alike").isNotNull(), "near_match")
         .otherwise("unknown_order")
     )
-    return orphans.join(look_alikes, _loose_key() == F.col("loose_key"), "left").select(
+    looks_alike = _loose_key() == F.col("loose_key")
+    return orphans.join(never_broadcast(look_alikes), looks_alike, "left").select(
         "order_id",
         cause.alias("cause"),
         "order_reason",
@@ -66,9 +67,9 @@ def retry_orphans(book: Book) -> DataFrame:
         F.col("delivered.valid_status").alias("status_in_batch"),
         F.last(release, ignorenulls=True).over(from_today_on).alias("release"),
     )
-    priced = book.items.withColumn("amount", line_amount()).where(F.col("amount").isNotNull())
+    hot = find_hot_keys(book.items, keys)
     return (
-        lookup(priced, days, keys, "left", find_hot_keys(book.items, keys))
+        lookup(priced_lines(book.items), never_broadcast(days), keys, "left", hot)
         .where(F.col("status_in_batch").isNull())
         .select("run_date", "item_id", "order_id", as_double("amount"), "release.*")
     )

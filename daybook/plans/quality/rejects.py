@@ -18,12 +18,13 @@ def count_failure_patterns(book: Book) -> DataFrame:
     orders = book.orders.select(
         all_failures(validation.order_rules()).alias("failed_rules"), F.lit(1).alias("rows")
     )
-    orphan = F.when(F.col("status").isNull(), ORPHAN_ITEM)
-    items = (
-        book.items.groupBy("order_id", all_failures(validation.item_value_rules()).alias("values"))
-        .agg(F.count("*").alias("rows"))
-        .join(book.valid_orders, "order_id", "left")
-        .select(F.concat_ws("+", F.nullif("values", F.lit("")), orphan).alias("failed_rules"), "rows")
+    bad_values = all_failures(validation.item_value_rules()).alias("bad_values")
+    per_order = book.items.groupBy("order_id", bad_values).agg(F.count("*").alias("rows"))
+    failed_rules = F.concat_ws(
+        "+", F.nullif("bad_values", F.lit("")), F.when(F.col("status").isNull(), ORPHAN_ITEM)
+    )
+    items = book.join_valid_orders(per_order, "left").select(
+        failed_rules.alias("failed_rules"), "rows"
     )
     first_rule = F.substring_index("failed_rules", "+", 1)
     return (
@@ -73,7 +74,7 @@ def account_for_items(book: Book) -> DataFrame:
         .otherwise("not_completed")
     )
     buckets = (
-        per_order.join(book.valid_orders, "order_id", "left")
+        book.join_valid_orders(per_order, "left")
         .groupBy(
             "run_month", bucket.alias("bucket"), F.when(reason.isNull(), status).alias("order_status")
         )

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import line_amount, ratio
+from daybook.functions.money import ratio
+from daybook.operators.cleaning import where_parsed
 from daybook.operators.ordered import medians
-from daybook.operators.skew import find_hot_keys, lookup, split_hot
+from daybook.operators.revenue import priced_lines
+from daybook.operators.skew import find_hot_keys, lookup
 from daybook.plans.book import Book
 
 
 def find_repeats(book: Book) -> DataFrame:
     """Each item id that earns more than once within its order."""
     keys = ["order_id", "item_id"]
-    lines = book.items.withColumn("amount", line_amount()).dropna(subset=keys)
-    ordinary, hot = split_hot(lines, keys)
+    lines = book.items.dropna(subset=keys)
+    ordinary, hot = find_hot_keys(lines, keys).split(priced_lines(lines))
     # Few items repeat, so the single ones are dropped ahead of the costly distinct counts.
-    copies = F.count("amount").over(Window.partitionBy(keys))
+    copies = F.count("*").over(Window.partitionBy(keys))
     repeats = ordinary.withColumn("copies", copies).where(F.col("copies") > 1).drop("copies")
     totals = (
         (repeats if hot is None else repeats.unionByName(hot))
-        .where(F.col("amount").isNotNull())
         .groupBy(keys)
         .agg(
             F.count("*").alias("copy_count"),
@@ -45,7 +46,7 @@ def find_price_outliers(items: DataFrame, factor: int = 5, min_prices: int = 5)
     Products with fewer than ``min_prices`` positive prices are not judged.
     """
     price, median = F.col("unit_price"), F.col("median")
-    priced = items.where(F.col("product_id").isNotNull() & (price > 0))
+    priced = where_parsed(items, F.col("product_id").isNotNull() & (price > 0))
     usual = medians(priced, ["product_id"], "unit_price").where(F.col("value_count") >= min_prices)
     return (
         lookup(priced, usual, ["product_id"], hot=find_hot_keys(items, ["product_id"]))

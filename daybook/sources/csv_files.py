@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from daybook.functions.csv_fields import BYTE_ORDER_MARK, is_blank, split_fields
-from daybook.functions.text import named
 from daybook.operators.validation import REASON
 from daybook.session import run_together
+from daybook.sources.csv_records import read_records
 from daybook.sources.formats import CSV
 from daybook.sources.storage import Location
 
@@ -48,61 +48,47 @@ def batch_file(input_dir: str, kind: str, run_date: date) -> str:
     return f"{input_dir}/{kind}_{run_date}.csv"
 
 
-def read_batch(
-    spark: SparkSession, input_dir: str, run_date: date, multiline: bool = True
-) -> tuple[DataFrame, DataFrame]:
+def read_batch(spark: SparkSession, input_dir: str, run_date: date) -> tuple[DataFrame, DataFrame]:
     """The raw orders and items of a batch. The run date picks the files and filters no row."""
-    orders, items = (
-        read_as_text(spark, batch_file(input_dir, kind, run_date), required, multiline).withColumn(
-            "run_date", F.lit(run_date)
-        )
-        for kind, required in REQUIRED_COLUMNS.items()
-    )
-    return orders, items.drop("line_id")
+
+    def read(kind: str) -> DataFrame:
+        rows = read_as_text(spark, batch_file(input_dir, kind, run_date), REQUIRED_COLUMNS[kind])
+        return rows.withColumn("run_date", F.lit(run_date))
+
+    return read(ORDERS), read(ITEMS).drop("line_id")
 
 
 def export_batch(
     raw_orders: DataFrame, raw_items: DataFrame, input_dir: str, run_date: date
 ) -> None:
-    """Write stored raw rows as the files of one batch, the orders in their delivery order."""
+    """Write stored raw rows as the part files of one batch, the orders in their delivery order."""
+    spark = raw_orders.sparkSession
     orders = raw_orders.orderBy("line_id").drop("line_id", "run_date")
     items = raw_items.drop("run_date")
+    # Each part is later read by one task, so there should be one for every core.
+    cores = spark.sparkContext.defaultParallelism
+    if items.rdd.getNumPartitions() < cores:
+        items = items.repartition(cores)
     run_together(
-        raw_orders.sparkSession,
+        spark,
         lambda: CSV.replace(orders, batch_file(input_dir, ORDERS, run_date)),
         lambda: CSV.replace(items, batch_file(input_dir, ITEMS, run_date)),
     )
 
 
-def read_as_text(
-    spark: SparkSession, path: str, required: Sequence[str] = (), multiline: bool = True
-) -> DataFrame:
+def read_as_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """A headed CSV file with every column as text, and a ``line_id`` that sorts in file order.
 
     A missing file raises ``FileNotFoundError`` and missing ``required`` columns ``ValueError``.
-    Blank lines are skipped and short records padded with nulls. A record with too many fields
-    fails the action that reads it.
-
-    Spark reads a file with line breaks in quoted fields in a single task. Pass ``multiline=False``
-    for large files that have none.
+    Blank lines are skipped, empty fields are null, and short records are padded with nulls. A
+    record with too many fields or bad quoting fails the action that reads it.
     """
-    header = _read_header(Location(spark, path))
+    source = Location(spark, path)
+    header = _read_header(source)
     names = normalize_names(header)
     if missing := sorted(set(required) - set(names)):
         raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
-
-    # Spark binds columns by position. Given the header as the schema, it checks that of every part.
-    is_checkable = len({name.lower() for name in header if name}) == len(header)
-    scanned = header if is_checkable else names
-    schema = StructType([StructField(name, StringType()) for name in (*scanned, _UNEVEN_RECORD)])
-    records = (
-        spark.read.options(**CSV.options)
-        .options(multiLine=multiline, enforceSchema=not is_checkable, columnPruning=False)
-        .csv(path, schema, columnNameOfCorruptRecord=_UNEVEN_RECORD)
-    )
-    columns = [named(old).alias(new) for old, new in zip(scanned, names)]
-    numbered = records.select(_file_position().alias("line_id"), *columns, _UNEVEN_RECORD)
-    return numbered.where(_is_record(F.col(_UNEVEN_RECORD), len(names), path)).drop(_UNEVEN_RECORD)
+    return _read_parts(source, header, names) if source.is_folder() else _read_file(source, names)
 
 
 def normalize_names(header: Sequence[str]) -> list[str]:
@@ -124,15 +110,49 @@ def _read_header(source: Location) -> list[str]:
     return next(csv.reader([(line or "").removeprefix(BYTE_ORDER_MARK)]))
 
 
-def _file_position() -> Column:
+def _read_file(source: Location, names: Sequence[str]) -> DataFrame:
+    """A single file of any size, split over many tasks."""
+    text = F.col("text")
+    fields = F.when(_fits(F.col("fields"), names), F.col("fields")).otherwise(_refuse(source, text))
+    cells = [F.nullif(F.get("fields", index), F.lit("")) for index in range(len(names))]
+    return (
+        read_records(source.spark, source.path)
+        .where(~is_blank(text))
+        .withColumn("fields", split_fields(text))
+        .withColumn("fields", fields)
+        .select("line_id", *cells)
+        .toDF("line_id", *names)
+    )
+
+
+def _read_parts(source: Location, header: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """A folder of parts, each of which Spark's own reader takes whole."""
+    # Spark binds columns by position. Given the header as the schema, it checks that of every part.
+    is_checkable = len({name.lower() for name in header if name}) == len(header)
+    scanned = header if is_checkable else names
+    records = source.spark.read.options(**CSV.options, columnPruning=False).csv(
+        source.path,
+        StructType([StructField(name, StringType()) for name in (*scanned, _UNEVEN_RECORD)]),
+        enforceSchema=not is_checkable,
+        unescapedQuoteHandling="RAISE_ERROR",
+        columnNameOfCorruptRecord=_UNEVEN_RECORD,
+    )
     part = F.col("_metadata.file_name")
-    return F.struct(
-        F.length(part), part, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    place = F.struct(F.length(part), part, F.monotonically_increasing_id())
+    # Spark keeps the text of a record whose width isn't the header's: a blank, short or long one.
+    uneven = F.col(_UNEVEN_RECORD)
+    is_record = (
+        F.when(uneven.isNull(), True)
+        .when(_fits(split_fields(uneven), names), ~is_blank(uneven))
+        .otherwise(_refuse(source, uneven))
     )
+    numbered = records.select(place, "*").toDF("line_id", *names, _UNEVEN_RECORD)
+    return numbered.where(is_record).drop(_UNEVEN_RECORD)
+
+
+def _fits(fields: Column, names: Sequence[str]) -> Column:
+    return F.size(fields).between(1, len(names))
 
 
-def _is_record(uneven: Column, width: int, path: str) -> Column:
-    """Judge a record by the text that Spark keeps if its width isn't the header's."""
-    fits = F.size(split_fields(uneven)).between(1, width)
-    error = F.raise_error(F.concat(F.lit(f"Malformed record in {path}: "), uneven))
-    return F.when(uneven.isNull(), True).when(fits, ~is_blank(uneven)).otherwise(error)
+def _refuse(source: Location, record: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"Malformed record in {source.path}: "), record))

@@ -45,10 +45,14 @@ def required_columns() -> Column:
     return F.when(F.col("kind") == ORDERS, orders).when(F.col("kind") == ITEMS, items)
 
 
+def field(name: Column | str) -> Column:
+    """A split record's field under the first header of this name; null if there is none."""
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+
 def cell(name: Column | str) -> Column:
-    """A split record's field under the first header of this name; null if absent or empty."""
-    index = F.array_position("header", name).cast("int") - 1
-    return null_if_token(F.get("fields", index), ("", *NULL_TOKENS))
+    """Like ``field``, but also null if it is empty or a null token."""
+    return null_if_token(field(name), ("", *NULL_TOKENS))
 
 
 def extra_cells(known: Sequence[str]) -> Column:
@@ -137,7 +141,7 @@ class Landing:
         has_extras = F.size(F.array_except("header", F.lit(list(known)))) > 0
         rows = self.split_records(files.withColumn("has_extras", has_extras)).select(
             F.col("record_id").alias("line_id"),
-            *[cell(name).alias(name) for name in known],
+            *[field(name).alias(name) for name in known],
             F.when(F.col("has_extras"), F.to_json(trimmed)).alias("extras"),
             "run_date",
         )

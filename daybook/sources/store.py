@@ -8,6 +8,7 @@ Nothing is ever overwritten, and every earlier state stays readable.
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ class StoredTable:
     schema: str
     keys: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def stored_schema(self) -> StructType:
         bookkeeping = f", {_INCREMENT} bigint, {_REMOVED} boolean" if self.keys else ""
         return StructType.fromDDL(self.schema + bookkeeping)

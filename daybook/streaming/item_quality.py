@@ -5,15 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.money import line_amount, or_zero
-from daybook.operators.cleaning import standardize_items
-from daybook.operators.validation import (
-    INVALID_UNIT_PRICE,
-    NULL_QUANTITY,
-    REASON,
-    rejected_rows,
-    tag_item_values,
-    valid_rows,
-)
+from daybook.operators.cleaning import standardize_items, where_parsed
+from daybook.operators.validation import INVALID_UNIT_PRICE, NULL_QUANTITY, REASON, tag_item_values
 from daybook.session import scratch_folder
 from daybook.sources.formats import PARQUET
 from daybook.sources.store import Store, StoredTable
@@ -39,9 +32,10 @@ def route_items(
 ) -> list[StreamingQuery]:
     """Append each cleaned item to either ``accepted_items`` or ``quarantined_items``."""
     tagged = tag_item_values(standardize_items(raw_items))
+    is_accepted = F.col(REASON).isNull()
     return [
-        append_to_files(valid_rows(tagged), state_dir, ACCEPTED_ITEMS, every),
-        append_to_files(rejected_rows(tagged), state_dir, QUARANTINED_ITEMS, every),
+        append_to_files(where_parsed(tagged, is_accepted).drop(REASON), state_dir, ACCEPTED_ITEMS, every),
+        append_to_files(where_parsed(tagged, ~is_accepted), state_dir, QUARANTINED_ITEMS, every),
     ]
 
 
