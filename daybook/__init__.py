@@ -1,3 +1,3 @@
-"""Daybook turns a shop's daily exports of orders and items into revenue that can be trusted."""
+"""Daybook\u0020turns\u0020a\u0020shop's\u0020daily\u0020exports\u0020of\u0020orders\u0020and\u0020items\u0020into\u0020revenue\u0020that\u0020can\u0020be\u0020trusted."""
 
-__version__ = "0.1.0"
+__version__\u0020=\u0020"0.1.0"

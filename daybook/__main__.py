@@ -1,28 +1,28 @@
-"""Run the daily job: ``python -m daybook --run-date 2024-01-01``."""
+"""Run\u0020the\u0020daily\u0020job:\u0020``python\u0020-m\u0020daybook\u0020--run-date\u00202024-01-01``."""
 
-import argparse
-import json
-from collections.abc import Sequence
+import\u0020argparse
+import\u0020json
+from\u0020collections.abc\u0020import\u0020Sequence
 
-from daybook.plans.daily.batch import run_daily_job
-from daybook.session import build_session
-from daybook.sources.csv_files import parse_run_date
+from\u0020daybook.plans.daily.batch\u0020import\u0020run_daily_job
+from\u0020daybook.session\u0020import\u0020build_session
+from\u0020daybook.sources.csv_files\u0020import\u0020parse_run_date
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Process one batch and print its quality report."""
-    parser = argparse.ArgumentParser(prog="daybook", description=main.__doc__)
-    parser.add_argument("--run-date", required=True, help="the date in the file names, YYYY-MM-DD")
-    parser.add_argument("--input-dir", default="data", help="where the two CSV files lie")
-    parser.add_argument("--output-dir", default="output", help="where the outputs are replaced")
-    options = parser.parse_args(arguments)
-    try:
-        parse_run_date(options.run_date)
-    except ValueError as error:
-        parser.error(str(error))
-    folder = run_daily_job(build_session(), options.run_date, options.input_dir, options.output_dir)
-    print(json.dumps(folder.report().first().asDict(recursive=True), indent=2, default=str))
+def\u0020main(arguments:\u0020Sequence[str]\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Process\u0020one\u0020batch\u0020and\u0020print\u0020its\u0020quality\u0020report."""
+\u0020\u0020\u0020\u0020parser\u0020=\u0020argparse.ArgumentParser(prog="daybook",\u0020description=main.__doc__)
+\u0020\u0020\u0020\u0020parser.add_argument("--run-date",\u0020required=True,\u0020help="the\u0020date\u0020in\u0020the\u0020file\u0020names,\u0020YYYY-MM-DD")
+\u0020\u0020\u0020\u0020parser.add_argument("--input-dir",\u0020default="data",\u0020help="where\u0020the\u0020two\u0020CSV\u0020files\u0020lie")
+\u0020\u0020\u0020\u0020parser.add_argument("--output-dir",\u0020default="output",\u0020help="where\u0020the\u0020outputs\u0020are\u0020replaced")
+\u0020\u0020\u0020\u0020options\u0020=\u0020parser.parse_args(arguments)
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parse_run_date(options.run_date)
+\u0020\u0020\u0020\u0020except\u0020ValueError\u0020as\u0020error:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parser.error(str(error))
+\u0020\u0020\u0020\u0020folder\u0020=\u0020run_daily_job(build_session(),\u0020options.run_date,\u0020options.input_dir,\u0020options.output_dir)
+\u0020\u0020\u0020\u0020print(json.dumps(folder.report().first().asDict(recursive=True),\u0020indent=2,\u0020default=str))
 
 
-if __name__ == "__main__":
-    main()
+if\u0020__name__\u0020==\u0020"__main__":
+\u0020\u0020\u0020\u0020main()

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column\u0020expressions.\u0020All\u0020are\u0020built\u0020from\u0020Spark's\u0020own\u0020functions\u0020and\u0020run\u0020inside\u0020the\u0020JVM."""

@@ -1,46 +1,46 @@
-"""Splitting CSV records whose columns differ from row to row.
+"""Splitting\u0020CSV\u0020records\u0020whose\u0020columns\u0020differ\u0020from\u0020row\u0020to\u0020row.
 
-``from_csv`` needs one schema for all rows and repairs bad quoting silently. These expressions give
-a plain array of fields and tell a broken record from a short one.
+``from_csv``\u0020needs\u0020one\u0020schema\u0020for\u0020all\u0020rows\u0020and\u0020repairs\u0020bad\u0020quoting\u0020silently.\u0020These\u0020expressions\u0020give
+a\u0020plain\u0020array\u0020of\u0020fields\u0020and\u0020tell\u0020a\u0020broken\u0020record\u0020from\u0020a\u0020short\u0020one.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.text import trim_white_space
+from\u0020daybook.functions.text\u0020import\u0020trim_white_space
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK\u0020=\u0020"\N{BYTE\u0020ORDER\u0020MARK}"
 
-# A field is quoted, with inner quotes doubled, or else runs to the next comma.
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
+#\u0020A\u0020field\u0020is\u0020quoted,\u0020with\u0020inner\u0020quotes\u0020doubled,\u0020or\u0020else\u0020runs\u0020to\u0020the\u0020next\u0020comma.
+_OPEN_FIELD\u0020=\u0020r'"(?:[^"]++|"")*+'
+_FIELD\u0020=\u0020rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
 
 
-def is_blank(record: Column) -> Column:
-    """Whether the record holds only spaces and tabs."""
-    return record.rlike(r"\A[ \t]*+\z")
+def\u0020is_blank(record:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Whether\u0020the\u0020record\u0020holds\u0020only\u0020spaces\u0020and\u0020tabs."""
+\u0020\u0020\u0020\u0020return\u0020record.rlike(r"\A[\u0020\t]*+\z")
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record stops in the middle of a quoted field."""
-    return line.contains('"') & line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+def\u0020ends_inside_quotes(line:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Whether\u0020a\u0020line\u0020that\u0020starts\u0020a\u0020record\u0020stops\u0020in\u0020the\u0020middle\u0020of\u0020a\u0020quoted\u0020field."""
+\u0020\u0020\u0020\u0020return\u0020line.contains('"')\u0020&\u0020line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
 
 
-def split_fields(record: Column) -> Column:
-    """The record's unquoted fields; null if a quoted field isn't closed right before its end."""
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(written, _unquote)
-    )
+def\u0020split_fields(record:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020record's\u0020unquoted\u0020fields;\u0020null\u0020if\u0020a\u0020quoted\u0020field\u0020isn't\u0020closed\u0020right\u0020before\u0020its\u0020end."""
+\u0020\u0020\u0020\u0020written\u0020=\u0020F.regexp_extract_all(F.concat(record,\u0020F.lit(",")),\u0020F.lit(f"({_FIELD}),"))
+\u0020\u0020\u0020\u0020return\u0020F.when(~record.contains('"'),\u0020F.split(record,\u0020",")).when(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),\u0020F.transform(written,\u0020_unquote)
+\u0020\u0020\u0020\u0020)
 
 
-def header_names(header: Column) -> Column:
-    """A header's trimmed, lower-case names; none for a null or wrongly quoted header."""
-    fields = split_fields(F.regexp_replace(header, rf"\A{BYTE_ORDER_MARK}", ""))
-    names = F.transform(fields, lambda name: F.lower(trim_white_space(name)))
-    return F.coalesce(names, F.array())
+def\u0020header_names(header:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020header's\u0020trimmed,\u0020lower-case\u0020names;\u0020none\u0020for\u0020a\u0020null\u0020or\u0020wrongly\u0020quoted\u0020header."""
+\u0020\u0020\u0020\u0020fields\u0020=\u0020split_fields(F.regexp_replace(header,\u0020rf"\A{BYTE_ORDER_MARK}",\u0020""))
+\u0020\u0020\u0020\u0020names\u0020=\u0020F.transform(fields,\u0020lambda\u0020name:\u0020F.lower(trim_white_space(name)))
+\u0020\u0020\u0020\u0020return\u0020F.coalesce(names,\u0020F.array())
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def\u0020_unquote(field:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020inner\u0020=\u0020F.substring(field,\u00202,\u0020F.length(field)\u0020-\u00202)
+\u0020\u0020\u0020\u0020return\u0020F.when(field.startswith('"'),\u0020F.replace(inner,\u0020F.lit('""'),\u0020F.lit('"'))).otherwise(field)

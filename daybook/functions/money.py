@@ -1,44 +1,44 @@
-"""Money arithmetic.
+"""Money\u0020arithmetic.
 
-Amounts stay exact decimals until they are reported, so that no sum depends on how rows were
+Amounts\u0020stay\u0020exact\u0020decimals\u0020until\u0020they\u0020are\u0020reported,\u0020so\u0020that\u0020no\u0020sum\u0020depends\u0020on\u0020how\u0020rows\u0020were
 partitioned.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-AMOUNT_TYPE = "decimal(38,12)"
+AMOUNT_TYPE\u0020=\u0020"decimal(38,12)"
 
-# Spark adds two 38-digit decimals by giving up a decimal place. One digit less keeps them all.
-_ADDEND_TYPE = "decimal(37,12)"
+#\u0020Spark\u0020adds\u0020two\u002038-digit\u0020decimals\u0020by\u0020giving\u0020up\u0020a\u0020decimal\u0020place.\u0020One\u0020digit\u0020less\u0020keeps\u0020them\u0020all.
+_ADDEND_TYPE\u0020=\u0020"decimal(37,12)"
 
 
-def line_amount() -> Column:
-    """Quantity times unit price, unrounded; null exactly for items that break a value rule."""
-    price = F.col("unit_price")
-    return F.when(price > 0, F.col("quantity") * price)
+def\u0020line_amount()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Quantity\u0020times\u0020unit\u0020price,\u0020unrounded;\u0020null\u0020exactly\u0020for\u0020items\u0020that\u0020break\u0020a\u0020value\u0020rule."""
+\u0020\u0020\u0020\u0020price\u0020=\u0020F.col("unit_price")
+\u0020\u0020\u0020\u0020return\u0020F.when(price\u0020>\u00200,\u0020F.col("quantity")\u0020*\u0020price)
 
 
-def round_to_cents(amount: Column | str) -> Column:
-    """Round to two places, ties to even."""
-    return F.bround(amount, 2)
+def\u0020round_to_cents(amount:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Round\u0020to\u0020two\u0020places,\u0020ties\u0020to\u0020even."""
+\u0020\u0020\u0020\u0020return\u0020F.bround(amount,\u00202)
 
 
-def add_amounts(left: Column, right: Column) -> Column:
-    """The exact sum of two amounts, a null counting as zero."""
-    return or_zero(left.cast(_ADDEND_TYPE)) + or_zero(right.cast(_ADDEND_TYPE))
+def\u0020add_amounts(left:\u0020Column,\u0020right:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020exact\u0020sum\u0020of\u0020two\u0020amounts,\u0020a\u0020null\u0020counting\u0020as\u0020zero."""
+\u0020\u0020\u0020\u0020return\u0020or_zero(left.cast(_ADDEND_TYPE))\u0020+\u0020or_zero(right.cast(_ADDEND_TYPE))
 
 
-def or_zero(value: Column | str) -> Column:
-    """Zero in place of null."""
-    return F.coalesce(value, F.lit(0))
+def\u0020or_zero(value:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Zero\u0020in\u0020place\u0020of\u0020null."""
+\u0020\u0020\u0020\u0020return\u0020F.coalesce(value,\u0020F.lit(0))
 
 
-def as_double(name: str) -> Column:
-    """An exact column as a double of the same name, for reporting."""
-    return F.col(name).cast("double").alias(name)
+def\u0020as_double(name:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""An\u0020exact\u0020column\u0020as\u0020a\u0020double\u0020of\u0020the\u0020same\u0020name,\u0020for\u0020reporting."""
+\u0020\u0020\u0020\u0020return\u0020F.col(name).cast("double").alias(name)
 
 
-def ratio(part: Column, whole: Column) -> Column:
-    """``part / whole`` as a double; null unless the whole is positive."""
-    return F.when(whole > 0, part.cast("double") / whole.cast("double"))
+def\u0020ratio(part:\u0020Column,\u0020whole:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""``part\u0020/\u0020whole``\u0020as\u0020a\u0020double;\u0020null\u0020unless\u0020the\u0020whole\u0020is\u0020positive."""
+\u0020\u0020\u0020\u0020return\u0020F.when(whole\u0020>\u00200,\u0020part.cast("double")\u0020/\u0020whole.cast("double"))

@@ -1,66 +1,66 @@
-"""Reading dates, instants and numbers from trimmed text.
+"""Reading\u0020dates,\u0020instants\u0020and\u0020numbers\u0020from\u0020trimmed\u0020text.
 
-Spark's casts accept too much, such as ``2024`` or ``2024-01-05 junk`` for a date, so each one
-sits behind a pattern. Results never depend on the session's time zone or ANSI mode.
+Spark's\u0020casts\u0020accept\u0020too\u0020much,\u0020such\u0020as\u0020``2024``\u0020or\u0020``2024-01-05\u0020junk``\u0020for\u0020a\u0020date,\u0020so\u0020each\u0020one
+sits\u0020behind\u0020a\u0020pattern.\u0020Results\u0020never\u0020depend\u0020on\u0020the\u0020session's\u0020time\u0020zone\u0020or\u0020ANSI\u0020mode.
 """
 
-from collections.abc import Callable
+from\u0020collections.abc\u0020import\u0020Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.types\u0020import\u0020DecimalType
 
-Parser = Callable[[Column], Column]
+Parser\u0020=\u0020Callable[[Column],\u0020Column]
 
-# The accepted ISO 8601 forms. Whether a day exists in its month is left to the cast.
-DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_FORM = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-ZONE_FORM = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
+#\u0020The\u0020accepted\u0020ISO\u00208601\u0020forms.\u0020Whether\u0020a\u0020day\u0020exists\u0020in\u0020its\u0020month\u0020is\u0020left\u0020to\u0020the\u0020cast.
+DATE_FORM\u0020=\u0020r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TIME_FORM\u0020=\u0020r"[T\u0020](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+ZONE_FORM\u0020=\u0020r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 
-# The accepted forms of a number.
-DIGITS_FORM = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-EXPONENT_FORM = r"[eE][+-]?\d++"
+#\u0020The\u0020accepted\u0020forms\u0020of\u0020a\u0020number.
+DIGITS_FORM\u0020=\u0020r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+EXPONENT_FORM\u0020=\u0020r"[eE][+-]?\d++"
 
 
-def parse_plain_date(text: Column) -> Column:
-    """A real date written exactly ``YYYY-MM-DD``, else null."""
-    return F.when(_has_form(text, DATE_FORM), text.try_cast("date"))
+def\u0020parse_plain_date(text:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020real\u0020date\u0020written\u0020exactly\u0020``YYYY-MM-DD``,\u0020else\u0020null."""
+\u0020\u0020\u0020\u0020return\u0020F.when(_has_form(text,\u0020DATE_FORM),\u0020text.try_cast("date"))
 
 
-def parse_date(text: Column) -> Column:
-    """The date as written, whatever time and zone follow it; null for unreadable text."""
-    readable = _has_form(text, f"{DATE_FORM}(?:{TIME_FORM}{ZONE_FORM}?)?")
-    return F.when(readable, text.try_cast("date"))
+def\u0020parse_date(text:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020date\u0020as\u0020written,\u0020whatever\u0020time\u0020and\u0020zone\u0020follow\u0020it;\u0020null\u0020for\u0020unreadable\u0020text."""
+\u0020\u0020\u0020\u0020readable\u0020=\u0020_has_form(text,\u0020f"{DATE_FORM}(?:{TIME_FORM}{ZONE_FORM}?)?")
+\u0020\u0020\u0020\u0020return\u0020F.when(readable,\u0020text.try_cast("date"))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The instant written, in UTC without a zone and at midnight without a time; else null."""
-    zoned = (
-        F.when(_has_form(text, DATE_FORM + TIME_FORM + ZONE_FORM), text)
-        .when(_has_form(text, DATE_FORM + TIME_FORM), F.concat(text, F.lit("Z")))
-        .when(_has_form(text, DATE_FORM), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return zoned.try_cast("timestamp")
+def\u0020parse_timestamp(text:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020instant\u0020written,\u0020in\u0020UTC\u0020without\u0020a\u0020zone\u0020and\u0020at\u0020midnight\u0020without\u0020a\u0020time;\u0020else\u0020null."""
+\u0020\u0020\u0020\u0020zoned\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(_has_form(text,\u0020DATE_FORM\u0020+\u0020TIME_FORM\u0020+\u0020ZONE_FORM),\u0020text)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(_has_form(text,\u0020DATE_FORM\u0020+\u0020TIME_FORM),\u0020F.concat(text,\u0020F.lit("Z")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(_has_form(text,\u0020DATE_FORM),\u0020F.concat(text,\u0020F.lit("T00:00:00Z")))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020zoned.try_cast("timestamp")
 
 
-def parse_number(text: Column, precision: int = 18, scale: int = 6) -> Column:
-    """The decimal written, halves rounded away from zero; null if unreadable or too large."""
-    number = DecimalType(precision, scale)
-    # Even try_cast stalls or throws on an exponent like that of 1e-999999999, so the magnitude of
-    # such text is first settled as a double.
-    magnitude = F.abs(text.try_cast("double"))
-    in_range = F.when(magnitude < 10.0 ** -(scale + 1), "0").when(magnitude < 10.0**precision, text)
-    readable = F.when(_has_form(text, DIGITS_FORM), text).when(
-        _has_form(text, DIGITS_FORM + EXPONENT_FORM), in_range
-    )
-    return readable.try_cast(number)
+def\u0020parse_number(text:\u0020Column,\u0020precision:\u0020int\u0020=\u002018,\u0020scale:\u0020int\u0020=\u00206)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020decimal\u0020written,\u0020halves\u0020rounded\u0020away\u0020from\u0020zero;\u0020null\u0020if\u0020unreadable\u0020or\u0020too\u0020large."""
+\u0020\u0020\u0020\u0020number\u0020=\u0020DecimalType(precision,\u0020scale)
+\u0020\u0020\u0020\u0020#\u0020Even\u0020try_cast\u0020stalls\u0020or\u0020throws\u0020on\u0020an\u0020exponent\u0020like\u0020that\u0020of\u00201e-999999999,\u0020so\u0020the\u0020magnitude\u0020of
+\u0020\u0020\u0020\u0020#\u0020such\u0020text\u0020is\u0020first\u0020settled\u0020as\u0020a\u0020double.
+\u0020\u0020\u0020\u0020magnitude\u0020=\u0020F.abs(text.try_cast("double"))
+\u0020\u0020\u0020\u0020in_range\u0020=\u0020F.when(magnitude\u0020<\u002010.0\u0020**\u0020-(scale\u0020+\u00201),\u0020"0").when(magnitude\u0020<\u002010.0**precision,\u0020text)
+\u0020\u0020\u0020\u0020readable\u0020=\u0020F.when(_has_form(text,\u0020DIGITS_FORM),\u0020text).when(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_has_form(text,\u0020DIGITS_FORM\u0020+\u0020EXPONENT_FORM),\u0020in_range
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020readable.try_cast(number)
 
 
-def parse_or_fail(text: Column, parser: Parser, label: str) -> Column:
-    """Apply ``parser`` without a fallback: unreadable text fails the job, naming ``label``."""
-    message = F.concat(F.lit(f"Cannot cast {label}: '"), text, F.lit("'"))
-    return F.coalesce(parser(text), F.when(text.isNotNull(), F.raise_error(message)))
+def\u0020parse_or_fail(text:\u0020Column,\u0020parser:\u0020Parser,\u0020label:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Apply\u0020``parser``\u0020without\u0020a\u0020fallback:\u0020unreadable\u0020text\u0020fails\u0020the\u0020job,\u0020naming\u0020``label``."""
+\u0020\u0020\u0020\u0020message\u0020=\u0020F.concat(F.lit(f"Cannot\u0020cast\u0020{label}:\u0020'"),\u0020text,\u0020F.lit("'"))
+\u0020\u0020\u0020\u0020return\u0020F.coalesce(parser(text),\u0020F.when(text.isNotNull(),\u0020F.raise_error(message)))
 
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A{form}\z")
+def\u0020_has_form(text:\u0020Column,\u0020form:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020text.rlike(rf"\A{form}\z")

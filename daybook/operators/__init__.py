@@ -1 +1 @@
-"""Building blocks that take DataFrames and return DataFrames."""
+"""Building\u0020blocks\u0020that\u0020take\u0020DataFrames\u0020and\u0020return\u0020DataFrames."""

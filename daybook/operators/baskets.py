@@ -1,131 +1,131 @@
-"""Exact counts of the items that occur together in baskets of any size.
+"""Exact\u0020counts\u0020of\u0020the\u0020items\u0020that\u0020occur\u0020together\u0020in\u0020baskets\u0020of\u0020any\u0020size.
 
-Both operators take one distinct row per ``basket`` and ``item``, and read it several times.
+Both\u0020operators\u0020take\u0020one\u0020distinct\u0020row\u0020per\u0020``basket``\u0020and\u0020``item``,\u0020and\u0020read\u0020it\u0020several\u0020times.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from daybook.operators.skew import lookup
-from daybook.session import checkpoint
-
-WIDE_BASKET = 64
-
-
-def frequent_pairs(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET) -> DataFrame:
-    """The pairs ``item_a < item_b`` in at least ``min_baskets`` baskets, with all three counts.
-
-    A huge basket must not be expanded into all its pairs. By the prefix-filter principle it needn't
-    be: two items that share n baskets share one that is not among the n - 1 widest of either.
-    So each item sets those aside, candidates come from its other baskets, and the few baskets set
-    aside are then looked up for each candidate.
-    """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = checkpoint(lookup(members, sizes.where(F.col("size") > wide), ["basket"], "left"))
-    in_wide_baskets = sized.where(F.col("size").isNotNull())
-
-    widest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    set_aside = (
-        in_wide_baskets.withColumn("rank", F.row_number().over(widest_first))
-        .where(F.col("rank") < min_baskets)
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list("basket")).alias("aside"))
-    )
-    items = (
-        _frequent_items(members, min_baskets)
-        .join(set_aside, "item", "left")
-        .withColumn("aside", F.coalesce("aside", F.array()))
-    )
-    leading = lookup(sized, items, ["item"]).where(~F.array_contains("aside", F.col("basket")))
-    candidates = _count_pairs(checkpoint(leading), wide)
-
-    unchecked = F.array_union("a.aside", "b.aside")
-    holds_a = F.array_contains("a.aside", F.col("basket"))
-    probes = (
-        candidates.where(F.col("counted") + F.size(unchecked) >= min_baskets)
-        .withColumn("basket", F.explode_outer(unchecked))
-        .withColumn("item", F.when(holds_a, F.col("b.item")).otherwise(F.col("a.item")))
-    )
-    return (
-        probes.join(in_wide_baskets, ["basket", "item"], "left")
-        .groupBy(
-            *[F.col(f"{side}.item").alias(f"item_{side}") for side in "ab"],
-            *[F.col(f"{side}.baskets").alias(f"baskets_{side}") for side in "ab"],
-        )
-        .agg((F.max("counted") + F.count("size")).alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-
-
-def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
-    """The sorted sets ``items``, of 2 to ``max_size``, that ``min_baskets`` or more baskets hold.
-
-    Sets grow one item at a time. A basket is kept as a frequent set in it and the ``tail`` of later
-    items that still extend this set to a frequent one, so nothing infrequent is ever expanded. A
-    tail holds only frequent items; at a threshold that is a share of all baskets, their number is at
-    most the mean basket size over that share.
-
-    MLlib's FP-growth has no size limit: a few baskets that share 40 items would give it 2^40 sets.
-    """
-    frequent = _frequent_items(members, min_baskets).select("item")
-    projected = (
-        lookup(members, frequent, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .select(F.slice("tail", 1, 0).alias("items"), "tail", F.lit(1).alias("baskets"))
-    )
-    levels = []
-    for size in range(2, max_size + 1):
-        grown = checkpoint(_move_one_item(projected))
-        extensions = checkpoint(
-            grown.select("items", F.explode("tail").alias("item"), "baskets")
-            .groupBy("items", "item")
-            .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
-        levels.append(extensions)
-        if size < max_size:
-            allowed = extensions.groupBy("items").agg(F.collect_list("item").alias("allowed"))
-            projected = lookup(grown, allowed, ["items"]).withColumn(
-                "tail", F.array_intersect("tail", "allowed")
-            )
-    return reduce(DataFrame.unionByName, levels).select(
-        F.array_append("items", F.col("item")).alias("items"), "baskets"
-    )
-
-
-def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
-    counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    return counts.where(F.col("baskets") >= min_baskets)
-
-
-def _count_pairs(entries: DataFrame, wide: int) -> DataFrame:
-    """Count the baskets that two entries share. A wide basket is split over several join keys."""
-    entry = F.struct("item", "baskets", "aside")
-    parts = F.coalesce(F.ceil(F.col("size") / wide), F.lit(1))
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    own_part = F.pmod(F.xxhash64("item"), parts)
-    left = entries.select("basket", every_part.alias("part"), entry.alias("a"))
-    right = entries.select("basket", own_part.alias("part"), entry.alias("b"))
-    return (
-        left.join(right, ["basket", "part"])
-        .where(F.col("a.item") < F.col("b.item"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("counted"))
-    )
-
-
-def _move_one_item(projected: DataFrame) -> DataFrame:
-    """Add each tail item in turn to the set, keep what follows it, and merge equal rows."""
-    all_but_last = F.slice("tail", 1, F.size("tail") - 1)
-    return (
-        projected.where(F.size("tail") > 1)
-        .select("*", F.posexplode(all_but_last).alias("index", "item"))
-        .groupBy(
-            F.array_append("items", F.col("item")).alias("items"),
-            F.slice("tail", F.col("index") + 2, F.size("tail")).alias("tail"),
-        )
-        .agg(F.sum("baskets").alias("baskets"))
-    )
+from\u0020functools\u0020import\u0020reduce
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.operators.skew\u0020import\u0020lookup
+from\u0020daybook.session\u0020import\u0020checkpoint
+
+WIDE_BASKET\u0020=\u002064
+
+
+def\u0020frequent_pairs(members:\u0020DataFrame,\u0020min_baskets:\u0020int,\u0020wide:\u0020int\u0020=\u0020WIDE_BASKET)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020pairs\u0020``item_a\u0020<\u0020item_b``\u0020in\u0020at\u0020least\u0020``min_baskets``\u0020baskets,\u0020with\u0020all\u0020three\u0020counts.
+
+\u0020\u0020\u0020\u0020A\u0020huge\u0020basket\u0020must\u0020not\u0020be\u0020expanded\u0020into\u0020all\u0020its\u0020pairs.\u0020By\u0020the\u0020prefix-filter\u0020principle\u0020it\u0020needn't
+\u0020\u0020\u0020\u0020be:\u0020two\u0020items\u0020that\u0020share\u0020n\u0020baskets\u0020share\u0020one\u0020that\u0020is\u0020not\u0020among\u0020the\u0020n\u0020-\u00201\u0020widest\u0020of\u0020either.
+\u0020\u0020\u0020\u0020So\u0020each\u0020item\u0020sets\u0020those\u0020aside,\u0020candidates\u0020come\u0020from\u0020its\u0020other\u0020baskets,\u0020and\u0020the\u0020few\u0020baskets\u0020set
+\u0020\u0020\u0020\u0020aside\u0020are\u0020then\u0020looked\u0020up\u0020for\u0020each\u0020candidate.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020sizes\u0020=\u0020members.groupBy("basket").agg(F.count("*").alias("size"))
+\u0020\u0020\u0020\u0020sized\u0020=\u0020checkpoint(lookup(members,\u0020sizes.where(F.col("size")\u0020>\u0020wide),\u0020["basket"],\u0020"left"))
+\u0020\u0020\u0020\u0020in_wide_baskets\u0020=\u0020sized.where(F.col("size").isNotNull())
+
+\u0020\u0020\u0020\u0020widest_first\u0020=\u0020Window.partitionBy("item").orderBy(F.desc("size"),\u0020"basket")
+\u0020\u0020\u0020\u0020set_aside\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020in_wide_baskets.withColumn("rank",\u0020F.row_number().over(widest_first))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("rank")\u0020<\u0020min_baskets)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("item")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sort_array(F.collect_list("basket")).alias("aside"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020items\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_frequent_items(members,\u0020min_baskets)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(set_aside,\u0020"item",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("aside",\u0020F.coalesce("aside",\u0020F.array()))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020leading\u0020=\u0020lookup(sized,\u0020items,\u0020["item"]).where(~F.array_contains("aside",\u0020F.col("basket")))
+\u0020\u0020\u0020\u0020candidates\u0020=\u0020_count_pairs(checkpoint(leading),\u0020wide)
+
+\u0020\u0020\u0020\u0020unchecked\u0020=\u0020F.array_union("a.aside",\u0020"b.aside")
+\u0020\u0020\u0020\u0020holds_a\u0020=\u0020F.array_contains("a.aside",\u0020F.col("basket"))
+\u0020\u0020\u0020\u0020probes\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020candidates.where(F.col("counted")\u0020+\u0020F.size(unchecked)\u0020>=\u0020min_baskets)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("basket",\u0020F.explode_outer(unchecked))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("item",\u0020F.when(holds_a,\u0020F.col("b.item")).otherwise(F.col("a.item")))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020probes.join(in_wide_baskets,\u0020["basket",\u0020"item"],\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.col(f"{side}.item").alias(f"item_{side}")\u0020for\u0020side\u0020in\u0020"ab"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.col(f"{side}.baskets").alias(f"baskets_{side}")\u0020for\u0020side\u0020in\u0020"ab"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg((F.max("counted")\u0020+\u0020F.count("size")).alias("baskets"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("baskets")\u0020>=\u0020min_baskets)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020frequent_sets(members:\u0020DataFrame,\u0020min_baskets:\u0020int,\u0020max_size:\u0020int)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020sorted\u0020sets\u0020``items``,\u0020of\u00202\u0020to\u0020``max_size``,\u0020that\u0020``min_baskets``\u0020or\u0020more\u0020baskets\u0020hold.
+
+\u0020\u0020\u0020\u0020Sets\u0020grow\u0020one\u0020item\u0020at\u0020a\u0020time.\u0020A\u0020basket\u0020is\u0020kept\u0020as\u0020a\u0020frequent\u0020set\u0020in\u0020it\u0020and\u0020the\u0020``tail``\u0020of\u0020later
+\u0020\u0020\u0020\u0020items\u0020that\u0020still\u0020extend\u0020this\u0020set\u0020to\u0020a\u0020frequent\u0020one,\u0020so\u0020nothing\u0020infrequent\u0020is\u0020ever\u0020expanded.\u0020A
+\u0020\u0020\u0020\u0020tail\u0020holds\u0020only\u0020frequent\u0020items;\u0020at\u0020a\u0020threshold\u0020that\u0020is\u0020a\u0020share\u0020of\u0020all\u0020baskets,\u0020their\u0020number\u0020is\u0020at
+\u0020\u0020\u0020\u0020most\u0020the\u0020mean\u0020basket\u0020size\u0020over\u0020that\u0020share.
+
+\u0020\u0020\u0020\u0020MLlib's\u0020FP-growth\u0020has\u0020no\u0020size\u0020limit:\u0020a\u0020few\u0020baskets\u0020that\u0020share\u002040\u0020items\u0020would\u0020give\u0020it\u00202^40\u0020sets.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020frequent\u0020=\u0020_frequent_items(members,\u0020min_baskets).select("item")
+\u0020\u0020\u0020\u0020projected\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lookup(members,\u0020frequent,\u0020["item"],\u0020"left_semi")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("basket")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sort_array(F.collect_list("item")).alias("tail"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(F.slice("tail",\u00201,\u00200).alias("items"),\u0020"tail",\u0020F.lit(1).alias("baskets"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020levels\u0020=\u0020[]
+\u0020\u0020\u0020\u0020for\u0020size\u0020in\u0020range(2,\u0020max_size\u0020+\u00201):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020grown\u0020=\u0020checkpoint(_move_one_item(projected))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020extensions\u0020=\u0020checkpoint(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020grown.select("items",\u0020F.explode("tail").alias("item"),\u0020"baskets")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("items",\u0020"item")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum("baskets").alias("baskets"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("baskets")\u0020>=\u0020min_baskets)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020levels.append(extensions)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020size\u0020<\u0020max_size:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020allowed\u0020=\u0020extensions.groupBy("items").agg(F.collect_list("item").alias("allowed"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020projected\u0020=\u0020lookup(grown,\u0020allowed,\u0020["items"]).withColumn(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"tail",\u0020F.array_intersect("tail",\u0020"allowed")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020reduce(DataFrame.unionByName,\u0020levels).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.array_append("items",\u0020F.col("item")).alias("items"),\u0020"baskets"
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_frequent_items(members:\u0020DataFrame,\u0020min_baskets:\u0020int)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020counts\u0020=\u0020members.groupBy("item").agg(F.count("*").alias("baskets"))
+\u0020\u0020\u0020\u0020return\u0020counts.where(F.col("baskets")\u0020>=\u0020min_baskets)
+
+
+def\u0020_count_pairs(entries:\u0020DataFrame,\u0020wide:\u0020int)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Count\u0020the\u0020baskets\u0020that\u0020two\u0020entries\u0020share.\u0020A\u0020wide\u0020basket\u0020is\u0020split\u0020over\u0020several\u0020join\u0020keys."""
+\u0020\u0020\u0020\u0020entry\u0020=\u0020F.struct("item",\u0020"baskets",\u0020"aside")
+\u0020\u0020\u0020\u0020parts\u0020=\u0020F.coalesce(F.ceil(F.col("size")\u0020/\u0020wide),\u0020F.lit(1))
+\u0020\u0020\u0020\u0020every_part\u0020=\u0020F.explode(F.sequence(F.lit(0),\u0020parts\u0020-\u00201))
+\u0020\u0020\u0020\u0020own_part\u0020=\u0020F.pmod(F.xxhash64("item"),\u0020parts)
+\u0020\u0020\u0020\u0020left\u0020=\u0020entries.select("basket",\u0020every_part.alias("part"),\u0020entry.alias("a"))
+\u0020\u0020\u0020\u0020right\u0020=\u0020entries.select("basket",\u0020own_part.alias("part"),\u0020entry.alias("b"))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020left.join(right,\u0020["basket",\u0020"part"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("a.item")\u0020<\u0020F.col("b.item"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("a",\u0020"b")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("counted"))
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_move_one_item(projected:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020each\u0020tail\u0020item\u0020in\u0020turn\u0020to\u0020the\u0020set,\u0020keep\u0020what\u0020follows\u0020it,\u0020and\u0020merge\u0020equal\u0020rows."""
+\u0020\u0020\u0020\u0020all_but_last\u0020=\u0020F.slice("tail",\u00201,\u0020F.size("tail")\u0020-\u00201)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020projected.where(F.size("tail")\u0020>\u00201)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("*",\u0020F.posexplode(all_but_last).alias("index",\u0020"item"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.array_append("items",\u0020F.col("item")).alias("items"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.slice("tail",\u0020F.col("index")\u0020+\u00202,\u0020F.size("tail")).alias("tail"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum("baskets").alias("baskets"))
+\u0020\u0020\u0020\u0020)

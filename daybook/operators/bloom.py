@@ -1,80 +1,80 @@
-"""A Bloom filter that is a table, so that it can outgrow any one machine.
+"""A\u0020Bloom\u0020filter\u0020that\u0020is\u0020a\u0020table,\u0020so\u0020that\u0020it\u0020can\u0020outgrow\u0020any\u0020one\u0020machine.
 
-The filter is split into blocks of 256 bits, one per row, and a key touches only one block. Building
-it is then an aggregation and probing it an equi-join. At 32 bits per key, about one unknown key in
-20,000 passes for known; a known key is never reported as unknown.
+The\u0020filter\u0020is\u0020split\u0020into\u0020blocks\u0020of\u0020256\u0020bits,\u0020one\u0020per\u0020row,\u0020and\u0020a\u0020key\u0020touches\u0020only\u0020one\u0020block.\u0020Building
+it\u0020is\u0020then\u0020an\u0020aggregation\u0020and\u0020probing\u0020it\u0020an\u0020equi-join.\u0020At\u002032\u0020bits\u0020per\u0020key,\u0020about\u0020one\u0020unknown\u0020key\u0020in
+20,000\u0020passes\u0020for\u0020known;\u0020a\u0020known\u0020key\u0020is\u0020never\u0020reported\u0020as\u0020unknown.
 """
 
-import math
-import operator
-from dataclasses import dataclass
-from functools import reduce
+import\u0020math
+import\u0020operator
+from\u0020dataclasses\u0020import\u0020dataclass
+from\u0020functools\u0020import\u0020reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.money import or_zero
+from\u0020daybook.functions.money\u0020import\u0020or_zero
 
-KEYS_PER_BLOCK = 8
-MAX_BROADCAST_BLOCKS = 1_000_000
-_WORDS = ("word_0", "word_1", "word_2", "word_3")
+KEYS_PER_BLOCK\u0020=\u00208
+MAX_BROADCAST_BLOCKS\u0020=\u00201_000_000
+_WORDS\u0020=\u0020("word_0",\u0020"word_1",\u0020"word_2",\u0020"word_3")
 
 
 @dataclass(frozen=True)
-class BloomTable:
-    """The blocks that have a bit set, out of ``block_count``."""
-
-    blocks: DataFrame
-    block_count: int
-
-    @classmethod
-    def build(cls, rows: DataFrame, key: str, expected_keys: int) -> "BloomTable":
-        """A filter of the values of ``key``."""
-        block_count = max(1, math.ceil(expected_keys / KEYS_PER_BLOCK))
-        blocks = rows.groupBy(_block(key, block_count).alias("block")).agg(
-            *[F.bit_or(mask).alias(word) for word, mask in _masks(key).items()]
-        )
-        return cls(blocks, block_count)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BloomTable":
-        """A filter stored by ``save``."""
-        stored = spark.read.parquet(path)
-        first = stored.select("block_count").first()
-        return cls(stored.drop("block_count"), first.block_count if first else 1)
-
-    def save(self, path: str) -> None:
-        """Store the filter, replacing an earlier one."""
-        stored = self.blocks.withColumn("block_count", F.lit(self.block_count))
-        stored.write.mode("overwrite").parquet(path)
-
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether rows can be probed where they lie, without a shuffle."""
-        return self.block_count <= MAX_BROADCAST_BLOCKS
-
-    def unknown(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is certainly not in the filter."""
-        blocks = F.broadcast(self.blocks) if self.fits_broadcast else self.blocks
-        unset = [or_zero(word).bitwiseAND(mask) != mask for word, mask in _masks(key).items()]
-        return (
-            rows.withColumn("block", _block(key, self.block_count))
-            .join(blocks, "block", "left")
-            .where(reduce(operator.or_, unset))
-            .select(rows.columns)
-        )
-
-
-def _block(key: str, block_count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(block_count))
-
-
-def _masks(key: str) -> dict[str, Column]:
-    """The two bits that a key sets in each word, each chosen by six bits of a second hash."""
-    chooser = F.xxhash64(key, F.lit("bits"))
-
-    def bit(index: int) -> Column:
-        position = F.shiftright(chooser, 6 * index).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-
-    return {word: bit(2 * index).bitwiseOR(bit(2 * index + 1)) for index, word in enumerate(_WORDS)}
+class\u0020BloomTable:
+\u0020\u0020\u0020\u0020"""The\u0020blocks\u0020that\u0020have\u0020a\u0020bit\u0020set,\u0020out\u0020of\u0020``block_count``."""
+
+\u0020\u0020\u0020\u0020blocks:\u0020DataFrame
+\u0020\u0020\u0020\u0020block_count:\u0020int
+
+\u0020\u0020\u0020\u0020@classmethod
+\u0020\u0020\u0020\u0020def\u0020build(cls,\u0020rows:\u0020DataFrame,\u0020key:\u0020str,\u0020expected_keys:\u0020int)\u0020->\u0020"BloomTable":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""A\u0020filter\u0020of\u0020the\u0020values\u0020of\u0020``key``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020block_count\u0020=\u0020max(1,\u0020math.ceil(expected_keys\u0020/\u0020KEYS_PER_BLOCK))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020blocks\u0020=\u0020rows.groupBy(_block(key,\u0020block_count).alias("block")).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.bit_or(mask).alias(word)\u0020for\u0020word,\u0020mask\u0020in\u0020_masks(key).items()]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020cls(blocks,\u0020block_count)
+
+\u0020\u0020\u0020\u0020@classmethod
+\u0020\u0020\u0020\u0020def\u0020load(cls,\u0020spark:\u0020SparkSession,\u0020path:\u0020str)\u0020->\u0020"BloomTable":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""A\u0020filter\u0020stored\u0020by\u0020``save``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored\u0020=\u0020spark.read.parquet(path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020first\u0020=\u0020stored.select("block_count").first()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020cls(stored.drop("block_count"),\u0020first.block_count\u0020if\u0020first\u0020else\u00201)
+
+\u0020\u0020\u0020\u0020def\u0020save(self,\u0020path:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Store\u0020the\u0020filter,\u0020replacing\u0020an\u0020earlier\u0020one."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored\u0020=\u0020self.blocks.withColumn("block_count",\u0020F.lit(self.block_count))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored.write.mode("overwrite").parquet(path)
+
+\u0020\u0020\u0020\u0020@property
+\u0020\u0020\u0020\u0020def\u0020fits_broadcast(self)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Whether\u0020rows\u0020can\u0020be\u0020probed\u0020where\u0020they\u0020lie,\u0020without\u0020a\u0020shuffle."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.block_count\u0020<=\u0020MAX_BROADCAST_BLOCKS
+
+\u0020\u0020\u0020\u0020def\u0020unknown(self,\u0020rows:\u0020DataFrame,\u0020key:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020rows\u0020whose\u0020``key``\u0020is\u0020certainly\u0020not\u0020in\u0020the\u0020filter."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020blocks\u0020=\u0020F.broadcast(self.blocks)\u0020if\u0020self.fits_broadcast\u0020else\u0020self.blocks
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unset\u0020=\u0020[or_zero(word).bitwiseAND(mask)\u0020!=\u0020mask\u0020for\u0020word,\u0020mask\u0020in\u0020_masks(key).items()]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.withColumn("block",\u0020_block(key,\u0020self.block_count))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(blocks,\u0020"block",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(reduce(operator.or_,\u0020unset))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(rows.columns)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+
+def\u0020_block(key:\u0020str,\u0020block_count:\u0020int)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.pmod(F.xxhash64(key),\u0020F.lit(block_count))
+
+
+def\u0020_masks(key:\u0020str)\u0020->\u0020dict[str,\u0020Column]:
+\u0020\u0020\u0020\u0020"""The\u0020two\u0020bits\u0020that\u0020a\u0020key\u0020sets\u0020in\u0020each\u0020word,\u0020each\u0020chosen\u0020by\u0020six\u0020bits\u0020of\u0020a\u0020second\u0020hash."""
+\u0020\u0020\u0020\u0020chooser\u0020=\u0020F.xxhash64(key,\u0020F.lit("bits"))
+
+\u0020\u0020\u0020\u0020def\u0020bit(index:\u0020int)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020position\u0020=\u0020F.shiftright(chooser,\u00206\u0020*\u0020index).bitwiseAND(63).cast("int")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.call_function("shiftleft",\u0020F.lit(1).cast("bigint"),\u0020position)
+
+\u0020\u0020\u0020\u0020return\u0020{word:\u0020bit(2\u0020*\u0020index).bitwiseOR(bit(2\u0020*\u0020index\u0020+\u00201))\u0020for\u0020index,\u0020word\u0020in\u0020enumerate(_WORDS)}

@@ -1,69 +1,69 @@
-"""Turning raw text rows into typed rows. No row is dropped and no text fails the job."""
+"""Turning\u0020raw\u0020text\u0020rows\u0020into\u0020typed\u0020rows.\u0020No\u0020row\u0020is\u0020dropped\u0020and\u0020no\u0020text\u0020fails\u0020the\u0020job."""
 
-from collections.abc import Mapping, Sequence
-from functools import cache
+from\u0020collections.abc\u0020import\u0020Mapping,\u0020Sequence
+from\u0020functools\u0020import\u0020cache
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.parsing import Parser, parse_date, parse_number, parse_timestamp
-from daybook.functions.text import NULL_TOKENS, clean_text, named
+from\u0020daybook.functions.parsing\u0020import\u0020Parser,\u0020parse_date,\u0020parse_number,\u0020parse_timestamp
+from\u0020daybook.functions.text\u0020import\u0020NULL_TOKENS,\u0020clean_text,\u0020named
 
-ORDER_PARSERS: Mapping[str, Parser] = {
-    "order_date": parse_date,
-    "status": F.lower,
-    "ingested_at": parse_timestamp,
+ORDER_PARSERS:\u0020Mapping[str,\u0020Parser]\u0020=\u0020{
+\u0020\u0020\u0020\u0020"order_date":\u0020parse_date,
+\u0020\u0020\u0020\u0020"status":\u0020F.lower,
+\u0020\u0020\u0020\u0020"ingested_at":\u0020parse_timestamp,
 }
-ITEM_PARSERS: Mapping[str, Parser] = {
-    "quantity": parse_number,
-    "unit_price": parse_number,
-    "ingested_at": parse_timestamp,
+ITEM_PARSERS:\u0020Mapping[str,\u0020Parser]\u0020=\u0020{
+\u0020\u0020\u0020\u0020"quantity":\u0020parse_number,
+\u0020\u0020\u0020\u0020"unit_price":\u0020parse_number,
+\u0020\u0020\u0020\u0020"ingested_at":\u0020parse_timestamp,
 }
 
 
-def text_columns(rows: DataFrame) -> list[str]:
-    """The names of all string columns."""
-    return [name for name, kind in rows.dtypes if kind == "string"]
+def\u0020text_columns(rows:\u0020DataFrame)\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020"""The\u0020names\u0020of\u0020all\u0020string\u0020columns."""
+\u0020\u0020\u0020\u0020return\u0020[name\u0020for\u0020name,\u0020kind\u0020in\u0020rows.dtypes\u0020if\u0020kind\u0020==\u0020"string"]
 
 
-def standardize(
-    raw: DataFrame, parsers: Mapping[str, Parser], null_tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """Clean every text column, extra ones included, then parse those that ``parsers`` names."""
-    texts, tokens = text_columns(raw), tuple(null_tokens)
-    # In two projections, because a parser mentions its input several times.
-    cleaned = raw.withColumns({name: _cleaned(name, tokens) for name in texts})
-    return cleaned.withColumns(
-        {name: _parsed(name, parse) for name, parse in parsers.items() if name in texts}
-    )
+def\u0020standardize(
+\u0020\u0020\u0020\u0020raw:\u0020DataFrame,\u0020parsers:\u0020Mapping[str,\u0020Parser],\u0020null_tokens:\u0020Sequence[str]\u0020=\u0020NULL_TOKENS
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Clean\u0020every\u0020text\u0020column,\u0020extra\u0020ones\u0020included,\u0020then\u0020parse\u0020those\u0020that\u0020``parsers``\u0020names."""
+\u0020\u0020\u0020\u0020texts,\u0020tokens\u0020=\u0020text_columns(raw),\u0020tuple(null_tokens)
+\u0020\u0020\u0020\u0020#\u0020In\u0020two\u0020projections,\u0020because\u0020a\u0020parser\u0020mentions\u0020its\u0020input\u0020several\u0020times.
+\u0020\u0020\u0020\u0020cleaned\u0020=\u0020raw.withColumns({name:\u0020_cleaned(name,\u0020tokens)\u0020for\u0020name\u0020in\u0020texts})
+\u0020\u0020\u0020\u0020return\u0020cleaned.withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{name:\u0020_parsed(name,\u0020parse)\u0020for\u0020name,\u0020parse\u0020in\u0020parsers.items()\u0020if\u0020name\u0020in\u0020texts}
+\u0020\u0020\u0020\u0020)
 
 
-def standardize_orders(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Order versions with a lower-case status, a date and an instant."""
-    return standardize(raw, ORDER_PARSERS, null_tokens)
+def\u0020standardize_orders(raw:\u0020DataFrame,\u0020null_tokens:\u0020Sequence[str]\u0020=\u0020NULL_TOKENS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Order\u0020versions\u0020with\u0020a\u0020lower-case\u0020status,\u0020a\u0020date\u0020and\u0020an\u0020instant."""
+\u0020\u0020\u0020\u0020return\u0020standardize(raw,\u0020ORDER_PARSERS,\u0020null_tokens)
 
 
-def standardize_items(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Items with a decimal quantity and price, and an instant."""
-    return standardize(raw, ITEM_PARSERS, null_tokens)
+def\u0020standardize_items(raw:\u0020DataFrame,\u0020null_tokens:\u0020Sequence[str]\u0020=\u0020NULL_TOKENS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Items\u0020with\u0020a\u0020decimal\u0020quantity\u0020and\u0020price,\u0020and\u0020an\u0020instant."""
+\u0020\u0020\u0020\u0020return\u0020standardize(raw,\u0020ITEM_PARSERS,\u0020null_tokens)
 
 
-def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Like ``where``, for a condition on freshly parsed columns.
+def\u0020where_parsed(rows:\u0020DataFrame,\u0020condition:\u0020Column)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Like\u0020``where``,\u0020for\u0020a\u0020condition\u0020on\u0020freshly\u0020parsed\u0020columns.
 
-    Spark would push a filter below the cleaning by copying the parsing into it, once per mention
-    of a column. That parses each value several times, and makes the generated method too long for
-    the JVM to compile. A generator that yields one row or none stays where it is.
-    """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+\u0020\u0020\u0020\u0020Spark\u0020would\u0020push\u0020a\u0020filter\u0020below\u0020the\u0020cleaning\u0020by\u0020copying\u0020the\u0020parsing\u0020into\u0020it,\u0020once\u0020per\u0020mention
+\u0020\u0020\u0020\u0020of\u0020a\u0020column.\u0020That\u0020parses\u0020each\u0020value\u0020several\u0020times,\u0020and\u0020makes\u0020the\u0020generated\u0020method\u0020too\u0020long\u0020for
+\u0020\u0020\u0020\u0020the\u0020JVM\u0020to\u0020compile.\u0020A\u0020generator\u0020that\u0020yields\u0020one\u0020row\u0020or\u0020none\u0020stays\u0020where\u0020it\u0020is.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020return\u0020rows.withColumn("_kept",\u0020F.explode(F.when(condition,\u0020F.array(F.lit(0))))).drop("_kept")
 
 
-# Each node of an expression is a call into the JVM, and nearly every job needs these same ones.
+#\u0020Each\u0020node\u0020of\u0020an\u0020expression\u0020is\u0020a\u0020call\u0020into\u0020the\u0020JVM,\u0020and\u0020nearly\u0020every\u0020job\u0020needs\u0020these\u0020same\u0020ones.
 @cache
-def _cleaned(name: str, null_tokens: tuple[str, ...]) -> Column:
-    return clean_text(named(name), null_tokens)
+def\u0020_cleaned(name:\u0020str,\u0020null_tokens:\u0020tuple[str,\u0020...])\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020clean_text(named(name),\u0020null_tokens)
 
 
 @cache
-def _parsed(name: str, parse: Parser) -> Column:
-    return parse(F.col(name))
+def\u0020_parsed(name:\u0020str,\u0020parse:\u0020Parser)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020parse(F.col(name))

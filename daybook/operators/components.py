@@ -1,77 +1,77 @@
-"""Connected components.
+"""Connected\u0020components.
 
-The large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014), turn any graph into one star per component in few passes, however long its chains.
-Before each pass, every task also flattens the edges that it holds, which saves passes.
+The\u0020large-star\u0020and\u0020small-star\u0020steps\u0020of\u0020Kiveris\u0020et\u0020al.,\u0020"Connected\u0020Components\u0020in\u0020MapReduce\u0020and
+Beyond"\u0020(2014),\u0020turn\u0020any\u0020graph\u0020into\u0020one\u0020star\u0020per\u0020component\u0020in\u0020few\u0020passes,\u0020however\u0020long\u0020its\u0020chains.
+Before\u0020each\u0020pass,\u0020every\u0020task\u0020also\u0020flattens\u0020the\u0020edges\u0020that\u0020it\u0020holds,\u0020which\u0020saves\u0020passes.
 """
 
-from collections.abc import Iterator
+from\u0020collections.abc\u0020import\u0020Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import\u0020numpy\u0020as\u0020np
+import\u0020pyarrow\u0020as\u0020pa
+import\u0020pyarrow.compute\u0020as\u0020pc
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.operators.skew import lookup
-from daybook.session import checkpoint
+from\u0020daybook.operators.skew\u0020import\u0020lookup
+from\u0020daybook.session\u0020import\u0020checkpoint
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For a frame of two node columns, each linked ``node`` with the smallest it reaches, ``root``.
+def\u0020connected_components(links:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""For\u0020a\u0020frame\u0020of\u0020two\u0020node\u0020columns,\u0020each\u0020linked\u0020``node``\u0020with\u0020the\u0020smallest\u0020it\u0020reaches,\u0020``root``.
 
-    Roots themselves have no row.
-    """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    while True:
-        edges = checkpoint(_flatten_locally(edges.where(F.col("node") != F.col("root")).distinct()))
-        if _are_stars(edges):
-            return edges
-        edges = _small_star(checkpoint(_large_star(edges)))
+\u0020\u0020\u0020\u0020Roots\u0020themselves\u0020have\u0020no\u0020row.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020ends\u0020=\u0020links.columns
+\u0020\u0020\u0020\u0020edges\u0020=\u0020links.select(F.greatest(*ends).alias("node"),\u0020F.least(*ends).alias("root"))
+\u0020\u0020\u0020\u0020while\u0020True:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020edges\u0020=\u0020checkpoint(_flatten_locally(edges.where(F.col("node")\u0020!=\u0020F.col("root")).distinct()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020_are_stars(edges):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020edges
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020edges\u0020=\u0020_small_star(checkpoint(_large_star(edges)))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+def\u0020_lowest_neighbours(edges:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge on to that end's own lowest neighbour."""
-    onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = lookup(edges, onward, ["root"], "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
+def\u0020_large_star(edges:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Move\u0020the\u0020lower\u0020end\u0020of\u0020each\u0020edge\u0020on\u0020to\u0020that\u0020end's\u0020own\u0020lowest\u0020neighbour."""
+\u0020\u0020\u0020\u0020onward\u0020=\u0020_lowest_neighbours(edges).withColumnRenamed("node",\u0020"root")
+\u0020\u0020\u0020\u0020moved\u0020=\u0020lookup(edges,\u0020onward,\u0020["root"],\u0020"left")
+\u0020\u0020\u0020\u0020return\u0020moved.select("node",\u0020F.coalesce("lowest",\u0020"root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect each node and all its lower neighbours to the lowest of them."""
-    upper = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = lookup(edges, _lowest_neighbours(edges), ["node"])
-    return joined.select(upper.alias("node"), F.col("lowest").alias("root"))
+def\u0020_small_star(edges:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Connect\u0020each\u0020node\u0020and\u0020all\u0020its\u0020lower\u0020neighbours\u0020to\u0020the\u0020lowest\u0020of\u0020them."""
+\u0020\u0020\u0020\u0020upper\u0020=\u0020F.when(F.col("root")\u0020==\u0020F.col("lowest"),\u0020F.col("node")).otherwise(F.col("root"))
+\u0020\u0020\u0020\u0020joined\u0020=\u0020lookup(edges,\u0020_lowest_neighbours(edges),\u0020["node"])
+\u0020\u0020\u0020\u0020return\u0020joined.select(upper.alias("node"),\u0020F.col("lowest").alias("root"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root takes part in no other edge."""
-    uses = (
-        edges.unpivot([], ["node", "root"], "role", "id")
-        .groupBy("id")
-        .agg(F.count("*").alias("edges"), F.bool_or(F.col("role") == "node").alias("points"))
-    )
-    return uses.where(F.col("points") & (F.col("edges") > 1)).isEmpty()
+def\u0020_are_stars(edges:\u0020DataFrame)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020"""Whether\u0020every\u0020node\u0020that\u0020points\u0020to\u0020a\u0020root\u0020takes\u0020part\u0020in\u0020no\u0020other\u0020edge."""
+\u0020\u0020\u0020\u0020uses\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020edges.unpivot([],\u0020["node",\u0020"root"],\u0020"role",\u0020"id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("edges"),\u0020F.bool_or(F.col("role")\u0020==\u0020"node").alias("points"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020uses.where(F.col("points")\u0020&\u0020(F.col("edges")\u0020>\u00201)).isEmpty()
 
 
-def _flatten_locally(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by one star per component within that batch."""
+def\u0020_flatten_locally(edges:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020each\u0020Arrow\u0020batch\u0020of\u0020edges\u0020by\u0020one\u0020star\u0020per\u0020component\u0020within\u0020that\u0020batch."""
 
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pc.unique(pa.concat_arrays(batch.columns)).sort()
-            ends = np.stack([pc.index_in(column, ids).to_numpy() for column in batch.columns])
-            roots = np.arange(len(ids))
-            while (roots[ends[0]] != roots[ends[1]]).any():
-                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-                while (roots != roots[roots]).any():
-                    roots = roots[roots]
-            nodes = np.flatnonzero(roots != np.arange(len(ids)))
-            yield pa.record_batch([ids.take(nodes), ids.take(roots[nodes])], schema=batch.schema)
+\u0020\u0020\u0020\u0020def\u0020flatten(batches:\u0020Iterator[pa.RecordBatch])\u0020->\u0020Iterator[pa.RecordBatch]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020batch\u0020in\u0020batches:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ids\u0020=\u0020pc.unique(pa.concat_arrays(batch.columns)).sort()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ends\u0020=\u0020np.stack([pc.index_in(column,\u0020ids).to_numpy()\u0020for\u0020column\u0020in\u0020batch.columns])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020roots\u0020=\u0020np.arange(len(ids))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020while\u0020(roots[ends[0]]\u0020!=\u0020roots[ends[1]]).any():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020np.minimum.at(roots,\u0020roots[ends].max(axis=0),\u0020roots[ends].min(axis=0))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020while\u0020(roots\u0020!=\u0020roots[roots]).any():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020roots\u0020=\u0020roots[roots]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020nodes\u0020=\u0020np.flatnonzero(roots\u0020!=\u0020np.arange(len(ids)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020pa.record_batch([ids.take(nodes),\u0020ids.take(roots[nodes])],\u0020schema=batch.schema)
 
-    return edges.mapInArrow(flatten, edges.schema)
+\u0020\u0020\u0020\u0020return\u0020edges.mapInArrow(flatten,\u0020edges.schema)

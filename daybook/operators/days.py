@@ -1,48 +1,48 @@
-"""Series with one row per calendar day.
+"""Series\u0020with\u0020one\u0020row\u0020per\u0020calendar\u0020day.
 
-Such a series grows with the time it spans and not with the data, so one task can hold it.
+Such\u0020a\u0020series\u0020grows\u0020with\u0020the\u0020time\u0020it\u0020spans\u0020and\u0020not\u0020with\u0020the\u0020data,\u0020so\u0020one\u0020task\u0020can\u0020hold\u0020it.
 """
 
-from datetime import date
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window,\u0020WindowSpec
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
 
-def along(day: str) -> WindowSpec:
-    """A window over a whole series that has already been reduced to one row per ``day``."""
-    return Window.orderBy(day)
+def\u0020along(day:\u0020str)\u0020->\u0020WindowSpec:
+\u0020\u0020\u0020\u0020"""A\u0020window\u0020over\u0020a\u0020whole\u0020series\u0020that\u0020has\u0020already\u0020been\u0020reduced\u0020to\u0020one\u0020row\u0020per\u0020``day``."""
+\u0020\u0020\u0020\u0020return\u0020Window.orderBy(day)
 
 
-def whole_series() -> WindowSpec:
-    """A window in which every row of a daily series sees all the others."""
-    return Window.partitionBy()
+def\u0020whole_series()\u0020->\u0020WindowSpec:
+\u0020\u0020\u0020\u0020"""A\u0020window\u0020in\u0020which\u0020every\u0020row\u0020of\u0020a\u0020daily\u0020series\u0020sees\u0020all\u0020the\u0020others."""
+\u0020\u0020\u0020\u0020return\u0020Window.partitionBy()
 
 
-def fill_gaps(series: DataFrame, day: str) -> DataFrame:
-    """Add the days missing between the first and the last, with 0 in every other column."""
-    last_covered = F.coalesce(F.date_sub(F.lead(day).over(along(day)), 1), day)
-    spread = series.withColumn("_last", last_covered).withColumn(
-        "_day", F.explode(F.sequence(day, "_last"))
-    )
-    is_given = F.col("_day") == F.col(day)
-    figures = [name for name in series.columns if name != day]
-    return spread.select(
-        F.col("_day").alias(day),
-        *[F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in figures],
-    )
+def\u0020fill_gaps(series:\u0020DataFrame,\u0020day:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020days\u0020missing\u0020between\u0020the\u0020first\u0020and\u0020the\u0020last,\u0020with\u00200\u0020in\u0020every\u0020other\u0020column."""
+\u0020\u0020\u0020\u0020last_covered\u0020=\u0020F.coalesce(F.date_sub(F.lead(day).over(along(day)),\u00201),\u0020day)
+\u0020\u0020\u0020\u0020spread\u0020=\u0020series.withColumn("_last",\u0020last_covered).withColumn(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"_day",\u0020F.explode(F.sequence(day,\u0020"_last"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020is_given\u0020=\u0020F.col("_day")\u0020==\u0020F.col(day)
+\u0020\u0020\u0020\u0020figures\u0020=\u0020[name\u0020for\u0020name\u0020in\u0020series.columns\u0020if\u0020name\u0020!=\u0020day]
+\u0020\u0020\u0020\u0020return\u0020spread.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("_day").alias(day),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.when(is_given,\u0020F.col(name)).otherwise(0).alias(name)\u0020for\u0020name\u0020in\u0020figures],
+\u0020\u0020\u0020\u0020)
 
 
-def collect_dates(rows: DataFrame, day: Column | str = "run_date") -> list[date]:
-    """The distinct values of a date column that is never null, oldest first."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect())
+def\u0020collect_dates(rows:\u0020DataFrame,\u0020day:\u0020Column\u0020|\u0020str\u0020=\u0020"run_date")\u0020->\u0020list[date]:
+\u0020\u0020\u0020\u0020"""The\u0020distinct\u0020values\u0020of\u0020a\u0020date\u0020column\u0020that\u0020is\u0020never\u0020null,\u0020oldest\u0020first."""
+\u0020\u0020\u0020\u0020return\u0020sorted(row[0]\u0020for\u0020row\u0020in\u0020rows.select(day).distinct().collect())
 
 
-def month_of(day: Column | str) -> Column:
-    """The first day of the month."""
-    return F.trunc(day, "month")
+def\u0020month_of(day:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020first\u0020day\u0020of\u0020the\u0020month."""
+\u0020\u0020\u0020\u0020return\u0020F.trunc(day,\u0020"month")
 
 
-def in_month(day: str, month: date) -> Column:
-    """Whether the day lies in the month that starts on ``month``, as a range that scans can prune."""
-    return F.col(day).between(month, F.last_day(F.lit(month)))
+def\u0020in_month(day:\u0020str,\u0020month:\u0020date)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Whether\u0020the\u0020day\u0020lies\u0020in\u0020the\u0020month\u0020that\u0020starts\u0020on\u0020``month``,\u0020as\u0020a\u0020range\u0020that\u0020scans\u0020can\u0020prune."""
+\u0020\u0020\u0020\u0020return\u0020F.col(day).between(month,\u0020F.last_day(F.lit(month)))

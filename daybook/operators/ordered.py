@@ -1,126 +1,126 @@
-"""Positions, running totals, neighbours and medians within groups of any size.
+"""Positions,\u0020running\u0020totals,\u0020neighbours\u0020and\u0020medians\u0020within\u0020groups\u0020of\u0020any\u0020size.
 
-A window puts a whole group into one task. ``walk_in_slices`` gives the same columns for groups too
-large for that, or for one group that is the whole table.
+A\u0020window\u0020puts\u0020a\u0020whole\u0020group\u0020into\u0020one\u0020task.\u0020``walk_in_slices``\u0020gives\u0020the\u0020same\u0020columns\u0020for\u0020groups\u0020too
+large\u0020for\u0020that,\u0020or\u0020for\u0020one\u0020group\u0020that\u0020is\u0020the\u0020whole\u0020table.
 """
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-from daybook.functions.money import add_amounts, or_zero
-from daybook.operators.skew import HotKeys
-from daybook.session import checkpoint
-
-Walk = Callable[..., DataFrame]
-
-_SLICE = "_slice"
-
-
-def walk(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    sums: Sequence[str] = (),
-    neighbours: Sequence[str] = (),
-) -> DataFrame:
-    """Go through each group in ``order``, which must leave no ties.
-
-    Adds ``position``, counted from 1; ``running_x`` and ``total_x`` for each ``x`` in ``sums``;
-    and ``previous_x`` and ``next_x`` for each ``x`` in ``neighbours``.
-    """
-    group = Window.partitionBy(*keys).orderBy(*order)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = {"position": F.row_number().over(group).cast("bigint")}
-    for name in sums:
-        added[f"running_{name}"] = F.sum(name).over(so_far)
-        added[f"total_{name}"] = F.sum(name).over(whole)
-    for name in neighbours:
-        added[f"previous_{name}"] = F.lag(name).over(group)
-        added[f"next_{name}"] = F.lead(name).over(group)
-    return rows.withColumns(added)
-
-
-def walk_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    sums: Sequence[str] = (),
-    neighbours: Sequence[str] = (),
-) -> DataFrame:
-    """Like ``walk``, but no task ever holds a whole group.
-
-    Range partitioning cuts the sorted rows into even slices. Each slice is walked on its own, and
-    then corrected by what the group's other slices hold.
-    """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn(
-        _SLICE, F.struct(F.struct(*keys).alias("group"), F.spark_partition_id().alias("number"))
-    )
-    # The slices' bounds are sampled, so the result is fixed before it is read twice.
-    walked = checkpoint(walk(sliced, [_SLICE], order, sums, neighbours))
-
-    corrected = {"position": F.col("position") + or_zero("_rows_before")}
-    for name in sums:
-        is_decimal = isinstance(rows.schema[name].dataType, DecimalType)
-        add = add_amounts if is_decimal else lambda own, before: own + or_zero(before)
-        corrected[f"running_{name}"] = add(F.col(f"running_{name}"), F.col(f"_before_{name}"))
-        corrected[f"total_{name}"] = F.coalesce(f"_total_{name}", f"total_{name}")
-    for name in neighbours:
-        for side, edge in (("previous", F.lit(1)), ("next", F.col("_rows"))):
-            outside = F.when(F.col("position") == edge, F.col(f"_{side}_{name}"))
-            corrected[f"{side}_{name}"] = outside.otherwise(F.col(f"{side}_{name}"))
-
-    # Only a partition's first and last group can continue elsewhere: two rows per partition.
-    seams = F.broadcast(_seams(walked, sums, neighbours))
-    return walked.join(seams, _SLICE, "left").withColumns(corrected).drop(*seams.columns)
-
-
-def walk_by_key(
-    rows: DataFrame, hot_keys: HotKeys, build: Callable[[DataFrame, Walk], DataFrame]
-) -> DataFrame:
-    """Apply ``build(rows, walk)`` to all keys, paying for slices only on the hot ones."""
-    ordinary, hot = hot_keys.split(rows)
-    result = build(ordinary, walk)
-    return result if hot is None else result.unionByName(build(hot, walk_in_slices))
-
-
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` and the ``value_count`` of each group, for a value that is never null.
-
-    Spark's own ``median`` holds all distinct values of a group in one task's memory.
-    """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    walked = walk_in_slices(histogram, keys, [value], sums=["copies"])
-    through, total = F.col("running_copies"), F.col("total_copies")
-    touches_middle = ((through - F.col("copies")) * 2 <= total) & (through * 2 >= total)
-    return (
-        walked.where(touches_middle)
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("median"), F.max(total).alias("value_count"))
-    )
-
-
-def _seams(walked: DataFrame, sums: Sequence[str], neighbours: Sequence[str]) -> DataFrame:
-    """What each slice of a group that spans several must know about the others."""
-    slices = walked.groupBy(_SLICE).agg(
-        F.count("*").alias("_rows"),
-        *[F.sum(name).alias(f"sum_{name}") for name in sums],
-        *[F.min_by(name, "position").alias(f"first_{name}") for name in neighbours],
-        *[F.max_by(name, "position").alias(f"last_{name}") for name in neighbours],
-    )
-    group = Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.number")
-    before = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return slices.select(
-        _SLICE,
-        "_rows",
-        F.count("*").over(whole).alias("_slices"),
-        F.sum("_rows").over(before).alias("_rows_before"),
-        *[F.sum(f"sum_{name}").over(before).alias(f"_before_{name}") for name in sums],
-        *[F.sum(f"sum_{name}").over(whole).alias(f"_total_{name}") for name in sums],
-        *[F.lag(f"last_{name}").over(group).alias(f"_previous_{name}") for name in neighbours],
-        *[F.lead(f"first_{name}").over(group).alias(f"_next_{name}") for name in neighbours],
-    ).where(F.col("_slices") > 1)
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Sequence
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.types\u0020import\u0020DecimalType
+
+from\u0020daybook.functions.money\u0020import\u0020add_amounts,\u0020or_zero
+from\u0020daybook.operators.skew\u0020import\u0020HotKeys
+from\u0020daybook.session\u0020import\u0020checkpoint
+
+Walk\u0020=\u0020Callable[...,\u0020DataFrame]
+
+_SLICE\u0020=\u0020"_slice"
+
+
+def\u0020walk(
+\u0020\u0020\u0020\u0020rows:\u0020DataFrame,
+\u0020\u0020\u0020\u0020keys:\u0020Sequence[str],
+\u0020\u0020\u0020\u0020order:\u0020Sequence[Column\u0020|\u0020str],
+\u0020\u0020\u0020\u0020sums:\u0020Sequence[str]\u0020=\u0020(),
+\u0020\u0020\u0020\u0020neighbours:\u0020Sequence[str]\u0020=\u0020(),
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Go\u0020through\u0020each\u0020group\u0020in\u0020``order``,\u0020which\u0020must\u0020leave\u0020no\u0020ties.
+
+\u0020\u0020\u0020\u0020Adds\u0020``position``,\u0020counted\u0020from\u00201;\u0020``running_x``\u0020and\u0020``total_x``\u0020for\u0020each\u0020``x``\u0020in\u0020``sums``;
+\u0020\u0020\u0020\u0020and\u0020``previous_x``\u0020and\u0020``next_x``\u0020for\u0020each\u0020``x``\u0020in\u0020``neighbours``.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020group\u0020=\u0020Window.partitionBy(*keys).orderBy(*order)
+\u0020\u0020\u0020\u0020so_far\u0020=\u0020group.rowsBetween(Window.unboundedPreceding,\u0020Window.currentRow)
+\u0020\u0020\u0020\u0020whole\u0020=\u0020group.rowsBetween(Window.unboundedPreceding,\u0020Window.unboundedFollowing)
+\u0020\u0020\u0020\u0020added\u0020=\u0020{"position":\u0020F.row_number().over(group).cast("bigint")}
+\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020sums:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020added[f"running_{name}"]\u0020=\u0020F.sum(name).over(so_far)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020added[f"total_{name}"]\u0020=\u0020F.sum(name).over(whole)
+\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020neighbours:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020added[f"previous_{name}"]\u0020=\u0020F.lag(name).over(group)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020added[f"next_{name}"]\u0020=\u0020F.lead(name).over(group)
+\u0020\u0020\u0020\u0020return\u0020rows.withColumns(added)
+
+
+def\u0020walk_in_slices(
+\u0020\u0020\u0020\u0020rows:\u0020DataFrame,
+\u0020\u0020\u0020\u0020keys:\u0020Sequence[str],
+\u0020\u0020\u0020\u0020order:\u0020Sequence[Column\u0020|\u0020str],
+\u0020\u0020\u0020\u0020sums:\u0020Sequence[str]\u0020=\u0020(),
+\u0020\u0020\u0020\u0020neighbours:\u0020Sequence[str]\u0020=\u0020(),
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Like\u0020``walk``,\u0020but\u0020no\u0020task\u0020ever\u0020holds\u0020a\u0020whole\u0020group.
+
+\u0020\u0020\u0020\u0020Range\u0020partitioning\u0020cuts\u0020the\u0020sorted\u0020rows\u0020into\u0020even\u0020slices.\u0020Each\u0020slice\u0020is\u0020walked\u0020on\u0020its\u0020own,\u0020and
+\u0020\u0020\u0020\u0020then\u0020corrected\u0020by\u0020what\u0020the\u0020group's\u0020other\u0020slices\u0020hold.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020sliced\u0020=\u0020rows.repartitionByRange(*keys,\u0020*order).withColumn(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_SLICE,\u0020F.struct(F.struct(*keys).alias("group"),\u0020F.spark_partition_id().alias("number"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020#\u0020The\u0020slices'\u0020bounds\u0020are\u0020sampled,\u0020so\u0020the\u0020result\u0020is\u0020fixed\u0020before\u0020it\u0020is\u0020read\u0020twice.
+\u0020\u0020\u0020\u0020walked\u0020=\u0020checkpoint(walk(sliced,\u0020[_SLICE],\u0020order,\u0020sums,\u0020neighbours))
+
+\u0020\u0020\u0020\u0020corrected\u0020=\u0020{"position":\u0020F.col("position")\u0020+\u0020or_zero("_rows_before")}
+\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020sums:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020is_decimal\u0020=\u0020isinstance(rows.schema[name].dataType,\u0020DecimalType)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020add\u0020=\u0020add_amounts\u0020if\u0020is_decimal\u0020else\u0020lambda\u0020own,\u0020before:\u0020own\u0020+\u0020or_zero(before)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020corrected[f"running_{name}"]\u0020=\u0020add(F.col(f"running_{name}"),\u0020F.col(f"_before_{name}"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020corrected[f"total_{name}"]\u0020=\u0020F.coalesce(f"_total_{name}",\u0020f"total_{name}")
+\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020neighbours:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020side,\u0020edge\u0020in\u0020(("previous",\u0020F.lit(1)),\u0020("next",\u0020F.col("_rows"))):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020outside\u0020=\u0020F.when(F.col("position")\u0020==\u0020edge,\u0020F.col(f"_{side}_{name}"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020corrected[f"{side}_{name}"]\u0020=\u0020outside.otherwise(F.col(f"{side}_{name}"))
+
+\u0020\u0020\u0020\u0020#\u0020Only\u0020a\u0020partition's\u0020first\u0020and\u0020last\u0020group\u0020can\u0020continue\u0020elsewhere:\u0020two\u0020rows\u0020per\u0020partition.
+\u0020\u0020\u0020\u0020seams\u0020=\u0020F.broadcast(_seams(walked,\u0020sums,\u0020neighbours))
+\u0020\u0020\u0020\u0020return\u0020walked.join(seams,\u0020_SLICE,\u0020"left").withColumns(corrected).drop(*seams.columns)
+
+
+def\u0020walk_by_key(
+\u0020\u0020\u0020\u0020rows:\u0020DataFrame,\u0020hot_keys:\u0020HotKeys,\u0020build:\u0020Callable[[DataFrame,\u0020Walk],\u0020DataFrame]
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Apply\u0020``build(rows,\u0020walk)``\u0020to\u0020all\u0020keys,\u0020paying\u0020for\u0020slices\u0020only\u0020on\u0020the\u0020hot\u0020ones."""
+\u0020\u0020\u0020\u0020ordinary,\u0020hot\u0020=\u0020hot_keys.split(rows)
+\u0020\u0020\u0020\u0020result\u0020=\u0020build(ordinary,\u0020walk)
+\u0020\u0020\u0020\u0020return\u0020result\u0020if\u0020hot\u0020is\u0020None\u0020else\u0020result.unionByName(build(hot,\u0020walk_in_slices))
+
+
+def\u0020medians(rows:\u0020DataFrame,\u0020keys:\u0020Sequence[str],\u0020value:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020exact\u0020``median``\u0020and\u0020the\u0020``value_count``\u0020of\u0020each\u0020group,\u0020for\u0020a\u0020value\u0020that\u0020is\u0020never\u0020null.
+
+\u0020\u0020\u0020\u0020Spark's\u0020own\u0020``median``\u0020holds\u0020all\u0020distinct\u0020values\u0020of\u0020a\u0020group\u0020in\u0020one\u0020task's\u0020memory.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020histogram\u0020=\u0020rows.groupBy(*keys,\u0020value).agg(F.count("*").alias("copies"))
+\u0020\u0020\u0020\u0020walked\u0020=\u0020walk_in_slices(histogram,\u0020keys,\u0020[value],\u0020sums=["copies"])
+\u0020\u0020\u0020\u0020through,\u0020total\u0020=\u0020F.col("running_copies"),\u0020F.col("total_copies")
+\u0020\u0020\u0020\u0020touches_middle\u0020=\u0020((through\u0020-\u0020F.col("copies"))\u0020*\u00202\u0020<=\u0020total)\u0020&\u0020(through\u0020*\u00202\u0020>=\u0020total)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020walked.where(touches_middle)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*keys)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.avg(value).alias("median"),\u0020F.max(total).alias("value_count"))
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_seams(walked:\u0020DataFrame,\u0020sums:\u0020Sequence[str],\u0020neighbours:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""What\u0020each\u0020slice\u0020of\u0020a\u0020group\u0020that\u0020spans\u0020several\u0020must\u0020know\u0020about\u0020the\u0020others."""
+\u0020\u0020\u0020\u0020slices\u0020=\u0020walked.groupBy(_SLICE).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("_rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.sum(name).alias(f"sum_{name}")\u0020for\u0020name\u0020in\u0020sums],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.min_by(name,\u0020"position").alias(f"first_{name}")\u0020for\u0020name\u0020in\u0020neighbours],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.max_by(name,\u0020"position").alias(f"last_{name}")\u0020for\u0020name\u0020in\u0020neighbours],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020group\u0020=\u0020Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.number")
+\u0020\u0020\u0020\u0020before\u0020=\u0020group.rowsBetween(Window.unboundedPreceding,\u0020-1)
+\u0020\u0020\u0020\u0020whole\u0020=\u0020group.rowsBetween(Window.unboundedPreceding,\u0020Window.unboundedFollowing)
+\u0020\u0020\u0020\u0020return\u0020slices.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_SLICE,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"_rows",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").over(whole).alias("_slices"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("_rows").over(before).alias("_rows_before"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.sum(f"sum_{name}").over(before).alias(f"_before_{name}")\u0020for\u0020name\u0020in\u0020sums],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.sum(f"sum_{name}").over(whole).alias(f"_total_{name}")\u0020for\u0020name\u0020in\u0020sums],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.lag(f"last_{name}").over(group).alias(f"_previous_{name}")\u0020for\u0020name\u0020in\u0020neighbours],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.lead(f"first_{name}").over(group).alias(f"_next_{name}")\u0020for\u0020name\u0020in\u0020neighbours],
+\u0020\u0020\u0020\u0020).where(F.col("_slices")\u0020>\u00201)

@@ -1,54 +1,54 @@
-"""Whether a row has an event of the same key close in time, without pairing rows with events.
+"""Whether\u0020a\u0020row\u0020has\u0020an\u0020event\u0020of\u0020the\u0020same\u0020key\u0020close\u0020in\u0020time,\u0020without\u0020pairing\u0020rows\u0020with\u0020events.
 
-Time is cut into slots as long as the tolerance. An event in a row's own slot is always near enough.
-Of those in the slot before, only the last matters, and of those in the slot after, only the first.
-So each row meets one summary, however many events and rows its key has.
+Time\u0020is\u0020cut\u0020into\u0020slots\u0020as\u0020long\u0020as\u0020the\u0020tolerance.\u0020An\u0020event\u0020in\u0020a\u0020row's\u0020own\u0020slot\u0020is\u0020always\u0020near\u0020enough.
+Of\u0020those\u0020in\u0020the\u0020slot\u0020before,\u0020only\u0020the\u0020last\u0020matters,\u0020and\u0020of\u0020those\u0020in\u0020the\u0020slot\u0020after,\u0020only\u0020the\u0020first.
+So\u0020each\u0020row\u0020meets\u0020one\u0020summary,\u0020however\u0020many\u0020events\u0020and\u0020rows\u0020its\u0020key\u0020has.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020datetime\u0020import\u0020timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.operators.skew import lookup
+from\u0020daybook.operators.skew\u0020import\u0020lookup
 
 
-def time_spans(events: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta) -> DataFrame:
-    """The ``first`` and ``last`` event of each key in each ``slot``, in microseconds."""
-    return events.groupBy(*keys, _slot(time, tolerance).alias("slot")).agg(
-        F.min(F.unix_micros(time)).alias("first"), F.max(F.unix_micros(time)).alias("last")
-    )
+def\u0020time_spans(events:\u0020DataFrame,\u0020keys:\u0020Sequence[str],\u0020time:\u0020str,\u0020tolerance:\u0020timedelta)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020``first``\u0020and\u0020``last``\u0020event\u0020of\u0020each\u0020key\u0020in\u0020each\u0020``slot``,\u0020in\u0020microseconds."""
+\u0020\u0020\u0020\u0020return\u0020events.groupBy(*keys,\u0020_slot(time,\u0020tolerance).alias("slot")).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min(F.unix_micros(time)).alias("first"),\u0020F.max(F.unix_micros(time)).alias("last")
+\u0020\u0020\u0020\u0020)
 
 
-def mark_near(
-    rows: DataFrame, spans: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
-) -> DataFrame:
-    """Add ``is_near``: whether an event lies at most ``tolerance`` before or after ``time``.
+def\u0020mark_near(
+\u0020\u0020\u0020\u0020rows:\u0020DataFrame,\u0020spans:\u0020DataFrame,\u0020keys:\u0020Sequence[str],\u0020time:\u0020str,\u0020tolerance:\u0020timedelta
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``is_near``:\u0020whether\u0020an\u0020event\u0020lies\u0020at\u0020most\u0020``tolerance``\u0020before\u0020or\u0020after\u0020``time``.
 
-    ``spans`` is any union of results of ``time_spans`` for the same tolerance.
-    """
-    slot, reached, reach = F.col("slot"), F.col("_slot"), _micros(tolerance)
-    coverage = (
-        spans.withColumn("_slot", F.explode(F.array(slot - 1, slot, slot + 1)))
-        .groupBy(*keys, "_slot")
-        .agg(
-            F.max(F.when(slot <= reached, F.col("last") + reach)).alias("_covered_until"),
-            F.min(F.when(slot > reached, F.col("first") - reach)).alias("_covered_from"),
-        )
-    )
-    instant = F.unix_micros(time)
-    is_near = (instant <= F.col("_covered_until")) | (instant >= F.col("_covered_from"))
-    slotted = rows.withColumn("_slot", _slot(time, tolerance))
-    return lookup(slotted, coverage, [*keys, "_slot"], "left").select(
-        *rows.columns, F.coalesce(is_near, F.lit(False)).alias("is_near")
-    )
+\u0020\u0020\u0020\u0020``spans``\u0020is\u0020any\u0020union\u0020of\u0020results\u0020of\u0020``time_spans``\u0020for\u0020the\u0020same\u0020tolerance.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020slot,\u0020reached,\u0020reach\u0020=\u0020F.col("slot"),\u0020F.col("_slot"),\u0020_micros(tolerance)
+\u0020\u0020\u0020\u0020coverage\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spans.withColumn("_slot",\u0020F.explode(F.array(slot\u0020-\u00201,\u0020slot,\u0020slot\u0020+\u00201)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*keys,\u0020"_slot")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.when(slot\u0020<=\u0020reached,\u0020F.col("last")\u0020+\u0020reach)).alias("_covered_until"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min(F.when(slot\u0020>\u0020reached,\u0020F.col("first")\u0020-\u0020reach)).alias("_covered_from"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020instant\u0020=\u0020F.unix_micros(time)
+\u0020\u0020\u0020\u0020is_near\u0020=\u0020(instant\u0020<=\u0020F.col("_covered_until"))\u0020|\u0020(instant\u0020>=\u0020F.col("_covered_from"))
+\u0020\u0020\u0020\u0020slotted\u0020=\u0020rows.withColumn("_slot",\u0020_slot(time,\u0020tolerance))
+\u0020\u0020\u0020\u0020return\u0020lookup(slotted,\u0020coverage,\u0020[*keys,\u0020"_slot"],\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*rows.columns,\u0020F.coalesce(is_near,\u0020F.lit(False)).alias("is_near")
+\u0020\u0020\u0020\u0020)
 
 
-def _micros(length: timedelta) -> int:
-    return length // timedelta(microseconds=1)
+def\u0020_micros(length:\u0020timedelta)\u0020->\u0020int:
+\u0020\u0020\u0020\u0020return\u0020length\u0020//\u0020timedelta(microseconds=1)
 
 
-def _slot(time: str, tolerance: timedelta) -> Column:
-    instant, length = F.unix_micros(time), F.lit(_micros(tolerance))
-    return F.call_function("div", instant - F.pmod(instant, length), length)
+def\u0020_slot(time:\u0020str,\u0020tolerance:\u0020timedelta)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020instant,\u0020length\u0020=\u0020F.unix_micros(time),\u0020F.lit(_micros(tolerance))
+\u0020\u0020\u0020\u0020return\u0020F.call_function("div",\u0020instant\u0020-\u0020F.pmod(instant,\u0020length),\u0020length)

@@ -1,171 +1,171 @@
-"""The quality report: what became of every row of a batch.
+"""The\u0020quality\u0020report:\u0020what\u0020became\u0020of\u0020every\u0020row\u0020of\u0020a\u0020batch.
 
-Revenue and report both derive from one small summary, so they always describe the same rows.
+Revenue\u0020and\u0020report\u0020both\u0020derive\u0020from\u0020one\u0020small\u0020summary,\u0020so\u0020they\u0020always\u0020describe\u0020the\u0020same\u0020rows.
 """
 
-from collections.abc import Mapping
-from datetime import datetime, timezone
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from daybook.functions.money import line_amount, or_zero, round_to_cents
-from daybook.operators.revenue import COMPLETED, date_if_status
-from daybook.operators.validation import (
-    INVALID_UNIT_PRICE,
-    NULL_QUANTITY,
-    ORDER_REASONS,
-    ORPHAN_ITEM,
-    REASON,
-    tag_item_values,
+from\u0020collections.abc\u0020import\u0020Mapping
+from\u0020datetime\u0020import\u0020datetime,\u0020timezone
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020line_amount,\u0020or_zero,\u0020round_to_cents
+from\u0020daybook.operators.revenue\u0020import\u0020COMPLETED,\u0020date_if_status
+from\u0020daybook.operators.validation\u0020import\u0020(
+\u0020\u0020\u0020\u0020INVALID_UNIT_PRICE,
+\u0020\u0020\u0020\u0020NULL_QUANTITY,
+\u0020\u0020\u0020\u0020ORDER_REASONS,
+\u0020\u0020\u0020\u0020ORPHAN_ITEM,
+\u0020\u0020\u0020\u0020REASON,
+\u0020\u0020\u0020\u0020tag_item_values,
 )
 
-_PER_TABLE = "struct<orders: bigint, order_items: bigint>"
-REPORT_SCHEMA = f"""
-    run_date date, pipeline_start_time string, pipeline_end_time string,
-    input {_PER_TABLE}, duplicates {_PER_TABLE}, rejected {_PER_TABLE},
-    orphan_items bigint, valid {_PER_TABLE},
-    rejection_reasons struct<orders: map<string, bigint>, order_items: map<string, bigint>>,
-    output struct<
-        daily_revenue_rows: bigint, total_revenue: decimal(38,2), total_orders_count: bigint
-    >
+_PER_TABLE\u0020=\u0020"struct<orders:\u0020bigint,\u0020order_items:\u0020bigint>"
+REPORT_SCHEMA\u0020=\u0020f"""
+\u0020\u0020\u0020\u0020run_date\u0020date,\u0020pipeline_start_time\u0020string,\u0020pipeline_end_time\u0020string,
+\u0020\u0020\u0020\u0020input\u0020{_PER_TABLE},\u0020duplicates\u0020{_PER_TABLE},\u0020rejected\u0020{_PER_TABLE},
+\u0020\u0020\u0020\u0020orphan_items\u0020bigint,\u0020valid\u0020{_PER_TABLE},
+\u0020\u0020\u0020\u0020rejection_reasons\u0020struct<orders:\u0020map<string,\u0020bigint>,\u0020order_items:\u0020map<string,\u0020bigint>>,
+\u0020\u0020\u0020\u0020output\u0020struct<
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020daily_revenue_rows:\u0020bigint,\u0020total_revenue:\u0020decimal(38,2),\u0020total_orders_count:\u0020bigint
+\u0020\u0020\u0020\u0020>
 """
 
-# The report's sections that count both tables, with the flat figures that they hold.
-_SECTIONS = {
-    "input": {"orders": "input_orders", "order_items": "input_items"},
-    "duplicates": {"orders": "duplicate_orders", "order_items": "duplicate_items"},
-    "rejected": {"orders": "rejected_orders", "order_items": "rejected_items"},
-    "valid": {"orders": "valid_orders", "order_items": "valid_items"},
+#\u0020The\u0020report's\u0020sections\u0020that\u0020count\u0020both\u0020tables,\u0020with\u0020the\u0020flat\u0020figures\u0020that\u0020they\u0020hold.
+_SECTIONS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"input":\u0020{"orders":\u0020"input_orders",\u0020"order_items":\u0020"input_items"},
+\u0020\u0020\u0020\u0020"duplicates":\u0020{"orders":\u0020"duplicate_orders",\u0020"order_items":\u0020"duplicate_items"},
+\u0020\u0020\u0020\u0020"rejected":\u0020{"orders":\u0020"rejected_orders",\u0020"order_items":\u0020"rejected_items"},
+\u0020\u0020\u0020\u0020"valid":\u0020{"orders":\u0020"valid_orders",\u0020"order_items":\u0020"valid_items"},
 }
-# Each table's rejection reasons, with the flat figures that count them.
-REASON_FIGURES = {
-    "orders": {reason: reason for reason in ORDER_REASONS},
-    "order_items": {
-        NULL_QUANTITY: NULL_QUANTITY,
-        INVALID_UNIT_PRICE: INVALID_UNIT_PRICE,
-        ORPHAN_ITEM: "orphan_items",
-    },
+#\u0020Each\u0020table's\u0020rejection\u0020reasons,\u0020with\u0020the\u0020flat\u0020figures\u0020that\u0020count\u0020them.
+REASON_FIGURES\u0020=\u0020{
+\u0020\u0020\u0020\u0020"orders":\u0020{reason:\u0020reason\u0020for\u0020reason\u0020in\u0020ORDER_REASONS},
+\u0020\u0020\u0020\u0020"order_items":\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020NULL_QUANTITY:\u0020NULL_QUANTITY,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020INVALID_UNIT_PRICE:\u0020INVALID_UNIT_PRICE,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ORPHAN_ITEM:\u0020"orphan_items",
+\u0020\u0020\u0020\u0020},
 }
-OUTPUT_FIGURES = ("daily_revenue_rows", "total_revenue", "total_orders_count")
-
-
-def summarize_batches(tagged_orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Count all rows by run date and by the ``order_date`` on which they earn, null if on none.
-
-    ``tagged_orders`` holds the newest version of each order within each run date.
-    """
-    keys = ["run_date", "order_id"]
-    reason = F.col(REASON)
-    item_counts = (
-        tag_item_values(items)
-        .groupBy(*keys)
-        .agg(
-            F.count_if(reason == NULL_QUANTITY).alias(NULL_QUANTITY),
-            F.count_if(reason == INVALID_UNIT_PRICE).alias(INVALID_UNIT_PRICE),
-            F.count_if(reason.isNull()).alias("line_count"),
-            F.sum(line_amount()).alias("amount"),
-        )
-    )
-    verdicts = tagged_orders.select(
-        *keys,
-        "duplicates_removed",
-        REASON,
-        reason.isNull().alias("is_valid"),
-        date_if_status(COMPLETED).alias("completed_on"),
-    )
-    is_valid = F.coalesce("is_valid", F.lit(False))
-    earns_on = F.when(F.col("line_count") > 0, F.col("completed_on"))
-    return (
-        verdicts.join(item_counts, keys, "full")
-        .groupBy("run_date", earns_on.alias("order_date"))
-        .agg(
-            F.sum("duplicates_removed").alias("duplicate_orders"),
-            F.count_if(is_valid).alias("valid_orders"),
-            *[F.count_if(reason == name).alias(name) for name in ORDER_REASONS],
-            *[F.sum(name).alias(name) for name in (NULL_QUANTITY, INVALID_UNIT_PRICE)],
-            F.sum(F.when(is_valid, F.col("line_count"))).alias("valid_items"),
-            F.sum(F.when(~is_valid, F.col("line_count"))).alias("orphan_items"),
-            round_to_cents(F.sum("amount")).alias("amount"),
-        )
-    )
-
-
-def batch_revenue(summary: DataFrame) -> DataFrame:
-    """The rounded daily revenue of each batch."""
-    return summary.where(F.col("order_date").isNotNull()).select(
-        "run_date",
-        "order_date",
-        F.col("amount").alias("total_revenue"),
-        F.col("valid_orders").alias("orders_count"),
-    )
-
-
-def batch_figures(summary: DataFrame, run_dates: DataFrame | None = None) -> DataFrame:
-    """One flat row of figures per batch. Batches in ``run_dates`` get one even without rows."""
-    if run_dates is not None:
-        summary = summary.unionByName(run_dates.select("run_date"), allowMissingColumns=True)
-    counts = [name for name in summary.columns if name not in ("run_date", "order_date", "amount")]
-    earns = F.col("order_date").isNotNull()
-    figures = summary.groupBy("run_date").agg(
-        *[or_zero(F.sum(name)).alias(name) for name in counts],
-        F.lit(0).cast("bigint").alias("duplicate_items"),
-        F.count("order_date").alias("daily_revenue_rows"),
-        or_zero(F.sum(F.when(earns, F.col("amount")))).alias("total_revenue"),
-        or_zero(F.sum(F.when(earns, F.col("valid_orders")))).alias("total_orders_count"),
-    )
-    totals = {}
-    for table, reasons in REASON_FIGURES.items():
-        rejected = sum(map(F.col, reasons.values()))
-        not_rejected = F.col(_SECTIONS["valid"][table]) + F.col(_SECTIONS["duplicates"][table])
-        totals[_SECTIONS["rejected"][table]] = rejected
-        totals[_SECTIONS["input"][table]] = rejected + not_rejected
-    return figures.withColumns(totals)
-
-
-def nest_report(figures: DataFrame, started_at: datetime) -> DataFrame:
-    """Arrange flat figures as the nested report of a run that ends now."""
-    sections = {
-        section: F.struct(*[F.col(name).alias(table) for table, name in names.items()]).alias(
-            section
-        )
-        for section, names in _SECTIONS.items()
-    }
-    reasons = [_histogram(names).alias(table) for table, names in REASON_FIGURES.items()]
-    return figures.select(
-        "run_date",
-        _utc_text(started_at).alias("pipeline_start_time"),
-        _utc_text(datetime.now(timezone.utc)).alias("pipeline_end_time"),
-        sections["input"],
-        sections["duplicates"],
-        sections["rejected"],
-        "orphan_items",
-        sections["valid"],
-        F.struct(*reasons).alias("rejection_reasons"),
-        F.struct(*OUTPUT_FIGURES).alias("output"),
-    )
-
-
-def flatten_report(report: DataFrame) -> DataFrame:
-    """The figures of nested reports as plain columns, with 0 for reasons that never occurred."""
-    counts = [
-        F.col(section)[table].alias(name)
-        for section, names in _SECTIONS.items()
-        for table, name in names.items()
-    ]
-    reasons = [
-        or_zero(F.col("rejection_reasons")[table][reason]).alias(name)
-        for table, names in REASON_FIGURES.items()
-        for reason, name in names.items()
-    ]
-    flat = report.select("run_date", *counts, *reasons, "output.*")
-    return flat.withColumn("total_revenue", F.col("total_revenue").cast("double"))
-
-
-def _histogram(figures: Mapping[str, str]) -> Column:
-    counts = F.map_from_arrays(F.lit(list(figures)), F.array(*figures.values()))
-    return F.map_filter(counts, lambda _, count: count > 0)
-
-
-def _utc_text(moment: datetime) -> Column:
-    return F.lit(moment.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"))
+OUTPUT_FIGURES\u0020=\u0020("daily_revenue_rows",\u0020"total_revenue",\u0020"total_orders_count")
+
+
+def\u0020summarize_batches(tagged_orders:\u0020DataFrame,\u0020items:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Count\u0020all\u0020rows\u0020by\u0020run\u0020date\u0020and\u0020by\u0020the\u0020``order_date``\u0020on\u0020which\u0020they\u0020earn,\u0020null\u0020if\u0020on\u0020none.
+
+\u0020\u0020\u0020\u0020``tagged_orders``\u0020holds\u0020the\u0020newest\u0020version\u0020of\u0020each\u0020order\u0020within\u0020each\u0020run\u0020date.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020keys\u0020=\u0020["run_date",\u0020"order_id"]
+\u0020\u0020\u0020\u0020reason\u0020=\u0020F.col(REASON)
+\u0020\u0020\u0020\u0020item_counts\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tag_item_values(items)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*keys)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(reason\u0020==\u0020NULL_QUANTITY).alias(NULL_QUANTITY),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(reason\u0020==\u0020INVALID_UNIT_PRICE).alias(INVALID_UNIT_PRICE),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(reason.isNull()).alias("line_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(line_amount()).alias("amount"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020verdicts\u0020=\u0020tagged_orders.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*keys,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"duplicates_removed",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020REASON,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reason.isNull().alias("is_valid"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020date_if_status(COMPLETED).alias("completed_on"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020is_valid\u0020=\u0020F.coalesce("is_valid",\u0020F.lit(False))
+\u0020\u0020\u0020\u0020earns_on\u0020=\u0020F.when(F.col("line_count")\u0020>\u00200,\u0020F.col("completed_on"))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020verdicts.join(item_counts,\u0020keys,\u0020"full")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("run_date",\u0020earns_on.alias("order_date"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("duplicates_removed").alias("duplicate_orders"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(is_valid).alias("valid_orders"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.count_if(reason\u0020==\u0020name).alias(name)\u0020for\u0020name\u0020in\u0020ORDER_REASONS],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.sum(name).alias(name)\u0020for\u0020name\u0020in\u0020(NULL_QUANTITY,\u0020INVALID_UNIT_PRICE)],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(F.when(is_valid,\u0020F.col("line_count"))).alias("valid_items"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(F.when(~is_valid,\u0020F.col("line_count"))).alias("orphan_items"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020round_to_cents(F.sum("amount")).alias("amount"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020batch_revenue(summary:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rounded\u0020daily\u0020revenue\u0020of\u0020each\u0020batch."""
+\u0020\u0020\u0020\u0020return\u0020summary.where(F.col("order_date").isNotNull()).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("amount").alias("total_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("valid_orders").alias("orders_count"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020batch_figures(summary:\u0020DataFrame,\u0020run_dates:\u0020DataFrame\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020flat\u0020row\u0020of\u0020figures\u0020per\u0020batch.\u0020Batches\u0020in\u0020``run_dates``\u0020get\u0020one\u0020even\u0020without\u0020rows."""
+\u0020\u0020\u0020\u0020if\u0020run_dates\u0020is\u0020not\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020summary\u0020=\u0020summary.unionByName(run_dates.select("run_date"),\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020counts\u0020=\u0020[name\u0020for\u0020name\u0020in\u0020summary.columns\u0020if\u0020name\u0020not\u0020in\u0020("run_date",\u0020"order_date",\u0020"amount")]
+\u0020\u0020\u0020\u0020earns\u0020=\u0020F.col("order_date").isNotNull()
+\u0020\u0020\u0020\u0020figures\u0020=\u0020summary.groupBy("run_date").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[or_zero(F.sum(name)).alias(name)\u0020for\u0020name\u0020in\u0020counts],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(0).cast("bigint").alias("duplicate_items"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("order_date").alias("daily_revenue_rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.sum(F.when(earns,\u0020F.col("amount")))).alias("total_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.sum(F.when(earns,\u0020F.col("valid_orders")))).alias("total_orders_count"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020totals\u0020=\u0020{}
+\u0020\u0020\u0020\u0020for\u0020table,\u0020reasons\u0020in\u0020REASON_FIGURES.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rejected\u0020=\u0020sum(map(F.col,\u0020reasons.values()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020not_rejected\u0020=\u0020F.col(_SECTIONS["valid"][table])\u0020+\u0020F.col(_SECTIONS["duplicates"][table])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020totals[_SECTIONS["rejected"][table]]\u0020=\u0020rejected
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020totals[_SECTIONS["input"][table]]\u0020=\u0020rejected\u0020+\u0020not_rejected
+\u0020\u0020\u0020\u0020return\u0020figures.withColumns(totals)
+
+
+def\u0020nest_report(figures:\u0020DataFrame,\u0020started_at:\u0020datetime)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Arrange\u0020flat\u0020figures\u0020as\u0020the\u0020nested\u0020report\u0020of\u0020a\u0020run\u0020that\u0020ends\u0020now."""
+\u0020\u0020\u0020\u0020sections\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020section:\u0020F.struct(*[F.col(name).alias(table)\u0020for\u0020table,\u0020name\u0020in\u0020names.items()]).alias(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020section
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020section,\u0020names\u0020in\u0020_SECTIONS.items()
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020reasons\u0020=\u0020[_histogram(names).alias(table)\u0020for\u0020table,\u0020names\u0020in\u0020REASON_FIGURES.items()]
+\u0020\u0020\u0020\u0020return\u0020figures.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_utc_text(started_at).alias("pipeline_start_time"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_utc_text(datetime.now(timezone.utc)).alias("pipeline_end_time"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sections["input"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sections["duplicates"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sections["rejected"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orphan_items",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sections["valid"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.struct(*reasons).alias("rejection_reasons"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.struct(*OUTPUT_FIGURES).alias("output"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020flatten_report(report:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020figures\u0020of\u0020nested\u0020reports\u0020as\u0020plain\u0020columns,\u0020with\u00200\u0020for\u0020reasons\u0020that\u0020never\u0020occurred."""
+\u0020\u0020\u0020\u0020counts\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col(section)[table].alias(name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020section,\u0020names\u0020in\u0020_SECTIONS.items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020table,\u0020name\u0020in\u0020names.items()
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020reasons\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.col("rejection_reasons")[table][reason]).alias(name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020table,\u0020names\u0020in\u0020REASON_FIGURES.items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020reason,\u0020name\u0020in\u0020names.items()
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020flat\u0020=\u0020report.select("run_date",\u0020*counts,\u0020*reasons,\u0020"output.*")
+\u0020\u0020\u0020\u0020return\u0020flat.withColumn("total_revenue",\u0020F.col("total_revenue").cast("double"))
+
+
+def\u0020_histogram(figures:\u0020Mapping[str,\u0020str])\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020counts\u0020=\u0020F.map_from_arrays(F.lit(list(figures)),\u0020F.array(*figures.values()))
+\u0020\u0020\u0020\u0020return\u0020F.map_filter(counts,\u0020lambda\u0020_,\u0020count:\u0020count\u0020>\u00200)
+
+
+def\u0020_utc_text(moment:\u0020datetime)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.lit(moment.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"))

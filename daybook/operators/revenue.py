@@ -1,68 +1,68 @@
-"""Revenue: the valid items of valid, completed orders.
+"""Revenue:\u0020the\u0020valid\u0020items\u0020of\u0020valid,\u0020completed\u0020orders.
 
-Items are totalled per order before they meet their order. The join is then one to one, and a
-standing order with a third of all items reaches it as a single row.
+Items\u0020are\u0020totalled\u0020per\u0020order\u0020before\u0020they\u0020meet\u0020their\u0020order.\u0020The\u0020join\u0020is\u0020then\u0020one\u0020to\u0020one,\u0020and\u0020a
+standing\u0020order\u0020with\u0020a\u0020third\u0020of\u0020all\u0020items\u0020reaches\u0020it\u0020as\u0020a\u0020single\u0020row.
 """
 
-from collections.abc import Sequence
+from\u0020collections.abc\u0020import\u0020Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.money import line_amount, round_to_cents
-from daybook.operators.cleaning import where_parsed
-from daybook.operators.skew import never_broadcast
-from daybook.operators.validation import is_valid_order
+from\u0020daybook.functions.money\u0020import\u0020line_amount,\u0020round_to_cents
+from\u0020daybook.operators.cleaning\u0020import\u0020where_parsed
+from\u0020daybook.operators.skew\u0020import\u0020never_broadcast
+from\u0020daybook.operators.validation\u0020import\u0020is_valid_order
 
-COMPLETED = "completed"
-PENDING = "pending"
-CANCELLED = "cancelled"
+COMPLETED\u0020=\u0020"completed"
+PENDING\u0020=\u0020"pending"
+CANCELLED\u0020=\u0020"cancelled"
 
 
-def date_if_status(status: str) -> Column:
-    """The date of a valid order version with this status; null for any other version."""
-    return F.when(is_valid_order() & (F.col("status") == status), F.col("order_date"))
+def\u0020date_if_status(status:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020date\u0020of\u0020a\u0020valid\u0020order\u0020version\u0020with\u0020this\u0020status;\u0020null\u0020for\u0020any\u0020other\u0020version."""
+\u0020\u0020\u0020\u0020return\u0020F.when(is_valid_order()\u0020&\u0020(F.col("status")\u0020==\u0020status),\u0020F.col("order_date"))
 
 
-def completed(orders: DataFrame) -> DataFrame:
-    """The orders whose cleaned status is exactly ``completed``."""
-    return orders.where(F.col("status") == COMPLETED)
+def\u0020completed(orders:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020orders\u0020whose\u0020cleaned\u0020status\u0020is\u0020exactly\u0020``completed``."""
+\u0020\u0020\u0020\u0020return\u0020orders.where(F.col("status")\u0020==\u0020COMPLETED)
 
 
-def priced_lines(items: DataFrame) -> DataFrame:
-    """The items that break no value rule, each with its exact ``amount``."""
-    return where_parsed(items.withColumn("amount", line_amount()), F.col("amount").isNotNull())
+def\u0020priced_lines(items:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020items\u0020that\u0020break\u0020no\u0020value\u0020rule,\u0020each\u0020with\u0020its\u0020exact\u0020``amount``."""
+\u0020\u0020\u0020\u0020return\u0020where_parsed(items.withColumn("amount",\u0020line_amount()),\u0020F.col("amount").isNotNull())
 
 
-def total_lines(items: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
-    """``line_count``, ``amount`` and any ``more`` aggregates of the priced lines of each key."""
-    return (
-        priced_lines(items)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount"), *more)
-    )
+def\u0020total_lines(items:\u0020DataFrame,\u0020keys:\u0020Sequence[Column\u0020|\u0020str],\u0020*more:\u0020Column)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``line_count``,\u0020``amount``\u0020and\u0020any\u0020``more``\u0020aggregates\u0020of\u0020the\u0020priced\u0020lines\u0020of\u0020each\u0020key."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020priced_lines(items)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*keys)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("line_count"),\u0020F.sum("amount").alias("amount"),\u0020*more)
+\u0020\u0020\u0020\u0020)
 
 
-def order_totals(
-    valid_orders: DataFrame, items: DataFrame, keys: Sequence[str] = ("order_id",)
-) -> DataFrame:
-    """The exact total of each completed order that has an item with good values."""
-    return (
-        total_lines(items, keys)
-        .join(never_broadcast(completed(valid_orders)), list(keys))
-        .select(
-            *keys, "order_date", "customer_id", "line_count", F.col("amount").alias("order_total")
-        )
-    )
+def\u0020order_totals(
+\u0020\u0020\u0020\u0020valid_orders:\u0020DataFrame,\u0020items:\u0020DataFrame,\u0020keys:\u0020Sequence[str]\u0020=\u0020("order_id",)
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020exact\u0020total\u0020of\u0020each\u0020completed\u0020order\u0020that\u0020has\u0020an\u0020item\u0020with\u0020good\u0020values."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020total_lines(items,\u0020keys)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(never_broadcast(completed(valid_orders)),\u0020list(keys))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*keys,\u0020"order_date",\u0020"customer_id",\u0020"line_count",\u0020F.col("amount").alias("order_total")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
 
 
-def daily_totals(order_revenue: DataFrame, batch_keys: Sequence[str] = ()) -> DataFrame:
-    """The exact revenue and the number of orders of each order date."""
-    return order_revenue.groupBy(*batch_keys, "order_date").agg(
-        F.sum("order_total").alias("total_revenue"), F.count("*").alias("orders_count")
-    )
+def\u0020daily_totals(order_revenue:\u0020DataFrame,\u0020batch_keys:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020exact\u0020revenue\u0020and\u0020the\u0020number\u0020of\u0020orders\u0020of\u0020each\u0020order\u0020date."""
+\u0020\u0020\u0020\u0020return\u0020order_revenue.groupBy(*batch_keys,\u0020"order_date").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("order_total").alias("total_revenue"),\u0020F.count("*").alias("orders_count")
+\u0020\u0020\u0020\u0020)
 
 
-def round_days(daily: DataFrame) -> DataFrame:
-    """Round each day's exact revenue, once."""
-    return daily.withColumn("total_revenue", round_to_cents("total_revenue"))
+def\u0020round_days(daily:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Round\u0020each\u0020day's\u0020exact\u0020revenue,\u0020once."""
+\u0020\u0020\u0020\u0020return\u0020daily.withColumn("total_revenue",\u0020round_to_cents("total_revenue"))

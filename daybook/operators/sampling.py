@@ -1,34 +1,34 @@
-"""A repeatable, uniform sample of fixed size from each group."""
+"""A\u0020repeatable,\u0020uniform\u0020sample\u0020of\u0020fixed\u0020size\u0020from\u0020each\u0020group."""
 
-from collections.abc import Sequence
+from\u0020collections.abc\u0020import\u0020Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
 
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Draw ``size`` rows per key without replacement, adding ``sample_no`` and ``population``.
+def\u0020sample_per_group(rows:\u0020DataFrame,\u0020keys:\u0020Sequence[str],\u0020size:\u0020int,\u0020seed:\u0020int)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Draw\u0020``size``\u0020rows\u0020per\u0020key\u0020without\u0020replacement,\u0020adding\u0020``sample_no``\u0020and\u0020``population``.
 
-    Every row waits an exponential time, derived from its content and the seed, and the first to
-    arrive are drawn, so the storage of the rows plays no part. Identical rows must wait
-    independently: of n copies, the j-th arrives an Exp(n - j + 1) time after the one before, and
-    only the first ``size`` of them can matter. Spark keeps each task's first arrivals before it
-    shuffles. Keys must not be null.
-    """
-    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-    populations = distinct.groupBy(*keys).agg(F.sum("copies").alias("population"))
+\u0020\u0020\u0020\u0020Every\u0020row\u0020waits\u0020an\u0020exponential\u0020time,\u0020derived\u0020from\u0020its\u0020content\u0020and\u0020the\u0020seed,\u0020and\u0020the\u0020first\u0020to
+\u0020\u0020\u0020\u0020arrive\u0020are\u0020drawn,\u0020so\u0020the\u0020storage\u0020of\u0020the\u0020rows\u0020plays\u0020no\u0020part.\u0020Identical\u0020rows\u0020must\u0020wait
+\u0020\u0020\u0020\u0020independently:\u0020of\u0020n\u0020copies,\u0020the\u0020j-th\u0020arrives\u0020an\u0020Exp(n\u0020-\u0020j\u0020+\u00201)\u0020time\u0020after\u0020the\u0020one\u0020before,\u0020and
+\u0020\u0020\u0020\u0020only\u0020the\u0020first\u0020``size``\u0020of\u0020them\u0020can\u0020matter.\u0020Spark\u0020keeps\u0020each\u0020task's\u0020first\u0020arrivals\u0020before\u0020it
+\u0020\u0020\u0020\u0020shuffles.\u0020Keys\u0020must\u0020not\u0020be\u0020null.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020distinct\u0020=\u0020rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+\u0020\u0020\u0020\u0020populations\u0020=\u0020distinct.groupBy(*keys).agg(F.sum("copies").alias("population"))
 
-    def wait(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("content", copy), 11) + 1) / float(2**53)
-        return -F.ln(uniform) / (F.col("copies") - copy + 1)
+\u0020\u0020\u0020\u0020def\u0020wait(copy:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020uniform\u0020=\u0020(F.shiftrightunsigned(F.xxhash64("content",\u0020copy),\u002011)\u0020+\u00201)\u0020/\u0020float(2**53)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020-F.ln(uniform)\u0020/\u0020(F.col("copies")\u0020-\u0020copy\u0020+\u00201)
 
-    arrival = F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), lambda time, j: time + wait(j))
-    first_come = Window.partitionBy(*keys).orderBy("arrival", *rows.columns)
-    return (
-        distinct.withColumn("content", F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns))))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("arrival", arrival)
-        .select(*rows.columns, F.row_number().over(first_come).alias("sample_no"))
-        .where(F.col("sample_no") <= size)
-        .join(populations, list(keys))
-    )
+\u0020\u0020\u0020\u0020arrival\u0020=\u0020F.aggregate(F.sequence(F.lit(1),\u0020"copy"),\u0020F.lit(0.0),\u0020lambda\u0020time,\u0020j:\u0020time\u0020+\u0020wait(j))
+\u0020\u0020\u0020\u0020first_come\u0020=\u0020Window.partitionBy(*keys).orderBy("arrival",\u0020*rows.columns)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020distinct.withColumn("content",\u0020F.xxhash64(F.lit(seed),\u0020F.to_json(F.struct(*rows.columns))))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("copy",\u0020F.explode(F.sequence(F.lit(1),\u0020F.least("copies",\u0020F.lit(size)))))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("arrival",\u0020arrival)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(*rows.columns,\u0020F.row_number().over(first_come).alias("sample_no"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("sample_no")\u0020<=\u0020size)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(populations,\u0020list(keys))
+\u0020\u0020\u0020\u0020)

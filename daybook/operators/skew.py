@@ -1,88 +1,88 @@
-"""Keeping a key that holds a large share of the rows out of any single task.
+"""Keeping\u0020a\u0020key\u0020that\u0020holds\u0020a\u0020large\u0020share\u0020of\u0020the\u0020rows\u0020out\u0020of\u0020any\u0020single\u0020task.
 
-Aggregations need no help, as Spark reduces each key before the shuffle. Joins that keep every row
-and per-key windows do: adaptive execution never splits a window, nor a join whose other side has
-just been aggregated on the join key.
+Aggregations\u0020need\u0020no\u0020help,\u0020as\u0020Spark\u0020reduces\u0020each\u0020key\u0020before\u0020the\u0020shuffle.\u0020Joins\u0020that\u0020keep\u0020every\u0020row
+and\u0020per-key\u0020windows\u0020do:\u0020adaptive\u0020execution\u0020never\u0020splits\u0020a\u0020window,\u0020nor\u0020a\u0020join\u0020whose\u0020other\u0020side\u0020has
+just\u0020been\u0020aggregated\u0020on\u0020the\u0020join\u0020key.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020dataclasses\u0020import\u0020dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.session import shuffle_partitions
+from\u0020daybook.session\u0020import\u0020shuffle_partitions
 
-HOT_KEY_ROWS = 5_000
-MAX_HOT_KEYS = 1_000
-SAMPLE_FRACTION = 0.01
-_SALT = "_salt"
+HOT_KEY_ROWS\u0020=\u00205_000
+MAX_HOT_KEYS\u0020=\u00201_000
+SAMPLE_FRACTION\u0020=\u00200.01
+_SALT\u0020=\u0020"_salt"
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """The hashes of a table's largest keys. They decide where rows are processed, never results."""
-
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...]
-
-    @property
-    def holds_row(self) -> Column:
-        """Whether a row's key is one of them. A null key is a key like any other."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of ordinary keys, and those of hot keys if there are any.
-
-        The ordinary rows come partitioned by key, so any chain of windows and aggregations within
-        a key costs that one shuffle. The hot rows stay spread out.
-        """
-        if not self.hashes:
-            return rows.repartition(*self.columns), None
-        is_hot = self.holds_row
-        return rows.where(~is_hot).repartition(*self.columns), rows.where(is_hot)
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the largest keys with about ``HOT_KEY_ROWS`` rows or more, from a sample of the keys."""
-    largest = (
-        rows.sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hash"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return HotKeys(tuple(keys), tuple(sorted(row.hash for row in largest)))
-
-
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a side of a join that grows in step with the data.
-
-    Spark would judge it by its compressed input files, and so underrate it about tenfold.
-    """
-    return rows.hint("merge")
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has few rows per key, salting the hot keys.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` if it is known;
-    otherwise ``rows`` is read once more to find it.
-
-    The salt is the partition that a row comes from. Unlike a hash of the row it also spreads
-    identical rows, and unlike a random number it is the same when a lost task is run again.
-    """
-    hot = hot or find_hot_keys(rows, keys)
-    if not hot.hashes:
-        return rows.join(table, list(keys), how)
-    ways = F.when(hot.holds_row, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % ways)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+class\u0020HotKeys:
+\u0020\u0020\u0020\u0020"""The\u0020hashes\u0020of\u0020a\u0020table's\u0020largest\u0020keys.\u0020They\u0020decide\u0020where\u0020rows\u0020are\u0020processed,\u0020never\u0020results."""
+
+\u0020\u0020\u0020\u0020columns:\u0020tuple[str,\u0020...]
+\u0020\u0020\u0020\u0020hashes:\u0020tuple[int,\u0020...]
+
+\u0020\u0020\u0020\u0020@property
+\u0020\u0020\u0020\u0020def\u0020holds_row(self)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Whether\u0020a\u0020row's\u0020key\u0020is\u0020one\u0020of\u0020them.\u0020A\u0020null\u0020key\u0020is\u0020a\u0020key\u0020like\u0020any\u0020other."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.xxhash64(*self.columns).isin(*self.hashes)
+
+\u0020\u0020\u0020\u0020def\u0020split(self,\u0020rows:\u0020DataFrame)\u0020->\u0020tuple[DataFrame,\u0020DataFrame\u0020|\u0020None]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020rows\u0020of\u0020ordinary\u0020keys,\u0020and\u0020those\u0020of\u0020hot\u0020keys\u0020if\u0020there\u0020are\u0020any.
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020The\u0020ordinary\u0020rows\u0020come\u0020partitioned\u0020by\u0020key,\u0020so\u0020any\u0020chain\u0020of\u0020windows\u0020and\u0020aggregations\u0020within
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020a\u0020key\u0020costs\u0020that\u0020one\u0020shuffle.\u0020The\u0020hot\u0020rows\u0020stay\u0020spread\u0020out.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020self.hashes:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rows.repartition(*self.columns),\u0020None
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020is_hot\u0020=\u0020self.holds_row
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rows.where(~is_hot).repartition(*self.columns),\u0020rows.where(is_hot)
+
+
+def\u0020find_hot_keys(rows:\u0020DataFrame,\u0020keys:\u0020Sequence[str])\u0020->\u0020HotKeys:
+\u0020\u0020\u0020\u0020"""Find\u0020the\u0020largest\u0020keys\u0020with\u0020about\u0020``HOT_KEY_ROWS``\u0020rows\u0020or\u0020more,\u0020from\u0020a\u0020sample\u0020of\u0020the\u0020keys."""
+\u0020\u0020\u0020\u0020largest\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.sample(SAMPLE_FRACTION,\u0020seed=0)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(F.xxhash64(*keys).alias("hash"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.count()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("count")\u0020>=\u0020HOT_KEY_ROWS\u0020*\u0020SAMPLE_FRACTION)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.orderBy(F.desc("count"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.take(MAX_HOT_KEYS)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020HotKeys(tuple(keys),\u0020tuple(sorted(row.hash\u0020for\u0020row\u0020in\u0020largest)))
+
+
+def\u0020never_broadcast(rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Mark\u0020a\u0020side\u0020of\u0020a\u0020join\u0020that\u0020grows\u0020in\u0020step\u0020with\u0020the\u0020data.
+
+\u0020\u0020\u0020\u0020Spark\u0020would\u0020judge\u0020it\u0020by\u0020its\u0020compressed\u0020input\u0020files,\u0020and\u0020so\u0020underrate\u0020it\u0020about\u0020tenfold.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020return\u0020rows.hint("merge")
+
+
+def\u0020lookup(
+\u0020\u0020\u0020\u0020rows:\u0020DataFrame,
+\u0020\u0020\u0020\u0020table:\u0020DataFrame,
+\u0020\u0020\u0020\u0020keys:\u0020Sequence[str],
+\u0020\u0020\u0020\u0020how:\u0020str\u0020=\u0020"inner",
+\u0020\u0020\u0020\u0020hot:\u0020HotKeys\u0020|\u0020None\u0020=\u0020None,
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Join\u0020many\u0020``rows``\u0020to\u0020a\u0020``table``\u0020that\u0020has\u0020few\u0020rows\u0020per\u0020key,\u0020salting\u0020the\u0020hot\u0020keys.
+
+\u0020\u0020\u0020\u0020``how``\u0020is\u0020``inner``,\u0020``left``,\u0020``left_semi``\u0020or\u0020``left_anti``.\u0020Pass\u0020``hot``\u0020if\u0020it\u0020is\u0020known;
+\u0020\u0020\u0020\u0020otherwise\u0020``rows``\u0020is\u0020read\u0020once\u0020more\u0020to\u0020find\u0020it.
+
+\u0020\u0020\u0020\u0020The\u0020salt\u0020is\u0020the\u0020partition\u0020that\u0020a\u0020row\u0020comes\u0020from.\u0020Unlike\u0020a\u0020hash\u0020of\u0020the\u0020row\u0020it\u0020also\u0020spreads
+\u0020\u0020\u0020\u0020identical\u0020rows,\u0020and\u0020unlike\u0020a\u0020random\u0020number\u0020it\u0020is\u0020the\u0020same\u0020when\u0020a\u0020lost\u0020task\u0020is\u0020run\u0020again.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020hot\u0020=\u0020hot\u0020or\u0020find_hot_keys(rows,\u0020keys)
+\u0020\u0020\u0020\u0020if\u0020not\u0020hot.hashes:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rows.join(table,\u0020list(keys),\u0020how)
+\u0020\u0020\u0020\u0020ways\u0020=\u0020F.when(hot.holds_row,\u0020shuffle_partitions(rows.sparkSession)).otherwise(1)
+\u0020\u0020\u0020\u0020salted\u0020=\u0020rows.withColumn(_SALT,\u0020F.spark_partition_id()\u0020%\u0020ways)
+\u0020\u0020\u0020\u0020copies\u0020=\u0020table.withColumn(_SALT,\u0020F.explode(F.sequence(F.lit(0),\u0020ways\u0020-\u00201)))
+\u0020\u0020\u0020\u0020return\u0020salted.join(copies,\u0020[*keys,\u0020_SALT],\u0020how).drop(_SALT)

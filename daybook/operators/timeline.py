@@ -1,50 +1,50 @@
-"""What was known about each order on each run date.
+"""What\u0020was\u0020known\u0020about\u0020each\u0020order\u0020on\u0020each\u0020run\u0020date.
 
-One pass gives the state after every delivery, instead of one run of the daily rules per run date.
+One\u0020pass\u0020gives\u0020the\u0020state\u0020after\u0020every\u0020delivery,\u0020instead\u0020of\u0020one\u0020run\u0020of\u0020the\u0020daily\u0020rules\u0020per\u0020run\u0020date.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from daybook.functions.money import or_zero
-from daybook.operators.revenue import total_lines
-from daybook.operators.versions import version
-
-
-def order_timeline(versions: DataFrame, items: DataFrame, *payload: Column | str) -> DataFrame:
-    """One row per order and run date on which a version or an item with good values came.
-
-    ``delivered`` holds the ``payload`` of that day's winning version, and ``known`` that of the
-    winner among all versions so far. ``line_count`` and ``amount`` cover all items so far. The row
-    holds from ``run_date`` until the day before ``until``, which is null in an order's last row.
-
-    Both inputs are first reduced to one row per order and day, which bounds the windows.
-    """
-    keys = ["order_id", "run_date"]
-    has_key = F.col("order_id").isNotNull()
-    winners = (
-        versions.where(has_key).groupBy(*keys).agg(F.min(version(*payload)).alias("delivered"))
-    )
-    in_order = Window.partitionBy("order_id").orderBy("run_date")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return winners.join(total_lines(items.where(has_key), keys), keys, "full").select(
-        *keys,
-        F.lead("run_date").over(in_order).alias("until"),
-        "delivered",
-        F.min("delivered").over(so_far).alias("known"),
-        or_zero(F.sum("line_count").over(so_far)).alias("line_count"),
-        or_zero(F.sum("amount").over(so_far)).alias("amount"),
-    )
-
-
-def period_edges(start: Column, **figures: Column) -> Column:
-    """A timeline row as two changes: ``figures`` come at ``start``, and go again at ``until``.
-
-    Summing the changes up to a ``run_date`` gives the total of the periods open on that day. The
-    second change has no ``run_date`` if the period never ends.
-    """
-    come = [value.alias(name) for name, value in figures.items()]
-    go = [(-value).alias(name) for name, value in figures.items()]
-    return F.array(
-        F.struct(start.alias("run_date"), *come), F.struct(F.col("until").alias("run_date"), *go)
-    )
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020or_zero
+from\u0020daybook.operators.revenue\u0020import\u0020total_lines
+from\u0020daybook.operators.versions\u0020import\u0020version
+
+
+def\u0020order_timeline(versions:\u0020DataFrame,\u0020items:\u0020DataFrame,\u0020*payload:\u0020Column\u0020|\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020order\u0020and\u0020run\u0020date\u0020on\u0020which\u0020a\u0020version\u0020or\u0020an\u0020item\u0020with\u0020good\u0020values\u0020came.
+
+\u0020\u0020\u0020\u0020``delivered``\u0020holds\u0020the\u0020``payload``\u0020of\u0020that\u0020day's\u0020winning\u0020version,\u0020and\u0020``known``\u0020that\u0020of\u0020the
+\u0020\u0020\u0020\u0020winner\u0020among\u0020all\u0020versions\u0020so\u0020far.\u0020``line_count``\u0020and\u0020``amount``\u0020cover\u0020all\u0020items\u0020so\u0020far.\u0020The\u0020row
+\u0020\u0020\u0020\u0020holds\u0020from\u0020``run_date``\u0020until\u0020the\u0020day\u0020before\u0020``until``,\u0020which\u0020is\u0020null\u0020in\u0020an\u0020order's\u0020last\u0020row.
+
+\u0020\u0020\u0020\u0020Both\u0020inputs\u0020are\u0020first\u0020reduced\u0020to\u0020one\u0020row\u0020per\u0020order\u0020and\u0020day,\u0020which\u0020bounds\u0020the\u0020windows.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020keys\u0020=\u0020["order_id",\u0020"run_date"]
+\u0020\u0020\u0020\u0020has_key\u0020=\u0020F.col("order_id").isNotNull()
+\u0020\u0020\u0020\u0020winners\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020versions.where(has_key).groupBy(*keys).agg(F.min(version(*payload)).alias("delivered"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020in_order\u0020=\u0020Window.partitionBy("order_id").orderBy("run_date")
+\u0020\u0020\u0020\u0020so_far\u0020=\u0020in_order.rowsBetween(Window.unboundedPreceding,\u0020Window.currentRow)
+\u0020\u0020\u0020\u0020return\u0020winners.join(total_lines(items.where(has_key),\u0020keys),\u0020keys,\u0020"full").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*keys,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lead("run_date").over(in_order).alias("until"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"delivered",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("delivered").over(so_far).alias("known"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.sum("line_count").over(so_far)).alias("line_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.sum("amount").over(so_far)).alias("amount"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020period_edges(start:\u0020Column,\u0020**figures:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020timeline\u0020row\u0020as\u0020two\u0020changes:\u0020``figures``\u0020come\u0020at\u0020``start``,\u0020and\u0020go\u0020again\u0020at\u0020``until``.
+
+\u0020\u0020\u0020\u0020Summing\u0020the\u0020changes\u0020up\u0020to\u0020a\u0020``run_date``\u0020gives\u0020the\u0020total\u0020of\u0020the\u0020periods\u0020open\u0020on\u0020that\u0020day.\u0020The
+\u0020\u0020\u0020\u0020second\u0020change\u0020has\u0020no\u0020``run_date``\u0020if\u0020the\u0020period\u0020never\u0020ends.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020come\u0020=\u0020[value.alias(name)\u0020for\u0020name,\u0020value\u0020in\u0020figures.items()]
+\u0020\u0020\u0020\u0020go\u0020=\u0020[(-value).alias(name)\u0020for\u0020name,\u0020value\u0020in\u0020figures.items()]
+\u0020\u0020\u0020\u0020return\u0020F.array(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.struct(start.alias("run_date"),\u0020*come),\u0020F.struct(F.col("until").alias("run_date"),\u0020*go)
+\u0020\u0020\u0020\u0020)

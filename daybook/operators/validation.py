@@ -1,92 +1,92 @@
-"""The rules that quarantine a row, and the split into valid and rejected rows."""
+"""The\u0020rules\u0020that\u0020quarantine\u0020a\u0020row,\u0020and\u0020the\u0020split\u0020into\u0020valid\u0020and\u0020rejected\u0020rows."""
 
-from collections.abc import Mapping, Sequence
+from\u0020collections.abc\u0020import\u0020Mapping,\u0020Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.text import named
-from daybook.operators.skew import HotKeys, lookup, never_broadcast
+from\u0020daybook.functions.text\u0020import\u0020named
+from\u0020daybook.operators.skew\u0020import\u0020HotKeys,\u0020lookup,\u0020never_broadcast
 
-# A rule maps its rejection reason to the condition that breaks it. Rules apply in their order.
-Rules = Mapping[str, Column]
+#\u0020A\u0020rule\u0020maps\u0020its\u0020rejection\u0020reason\u0020to\u0020the\u0020condition\u0020that\u0020breaks\u0020it.\u0020Rules\u0020apply\u0020in\u0020their\u0020order.
+Rules\u0020=\u0020Mapping[str,\u0020Column]
 
-REASON = "rejection_reason"
-REQUIRED_ORDER_FIELDS = ("order_id", "customer_id", "order_date", "status")
-ORDER_REASONS = tuple(f"null_{field}" for field in REQUIRED_ORDER_FIELDS)
-NULL_QUANTITY = "null_quantity"
-INVALID_UNIT_PRICE = "invalid_unit_price"
-ORPHAN_ITEM = "orphan_item"
+REASON\u0020=\u0020"rejection_reason"
+REQUIRED_ORDER_FIELDS\u0020=\u0020("order_id",\u0020"customer_id",\u0020"order_date",\u0020"status")
+ORDER_REASONS\u0020=\u0020tuple(f"null_{field}"\u0020for\u0020field\u0020in\u0020REQUIRED_ORDER_FIELDS)
+NULL_QUANTITY\u0020=\u0020"null_quantity"
+INVALID_UNIT_PRICE\u0020=\u0020"invalid_unit_price"
+ORPHAN_ITEM\u0020=\u0020"orphan_item"
 
-_HAS_ORDER = "_has_order"
+_HAS_ORDER\u0020=\u0020"_has_order"
 
 
-def order_rules() -> Rules:
-    """An order needs an id, a customer, a date and some status. It needs no ``ingested_at``."""
-    return {
-        reason: F.col(field).isNull() for reason, field in zip(ORDER_REASONS, REQUIRED_ORDER_FIELDS)
-    }
+def\u0020order_rules()\u0020->\u0020Rules:
+\u0020\u0020\u0020\u0020"""An\u0020order\u0020needs\u0020an\u0020id,\u0020a\u0020customer,\u0020a\u0020date\u0020and\u0020some\u0020status.\u0020It\u0020needs\u0020no\u0020``ingested_at``."""
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reason:\u0020F.col(field).isNull()\u0020for\u0020reason,\u0020field\u0020in\u0020zip(ORDER_REASONS,\u0020REQUIRED_ORDER_FIELDS)
+\u0020\u0020\u0020\u0020}
 
 
-def item_value_rules() -> Rules:
-    """An item needs a quantity, which may be zero or negative, and a price above zero."""
-    return {
-        NULL_QUANTITY: F.col("quantity").isNull(),
-        INVALID_UNIT_PRICE: F.coalesce(F.col("unit_price") <= 0, F.lit(True)),
-    }
+def\u0020item_value_rules()\u0020->\u0020Rules:
+\u0020\u0020\u0020\u0020"""An\u0020item\u0020needs\u0020a\u0020quantity,\u0020which\u0020may\u0020be\u0020zero\u0020or\u0020negative,\u0020and\u0020a\u0020price\u0020above\u0020zero."""
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020NULL_QUANTITY:\u0020F.col("quantity").isNull(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020INVALID_UNIT_PRICE:\u0020F.coalesce(F.col("unit_price")\u0020<=\u00200,\u0020F.lit(True)),
+\u0020\u0020\u0020\u0020}
 
 
-def first_failure(rules: Rules) -> Column:
-    """The reason of the first rule that a row breaks; null for a valid row."""
-    return F.coalesce(*_failures(rules))
+def\u0020first_failure(rules:\u0020Rules)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020reason\u0020of\u0020the\u0020first\u0020rule\u0020that\u0020a\u0020row\u0020breaks;\u0020null\u0020for\u0020a\u0020valid\u0020row."""
+\u0020\u0020\u0020\u0020return\u0020F.coalesce(*_failures(rules))
 
 
-def all_failures(rules: Rules) -> Column:
-    """The reasons of all rules that a row breaks, joined by ``+``; empty for a valid row."""
-    return F.concat_ws("+", *_failures(rules))
+def\u0020all_failures(rules:\u0020Rules)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020reasons\u0020of\u0020all\u0020rules\u0020that\u0020a\u0020row\u0020breaks,\u0020joined\u0020by\u0020``+``;\u0020empty\u0020for\u0020a\u0020valid\u0020row."""
+\u0020\u0020\u0020\u0020return\u0020F.concat_ws("+",\u0020*_failures(rules))
 
 
-def is_valid_order() -> Column:
-    """Whether a cleaned order version breaks no rule."""
-    return first_failure(order_rules()).isNull()
+def\u0020is_valid_order()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Whether\u0020a\u0020cleaned\u0020order\u0020version\u0020breaks\u0020no\u0020rule."""
+\u0020\u0020\u0020\u0020return\u0020first_failure(order_rules()).isNull()
 
 
-def tag_orders(orders: DataFrame) -> DataFrame:
-    """Add ``rejection_reason`` to cleaned orders."""
-    return orders.withColumn(REASON, first_failure(order_rules()))
+def\u0020tag_orders(orders:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``rejection_reason``\u0020to\u0020cleaned\u0020orders."""
+\u0020\u0020\u0020\u0020return\u0020orders.withColumn(REASON,\u0020first_failure(order_rules()))
 
 
-def tag_item_values(items: DataFrame) -> DataFrame:
-    """Add ``rejection_reason`` to cleaned items without consulting their orders."""
-    return items.withColumn(REASON, first_failure(item_value_rules()))
+def\u0020tag_item_values(items:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``rejection_reason``\u0020to\u0020cleaned\u0020items\u0020without\u0020consulting\u0020their\u0020orders."""
+\u0020\u0020\u0020\u0020return\u0020items.withColumn(REASON,\u0020first_failure(item_value_rules()))
 
 
-def tag_items(
-    items: DataFrame,
-    valid_orders: DataFrame,
-    keys: Sequence[str] = ("order_id",),
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Add ``rejection_reason`` to cleaned items, by their values and then by their order.
+def\u0020tag_items(
+\u0020\u0020\u0020\u0020items:\u0020DataFrame,
+\u0020\u0020\u0020\u0020valid_orders:\u0020DataFrame,
+\u0020\u0020\u0020\u0020keys:\u0020Sequence[str]\u0020=\u0020("order_id",),
+\u0020\u0020\u0020\u0020hot:\u0020HotKeys\u0020|\u0020None\u0020=\u0020None,
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``rejection_reason``\u0020to\u0020cleaned\u0020items,\u0020by\u0020their\u0020values\u0020and\u0020then\u0020by\u0020their\u0020order.
 
-    ``valid_orders`` has one row per key. Its status plays no part, and a null key finds no order.
-    """
-    parents = valid_orders.select(*keys, F.lit(True).alias(_HAS_ORDER))
-    rules = {**item_value_rules(), ORPHAN_ITEM: F.col(_HAS_ORDER).isNull()}
-    return lookup(items, never_broadcast(parents), keys, "left", hot).select(
-        *map(named, items.columns), first_failure(rules).alias(REASON)
-    )
+\u0020\u0020\u0020\u0020``valid_orders``\u0020has\u0020one\u0020row\u0020per\u0020key.\u0020Its\u0020status\u0020plays\u0020no\u0020part,\u0020and\u0020a\u0020null\u0020key\u0020finds\u0020no\u0020order.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020parents\u0020=\u0020valid_orders.select(*keys,\u0020F.lit(True).alias(_HAS_ORDER))
+\u0020\u0020\u0020\u0020rules\u0020=\u0020{**item_value_rules(),\u0020ORPHAN_ITEM:\u0020F.col(_HAS_ORDER).isNull()}
+\u0020\u0020\u0020\u0020return\u0020lookup(items,\u0020never_broadcast(parents),\u0020keys,\u0020"left",\u0020hot).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*map(named,\u0020items.columns),\u0020first_failure(rules).alias(REASON)
+\u0020\u0020\u0020\u0020)
 
 
-def valid_rows(tagged: DataFrame) -> DataFrame:
-    """The rows that break no rule, without the reason column."""
-    return tagged.where(F.col(REASON).isNull()).drop(REASON)
+def\u0020valid_rows(tagged:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020that\u0020break\u0020no\u0020rule,\u0020without\u0020the\u0020reason\u0020column."""
+\u0020\u0020\u0020\u0020return\u0020tagged.where(F.col(REASON).isNull()).drop(REASON)
 
 
-def rejected_rows(tagged: DataFrame) -> DataFrame:
-    """The rows for the quarantine."""
-    return tagged.where(F.col(REASON).isNotNull())
+def\u0020rejected_rows(tagged:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020for\u0020the\u0020quarantine."""
+\u0020\u0020\u0020\u0020return\u0020tagged.where(F.col(REASON).isNotNull())
 
 
-def _failures(rules: Rules) -> list[Column]:
-    return [F.when(broken, reason) for reason, broken in rules.items()]
+def\u0020_failures(rules:\u0020Rules)\u0020->\u0020list[Column]:
+\u0020\u0020\u0020\u0020return\u0020[F.when(broken,\u0020reason)\u0020for\u0020reason,\u0020broken\u0020in\u0020rules.items()]

@@ -1,40 +1,40 @@
-"""Choosing among the delivered versions of an order.
+"""Choosing\u0020among\u0020the\u0020delivered\u0020versions\u0020of\u0020an\u0020order.
 
-The latest ``ingested_at`` wins, a null time loses to any time, and ties go to the lowest
-``line_id``. The rule is a plain minimum over a struct, so each task reduces its own rows before the
-shuffle, however many versions one order has, and partial results can be merged later.
+The\u0020latest\u0020``ingested_at``\u0020wins,\u0020a\u0020null\u0020time\u0020loses\u0020to\u0020any\u0020time,\u0020and\u0020ties\u0020go\u0020to\u0020the\u0020lowest
+``line_id``.\u0020The\u0020rule\u0020is\u0020a\u0020plain\u0020minimum\u0020over\u0020a\u0020struct,\u0020so\u0020each\u0020task\u0020reduces\u0020its\u0020own\u0020rows\u0020before\u0020the
+shuffle,\u0020however\u0020many\u0020versions\u0020one\u0020order\u0020has,\u0020and\u0020partial\u0020results\u0020can\u0020be\u0020merged\u0020later.
 """
 
-from collections.abc import Sequence
+from\u0020collections.abc\u0020import\u0020Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.text import named
+from\u0020daybook.functions.text\u0020import\u0020named
 
-_AGE_WITHOUT_TIME = 2**63 - 1
+_AGE_WITHOUT_TIME\u0020=\u00202**63\u0020-\u00201
 
 
-def precedence() -> Column:
-    """Sorts the versions of an order from the winner down."""
-    age = F.coalesce(-F.unix_micros("ingested_at"), F.lit(_AGE_WITHOUT_TIME))
-    return F.struct(age.alias("age"), "line_id")
+def\u0020precedence()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Sorts\u0020the\u0020versions\u0020of\u0020an\u0020order\u0020from\u0020the\u0020winner\u0020down."""
+\u0020\u0020\u0020\u0020age\u0020=\u0020F.coalesce(-F.unix_micros("ingested_at"),\u0020F.lit(_AGE_WITHOUT_TIME))
+\u0020\u0020\u0020\u0020return\u0020F.struct(age.alias("age"),\u0020"line_id")
 
 
-def version(*payload: Column | str) -> Column:
-    """A struct that carries ``payload``; of several, the smallest is the winning version's."""
-    return F.struct(precedence().alias("_precedence"), *payload)
+def\u0020version(*payload:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020struct\u0020that\u0020carries\u0020``payload``;\u0020of\u0020several,\u0020the\u0020smallest\u0020is\u0020the\u0020winning\u0020version's."""
+\u0020\u0020\u0020\u0020return\u0020F.struct(precedence().alias("_precedence"),\u0020*payload)
 
 
-def newest_versions(versions: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
-    """The winning whole row of each key, with ``duplicates_removed`` counting the others.
+def\u0020newest_versions(versions:\u0020DataFrame,\u0020keys:\u0020Sequence[str]\u0020=\u0020("order_id",))\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020winning\u0020whole\u0020row\u0020of\u0020each\u0020key,\u0020with\u0020``duplicates_removed``\u0020counting\u0020the\u0020others.
 
-    All rows with a null key are versions of one order.
-    """
-    payload = [named(name) for name in versions.columns if name not in keys]
-    grouped = versions.groupBy(*keys).agg(
-        F.min(version(*payload)).alias("_winner"), (F.count("*") - 1).alias("duplicates_removed")
-    )
-    winner = F.col("_winner")
-    columns = [name if name in keys else winner[name].alias(name) for name in versions.columns]
-    return grouped.select(*columns, "duplicates_removed")
+\u0020\u0020\u0020\u0020All\u0020rows\u0020with\u0020a\u0020null\u0020key\u0020are\u0020versions\u0020of\u0020one\u0020order.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020payload\u0020=\u0020[named(name)\u0020for\u0020name\u0020in\u0020versions.columns\u0020if\u0020name\u0020not\u0020in\u0020keys]
+\u0020\u0020\u0020\u0020grouped\u0020=\u0020versions.groupBy(*keys).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min(version(*payload)).alias("_winner"),\u0020(F.count("*")\u0020-\u00201).alias("duplicates_removed")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020winner\u0020=\u0020F.col("_winner")
+\u0020\u0020\u0020\u0020columns\u0020=\u0020[name\u0020if\u0020name\u0020in\u0020keys\u0020else\u0020winner[name].alias(name)\u0020for\u0020name\u0020in\u0020versions.columns]
+\u0020\u0020\u0020\u0020return\u0020grouped.select(*columns,\u0020"duplicates_removed")

@@ -1,33 +1,33 @@
-"""What each job returns, stated a second time in plain DuckDB SQL.
+"""What\u0020each\u0020job\u0020returns,\u0020stated\u0020a\u0020second\u0020time\u0020in\u0020plain\u0020DuckDB\u0020SQL.
 
-The statements lie in the ``sql`` folders beside the jobs. They follow the rules literally, with no
-care for scale, and the tests hold the Spark jobs against them. No job runs them.
+The\u0020statements\u0020lie\u0020in\u0020the\u0020``sql``\u0020folders\u0020beside\u0020the\u0020jobs.\u0020They\u0020follow\u0020the\u0020rules\u0020literally,\u0020with\u0020no
+care\u0020for\u0020scale,\u0020and\u0020the\u0020tests\u0020hold\u0020the\u0020Spark\u0020jobs\u0020against\u0020them.\u0020No\u0020job\u0020runs\u0020them.
 
-In a statement, ``${name}`` stands for the statement in ``name.sql``, and ``${name: value}`` for the
-expression in ``name.sql`` with ``value`` in place of ``$value``.
+In\u0020a\u0020statement,\u0020``${name}``\u0020stands\u0020for\u0020the\u0020statement\u0020in\u0020``name.sql``,\u0020and\u0020``${name:\u0020value}``\u0020for\u0020the
+expression\u0020in\u0020``name.sql``\u0020with\u0020``value``\u0020in\u0020place\u0020of\u0020``$value``.
 """
 
-import re
-from functools import cache
-from pathlib import Path
+import\u0020re
+from\u0020functools\u0020import\u0020cache
+from\u0020pathlib\u0020import\u0020Path
 
-_PLACEHOLDER = re.compile(r"\$\{(\w+)(?:: ([^{}]+))?\}")
+_PLACEHOLDER\u0020=\u0020re.compile(r"\$\{(\w+)(?::\u0020([^{}]+))?\}")
 
 
-def statement(name: str) -> str:
-    """The statement in ``name.sql``, complete and ready to run over views of the input tables."""
-    sql, expanded = _texts()[name], 1
-    while expanded:
-        sql, expanded = _PLACEHOLDER.subn(_expand, sql)
-    return sql
+def\u0020statement(name:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020statement\u0020in\u0020``name.sql``,\u0020complete\u0020and\u0020ready\u0020to\u0020run\u0020over\u0020views\u0020of\u0020the\u0020input\u0020tables."""
+\u0020\u0020\u0020\u0020sql,\u0020expanded\u0020=\u0020_texts()[name],\u00201
+\u0020\u0020\u0020\u0020while\u0020expanded:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sql,\u0020expanded\u0020=\u0020_PLACEHOLDER.subn(_expand,\u0020sql)
+\u0020\u0020\u0020\u0020return\u0020sql
 
 
-def _expand(placeholder: re.Match) -> str:
-    name, value = placeholder.groups()
-    return "(\n" + _texts()[name].replace("$value", f"({value})") + "\n)"
+def\u0020_expand(placeholder:\u0020re.Match)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020name,\u0020value\u0020=\u0020placeholder.groups()
+\u0020\u0020\u0020\u0020return\u0020"(\n"\u0020+\u0020_texts()[name].replace("$value",\u0020f"({value})")\u0020+\u0020"\n)"
 
 
 @cache
-def _texts() -> dict[str, str]:
-    files = Path(__file__).parent.rglob("*.sql")
-    return {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
+def\u0020_texts()\u0020->\u0020dict[str,\u0020str]:
+\u0020\u0020\u0020\u0020files\u0020=\u0020Path(__file__).parent.rglob("*.sql")
+\u0020\u0020\u0020\u0020return\u0020{file.stem:\u0020file.read_text(encoding="utf-8").strip()\u0020for\u0020file\u0020in\u0020files}

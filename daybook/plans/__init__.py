@@ -1,6 +1,6 @@
-"""Batch jobs.
+"""Batch\u0020jobs.
 
-Each job is a function ``(spark, data_dir)`` over the tables of ``daybook.sources.tables``. Its
-logic lies beside it in a function of DataFrames or of a ``Book``, for data that is kept elsewhere.
-Jobs that write take the folder as a further argument, and use a fresh scratch folder without it.
+Each\u0020job\u0020is\u0020a\u0020function\u0020``(spark,\u0020data_dir)``\u0020over\u0020the\u0020tables\u0020of\u0020``daybook.sources.tables``.\u0020Its
+logic\u0020lies\u0020beside\u0020it\u0020in\u0020a\u0020function\u0020of\u0020DataFrames\u0020or\u0020of\u0020a\u0020``Book``,\u0020for\u0020data\u0020that\u0020is\u0020kept\u0020elsewhere.
+Jobs\u0020that\u0020write\u0020take\u0020the\u0020folder\u0020as\u0020a\u0020further\u0020argument,\u0020and\u0020use\u0020a\u0020fresh\u0020scratch\u0020folder\u0020without\u0020it.
 """

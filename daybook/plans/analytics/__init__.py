@@ -1 +1 @@
-"""Reports on the revenue that the daily rules recognize."""
+"""Reports\u0020on\u0020the\u0020revenue\u0020that\u0020the\u0020daily\u0020rules\u0020recognize."""

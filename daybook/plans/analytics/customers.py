@@ -1,112 +1,112 @@
-"""Who buys, how often, and whether they come back."""
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from daybook.functions.money import as_double
-from daybook.operators.days import month_of
-from daybook.plans.book import Book
-from daybook.session import checkpoint, scratch_folder
-from daybook.sources.formats import PARQUET
-
-# 2^15 registers keep a sketch within 32 KB and its standard error near 0.6%.
-SKETCH_BITS = 15
-TRAILING_DAYS = 28
-
-
-def summarize_customers(order_revenue: DataFrame) -> DataFrame:
-    """Each customer's recency, frequency, revenue and longest pause between order dates.
-
-    Orders are first reduced to one row per customer and day, which bounds even a walk-in account.
-    """
-    previous_day = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
-    customers = checkpoint(
-        order_revenue.groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("orders"), F.sum("order_total").alias("revenue"))
-        .withColumn("gap", F.date_diff("order_date", previous_day))
-        .groupBy("customer_id")
-        .agg(
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.sum("orders").alias("order_count"),
-            F.sum("revenue").alias("revenue"),
-            F.max("gap").alias("longest_gap_days"),
-        )
-    )
-    latest = customers.agg(F.max("last_order_date")).scalar()
-    return customers.select(
-        "customer_id",
-        "first_order_date",
-        "last_order_date",
-        F.date_diff(latest, "last_order_date").alias("recency_days"),
-        "order_count",
-        as_double("revenue"),
-        "longest_gap_days",
-    )
-
-
-def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each customer's completed orders."""
-    return summarize_customers(Book.read(spark, data_dir).order_revenue)
-
-
-def follow_cohorts(order_revenue: DataFrame) -> DataFrame:
-    """Active customers and revenue by month of first order and months since."""
-    first_month = F.min("month").over(Window.partitionBy("customer_id"))
-    months_since = F.months_between("month", "cohort_month").cast("int")
-    activity = (
-        order_revenue.groupBy("customer_id", month_of("order_date").alias("month"))
-        .agg(F.sum("order_total").alias("revenue"))
-        .withColumn("cohort_month", first_month)
-        .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
-    )
-    # Everyone is active in their first month, so that month's count is the largest.
-    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    return activity.select(
-        "cohort_month",
-        "months_since",
-        cohort_size.alias("cohort_size"),
-        "active_customers",
-        (F.col("active_customers") / cohort_size).alias("retention"),
-        as_double("revenue"),
-    )
-
-
-def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly cohorts of new customers: how many buy again in later months, and for how much."""
-    return follow_cohorts(Book.read(spark, data_dir).order_revenue)
-
-
-def sketch_days(valid_orders: DataFrame) -> DataFrame:
-    """Each order date's number of orders and a HyperLogLog ``sketch`` of its customers."""
-    return valid_orders.groupBy("order_date").agg(
-        F.count("*").alias("order_count"),
-        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"),
-    )
-
-
-def estimate_customers(sketches: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """The distinct customers of each day, and of the ``days`` that end with it, from the sketches."""
-    is_own = F.col("order_date") == F.col("span_end")
-    span_ends = F.sequence("order_date", F.date_add("order_date", days - 1))
-    return (
-        sketches.withColumn("span_end", F.explode(span_ends))
-        .groupBy("span_end")
-        .agg(
-            F.max(F.when(is_own, F.col("order_count"))).alias("order_count"),
-            F.max(F.when(is_own, F.hll_sketch_estimate("sketch"))).alias("day_customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"customers_{days}_days"),
-        )
-        .where(F.col("order_count").isNotNull())
-        .withColumnRenamed("span_end", "order_date")
-    )
-
-
-def approx_distinct_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store a small sketch per day, and estimate daily and 28-day distinct customers from those."""
-    path = f"{output_dir or scratch_folder(spark, 'sketches')}/daily_customer_sketches"
-    sketches = sketch_days(Book.read(spark, data_dir).valid_orders)
-    return estimate_customers(PARQUET.replace(sketches, path))
+"""Who\u0020buys,\u0020how\u0020often,\u0020and\u0020whether\u0020they\u0020come\u0020back."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020as_double
+from\u0020daybook.operators.days\u0020import\u0020month_of
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020checkpoint,\u0020scratch_folder
+from\u0020daybook.sources.formats\u0020import\u0020PARQUET
+
+#\u00202^15\u0020registers\u0020keep\u0020a\u0020sketch\u0020within\u002032\u0020KB\u0020and\u0020its\u0020standard\u0020error\u0020near\u00200.6%.
+SKETCH_BITS\u0020=\u002015
+TRAILING_DAYS\u0020=\u002028
+
+
+def\u0020summarize_customers(order_revenue:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020customer's\u0020recency,\u0020frequency,\u0020revenue\u0020and\u0020longest\u0020pause\u0020between\u0020order\u0020dates.
+
+\u0020\u0020\u0020\u0020Orders\u0020are\u0020first\u0020reduced\u0020to\u0020one\u0020row\u0020per\u0020customer\u0020and\u0020day,\u0020which\u0020bounds\u0020even\u0020a\u0020walk-in\u0020account.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020previous_day\u0020=\u0020F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+\u0020\u0020\u0020\u0020customers\u0020=\u0020checkpoint(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_revenue.groupBy("customer_id",\u0020"order_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("orders"),\u0020F.sum("order_total").alias("revenue"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("gap",\u0020F.date_diff("order_date",\u0020previous_day))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("customer_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("order_date").alias("first_order_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("order_date").alias("last_order_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("orders").alias("order_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("revenue").alias("revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("gap").alias("longest_gap_days"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020latest\u0020=\u0020customers.agg(F.max("last_order_date")).scalar()
+\u0020\u0020\u0020\u0020return\u0020customers.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"customer_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"first_order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"last_order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.date_diff(latest,\u0020"last_order_date").alias("recency_days"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_count",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020as_double("revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"longest_gap_days",
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020customer_revenue(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020summary\u0020of\u0020each\u0020customer's\u0020completed\u0020orders."""
+\u0020\u0020\u0020\u0020return\u0020summarize_customers(Book.read(spark,\u0020data_dir).order_revenue)
+
+
+def\u0020follow_cohorts(order_revenue:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Active\u0020customers\u0020and\u0020revenue\u0020by\u0020month\u0020of\u0020first\u0020order\u0020and\u0020months\u0020since."""
+\u0020\u0020\u0020\u0020first_month\u0020=\u0020F.min("month").over(Window.partitionBy("customer_id"))
+\u0020\u0020\u0020\u0020months_since\u0020=\u0020F.months_between("month",\u0020"cohort_month").cast("int")
+\u0020\u0020\u0020\u0020activity\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_revenue.groupBy("customer_id",\u0020month_of("order_date").alias("month"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum("order_total").alias("revenue"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("cohort_month",\u0020first_month)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("cohort_month",\u0020months_since.alias("months_since"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("active_customers"),\u0020F.sum("revenue").alias("revenue"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020#\u0020Everyone\u0020is\u0020active\u0020in\u0020their\u0020first\u0020month,\u0020so\u0020that\u0020month's\u0020count\u0020is\u0020the\u0020largest.
+\u0020\u0020\u0020\u0020cohort_size\u0020=\u0020F.max("active_customers").over(Window.partitionBy("cohort_month"))
+\u0020\u0020\u0020\u0020return\u0020activity.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"cohort_month",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"months_since",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cohort_size.alias("cohort_size"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"active_customers",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("active_customers")\u0020/\u0020cohort_size).alias("retention"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020as_double("revenue"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020customer_cohorts(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Monthly\u0020cohorts\u0020of\u0020new\u0020customers:\u0020how\u0020many\u0020buy\u0020again\u0020in\u0020later\u0020months,\u0020and\u0020for\u0020how\u0020much."""
+\u0020\u0020\u0020\u0020return\u0020follow_cohorts(Book.read(spark,\u0020data_dir).order_revenue)
+
+
+def\u0020sketch_days(valid_orders:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020order\u0020date's\u0020number\u0020of\u0020orders\u0020and\u0020a\u0020HyperLogLog\u0020``sketch``\u0020of\u0020its\u0020customers."""
+\u0020\u0020\u0020\u0020return\u0020valid_orders.groupBy("order_date").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("order_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.hll_sketch_agg("customer_id",\u0020SKETCH_BITS).alias("sketch"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020estimate_customers(sketches:\u0020DataFrame,\u0020days:\u0020int\u0020=\u0020TRAILING_DAYS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020distinct\u0020customers\u0020of\u0020each\u0020day,\u0020and\u0020of\u0020the\u0020``days``\u0020that\u0020end\u0020with\u0020it,\u0020from\u0020the\u0020sketches."""
+\u0020\u0020\u0020\u0020is_own\u0020=\u0020F.col("order_date")\u0020==\u0020F.col("span_end")
+\u0020\u0020\u0020\u0020span_ends\u0020=\u0020F.sequence("order_date",\u0020F.date_add("order_date",\u0020days\u0020-\u00201))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sketches.withColumn("span_end",\u0020F.explode(span_ends))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("span_end")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.when(is_own,\u0020F.col("order_count"))).alias("order_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.when(is_own,\u0020F.hll_sketch_estimate("sketch"))).alias("day_customers"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"customers_{days}_days"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("order_count").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumnRenamed("span_end",\u0020"order_date")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020approx_distinct_customers(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020a\u0020small\u0020sketch\u0020per\u0020day,\u0020and\u0020estimate\u0020daily\u0020and\u002028-day\u0020distinct\u0020customers\u0020from\u0020those."""
+\u0020\u0020\u0020\u0020path\u0020=\u0020f"{output_dir\u0020or\u0020scratch_folder(spark,\u0020'sketches')}/daily_customer_sketches"
+\u0020\u0020\u0020\u0020sketches\u0020=\u0020sketch_days(Book.read(spark,\u0020data_dir).valid_orders)
+\u0020\u0020\u0020\u0020return\u0020estimate_customers(PARQUET.replace(sketches,\u0020path))

@@ -1,76 +1,76 @@
-"""Revenue over time."""
+"""Revenue\u0020over\u0020time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.money import as_double, ratio, round_to_cents
-from daybook.operators.days import along, fill_gaps, month_of
-from daybook.plans.book import Book
+from\u0020daybook.functions.money\u0020import\u0020as_double,\u0020ratio,\u0020round_to_cents
+from\u0020daybook.operators.days\u0020import\u0020along,\u0020fill_gaps,\u0020month_of
+from\u0020daybook.plans.book\u0020import\u0020Book
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimate is off by at most the month's number of orders over this, in places.
-QUANTILE_ACCURACY = 2_000
+QUANTILES\u0020=\u0020{"p50":\u00200.5,\u0020"p90":\u00200.9,\u0020"p99":\u00200.99}
+#\u0020An\u0020estimate\u0020is\u0020off\u0020by\u0020at\u0020most\u0020the\u0020month's\u0020number\u0020of\u0020orders\u0020over\u0020this,\u0020in\u0020places.
+QUANTILE_ACCURACY\u0020=\u00202_000
 
 
-def roll_up(order_revenue: DataFrame) -> DataFrame:
-    """Revenue, orders, distinct customers and average order value at four grains."""
-    starts = {
-        "day": F.col("order_date"),
-        "week": F.trunc("order_date", "week"),
-        "month": month_of("order_date"),
-        "total": F.lit(None).cast("date"),
-    }
-    revenue, orders = F.sum("order_total"), F.count("*")
-    return (
-        order_revenue.withColumns(starts)
-        .unpivot(["customer_id", "order_total"], list(starts), "grain", "period_start")
-        .groupBy("grain", "period_start")
-        .agg(
-            round_to_cents(revenue).cast("double").alias("total_revenue"),
-            orders.alias("orders_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            ratio(revenue, orders).alias("average_order_value"),
-        )
-    )
+def\u0020roll_up(order_revenue:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue,\u0020orders,\u0020distinct\u0020customers\u0020and\u0020average\u0020order\u0020value\u0020at\u0020four\u0020grains."""
+\u0020\u0020\u0020\u0020starts\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"day":\u0020F.col("order_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"week":\u0020F.trunc("order_date",\u0020"week"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"month":\u0020month_of("order_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"total":\u0020F.lit(None).cast("date"),
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020revenue,\u0020orders\u0020=\u0020F.sum("order_total"),\u0020F.count("*")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_revenue.withColumns(starts)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.unpivot(["customer_id",\u0020"order_total"],\u0020list(starts),\u0020"grain",\u0020"period_start")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("grain",\u0020"period_start")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020round_to_cents(revenue).cast("double").alias("total_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020orders.alias("orders_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_distinct("customer_id").alias("customer_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ratio(revenue,\u0020orders).alias("average_order_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by day, week, month and in total, each rounded once from the exact sum."""
-    return roll_up(Book.read(spark, data_dir).order_revenue)
+def\u0020revenue_rollup(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue\u0020by\u0020day,\u0020week,\u0020month\u0020and\u0020in\u0020total,\u0020each\u0020rounded\u0020once\u0020from\u0020the\u0020exact\u0020sum."""
+\u0020\u0020\u0020\u0020return\u0020roll_up(Book.read(spark,\u0020data_dir).order_revenue)
 
 
-def add_trends(daily_revenue: DataFrame) -> DataFrame:
-    """Every calendar day with a trailing mean, the month so far, and growth on the week before."""
-    revenue, days = F.col("total_revenue"), along("order_date")
-    week = days.rowsBetween(-6, Window.currentRow)
-    month = Window.partitionBy(month_of("order_date")).orderBy("order_date")
-    week_total = F.when(F.count("*").over(week) == 7, F.sum(revenue).over(week))
-    return fill_gaps(daily_revenue, "order_date").select(
-        "order_date",
-        as_double("total_revenue"),
-        "orders_count",
-        (week_total.cast("double") / 7).alias("trailing_7_day_mean"),
-        F.sum(revenue).over(month).cast("double").alias("month_to_date"),
-        ratio(revenue, F.lag(revenue, 7).over(days)).alias("week_on_week"),
-    )
+def\u0020add_trends(daily_revenue:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020calendar\u0020day\u0020with\u0020a\u0020trailing\u0020mean,\u0020the\u0020month\u0020so\u0020far,\u0020and\u0020growth\u0020on\u0020the\u0020week\u0020before."""
+\u0020\u0020\u0020\u0020revenue,\u0020days\u0020=\u0020F.col("total_revenue"),\u0020along("order_date")
+\u0020\u0020\u0020\u0020week\u0020=\u0020days.rowsBetween(-6,\u0020Window.currentRow)
+\u0020\u0020\u0020\u0020month\u0020=\u0020Window.partitionBy(month_of("order_date")).orderBy("order_date")
+\u0020\u0020\u0020\u0020week_total\u0020=\u0020F.when(F.count("*").over(week)\u0020==\u00207,\u0020F.sum(revenue).over(week))
+\u0020\u0020\u0020\u0020return\u0020fill_gaps(daily_revenue,\u0020"order_date").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020as_double("total_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_count",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(week_total.cast("double")\u0020/\u00207).alias("trailing_7_day_mean"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(revenue).over(month).cast("double").alias("month_to_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ratio(revenue,\u0020F.lag(revenue,\u00207).over(days)).alias("week_on_week"),
+\u0020\u0020\u0020\u0020)
 
 
-def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily revenue series for dashboards."""
-    return add_trends(Book.read(spark, data_dir).daily_revenue)
+def\u0020revenue_trend(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020gap-free\u0020daily\u0020revenue\u0020series\u0020for\u0020dashboards."""
+\u0020\u0020\u0020\u0020return\u0020add_trends(Book.read(spark,\u0020data_dir).daily_revenue)
 
 
-def monthly_quantiles(order_revenue: DataFrame) -> DataFrame:
-    """Estimated quantiles of the order totals of each month, from mergeable summaries."""
-    estimates = F.percentile_approx(
-        F.col("order_total").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY
-    )
-    return order_revenue.groupBy(month_of("order_date").alias("order_month")).agg(
-        F.count("*").alias("order_count"),
-        *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)],
-    )
+def\u0020monthly_quantiles(order_revenue:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Estimated\u0020quantiles\u0020of\u0020the\u0020order\u0020totals\u0020of\u0020each\u0020month,\u0020from\u0020mergeable\u0020summaries."""
+\u0020\u0020\u0020\u0020estimates\u0020=\u0020F.percentile_approx(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("order_total").cast("double"),\u0020list(QUANTILES.values()),\u0020QUANTILE_ACCURACY
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020order_revenue.groupBy(month_of("order_date").alias("order_month")).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("order_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[estimates[index].alias(name)\u0020for\u0020index,\u0020name\u0020in\u0020enumerate(QUANTILES)],
+\u0020\u0020\u0020\u0020)
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of order value for each month."""
-    return monthly_quantiles(Book.read(spark, data_dir).order_revenue)
+def\u0020approx_order_value_quantiles(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020median\u0020and\u0020upper\u0020percentiles\u0020of\u0020order\u0020value\u0020for\u0020each\u0020month."""
+\u0020\u0020\u0020\u0020return\u0020monthly_quantiles(Book.read(spark,\u0020data_dir).order_revenue)

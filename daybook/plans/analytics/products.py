@@ -1,108 +1,108 @@
-"""Which products earn most, and which are bought together."""
-
-import math
-from fractions import Fraction
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from daybook.functions.money import as_double, ratio
-from daybook.operators.baskets import frequent_pairs, frequent_sets
-from daybook.operators.ordered import walk_in_slices
-from daybook.plans.book import Book
-from daybook.session import checkpoint
-
-
-def best_of_each_day(order_products: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` products with the highest exact revenue on each order date.
-
-    Spark keeps only each task's best before it shuffles a day's products together.
-    """
-    best_first = Window.partitionBy("order_date").orderBy(F.desc("revenue"), "product_id")
-    return (
-        order_products.where(F.col("product_id").isNotNull())
-        .groupBy("order_date", "product_id")
-        .agg(
-            F.sum("amount").alias("revenue"),
-            F.sum("units").alias("units"),
-            F.count("*").alias("order_count"),
-        )
-        .withColumn("product_rank", F.row_number().over(best_first))
-        .where(F.col("product_rank") <= count)
-        .select(
-            "order_date",
-            "product_rank",
-            "product_id",
-            as_double("revenue"),
-            as_double("units"),
-            "order_count",
-        )
-    )
-
-
-def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five products that earned most on each order date."""
-    return best_of_each_day(Book.read(spark, data_dir).order_products)
-
-
-def rank_products(order_products: DataFrame) -> DataFrame:
-    """All products by exact revenue, with their own and their cumulative share of it."""
-    products = order_products.groupBy("product_id").agg(
-        F.sum("amount").alias("revenue"), F.count_distinct("customer_id").alias("customer_count")
-    )
-    best_first = [F.desc("revenue"), F.asc_nulls_last("product_id")]
-    total = F.col("total_revenue")
-    return walk_in_slices(products, [], best_first, sums=["revenue"]).select(
-        F.col("position").alias("product_rank"),
-        "product_id",
-        as_double("revenue"),
-        "customer_count",
-        ratio(F.col("revenue"), total).alias("revenue_share"),
-        ratio(F.col("running_revenue"), total).alias("cumulative_share"),
-    )
-
-
-def product_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole product range in rank order, showing how few products earn most of the revenue."""
-    return rank_products(Book.read(spark, data_dir).order_products)
-
-
-def baskets(book: Book) -> tuple[DataFrame, int]:
-    """The distinct products of each completed order, and the number of such baskets."""
-    members = book.order_products.select(
-        F.col("order_id").alias("basket"), F.col("product_id").alias("item")
-    )
-    stored = checkpoint(members.where(F.col("item").isNotNull()))
-    return stored, stored.select("basket").distinct().count()
-
-
-def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    """The pairs of products that share ``min_orders`` baskets or more, with their lift."""
-    members, basket_count = baskets(Book.read(spark, data_dir))
-    expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return frequent_pairs(members, min_orders).select(
-        F.col("item_a").alias("product_a"),
-        F.col("item_b").alias("product_b"),
-        F.col("baskets").alias("pair_orders"),
-        F.col("baskets_a").alias("orders_a"),
-        F.col("baskets_b").alias("orders_b"),
-        (F.col("baskets") * float(basket_count) / expected).alias("lift"),
-    )
-
-
-def frequent_product_sets(
-    spark: SparkSession,
-    data_dir: str,
-    min_orders: int = 4,
-    min_support: Fraction = Fraction(1, 1000),
-    max_size: int = 4,
-) -> DataFrame:
-    """Candidates for bundles: the sets of products that enough baskets hold, by count and share."""
-    members, basket_count = baskets(Book.read(spark, data_dir))
-    threshold = max(min_orders, math.ceil(min_support * basket_count))
-    return frequent_sets(members, threshold, max_size).select(
-        F.col("items").alias("products"),
-        F.size("items").alias("set_size"),
-        F.col("baskets").alias("order_count"),
-        ratio(F.col("baskets"), F.lit(basket_count)).alias("support"),
-    )
+"""Which\u0020products\u0020earn\u0020most,\u0020and\u0020which\u0020are\u0020bought\u0020together."""
+
+import\u0020math
+from\u0020fractions\u0020import\u0020Fraction
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020as_double,\u0020ratio
+from\u0020daybook.operators.baskets\u0020import\u0020frequent_pairs,\u0020frequent_sets
+from\u0020daybook.operators.ordered\u0020import\u0020walk_in_slices
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020checkpoint
+
+
+def\u0020best_of_each_day(order_products:\u0020DataFrame,\u0020count:\u0020int\u0020=\u00205)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020``count``\u0020products\u0020with\u0020the\u0020highest\u0020exact\u0020revenue\u0020on\u0020each\u0020order\u0020date.
+
+\u0020\u0020\u0020\u0020Spark\u0020keeps\u0020only\u0020each\u0020task's\u0020best\u0020before\u0020it\u0020shuffles\u0020a\u0020day's\u0020products\u0020together.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020best_first\u0020=\u0020Window.partitionBy("order_date").orderBy(F.desc("revenue"),\u0020"product_id")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_products.where(F.col("product_id").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_date",\u0020"product_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("amount").alias("revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("units").alias("units"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("order_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("product_rank",\u0020F.row_number().over(best_first))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("product_rank")\u0020<=\u0020count)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"product_rank",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"product_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020as_double("revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020as_double("units"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_count",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020top_products_daily(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020five\u0020products\u0020that\u0020earned\u0020most\u0020on\u0020each\u0020order\u0020date."""
+\u0020\u0020\u0020\u0020return\u0020best_of_each_day(Book.read(spark,\u0020data_dir).order_products)
+
+
+def\u0020rank_products(order_products:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020products\u0020by\u0020exact\u0020revenue,\u0020with\u0020their\u0020own\u0020and\u0020their\u0020cumulative\u0020share\u0020of\u0020it."""
+\u0020\u0020\u0020\u0020products\u0020=\u0020order_products.groupBy("product_id").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("amount").alias("revenue"),\u0020F.count_distinct("customer_id").alias("customer_count")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020best_first\u0020=\u0020[F.desc("revenue"),\u0020F.asc_nulls_last("product_id")]
+\u0020\u0020\u0020\u0020total\u0020=\u0020F.col("total_revenue")
+\u0020\u0020\u0020\u0020return\u0020walk_in_slices(products,\u0020[],\u0020best_first,\u0020sums=["revenue"]).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("position").alias("product_rank"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"product_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020as_double("revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"customer_count",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ratio(F.col("revenue"),\u0020total).alias("revenue_share"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ratio(F.col("running_revenue"),\u0020total).alias("cumulative_share"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020product_revenue_shares(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020whole\u0020product\u0020range\u0020in\u0020rank\u0020order,\u0020showing\u0020how\u0020few\u0020products\u0020earn\u0020most\u0020of\u0020the\u0020revenue."""
+\u0020\u0020\u0020\u0020return\u0020rank_products(Book.read(spark,\u0020data_dir).order_products)
+
+
+def\u0020baskets(book:\u0020Book)\u0020->\u0020tuple[DataFrame,\u0020int]:
+\u0020\u0020\u0020\u0020"""The\u0020distinct\u0020products\u0020of\u0020each\u0020completed\u0020order,\u0020and\u0020the\u0020number\u0020of\u0020such\u0020baskets."""
+\u0020\u0020\u0020\u0020members\u0020=\u0020book.order_products.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("order_id").alias("basket"),\u0020F.col("product_id").alias("item")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020stored\u0020=\u0020checkpoint(members.where(F.col("item").isNotNull()))
+\u0020\u0020\u0020\u0020return\u0020stored,\u0020stored.select("basket").distinct().count()
+
+
+def\u0020product_pairs(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020min_orders:\u0020int\u0020=\u00203)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020pairs\u0020of\u0020products\u0020that\u0020share\u0020``min_orders``\u0020baskets\u0020or\u0020more,\u0020with\u0020their\u0020lift."""
+\u0020\u0020\u0020\u0020members,\u0020basket_count\u0020=\u0020baskets(Book.read(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020expected\u0020=\u0020F.col("baskets_a").cast("double")\u0020*\u0020F.col("baskets_b")
+\u0020\u0020\u0020\u0020return\u0020frequent_pairs(members,\u0020min_orders).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("item_a").alias("product_a"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("item_b").alias("product_b"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("baskets").alias("pair_orders"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("baskets_a").alias("orders_a"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("baskets_b").alias("orders_b"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("baskets")\u0020*\u0020float(basket_count)\u0020/\u0020expected).alias("lift"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020frequent_product_sets(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,
+\u0020\u0020\u0020\u0020data_dir:\u0020str,
+\u0020\u0020\u0020\u0020min_orders:\u0020int\u0020=\u00204,
+\u0020\u0020\u0020\u0020min_support:\u0020Fraction\u0020=\u0020Fraction(1,\u00201000),
+\u0020\u0020\u0020\u0020max_size:\u0020int\u0020=\u00204,
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Candidates\u0020for\u0020bundles:\u0020the\u0020sets\u0020of\u0020products\u0020that\u0020enough\u0020baskets\u0020hold,\u0020by\u0020count\u0020and\u0020share."""
+\u0020\u0020\u0020\u0020members,\u0020basket_count\u0020=\u0020baskets(Book.read(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020threshold\u0020=\u0020max(min_orders,\u0020math.ceil(min_support\u0020*\u0020basket_count))
+\u0020\u0020\u0020\u0020return\u0020frequent_sets(members,\u0020threshold,\u0020max_size).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("items").alias("products"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.size("items").alias("set_size"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("baskets").alias("order_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ratio(F.col("baskets"),\u0020F.lit(basket_count)).alias("support"),
+\u0020\u0020\u0020\u0020)

@@ -1,135 +1,135 @@
-"""The relations that the daily rules derive from raw orders and items."""
-
-from collections.abc import Sequence
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.functions.money import AMOUNT_TYPE
-from daybook.functions.text import NULL_TOKENS
-from daybook.operators import revenue
-from daybook.operators.cleaning import standardize_items, standardize_orders
-from daybook.operators.skew import HotKeys, find_hot_keys, lookup, never_broadcast
-from daybook.operators.validation import REQUIRED_ORDER_FIELDS, tag_items, tag_orders, valid_rows
-from daybook.operators.versions import newest_versions
-from daybook.sources.csv_files import ITEMS, ORDERS
-from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
-
-
-def stack_sources(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Rows about orders and rows about items in one frame, told apart by ``source_table``."""
-    first, second = (
-        rows.select(F.lit(name).alias("source_table"), "*")
-        for name, rows in ((ORDERS, orders), (ITEMS, items))
-    )
-    return first.unionByName(second, allowMissingColumns=True)
-
-
-class Book:
-    """Clean, keep each order's newest version, and only then validate.
-
-    The order of these steps matters: an invalid newest version hides a valid older one, and the
-    order's items become orphans. Items are never deduplicated.
-
-    Both inputs carry ``run_date``, and the orders carry their place in delivery order as
-    ``line_id``. With ``per_run_date`` every run date is a batch of its own: versions compete, and
-    items find their order, only within it. Otherwise all rows form one batch.
-    """
-
-    def __init__(
-        self,
-        raw_orders: DataFrame,
-        raw_items: DataFrame,
-        per_run_date: bool = False,
-        null_tokens: Sequence[str] = NULL_TOKENS,
-    ):
-        self.spark = raw_orders.sparkSession
-        self.raw_orders = raw_orders
-        self.raw_items = raw_items
-        self.null_tokens = null_tokens
-        self.batch_keys = ["run_date"] if per_run_date else []
-        self.keys = [*self.batch_keys, "order_id"]
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, per_run_date: bool = False) -> "Book":
-        """The book of the raw tables in ``data_dir``."""
-        return cls(RAW_ORDERS.read(spark, data_dir), RAW_ITEMS.read(spark, data_dir), per_run_date)
-
-    @cached_property
-    def run_dates(self) -> DataFrame:
-        """The run dates found in either input."""
-        return self.raw_orders.select("run_date").union(self.raw_items.select("run_date")).distinct()
-
-    @cached_property
-    def versions(self) -> DataFrame:
-        """Every delivered version of every order, cleaned."""
-        return standardize_orders(self.raw_orders, self.null_tokens)
-
-    @cached_property
-    def items(self) -> DataFrame:
-        """Every delivered item, cleaned."""
-        return standardize_items(self.raw_items, self.null_tokens)
-
-    @cached_property
-    def whole_orders(self) -> DataFrame:
-        """Each order's newest version with ``duplicates_removed`` and ``rejection_reason``."""
-        return tag_orders(newest_versions(self.versions, self.keys))
-
-    @cached_property
-    def orders(self) -> DataFrame:
-        """Like ``whole_orders``, but extra columns are neither read nor shuffled."""
-        narrow = self.versions.select("line_id", *REQUIRED_ORDER_FIELDS, "ingested_at", "run_date")
-        return tag_orders(newest_versions(narrow, self.keys))
-
-    @cached_property
-    def valid_orders(self) -> DataFrame:
-        """The orders whose newest version breaks no rule, of any status."""
-        return valid_rows(self.orders)
-
-    @cached_property
-    def hot_orders(self) -> HotKeys:
-        """The order keys with very many items. Finding them runs a job over the key column."""
-        return find_hot_keys(self.items, self.keys)
-
-    @cached_property
-    def tagged_items(self) -> DataFrame:
-        """Every item with its ``rejection_reason``."""
-        return tag_items(self.items, self.valid_orders, self.keys, self.hot_orders)
-
-    @cached_property
-    def revenue_lines(self) -> DataFrame:
-        """The valid items of completed orders, with their amount, order date and customer."""
-        lines = self.of_completed_orders(revenue.priced_lines(self.items))
-        return lines.withColumn("amount", F.col("amount").cast(AMOUNT_TYPE))
-
-    @cached_property
-    def order_products(self) -> DataFrame:
-        """``revenue_lines`` totalled per order and product, the null product included."""
-        totals = revenue.total_lines(
-            self.items,
-            [*self.keys, "product_id"],
-            F.sum("quantity").alias("units"),
-            F.max("quantity").alias("largest_quantity"),
-        )
-        return self.of_completed_orders(totals)
-
-    @cached_property
-    def order_revenue(self) -> DataFrame:
-        """The exact total of each completed order that has a valid item."""
-        return revenue.order_totals(self.valid_orders, self.items, self.keys)
-
-    @cached_property
-    def daily_revenue(self) -> DataFrame:
-        """Each order date's revenue, rounded to cents, and its number of orders."""
-        return revenue.round_days(revenue.daily_totals(self.order_revenue, self.batch_keys))
-
-    def of_completed_orders(self, rows: DataFrame) -> DataFrame:
-        """Keep the item rows of valid, completed orders and add the order's date and customer."""
-        parents = revenue.completed(self.valid_orders)
-        parents = parents.select(*self.keys, "order_date", "customer_id")
-        return lookup(rows, never_broadcast(parents), self.keys, hot=self.hot_orders)
-
-    def join_valid_orders(self, totals: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows that have been reduced to a few per order to their valid order."""
-        return totals.join(never_broadcast(self.valid_orders), self.keys, how)
+"""The\u0020relations\u0020that\u0020the\u0020daily\u0020rules\u0020derive\u0020from\u0020raw\u0020orders\u0020and\u0020items."""
+
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020functools\u0020import\u0020cached_property
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020AMOUNT_TYPE
+from\u0020daybook.functions.text\u0020import\u0020NULL_TOKENS
+from\u0020daybook.operators\u0020import\u0020revenue
+from\u0020daybook.operators.cleaning\u0020import\u0020standardize_items,\u0020standardize_orders
+from\u0020daybook.operators.skew\u0020import\u0020HotKeys,\u0020find_hot_keys,\u0020lookup,\u0020never_broadcast
+from\u0020daybook.operators.validation\u0020import\u0020REQUIRED_ORDER_FIELDS,\u0020tag_items,\u0020tag_orders,\u0020valid_rows
+from\u0020daybook.operators.versions\u0020import\u0020newest_versions
+from\u0020daybook.sources.csv_files\u0020import\u0020ITEMS,\u0020ORDERS
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ITEMS,\u0020RAW_ORDERS
+
+
+def\u0020stack_sources(orders:\u0020DataFrame,\u0020items:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Rows\u0020about\u0020orders\u0020and\u0020rows\u0020about\u0020items\u0020in\u0020one\u0020frame,\u0020told\u0020apart\u0020by\u0020``source_table``."""
+\u0020\u0020\u0020\u0020first,\u0020second\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.select(F.lit(name).alias("source_table"),\u0020"*")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020rows\u0020in\u0020((ORDERS,\u0020orders),\u0020(ITEMS,\u0020items))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020first.unionByName(second,\u0020allowMissingColumns=True)
+
+
+class\u0020Book:
+\u0020\u0020\u0020\u0020"""Clean,\u0020keep\u0020each\u0020order's\u0020newest\u0020version,\u0020and\u0020only\u0020then\u0020validate.
+
+\u0020\u0020\u0020\u0020The\u0020order\u0020of\u0020these\u0020steps\u0020matters:\u0020an\u0020invalid\u0020newest\u0020version\u0020hides\u0020a\u0020valid\u0020older\u0020one,\u0020and\u0020the
+\u0020\u0020\u0020\u0020order's\u0020items\u0020become\u0020orphans.\u0020Items\u0020are\u0020never\u0020deduplicated.
+
+\u0020\u0020\u0020\u0020Both\u0020inputs\u0020carry\u0020``run_date``,\u0020and\u0020the\u0020orders\u0020carry\u0020their\u0020place\u0020in\u0020delivery\u0020order\u0020as
+\u0020\u0020\u0020\u0020``line_id``.\u0020With\u0020``per_run_date``\u0020every\u0020run\u0020date\u0020is\u0020a\u0020batch\u0020of\u0020its\u0020own:\u0020versions\u0020compete,\u0020and
+\u0020\u0020\u0020\u0020items\u0020find\u0020their\u0020order,\u0020only\u0020within\u0020it.\u0020Otherwise\u0020all\u0020rows\u0020form\u0020one\u0020batch.
+\u0020\u0020\u0020\u0020"""
+
+\u0020\u0020\u0020\u0020def\u0020__init__(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raw_orders:\u0020DataFrame,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raw_items:\u0020DataFrame,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020per_run_date:\u0020bool\u0020=\u0020False,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020null_tokens:\u0020Sequence[str]\u0020=\u0020NULL_TOKENS,
+\u0020\u0020\u0020\u0020):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.spark\u0020=\u0020raw_orders.sparkSession
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.raw_orders\u0020=\u0020raw_orders
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.raw_items\u0020=\u0020raw_items
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.null_tokens\u0020=\u0020null_tokens
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.batch_keys\u0020=\u0020["run_date"]\u0020if\u0020per_run_date\u0020else\u0020[]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.keys\u0020=\u0020[*self.batch_keys,\u0020"order_id"]
+
+\u0020\u0020\u0020\u0020@classmethod
+\u0020\u0020\u0020\u0020def\u0020read(cls,\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020per_run_date:\u0020bool\u0020=\u0020False)\u0020->\u0020"Book":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020book\u0020of\u0020the\u0020raw\u0020tables\u0020in\u0020``data_dir``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020cls(RAW_ORDERS.read(spark,\u0020data_dir),\u0020RAW_ITEMS.read(spark,\u0020data_dir),\u0020per_run_date)
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020run_dates(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020run\u0020dates\u0020found\u0020in\u0020either\u0020input."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.raw_orders.select("run_date").union(self.raw_items.select("run_date")).distinct()
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020versions(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Every\u0020delivered\u0020version\u0020of\u0020every\u0020order,\u0020cleaned."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020standardize_orders(self.raw_orders,\u0020self.null_tokens)
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020items(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Every\u0020delivered\u0020item,\u0020cleaned."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020standardize_items(self.raw_items,\u0020self.null_tokens)
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020whole_orders(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Each\u0020order's\u0020newest\u0020version\u0020with\u0020``duplicates_removed``\u0020and\u0020``rejection_reason``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020tag_orders(newest_versions(self.versions,\u0020self.keys))
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020orders(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Like\u0020``whole_orders``,\u0020but\u0020extra\u0020columns\u0020are\u0020neither\u0020read\u0020nor\u0020shuffled."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020narrow\u0020=\u0020self.versions.select("line_id",\u0020*REQUIRED_ORDER_FIELDS,\u0020"ingested_at",\u0020"run_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020tag_orders(newest_versions(narrow,\u0020self.keys))
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020valid_orders(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020orders\u0020whose\u0020newest\u0020version\u0020breaks\u0020no\u0020rule,\u0020of\u0020any\u0020status."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020valid_rows(self.orders)
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020hot_orders(self)\u0020->\u0020HotKeys:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020order\u0020keys\u0020with\u0020very\u0020many\u0020items.\u0020Finding\u0020them\u0020runs\u0020a\u0020job\u0020over\u0020the\u0020key\u0020column."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020find_hot_keys(self.items,\u0020self.keys)
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020tagged_items(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Every\u0020item\u0020with\u0020its\u0020``rejection_reason``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020tag_items(self.items,\u0020self.valid_orders,\u0020self.keys,\u0020self.hot_orders)
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020revenue_lines(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020valid\u0020items\u0020of\u0020completed\u0020orders,\u0020with\u0020their\u0020amount,\u0020order\u0020date\u0020and\u0020customer."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lines\u0020=\u0020self.of_completed_orders(revenue.priced_lines(self.items))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020lines.withColumn("amount",\u0020F.col("amount").cast(AMOUNT_TYPE))
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020order_products(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""``revenue_lines``\u0020totalled\u0020per\u0020order\u0020and\u0020product,\u0020the\u0020null\u0020product\u0020included."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020totals\u0020=\u0020revenue.total_lines(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.items,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[*self.keys,\u0020"product_id"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("quantity").alias("units"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("quantity").alias("largest_quantity"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.of_completed_orders(totals)
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020order_revenue(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020exact\u0020total\u0020of\u0020each\u0020completed\u0020order\u0020that\u0020has\u0020a\u0020valid\u0020item."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020revenue.order_totals(self.valid_orders,\u0020self.items,\u0020self.keys)
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020daily_revenue(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Each\u0020order\u0020date's\u0020revenue,\u0020rounded\u0020to\u0020cents,\u0020and\u0020its\u0020number\u0020of\u0020orders."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020revenue.round_days(revenue.daily_totals(self.order_revenue,\u0020self.batch_keys))
+
+\u0020\u0020\u0020\u0020def\u0020of_completed_orders(self,\u0020rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Keep\u0020the\u0020item\u0020rows\u0020of\u0020valid,\u0020completed\u0020orders\u0020and\u0020add\u0020the\u0020order's\u0020date\u0020and\u0020customer."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parents\u0020=\u0020revenue.completed(self.valid_orders)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parents\u0020=\u0020parents.select(*self.keys,\u0020"order_date",\u0020"customer_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020lookup(rows,\u0020never_broadcast(parents),\u0020self.keys,\u0020hot=self.hot_orders)
+
+\u0020\u0020\u0020\u0020def\u0020join_valid_orders(self,\u0020totals:\u0020DataFrame,\u0020how:\u0020str\u0020=\u0020"inner")\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Join\u0020rows\u0020that\u0020have\u0020been\u0020reduced\u0020to\u0020a\u0020few\u0020per\u0020order\u0020to\u0020their\u0020valid\u0020order."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020totals.join(never_broadcast(self.valid_orders),\u0020self.keys,\u0020how)

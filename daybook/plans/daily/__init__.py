@@ -1 +1 @@
-"""The daily job, for one batch or many, and each of its stages on its own."""
+"""The\u0020daily\u0020job,\u0020for\u0020one\u0020batch\u0020or\u0020many,\u0020and\u0020each\u0020of\u0020its\u0020stages\u0020on\u0020its\u0020own."""

@@ -1,68 +1,68 @@
-"""The daily job for every stored run date.
+"""The\u0020daily\u0020job\u0020for\u0020every\u0020stored\u0020run\u0020date.
 
-The run date is simply part of every key, so all batches share the same scans and shuffles.
+The\u0020run\u0020date\u0020is\u0020simply\u0020part\u0020of\u0020every\u0020key,\u0020so\u0020all\u0020batches\u0020share\u0020the\u0020same\u0020scans\u0020and\u0020shuffles.
 """
 
-from collections.abc import Collection
-from datetime import date, datetime, timezone
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.operators.days import collect_dates
-from daybook.operators.report import batch_figures, flatten_report, summarize_batches
-from daybook.operators.validation import REASON, rejected_rows
-from daybook.plans.book import Book, stack_sources
-from daybook.plans.daily.batch import process_batches
-from daybook.session import scratch_folder
-from daybook.sources.outputs import DatedFolder
-from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
-
-
-def backfill(
-    raw_orders: DataFrame,
-    raw_items: DataFrame,
-    folder: DatedFolder,
-    run_dates: Collection[date] | None = None,
-) -> None:
-    """Run the given run dates again, or else all that ``folder`` doesn't hold finished."""
-    if run_dates is None:
-        is_due = ~F.col("run_date").isin(*folder.finished_dates())
-    else:
-        is_due = F.col("run_date").isin(*run_dates)
-    book = Book(raw_orders.where(is_due), raw_items.where(is_due), per_run_date=True)
-    with process_batches(book) as outputs:
-        folder.write(outputs, collect_dates(outputs.figures) if run_dates is None else run_dates)
-
-
-def backfill_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Run the daily job for each run date not yet finished, and return every batch's revenue."""
-    folder = DatedFolder(spark, output_dir or scratch_folder(spark, "backfill"))
-    backfill(RAW_ORDERS.read(spark, data_dir), RAW_ITEMS.read(spark, data_dir), folder)
-    return folder.revenue()
-
-
-def quality_figures(book: Book, run_dates: DataFrame | None = None) -> DataFrame:
-    """The flat figures of each batch of a book that is kept per run date."""
-    return batch_figures(summarize_batches(book.orders, book.items), run_dates)
-
-
-def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the nested JSON report of every run date, and return the stored figures flat."""
-    started_at = datetime.now(timezone.utc)
-    folder = DatedFolder(spark, output_dir or scratch_folder(spark, "reports"))
-    folder.write_reports(quality_figures(Book.read(spark, data_dir, per_run_date=True)), started_at)
-    return flatten_report(folder.reports())
-
-
-def list_rejects(book: Book) -> DataFrame:
-    """The ids and the reason of every rejected order and item."""
-    rejects = stack_sources(rejected_rows(book.orders), rejected_rows(book.tagged_items))
-    return rejects.select("run_date", "source_table", "order_id", "item_id", REASON)
-
-
-def rejection_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row that the batch of its run date rejects. Versions that merely lost aren't listed."""
-    return list_rejects(Book.read(spark, data_dir, per_run_date=True))
+from\u0020collections.abc\u0020import\u0020Collection
+from\u0020datetime\u0020import\u0020date,\u0020datetime,\u0020timezone
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.operators.days\u0020import\u0020collect_dates
+from\u0020daybook.operators.report\u0020import\u0020batch_figures,\u0020flatten_report,\u0020summarize_batches
+from\u0020daybook.operators.validation\u0020import\u0020REASON,\u0020rejected_rows
+from\u0020daybook.plans.book\u0020import\u0020Book,\u0020stack_sources
+from\u0020daybook.plans.daily.batch\u0020import\u0020process_batches
+from\u0020daybook.session\u0020import\u0020scratch_folder
+from\u0020daybook.sources.outputs\u0020import\u0020DatedFolder
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ITEMS,\u0020RAW_ORDERS
+
+
+def\u0020backfill(
+\u0020\u0020\u0020\u0020raw_orders:\u0020DataFrame,
+\u0020\u0020\u0020\u0020raw_items:\u0020DataFrame,
+\u0020\u0020\u0020\u0020folder:\u0020DatedFolder,
+\u0020\u0020\u0020\u0020run_dates:\u0020Collection[date]\u0020|\u0020None\u0020=\u0020None,
+)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Run\u0020the\u0020given\u0020run\u0020dates\u0020again,\u0020or\u0020else\u0020all\u0020that\u0020``folder``\u0020doesn't\u0020hold\u0020finished."""
+\u0020\u0020\u0020\u0020if\u0020run_dates\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020is_due\u0020=\u0020~F.col("run_date").isin(*folder.finished_dates())
+\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020is_due\u0020=\u0020F.col("run_date").isin(*run_dates)
+\u0020\u0020\u0020\u0020book\u0020=\u0020Book(raw_orders.where(is_due),\u0020raw_items.where(is_due),\u0020per_run_date=True)
+\u0020\u0020\u0020\u0020with\u0020process_batches(book)\u0020as\u0020outputs:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder.write(outputs,\u0020collect_dates(outputs.figures)\u0020if\u0020run_dates\u0020is\u0020None\u0020else\u0020run_dates)
+
+
+def\u0020backfill_batches(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Run\u0020the\u0020daily\u0020job\u0020for\u0020each\u0020run\u0020date\u0020not\u0020yet\u0020finished,\u0020and\u0020return\u0020every\u0020batch's\u0020revenue."""
+\u0020\u0020\u0020\u0020folder\u0020=\u0020DatedFolder(spark,\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"backfill"))
+\u0020\u0020\u0020\u0020backfill(RAW_ORDERS.read(spark,\u0020data_dir),\u0020RAW_ITEMS.read(spark,\u0020data_dir),\u0020folder)
+\u0020\u0020\u0020\u0020return\u0020folder.revenue()
+
+
+def\u0020quality_figures(book:\u0020Book,\u0020run_dates:\u0020DataFrame\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020flat\u0020figures\u0020of\u0020each\u0020batch\u0020of\u0020a\u0020book\u0020that\u0020is\u0020kept\u0020per\u0020run\u0020date."""
+\u0020\u0020\u0020\u0020return\u0020batch_figures(summarize_batches(book.orders,\u0020book.items),\u0020run_dates)
+
+
+def\u0020quality_report(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020nested\u0020JSON\u0020report\u0020of\u0020every\u0020run\u0020date,\u0020and\u0020return\u0020the\u0020stored\u0020figures\u0020flat."""
+\u0020\u0020\u0020\u0020started_at\u0020=\u0020datetime.now(timezone.utc)
+\u0020\u0020\u0020\u0020folder\u0020=\u0020DatedFolder(spark,\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"reports"))
+\u0020\u0020\u0020\u0020folder.write_reports(quality_figures(Book.read(spark,\u0020data_dir,\u0020per_run_date=True)),\u0020started_at)
+\u0020\u0020\u0020\u0020return\u0020flatten_report(folder.reports())
+
+
+def\u0020list_rejects(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020ids\u0020and\u0020the\u0020reason\u0020of\u0020every\u0020rejected\u0020order\u0020and\u0020item."""
+\u0020\u0020\u0020\u0020rejects\u0020=\u0020stack_sources(rejected_rows(book.orders),\u0020rejected_rows(book.tagged_items))
+\u0020\u0020\u0020\u0020return\u0020rejects.select("run_date",\u0020"source_table",\u0020"order_id",\u0020"item_id",\u0020REASON)
+
+
+def\u0020rejection_ledger(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020row\u0020that\u0020the\u0020batch\u0020of\u0020its\u0020run\u0020date\u0020rejects.\u0020Versions\u0020that\u0020merely\u0020lost\u0020aren't\u0020listed."""
+\u0020\u0020\u0020\u0020return\u0020list_rejects(Book.read(spark,\u0020data_dir,\u0020per_run_date=True))

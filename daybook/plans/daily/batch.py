@@ -1,90 +1,90 @@
-"""The daily job: load a dated pair of CSV files, clean, deduplicate, validate, total and write."""
+"""The\u0020daily\u0020job:\u0020load\u0020a\u0020dated\u0020pair\u0020of\u0020CSV\u0020files,\u0020clean,\u0020deduplicate,\u0020validate,\u0020total\u0020and\u0020write."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from datetime import date, datetime, timezone
+from\u0020collections.abc\u0020import\u0020Iterator,\u0020Sequence
+from\u0020contextlib\u0020import\u0020contextmanager
+from\u0020datetime\u0020import\u0020date,\u0020datetime,\u0020timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.text import NULL_TOKENS
-from daybook.operators.report import batch_figures, batch_revenue, summarize_batches
-from daybook.operators.validation import rejected_rows, tag_items, valid_rows
-from daybook.plans.book import Book
-from daybook.session import cached, checkpoint, scratch_folder
-from daybook.sources.csv_files import export_batch, parse_run_date, read_batch
-from daybook.sources.outputs import Outputs, RunFolder
-from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
+from\u0020daybook.functions.text\u0020import\u0020NULL_TOKENS
+from\u0020daybook.operators.report\u0020import\u0020batch_figures,\u0020batch_revenue,\u0020summarize_batches
+from\u0020daybook.operators.validation\u0020import\u0020rejected_rows,\u0020tag_items,\u0020valid_rows
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020cached,\u0020checkpoint,\u0020scratch_folder
+from\u0020daybook.sources.csv_files\u0020import\u0020export_batch,\u0020parse_run_date,\u0020read_batch
+from\u0020daybook.sources.outputs\u0020import\u0020Outputs,\u0020RunFolder
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ITEMS,\u0020RAW_ORDERS
 
-# The run date under which all stored rows are delivered again as one batch. It is only a label.
-REDELIVERY_DATE = "2025-03-31"
+#\u0020The\u0020run\u0020date\u0020under\u0020which\u0020all\u0020stored\u0020rows\u0020are\u0020delivered\u0020again\u0020as\u0020one\u0020batch.\u0020It\u0020is\u0020only\u0020a\u0020label.
+REDELIVERY_DATE\u0020=\u0020"2025-03-31"
 
 
-def one_run_date(spark: SparkSession, run_date: date) -> DataFrame:
-    """A frame of run dates that holds just this one."""
-    return spark.range(1, numPartitions=1).select(F.lit(run_date).alias("run_date"))
+def\u0020one_run_date(spark:\u0020SparkSession,\u0020run_date:\u0020date)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020frame\u0020of\u0020run\u0020dates\u0020that\u0020holds\u0020just\u0020this\u0020one."""
+\u0020\u0020\u0020\u0020return\u0020spark.range(1,\u0020numPartitions=1).select(F.lit(run_date).alias("run_date"))
 
 
 @contextmanager
-def process_batches(book: Book, run_dates: DataFrame | None = None) -> Iterator[Outputs]:
-    """Apply the daily rules to all batches of a book that is kept per run date.
-
-    Both inputs have been read in full when the block starts, so bad input fails before anything
-    is written. ``run_dates`` names batches that get a report even if they have no rows.
-    """
-    started_at = datetime.now(timezone.utc)
-    orders = book.whole_orders
-    with cached(orders):
-        summary = checkpoint(summarize_batches(orders, book.items))
-        items = tag_items(book.items, valid_rows(orders), book.keys, book.hot_orders)
-        yield Outputs(
-            revenue=batch_revenue(summary),
-            rejected_orders=rejected_rows(orders).drop("line_id", "duplicates_removed"),
-            rejected_items=rejected_rows(items),
-            figures=batch_figures(summary, run_dates),
-            started_at=started_at,
-        )
+def\u0020process_batches(book:\u0020Book,\u0020run_dates:\u0020DataFrame\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020Iterator[Outputs]:
+\u0020\u0020\u0020\u0020"""Apply\u0020the\u0020daily\u0020rules\u0020to\u0020all\u0020batches\u0020of\u0020a\u0020book\u0020that\u0020is\u0020kept\u0020per\u0020run\u0020date.
+
+\u0020\u0020\u0020\u0020Both\u0020inputs\u0020have\u0020been\u0020read\u0020in\u0020full\u0020when\u0020the\u0020block\u0020starts,\u0020so\u0020bad\u0020input\u0020fails\u0020before\u0020anything
+\u0020\u0020\u0020\u0020is\u0020written.\u0020``run_dates``\u0020names\u0020batches\u0020that\u0020get\u0020a\u0020report\u0020even\u0020if\u0020they\u0020have\u0020no\u0020rows.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020started_at\u0020=\u0020datetime.now(timezone.utc)
+\u0020\u0020\u0020\u0020orders\u0020=\u0020book.whole_orders
+\u0020\u0020\u0020\u0020with\u0020cached(orders):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020summary\u0020=\u0020checkpoint(summarize_batches(orders,\u0020book.items))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020items\u0020=\u0020tag_items(book.items,\u0020valid_rows(orders),\u0020book.keys,\u0020book.hot_orders)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020Outputs(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020revenue=batch_revenue(summary),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rejected_orders=rejected_rows(orders).drop("line_id",\u0020"duplicates_removed"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rejected_items=rejected_rows(items),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020figures=batch_figures(summary,\u0020run_dates),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020started_at=started_at,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
 
 
 @contextmanager
-def process_files(
-    spark: SparkSession, run_date: date, input_dir: str, null_tokens: Sequence[str] = NULL_TOKENS
-) -> Iterator[Outputs]:
-    """Apply the daily rules to the two CSV files of a run date, parsing each file once."""
-    raw_orders, raw_items = read_batch(spark, input_dir, run_date)
-    book = Book(raw_orders, raw_items, per_run_date=True, null_tokens=null_tokens)
-    with cached(book.items), process_batches(book, one_run_date(spark, run_date)) as outputs:
-        yield outputs
-
-
-def run_daily_job(
-    spark: SparkSession,
-    run_date: str,
-    input_dir: str = "data",
-    output_dir: str = "output",
-    null_tokens: Sequence[str] = NULL_TOKENS,
-) -> RunFolder:
-    """Process ``orders_<run_date>.csv`` and ``order_items_<run_date>.csv`` into ``output_dir``.
-
-    A malformed date, a missing file or column, or a malformed record stops the run before it
-    writes anything. A rerun replaces all outputs.
-    """
-    day = parse_run_date(run_date)
-    folder = RunFolder(spark, output_dir)
-    with process_files(spark, day, input_dir, null_tokens) as outputs:
-        folder.write(outputs)
-    return folder
-
-
-def run_batch(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    run_date: str = REDELIVERY_DATE,
-) -> DataFrame:
-    """Deliver both raw tables as one pair of CSV files, run the daily job, and return its revenue."""
-    scratch = scratch_folder(spark, "batch")
-    raw_orders, raw_items = RAW_ORDERS.read(spark, data_dir), RAW_ITEMS.read(spark, data_dir)
-    export_batch(raw_orders, raw_items, f"{scratch}/input", parse_run_date(run_date))
-    folder = run_daily_job(spark, run_date, f"{scratch}/input", output_dir or f"{scratch}/output")
-    return folder.revenue()
+def\u0020process_files(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020run_date:\u0020date,\u0020input_dir:\u0020str,\u0020null_tokens:\u0020Sequence[str]\u0020=\u0020NULL_TOKENS
+)\u0020->\u0020Iterator[Outputs]:
+\u0020\u0020\u0020\u0020"""Apply\u0020the\u0020daily\u0020rules\u0020to\u0020the\u0020two\u0020CSV\u0020files\u0020of\u0020a\u0020run\u0020date,\u0020parsing\u0020each\u0020file\u0020once."""
+\u0020\u0020\u0020\u0020raw_orders,\u0020raw_items\u0020=\u0020read_batch(spark,\u0020input_dir,\u0020run_date)
+\u0020\u0020\u0020\u0020book\u0020=\u0020Book(raw_orders,\u0020raw_items,\u0020per_run_date=True,\u0020null_tokens=null_tokens)
+\u0020\u0020\u0020\u0020with\u0020cached(book.items),\u0020process_batches(book,\u0020one_run_date(spark,\u0020run_date))\u0020as\u0020outputs:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020outputs
+
+
+def\u0020run_daily_job(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,
+\u0020\u0020\u0020\u0020run_date:\u0020str,
+\u0020\u0020\u0020\u0020input_dir:\u0020str\u0020=\u0020"data",
+\u0020\u0020\u0020\u0020output_dir:\u0020str\u0020=\u0020"output",
+\u0020\u0020\u0020\u0020null_tokens:\u0020Sequence[str]\u0020=\u0020NULL_TOKENS,
+)\u0020->\u0020RunFolder:
+\u0020\u0020\u0020\u0020"""Process\u0020``orders_<run_date>.csv``\u0020and\u0020``order_items_<run_date>.csv``\u0020into\u0020``output_dir``.
+
+\u0020\u0020\u0020\u0020A\u0020malformed\u0020date,\u0020a\u0020missing\u0020file\u0020or\u0020column,\u0020or\u0020a\u0020malformed\u0020record\u0020stops\u0020the\u0020run\u0020before\u0020it
+\u0020\u0020\u0020\u0020writes\u0020anything.\u0020A\u0020rerun\u0020replaces\u0020all\u0020outputs.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020day\u0020=\u0020parse_run_date(run_date)
+\u0020\u0020\u0020\u0020folder\u0020=\u0020RunFolder(spark,\u0020output_dir)
+\u0020\u0020\u0020\u0020with\u0020process_files(spark,\u0020day,\u0020input_dir,\u0020null_tokens)\u0020as\u0020outputs:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder.write(outputs)
+\u0020\u0020\u0020\u0020return\u0020folder
+
+
+def\u0020run_batch(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,
+\u0020\u0020\u0020\u0020data_dir:\u0020str,
+\u0020\u0020\u0020\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None,
+\u0020\u0020\u0020\u0020run_date:\u0020str\u0020=\u0020REDELIVERY_DATE,
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Deliver\u0020both\u0020raw\u0020tables\u0020as\u0020one\u0020pair\u0020of\u0020CSV\u0020files,\u0020run\u0020the\u0020daily\u0020job,\u0020and\u0020return\u0020its\u0020revenue."""
+\u0020\u0020\u0020\u0020scratch\u0020=\u0020scratch_folder(spark,\u0020"batch")
+\u0020\u0020\u0020\u0020raw_orders,\u0020raw_items\u0020=\u0020RAW_ORDERS.read(spark,\u0020data_dir),\u0020RAW_ITEMS.read(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020export_batch(raw_orders,\u0020raw_items,\u0020f"{scratch}/input",\u0020parse_run_date(run_date))
+\u0020\u0020\u0020\u0020folder\u0020=\u0020run_daily_job(spark,\u0020run_date,\u0020f"{scratch}/input",\u0020output_dir\u0020or\u0020f"{scratch}/output")
+\u0020\u0020\u0020\u0020return\u0020folder.revenue()

@@ -1,102 +1,102 @@
-"""Serving a queue of calls of the daily job on the landed files.
+"""Serving\u0020a\u0020queue\u0020of\u0020calls\u0020of\u0020the\u0020daily\u0020job\u0020on\u0020the\u0020landed\u0020files.
 
-Each requested batch is computed once, however often it is asked for, and each output folder is
-written once, with the run that no later request replaces.
+Each\u0020requested\u0020batch\u0020is\u0020computed\u0020once,\u0020however\u0020often\u0020it\u0020is\u0020asked\u0020for,\u0020and\u0020each\u0020output\u0020folder\u0020is
+written\u0020once,\u0020with\u0020the\u0020run\u0020that\u0020no\u0020later\u0020request\u0020replaces.
 """
 
-import hashlib
-import re
-from dataclasses import replace
-from functools import partial
+import\u0020hashlib
+import\u0020re
+from\u0020dataclasses\u0020import\u0020replace
+from\u0020functools\u0020import\u0020partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.parsing import parse_plain_date
-from daybook.plans.daily.landing import process_landed
-from daybook.session import cached, checkpoint, run_together, scratch_folder
-from daybook.sources.landed import MISSING_FILE, READY, Landing
-from daybook.sources.outputs import RunFolder
-from daybook.sources.tables import RUN_REQUESTS
+from\u0020daybook.functions.parsing\u0020import\u0020parse_plain_date
+from\u0020daybook.plans.daily.landing\u0020import\u0020process_landed
+from\u0020daybook.session\u0020import\u0020cached,\u0020checkpoint,\u0020run_together,\u0020scratch_folder
+from\u0020daybook.sources.landed\u0020import\u0020MISSING_FILE,\u0020READY,\u0020Landing
+from\u0020daybook.sources.outputs\u0020import\u0020RunFolder
+from\u0020daybook.sources.tables\u0020import\u0020RUN_REQUESTS
 
-DEFAULT_OUTPUT = "output"
-SUCCEEDED = "succeeded"
-BAD_RUN_DATE = "bad_run_date"
+DEFAULT_OUTPUT\u0020=\u0020"output"
+SUCCEEDED\u0020=\u0020"succeeded"
+BAD_RUN_DATE\u0020=\u0020"bad_run_date"
 
 
-def folder_name(label: str) -> str:
-    """The folder for a requested output name.
+def\u0020folder_name(label:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020folder\u0020for\u0020a\u0020requested\u0020output\u0020name.
 
-    The name is data, so anything but a plain lower-case word is replaced by its digest. It can
-    then neither leave the output root nor collide on a file system that ignores case.
-    """
-    if re.fullmatch(r"[a-z0-9][a-z0-9_-]{0,62}", label):
-        return label
-    return hashlib.sha256(label.encode()).hexdigest()
+\u0020\u0020\u0020\u0020The\u0020name\u0020is\u0020data,\u0020so\u0020anything\u0020but\u0020a\u0020plain\u0020lower-case\u0020word\u0020is\u0020replaced\u0020by\u0020its\u0020digest.\u0020It\u0020can
+\u0020\u0020\u0020\u0020then\u0020neither\u0020leave\u0020the\u0020output\u0020root\u0020nor\u0020collide\u0020on\u0020a\u0020file\u0020system\u0020that\u0020ignores\u0020case.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020if\u0020re.fullmatch(r"[a-z0-9][a-z0-9_-]{0,62}",\u0020label):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020label
+\u0020\u0020\u0020\u0020return\u0020hashlib.sha256(label.encode()).hexdigest()
 
 
-def judge_requests(requests: DataFrame, batches: DataFrame) -> DataFrame:
-    """Each request with its outcome and the run date that its folder holds right after it."""
-    parsed = requests.select(
-        "request_id",
-        F.coalesce("output_dir", F.lit(DEFAULT_OUTPUT)).alias("output_dir"),
-        parse_plain_date(F.col("run_date")).alias("run_date"),
-    )
-    succeeds = F.col("state") == READY
-    outcome = (
-        F.when(F.col("run_date").isNull(), BAD_RUN_DATE)
-        .when(succeeds, SUCCEEDED)
-        .otherwise(F.coalesce("state", F.lit(MISSING_FILE)))
-    )
-    # A request is a call of the job, so their number doesn't grow with the data in the files.
-    so_far = (
-        Window.partitionBy("output_dir")
-        .orderBy("request_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    held = F.last(F.when(succeeds, F.col("run_date")), ignorenulls=True).over(so_far)
-    return parsed.join(F.broadcast(batches), "run_date", "left").select(
-        "request_id", "output_dir", outcome.alias("outcome"), held.alias("held_run_date")
-    )
+def\u0020judge_requests(requests:\u0020DataFrame,\u0020batches:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020request\u0020with\u0020its\u0020outcome\u0020and\u0020the\u0020run\u0020date\u0020that\u0020its\u0020folder\u0020holds\u0020right\u0020after\u0020it."""
+\u0020\u0020\u0020\u0020parsed\u0020=\u0020requests.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"request_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce("output_dir",\u0020F.lit(DEFAULT_OUTPUT)).alias("output_dir"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parse_plain_date(F.col("run_date")).alias("run_date"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020succeeds\u0020=\u0020F.col("state")\u0020==\u0020READY
+\u0020\u0020\u0020\u0020outcome\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("run_date").isNull(),\u0020BAD_RUN_DATE)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(succeeds,\u0020SUCCEEDED)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise(F.coalesce("state",\u0020F.lit(MISSING_FILE)))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020#\u0020A\u0020request\u0020is\u0020a\u0020call\u0020of\u0020the\u0020job,\u0020so\u0020their\u0020number\u0020doesn't\u0020grow\u0020with\u0020the\u0020data\u0020in\u0020the\u0020files.
+\u0020\u0020\u0020\u0020so_far\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Window.partitionBy("output_dir")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.orderBy("request_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.rowsBetween(Window.unboundedPreceding,\u0020Window.currentRow)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020held\u0020=\u0020F.last(F.when(succeeds,\u0020F.col("run_date")),\u0020ignorenulls=True).over(so_far)
+\u0020\u0020\u0020\u0020return\u0020parsed.join(F.broadcast(batches),\u0020"run_date",\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"request_id",\u0020"output_dir",\u0020outcome.alias("outcome"),\u0020held.alias("held_run_date")
+\u0020\u0020\u0020\u0020)
 
 
-def serve_requests(requests: DataFrame, landing: Landing, output_root: str) -> DataFrame:
-    """Leave each requested folder under ``output_root`` with its last successful run.
+def\u0020serve_requests(requests:\u0020DataFrame,\u0020landing:\u0020Landing,\u0020output_root:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Leave\u0020each\u0020requested\u0020folder\u0020under\u0020``output_root``\u0020with\u0020its\u0020last\u0020successful\u0020run.
 
-    Returns each request with its outcome and the figures of its folder right after it.
-    """
-    spark = requests.sparkSession
-    judged = checkpoint(judge_requests(requests, landing.check_batches()))
-    successes = judged.where(F.col("outcome") == SUCCEEDED).withColumnRenamed(
-        "held_run_date", "run_date"
-    )
-    last_runs = successes.groupBy("output_dir").agg(F.max_by("run_date", "request_id"))
-    with (
-        process_landed(landing, successes.select("run_date").distinct()) as outputs,
-        cached(outputs.rejected_items),
-    ):
-        outputs = replace(outputs, figures=checkpoint(outputs.figures))
-        writes = [
-            partial(RunFolder(spark, f"{output_root}/{folder_name(label)}").write, outputs.of(day))
-            for label, day in last_runs.collect()
-        ]
-        run_together(spark, *writes)
-    held = outputs.figures.select(
-        F.col("run_date").alias("held_run_date"),
-        F.col("total_revenue").cast("double").alias("held_revenue"),
-        (F.col("rejected_orders") + F.col("rejected_items")).alias("held_rejects"),
-    )
-    return judged.join(F.broadcast(held), "held_run_date", "left").select(
-        *judged.columns, "held_revenue", "held_rejects"
-    )
+\u0020\u0020\u0020\u0020Returns\u0020each\u0020request\u0020with\u0020its\u0020outcome\u0020and\u0020the\u0020figures\u0020of\u0020its\u0020folder\u0020right\u0020after\u0020it.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020spark\u0020=\u0020requests.sparkSession
+\u0020\u0020\u0020\u0020judged\u0020=\u0020checkpoint(judge_requests(requests,\u0020landing.check_batches()))
+\u0020\u0020\u0020\u0020successes\u0020=\u0020judged.where(F.col("outcome")\u0020==\u0020SUCCEEDED).withColumnRenamed(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"held_run_date",\u0020"run_date"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020last_runs\u0020=\u0020successes.groupBy("output_dir").agg(F.max_by("run_date",\u0020"request_id"))
+\u0020\u0020\u0020\u0020with\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020process_landed(landing,\u0020successes.select("run_date").distinct())\u0020as\u0020outputs,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cached(outputs.rejected_items),
+\u0020\u0020\u0020\u0020):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020outputs\u0020=\u0020replace(outputs,\u0020figures=checkpoint(outputs.figures))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020writes\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020partial(RunFolder(spark,\u0020f"{output_root}/{folder_name(label)}").write,\u0020outputs.of(day))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020label,\u0020day\u0020in\u0020last_runs.collect()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_together(spark,\u0020*writes)
+\u0020\u0020\u0020\u0020held\u0020=\u0020outputs.figures.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("run_date").alias("held_run_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("total_revenue").cast("double").alias("held_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("rejected_orders")\u0020+\u0020F.col("rejected_items")).alias("held_rejects"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020judged.join(F.broadcast(held),\u0020"held_run_date",\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*judged.columns,\u0020"held_revenue",\u0020"held_rejects"
+\u0020\u0020\u0020\u0020)
 
 
-def replay_run_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Serve the stored requests in order. A bad one changes nothing and stops no other."""
-    return serve_requests(
-        RUN_REQUESTS.read(spark, data_dir),
-        Landing.read(spark, data_dir),
-        output_dir or scratch_folder(spark, "requests"),
-    )
+def\u0020replay_run_requests(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Serve\u0020the\u0020stored\u0020requests\u0020in\u0020order.\u0020A\u0020bad\u0020one\u0020changes\u0020nothing\u0020and\u0020stops\u0020no\u0020other."""
+\u0020\u0020\u0020\u0020return\u0020serve_requests(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020RUN_REQUESTS.read(spark,\u0020data_dir),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Landing.read(spark,\u0020data_dir),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"requests"),
+\u0020\u0020\u0020\u0020)

@@ -1,74 +1,74 @@
-"""The stages of the daily job as jobs of their own, over all run dates together."""
+"""The\u0020stages\u0020of\u0020the\u0020daily\u0020job\u0020as\u0020jobs\u0020of\u0020their\u0020own,\u0020over\u0020all\u0020run\u0020dates\u0020together."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.money import as_double
-from daybook.operators.validation import REASON, rejected_rows, valid_rows
-from daybook.plans.book import Book
-from daybook.session import cached, run_together, scratch_folder
-from daybook.sources.formats import PARQUET
+from\u0020daybook.functions.money\u0020import\u0020as_double
+from\u0020daybook.operators.validation\u0020import\u0020REASON,\u0020rejected_rows,\u0020valid_rows
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020cached,\u0020run_together,\u0020scratch_folder
+from\u0020daybook.sources.formats\u0020import\u0020PARQUET
 
 
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order version with trimmed text, a lower-case status, and null for what is unreadable."""
-    return Book.read(spark, data_dir).versions
+def\u0020clean_orders(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020order\u0020version\u0020with\u0020trimmed\u0020text,\u0020a\u0020lower-case\u0020status,\u0020and\u0020null\u0020for\u0020what\u0020is\u0020unreadable."""
+\u0020\u0020\u0020\u0020return\u0020Book.read(spark,\u0020data_dir).versions
 
 
-def clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item with trimmed text, exact numbers, and null for what is unreadable."""
-    return Book.read(spark, data_dir).items
+def\u0020clean_items(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020item\u0020with\u0020trimmed\u0020text,\u0020exact\u0020numbers,\u0020and\u0020null\u0020for\u0020what\u0020is\u0020unreadable."""
+\u0020\u0020\u0020\u0020return\u0020Book.read(spark,\u0020data_dir).items
 
 
-def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest whole version of each order and the number of others, sorted by key."""
-    newest = Book.read(spark, data_dir).whole_orders.drop(REASON)
-    return newest.orderBy(F.asc_nulls_last("order_id"))
+def\u0020dedup_latest(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020newest\u0020whole\u0020version\u0020of\u0020each\u0020order\u0020and\u0020the\u0020number\u0020of\u0020others,\u0020sorted\u0020by\u0020key."""
+\u0020\u0020\u0020\u0020newest\u0020=\u0020Book.read(spark,\u0020data_dir).whole_orders.drop(REASON)
+\u0020\u0020\u0020\u0020return\u0020newest.orderBy(F.asc_nulls_last("order_id"))
 
 
-def store_apart(tagged: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Replace the tables ``valid_<name>`` and ``rejected_<name>``, and return the rows of both."""
-    with cached(tagged):
-        rejected, valid = run_together(
-            tagged.sparkSession,
-            lambda: PARQUET.replace(rejected_rows(tagged), f"{output_dir}/rejected_{name}"),
-            lambda: PARQUET.replace(valid_rows(tagged), f"{output_dir}/valid_{name}"),
-        )
-    return rejected.unionByName(valid, allowMissingColumns=True)
+def\u0020store_apart(tagged:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020the\u0020tables\u0020``valid_<name>``\u0020and\u0020``rejected_<name>``,\u0020and\u0020return\u0020the\u0020rows\u0020of\u0020both."""
+\u0020\u0020\u0020\u0020with\u0020cached(tagged):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rejected,\u0020valid\u0020=\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tagged.sparkSession,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020PARQUET.replace(rejected_rows(tagged),\u0020f"{output_dir}/rejected_{name}"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020PARQUET.replace(valid_rows(tagged),\u0020f"{output_dir}/valid_{name}"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020rejected.unionByName(valid,\u0020allowMissingColumns=True)
 
 
-def validate_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store valid and quarantined orders apart, and return each with its first missing field."""
-    orders = Book.read(spark, data_dir).whole_orders.drop("run_date", "duplicates_removed")
-    return store_apart(orders, output_dir or scratch_folder(spark, "validated"), "orders")
+def\u0020validate_orders(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020valid\u0020and\u0020quarantined\u0020orders\u0020apart,\u0020and\u0020return\u0020each\u0020with\u0020its\u0020first\u0020missing\u0020field."""
+\u0020\u0020\u0020\u0020orders\u0020=\u0020Book.read(spark,\u0020data_dir).whole_orders.drop("run_date",\u0020"duplicates_removed")
+\u0020\u0020\u0020\u0020return\u0020store_apart(orders,\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"validated"),\u0020"orders")
 
 
-def validate_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store valid and quarantined items apart, and return each with the first rule it breaks."""
-    items = Book.read(spark, data_dir).tagged_items.drop("run_date")
-    return store_apart(items, output_dir or scratch_folder(spark, "validated"), "items")
+def\u0020validate_items(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020valid\u0020and\u0020quarantined\u0020items\u0020apart,\u0020and\u0020return\u0020each\u0020with\u0020the\u0020first\u0020rule\u0020it\u0020breaks."""
+\u0020\u0020\u0020\u0020items\u0020=\u0020Book.read(spark,\u0020data_dir).tagged_items.drop("run_date")
+\u0020\u0020\u0020\u0020return\u0020store_apart(items,\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"validated"),\u0020"items")
 
 
-def revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid item of a completed order, with its order's date and customer and its amount."""
-    return Book.read(spark, data_dir).revenue_lines.select(
-        "order_date",
-        "order_id",
-        "customer_id",
-        "item_id",
-        "product_id",
-        "quantity",
-        "unit_price",
-        "amount",
-    )
+def\u0020revenue_lines(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020valid\u0020item\u0020of\u0020a\u0020completed\u0020order,\u0020with\u0020its\u0020order's\u0020date\u0020and\u0020customer\u0020and\u0020its\u0020amount."""
+\u0020\u0020\u0020\u0020return\u0020Book.read(spark,\u0020data_dir).revenue_lines.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"customer_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"item_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"product_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"quantity",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"unit_price",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"amount",
+\u0020\u0020\u0020\u0020)
 
 
-def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact total of each completed order that has a valid item."""
-    return Book.read(spark, data_dir).order_revenue
+def\u0020order_revenue(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020exact\u0020total\u0020of\u0020each\u0020completed\u0020order\u0020that\u0020has\u0020a\u0020valid\u0020item."""
+\u0020\u0020\u0020\u0020return\u0020Book.read(spark,\u0020data_dir).order_revenue
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and orders per order date, in date order, straight from the raw tables."""
-    days = Book.read(spark, data_dir).daily_revenue
-    return days.select("order_date", as_double("total_revenue"), "orders_count").orderBy("order_date")
+def\u0020daily_revenue(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue\u0020and\u0020orders\u0020per\u0020order\u0020date,\u0020in\u0020date\u0020order,\u0020straight\u0020from\u0020the\u0020raw\u0020tables."""
+\u0020\u0020\u0020\u0020days\u0020=\u0020Book.read(spark,\u0020data_dir).daily_revenue
+\u0020\u0020\u0020\u0020return\u0020days.select("order_date",\u0020as_double("total_revenue"),\u0020"orders_count").orderBy("order_date")

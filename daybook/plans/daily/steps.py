@@ -1,226 +1,226 @@
-"""Single steps of the daily job over all run dates together, for tracing a figure to its cause."""
+"""Single\u0020steps\u0020of\u0020the\u0020daily\u0020job\u0020over\u0020all\u0020run\u0020dates\u0020together,\u0020for\u0020tracing\u0020a\u0020figure\u0020to\u0020its\u0020cause."""
 
-from collections.abc import Callable
-from datetime import datetime, timezone
+from\u0020collections.abc\u0020import\u0020Callable
+from\u0020datetime\u0020import\u0020datetime,\u0020timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions import money, parsing, text
-from daybook.operators import report, revenue, validation
-from daybook.operators.cleaning import text_columns
-from daybook.operators.validation import REASON, rejected_rows
-from daybook.plans.book import Book, stack_sources
-from daybook.plans.daily.backfill import list_rejects, quality_figures
-from daybook.plans.daily.batch import REDELIVERY_DATE, one_run_date
-from daybook.session import run_together, scratch_folder
-from daybook.sources.csv_files import parse_run_date
-from daybook.sources.outputs import REJECTED_ITEMS, REJECTED_ORDERS, RunFolder
-from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
+from\u0020daybook.functions\u0020import\u0020money,\u0020parsing,\u0020text
+from\u0020daybook.operators\u0020import\u0020report,\u0020revenue,\u0020validation
+from\u0020daybook.operators.cleaning\u0020import\u0020text_columns
+from\u0020daybook.operators.validation\u0020import\u0020REASON,\u0020rejected_rows
+from\u0020daybook.plans.book\u0020import\u0020Book,\u0020stack_sources
+from\u0020daybook.plans.daily.backfill\u0020import\u0020list_rejects,\u0020quality_figures
+from\u0020daybook.plans.daily.batch\u0020import\u0020REDELIVERY_DATE,\u0020one_run_date
+from\u0020daybook.session\u0020import\u0020run_together,\u0020scratch_folder
+from\u0020daybook.sources.csv_files\u0020import\u0020parse_run_date
+from\u0020daybook.sources.outputs\u0020import\u0020REJECTED_ITEMS,\u0020REJECTED_ORDERS,\u0020RunFolder
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ITEMS,\u0020RAW_ORDERS
 
 
-def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw orders with null in place of tokens such as ``N/A``, before any trimming."""
-    return _each_text(RAW_ORDERS.read(spark, data_dir), text.null_if_token)
+def\u0020null_tokens(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Raw\u0020orders\u0020with\u0020null\u0020in\u0020place\u0020of\u0020tokens\u0020such\u0020as\u0020``N/A``,\u0020before\u0020any\u0020trimming."""
+\u0020\u0020\u0020\u0020return\u0020_each_text(RAW_ORDERS.read(spark,\u0020data_dir),\u0020text.null_if_token)
 
 
-def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw orders without the white space around their cells."""
-    return _each_text(RAW_ORDERS.read(spark, data_dir), text.trim_white_space)
+def\u0020trim_strings(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Raw\u0020orders\u0020without\u0020the\u0020white\u0020space\u0020around\u0020their\u0020cells."""
+\u0020\u0020\u0020\u0020return\u0020_each_text(RAW_ORDERS.read(spark,\u0020data_dir),\u0020text.trim_white_space)
 
 
-def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw orders trimmed, with null for each cell that held nothing but white space."""
-    return _each_text(RAW_ORDERS.read(spark, data_dir), text.trim_to_null)
+def\u0020blank_to_null(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Raw\u0020orders\u0020trimmed,\u0020with\u0020null\u0020for\u0020each\u0020cell\u0020that\u0020held\u0020nothing\u0020but\u0020white\u0020space."""
+\u0020\u0020\u0020\u0020return\u0020_each_text(RAW_ORDERS.read(spark,\u0020data_dir),\u0020text.trim_to_null)
 
 
-def normalize_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a status with the status that it stands for."""
-    return _readings(RAW_ORDERS.read(spark, data_dir), ["status"], F.lower)
+def\u0020normalize_status(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020spelling\u0020of\u0020a\u0020status\u0020with\u0020the\u0020status\u0020that\u0020it\u0020stands\u0020for."""
+\u0020\u0020\u0020\u0020return\u0020_readings(RAW_ORDERS.read(spark,\u0020data_dir),\u0020["status"],\u0020F.lower)
 
 
-def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of an order date with the date that it is read as."""
-    return _readings(RAW_ORDERS.read(spark, data_dir), ["order_date"], parsing.parse_date)
+def\u0020parse_date(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020spelling\u0020of\u0020an\u0020order\u0020date\u0020with\u0020the\u0020date\u0020that\u0020it\u0020is\u0020read\u0020as."""
+\u0020\u0020\u0020\u0020return\u0020_readings(RAW_ORDERS.read(spark,\u0020data_dir),\u0020["order_date"],\u0020parsing.parse_date)
 
 
-def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of an order's ingestion time with the instant that it is read as."""
-    return _readings(RAW_ORDERS.read(spark, data_dir), ["ingested_at"], parsing.parse_timestamp)
+def\u0020parse_timestamp(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020spelling\u0020of\u0020an\u0020order's\u0020ingestion\u0020time\u0020with\u0020the\u0020instant\u0020that\u0020it\u0020is\u0020read\u0020as."""
+\u0020\u0020\u0020\u0020return\u0020_readings(RAW_ORDERS.read(spark,\u0020data_dir),\u0020["ingested_at"],\u0020parsing.parse_timestamp)
 
 
-def parse_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a quantity or price with the number that it is read as."""
-    raw_items = RAW_ITEMS.read(spark, data_dir)
-    return _readings(raw_items, ["quantity", "unit_price"], parsing.parse_number)
+def\u0020parse_numeric(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020spelling\u0020of\u0020a\u0020quantity\u0020or\u0020price\u0020with\u0020the\u0020number\u0020that\u0020it\u0020is\u0020read\u0020as."""
+\u0020\u0020\u0020\u0020raw_items\u0020=\u0020RAW_ITEMS.read(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020return\u0020_readings(raw_items,\u0020["quantity",\u0020"unit_price"],\u0020parsing.parse_number)
 
 
-def sort_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All cleaned order versions by key, each order's from the winner down."""
-    return Book.read(spark, data_dir).versions.orderBy(
-        F.asc_nulls_last("order_id"), F.desc_nulls_last("ingested_at"), "line_id"
-    )
+def\u0020sort_versions(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020cleaned\u0020order\u0020versions\u0020by\u0020key,\u0020each\u0020order's\u0020from\u0020the\u0020winner\u0020down."""
+\u0020\u0020\u0020\u0020return\u0020Book.read(spark,\u0020data_dir).versions.orderBy(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.asc_nulls_last("order_id"),\u0020F.desc_nulls_last("ingested_at"),\u0020"line_id"
+\u0020\u0020\u0020\u0020)
 
 
-def tag_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order version, winning or not, with the first required field that it lacks."""
-    versions = Book.read(spark, data_dir).versions
-    return validation.tag_orders(versions).select("line_id", "order_id", REASON)
+def\u0020tag_required_fields(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020order\u0020version,\u0020winning\u0020or\u0020not,\u0020with\u0020the\u0020first\u0020required\u0020field\u0020that\u0020it\u0020lacks."""
+\u0020\u0020\u0020\u0020versions\u0020=\u0020Book.read(spark,\u0020data_dir).versions
+\u0020\u0020\u0020\u0020return\u0020validation.tag_orders(versions).select("line_id",\u0020"order_id",\u0020REASON)
 
 
-def distinct_valid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that an item may name without being an orphan."""
-    return Book.read(spark, data_dir).valid_orders.select("order_id")
+def\u0020distinct_valid_keys(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020keys\u0020that\u0020an\u0020item\u0020may\u0020name\u0020without\u0020being\u0020an\u0020orphan."""
+\u0020\u0020\u0020\u0020return\u0020Book.read(spark,\u0020data_dir).valid_orders.select("order_id")
 
 
-def tag_item_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item with the first value rule that it breaks, whatever its order."""
-    tagged = validation.tag_item_values(Book.read(spark, data_dir).items)
-    return tagged.select("item_id", "order_id", "quantity", "unit_price", REASON)
+def\u0020tag_item_values(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020item\u0020with\u0020the\u0020first\u0020value\u0020rule\u0020that\u0020it\u0020breaks,\u0020whatever\u0020its\u0020order."""
+\u0020\u0020\u0020\u0020tagged\u0020=\u0020validation.tag_item_values(Book.read(spark,\u0020data_dir).items)
+\u0020\u0020\u0020\u0020return\u0020tagged.select("item_id",\u0020"order_id",\u0020"quantity",\u0020"unit_price",\u0020REASON)
 
 
-def tag_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items with good values that have no valid order."""
-    tagged = Book.read(spark, data_dir).tagged_items
-    orphans = tagged.where(F.col(REASON) == validation.ORPHAN_ITEM)
-    return orphans.select("run_date", "item_id", "order_id", REASON)
+def\u0020tag_orphans(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020items\u0020with\u0020good\u0020values\u0020that\u0020have\u0020no\u0020valid\u0020order."""
+\u0020\u0020\u0020\u0020tagged\u0020=\u0020Book.read(spark,\u0020data_dir).tagged_items
+\u0020\u0020\u0020\u0020orphans\u0020=\u0020tagged.where(F.col(REASON)\u0020==\u0020validation.ORPHAN_ITEM)
+\u0020\u0020\u0020\u0020return\u0020orphans.select("run_date",\u0020"item_id",\u0020"order_id",\u0020REASON)
 
 
-def split_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and items that stay quarantined even with all run dates taken together."""
-    return list_rejects(Book.read(spark, data_dir))
+def\u0020split_quarantine(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020orders\u0020and\u0020items\u0020that\u0020stay\u0020quarantined\u0020even\u0020with\u0020all\u0020run\u0020dates\u0020taken\u0020together."""
+\u0020\u0020\u0020\u0020return\u0020list_rejects(Book.read(spark,\u0020data_dir))
 
 
-def filter_completed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid orders whose newest version is completed, with or without items."""
-    orders = revenue.completed(Book.read(spark, data_dir).valid_orders)
-    return orders.select("order_id", "customer_id", "order_date", "ingested_at")
+def\u0020filter_completed(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020valid\u0020orders\u0020whose\u0020newest\u0020version\u0020is\u0020completed,\u0020with\u0020or\u0020without\u0020items."""
+\u0020\u0020\u0020\u0020orders\u0020=\u0020revenue.completed(Book.read(spark,\u0020data_dir).valid_orders)
+\u0020\u0020\u0020\u0020return\u0020orders.select("order_id",\u0020"customer_id",\u0020"order_date",\u0020"ingested_at")
 
 
-def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item with its exact amount, which is null if it breaks a value rule."""
-    amount = money.line_amount().cast(money.AMOUNT_TYPE).alias("amount")
-    items = Book.read(spark, data_dir).items
-    return items.select("item_id", "order_id", "quantity", "unit_price", amount)
+def\u0020line_amount(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020item\u0020with\u0020its\u0020exact\u0020amount,\u0020which\u0020is\u0020null\u0020if\u0020it\u0020breaks\u0020a\u0020value\u0020rule."""
+\u0020\u0020\u0020\u0020amount\u0020=\u0020money.line_amount().cast(money.AMOUNT_TYPE).alias("amount")
+\u0020\u0020\u0020\u0020items\u0020=\u0020Book.read(spark,\u0020data_dir).items
+\u0020\u0020\u0020\u0020return\u0020items.select("item_id",\u0020"order_id",\u0020"quantity",\u0020"unit_price",\u0020amount)
 
 
-def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue of each order date before rounding, and its number of orders."""
-    return revenue.daily_totals(Book.read(spark, data_dir).order_revenue)
+def\u0020daily_totals(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020revenue\u0020of\u0020each\u0020order\u0020date\u0020before\u0020rounding,\u0020and\u0020its\u0020number\u0020of\u0020orders."""
+\u0020\u0020\u0020\u0020return\u0020revenue.daily_totals(Book.read(spark,\u0020data_dir).order_revenue)
 
 
-def round_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's exact revenue beside the cents that are reported."""
-    return daily_totals(spark, data_dir).select(
-        "order_date",
-        F.col("total_revenue").alias("exact_revenue"),
-        money.round_to_cents("total_revenue").cast("double").alias("total_revenue"),
-    )
+def\u0020round_revenue(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020day's\u0020exact\u0020revenue\u0020beside\u0020the\u0020cents\u0020that\u0020are\u0020reported."""
+\u0020\u0020\u0020\u0020return\u0020daily_totals(spark,\u0020data_dir).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("total_revenue").alias("exact_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020money.round_to_cents("total_revenue").cast("double").alias("total_revenue"),
+\u0020\u0020\u0020\u0020)
 
 
-def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days in the order in which they are written, with their revenue in exact cents."""
-    return Book.read(spark, data_dir).daily_revenue.orderBy("order_date")
+def\u0020sort_by_date(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020days\u0020in\u0020the\u0020order\u0020in\u0020which\u0020they\u0020are\u0020written,\u0020with\u0020their\u0020revenue\u0020in\u0020exact\u0020cents."""
+\u0020\u0020\u0020\u0020return\u0020Book.read(spark,\u0020data_dir).daily_revenue.orderBy("order_date")
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders and items came in, were rejected and were found valid."""
-    return _figures(spark, data_dir).select(
-        "input_orders",
-        "rejected_orders",
-        "valid_orders",
-        "input_items",
-        "rejected_items",
-        "valid_items",
-    )
+def\u0020stage_row_counts(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020many\u0020orders\u0020and\u0020items\u0020came\u0020in,\u0020were\u0020rejected\u0020and\u0020were\u0020found\u0020valid."""
+\u0020\u0020\u0020\u0020return\u0020_figures(spark,\u0020data_dir).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"input_orders",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rejected_orders",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"valid_orders",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"input_items",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rejected_items",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"valid_items",
+\u0020\u0020\u0020\u0020)
 
 
-def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows deduplication removes. It never removes an item."""
-    return _figures(spark, data_dir).select("duplicate_orders", "duplicate_items")
+def\u0020duplicate_count(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020many\u0020rows\u0020deduplication\u0020removes.\u0020It\u0020never\u0020removes\u0020an\u0020item."""
+\u0020\u0020\u0020\u0020return\u0020_figures(spark,\u0020data_dir).select("duplicate_orders",\u0020"duplicate_items")
 
 
-def orphan_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many items are rejected only for lacking a valid order."""
-    return _figures(spark, data_dir).select("orphan_items")
+def\u0020orphan_count(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020many\u0020items\u0020are\u0020rejected\u0020only\u0020for\u0020lacking\u0020a\u0020valid\u0020order."""
+\u0020\u0020\u0020\u0020return\u0020_figures(spark,\u0020data_dir).select("orphan_items")
 
 
-def reason_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows are rejected for each reason that occurs."""
-    counts = [
-        F.struct(
-            F.lit(table).alias("source_table"),
-            F.lit(reason).alias(REASON),
-            F.col(figure).alias("row_count"),
-        )
-        for table, reasons in report.REASON_FIGURES.items()
-        for reason, figure in reasons.items()
-    ]
-    histogram = _figures(spark, data_dir).select(F.inline(F.array(*counts)))
-    return histogram.where(F.col("row_count") > 0)
+def\u0020reason_histogram(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020many\u0020rows\u0020are\u0020rejected\u0020for\u0020each\u0020reason\u0020that\u0020occurs."""
+\u0020\u0020\u0020\u0020counts\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(table).alias("source_table"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(reason).alias(REASON),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col(figure).alias("row_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020table,\u0020reasons\u0020in\u0020report.REASON_FIGURES.items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020reason,\u0020figure\u0020in\u0020reasons.items()
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020histogram\u0020=\u0020_figures(spark,\u0020data_dir).select(F.inline(F.array(*counts)))
+\u0020\u0020\u0020\u0020return\u0020histogram.where(F.col("row_count")\u0020>\u00200)
 
 
-def output_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of revenue days, the sum of their rounded revenue, and their orders."""
-    return _figures(spark, data_dir).select(
-        "daily_revenue_rows", money.as_double("total_revenue"), "total_orders_count"
-    )
+def\u0020output_totals(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020number\u0020of\u0020revenue\u0020days,\u0020the\u0020sum\u0020of\u0020their\u0020rounded\u0020revenue,\u0020and\u0020their\u0020orders."""
+\u0020\u0020\u0020\u0020return\u0020_figures(spark,\u0020data_dir).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"daily_revenue_rows",\u0020money.as_double("total_revenue"),\u0020"total_orders_count"
+\u0020\u0020\u0020\u0020)
 
 
-def revenue_csv_sink(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write only the daily revenue, as CSV, and return it as stored."""
-    folder = RunFolder(spark, output_dir or scratch_folder(spark, "revenue"))
-    folder.write_revenue(Book.read(spark, data_dir).daily_revenue)
-    return folder.revenue()
-
-
-def rejects_csv_sink(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write only the two quarantines, as CSV, and return their stored rows together."""
-    book = Book.read(spark, data_dir)
-    folder = RunFolder(spark, output_dir or scratch_folder(spark, "rejects"))
-    orders = rejected_rows(book.whole_orders).drop("line_id", "duplicates_removed")
-    stored = run_together(
-        spark,
-        lambda: folder.write_rejects(orders, REJECTED_ORDERS),
-        lambda: folder.write_rejects(rejected_rows(book.tagged_items), REJECTED_ITEMS),
-    )
-    return stack_sources(*stored)
-
-
-def report_json_sink(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write only the nested report, as JSON, and return its stored figures flat."""
-    folder = RunFolder(spark, output_dir or scratch_folder(spark, "report"))
-    folder.write_report(_figures(spark, data_dir), datetime.now(timezone.utc))
-    return report.flatten_report(folder.report()).drop("run_date")
-
-
-def _each_text(raw: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    return raw.withColumns({name: change(F.col(name)) for name in text_columns(raw)})
-
-
-def _readings(raw: DataFrame, columns: list[str], parse: parsing.Parser) -> DataFrame:
-    """Each distinct raw value of ``columns`` with its number of cells and its cleaned value."""
-    spellings = (
-        raw.unpivot([], columns, "column_name", "raw_value")
-        .groupBy("column_name", "raw_value")
-        .agg(F.count("*").alias("cell_count"))
-    )
-    cleaned = spellings.withColumn("value", text.clean_text(F.col("raw_value")))
-    return cleaned.withColumn("value", parse(F.col("value")))
-
-
-def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one row of quality figures of all stored rows taken as a single batch."""
-    run_date = parse_run_date(REDELIVERY_DATE)
-    raw_orders, raw_items = (
-        table.read(spark, data_dir).withColumn("run_date", F.lit(run_date))
-        for table in (RAW_ORDERS, RAW_ITEMS)
-    )
-    book = Book(raw_orders, raw_items, per_run_date=True)
-    return quality_figures(book, one_run_date(spark, run_date))
+def\u0020revenue_csv_sink(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Write\u0020only\u0020the\u0020daily\u0020revenue,\u0020as\u0020CSV,\u0020and\u0020return\u0020it\u0020as\u0020stored."""
+\u0020\u0020\u0020\u0020folder\u0020=\u0020RunFolder(spark,\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"revenue"))
+\u0020\u0020\u0020\u0020folder.write_revenue(Book.read(spark,\u0020data_dir).daily_revenue)
+\u0020\u0020\u0020\u0020return\u0020folder.revenue()
+
+
+def\u0020rejects_csv_sink(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Write\u0020only\u0020the\u0020two\u0020quarantines,\u0020as\u0020CSV,\u0020and\u0020return\u0020their\u0020stored\u0020rows\u0020together."""
+\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020folder\u0020=\u0020RunFolder(spark,\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"rejects"))
+\u0020\u0020\u0020\u0020orders\u0020=\u0020rejected_rows(book.whole_orders).drop("line_id",\u0020"duplicates_removed")
+\u0020\u0020\u0020\u0020stored\u0020=\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020folder.write_rejects(orders,\u0020REJECTED_ORDERS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020folder.write_rejects(rejected_rows(book.tagged_items),\u0020REJECTED_ITEMS),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020stack_sources(*stored)
+
+
+def\u0020report_json_sink(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Write\u0020only\u0020the\u0020nested\u0020report,\u0020as\u0020JSON,\u0020and\u0020return\u0020its\u0020stored\u0020figures\u0020flat."""
+\u0020\u0020\u0020\u0020folder\u0020=\u0020RunFolder(spark,\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"report"))
+\u0020\u0020\u0020\u0020folder.write_report(_figures(spark,\u0020data_dir),\u0020datetime.now(timezone.utc))
+\u0020\u0020\u0020\u0020return\u0020report.flatten_report(folder.report()).drop("run_date")
+
+
+def\u0020_each_text(raw:\u0020DataFrame,\u0020change:\u0020Callable[[Column],\u0020Column])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020raw.withColumns({name:\u0020change(F.col(name))\u0020for\u0020name\u0020in\u0020text_columns(raw)})
+
+
+def\u0020_readings(raw:\u0020DataFrame,\u0020columns:\u0020list[str],\u0020parse:\u0020parsing.Parser)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020distinct\u0020raw\u0020value\u0020of\u0020``columns``\u0020with\u0020its\u0020number\u0020of\u0020cells\u0020and\u0020its\u0020cleaned\u0020value."""
+\u0020\u0020\u0020\u0020spellings\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raw.unpivot([],\u0020columns,\u0020"column_name",\u0020"raw_value")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("column_name",\u0020"raw_value")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("cell_count"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020cleaned\u0020=\u0020spellings.withColumn("value",\u0020text.clean_text(F.col("raw_value")))
+\u0020\u0020\u0020\u0020return\u0020cleaned.withColumn("value",\u0020parse(F.col("value")))
+
+
+def\u0020_figures(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020one\u0020row\u0020of\u0020quality\u0020figures\u0020of\u0020all\u0020stored\u0020rows\u0020taken\u0020as\u0020a\u0020single\u0020batch."""
+\u0020\u0020\u0020\u0020run_date\u0020=\u0020parse_run_date(REDELIVERY_DATE)
+\u0020\u0020\u0020\u0020raw_orders,\u0020raw_items\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020table.read(spark,\u0020data_dir).withColumn("run_date",\u0020F.lit(run_date))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020table\u0020in\u0020(RAW_ORDERS,\u0020RAW_ITEMS)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020book\u0020=\u0020Book(raw_orders,\u0020raw_items,\u0020per_run_date=True)
+\u0020\u0020\u0020\u0020return\u0020quality_figures(book,\u0020one_run_date(spark,\u0020run_date))

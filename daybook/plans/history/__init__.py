@@ -1 +1 @@
-"""Jobs about change: stored tables kept current, and what was true or known when."""
+"""Jobs\u0020about\u0020change:\u0020stored\u0020tables\u0020kept\u0020current,\u0020and\u0020what\u0020was\u0020true\u0020or\u0020known\u0020when."""

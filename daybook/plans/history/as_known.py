@@ -1,93 +1,93 @@
-"""Revenue and open orders as they were known on each run date, and where revenue came from."""
+"""Revenue\u0020and\u0020open\u0020orders\u0020as\u0020they\u0020were\u0020known\u0020on\u0020each\u0020run\u0020date,\u0020and\u0020where\u0020revenue\u0020came\u0020from."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.money import as_double, or_zero
-from daybook.operators.days import along
-from daybook.operators.revenue import COMPLETED, PENDING, completed, date_if_status, total_lines
-from daybook.operators.timeline import order_timeline, period_edges
-from daybook.plans.book import Book
+from\u0020daybook.functions.money\u0020import\u0020as_double,\u0020or_zero
+from\u0020daybook.operators.days\u0020import\u0020along
+from\u0020daybook.operators.revenue\u0020import\u0020COMPLETED,\u0020PENDING,\u0020completed,\u0020date_if_status,\u0020total_lines
+from\u0020daybook.operators.timeline\u0020import\u0020order_timeline,\u0020period_edges
+from\u0020daybook.plans.book\u0020import\u0020Book
 
-OVERDUE_AFTER_DAYS = 7
+OVERDUE_AFTER_DAYS\u0020=\u00207
 
 
-def restate_revenue(book: Book) -> DataFrame:
-    """Each change that a run date made to the exact revenue or the orders of an order date."""
-    timeline = order_timeline(book.versions, book.items, date_if_status(COMPLETED).alias("date"))
-    earning = timeline.where(F.col("known.date").isNotNull() & (F.col("line_count") > 0))
-    edges = period_edges(F.col("run_date"), revenue=F.col("amount"), orders=F.lit(1))
-    changes = (
-        earning.select(F.col("known.date").alias("order_date"), F.inline(edges))
-        .where(F.col("run_date").isNotNull())
-        .groupBy("run_date", "order_date")
-        .agg(F.sum("revenue").alias("revenue_change"), F.sum("orders").alias("orders_change"))
-        .where((F.col("revenue_change") != 0) | (F.col("orders_change") != 0))
-    )
-    so_far = Window.partitionBy("order_date").orderBy("run_date")
-    return changes.select(
-        "run_date",
-        "order_date",
-        as_double("revenue_change"),
-        "orders_change",
-        F.sum("revenue_change").over(so_far).cast("double").alias("revenue_after"),
-        F.sum("orders_change").over(so_far).alias("orders_after"),
-    )
+def\u0020restate_revenue(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020change\u0020that\u0020a\u0020run\u0020date\u0020made\u0020to\u0020the\u0020exact\u0020revenue\u0020or\u0020the\u0020orders\u0020of\u0020an\u0020order\u0020date."""
+\u0020\u0020\u0020\u0020timeline\u0020=\u0020order_timeline(book.versions,\u0020book.items,\u0020date_if_status(COMPLETED).alias("date"))
+\u0020\u0020\u0020\u0020earning\u0020=\u0020timeline.where(F.col("known.date").isNotNull()\u0020&\u0020(F.col("line_count")\u0020>\u00200))
+\u0020\u0020\u0020\u0020edges\u0020=\u0020period_edges(F.col("run_date"),\u0020revenue=F.col("amount"),\u0020orders=F.lit(1))
+\u0020\u0020\u0020\u0020changes\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020earning.select(F.col("known.date").alias("order_date"),\u0020F.inline(edges))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("run_date").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("run_date",\u0020"order_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum("revenue").alias("revenue_change"),\u0020F.sum("orders").alias("orders_change"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where((F.col("revenue_change")\u0020!=\u00200)\u0020|\u0020(F.col("orders_change")\u0020!=\u00200))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020so_far\u0020=\u0020Window.partitionBy("order_date").orderBy("run_date")
+\u0020\u0020\u0020\u0020return\u0020changes.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020as_double("revenue_change"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_change",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("revenue_change").over(so_far).cast("double").alias("revenue_after"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("orders_change").over(so_far).alias("orders_after"),
+\u0020\u0020\u0020\u0020)
 
 
-def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each delivery changed the revenue already known for each order date."""
-    return restate_revenue(Book.read(spark, data_dir))
+def\u0020revenue_restatements(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020each\u0020delivery\u0020changed\u0020the\u0020revenue\u0020already\u0020known\u0020for\u0020each\u0020order\u0020date."""
+\u0020\u0020\u0020\u0020return\u0020restate_revenue(Book.read(spark,\u0020data_dir))
 
 
-def track_backlog(book: Book, overdue_after_days: int = OVERDUE_AFTER_DAYS) -> DataFrame:
-    """The valid pending orders known on each run date, the overdue ones, and their amount."""
-    timeline = order_timeline(book.versions, book.items, date_if_status(PENDING).alias("date"))
-    overdue_from = F.greatest("run_date", F.date_add("known.date", overdue_after_days + 1))
-    one, zero = F.lit(1), F.lit(0)
-    edges = F.concat(
-        period_edges(F.col("run_date"), pending=one, overdue=zero, amount=F.col("amount")),
-        period_edges(F.least(overdue_from, "until"), pending=zero, overdue=one, amount=zero),
-    )
-    figures = ("pending", "overdue", "amount")
-    days = (
-        timeline.where(F.col("known.date").isNotNull())
-        .select(F.inline(edges))
-        .where(F.col("run_date").isNotNull())
-        .unionByName(book.run_dates.withColumn("delivered", F.lit(True)), allowMissingColumns=True)
-        .groupBy("run_date")
-        .agg(F.bool_or("delivered").alias("delivered"), *[F.sum(f).alias(f) for f in figures])
-    )
-    pending, overdue, amount = (or_zero(F.sum(name).over(along("run_date"))) for name in figures)
-    totals = days.select(
-        "run_date",
-        "delivered",
-        pending.alias("pending_orders"),
-        overdue.alias("overdue_orders"),
-        amount.cast("double").alias("pending_amount"),
-    )
-    return totals.where("delivered").drop("delivered")
+def\u0020track_backlog(book:\u0020Book,\u0020overdue_after_days:\u0020int\u0020=\u0020OVERDUE_AFTER_DAYS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020valid\u0020pending\u0020orders\u0020known\u0020on\u0020each\u0020run\u0020date,\u0020the\u0020overdue\u0020ones,\u0020and\u0020their\u0020amount."""
+\u0020\u0020\u0020\u0020timeline\u0020=\u0020order_timeline(book.versions,\u0020book.items,\u0020date_if_status(PENDING).alias("date"))
+\u0020\u0020\u0020\u0020overdue_from\u0020=\u0020F.greatest("run_date",\u0020F.date_add("known.date",\u0020overdue_after_days\u0020+\u00201))
+\u0020\u0020\u0020\u0020one,\u0020zero\u0020=\u0020F.lit(1),\u0020F.lit(0)
+\u0020\u0020\u0020\u0020edges\u0020=\u0020F.concat(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020period_edges(F.col("run_date"),\u0020pending=one,\u0020overdue=zero,\u0020amount=F.col("amount")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020period_edges(F.least(overdue_from,\u0020"until"),\u0020pending=zero,\u0020overdue=one,\u0020amount=zero),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020figures\u0020=\u0020("pending",\u0020"overdue",\u0020"amount")
+\u0020\u0020\u0020\u0020days\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020timeline.where(F.col("known.date").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(F.inline(edges))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("run_date").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.unionByName(book.run_dates.withColumn("delivered",\u0020F.lit(True)),\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("run_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.bool_or("delivered").alias("delivered"),\u0020*[F.sum(f).alias(f)\u0020for\u0020f\u0020in\u0020figures])
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020pending,\u0020overdue,\u0020amount\u0020=\u0020(or_zero(F.sum(name).over(along("run_date")))\u0020for\u0020name\u0020in\u0020figures)
+\u0020\u0020\u0020\u0020totals\u0020=\u0020days.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"delivered",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pending.alias("pending_orders"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020overdue.alias("overdue_orders"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020amount.cast("double").alias("pending_amount"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020totals.where("delivered").drop("delivered")
 
 
-def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every run date, the orders then still pending and the revenue waiting in them."""
-    return track_backlog(Book.read(spark, data_dir))
+def\u0020pending_backlog(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""For\u0020every\u0020run\u0020date,\u0020the\u0020orders\u0020then\u0020still\u0020pending\u0020and\u0020the\u0020revenue\u0020waiting\u0020in\u0020them."""
+\u0020\u0020\u0020\u0020return\u0020track_backlog(Book.read(spark,\u0020data_dir))
 
 
-def trace_revenue(book: Book) -> DataFrame:
-    """Revenue by order date, run date of the winning order version, and run date of the items."""
-    deliveries = total_lines(book.items, ["order_id", F.col("run_date").alias("item_run_date")])
-    return (
-        completed(book.join_valid_orders(deliveries))
-        .groupBy("order_date", F.col("run_date").alias("order_run_date"), "item_run_date")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.count("*").alias("order_count"),
-            F.sum("amount").cast("double").alias("amount"),
-        )
-    )
+def\u0020trace_revenue(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue\u0020by\u0020order\u0020date,\u0020run\u0020date\u0020of\u0020the\u0020winning\u0020order\u0020version,\u0020and\u0020run\u0020date\u0020of\u0020the\u0020items."""
+\u0020\u0020\u0020\u0020deliveries\u0020=\u0020total_lines(book.items,\u0020["order_id",\u0020F.col("run_date").alias("item_run_date")])
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020completed(book.join_valid_orders(deliveries))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_date",\u0020F.col("run_date").alias("order_run_date"),\u0020"item_run_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("line_count").alias("line_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("order_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("amount").cast("double").alias("amount"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
 
 
-def revenue_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's revenue traced back to the orders files and items files that it came from."""
-    return trace_revenue(Book.read(spark, data_dir))
+def\u0020revenue_lineage(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020day's\u0020revenue\u0020traced\u0020back\u0020to\u0020the\u0020orders\u0020files\u0020and\u0020items\u0020files\u0020that\u0020it\u0020came\u0020from."""
+\u0020\u0020\u0020\u0020return\u0020trace_revenue(Book.read(spark,\u0020data_dir))

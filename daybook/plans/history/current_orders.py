@@ -1,69 +1,69 @@
-"""A stored table of current orders, into which each delivery is merged."""
+"""A\u0020stored\u0020table\u0020of\u0020current\u0020orders,\u0020into\u0020which\u0020each\u0020delivery\u0020is\u0020merged."""
 
-from functools import partial
+from\u0020functools\u0020import\u0020partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.operators.days import collect_dates, in_month, month_of
-from daybook.operators.validation import tag_orders
-from daybook.operators.versions import version
-from daybook.plans.book import Book
-from daybook.session import run_together, scratch_folder
-from daybook.sources.store import Increment, Store, StoredTable
+from\u0020daybook.operators.days\u0020import\u0020collect_dates,\u0020in_month,\u0020month_of
+from\u0020daybook.operators.validation\u0020import\u0020tag_orders
+from\u0020daybook.operators.versions\u0020import\u0020version
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020run_together,\u0020scratch_folder
+from\u0020daybook.sources.store\u0020import\u0020Increment,\u0020Store,\u0020StoredTable
 
-CURRENT_ORDERS = StoredTable(
-    "current_orders",
-    """order_id string, customer_id string, order_date date, status string, ingested_at timestamp,
-    line_id bigint, first_run_date date, last_run_date date, version_count bigint""",
-    keys=("order_id",),
+CURRENT_ORDERS\u0020=\u0020StoredTable(
+\u0020\u0020\u0020\u0020"current_orders",
+\u0020\u0020\u0020\u0020"""order_id\u0020string,\u0020customer_id\u0020string,\u0020order_date\u0020date,\u0020status\u0020string,\u0020ingested_at\u0020timestamp,
+\u0020\u0020\u0020\u0020line_id\u0020bigint,\u0020first_run_date\u0020date,\u0020last_run_date\u0020date,\u0020version_count\u0020bigint""",
+\u0020\u0020\u0020\u0020keys=("order_id",),
 )
-KEYLESS_ORDERS = StoredTable(
-    "keyless_orders",
-    """line_id bigint, customer_id string, order_date date, status string, ingested_at timestamp,
-    note string, run_date date, rejection_reason string""",
+KEYLESS_ORDERS\u0020=\u0020StoredTable(
+\u0020\u0020\u0020\u0020"keyless_orders",
+\u0020\u0020\u0020\u0020"""line_id\u0020bigint,\u0020customer_id\u0020string,\u0020order_date\u0020date,\u0020status\u0020string,\u0020ingested_at\u0020timestamp,
+\u0020\u0020\u0020\u0020note\u0020string,\u0020run_date\u0020date,\u0020rejection_reason\u0020string""",
 )
 
 
-def merge_versions(increment: Increment, versions: DataFrame) -> None:
-    """Merge cleaned versions into the current orders, and quarantine those without a key.
+def\u0020merge_versions(increment:\u0020Increment,\u0020versions:\u0020DataFrame)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Merge\u0020cleaned\u0020versions\u0020into\u0020the\u0020current\u0020orders,\u0020and\u0020quarantine\u0020those\u0020without\u0020a\u0020key.
 
-    A stored order competes like any other version, so a stale or replayed one cannot displace it.
-    Only the orders in the delivery are shuffled and written.
-    """
-    has_key = F.col("order_id").isNotNull()
-    fields = ("customer_id", "order_date", "status", "ingested_at", "line_id")
-    delivered = versions.where(has_key).select(
-        "order_id",
-        *fields,
-        F.col("run_date").alias("first_run_date"),
-        F.col("run_date").alias("last_run_date"),
-        F.lit(1).alias("version_count"),
-    )
-    stored = increment.read(CURRENT_ORDERS, matching=delivered.select("order_id"))
-    merged = (
-        delivered.unionByName(stored)
-        .groupBy("order_id")
-        .agg(
-            F.min(version(*fields)).alias("winner"),
-            F.min("first_run_date").alias("first_run_date"),
-            F.max("last_run_date").alias("last_run_date"),
-            F.sum("version_count").alias("version_count"),
-        )
-        .select("*", "winner.*")
-    )
-    run_together(
-        increment.spark,
-        lambda: increment.upsert(CURRENT_ORDERS, merged),
-        lambda: increment.append(KEYLESS_ORDERS, tag_orders(versions.where(~has_key))),
-    )
+\u0020\u0020\u0020\u0020A\u0020stored\u0020order\u0020competes\u0020like\u0020any\u0020other\u0020version,\u0020so\u0020a\u0020stale\u0020or\u0020replayed\u0020one\u0020cannot\u0020displace\u0020it.
+\u0020\u0020\u0020\u0020Only\u0020the\u0020orders\u0020in\u0020the\u0020delivery\u0020are\u0020shuffled\u0020and\u0020written.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020has_key\u0020=\u0020F.col("order_id").isNotNull()
+\u0020\u0020\u0020\u0020fields\u0020=\u0020("customer_id",\u0020"order_date",\u0020"status",\u0020"ingested_at",\u0020"line_id")
+\u0020\u0020\u0020\u0020delivered\u0020=\u0020versions.where(has_key).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*fields,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("run_date").alias("first_run_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("run_date").alias("last_run_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(1).alias("version_count"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020stored\u0020=\u0020increment.read(CURRENT_ORDERS,\u0020matching=delivered.select("order_id"))
+\u0020\u0020\u0020\u0020merged\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020delivered.unionByName(stored)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min(version(*fields)).alias("winner"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("first_run_date").alias("first_run_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("last_run_date").alias("last_run_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("version_count").alias("version_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("*",\u0020"winner.*")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020increment.spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020increment.upsert(CURRENT_ORDERS,\u0020merged),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020increment.append(KEYLESS_ORDERS,\u0020tag_orders(versions.where(~has_key))),
+\u0020\u0020\u0020\u0020)
 
 
-def upsert_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge in each month of deliveries that the store lacks, and return the current orders."""
-    store = Store(spark, store_dir or scratch_folder(spark, "current-orders"))
-    versions = Book.read(spark, data_dir).versions
-    for month in collect_dates(versions, month_of("run_date")):
-        delivery = versions.where(in_month("run_date", month))
-        store.apply(str(month), partial(merge_versions, versions=delivery))
-    return store.read(CURRENT_ORDERS)
+def\u0020upsert_orders(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020store_dir:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Merge\u0020in\u0020each\u0020month\u0020of\u0020deliveries\u0020that\u0020the\u0020store\u0020lacks,\u0020and\u0020return\u0020the\u0020current\u0020orders."""
+\u0020\u0020\u0020\u0020store\u0020=\u0020Store(spark,\u0020store_dir\u0020or\u0020scratch_folder(spark,\u0020"current-orders"))
+\u0020\u0020\u0020\u0020versions\u0020=\u0020Book.read(spark,\u0020data_dir).versions
+\u0020\u0020\u0020\u0020for\u0020month\u0020in\u0020collect_dates(versions,\u0020month_of("run_date")):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020delivery\u0020=\u0020versions.where(in_month("run_date",\u0020month))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020store.apply(str(month),\u0020partial(merge_versions,\u0020versions=delivery))
+\u0020\u0020\u0020\u0020return\u0020store.read(CURRENT_ORDERS)

@@ -1,83 +1,83 @@
-"""The states that orders went through, in the order of their ingestion."""
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.functions.money import ratio
-from daybook.operators.cleaning import where_parsed
-from daybook.operators.ordered import Walk, medians, walk_by_key
-from daybook.operators.skew import find_hot_keys
-from daybook.plans.book import Book
-from daybook.session import checkpoint, scratch_folder
-from daybook.sources.formats import PARQUET
-
-_MICROS_PER_SECOND = 1_000_000
-
-
-def spells(versions: DataFrame, state: Column) -> DataFrame:
-    """Each unbroken run of one ``state`` in an order's versions, from ``ingested_at`` on.
-
-    ``position`` numbers an order's spells; ``next_state`` and ``next_ingested_at`` describe the
-    following one. Versions without a key, a time or a state are left out, and among those of one
-    instant the first delivered counts.
-    """
-    key, time = ["order_id"], ["ingested_at"]
-
-    def build(rows: DataFrame, walk: Walk) -> DataFrame:
-        instants = rows.groupBy(*key, *time).agg(F.min_by("state", "line_id").alias("state"))
-        walked = walk(instants, key, time, neighbours=["state"])
-        starts = walked.where(~F.col("state").eqNullSafe(F.col("previous_state")))
-        return walk(starts.select(instants.columns), key, time, neighbours=["state", *time])
-
-    timed = versions.select(*key, *time, "line_id", state.alias("state"))
-    is_complete = F.isnotnull("order_id") & F.isnotnull("ingested_at") & F.isnotnull("state")
-    return walk_by_key(where_parsed(timed, is_complete), find_hot_keys(versions, key), build)
-
-
-def state_history(versions: DataFrame) -> DataFrame:
-    """Each order's successive combinations of customer, date and status, with their periods."""
-    return spells(versions, F.struct("customer_id", "order_date", "status")).select(
-        "order_id",
-        F.col("position").cast("int").alias("version_no"),
-        "state.*",
-        F.col("ingested_at").alias("valid_from"),
-        F.col("next_ingested_at").alias("valid_to"),
-    )
-
-
-def order_version_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Replace the table ``order_history`` with every order's states, and return it."""
-    history = state_history(Book.read(spark, data_dir).versions)
-    return PARQUET.replace(history, f"{output_dir or scratch_folder(spark, 'history')}/order_history")
-
-
-def summarize_transitions(versions: DataFrame) -> DataFrame:
-    """Counts and the exact mean and median duration of each move from one status to another."""
-    keys = ["from_status", "to_status"]
-    duration = F.unix_micros("next_ingested_at") - F.unix_micros("ingested_at")
-    moves = checkpoint(
-        spells(versions, F.col("status"))
-        .where(F.col("next_state").isNotNull())
-        .select(
-            "order_id",
-            F.col("state").alias("from_status"),
-            F.col("next_state").alias("to_status"),
-            duration.cast("decimal(19,0)").alias("micros"),
-        )
-    )
-    totals = moves.groupBy(keys).agg(
-        F.count("*").alias("transition_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        (ratio(F.sum("micros"), F.count("*")) / _MICROS_PER_SECOND).alias("mean_seconds"),
-    )
-    median_seconds = F.col("median").cast("double") / _MICROS_PER_SECOND
-    return totals.join(medians(moves, keys, "micros"), keys).select(
-        *totals.columns, median_seconds.alias("median_seconds")
-    )
-
-
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders move between statuses, and how long each move takes."""
-    return summarize_transitions(Book.read(spark, data_dir).versions)
+"""The\u0020states\u0020that\u0020orders\u0020went\u0020through,\u0020in\u0020the\u0020order\u0020of\u0020their\u0020ingestion."""
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020ratio
+from\u0020daybook.operators.cleaning\u0020import\u0020where_parsed
+from\u0020daybook.operators.ordered\u0020import\u0020Walk,\u0020medians,\u0020walk_by_key
+from\u0020daybook.operators.skew\u0020import\u0020find_hot_keys
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020checkpoint,\u0020scratch_folder
+from\u0020daybook.sources.formats\u0020import\u0020PARQUET
+
+_MICROS_PER_SECOND\u0020=\u00201_000_000
+
+
+def\u0020spells(versions:\u0020DataFrame,\u0020state:\u0020Column)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020unbroken\u0020run\u0020of\u0020one\u0020``state``\u0020in\u0020an\u0020order's\u0020versions,\u0020from\u0020``ingested_at``\u0020on.
+
+\u0020\u0020\u0020\u0020``position``\u0020numbers\u0020an\u0020order's\u0020spells;\u0020``next_state``\u0020and\u0020``next_ingested_at``\u0020describe\u0020the
+\u0020\u0020\u0020\u0020following\u0020one.\u0020Versions\u0020without\u0020a\u0020key,\u0020a\u0020time\u0020or\u0020a\u0020state\u0020are\u0020left\u0020out,\u0020and\u0020among\u0020those\u0020of\u0020one
+\u0020\u0020\u0020\u0020instant\u0020the\u0020first\u0020delivered\u0020counts.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020key,\u0020time\u0020=\u0020["order_id"],\u0020["ingested_at"]
+
+\u0020\u0020\u0020\u0020def\u0020build(rows:\u0020DataFrame,\u0020walk:\u0020Walk)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020instants\u0020=\u0020rows.groupBy(*key,\u0020*time).agg(F.min_by("state",\u0020"line_id").alias("state"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020walked\u0020=\u0020walk(instants,\u0020key,\u0020time,\u0020neighbours=["state"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020starts\u0020=\u0020walked.where(~F.col("state").eqNullSafe(F.col("previous_state")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020walk(starts.select(instants.columns),\u0020key,\u0020time,\u0020neighbours=["state",\u0020*time])
+
+\u0020\u0020\u0020\u0020timed\u0020=\u0020versions.select(*key,\u0020*time,\u0020"line_id",\u0020state.alias("state"))
+\u0020\u0020\u0020\u0020is_complete\u0020=\u0020F.isnotnull("order_id")\u0020&\u0020F.isnotnull("ingested_at")\u0020&\u0020F.isnotnull("state")
+\u0020\u0020\u0020\u0020return\u0020walk_by_key(where_parsed(timed,\u0020is_complete),\u0020find_hot_keys(versions,\u0020key),\u0020build)
+
+
+def\u0020state_history(versions:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020order's\u0020successive\u0020combinations\u0020of\u0020customer,\u0020date\u0020and\u0020status,\u0020with\u0020their\u0020periods."""
+\u0020\u0020\u0020\u0020return\u0020spells(versions,\u0020F.struct("customer_id",\u0020"order_date",\u0020"status")).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("position").cast("int").alias("version_no"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"state.*",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("ingested_at").alias("valid_from"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("next_ingested_at").alias("valid_to"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020order_version_history(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020the\u0020table\u0020``order_history``\u0020with\u0020every\u0020order's\u0020states,\u0020and\u0020return\u0020it."""
+\u0020\u0020\u0020\u0020history\u0020=\u0020state_history(Book.read(spark,\u0020data_dir).versions)
+\u0020\u0020\u0020\u0020return\u0020PARQUET.replace(history,\u0020f"{output_dir\u0020or\u0020scratch_folder(spark,\u0020'history')}/order_history")
+
+
+def\u0020summarize_transitions(versions:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Counts\u0020and\u0020the\u0020exact\u0020mean\u0020and\u0020median\u0020duration\u0020of\u0020each\u0020move\u0020from\u0020one\u0020status\u0020to\u0020another."""
+\u0020\u0020\u0020\u0020keys\u0020=\u0020["from_status",\u0020"to_status"]
+\u0020\u0020\u0020\u0020duration\u0020=\u0020F.unix_micros("next_ingested_at")\u0020-\u0020F.unix_micros("ingested_at")
+\u0020\u0020\u0020\u0020moves\u0020=\u0020checkpoint(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spells(versions,\u0020F.col("status"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("next_state").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("state").alias("from_status"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("next_state").alias("to_status"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020duration.cast("decimal(19,0)").alias("micros"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020totals\u0020=\u0020moves.groupBy(keys).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("transition_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_distinct("order_id").alias("order_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(ratio(F.sum("micros"),\u0020F.count("*"))\u0020/\u0020_MICROS_PER_SECOND).alias("mean_seconds"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020median_seconds\u0020=\u0020F.col("median").cast("double")\u0020/\u0020_MICROS_PER_SECOND
+\u0020\u0020\u0020\u0020return\u0020totals.join(medians(moves,\u0020keys,\u0020"micros"),\u0020keys).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*totals.columns,\u0020median_seconds.alias("median_seconds")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020status_transitions(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020orders\u0020move\u0020between\u0020statuses,\u0020and\u0020how\u0020long\u0020each\u0020move\u0020takes."""
+\u0020\u0020\u0020\u0020return\u0020summarize_transitions(Book.read(spark,\u0020data_dir).versions)

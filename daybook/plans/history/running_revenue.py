@@ -1,109 +1,109 @@
-"""A stored daily revenue table that each delivery corrects, without earlier ones being read again."""
-
-from datetime import date
-from functools import partial, reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.functions.money import AMOUNT_TYPE, line_amount, round_to_cents
-from daybook.operators.days import collect_dates, in_month, month_of
-from daybook.operators.revenue import COMPLETED, date_if_status
-from daybook.operators.versions import version
-from daybook.plans.book import Book
-from daybook.session import empty_frame, scratch_folder
-from daybook.sources.outputs import REVENUE_SCHEMA
-from daybook.sources.store import Increment, Store, StoredTable
-
-# One row per order id seen in an order or an item. ``earns_on`` is the order date if the winning
-# version is valid and completed. ``amount`` totals the items with good values, and is null without
-# any. The ``previous_`` columns hold both as they were before the row's last change.
-ORDER_ACCOUNTS = StoredTable(
-    "order_accounts",
-    f"""order_id string, line_id bigint, ingested_at timestamp, earns_on date, amount {AMOUNT_TYPE},
-    previous_earns_on date, previous_amount {AMOUNT_TYPE}""",
-    keys=("order_id",),
+"""A\u0020stored\u0020daily\u0020revenue\u0020table\u0020that\u0020each\u0020delivery\u0020corrects,\u0020without\u0020earlier\u0020ones\u0020being\u0020read\u0020again."""
+
+from\u0020datetime\u0020import\u0020date
+from\u0020functools\u0020import\u0020partial,\u0020reduce
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020AMOUNT_TYPE,\u0020line_amount,\u0020round_to_cents
+from\u0020daybook.operators.days\u0020import\u0020collect_dates,\u0020in_month,\u0020month_of
+from\u0020daybook.operators.revenue\u0020import\u0020COMPLETED,\u0020date_if_status
+from\u0020daybook.operators.versions\u0020import\u0020version
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020empty_frame,\u0020scratch_folder
+from\u0020daybook.sources.outputs\u0020import\u0020REVENUE_SCHEMA
+from\u0020daybook.sources.store\u0020import\u0020Increment,\u0020Store,\u0020StoredTable
+
+#\u0020One\u0020row\u0020per\u0020order\u0020id\u0020seen\u0020in\u0020an\u0020order\u0020or\u0020an\u0020item.\u0020``earns_on``\u0020is\u0020the\u0020order\u0020date\u0020if\u0020the\u0020winning
+#\u0020version\u0020is\u0020valid\u0020and\u0020completed.\u0020``amount``\u0020totals\u0020the\u0020items\u0020with\u0020good\u0020values,\u0020and\u0020is\u0020null\u0020without
+#\u0020any.\u0020The\u0020``previous_``\u0020columns\u0020hold\u0020both\u0020as\u0020they\u0020were\u0020before\u0020the\u0020row's\u0020last\u0020change.
+ORDER_ACCOUNTS\u0020=\u0020StoredTable(
+\u0020\u0020\u0020\u0020"order_accounts",
+\u0020\u0020\u0020\u0020f"""order_id\u0020string,\u0020line_id\u0020bigint,\u0020ingested_at\u0020timestamp,\u0020earns_on\u0020date,\u0020amount\u0020{AMOUNT_TYPE},
+\u0020\u0020\u0020\u0020previous_earns_on\u0020date,\u0020previous_amount\u0020{AMOUNT_TYPE}""",
+\u0020\u0020\u0020\u0020keys=("order_id",),
 )
-DAILY_REVENUE = StoredTable(
-    "daily_revenue", f"order_date date, exact_revenue {AMOUNT_TYPE}, orders_count bigint"
+DAILY_REVENUE\u0020=\u0020StoredTable(
+\u0020\u0020\u0020\u0020"daily_revenue",\u0020f"order_date\u0020date,\u0020exact_revenue\u0020{AMOUNT_TYPE},\u0020orders_count\u0020bigint"
 )
 
 
-def account_entries(versions: DataFrame, items: DataFrame) -> DataFrame:
-    """Cleaned versions and items, batch or streaming, as one frame of entries to order accounts."""
-    from_orders = versions.select(
-        "order_id", "line_id", "ingested_at", date_if_status(COMPLETED).alias("earns_on"), "run_date"
-    )
-    from_items = items.select("order_id", line_amount().alias("amount"), "run_date")
-    entries = from_orders.unionByName(from_items, allowMissingColumns=True)
-    return entries.where(F.col("order_id").isNotNull())
-
-
-def post_entries(increment: Increment, entries: DataFrame) -> None:
-    """Update the accounts that ``entries`` touch, and move the differences into the daily table.
-
-    An item whose order hasn't come waits in the account. Days keep their exact sums, so rounding
-    errors never build up.
-    """
-    stored = increment.read(ORDER_ACCOUNTS, matching=entries.select("order_id")).withColumns(
-        {"previous_earns_on": F.col("earns_on"), "previous_amount": F.col("amount")}
-    )
-    contender = F.when(F.col("line_id").isNotNull(), version("line_id", "ingested_at", "earns_on"))
-    accounts = (
-        stored.unionByName(entries, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            F.min(contender).alias("winner"),
-            F.sum("amount").alias("amount"),
-            F.max("previous_earns_on").alias("previous_earns_on"),
-            F.max("previous_amount").alias("previous_amount"),
-        )
-        .select("*", "winner.*")
-    )
-    changed = increment.upsert(ORDER_ACCOUNTS, accounts)
-
-    added = _posting("earns_on", F.col("amount"), 1)
-    withdrawn = _posting("previous_earns_on", -F.col("previous_amount"), -1)
-    days = (
-        changed.select(F.inline(F.array(added, withdrawn)))
-        .dropna()
-        .unionByName(increment.read(DAILY_REVENUE))
-        .groupBy("order_date")
-        .agg(*[F.sum(name).alias(name) for name in ("exact_revenue", "orders_count")])
-    )
-    increment.replace(DAILY_REVENUE, days.where(F.col("orders_count") > 0))
-
-
-def stored_revenue(store: Store, after: str | None = None) -> DataFrame:
-    """The rounded daily revenue as it is now, or as it stood after an increment."""
-    return store.read(DAILY_REVENUE, after).select(
-        "order_date",
-        round_to_cents("exact_revenue").cast("double").alias("total_revenue"),
-        "orders_count",
-    )
-
-
-def incremental_daily_revenue(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
-    """Post each month of deliveries that the store lacks, and return the table after every month."""
-    store = Store(spark, store_dir or scratch_folder(spark, "running-revenue"))
-    book = Book.read(spark, data_dir)
-    entries = account_entries(book.versions, book.items)
-    for month in collect_dates(book.run_dates, month_of("run_date")):
-        delivery = entries.where(in_month("run_date", month))
-        store.apply(str(month), partial(post_entries, entries=delivery))
-    snapshots = [
-        stored_revenue(store, month).withColumn("load_month", F.lit(date.fromisoformat(month)))
-        for month in store.applied
-    ]
-    nothing = empty_frame(spark, f"load_month date, {REVENUE_SCHEMA}")
-    return reduce(DataFrame.unionByName, snapshots, nothing)
-
-
-def _posting(day: str, amount: Column, orders: int) -> Column:
-    return F.struct(
-        F.col(day).alias("order_date"),
-        amount.alias("exact_revenue"),
-        F.lit(orders).alias("orders_count"),
-    )
+def\u0020account_entries(versions:\u0020DataFrame,\u0020items:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Cleaned\u0020versions\u0020and\u0020items,\u0020batch\u0020or\u0020streaming,\u0020as\u0020one\u0020frame\u0020of\u0020entries\u0020to\u0020order\u0020accounts."""
+\u0020\u0020\u0020\u0020from_orders\u0020=\u0020versions.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",\u0020"line_id",\u0020"ingested_at",\u0020date_if_status(COMPLETED).alias("earns_on"),\u0020"run_date"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020from_items\u0020=\u0020items.select("order_id",\u0020line_amount().alias("amount"),\u0020"run_date")
+\u0020\u0020\u0020\u0020entries\u0020=\u0020from_orders.unionByName(from_items,\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020return\u0020entries.where(F.col("order_id").isNotNull())
+
+
+def\u0020post_entries(increment:\u0020Increment,\u0020entries:\u0020DataFrame)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Update\u0020the\u0020accounts\u0020that\u0020``entries``\u0020touch,\u0020and\u0020move\u0020the\u0020differences\u0020into\u0020the\u0020daily\u0020table.
+
+\u0020\u0020\u0020\u0020An\u0020item\u0020whose\u0020order\u0020hasn't\u0020come\u0020waits\u0020in\u0020the\u0020account.\u0020Days\u0020keep\u0020their\u0020exact\u0020sums,\u0020so\u0020rounding
+\u0020\u0020\u0020\u0020errors\u0020never\u0020build\u0020up.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020stored\u0020=\u0020increment.read(ORDER_ACCOUNTS,\u0020matching=entries.select("order_id")).withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"previous_earns_on":\u0020F.col("earns_on"),\u0020"previous_amount":\u0020F.col("amount")}
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020contender\u0020=\u0020F.when(F.col("line_id").isNotNull(),\u0020version("line_id",\u0020"ingested_at",\u0020"earns_on"))
+\u0020\u0020\u0020\u0020accounts\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored.unionByName(entries,\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min(contender).alias("winner"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("amount").alias("amount"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("previous_earns_on").alias("previous_earns_on"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("previous_amount").alias("previous_amount"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("*",\u0020"winner.*")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020changed\u0020=\u0020increment.upsert(ORDER_ACCOUNTS,\u0020accounts)
+
+\u0020\u0020\u0020\u0020added\u0020=\u0020_posting("earns_on",\u0020F.col("amount"),\u00201)
+\u0020\u0020\u0020\u0020withdrawn\u0020=\u0020_posting("previous_earns_on",\u0020-F.col("previous_amount"),\u0020-1)
+\u0020\u0020\u0020\u0020days\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020changed.select(F.inline(F.array(added,\u0020withdrawn)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.dropna()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.unionByName(increment.read(DAILY_REVENUE))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(*[F.sum(name).alias(name)\u0020for\u0020name\u0020in\u0020("exact_revenue",\u0020"orders_count")])
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020increment.replace(DAILY_REVENUE,\u0020days.where(F.col("orders_count")\u0020>\u00200))
+
+
+def\u0020stored_revenue(store:\u0020Store,\u0020after:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rounded\u0020daily\u0020revenue\u0020as\u0020it\u0020is\u0020now,\u0020or\u0020as\u0020it\u0020stood\u0020after\u0020an\u0020increment."""
+\u0020\u0020\u0020\u0020return\u0020store.read(DAILY_REVENUE,\u0020after).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020round_to_cents("exact_revenue").cast("double").alias("total_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_count",
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020incremental_daily_revenue(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020store_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Post\u0020each\u0020month\u0020of\u0020deliveries\u0020that\u0020the\u0020store\u0020lacks,\u0020and\u0020return\u0020the\u0020table\u0020after\u0020every\u0020month."""
+\u0020\u0020\u0020\u0020store\u0020=\u0020Store(spark,\u0020store_dir\u0020or\u0020scratch_folder(spark,\u0020"running-revenue"))
+\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020entries\u0020=\u0020account_entries(book.versions,\u0020book.items)
+\u0020\u0020\u0020\u0020for\u0020month\u0020in\u0020collect_dates(book.run_dates,\u0020month_of("run_date")):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020delivery\u0020=\u0020entries.where(in_month("run_date",\u0020month))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020store.apply(str(month),\u0020partial(post_entries,\u0020entries=delivery))
+\u0020\u0020\u0020\u0020snapshots\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored_revenue(store,\u0020month).withColumn("load_month",\u0020F.lit(date.fromisoformat(month)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020month\u0020in\u0020store.applied
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020nothing\u0020=\u0020empty_frame(spark,\u0020f"load_month\u0020date,\u0020{REVENUE_SCHEMA}")
+\u0020\u0020\u0020\u0020return\u0020reduce(DataFrame.unionByName,\u0020snapshots,\u0020nothing)
+
+
+def\u0020_posting(day:\u0020str,\u0020amount:\u0020Column,\u0020orders:\u0020int)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col(day).alias("order_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020amount.alias("exact_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(orders).alias("orders_count"),
+\u0020\u0020\u0020\u0020)

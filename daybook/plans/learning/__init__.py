@@ -1 +1 @@
-"""Jobs that learn from the deliveries in order to predict, estimate or group."""
+"""Jobs\u0020that\u0020learn\u0020from\u0020the\u0020deliveries\u0020in\u0020order\u0020to\u0020predict,\u0020estimate\u0020or\u0020group."""

@@ -1,93 +1,93 @@
-"""Scoring batches by how far their quality figures lie from those of a normal batch.
+"""Scoring\u0020batches\u0020by\u0020how\u0020far\u0020their\u0020quality\u0020figures\u0020lie\u0020from\u0020those\u0020of\u0020a\u0020normal\u0020batch.
 
-The score is a Mahalanobis distance, so it also rises when figures that usually move together part
-ways while each stays within its own usual range.
+The\u0020score\u0020is\u0020a\u0020Mahalanobis\u0020distance,\u0020so\u0020it\u0020also\u0020rises\u0020when\u0020figures\u0020that\u0020usually\u0020move\u0020together\u0020part
+ways\u0020while\u0020each\u0020stays\u0020within\u0020its\u0020own\u0020usual\u0020range.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from daybook.functions.money import or_zero, ratio
-from daybook.plans.book import Book
-from daybook.plans.daily.backfill import quality_figures
-from daybook.session import checkpoint
-
-ANOMALOUS_SCORE = 2.0
-
-# The share of its input that each of these counts makes up is watched.
-_ORDER_COUNTS = ("duplicate_orders", "null_customer_id", "null_order_date", "null_status")
-_ITEM_COUNTS = ("null_quantity", "invalid_unit_price", "orphan_items")
-# These are watched on a log scale.
-_VOLUMES = ("input_orders", "input_items", "total_orders_count", "total_revenue")
-
-# The standard deviation of normal data over its median absolute deviation.
-_MAD_TO_DEVIATION = 1.4826
-# Keeps a figure that has never varied from making its first small change infinitely unusual.
-_LEAST_DEVIATION = 0.01
-# Past anomalies are clipped to this many deviations, so that they don't pass for correlation.
-_CLIP = 3.0
-_SHRINKAGE = 0.05
-
-
-def score_batches(figures: DataFrame, threshold: float = ANOMALOUS_SCORE) -> DataFrame:
-    """Each batch's ``anomaly_score``, about 1 if it is normal, and its most unusual figure."""
-    batches = checkpoint(_deviations(figures))
-    whitening = F.lit(_learn_whitening(batches).tolist())
-    whitened = F.transform(whitening, lambda axis: _dot(axis, F.col("deviations")))
-    score = F.sqrt(_dot(whitened, whitened) / F.size("deviations"))
-    return batches.withColumn("anomaly_score", score).select(
-        "run_date",
-        "anomaly_score",
-        (F.col("anomaly_score") > threshold).alias("is_anomalous"),
-        F.col("leading.figure").alias("leading_figure"),
-        F.col("leading.deviation").alias("leading_deviation"),
-    )
-
-
-def batch_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every run date against the history of all quality reports."""
-    return score_batches(quality_figures(Book.read(spark, data_dir, per_run_date=True)))
-
-
-def _watched() -> dict[str, Column]:
-    """Each figure on a scale where its noise hardly depends on its level."""
-    watched = {name: F.log1p(F.greatest(name, F.lit(0))) for name in _VOLUMES}
-    for total, counts in (("input_orders", _ORDER_COUNTS), ("input_items", _ITEM_COUNTS)):
-        watched |= {name: F.asin(F.sqrt(ratio(F.col(name), F.col(total)))) for name in counts}
-    return watched
-
-
-def _deviations(figures: DataFrame) -> DataFrame:
-    """Per batch, how many robust deviations each figure lies from the median of its weekday."""
-    watched = _watched()
-    same_weekday = Window.partitionBy("figure", F.weekday("run_date"))
-    spread = F.median(F.abs("residual")).over(Window.partitionBy("figure")) * _MAD_TO_DEVIATION
-    deviation = or_zero(F.col("residual") / F.greatest(spread, F.lit(_LEAST_DEVIATION)))
-    by_figure = F.sort_array(F.collect_list(F.struct("figure", "deviation")))
-    return (
-        figures.withColumns(watched)
-        .unpivot("run_date", list(watched), "figure", "value")
-        .withColumn("residual", F.col("value") - F.median("value").over(same_weekday))
-        .withColumn("deviation", deviation)
-        .groupBy("run_date")
-        .agg(
-            by_figure["deviation"].alias("deviations"),
-            F.max(F.struct(F.abs("deviation"), "figure", "deviation")).alias("leading"),
-        )
-    )
-
-
-def _learn_whitening(batches: DataFrame) -> np.ndarray:
-    """The matrix that turns the deviations of normal batches into uncorrelated ones."""
-    identity = np.identity(len(_VOLUMES + _ORDER_COUNTS + _ITEM_COUNTS))
-    clipped = F.transform("deviations", lambda z: F.greatest(F.least(z, F.lit(_CLIP)), F.lit(-_CLIP)))
-    products = F.flatten(F.transform(clipped, lambda a: F.transform(clipped, lambda b: a * b)))
-    covariance = identity.copy()
-    for index, mean in batches.select(F.posexplode(products)).groupBy("pos").avg("col").collect():
-        covariance.flat[index] = mean
-    return np.linalg.inv(np.linalg.cholesky((1 - _SHRINKAGE) * covariance + _SHRINKAGE * identity))
-
-
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+import\u0020numpy\u0020as\u0020np
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020or_zero,\u0020ratio
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.plans.daily.backfill\u0020import\u0020quality_figures
+from\u0020daybook.session\u0020import\u0020checkpoint
+
+ANOMALOUS_SCORE\u0020=\u00202.0
+
+#\u0020The\u0020share\u0020of\u0020its\u0020input\u0020that\u0020each\u0020of\u0020these\u0020counts\u0020makes\u0020up\u0020is\u0020watched.
+_ORDER_COUNTS\u0020=\u0020("duplicate_orders",\u0020"null_customer_id",\u0020"null_order_date",\u0020"null_status")
+_ITEM_COUNTS\u0020=\u0020("null_quantity",\u0020"invalid_unit_price",\u0020"orphan_items")
+#\u0020These\u0020are\u0020watched\u0020on\u0020a\u0020log\u0020scale.
+_VOLUMES\u0020=\u0020("input_orders",\u0020"input_items",\u0020"total_orders_count",\u0020"total_revenue")
+
+#\u0020The\u0020standard\u0020deviation\u0020of\u0020normal\u0020data\u0020over\u0020its\u0020median\u0020absolute\u0020deviation.
+_MAD_TO_DEVIATION\u0020=\u00201.4826
+#\u0020Keeps\u0020a\u0020figure\u0020that\u0020has\u0020never\u0020varied\u0020from\u0020making\u0020its\u0020first\u0020small\u0020change\u0020infinitely\u0020unusual.
+_LEAST_DEVIATION\u0020=\u00200.01
+#\u0020Past\u0020anomalies\u0020are\u0020clipped\u0020to\u0020this\u0020many\u0020deviations,\u0020so\u0020that\u0020they\u0020don't\u0020pass\u0020for\u0020correlation.
+_CLIP\u0020=\u00203.0
+_SHRINKAGE\u0020=\u00200.05
+
+
+def\u0020score_batches(figures:\u0020DataFrame,\u0020threshold:\u0020float\u0020=\u0020ANOMALOUS_SCORE)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020batch's\u0020``anomaly_score``,\u0020about\u00201\u0020if\u0020it\u0020is\u0020normal,\u0020and\u0020its\u0020most\u0020unusual\u0020figure."""
+\u0020\u0020\u0020\u0020batches\u0020=\u0020checkpoint(_deviations(figures))
+\u0020\u0020\u0020\u0020whitening\u0020=\u0020F.lit(_learn_whitening(batches).tolist())
+\u0020\u0020\u0020\u0020whitened\u0020=\u0020F.transform(whitening,\u0020lambda\u0020axis:\u0020_dot(axis,\u0020F.col("deviations")))
+\u0020\u0020\u0020\u0020score\u0020=\u0020F.sqrt(_dot(whitened,\u0020whitened)\u0020/\u0020F.size("deviations"))
+\u0020\u0020\u0020\u0020return\u0020batches.withColumn("anomaly_score",\u0020score).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"anomaly_score",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("anomaly_score")\u0020>\u0020threshold).alias("is_anomalous"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("leading.figure").alias("leading_figure"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("leading.deviation").alias("leading_deviation"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020batch_anomaly_scores(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Score\u0020every\u0020run\u0020date\u0020against\u0020the\u0020history\u0020of\u0020all\u0020quality\u0020reports."""
+\u0020\u0020\u0020\u0020return\u0020score_batches(quality_figures(Book.read(spark,\u0020data_dir,\u0020per_run_date=True)))
+
+
+def\u0020_watched()\u0020->\u0020dict[str,\u0020Column]:
+\u0020\u0020\u0020\u0020"""Each\u0020figure\u0020on\u0020a\u0020scale\u0020where\u0020its\u0020noise\u0020hardly\u0020depends\u0020on\u0020its\u0020level."""
+\u0020\u0020\u0020\u0020watched\u0020=\u0020{name:\u0020F.log1p(F.greatest(name,\u0020F.lit(0)))\u0020for\u0020name\u0020in\u0020_VOLUMES}
+\u0020\u0020\u0020\u0020for\u0020total,\u0020counts\u0020in\u0020(("input_orders",\u0020_ORDER_COUNTS),\u0020("input_items",\u0020_ITEM_COUNTS)):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020watched\u0020|=\u0020{name:\u0020F.asin(F.sqrt(ratio(F.col(name),\u0020F.col(total))))\u0020for\u0020name\u0020in\u0020counts}
+\u0020\u0020\u0020\u0020return\u0020watched
+
+
+def\u0020_deviations(figures:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Per\u0020batch,\u0020how\u0020many\u0020robust\u0020deviations\u0020each\u0020figure\u0020lies\u0020from\u0020the\u0020median\u0020of\u0020its\u0020weekday."""
+\u0020\u0020\u0020\u0020watched\u0020=\u0020_watched()
+\u0020\u0020\u0020\u0020same_weekday\u0020=\u0020Window.partitionBy("figure",\u0020F.weekday("run_date"))
+\u0020\u0020\u0020\u0020spread\u0020=\u0020F.median(F.abs("residual")).over(Window.partitionBy("figure"))\u0020*\u0020_MAD_TO_DEVIATION
+\u0020\u0020\u0020\u0020deviation\u0020=\u0020or_zero(F.col("residual")\u0020/\u0020F.greatest(spread,\u0020F.lit(_LEAST_DEVIATION)))
+\u0020\u0020\u0020\u0020by_figure\u0020=\u0020F.sort_array(F.collect_list(F.struct("figure",\u0020"deviation")))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020figures.withColumns(watched)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.unpivot("run_date",\u0020list(watched),\u0020"figure",\u0020"value")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("residual",\u0020F.col("value")\u0020-\u0020F.median("value").over(same_weekday))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("deviation",\u0020deviation)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("run_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020by_figure["deviation"].alias("deviations"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.struct(F.abs("deviation"),\u0020"figure",\u0020"deviation")).alias("leading"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_learn_whitening(batches:\u0020DataFrame)\u0020->\u0020np.ndarray:
+\u0020\u0020\u0020\u0020"""The\u0020matrix\u0020that\u0020turns\u0020the\u0020deviations\u0020of\u0020normal\u0020batches\u0020into\u0020uncorrelated\u0020ones."""
+\u0020\u0020\u0020\u0020identity\u0020=\u0020np.identity(len(_VOLUMES\u0020+\u0020_ORDER_COUNTS\u0020+\u0020_ITEM_COUNTS))
+\u0020\u0020\u0020\u0020clipped\u0020=\u0020F.transform("deviations",\u0020lambda\u0020z:\u0020F.greatest(F.least(z,\u0020F.lit(_CLIP)),\u0020F.lit(-_CLIP)))
+\u0020\u0020\u0020\u0020products\u0020=\u0020F.flatten(F.transform(clipped,\u0020lambda\u0020a:\u0020F.transform(clipped,\u0020lambda\u0020b:\u0020a\u0020*\u0020b)))
+\u0020\u0020\u0020\u0020covariance\u0020=\u0020identity.copy()
+\u0020\u0020\u0020\u0020for\u0020index,\u0020mean\u0020in\u0020batches.select(F.posexplode(products)).groupBy("pos").avg("col").collect():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020covariance.flat[index]\u0020=\u0020mean
+\u0020\u0020\u0020\u0020return\u0020np.linalg.inv(np.linalg.cholesky((1\u0020-\u0020_SHRINKAGE)\u0020*\u0020covariance\u0020+\u0020_SHRINKAGE\u0020*\u0020identity))
+
+
+def\u0020_dot(left:\u0020Column,\u0020right:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.aggregate(F.zip_with(left,\u0020right,\u0020lambda\u0020a,\u0020b:\u0020a\u0020*\u0020b),\u0020F.lit(0.0),\u0020lambda\u0020a,\u0020b:\u0020a\u0020+\u0020b)

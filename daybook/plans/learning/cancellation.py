@@ -1,130 +1,130 @@
-"""Predicting which pending orders end up cancelled.
+"""Predicting\u0020which\u0020pending\u0020orders\u0020end\u0020up\u0020cancelled.
 
-The model sees only what is known while an order is pending: its items, its first pending version,
-and how the same customer's earlier orders ended.
+The\u0020model\u0020sees\u0020only\u0020what\u0020is\u0020known\u0020while\u0020an\u0020order\u0020is\u0020pending:\u0020its\u0020items,\u0020its\u0020first\u0020pending\u0020version,
+and\u0020how\u0020the\u0020same\u0020customer's\u0020earlier\u0020orders\u0020ended.
 """
 
-from dataclasses import dataclass
-from datetime import date
+from\u0020dataclasses\u0020import\u0020dataclass
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.ml.classification\u0020import\u0020LogisticRegression,\u0020LogisticRegressionModel
+from\u0020pyspark.ml.functions\u0020import\u0020array_to_vector,\u0020vector_to_array
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.money import or_zero
-from daybook.operators.revenue import CANCELLED, COMPLETED, PENDING, total_lines
-from daybook.operators.skew import lookup, never_broadcast
-from daybook.operators.validation import is_valid_order
-from daybook.operators.versions import version
-from daybook.plans.book import Book
-from daybook.session import checkpoint, run_together, scratch_folder
-from daybook.sources.formats import PARQUET
+from\u0020daybook.functions.money\u0020import\u0020or_zero
+from\u0020daybook.operators.revenue\u0020import\u0020CANCELLED,\u0020COMPLETED,\u0020PENDING,\u0020total_lines
+from\u0020daybook.operators.skew\u0020import\u0020lookup,\u0020never_broadcast
+from\u0020daybook.operators.validation\u0020import\u0020is_valid_order
+from\u0020daybook.operators.versions\u0020import\u0020version
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020checkpoint,\u0020run_together,\u0020scratch_folder
+from\u0020daybook.sources.formats\u0020import\u0020PARQUET
 
-TEST_FROM = date(2025, 2, 1)
-# A customer's record is diluted with this many average orders.
-SMOOTHING_ORDERS = 10
+TEST_FROM\u0020=\u0020date(2025,\u00202,\u00201)
+#\u0020A\u0020customer's\u0020record\u0020is\u0020diluted\u0020with\u0020this\u0020many\u0020average\u0020orders.
+SMOOTHING_ORDERS\u0020=\u002010
 
-_CUSTOMER_SCHEMA = "customer_id string, settled bigint, excess_cancelled double"
+_CUSTOMER_SCHEMA\u0020=\u0020"customer_id\u0020string,\u0020settled\u0020bigint,\u0020excess_cancelled\u0020double"
 
 
 @dataclass(frozen=True)
-class CancellationModel:
-    """A logistic regression, with each customer's cancellations above those expected."""
-
-    regression: LogisticRegressionModel
-    customers: DataFrame
-
-    @classmethod
-    def learn(cls, settled: DataFrame) -> "CancellationModel | None":
-        """Learn from orders with a known ``was_cancelled``; None unless both outcomes occur."""
-        labelled = settled.withColumn("label", F.col("was_cancelled").cast("double"))
-        rate = labelled.agg(F.avg("label")).first()[0]
-        if rate in (None, 0, 1):
-            return None
-        excess = F.col("label") - rate
-        customers = labelled.groupBy("customer_id").agg(
-            F.count("*").alias("settled"), F.sum(excess).alias("excess_cancelled")
-        )
-        # An order is left out of its own customer's record, or the record would give it away.
-        features = _features(F.col("excess_cancelled") - excess, F.col("settled") - 1)
-        examples = lookup(labelled, customers, ["customer_id"], "left").select("label", features)
-        return cls(LogisticRegression(regParam=0.01, tol=1e-4).fit(examples), customers)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CancellationModel":
-        """A model stored by ``save``."""
-        customers = PARQUET.read(spark, f"{path}/customers", _CUSTOMER_SCHEMA)
-        return cls(LogisticRegressionModel.load(f"{path}/regression"), customers)
-
-    def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one."""
-        run_together(
-            self.customers.sparkSession,
-            lambda: self.regression.write().overwrite().save(f"{path}/regression"),
-            lambda: PARQUET.replace(self.customers, f"{path}/customers"),
-        )
-
-    def score(self, orders: DataFrame) -> DataFrame:
-        """Add ``cancel_probability`` to rows of ``once_pending_orders``."""
-        features = _features(F.col("excess_cancelled"), F.col("settled"))
-        examples = lookup(orders, self.customers, ["customer_id"], "left").select("*", features)
-        probability = vector_to_array(F.col("probability"))[1].alias("cancel_probability")
-        return self.regression.transform(examples).select(*orders.columns, probability)
-
-
-def once_pending_orders(book: Book) -> DataFrame:
-    """Each valid order that was ever pending, with what the model sees and how the order ended."""
-    first_pending = F.struct(F.isnull("ingested_at"), "ingested_at", "line_id", "customer_id")
-    orders = book.versions.groupBy("order_id").agg(
-        F.min(version("order_date", "status", is_valid_order().alias("is_valid"))).alias("newest"),
-        F.min(F.when(F.col("status") == PENDING, first_pending)).alias("pending"),
-    )
-    status = F.col("newest.status")
-    return (
-        orders.where(F.col("newest.is_valid") & F.col("pending").isNotNull())
-        .join(never_broadcast(total_lines(book.items, ["order_id"])), "order_id", "left")
-        .select(
-            "order_id",
-            "pending.customer_id",
-            "pending.ingested_at",
-            "line_count",
-            "amount",
-            "newest.order_date",
-            F.when(status.isin(CANCELLED, COMPLETED), status == CANCELLED).alias("was_cancelled"),
-        )
-    )
-
-
-def predict_cancellation(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, test_from: date = TEST_FROM
-) -> DataFrame:
-    """Learn from orders settled with a date before ``test_from``, store the model, and score all.
-
-    With nothing to learn from, no model is stored and every probability is one half.
-    """
-    split = (
-        F.when(F.col("was_cancelled").isNull(), "open")
-        .when(F.col("order_date") < test_from, "train")
-        .otherwise("test")
-    )
-    orders = checkpoint(once_pending_orders(Book.read(spark, data_dir)).withColumn("split", split))
-    model = CancellationModel.learn(orders.where(F.col("split") == "train"))
-    if model is None:
-        scored = orders.withColumn("cancel_probability", F.lit(0.5))
-    else:
-        model.save(model_dir or scratch_folder(spark, "cancellation-model"))
-        scored = model.score(orders)
-    return scored.select("order_id", "split", "was_cancelled", "cancel_probability")
-
-
-def _features(excess_cancelled: Column, settled: Column) -> Column:
-    """The order's size and value, its customer's record, and the UTC hour at which it came in."""
-    hour = F.floor(F.pmod(F.unix_seconds("ingested_at"), 86_400) / 3_600)
-    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: hour.eqNullSafe(h).cast("double"))
-    measures = F.array(
-        F.log1p(or_zero("line_count")),
-        F.log1p(F.greatest("amount", F.lit(0))),
-        or_zero(excess_cancelled / (settled + SMOOTHING_ORDERS)),
-    )
-    return array_to_vector(F.concat(measures, hours)).alias("features")
+class\u0020CancellationModel:
+\u0020\u0020\u0020\u0020"""A\u0020logistic\u0020regression,\u0020with\u0020each\u0020customer's\u0020cancellations\u0020above\u0020those\u0020expected."""
+
+\u0020\u0020\u0020\u0020regression:\u0020LogisticRegressionModel
+\u0020\u0020\u0020\u0020customers:\u0020DataFrame
+
+\u0020\u0020\u0020\u0020@classmethod
+\u0020\u0020\u0020\u0020def\u0020learn(cls,\u0020settled:\u0020DataFrame)\u0020->\u0020"CancellationModel\u0020|\u0020None":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Learn\u0020from\u0020orders\u0020with\u0020a\u0020known\u0020``was_cancelled``;\u0020None\u0020unless\u0020both\u0020outcomes\u0020occur."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020labelled\u0020=\u0020settled.withColumn("label",\u0020F.col("was_cancelled").cast("double"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rate\u0020=\u0020labelled.agg(F.avg("label")).first()[0]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020rate\u0020in\u0020(None,\u00200,\u00201):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020None
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020excess\u0020=\u0020F.col("label")\u0020-\u0020rate
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020customers\u0020=\u0020labelled.groupBy("customer_id").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("settled"),\u0020F.sum(excess).alias("excess_cancelled")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020An\u0020order\u0020is\u0020left\u0020out\u0020of\u0020its\u0020own\u0020customer's\u0020record,\u0020or\u0020the\u0020record\u0020would\u0020give\u0020it\u0020away.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020features\u0020=\u0020_features(F.col("excess_cancelled")\u0020-\u0020excess,\u0020F.col("settled")\u0020-\u00201)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020examples\u0020=\u0020lookup(labelled,\u0020customers,\u0020["customer_id"],\u0020"left").select("label",\u0020features)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020cls(LogisticRegression(regParam=0.01,\u0020tol=1e-4).fit(examples),\u0020customers)
+
+\u0020\u0020\u0020\u0020@classmethod
+\u0020\u0020\u0020\u0020def\u0020load(cls,\u0020spark:\u0020SparkSession,\u0020path:\u0020str)\u0020->\u0020"CancellationModel":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""A\u0020model\u0020stored\u0020by\u0020``save``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020customers\u0020=\u0020PARQUET.read(spark,\u0020f"{path}/customers",\u0020_CUSTOMER_SCHEMA)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020cls(LogisticRegressionModel.load(f"{path}/regression"),\u0020customers)
+
+\u0020\u0020\u0020\u0020def\u0020save(self,\u0020path:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Store\u0020the\u0020model,\u0020replacing\u0020an\u0020earlier\u0020one."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.customers.sparkSession,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020self.regression.write().overwrite().save(f"{path}/regression"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020PARQUET.replace(self.customers,\u0020f"{path}/customers"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020def\u0020score(self,\u0020orders:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Add\u0020``cancel_probability``\u0020to\u0020rows\u0020of\u0020``once_pending_orders``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020features\u0020=\u0020_features(F.col("excess_cancelled"),\u0020F.col("settled"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020examples\u0020=\u0020lookup(orders,\u0020self.customers,\u0020["customer_id"],\u0020"left").select("*",\u0020features)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020probability\u0020=\u0020vector_to_array(F.col("probability"))[1].alias("cancel_probability")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.regression.transform(examples).select(*orders.columns,\u0020probability)
+
+
+def\u0020once_pending_orders(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020valid\u0020order\u0020that\u0020was\u0020ever\u0020pending,\u0020with\u0020what\u0020the\u0020model\u0020sees\u0020and\u0020how\u0020the\u0020order\u0020ended."""
+\u0020\u0020\u0020\u0020first_pending\u0020=\u0020F.struct(F.isnull("ingested_at"),\u0020"ingested_at",\u0020"line_id",\u0020"customer_id")
+\u0020\u0020\u0020\u0020orders\u0020=\u0020book.versions.groupBy("order_id").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min(version("order_date",\u0020"status",\u0020is_valid_order().alias("is_valid"))).alias("newest"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min(F.when(F.col("status")\u0020==\u0020PENDING,\u0020first_pending)).alias("pending"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020status\u0020=\u0020F.col("newest.status")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020orders.where(F.col("newest.is_valid")\u0020&\u0020F.col("pending").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(never_broadcast(total_lines(book.items,\u0020["order_id"])),\u0020"order_id",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"pending.customer_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"pending.ingested_at",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"line_count",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"amount",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"newest.order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(status.isin(CANCELLED,\u0020COMPLETED),\u0020status\u0020==\u0020CANCELLED).alias("was_cancelled"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020predict_cancellation(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020model_dir:\u0020str\u0020|\u0020None\u0020=\u0020None,\u0020test_from:\u0020date\u0020=\u0020TEST_FROM
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Learn\u0020from\u0020orders\u0020settled\u0020with\u0020a\u0020date\u0020before\u0020``test_from``,\u0020store\u0020the\u0020model,\u0020and\u0020score\u0020all.
+
+\u0020\u0020\u0020\u0020With\u0020nothing\u0020to\u0020learn\u0020from,\u0020no\u0020model\u0020is\u0020stored\u0020and\u0020every\u0020probability\u0020is\u0020one\u0020half.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020split\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("was_cancelled").isNull(),\u0020"open")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("order_date")\u0020<\u0020test_from,\u0020"train")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise("test")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020orders\u0020=\u0020checkpoint(once_pending_orders(Book.read(spark,\u0020data_dir)).withColumn("split",\u0020split))
+\u0020\u0020\u0020\u0020model\u0020=\u0020CancellationModel.learn(orders.where(F.col("split")\u0020==\u0020"train"))
+\u0020\u0020\u0020\u0020if\u0020model\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020scored\u0020=\u0020orders.withColumn("cancel_probability",\u0020F.lit(0.5))
+\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020model.save(model_dir\u0020or\u0020scratch_folder(spark,\u0020"cancellation-model"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020scored\u0020=\u0020model.score(orders)
+\u0020\u0020\u0020\u0020return\u0020scored.select("order_id",\u0020"split",\u0020"was_cancelled",\u0020"cancel_probability")
+
+
+def\u0020_features(excess_cancelled:\u0020Column,\u0020settled:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020order's\u0020size\u0020and\u0020value,\u0020its\u0020customer's\u0020record,\u0020and\u0020the\u0020UTC\u0020hour\u0020at\u0020which\u0020it\u0020came\u0020in."""
+\u0020\u0020\u0020\u0020hour\u0020=\u0020F.floor(F.pmod(F.unix_seconds("ingested_at"),\u002086_400)\u0020/\u00203_600)
+\u0020\u0020\u0020\u0020hours\u0020=\u0020F.transform(F.sequence(F.lit(0),\u0020F.lit(23)),\u0020lambda\u0020h:\u0020hour.eqNullSafe(h).cast("double"))
+\u0020\u0020\u0020\u0020measures\u0020=\u0020F.array(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.log1p(or_zero("line_count")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.log1p(F.greatest("amount",\u0020F.lit(0))),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(excess_cancelled\u0020/\u0020(settled\u0020+\u0020SMOOTHING_ORDERS)),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020array_to_vector(F.concat(measures,\u0020hours)).alias("features")

@@ -1,58 +1,58 @@
-"""Forecasting daily revenue as a weekday profile times a linear trend."""
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from daybook.functions.money import ratio
-from daybook.operators.days import fill_gaps, whole_series
-from daybook.plans.book import Book
-
-HELD_OUT_DAYS = 14
-BASELINE_DAYS = 28
-MEMORY_DAYS = 364
-# A day further than this many median deviations from the usual level doesn't shape the trend.
-OUTLIER_DEVIATIONS = 4
-
-
-def backtest_forecast(daily_revenue: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
-    """Forecast the last days from those before, beside the truth and a trailing-mean baseline.
-
-    The profile is each weekday's median revenue. The trend is a least-squares line through revenue
-    relative to the profile, without outliers such as sales events and missing files. There are no
-    rows unless the series also covers the baseline's days.
-    """
-    series = whole_series()
-    day, level = F.col("day"), F.col("level")
-    is_learning = day.between(1 - MEMORY_DAYS, 0)
-    known = F.when(is_learning, F.col("actual_revenue"))
-    same_weekday = Window.partitionBy(F.weekday("order_date"))
-    usual_level = F.when(
-        F.col("deviation") <= OUTLIER_DEVIATIONS * F.col("usual_deviation"), level
-    )
-    trend = F.regr_intercept(usual_level, day).over(series) + day * F.regr_slope(
-        usual_level, day
-    ).over(series)
-    recent = F.when(day.between(1 - BASELINE_DAYS, 0), F.col("total_revenue"))
-    return (
-        fill_gaps(daily_revenue, "order_date")
-        .withColumn("actual_revenue", F.col("total_revenue").cast("double"))
-        .withColumn("day", F.date_diff("order_date", F.max("order_date").over(series)) + held_out_days)
-        .withColumn("profile", F.median(known).over(same_weekday))
-        .withColumn("level", ratio(known, F.col("profile")))
-        .withColumn("deviation", F.abs(level - F.median(level).over(series)))
-        .withColumn("usual_deviation", F.median("deviation").over(series))
-        .select(
-            "order_date",
-            "actual_revenue",
-            (F.sum(recent).over(series).cast("double") / BASELINE_DAYS).alias("baseline_revenue"),
-            (F.col("profile") * F.coalesce(trend, F.lit(1))).alias("forecast_revenue"),
-            ((day > 0) & (F.count(recent).over(series) == BASELINE_DAYS)).alias("is_forecast"),
-        )
-        .where("is_forecast")
-        .drop("is_forecast")
-    )
-
-
-def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the last 14 days of revenue can be forecast from the days before them."""
-    return backtest_forecast(Book.read(spark, data_dir).daily_revenue)
+"""Forecasting\u0020daily\u0020revenue\u0020as\u0020a\u0020weekday\u0020profile\u0020times\u0020a\u0020linear\u0020trend."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020ratio
+from\u0020daybook.operators.days\u0020import\u0020fill_gaps,\u0020whole_series
+from\u0020daybook.plans.book\u0020import\u0020Book
+
+HELD_OUT_DAYS\u0020=\u002014
+BASELINE_DAYS\u0020=\u002028
+MEMORY_DAYS\u0020=\u0020364
+#\u0020A\u0020day\u0020further\u0020than\u0020this\u0020many\u0020median\u0020deviations\u0020from\u0020the\u0020usual\u0020level\u0020doesn't\u0020shape\u0020the\u0020trend.
+OUTLIER_DEVIATIONS\u0020=\u00204
+
+
+def\u0020backtest_forecast(daily_revenue:\u0020DataFrame,\u0020held_out_days:\u0020int\u0020=\u0020HELD_OUT_DAYS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Forecast\u0020the\u0020last\u0020days\u0020from\u0020those\u0020before,\u0020beside\u0020the\u0020truth\u0020and\u0020a\u0020trailing-mean\u0020baseline.
+
+\u0020\u0020\u0020\u0020The\u0020profile\u0020is\u0020each\u0020weekday's\u0020median\u0020revenue.\u0020The\u0020trend\u0020is\u0020a\u0020least-squares\u0020line\u0020through\u0020revenue
+\u0020\u0020\u0020\u0020relative\u0020to\u0020the\u0020profile,\u0020without\u0020outliers\u0020such\u0020as\u0020sales\u0020events\u0020and\u0020missing\u0020files.\u0020There\u0020are\u0020no
+\u0020\u0020\u0020\u0020rows\u0020unless\u0020the\u0020series\u0020also\u0020covers\u0020the\u0020baseline's\u0020days.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020series\u0020=\u0020whole_series()
+\u0020\u0020\u0020\u0020day,\u0020level\u0020=\u0020F.col("day"),\u0020F.col("level")
+\u0020\u0020\u0020\u0020is_learning\u0020=\u0020day.between(1\u0020-\u0020MEMORY_DAYS,\u00200)
+\u0020\u0020\u0020\u0020known\u0020=\u0020F.when(is_learning,\u0020F.col("actual_revenue"))
+\u0020\u0020\u0020\u0020same_weekday\u0020=\u0020Window.partitionBy(F.weekday("order_date"))
+\u0020\u0020\u0020\u0020usual_level\u0020=\u0020F.when(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("deviation")\u0020<=\u0020OUTLIER_DEVIATIONS\u0020*\u0020F.col("usual_deviation"),\u0020level
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020trend\u0020=\u0020F.regr_intercept(usual_level,\u0020day).over(series)\u0020+\u0020day\u0020*\u0020F.regr_slope(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020usual_level,\u0020day
+\u0020\u0020\u0020\u0020).over(series)
+\u0020\u0020\u0020\u0020recent\u0020=\u0020F.when(day.between(1\u0020-\u0020BASELINE_DAYS,\u00200),\u0020F.col("total_revenue"))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020fill_gaps(daily_revenue,\u0020"order_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("actual_revenue",\u0020F.col("total_revenue").cast("double"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("day",\u0020F.date_diff("order_date",\u0020F.max("order_date").over(series))\u0020+\u0020held_out_days)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("profile",\u0020F.median(known).over(same_weekday))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("level",\u0020ratio(known,\u0020F.col("profile")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("deviation",\u0020F.abs(level\u0020-\u0020F.median(level).over(series)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("usual_deviation",\u0020F.median("deviation").over(series))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"actual_revenue",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.sum(recent).over(series).cast("double")\u0020/\u0020BASELINE_DAYS).alias("baseline_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("profile")\u0020*\u0020F.coalesce(trend,\u0020F.lit(1))).alias("forecast_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020((day\u0020>\u00200)\u0020&\u0020(F.count(recent).over(series)\u0020==\u0020BASELINE_DAYS)).alias("is_forecast"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where("is_forecast")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.drop("is_forecast")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020forecast_daily_revenue(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020well\u0020the\u0020last\u002014\u0020days\u0020of\u0020revenue\u0020can\u0020be\u0020forecast\u0020from\u0020the\u0020days\u0020before\u0020them."""
+\u0020\u0020\u0020\u0020return\u0020backtest_forecast(Book.read(spark,\u0020data_dir).daily_revenue)

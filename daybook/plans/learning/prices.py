@@ -1,54 +1,54 @@
-"""Estimating what the items that were rejected for their price are worth."""
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from daybook.operators.validation import INVALID_UNIT_PRICE, REASON, tag_item_values
-from daybook.plans.book import Book
-from daybook.session import checkpoint
-
-# With fewer prices than this, one discount or typo could set a day's median.
-ENOUGH_PRICES = 5
-NEARBY_DAYS = 7
-_MEDIAN_ACCURACY = 1_000
-
-
-def estimate_prices(items: DataFrame) -> DataFrame:
-    """The likely price and amount of each product's badly priced items on each run date.
-
-    Prices change over time and some are far off, so the estimate is a median of the most specific
-    evidence there is: the product's good prices on that day, on nearby days or on any day, and
-    failing that those of all products.
-    """
-    reason = F.col(REASON)
-    good_price = F.when(reason.isNull(), F.col("unit_price").cast("double"))
-    rejected_units = F.when(reason == INVALID_UNIT_PRICE, F.col("quantity"))
-    days = checkpoint(
-        tag_item_values(items.where(F.col("product_id").isNotNull()))
-        .groupBy("product_id", "run_date")
-        .agg(
-            F.count(good_price).alias("prices"),
-            F.percentile_approx(good_price, 0.5, _MEDIAN_ACCURACY).alias("price"),
-            F.count(rejected_units).alias("item_count"),
-            F.sum(rejected_units).cast("double").alias("units"),
-        )
-    )
-    product = Window.partitionBy("product_id")
-    nearby = product.orderBy(F.unix_date("run_date")).rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
-    median = F.percentile("price", 0.5, F.col("prices"))
-    estimate = F.coalesce(
-        F.when(F.col("prices") >= ENOUGH_PRICES, F.col("price")),
-        F.when(F.sum("prices").over(nearby) >= ENOUGH_PRICES, median.over(nearby)),
-        median.over(product),
-        days.agg(F.percentile_approx("price", 0.5, _MEDIAN_ACCURACY)).scalar(),
-    )
-    return (
-        days.select("product_id", "run_date", "item_count", "units", estimate.alias("estimated_price"))
-        .where(F.col("item_count") > 0)
-        .withColumn("estimated_amount", F.col("units") * F.col("estimated_price"))
-    )
-
-
-def estimate_rejected_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value that sits in the quarantine for want of a usable price."""
-    return estimate_prices(Book.read(spark, data_dir).items)
+"""Estimating\u0020what\u0020the\u0020items\u0020that\u0020were\u0020rejected\u0020for\u0020their\u0020price\u0020are\u0020worth."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.operators.validation\u0020import\u0020INVALID_UNIT_PRICE,\u0020REASON,\u0020tag_item_values
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020checkpoint
+
+#\u0020With\u0020fewer\u0020prices\u0020than\u0020this,\u0020one\u0020discount\u0020or\u0020typo\u0020could\u0020set\u0020a\u0020day's\u0020median.
+ENOUGH_PRICES\u0020=\u00205
+NEARBY_DAYS\u0020=\u00207
+_MEDIAN_ACCURACY\u0020=\u00201_000
+
+
+def\u0020estimate_prices(items:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020likely\u0020price\u0020and\u0020amount\u0020of\u0020each\u0020product's\u0020badly\u0020priced\u0020items\u0020on\u0020each\u0020run\u0020date.
+
+\u0020\u0020\u0020\u0020Prices\u0020change\u0020over\u0020time\u0020and\u0020some\u0020are\u0020far\u0020off,\u0020so\u0020the\u0020estimate\u0020is\u0020a\u0020median\u0020of\u0020the\u0020most\u0020specific
+\u0020\u0020\u0020\u0020evidence\u0020there\u0020is:\u0020the\u0020product's\u0020good\u0020prices\u0020on\u0020that\u0020day,\u0020on\u0020nearby\u0020days\u0020or\u0020on\u0020any\u0020day,\u0020and
+\u0020\u0020\u0020\u0020failing\u0020that\u0020those\u0020of\u0020all\u0020products.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020reason\u0020=\u0020F.col(REASON)
+\u0020\u0020\u0020\u0020good_price\u0020=\u0020F.when(reason.isNull(),\u0020F.col("unit_price").cast("double"))
+\u0020\u0020\u0020\u0020rejected_units\u0020=\u0020F.when(reason\u0020==\u0020INVALID_UNIT_PRICE,\u0020F.col("quantity"))
+\u0020\u0020\u0020\u0020days\u0020=\u0020checkpoint(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tag_item_values(items.where(F.col("product_id").isNotNull()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("product_id",\u0020"run_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count(good_price).alias("prices"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.percentile_approx(good_price,\u00200.5,\u0020_MEDIAN_ACCURACY).alias("price"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count(rejected_units).alias("item_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(rejected_units).cast("double").alias("units"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020product\u0020=\u0020Window.partitionBy("product_id")
+\u0020\u0020\u0020\u0020nearby\u0020=\u0020product.orderBy(F.unix_date("run_date")).rangeBetween(-NEARBY_DAYS,\u0020NEARBY_DAYS)
+\u0020\u0020\u0020\u0020median\u0020=\u0020F.percentile("price",\u00200.5,\u0020F.col("prices"))
+\u0020\u0020\u0020\u0020estimate\u0020=\u0020F.coalesce(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("prices")\u0020>=\u0020ENOUGH_PRICES,\u0020F.col("price")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.sum("prices").over(nearby)\u0020>=\u0020ENOUGH_PRICES,\u0020median.over(nearby)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020median.over(product),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020days.agg(F.percentile_approx("price",\u00200.5,\u0020_MEDIAN_ACCURACY)).scalar(),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020days.select("product_id",\u0020"run_date",\u0020"item_count",\u0020"units",\u0020estimate.alias("estimated_price"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("item_count")\u0020>\u00200)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("estimated_amount",\u0020F.col("units")\u0020*\u0020F.col("estimated_price"))
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020estimate_rejected_prices(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020value\u0020that\u0020sits\u0020in\u0020the\u0020quarantine\u0020for\u0020want\u0020of\u0020a\u0020usable\u0020price."""
+\u0020\u0020\u0020\u0020return\u0020estimate_prices(Book.read(spark,\u0020data_dir).items)

@@ -1,88 +1,88 @@
-"""Recommending products that a customer hasn't bought yet.
+"""Recommending\u0020products\u0020that\u0020a\u0020customer\u0020hasn't\u0020bought\u0020yet.
 
-Customers with the same favourite product form a group, and each is offered what most others in the
-group have bought, and after that the overall best sellers. The work is linear in the purchases:
-unlike matrix factorization or item-to-item similarity, it never pairs customers with all products
-or products with each other.
+Customers\u0020with\u0020the\u0020same\u0020favourite\u0020product\u0020form\u0020a\u0020group,\u0020and\u0020each\u0020is\u0020offered\u0020what\u0020most\u0020others\u0020in\u0020the
+group\u0020have\u0020bought,\u0020and\u0020after\u0020that\u0020the\u0020overall\u0020best\u0020sellers.\u0020The\u0020work\u0020is\u0020linear\u0020in\u0020the\u0020purchases:
+unlike\u0020matrix\u0020factorization\u0020or\u0020item-to-item\u0020similarity,\u0020it\u0020never\u0020pairs\u0020customers\u0020with\u0020all\u0020products
+or\u0020products\u0020with\u0020each\u0020other.
 """
 
-from datetime import date
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.operators.ordered import walk_in_slices
-from daybook.operators.skew import find_hot_keys, lookup
-from daybook.plans.book import Book
-from daybook.session import checkpoint
+from\u0020daybook.operators.ordered\u0020import\u0020walk_in_slices
+from\u0020daybook.operators.skew\u0020import\u0020find_hot_keys,\u0020lookup
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020checkpoint
 
-HELD_OUT_FROM = date(2025, 3, 1)
+HELD_OUT_FROM\u0020=\u0020date(2025,\u00203,\u00201)
 
-# The group that stands for all customers. No cleaned product id is empty.
-_EVERYONE = ""
-_PAGE_SIZE = 16
+#\u0020The\u0020group\u0020that\u0020stands\u0020for\u0020all\u0020customers.\u0020No\u0020cleaned\u0020product\u0020id\u0020is\u0020empty.
+_EVERYONE\u0020=\u0020""
+_PAGE_SIZE\u0020=\u002016
 
 
-def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
-    """Rank ``count`` new products per customer, from one row per order, customer and product.
+def\u0020recommend(purchases:\u0020DataFrame,\u0020count:\u0020int\u0020=\u00205)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Rank\u0020``count``\u0020new\u0020products\u0020per\u0020customer,\u0020from\u0020one\u0020row\u0020per\u0020order,\u0020customer\u0020and\u0020product.
 
-    The ``score`` is the number of buyers in the customer's group, and 0 for a mere best seller.
-    """
-    owned = checkpoint(purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders")))
-    popularity = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    rated = lookup(owned, popularity, ["product_id"])
-    customers = checkpoint(
-        rated.groupBy("customer_id").agg(
-            F.max(F.struct("orders", "buyers", "product_id"))["product_id"].alias("group"),
-            F.count("*").alias("owned"),
-        )
-    )
-    in_groups = (
-        lookup(rated, customers, ["customer_id"], hot=find_hot_keys(owned, ["customer_id"]))
-        .groupBy("group", "product_id", "buyers")
-        .agg(F.count("*").cast("double").alias("score"))
-    )
-    overall = popularity.withColumns({"group": F.lit(_EVERYONE), "score": F.lit(0.0)})
-    best_first = [F.desc("score"), F.desc("buyers"), "product_id"]
-    rankings = walk_in_slices(in_groups.unionByName(overall), ["group"], best_first)
+\u0020\u0020\u0020\u0020The\u0020``score``\u0020is\u0020the\u0020number\u0020of\u0020buyers\u0020in\u0020the\u0020customer's\u0020group,\u0020and\u00200\u0020for\u0020a\u0020mere\u0020best\u0020seller.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020owned\u0020=\u0020checkpoint(purchases.groupBy("customer_id",\u0020"product_id").agg(F.count("*").alias("orders")))
+\u0020\u0020\u0020\u0020popularity\u0020=\u0020owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+\u0020\u0020\u0020\u0020rated\u0020=\u0020lookup(owned,\u0020popularity,\u0020["product_id"])
+\u0020\u0020\u0020\u0020customers\u0020=\u0020checkpoint(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rated.groupBy("customer_id").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.struct("orders",\u0020"buyers",\u0020"product_id"))["product_id"].alias("group"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("owned"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020in_groups\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lookup(rated,\u0020customers,\u0020["customer_id"],\u0020hot=find_hot_keys(owned,\u0020["customer_id"]))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("group",\u0020"product_id",\u0020"buyers")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").cast("double").alias("score"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020overall\u0020=\u0020popularity.withColumns({"group":\u0020F.lit(_EVERYONE),\u0020"score":\u0020F.lit(0.0)})
+\u0020\u0020\u0020\u0020best_first\u0020=\u0020[F.desc("score"),\u0020F.desc("buyers"),\u0020"product_id"]
+\u0020\u0020\u0020\u0020rankings\u0020=\u0020walk_in_slices(in_groups.unionByName(overall),\u0020["group"],\u0020best_first)
 
-    product_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(*best_first))
-    return (
-        _candidates(customers, rankings, count)
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.max("buyers").alias("buyers"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-        .select("customer_id", product_rank.alias("product_rank"), "product_id", "score")
-        .where(F.col("product_rank") <= count)
-    )
+\u0020\u0020\u0020\u0020product_rank\u0020=\u0020F.row_number().over(Window.partitionBy("customer_id").orderBy(*best_first))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_candidates(customers,\u0020rankings,\u0020count)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("customer_id",\u0020"product_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.max("score").alias("score"),\u0020F.max("buyers").alias("buyers"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(owned,\u0020["customer_id",\u0020"product_id"],\u0020"left_anti")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("customer_id",\u0020product_rank.alias("product_rank"),\u0020"product_id",\u0020"score")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("product_rank")\u0020<=\u0020count)
+\u0020\u0020\u0020\u0020)
 
 
-def recommend_products(
-    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
-) -> DataFrame:
-    """Five products for each customer, learned from the purchases before ``held_out_from``."""
-    purchases = Book.read(spark, data_dir).order_products.where(
-        F.col("product_id").isNotNull()
-        & (F.col("largest_quantity") > 0)
-        & (F.col("order_date") < held_out_from)
-    )
-    return recommend(purchases)
+def\u0020recommend_products(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020held_out_from:\u0020date\u0020=\u0020HELD_OUT_FROM
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Five\u0020products\u0020for\u0020each\u0020customer,\u0020learned\u0020from\u0020the\u0020purchases\u0020before\u0020``held_out_from``."""
+\u0020\u0020\u0020\u0020purchases\u0020=\u0020Book.read(spark,\u0020data_dir).order_products.where(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("product_id").isNotNull()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020&\u0020(F.col("largest_quantity")\u0020>\u00200)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020&\u0020(F.col("order_date")\u0020<\u0020held_out_from)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020recommend(purchases)
 
 
-def _candidates(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """The top of both of a customer's rankings, deep enough to hold ``count`` new products.
+def\u0020_candidates(customers:\u0020DataFrame,\u0020rankings:\u0020DataFrame,\u0020count:\u0020int)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020top\u0020of\u0020both\u0020of\u0020a\u0020customer's\u0020rankings,\u0020deep\u0020enough\u0020to\u0020hold\u0020``count``\u0020new\u0020products.
 
-    Rankings are joined a page at a time, so most customers need one row for each.
-    """
-    depth = F.col("owned") + count
-    pages = rankings.groupBy("group", F.ceil(F.col("position") / _PAGE_SIZE).alias("page")).agg(
-        F.collect_list(F.struct("position", "product_id", "score", "buyers")).alias("entries")
-    )
-    wanted = customers.withColumn("group", F.explode(F.array("group", F.lit(_EVERYONE)))).withColumn(
-        "page", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE)))
-    )
-    return (
-        lookup(wanted, pages, ["group", "page"])
-        .select("customer_id", "owned", F.inline("entries"))
-        .where(F.col("position") <= depth)
-    )
+\u0020\u0020\u0020\u0020Rankings\u0020are\u0020joined\u0020a\u0020page\u0020at\u0020a\u0020time,\u0020so\u0020most\u0020customers\u0020need\u0020one\u0020row\u0020for\u0020each.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020depth\u0020=\u0020F.col("owned")\u0020+\u0020count
+\u0020\u0020\u0020\u0020pages\u0020=\u0020rankings.groupBy("group",\u0020F.ceil(F.col("position")\u0020/\u0020_PAGE_SIZE).alias("page")).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.collect_list(F.struct("position",\u0020"product_id",\u0020"score",\u0020"buyers")).alias("entries")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020wanted\u0020=\u0020customers.withColumn("group",\u0020F.explode(F.array("group",\u0020F.lit(_EVERYONE)))).withColumn(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"page",\u0020F.explode(F.sequence(F.lit(1),\u0020F.ceil(depth\u0020/\u0020_PAGE_SIZE)))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lookup(wanted,\u0020pages,\u0020["group",\u0020"page"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("customer_id",\u0020"owned",\u0020F.inline("entries"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("position")\u0020<=\u0020depth)
+\u0020\u0020\u0020\u0020)

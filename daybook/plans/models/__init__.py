@@ -1,5 +1,5 @@
-"""The warehouse models: staging relations, the revenue mart and their audits.
+"""The\u0020warehouse\u0020models:\u0020staging\u0020relations,\u0020the\u0020revenue\u0020mart\u0020and\u0020their\u0020audits.
 
-They follow SQL conventions rather than the daily job's rules. Only plain spaces are trimmed, tokens
-such as ``NA`` stay text, numbers have two places, casts have no fallback and nothing is quarantined.
+They\u0020follow\u0020SQL\u0020conventions\u0020rather\u0020than\u0020the\u0020daily\u0020job's\u0020rules.\u0020Only\u0020plain\u0020spaces\u0020are\u0020trimmed,\u0020tokens
+such\u0020as\u0020``NA``\u0020stay\u0020text,\u0020numbers\u0020have\u0020two\u0020places,\u0020casts\u0020have\u0020no\u0020fallback\u0020and\u0020nothing\u0020is\u0020quarantined.
 """

@@ -1,65 +1,65 @@
-"""Audits of the staging models. Each is independent of the others, and no finding fails a job."""
+"""Audits\u0020of\u0020the\u0020staging\u0020models.\u0020Each\u0020is\u0020independent\u0020of\u0020the\u0020others,\u0020and\u0020no\u0020finding\u0020fails\u0020a\u0020job."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.money import or_zero
-from daybook.operators.validation import first_failure, item_value_rules, order_rules
-from daybook.plans.models.staging import stg_order_items, stg_orders, with_keys
-from daybook.sources.tables import RAW_ORDERS
+from\u0020daybook.functions.money\u0020import\u0020or_zero
+from\u0020daybook.operators.validation\u0020import\u0020first_failure,\u0020item_value_rules,\u0020order_rules
+from\u0020daybook.plans.models.staging\u0020import\u0020stg_order_items,\u0020stg_orders,\u0020with_keys
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ORDERS
 
 
-def audit(staged_orders: DataFrame, staged_items: DataFrame) -> DataFrame:
-    """All four audits as one row, from one pass over each relation."""
-    orders = staged_orders.groupBy("order_id").agg(F.count("*").alias("copies"), _null_violations())
-    items = staged_items.groupBy("order_id").agg(F.count("*").alias("items"), _invalid_items())
-    unmatched = F.when(F.col("copies").isNull(), F.col("items"))
-    return orders.join(items, "order_id", "full").agg(
-        or_zero(F.sum("orders_null_violations")).alias("orders_null_violations"),
-        F.count_if(F.col("copies") > 1).alias("duplicate_order_keys"),
-        or_zero(F.sum("invalid_items")).alias("invalid_items"),
-        or_zero(F.sum(unmatched)).alias("orphan_items"),
-    )
+def\u0020audit(staged_orders:\u0020DataFrame,\u0020staged_items:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020four\u0020audits\u0020as\u0020one\u0020row,\u0020from\u0020one\u0020pass\u0020over\u0020each\u0020relation."""
+\u0020\u0020\u0020\u0020orders\u0020=\u0020staged_orders.groupBy("order_id").agg(F.count("*").alias("copies"),\u0020_null_violations())
+\u0020\u0020\u0020\u0020items\u0020=\u0020staged_items.groupBy("order_id").agg(F.count("*").alias("items"),\u0020_invalid_items())
+\u0020\u0020\u0020\u0020unmatched\u0020=\u0020F.when(F.col("copies").isNull(),\u0020F.col("items"))
+\u0020\u0020\u0020\u0020return\u0020orders.join(items,\u0020"order_id",\u0020"full").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.sum("orders_null_violations")).alias("orders_null_violations"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(F.col("copies")\u0020>\u00201).alias("duplicate_order_keys"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.sum("invalid_items")).alias("invalid_items"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.sum(unmatched)).alias("orphan_items"),
+\u0020\u0020\u0020\u0020)
 
 
-def staging_audits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count staged orders with null fields or repeated keys, and invalid or orphan staged items."""
-    return audit(stg_orders(spark, data_dir), stg_order_items(spark, data_dir))
+def\u0020staging_audits(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Count\u0020staged\u0020orders\u0020with\u0020null\u0020fields\u0020or\u0020repeated\u0020keys,\u0020and\u0020invalid\u0020or\u0020orphan\u0020staged\u0020items."""
+\u0020\u0020\u0020\u0020return\u0020audit(stg_orders(spark,\u0020data_dir),\u0020stg_order_items(spark,\u0020data_dir))
 
 
-def check_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the staged orders that lack a required field."""
-    return stg_orders(spark, data_dir).agg(_null_violations())
+def\u0020check_null_violations(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Count\u0020the\u0020staged\u0020orders\u0020that\u0020lack\u0020a\u0020required\u0020field."""
+\u0020\u0020\u0020\u0020return\u0020stg_orders(spark,\u0020data_dir).agg(_null_violations())
 
 
-def check_invalid_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the staged items without a quantity or a positive price."""
-    return stg_order_items(spark, data_dir).agg(_invalid_items())
+def\u0020check_invalid_items(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Count\u0020the\u0020staged\u0020items\u0020without\u0020a\u0020quantity\u0020or\u0020a\u0020positive\u0020price."""
+\u0020\u0020\u0020\u0020return\u0020stg_order_items(spark,\u0020data_dir).agg(_invalid_items())
 
 
-def check_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the staged items that match no staged order. An invalid order is a match here."""
-    return staging_audits(spark, data_dir).select("orphan_items")
+def\u0020check_orphan_items(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Count\u0020the\u0020staged\u0020items\u0020that\u0020match\u0020no\u0020staged\u0020order.\u0020An\u0020invalid\u0020order\u0020is\u0020a\u0020match\u0020here."""
+\u0020\u0020\u0020\u0020return\u0020staging_audits(spark,\u0020data_dir).select("orphan_items")
 
 
-def repeated_keys(raw_orders: DataFrame) -> DataFrame:
-    """The keys, trimmed as in staging, that occur in several rows, with their rows and batches."""
-    return (
-        with_keys(raw_orders)
-        .groupBy(F.trim("order_id").alias("order_id"))
-        .agg(F.count("*").alias("cnt"), F.count_distinct("run_date").alias("batch_count"))
-        .where(F.col("cnt") > 1)
-    )
+def\u0020repeated_keys(raw_orders:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020keys,\u0020trimmed\u0020as\u0020in\u0020staging,\u0020that\u0020occur\u0020in\u0020several\u0020rows,\u0020with\u0020their\u0020rows\u0020and\u0020batches."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_keys(raw_orders)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(F.trim("order_id").alias("order_id"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("cnt"),\u0020F.count_distinct("run_date").alias("batch_count"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("cnt")\u0020>\u00201)
+\u0020\u0020\u0020\u0020)
 
 
-def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order ids that were delivered more than once, before any deduplication."""
-    return repeated_keys(RAW_ORDERS.read(spark, data_dir))
+def\u0020check_duplicate_keys(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020order\u0020ids\u0020that\u0020were\u0020delivered\u0020more\u0020than\u0020once,\u0020before\u0020any\u0020deduplication."""
+\u0020\u0020\u0020\u0020return\u0020repeated_keys(RAW_ORDERS.read(spark,\u0020data_dir))
 
 
-def _null_violations() -> Column:
-    return F.count(first_failure(order_rules())).alias("orders_null_violations")
+def\u0020_null_violations()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.count(first_failure(order_rules())).alias("orders_null_violations")
 
 
-def _invalid_items() -> Column:
-    return F.count(first_failure(item_value_rules())).alias("invalid_items")
+def\u0020_invalid_items()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.count(first_failure(item_value_rules())).alias("invalid_items")

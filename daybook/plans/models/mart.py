@@ -1,98 +1,98 @@
-"""The daily revenue mart, and where it disagrees with the daily job."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.functions.money import add_amounts, as_double
-from daybook.operators.revenue import completed, daily_totals, order_totals, priced_lines
-from daybook.operators.skew import find_hot_keys, lookup, never_broadcast
-from daybook.operators.validation import tag_orders, valid_rows
-from daybook.plans.book import Book
-from daybook.plans.models.staging import (
-    ITEM_COLUMNS,
-    publish_view,
-    stage_items,
-    stage_orders,
-    stg_order_items,
-    stg_orders,
+"""The\u0020daily\u0020revenue\u0020mart,\u0020and\u0020where\u0020it\u0020disagrees\u0020with\u0020the\u0020daily\u0020job."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020add_amounts,\u0020as_double
+from\u0020daybook.operators.revenue\u0020import\u0020completed,\u0020daily_totals,\u0020order_totals,\u0020priced_lines
+from\u0020daybook.operators.skew\u0020import\u0020find_hot_keys,\u0020lookup,\u0020never_broadcast
+from\u0020daybook.operators.validation\u0020import\u0020tag_orders,\u0020valid_rows
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.plans.models.staging\u0020import\u0020(
+\u0020\u0020\u0020\u0020ITEM_COLUMNS,
+\u0020\u0020\u0020\u0020publish_view,
+\u0020\u0020\u0020\u0020stage_items,
+\u0020\u0020\u0020\u0020stage_orders,
+\u0020\u0020\u0020\u0020stg_order_items,
+\u0020\u0020\u0020\u0020stg_orders,
 )
 
 
-def mart_orders(staged_orders: DataFrame, staged_items: DataFrame) -> DataFrame:
-    """The exact total of each order that the mart counts."""
-    return order_totals(valid_rows(tag_orders(staged_orders)), staged_items)
+def\u0020mart_orders(staged_orders:\u0020DataFrame,\u0020staged_items:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020exact\u0020total\u0020of\u0020each\u0020order\u0020that\u0020the\u0020mart\u0020counts."""
+\u0020\u0020\u0020\u0020return\u0020order_totals(valid_rows(tag_orders(staged_orders)),\u0020staged_items)
 
 
-def mart_daily_revenue(spark: SparkSession, data_dir: str, repair: bool = True) -> DataFrame:
-    """Publish both staging relations and then ``mart_daily_revenue``, which is never rounded."""
-    orders = stg_orders(spark, data_dir, repair)
-    items = stg_order_items(spark, data_dir, repair)
-    days = daily_totals(mart_orders(orders, items)).orderBy("order_date")
-    return publish_view(days, "mart_daily_revenue")
+def\u0020mart_daily_revenue(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020repair:\u0020bool\u0020=\u0020True)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020both\u0020staging\u0020relations\u0020and\u0020then\u0020``mart_daily_revenue``,\u0020which\u0020is\u0020never\u0020rounded."""
+\u0020\u0020\u0020\u0020orders\u0020=\u0020stg_orders(spark,\u0020data_dir,\u0020repair)
+\u0020\u0020\u0020\u0020items\u0020=\u0020stg_order_items(spark,\u0020data_dir,\u0020repair)
+\u0020\u0020\u0020\u0020days\u0020=\u0020daily_totals(mart_orders(orders,\u0020items)).orderBy("order_date")
+\u0020\u0020\u0020\u0020return\u0020publish_view(days,\u0020"mart_daily_revenue")
 
 
-def filter_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged orders with all four required fields. Here an empty string is a value."""
-    return valid_rows(tag_orders(stg_orders(spark, data_dir)))
+def\u0020filter_valid_orders(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020staged\u0020orders\u0020with\u0020all\u0020four\u0020required\u0020fields.\u0020Here\u0020an\u0020empty\u0020string\u0020is\u0020a\u0020value."""
+\u0020\u0020\u0020\u0020return\u0020valid_rows(tag_orders(stg_orders(spark,\u0020data_dir)))
 
 
-def filter_valid_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged items with a quantity and a price of at least a cent."""
-    return priced_lines(stg_order_items(spark, data_dir)).drop("amount")
+def\u0020filter_valid_items(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020staged\u0020items\u0020with\u0020a\u0020quantity\u0020and\u0020a\u0020price\u0020of\u0020at\u0020least\u0020a\u0020cent."""
+\u0020\u0020\u0020\u0020return\u0020priced_lines(stg_order_items(spark,\u0020data_dir)).drop("amount")
 
 
-def semi_join_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged items with good values that belong to a valid staged order of any status."""
-    orders = filter_valid_orders(spark, data_dir).select("order_id")
-    return _join_valid_items(spark, data_dir, orders, "left_semi").select(*ITEM_COLUMNS)
+def\u0020semi_join_items(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020staged\u0020items\u0020with\u0020good\u0020values\u0020that\u0020belong\u0020to\u0020a\u0020valid\u0020staged\u0020order\u0020of\u0020any\u0020status."""
+\u0020\u0020\u0020\u0020orders\u0020=\u0020filter_valid_orders(spark,\u0020data_dir).select("order_id")
+\u0020\u0020\u0020\u0020return\u0020_join_valid_items(spark,\u0020data_dir,\u0020orders,\u0020"left_semi").select(*ITEM_COLUMNS)
 
 
-def join_items_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that the mart adds up, each with its completed order's date."""
-    orders = completed(filter_valid_orders(spark, data_dir)).select("order_id", "order_date")
-    lines = _join_valid_items(spark, data_dir, orders, "inner")
-    return lines.select("order_date", "order_id", "item_id", "amount")
+def\u0020join_items_orders(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020lines\u0020that\u0020the\u0020mart\u0020adds\u0020up,\u0020each\u0020with\u0020its\u0020completed\u0020order's\u0020date."""
+\u0020\u0020\u0020\u0020orders\u0020=\u0020completed(filter_valid_orders(spark,\u0020data_dir)).select("order_id",\u0020"order_date")
+\u0020\u0020\u0020\u0020lines\u0020=\u0020_join_valid_items(spark,\u0020data_dir,\u0020orders,\u0020"inner")
+\u0020\u0020\u0020\u0020return\u0020lines.select("order_date",\u0020"order_id",\u0020"item_id",\u0020"amount")
 
 
-def reconcile(batch: DataFrame, mart: DataFrame) -> DataFrame:
-    """The orders whose date or exact total differs between two tables of order totals."""
+def\u0020reconcile(batch:\u0020DataFrame,\u0020mart:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020orders\u0020whose\u0020date\u0020or\u0020exact\u0020total\u0020differs\u0020between\u0020two\u0020tables\u0020of\u0020order\u0020totals."""
 
-    def side(totals: DataFrame, name: str) -> DataFrame:
-        return totals.select(
-            "order_id",
-            F.col("order_date").alias(f"{name}_date"),
-            F.col("order_total").alias(f"{name}_total"),
-        )
+\u0020\u0020\u0020\u0020def\u0020side(totals:\u0020DataFrame,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020totals.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("order_date").alias(f"{name}_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("order_total").alias(f"{name}_total"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
 
-    kind = (
-        F.when(F.col("mart_date").isNull(), "batch_only")
-        .when(F.col("batch_date").isNull(), "mart_only")
-        .when(F.col("batch_date") != F.col("mart_date"), "date_differs")
-        .when(F.col("gap") != 0, "total_differs")
-    )
-    return (
-        side(batch, "batch")
-        .join(side(mart, "mart"), "order_id", "full")
-        .withColumn("gap", add_amounts(F.col("batch_total"), -F.col("mart_total")))
-        .select(
-            "order_id",
-            kind.alias("difference_kind"),
-            "batch_date",
-            "mart_date",
-            *map(as_double, ("batch_total", "mart_total", "gap")),
-        )
-        .where(F.col("difference_kind").isNotNull())
-    )
+\u0020\u0020\u0020\u0020kind\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("mart_date").isNull(),\u0020"batch_only")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("batch_date").isNull(),\u0020"mart_only")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("batch_date")\u0020!=\u0020F.col("mart_date"),\u0020"date_differs")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("gap")\u0020!=\u00200,\u0020"total_differs")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020side(batch,\u0020"batch")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(side(mart,\u0020"mart"),\u0020"order_id",\u0020"full")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("gap",\u0020add_amounts(F.col("batch_total"),\u0020-F.col("mart_total")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020kind.alias("difference_kind"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"batch_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"mart_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*map(as_double,\u0020("batch_total",\u0020"mart_total",\u0020"gap")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("difference_kind").isNotNull())
+\u0020\u0020\u0020\u0020)
 
 
-def reconcile_batch_and_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders on which the daily job and the mart disagree, as their rules differ on dirt."""
-    book = Book.read(spark, data_dir)
-    mart = mart_orders(stage_orders(book.raw_orders), stage_items(book.raw_items))
-    return reconcile(book.order_revenue, mart)
+def\u0020reconcile_batch_and_mart(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020orders\u0020on\u0020which\u0020the\u0020daily\u0020job\u0020and\u0020the\u0020mart\u0020disagree,\u0020as\u0020their\u0020rules\u0020differ\u0020on\u0020dirt."""
+\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020mart\u0020=\u0020mart_orders(stage_orders(book.raw_orders),\u0020stage_items(book.raw_items))
+\u0020\u0020\u0020\u0020return\u0020reconcile(book.order_revenue,\u0020mart)
 
 
-def _join_valid_items(spark: SparkSession, data_dir: str, orders: DataFrame, how: str) -> DataFrame:
-    items = stg_order_items(spark, data_dir)
-    hot = find_hot_keys(items, ["order_id"])
-    return lookup(priced_lines(items), never_broadcast(orders), ["order_id"], how, hot)
+def\u0020_join_valid_items(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020orders:\u0020DataFrame,\u0020how:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020items\u0020=\u0020stg_order_items(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020hot\u0020=\u0020find_hot_keys(items,\u0020["order_id"])
+\u0020\u0020\u0020\u0020return\u0020lookup(priced_lines(items),\u0020never_broadcast(orders),\u0020["order_id"],\u0020how,\u0020hot)

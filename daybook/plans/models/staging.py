@@ -1,135 +1,135 @@
-"""The staging models, and the raw values that their strict casts cannot take."""
+"""The\u0020staging\u0020models,\u0020and\u0020the\u0020raw\u0020values\u0020that\u0020their\u0020strict\u0020casts\u0020cannot\u0020take."""
 
-from collections.abc import Mapping
-from functools import partial
+from\u0020collections.abc\u0020import\u0020Mapping
+from\u0020functools\u0020import\u0020partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.parsing import (
-    Parser,
-    parse_date,
-    parse_number,
-    parse_or_fail,
-    parse_timestamp,
+from\u0020daybook.functions.parsing\u0020import\u0020(
+\u0020\u0020\u0020\u0020Parser,
+\u0020\u0020\u0020\u0020parse_date,
+\u0020\u0020\u0020\u0020parse_number,
+\u0020\u0020\u0020\u0020parse_or_fail,
+\u0020\u0020\u0020\u0020parse_timestamp,
 )
-from daybook.operators.cleaning import text_columns
-from daybook.operators.ordered import Walk, walk_by_key
-from daybook.operators.skew import find_hot_keys
-from daybook.operators.versions import newest_versions, precedence
-from daybook.plans.book import stack_sources
-from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
-
-ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "status", "ingested_at")
-ITEM_COLUMNS = ("item_id", "order_id", "product_id", "quantity", "unit_price", "ingested_at")
-
-_parse_two_places = partial(parse_number, precision=10, scale=2)
-
-ORDER_CASTS: Mapping[str, Parser] = {"order_date": parse_date, "ingested_at": parse_timestamp}
-ITEM_CASTS: Mapping[str, Parser] = {
-    "quantity": _parse_two_places,
-    "unit_price": _parse_two_places,
-    "ingested_at": parse_timestamp,
+from\u0020daybook.operators.cleaning\u0020import\u0020text_columns
+from\u0020daybook.operators.ordered\u0020import\u0020Walk,\u0020walk_by_key
+from\u0020daybook.operators.skew\u0020import\u0020find_hot_keys
+from\u0020daybook.operators.versions\u0020import\u0020newest_versions,\u0020precedence
+from\u0020daybook.plans.book\u0020import\u0020stack_sources
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ITEMS,\u0020RAW_ORDERS
+
+ORDER_COLUMNS\u0020=\u0020("order_id",\u0020"customer_id",\u0020"order_date",\u0020"status",\u0020"ingested_at")
+ITEM_COLUMNS\u0020=\u0020("item_id",\u0020"order_id",\u0020"product_id",\u0020"quantity",\u0020"unit_price",\u0020"ingested_at")
+
+_parse_two_places\u0020=\u0020partial(parse_number,\u0020precision=10,\u0020scale=2)
+
+ORDER_CASTS:\u0020Mapping[str,\u0020Parser]\u0020=\u0020{"order_date":\u0020parse_date,\u0020"ingested_at":\u0020parse_timestamp}
+ITEM_CASTS:\u0020Mapping[str,\u0020Parser]\u0020=\u0020{
+\u0020\u0020\u0020\u0020"quantity":\u0020_parse_two_places,
+\u0020\u0020\u0020\u0020"unit_price":\u0020_parse_two_places,
+\u0020\u0020\u0020\u0020"ingested_at":\u0020parse_timestamp,
 }
 
 
-def trim_and_cast(raw: DataFrame, casts: Mapping[str, Parser], repair: bool = True) -> DataFrame:
-    """Trim all text and apply ``casts``. What can't be cast is repaired to null, or else fails."""
-    trimmed = raw.withColumns({name: F.trim(name) for name in text_columns(raw)})
-    return trimmed.withColumns(
-        {
-            name: cast(F.col(name)) if repair else parse_or_fail(F.col(name), cast, name)
-            for name, cast in casts.items()
-        }
-    )
+def\u0020trim_and_cast(raw:\u0020DataFrame,\u0020casts:\u0020Mapping[str,\u0020Parser],\u0020repair:\u0020bool\u0020=\u0020True)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Trim\u0020all\u0020text\u0020and\u0020apply\u0020``casts``.\u0020What\u0020can't\u0020be\u0020cast\u0020is\u0020repaired\u0020to\u0020null,\u0020or\u0020else\u0020fails."""
+\u0020\u0020\u0020\u0020trimmed\u0020=\u0020raw.withColumns({name:\u0020F.trim(name)\u0020for\u0020name\u0020in\u0020text_columns(raw)})
+\u0020\u0020\u0020\u0020return\u0020trimmed.withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020name:\u0020cast(F.col(name))\u0020if\u0020repair\u0020else\u0020parse_or_fail(F.col(name),\u0020cast,\u0020name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020cast\u0020in\u0020casts.items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020)
 
 
-def with_keys(raw_orders: DataFrame) -> DataFrame:
-    """The raw orders whose key is neither null nor only spaces."""
-    return raw_orders.where(F.trim("order_id") != "")
+def\u0020with_keys(raw_orders:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020raw\u0020orders\u0020whose\u0020key\u0020is\u0020neither\u0020null\u0020nor\u0020only\u0020spaces."""
+\u0020\u0020\u0020\u0020return\u0020raw_orders.where(F.trim("order_id")\u0020!=\u0020"")
 
 
-def stage_versions(raw_orders: DataFrame, repair: bool = True) -> DataFrame:
-    """All typed versions of the orders that have a key."""
-    keyed = with_keys(raw_orders).select("line_id", *ORDER_COLUMNS)
-    return trim_and_cast(keyed, ORDER_CASTS, repair).withColumn("status", F.lower("status"))
+def\u0020stage_versions(raw_orders:\u0020DataFrame,\u0020repair:\u0020bool\u0020=\u0020True)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020typed\u0020versions\u0020of\u0020the\u0020orders\u0020that\u0020have\u0020a\u0020key."""
+\u0020\u0020\u0020\u0020keyed\u0020=\u0020with_keys(raw_orders).select("line_id",\u0020*ORDER_COLUMNS)
+\u0020\u0020\u0020\u0020return\u0020trim_and_cast(keyed,\u0020ORDER_CASTS,\u0020repair).withColumn("status",\u0020F.lower("status"))
 
 
-def stage_orders(raw_orders: DataFrame, repair: bool = True) -> DataFrame:
-    """The newest typed version of each order. Nothing is validated."""
-    return newest_versions(stage_versions(raw_orders, repair)).select(*ORDER_COLUMNS)
+def\u0020stage_orders(raw_orders:\u0020DataFrame,\u0020repair:\u0020bool\u0020=\u0020True)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020newest\u0020typed\u0020version\u0020of\u0020each\u0020order.\u0020Nothing\u0020is\u0020validated."""
+\u0020\u0020\u0020\u0020return\u0020newest_versions(stage_versions(raw_orders,\u0020repair)).select(*ORDER_COLUMNS)
 
 
-def stage_items(raw_items: DataFrame, repair: bool = True) -> DataFrame:
-    """Every item, typed."""
-    return trim_and_cast(raw_items.select(*ITEM_COLUMNS), ITEM_CASTS, repair)
+def\u0020stage_items(raw_items:\u0020DataFrame,\u0020repair:\u0020bool\u0020=\u0020True)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020item,\u0020typed."""
+\u0020\u0020\u0020\u0020return\u0020trim_and_cast(raw_items.select(*ITEM_COLUMNS),\u0020ITEM_CASTS,\u0020repair)
 
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make ``rows`` the session's relation of this name, for use in ``spark.sql``."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+def\u0020publish_view(rows:\u0020DataFrame,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Make\u0020``rows``\u0020the\u0020session's\u0020relation\u0020of\u0020this\u0020name,\u0020for\u0020use\u0020in\u0020``spark.sql``."""
+\u0020\u0020\u0020\u0020rows.createOrReplaceTempView(name)
+\u0020\u0020\u0020\u0020return\u0020rows.sparkSession.table(name)
 
 
-def stg_orders(spark: SparkSession, data_dir: str, repair: bool = True) -> DataFrame:
-    """Publish and return the relation ``stg_orders``."""
-    return publish_view(stage_orders(RAW_ORDERS.read(spark, data_dir), repair), "stg_orders")
+def\u0020stg_orders(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020repair:\u0020bool\u0020=\u0020True)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020and\u0020return\u0020the\u0020relation\u0020``stg_orders``."""
+\u0020\u0020\u0020\u0020return\u0020publish_view(stage_orders(RAW_ORDERS.read(spark,\u0020data_dir),\u0020repair),\u0020"stg_orders")
 
 
-def stg_order_items(spark: SparkSession, data_dir: str, repair: bool = True) -> DataFrame:
-    """Publish and return the relation ``stg_order_items``."""
-    return publish_view(stage_items(RAW_ITEMS.read(spark, data_dir), repair), "stg_order_items")
+def\u0020stg_order_items(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020repair:\u0020bool\u0020=\u0020True)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020and\u0020return\u0020the\u0020relation\u0020``stg_order_items``."""
+\u0020\u0020\u0020\u0020return\u0020publish_view(stage_items(RAW_ITEMS.read(spark,\u0020data_dir),\u0020repair),\u0020"stg_order_items")
 
 
-def cast_errors(raw: DataFrame, casts: Mapping[str, Parser]) -> DataFrame:
-    """Each distinct cell that one of ``casts`` fails on, with how often and when it came."""
-    offending = raw.select(
-        "run_date",
-        *[
-            F.when(cast(F.trim(name)).isNull(), F.col(name)).alias(name)
-            for name, cast in casts.items()
-        ],
-    )
-    return (
-        offending.unpivot("run_date", list(casts), "column_name", "raw_value")
-        .where(F.col("raw_value").isNotNull())
-        .groupBy("column_name", "raw_value")
-        .agg(
-            F.count("*").alias("cell_count"),
-            F.min("run_date").alias("first_run_date"),
-            F.max("run_date").alias("last_run_date"),
-        )
-    )
+def\u0020cast_errors(raw:\u0020DataFrame,\u0020casts:\u0020Mapping[str,\u0020Parser])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020distinct\u0020cell\u0020that\u0020one\u0020of\u0020``casts``\u0020fails\u0020on,\u0020with\u0020how\u0020often\u0020and\u0020when\u0020it\u0020came."""
+\u0020\u0020\u0020\u0020offending\u0020=\u0020raw.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(cast(F.trim(name)).isNull(),\u0020F.col(name)).alias(name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020cast\u0020in\u0020casts.items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020offending.unpivot("run_date",\u0020list(casts),\u0020"column_name",\u0020"raw_value")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("raw_value").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("column_name",\u0020"raw_value")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("cell_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("run_date").alias("first_run_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("run_date").alias("last_run_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
 
 
-def strict_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw value that would fail the staging models if they didn't repair it."""
-    return stack_sources(
-        cast_errors(RAW_ORDERS.read(spark, data_dir), ORDER_CASTS),
-        cast_errors(RAW_ITEMS.read(spark, data_dir), ITEM_CASTS),
-    )
+def\u0020strict_cast_errors(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020raw\u0020value\u0020that\u0020would\u0020fail\u0020the\u0020staging\u0020models\u0020if\u0020they\u0020didn't\u0020repair\u0020it."""
+\u0020\u0020\u0020\u0020return\u0020stack_sources(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cast_errors(RAW_ORDERS.read(spark,\u0020data_dir),\u0020ORDER_CASTS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cast_errors(RAW_ITEMS.read(spark,\u0020data_dir),\u0020ITEM_CASTS),
+\u0020\u0020\u0020\u0020)
 
 
-def drop_blank_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw orders that reach staging at all."""
-    return with_keys(RAW_ORDERS.read(spark, data_dir))
+def\u0020drop_blank_keys(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020raw\u0020orders\u0020that\u0020reach\u0020staging\u0020at\u0020all."""
+\u0020\u0020\u0020\u0020return\u0020with_keys(RAW_ORDERS.read(spark,\u0020data_dir))
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw items cut down to the fixed columns of their model, which passes no extras on."""
-    return RAW_ITEMS.read(spark, data_dir).select(*ITEM_COLUMNS)
+def\u0020project_columns(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020raw\u0020items\u0020cut\u0020down\u0020to\u0020the\u0020fixed\u0020columns\u0020of\u0020their\u0020model,\u0020which\u0020passes\u0020no\u0020extras\u0020on."""
+\u0020\u0020\u0020\u0020return\u0020RAW_ITEMS.read(spark,\u0020data_dir).select(*ITEM_COLUMNS)
 
 
-def strict_casts(spark: SparkSession, data_dir: str, repair: bool = True) -> DataFrame:
-    """All order versions as staging types them, before it keeps the newest."""
-    return stage_versions(RAW_ORDERS.read(spark, data_dir), repair)
+def\u0020strict_casts(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020repair:\u0020bool\u0020=\u0020True)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020order\u0020versions\u0020as\u0020staging\u0020types\u0020them,\u0020before\u0020it\u0020keeps\u0020the\u0020newest."""
+\u0020\u0020\u0020\u0020return\u0020stage_versions(RAW_ORDERS.read(spark,\u0020data_dir),\u0020repair)
 
 
-def rank_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All staged order versions, numbered per order in ``rn``; staging keeps number 1."""
+def\u0020rank_versions(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020staged\u0020order\u0020versions,\u0020numbered\u0020per\u0020order\u0020in\u0020``rn``;\u0020staging\u0020keeps\u0020number\u00201."""
 
-    def rank(versions: DataFrame, walk: Walk) -> DataFrame:
-        return walk(versions, ["order_id"], [precedence()]).withColumnRenamed("position", "rn")
+\u0020\u0020\u0020\u0020def\u0020rank(versions:\u0020DataFrame,\u0020walk:\u0020Walk)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020walk(versions,\u0020["order_id"],\u0020[precedence()]).withColumnRenamed("position",\u0020"rn")
 
-    staged = stage_versions(RAW_ORDERS.read(spark, data_dir))
-    return walk_by_key(staged, find_hot_keys(staged, ["order_id"]), rank)
+\u0020\u0020\u0020\u0020staged\u0020=\u0020stage_versions(RAW_ORDERS.read(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020return\u0020walk_by_key(staged,\u0020find_hot_keys(staged,\u0020["order_id"]),\u0020rank)

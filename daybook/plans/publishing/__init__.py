@@ -1 +1 @@
-"""Jobs that hand validated data to other systems."""
+"""Jobs\u0020that\u0020hand\u0020validated\u0020data\u0020to\u0020other\u0020systems."""

@@ -1,60 +1,60 @@
-"""Valid orders and items as typed Parquet tables, partitioned by order month."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.functions.money import or_zero
-from daybook.operators.days import month_of
-from daybook.operators.revenue import priced_lines, total_lines
-from daybook.operators.skew import lookup, never_broadcast
-from daybook.operators.validation import valid_rows
-from daybook.plans.book import Book
-from daybook.session import cached, run_together, scratch_folder
-from daybook.sources.formats import JSON, PARQUET
-
-MANIFEST_SCHEMA = """order_month date, order_count bigint, item_count bigint,
-    orders_without_items bigint, first_order_date date, last_order_date date, item_amount double"""
-
-
-def build_manifest(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """What each month's partitions of the two tables hold."""
-    keys = ["order_month", "order_id"]
-    return (
-        orders.join(total_lines(items, keys), keys, "full")
-        .groupBy("order_month")
-        .agg(
-            F.count("order_date").alias("order_count"),
-            or_zero(F.sum("line_count")).alias("item_count"),
-            F.count_if(F.col("line_count").isNull()).alias("orders_without_items"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            or_zero(F.sum("amount")).cast("double").alias("item_amount"),
-        )
-    )
-
-
-def publish_tables(book: Book, output_dir: str) -> DataFrame:
-    """Replace ``orders`` and ``order_items``, and then the manifest, which is returned.
-
-    The manifest is computed from the stored files, and is empty while the tables are being replaced.
-    """
-    manifest_path = f"{output_dir}/manifest.json"
-    orders = valid_rows(book.whole_orders).drop("duplicates_removed")
-    orders = orders.withColumn("order_month", month_of("order_date"))
-    months = never_broadcast(orders.select("order_id", "order_month"))
-    items = lookup(priced_lines(book.items).drop("amount"), months, ["order_id"], hot=book.hot_orders)
-    JSON.withdraw(book.spark, manifest_path, MANIFEST_SCHEMA)
-    with cached(orders):
-        stored = run_together(
-            book.spark,
-            lambda: PARQUET.replace(orders, f"{output_dir}/orders", ["order_month"]),
-            lambda: PARQUET.replace(items, f"{output_dir}/order_items", ["order_month"]),
-        )
-    return JSON.replace(build_manifest(*stored), manifest_path)
-
-
-def publish_partitioned_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish all valid rows by order month, and return the manifest that accounts for them."""
-    return publish_tables(Book.read(spark, data_dir), output_dir or scratch_folder(spark, "tables"))
+"""Valid\u0020orders\u0020and\u0020items\u0020as\u0020typed\u0020Parquet\u0020tables,\u0020partitioned\u0020by\u0020order\u0020month."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020or_zero
+from\u0020daybook.operators.days\u0020import\u0020month_of
+from\u0020daybook.operators.revenue\u0020import\u0020priced_lines,\u0020total_lines
+from\u0020daybook.operators.skew\u0020import\u0020lookup,\u0020never_broadcast
+from\u0020daybook.operators.validation\u0020import\u0020valid_rows
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020cached,\u0020run_together,\u0020scratch_folder
+from\u0020daybook.sources.formats\u0020import\u0020JSON,\u0020PARQUET
+
+MANIFEST_SCHEMA\u0020=\u0020"""order_month\u0020date,\u0020order_count\u0020bigint,\u0020item_count\u0020bigint,
+\u0020\u0020\u0020\u0020orders_without_items\u0020bigint,\u0020first_order_date\u0020date,\u0020last_order_date\u0020date,\u0020item_amount\u0020double"""
+
+
+def\u0020build_manifest(orders:\u0020DataFrame,\u0020items:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""What\u0020each\u0020month's\u0020partitions\u0020of\u0020the\u0020two\u0020tables\u0020hold."""
+\u0020\u0020\u0020\u0020keys\u0020=\u0020["order_month",\u0020"order_id"]
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020orders.join(total_lines(items,\u0020keys),\u0020keys,\u0020"full")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_month")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("order_date").alias("order_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.sum("line_count")).alias("item_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(F.col("line_count").isNull()).alias("orders_without_items"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("order_date").alias("first_order_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("order_date").alias("last_order_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.sum("amount")).cast("double").alias("item_amount"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020publish_tables(book:\u0020Book,\u0020output_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020``orders``\u0020and\u0020``order_items``,\u0020and\u0020then\u0020the\u0020manifest,\u0020which\u0020is\u0020returned.
+
+\u0020\u0020\u0020\u0020The\u0020manifest\u0020is\u0020computed\u0020from\u0020the\u0020stored\u0020files,\u0020and\u0020is\u0020empty\u0020while\u0020the\u0020tables\u0020are\u0020being\u0020replaced.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020manifest_path\u0020=\u0020f"{output_dir}/manifest.json"
+\u0020\u0020\u0020\u0020orders\u0020=\u0020valid_rows(book.whole_orders).drop("duplicates_removed")
+\u0020\u0020\u0020\u0020orders\u0020=\u0020orders.withColumn("order_month",\u0020month_of("order_date"))
+\u0020\u0020\u0020\u0020months\u0020=\u0020never_broadcast(orders.select("order_id",\u0020"order_month"))
+\u0020\u0020\u0020\u0020items\u0020=\u0020lookup(priced_lines(book.items).drop("amount"),\u0020months,\u0020["order_id"],\u0020hot=book.hot_orders)
+\u0020\u0020\u0020\u0020JSON.withdraw(book.spark,\u0020manifest_path,\u0020MANIFEST_SCHEMA)
+\u0020\u0020\u0020\u0020with\u0020cached(orders):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored\u0020=\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020book.spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020PARQUET.replace(orders,\u0020f"{output_dir}/orders",\u0020["order_month"]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020PARQUET.replace(items,\u0020f"{output_dir}/order_items",\u0020["order_month"]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020JSON.replace(build_manifest(*stored),\u0020manifest_path)
+
+
+def\u0020publish_partitioned_tables(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020all\u0020valid\u0020rows\u0020by\u0020order\u0020month,\u0020and\u0020return\u0020the\u0020manifest\u0020that\u0020accounts\u0020for\u0020them."""
+\u0020\u0020\u0020\u0020return\u0020publish_tables(Book.read(spark,\u0020data_dir),\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"tables"))

@@ -1,44 +1,44 @@
-"""Daily revenue and the quality figures in a reporting database."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.functions.money import as_double
-from daybook.plans.book import Book
-from daybook.plans.daily.backfill import quality_figures
-from daybook.sources.database import Database, Upsert
-
-URL_SETTING = "spark.daybook.reporting.url"
-REVENUE_TABLE = "daily_revenue"
-REPORT_TABLE = "quality_report"
-
-
-def publish_revenue(raw_orders: DataFrame, raw_items: DataFrame, database: Database) -> None:
-    """Upsert the revenue of all rows taken together, and the figures of each run date.
-
-    A day whose orders have all been withdrawn since the last run is removed.
-    """
-    # The widest decimal that all common databases have.
-    cents = {"total_revenue": F.col("total_revenue").cast("decimal(31,2)")}
-    revenue = Book(raw_orders, raw_items).daily_revenue
-    figures = quality_figures(Book(raw_orders, raw_items, per_run_date=True))
-    database.upsert(
-        Upsert(REVENUE_TABLE, revenue.withColumns(cents), "order_date", is_complete=True),
-        Upsert(REPORT_TABLE, figures.withColumns(cents), "run_date"),
-    )
-
-
-def publish_revenue_to_database(
-    spark: SparkSession, data_dir: str, url: str | None = None
-) -> DataFrame:
-    """Publish to the database at a JDBC ``url``, and return the daily revenue that it then holds.
-
-    The address defaults to the setting ``spark.daybook.reporting.url``. Without either, a local
-    session makes a trial run against a database inside its own process.
-    """
-    url = url or spark.conf.get(URL_SETTING, None)
-    database = Database(spark, url) if url else Database.in_process(spark)
-    book = Book.read(spark, data_dir)
-    publish_revenue(book.raw_orders, book.raw_items, database)
-    stored = database.read(REVENUE_TABLE)
-    return stored.select("order_date", as_double("total_revenue"), "orders_count")
+"""Daily\u0020revenue\u0020and\u0020the\u0020quality\u0020figures\u0020in\u0020a\u0020reporting\u0020database."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020as_double
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.plans.daily.backfill\u0020import\u0020quality_figures
+from\u0020daybook.sources.database\u0020import\u0020Database,\u0020Upsert
+
+URL_SETTING\u0020=\u0020"spark.daybook.reporting.url"
+REVENUE_TABLE\u0020=\u0020"daily_revenue"
+REPORT_TABLE\u0020=\u0020"quality_report"
+
+
+def\u0020publish_revenue(raw_orders:\u0020DataFrame,\u0020raw_items:\u0020DataFrame,\u0020database:\u0020Database)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Upsert\u0020the\u0020revenue\u0020of\u0020all\u0020rows\u0020taken\u0020together,\u0020and\u0020the\u0020figures\u0020of\u0020each\u0020run\u0020date.
+
+\u0020\u0020\u0020\u0020A\u0020day\u0020whose\u0020orders\u0020have\u0020all\u0020been\u0020withdrawn\u0020since\u0020the\u0020last\u0020run\u0020is\u0020removed.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020#\u0020The\u0020widest\u0020decimal\u0020that\u0020all\u0020common\u0020databases\u0020have.
+\u0020\u0020\u0020\u0020cents\u0020=\u0020{"total_revenue":\u0020F.col("total_revenue").cast("decimal(31,2)")}
+\u0020\u0020\u0020\u0020revenue\u0020=\u0020Book(raw_orders,\u0020raw_items).daily_revenue
+\u0020\u0020\u0020\u0020figures\u0020=\u0020quality_figures(Book(raw_orders,\u0020raw_items,\u0020per_run_date=True))
+\u0020\u0020\u0020\u0020database.upsert(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Upsert(REVENUE_TABLE,\u0020revenue.withColumns(cents),\u0020"order_date",\u0020is_complete=True),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Upsert(REPORT_TABLE,\u0020figures.withColumns(cents),\u0020"run_date"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020publish_revenue_to_database(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020url:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020to\u0020the\u0020database\u0020at\u0020a\u0020JDBC\u0020``url``,\u0020and\u0020return\u0020the\u0020daily\u0020revenue\u0020that\u0020it\u0020then\u0020holds.
+
+\u0020\u0020\u0020\u0020The\u0020address\u0020defaults\u0020to\u0020the\u0020setting\u0020``spark.daybook.reporting.url``.\u0020Without\u0020either,\u0020a\u0020local
+\u0020\u0020\u0020\u0020session\u0020makes\u0020a\u0020trial\u0020run\u0020against\u0020a\u0020database\u0020inside\u0020its\u0020own\u0020process.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020url\u0020=\u0020url\u0020or\u0020spark.conf.get(URL_SETTING,\u0020None)
+\u0020\u0020\u0020\u0020database\u0020=\u0020Database(spark,\u0020url)\u0020if\u0020url\u0020else\u0020Database.in_process(spark)
+\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020publish_revenue(book.raw_orders,\u0020book.raw_items,\u0020database)
+\u0020\u0020\u0020\u0020stored\u0020=\u0020database.read(REVENUE_TABLE)
+\u0020\u0020\u0020\u0020return\u0020stored.select("order_date",\u0020as_double("total_revenue"),\u0020"orders_count")

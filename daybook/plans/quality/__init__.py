@@ -1 +1 @@
-"""Jobs that watch the deliveries and explain what the daily rules did to them."""
+"""Jobs\u0020that\u0020watch\u0020the\u0020deliveries\u0020and\u0020explain\u0020what\u0020the\u0020daily\u0020rules\u0020did\u0020to\u0020them."""

@@ -1,73 +1,73 @@
-"""Orders for which keeping the newest version is a doubtful choice."""
+"""Orders\u0020for\u0020which\u0020keeping\u0020the\u0020newest\u0020version\u0020is\u0020a\u0020doubtful\u0020choice."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.money import or_zero
-from daybook.operators.revenue import COMPLETED, total_lines
-from daybook.operators.skew import find_hot_keys, never_broadcast
-from daybook.operators.validation import REASON, tag_orders
-from daybook.operators.versions import version
-from daybook.plans.book import Book
+from\u0020daybook.functions.money\u0020import\u0020or_zero
+from\u0020daybook.operators.revenue\u0020import\u0020COMPLETED,\u0020total_lines
+from\u0020daybook.operators.skew\u0020import\u0020find_hot_keys,\u0020never_broadcast
+from\u0020daybook.operators.validation\u0020import\u0020REASON,\u0020tag_orders
+from\u0020daybook.operators.versions\u0020import\u0020version
+from\u0020daybook.plans.book\u0020import\u0020Book
 
 
-def find_hidden_versions(book: Book) -> DataFrame:
-    """Each rejected order that has a valid version, with the best of those and its items."""
-    fallback = F.when(F.col(REASON).isNull(), version("line_id", "order_date", "status"))
-    hidden = (
-        tag_orders(book.versions)
-        .groupBy("order_id")
-        .agg(F.min(version("line_id", REASON)).alias("newest"), F.min(fallback).alias("fallback"))
-        .where(F.col("newest")[REASON].isNotNull() & F.col("fallback").isNotNull())
-    )
-    lost = F.when(F.col("fallback.status") == COMPLETED, F.col("amount"))
-    items = never_broadcast(total_lines(book.items, ["order_id"]))
-    return hidden.join(items, "order_id", "left").select(
-        "order_id",
-        F.col("newest.line_id").alias("rejected_line_id"),
-        F.col("newest")[REASON].alias(REASON),
-        F.col("fallback.line_id").alias("fallback_line_id"),
-        F.col("fallback.order_date").alias("fallback_date"),
-        F.col("fallback.status").alias("fallback_status"),
-        or_zero("line_count").alias("orphaned_items"),
-        or_zero(lost).cast("double").alias("lost_revenue"),
-    )
+def\u0020find_hidden_versions(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020rejected\u0020order\u0020that\u0020has\u0020a\u0020valid\u0020version,\u0020with\u0020the\u0020best\u0020of\u0020those\u0020and\u0020its\u0020items."""
+\u0020\u0020\u0020\u0020fallback\u0020=\u0020F.when(F.col(REASON).isNull(),\u0020version("line_id",\u0020"order_date",\u0020"status"))
+\u0020\u0020\u0020\u0020hidden\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tag_orders(book.versions)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.min(version("line_id",\u0020REASON)).alias("newest"),\u0020F.min(fallback).alias("fallback"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("newest")[REASON].isNotNull()\u0020&\u0020F.col("fallback").isNotNull())
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020lost\u0020=\u0020F.when(F.col("fallback.status")\u0020==\u0020COMPLETED,\u0020F.col("amount"))
+\u0020\u0020\u0020\u0020items\u0020=\u0020never_broadcast(total_lines(book.items,\u0020["order_id"]))
+\u0020\u0020\u0020\u0020return\u0020hidden.join(items,\u0020"order_id",\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("newest.line_id").alias("rejected_line_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("newest")[REASON].alias(REASON),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("fallback.line_id").alias("fallback_line_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("fallback.order_date").alias("fallback_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("fallback.status").alias("fallback_status"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero("line_count").alias("orphaned_items"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(lost).cast("double").alias("lost_revenue"),
+\u0020\u0020\u0020\u0020)
 
 
-def hidden_valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose broken newest version hides a valid older one, and the revenue lost that way."""
-    return find_hidden_versions(Book.read(spark, data_dir))
+def\u0020hidden_valid_versions(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Orders\u0020whose\u0020broken\u0020newest\u0020version\u0020hides\u0020a\u0020valid\u0020older\u0020one,\u0020and\u0020the\u0020revenue\u0020lost\u0020that\u0020way."""
+\u0020\u0020\u0020\u0020return\u0020find_hidden_versions(Book.read(spark,\u0020data_dir))
 
 
-def find_ties(versions: DataFrame) -> DataFrame:
-    """Each order whose versions at its latest instant differ in customer, date or status."""
-    keyed = versions.where(F.col("order_id").isNotNull())
-    ordinary, hot = find_hot_keys(keyed, ["order_id"]).split(keyed)
-    return _ties(ordinary) if hot is None else _ties(ordinary).unionByName(_ties(hot))
+def\u0020find_ties(versions:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020order\u0020whose\u0020versions\u0020at\u0020its\u0020latest\u0020instant\u0020differ\u0020in\u0020customer,\u0020date\u0020or\u0020status."""
+\u0020\u0020\u0020\u0020keyed\u0020=\u0020versions.where(F.col("order_id").isNotNull())
+\u0020\u0020\u0020\u0020ordinary,\u0020hot\u0020=\u0020find_hot_keys(keyed,\u0020["order_id"]).split(keyed)
+\u0020\u0020\u0020\u0020return\u0020_ties(ordinary)\u0020if\u0020hot\u0020is\u0020None\u0020else\u0020_ties(ordinary).unionByName(_ties(hot))
 
 
-def tied_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose outcome is decided by nothing but the order of lines in the files."""
-    return find_ties(Book.read(spark, data_dir).versions)
+def\u0020tied_version_conflicts(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Orders\u0020whose\u0020outcome\u0020is\u0020decided\u0020by\u0020nothing\u0020but\u0020the\u0020order\u0020of\u0020lines\u0020in\u0020the\u0020files."""
+\u0020\u0020\u0020\u0020return\u0020find_ties(Book.read(spark,\u0020data_dir).versions)
 
 
-def _ties(versions: DataFrame) -> DataFrame:
-    variants = versions.groupBy("order_id", "ingested_at", "customer_id", "order_date", "status").agg(
-        F.count("*").alias("rows"), F.min("line_id").alias("line_id")
-    )
-    is_completed = F.col("status").eqNullSafe(COMPLETED)
-    instants = variants.groupBy("order_id", "ingested_at").agg(
-        F.sum("rows").alias("tied_rows"),
-        F.count("*").alias("variant_count"),
-        F.min("line_id").alias("kept_line_id"),
-        F.min_by("status", "line_id").alias("kept_status"),
-        (F.bool_or(is_completed) & ~F.bool_and(is_completed)).alias("completion_disputed"),
-    )
-    # The struct starts with ingested_at, in which null sorts before every time.
-    latest = F.max(F.struct(*instants.drop("order_id").columns))
-    return (
-        instants.groupBy("order_id")
-        .agg(latest.alias("latest"))
-        .select("order_id", "latest.*")
-        .where(F.col("variant_count") > 1)
-    )
+def\u0020_ties(versions:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020variants\u0020=\u0020versions.groupBy("order_id",\u0020"ingested_at",\u0020"customer_id",\u0020"order_date",\u0020"status").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("rows"),\u0020F.min("line_id").alias("line_id")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020is_completed\u0020=\u0020F.col("status").eqNullSafe(COMPLETED)
+\u0020\u0020\u0020\u0020instants\u0020=\u0020variants.groupBy("order_id",\u0020"ingested_at").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("rows").alias("tied_rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("variant_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("line_id").alias("kept_line_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min_by("status",\u0020"line_id").alias("kept_status"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.bool_or(is_completed)\u0020&\u0020~F.bool_and(is_completed)).alias("completion_disputed"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020#\u0020The\u0020struct\u0020starts\u0020with\u0020ingested_at,\u0020in\u0020which\u0020null\u0020sorts\u0020before\u0020every\u0020time.
+\u0020\u0020\u0020\u0020latest\u0020=\u0020F.max(F.struct(*instants.drop("order_id").columns))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020instants.groupBy("order_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(latest.alias("latest"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("order_id",\u0020"latest.*")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("variant_count")\u0020>\u00201)
+\u0020\u0020\u0020\u0020)

@@ -1,44 +1,44 @@
-"""The ids that dominate the deliveries, such as placeholders and standing orders."""
-
-import math
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.plans.book import Book
-
-HEAVY_SHARE = 0.01
-_MERGE_GROUPS = 256
-
-
-def find_heavy_keys(keys: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """The values ``key_value`` that hold about ``share`` or more of their ``key_column``.
-
-    Only frequent-items sketches are shuffled, and they are merged in two steps so that no task
-    takes in those of all others. With m counters a count is off by at most 3.5 / m of the rows;
-    m is chosen to make that an eighth of the share, and values are reported from 3/4 of the share
-    on. So all that reach the share are reported, and none below half of it.
-    """
-    counters = F.lit(math.ceil(28 / share))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
-    return (
-        keys.where(F.col("key_value").isNotNull())
-        .groupBy("key_column", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", F.col("key_value"), counters).alias("sketch"),
-        )
-        .groupBy("key_column")
-        .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
-        .select("key_column", F.inline(top).alias("key_value", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
-    )
-
-
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order and product ids of items, and the customer ids of orders, with 1% of the rows."""
-    book = Book.read(spark, data_dir)
-    of_items = book.items.unpivot([], ["order_id", "product_id"], "key_column", "key_value")
-    of_orders = book.versions.unpivot([], ["customer_id"], "key_column", "key_value")
-    return find_heavy_keys(of_items.unionByName(of_orders))
+"""The\u0020ids\u0020that\u0020dominate\u0020the\u0020deliveries,\u0020such\u0020as\u0020placeholders\u0020and\u0020standing\u0020orders."""
+
+import\u0020math
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.plans.book\u0020import\u0020Book
+
+HEAVY_SHARE\u0020=\u00200.01
+_MERGE_GROUPS\u0020=\u0020256
+
+
+def\u0020find_heavy_keys(keys:\u0020DataFrame,\u0020share:\u0020float\u0020=\u0020HEAVY_SHARE)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020values\u0020``key_value``\u0020that\u0020hold\u0020about\u0020``share``\u0020or\u0020more\u0020of\u0020their\u0020``key_column``.
+
+\u0020\u0020\u0020\u0020Only\u0020frequent-items\u0020sketches\u0020are\u0020shuffled,\u0020and\u0020they\u0020are\u0020merged\u0020in\u0020two\u0020steps\u0020so\u0020that\u0020no\u0020task
+\u0020\u0020\u0020\u0020takes\u0020in\u0020those\u0020of\u0020all\u0020others.\u0020With\u0020m\u0020counters\u0020a\u0020count\u0020is\u0020off\u0020by\u0020at\u0020most\u00203.5\u0020/\u0020m\u0020of\u0020the\u0020rows;
+\u0020\u0020\u0020\u0020m\u0020is\u0020chosen\u0020to\u0020make\u0020that\u0020an\u0020eighth\u0020of\u0020the\u0020share,\u0020and\u0020values\u0020are\u0020reported\u0020from\u00203/4\u0020of\u0020the\u0020share
+\u0020\u0020\u0020\u0020on.\u0020So\u0020all\u0020that\u0020reach\u0020the\u0020share\u0020are\u0020reported,\u0020and\u0020none\u0020below\u0020half\u0020of\u0020it.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020counters\u0020=\u0020F.lit(math.ceil(28\u0020/\u0020share))
+\u0020\u0020\u0020\u0020merged\u0020=\u0020F.call_function("approx_top_k_combine",\u0020F.col("sketch"),\u0020counters)
+\u0020\u0020\u0020\u0020top\u0020=\u0020F.call_function("approx_top_k_estimate",\u0020F.col("sketch"),\u0020F.lit(math.ceil(2\u0020/\u0020share)))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020keys.where(F.col("key_value").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("key_column",\u0020(F.spark_partition_id()\u0020%\u0020_MERGE_GROUPS).alias("group"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.call_function("approx_top_k_accumulate",\u0020F.col("key_value"),\u0020counters).alias("sketch"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("key_column")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum("rows").alias("total_rows"),\u0020merged.alias("sketch"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("key_column",\u0020F.inline(top).alias("key_value",\u0020"estimated_rows"),\u0020"total_rows")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("estimated_rows")\u0020>=\u0020F.col("total_rows")\u0020*\u0020(0.75\u0020*\u0020share))
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020approx_heavy_keys(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020order\u0020and\u0020product\u0020ids\u0020of\u0020items,\u0020and\u0020the\u0020customer\u0020ids\u0020of\u0020orders,\u0020with\u00201%\u0020of\u0020the\u0020rows."""
+\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020of_items\u0020=\u0020book.items.unpivot([],\u0020["order_id",\u0020"product_id"],\u0020"key_column",\u0020"key_value")
+\u0020\u0020\u0020\u0020of_orders\u0020=\u0020book.versions.unpivot([],\u0020["customer_id"],\u0020"key_column",\u0020"key_value")
+\u0020\u0020\u0020\u0020return\u0020find_heavy_keys(of_items.unionByName(of_orders))

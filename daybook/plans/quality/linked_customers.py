@@ -1,38 +1,38 @@
-"""Customer ids that are probably one customer, because versions of one order name them both."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.operators.components import connected_components
-from daybook.operators.skew import lookup, never_broadcast
-from daybook.plans.book import Book
-from daybook.session import checkpoint
-
-
-def link_customers(versions: DataFrame) -> DataFrame:
-    """Each customer id with the smallest id that it reaches through shared orders.
-
-    The ids of an order are linked to its smallest one, which connects them without pairing them.
-    """
-    mentions = checkpoint(versions.select("order_id", "customer_id").dropna().distinct())
-    shared_orders = (
-        mentions.groupBy("order_id")
-        .agg(F.min("customer_id").alias("smallest"), F.count("*").alias("customers"))
-        .where(F.col("customers") > 1)
-    )
-    links = lookup(mentions, never_broadcast(shared_orders), ["order_id"])
-    linked = connected_components(links.select("customer_id", "smallest"))
-
-    sizes = linked.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    members = lookup(linked, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
-    customers = mentions.select("customer_id").distinct()
-    return customers.join(members, F.col("customer_id") == F.col("node"), "left").select(
-        "customer_id",
-        F.coalesce("root", "customer_id").alias("group_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
-    )
-
-
-def linked_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of customer ids that orders link, directly or through chains of any length."""
-    return link_customers(Book.read(spark, data_dir).versions)
+"""Customer\u0020ids\u0020that\u0020are\u0020probably\u0020one\u0020customer,\u0020because\u0020versions\u0020of\u0020one\u0020order\u0020name\u0020them\u0020both."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.operators.components\u0020import\u0020connected_components
+from\u0020daybook.operators.skew\u0020import\u0020lookup,\u0020never_broadcast
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020checkpoint
+
+
+def\u0020link_customers(versions:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020customer\u0020id\u0020with\u0020the\u0020smallest\u0020id\u0020that\u0020it\u0020reaches\u0020through\u0020shared\u0020orders.
+
+\u0020\u0020\u0020\u0020The\u0020ids\u0020of\u0020an\u0020order\u0020are\u0020linked\u0020to\u0020its\u0020smallest\u0020one,\u0020which\u0020connects\u0020them\u0020without\u0020pairing\u0020them.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020mentions\u0020=\u0020checkpoint(versions.select("order_id",\u0020"customer_id").dropna().distinct())
+\u0020\u0020\u0020\u0020shared_orders\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020mentions.groupBy("order_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.min("customer_id").alias("smallest"),\u0020F.count("*").alias("customers"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("customers")\u0020>\u00201)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020links\u0020=\u0020lookup(mentions,\u0020never_broadcast(shared_orders),\u0020["order_id"])
+\u0020\u0020\u0020\u0020linked\u0020=\u0020connected_components(links.select("customer_id",\u0020"smallest"))
+
+\u0020\u0020\u0020\u0020sizes\u0020=\u0020linked.groupBy("root").agg((F.count("*")\u0020+\u00201).alias("size"))
+\u0020\u0020\u0020\u0020members\u0020=\u0020lookup(linked,\u0020sizes,\u0020["root"]).unionByName(sizes.withColumn("node",\u0020F.col("root")))
+\u0020\u0020\u0020\u0020customers\u0020=\u0020mentions.select("customer_id").distinct()
+\u0020\u0020\u0020\u0020return\u0020customers.join(members,\u0020F.col("customer_id")\u0020==\u0020F.col("node"),\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"customer_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce("root",\u0020"customer_id").alias("group_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce("size",\u0020F.lit(1)).alias("group_size"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020linked_customer_ids(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020groups\u0020of\u0020customer\u0020ids\u0020that\u0020orders\u0020link,\u0020directly\u0020or\u0020through\u0020chains\u0020of\u0020any\u0020length."""
+\u0020\u0020\u0020\u0020return\u0020link_customers(Book.read(spark,\u0020data_dir).versions)

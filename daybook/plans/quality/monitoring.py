@@ -1,135 +1,135 @@
-"""Watching the deliveries: alert thresholds, volumes and delays."""
-
-from collections.abc import Mapping
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from daybook.functions.money import ratio
-from daybook.operators.days import collect_dates, fill_gaps
-from daybook.operators.revenue import total_lines
-from daybook.plans.book import Book, stack_sources
-from daybook.plans.daily.backfill import quality_figures
-from daybook.session import checkpoint, scratch_folder
-from daybook.sources.csv_files import ITEMS, ORDERS
-from daybook.sources.formats import JSON
-
-# The share of its table's input that each figure may reach without an alert.
-THRESHOLDS = {
-    "duplicate_orders": 0.35,
-    "rejected_orders": 0.10,
-    "rejected_items": 0.30,
-    "orphan_items": 0.25,
+"""Watching\u0020the\u0020deliveries:\u0020alert\u0020thresholds,\u0020volumes\u0020and\u0020delays."""
+
+from\u0020collections.abc\u0020import\u0020Mapping
+from\u0020decimal\u0020import\u0020Decimal
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020ratio
+from\u0020daybook.operators.days\u0020import\u0020collect_dates,\u0020fill_gaps
+from\u0020daybook.operators.revenue\u0020import\u0020total_lines
+from\u0020daybook.plans.book\u0020import\u0020Book,\u0020stack_sources
+from\u0020daybook.plans.daily.backfill\u0020import\u0020quality_figures
+from\u0020daybook.session\u0020import\u0020checkpoint,\u0020scratch_folder
+from\u0020daybook.sources.csv_files\u0020import\u0020ITEMS,\u0020ORDERS
+from\u0020daybook.sources.formats\u0020import\u0020JSON
+
+#\u0020The\u0020share\u0020of\u0020its\u0020table's\u0020input\u0020that\u0020each\u0020figure\u0020may\u0020reach\u0020without\u0020an\u0020alert.
+THRESHOLDS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"duplicate_orders":\u00200.35,
+\u0020\u0020\u0020\u0020"rejected_orders":\u00200.10,
+\u0020\u0020\u0020\u0020"rejected_items":\u00200.30,
+\u0020\u0020\u0020\u0020"orphan_items":\u00200.25,
 }
-BASELINE_LAGS = (7, 14, 21, 28)
-LOW_VOLUME = 0.5
-HIGH_VOLUME = 1.5
-
-
-def raise_alerts(figures: DataFrame, thresholds: Mapping[str, float] = THRESHOLDS) -> DataFrame:
-    """One row per batch and rate strictly above its threshold, or per empty input."""
-    checks = [_rate_check(metric, limit) for metric, limit in thresholds.items()]
-    checks += [_presence_check("orders"), _presence_check("items")]
-    return (
-        figures.select("run_date", F.inline(F.array(*checks)))
-        .where("raised")
-        .select(
-            "run_date",
-            "metric",
-            "affected_rows",
-            "input_rows",
-            ratio(F.col("affected_rows"), F.col("input_rows")).alias("rate"),
-            "threshold",
-        )
-    )
-
-
-def quality_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    thresholds: Mapping[str, float] = THRESHOLDS,
-) -> DataFrame:
-    """Judge every batch, replace its alerts in the log under ``output_dir``, and return the log."""
-    log = f"{output_dir or scratch_folder(spark, 'alerts')}/quality_alerts.json"
-    figures = checkpoint(quality_figures(Book.read(spark, data_dir, per_run_date=True)))
-    alerts = raise_alerts(figures, thresholds)
-    JSON.replace_run_dates(alerts, log, collect_dates(figures))
-    return JSON.read(spark, log, alerts.schema)
-
-
-def compare_volumes(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
-    """Each table's rows per calendar day, against the median of the four same weekdays before."""
-    deliveries = stack_sources(raw_orders.select("run_date"), raw_items.select("run_date"))
-    days = deliveries.groupBy("run_date").agg(
-        *[F.count_if(F.col("source_table") == table).alias(table) for table in (ORDERS, ITEMS)]
-    )
-    series = fill_gaps(days, "run_date").unpivot(
-        "run_date", [ORDERS, ITEMS], "source_table", "row_count"
-    )
-    by_day = Window.partitionBy("source_table").orderBy("run_date")
-    earlier = [F.lag("row_count", lag).over(by_day) for lag in BASELINE_LAGS]
-    middle_two = sum(earlier) - F.least(*earlier) - F.greatest(*earlier)
-    signal = (
-        F.when(F.col("row_count") == 0, "missing")
-        .when(F.col("ratio") < LOW_VOLUME, "low")
-        .when(F.col("ratio") > HIGH_VOLUME, "high")
-        .otherwise("normal")
-    )
-    return (
-        series.select("source_table", "run_date", "row_count", (middle_two / 2).alias("baseline"))
-        .withColumn("ratio", ratio(F.col("row_count"), F.col("baseline")))
-        .withColumn("signal", signal)
-    )
-
-
-def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily row counts with a signal that exposes missing and doubled files."""
-    book = Book.read(spark, data_dir)
-    return compare_volumes(book.raw_orders, book.raw_items)
-
-
-def measure_lags(book: Book) -> DataFrame:
-    """How many valid orders and items first came how many days after their order date."""
-    orders = book.versions.groupBy("order_id").agg(
-        F.min("run_date").alias("came_on"), F.lit(1).alias("line_count")
-    )
-    items = total_lines(book.items, ["order_id", F.col("run_date").alias("came_on")])
-    lags = (
-        book.join_valid_orders(stack_sources(orders, items))
-        .groupBy("source_table", F.date_diff("came_on", "order_date").alias("lag_days"))
-        .agg(F.sum("line_count").alias("row_count"))
-    )
-    table = Window.partitionBy("source_table")
-    share = F.sum("row_count").over(table.orderBy("lag_days")) / F.sum("row_count").over(table)
-    return lags.withColumn("cumulative_share", share)
-
-
-def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of delivery delays, which tells when a day can be closed."""
-    return measure_lags(Book.read(spark, data_dir))
-
-
-def _rate_check(metric: str, limit: float) -> Column:
-    affected = F.col(metric)
-    input_rows = F.col("input_orders" if metric.endswith("_orders") else "input_items")
-    raised = affected > input_rows * Decimal(str(limit))
-    return _check(raised, metric, affected, input_rows, limit)
-
-
-def _presence_check(table: str) -> Column:
-    input_rows = F.col(f"input_{table}")
-    return _check(input_rows == 0, f"no_{table}", input_rows, input_rows, None)
-
-
-def _check(
-    raised: Column, metric: str, affected: Column, input_rows: Column, limit: float | None
-) -> Column:
-    return F.struct(
-        raised.alias("raised"),
-        F.lit(metric).alias("metric"),
-        affected.alias("affected_rows"),
-        input_rows.alias("input_rows"),
-        F.lit(limit).cast("double").alias("threshold"),
-    )
+BASELINE_LAGS\u0020=\u0020(7,\u002014,\u002021,\u002028)
+LOW_VOLUME\u0020=\u00200.5
+HIGH_VOLUME\u0020=\u00201.5
+
+
+def\u0020raise_alerts(figures:\u0020DataFrame,\u0020thresholds:\u0020Mapping[str,\u0020float]\u0020=\u0020THRESHOLDS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020batch\u0020and\u0020rate\u0020strictly\u0020above\u0020its\u0020threshold,\u0020or\u0020per\u0020empty\u0020input."""
+\u0020\u0020\u0020\u0020checks\u0020=\u0020[_rate_check(metric,\u0020limit)\u0020for\u0020metric,\u0020limit\u0020in\u0020thresholds.items()]
+\u0020\u0020\u0020\u0020checks\u0020+=\u0020[_presence_check("orders"),\u0020_presence_check("items")]
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020figures.select("run_date",\u0020F.inline(F.array(*checks)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where("raised")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"metric",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"affected_rows",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"input_rows",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ratio(F.col("affected_rows"),\u0020F.col("input_rows")).alias("rate"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"threshold",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020quality_alerts(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,
+\u0020\u0020\u0020\u0020data_dir:\u0020str,
+\u0020\u0020\u0020\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None,
+\u0020\u0020\u0020\u0020thresholds:\u0020Mapping[str,\u0020float]\u0020=\u0020THRESHOLDS,
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Judge\u0020every\u0020batch,\u0020replace\u0020its\u0020alerts\u0020in\u0020the\u0020log\u0020under\u0020``output_dir``,\u0020and\u0020return\u0020the\u0020log."""
+\u0020\u0020\u0020\u0020log\u0020=\u0020f"{output_dir\u0020or\u0020scratch_folder(spark,\u0020'alerts')}/quality_alerts.json"
+\u0020\u0020\u0020\u0020figures\u0020=\u0020checkpoint(quality_figures(Book.read(spark,\u0020data_dir,\u0020per_run_date=True)))
+\u0020\u0020\u0020\u0020alerts\u0020=\u0020raise_alerts(figures,\u0020thresholds)
+\u0020\u0020\u0020\u0020JSON.replace_run_dates(alerts,\u0020log,\u0020collect_dates(figures))
+\u0020\u0020\u0020\u0020return\u0020JSON.read(spark,\u0020log,\u0020alerts.schema)
+
+
+def\u0020compare_volumes(raw_orders:\u0020DataFrame,\u0020raw_items:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020table's\u0020rows\u0020per\u0020calendar\u0020day,\u0020against\u0020the\u0020median\u0020of\u0020the\u0020four\u0020same\u0020weekdays\u0020before."""
+\u0020\u0020\u0020\u0020deliveries\u0020=\u0020stack_sources(raw_orders.select("run_date"),\u0020raw_items.select("run_date"))
+\u0020\u0020\u0020\u0020days\u0020=\u0020deliveries.groupBy("run_date").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.count_if(F.col("source_table")\u0020==\u0020table).alias(table)\u0020for\u0020table\u0020in\u0020(ORDERS,\u0020ITEMS)]
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020series\u0020=\u0020fill_gaps(days,\u0020"run_date").unpivot(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",\u0020[ORDERS,\u0020ITEMS],\u0020"source_table",\u0020"row_count"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020by_day\u0020=\u0020Window.partitionBy("source_table").orderBy("run_date")
+\u0020\u0020\u0020\u0020earlier\u0020=\u0020[F.lag("row_count",\u0020lag).over(by_day)\u0020for\u0020lag\u0020in\u0020BASELINE_LAGS]
+\u0020\u0020\u0020\u0020middle_two\u0020=\u0020sum(earlier)\u0020-\u0020F.least(*earlier)\u0020-\u0020F.greatest(*earlier)
+\u0020\u0020\u0020\u0020signal\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("row_count")\u0020==\u00200,\u0020"missing")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("ratio")\u0020<\u0020LOW_VOLUME,\u0020"low")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("ratio")\u0020>\u0020HIGH_VOLUME,\u0020"high")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise("normal")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020series.select("source_table",\u0020"run_date",\u0020"row_count",\u0020(middle_two\u0020/\u00202).alias("baseline"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("ratio",\u0020ratio(F.col("row_count"),\u0020F.col("baseline")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("signal",\u0020signal)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020volume_trend(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Daily\u0020row\u0020counts\u0020with\u0020a\u0020signal\u0020that\u0020exposes\u0020missing\u0020and\u0020doubled\u0020files."""
+\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020return\u0020compare_volumes(book.raw_orders,\u0020book.raw_items)
+
+
+def\u0020measure_lags(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020many\u0020valid\u0020orders\u0020and\u0020items\u0020first\u0020came\u0020how\u0020many\u0020days\u0020after\u0020their\u0020order\u0020date."""
+\u0020\u0020\u0020\u0020orders\u0020=\u0020book.versions.groupBy("order_id").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("run_date").alias("came_on"),\u0020F.lit(1).alias("line_count")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020items\u0020=\u0020total_lines(book.items,\u0020["order_id",\u0020F.col("run_date").alias("came_on")])
+\u0020\u0020\u0020\u0020lags\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020book.join_valid_orders(stack_sources(orders,\u0020items))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("source_table",\u0020F.date_diff("came_on",\u0020"order_date").alias("lag_days"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum("line_count").alias("row_count"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020table\u0020=\u0020Window.partitionBy("source_table")
+\u0020\u0020\u0020\u0020share\u0020=\u0020F.sum("row_count").over(table.orderBy("lag_days"))\u0020/\u0020F.sum("row_count").over(table)
+\u0020\u0020\u0020\u0020return\u0020lags.withColumn("cumulative_share",\u0020share)
+
+
+def\u0020arrival_lag(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020distribution\u0020of\u0020delivery\u0020delays,\u0020which\u0020tells\u0020when\u0020a\u0020day\u0020can\u0020be\u0020closed."""
+\u0020\u0020\u0020\u0020return\u0020measure_lags(Book.read(spark,\u0020data_dir))
+
+
+def\u0020_rate_check(metric:\u0020str,\u0020limit:\u0020float)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020affected\u0020=\u0020F.col(metric)
+\u0020\u0020\u0020\u0020input_rows\u0020=\u0020F.col("input_orders"\u0020if\u0020metric.endswith("_orders")\u0020else\u0020"input_items")
+\u0020\u0020\u0020\u0020raised\u0020=\u0020affected\u0020>\u0020input_rows\u0020*\u0020Decimal(str(limit))
+\u0020\u0020\u0020\u0020return\u0020_check(raised,\u0020metric,\u0020affected,\u0020input_rows,\u0020limit)
+
+
+def\u0020_presence_check(table:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020input_rows\u0020=\u0020F.col(f"input_{table}")
+\u0020\u0020\u0020\u0020return\u0020_check(input_rows\u0020==\u00200,\u0020f"no_{table}",\u0020input_rows,\u0020input_rows,\u0020None)
+
+
+def\u0020_check(
+\u0020\u0020\u0020\u0020raised:\u0020Column,\u0020metric:\u0020str,\u0020affected:\u0020Column,\u0020input_rows:\u0020Column,\u0020limit:\u0020float\u0020|\u0020None
+)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raised.alias("raised"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(metric).alias("metric"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020affected.alias("affected_rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020input_rows.alias("input_rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(limit).cast("double").alias("threshold"),
+\u0020\u0020\u0020\u0020)

@@ -1,123 +1,123 @@
-"""Items without a valid order: why they are orphans, and which of them can be released."""
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from daybook.functions.money import as_double
-from daybook.operators.bloom import BloomTable
-from daybook.operators.revenue import priced_lines, total_lines
-from daybook.operators.skew import find_hot_keys, lookup, never_broadcast
-from daybook.operators.timeline import order_timeline
-from daybook.operators.validation import REASON, is_valid_order
-from daybook.plans.book import Book
-from daybook.session import cached, run_together, scratch_folder
-from daybook.sources.formats import PARQUET
-
-
-def explain_orphans(book: Book) -> DataFrame:
-    """Each key among the orphan items, with its cause and what its items are worth."""
-    parents = book.orders.select("order_id", "line_id", F.col(REASON).alias("order_reason"))
-    orphans = (
-        total_lines(book.items, ["order_id"])
-        .join(never_broadcast(parents), "order_id", "left")
-        .where(F.col("line_id").isNull() | F.col("order_reason").isNotNull())
-    )
-    look_alikes = book.valid_orders.groupBy(_loose_key().alias("loose_key")).agg(
-        F.min("order_id").alias("look_alike")
-    )
-    cause = (
-        F.when(F.col("order_id").isNull(), "null_key")
-        .when(F.col("order_reason").isNotNull(), "rejected_order")
-        .when(F.col("look_alike").isNotNull(), "near_match")
-        .otherwise("unknown_order")
-    )
-    looks_alike = _loose_key() == F.col("loose_key")
-    return orphans.join(never_broadcast(look_alikes), looks_alike, "left").select(
-        "order_id",
-        cause.alias("cause"),
-        "order_reason",
-        F.when(cause == "near_match", F.col("look_alike")).alias("suggested_order_id"),
-        F.col("line_count").alias("item_count"),
-        as_double("amount"),
-    )
-
-
-def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why items are orphans: no key, a rejected order, a damaged key, or an order that never came."""
-    return explain_orphans(Book.read(spark, data_dir))
-
-
-def retry_orphans(book: Book) -> DataFrame:
-    """The items that are orphans in their own batch, with the first day their order is valid."""
-    keys = ["order_id", "run_date"]
-    valid_status = F.when(is_valid_order(), F.col("status")).alias("valid_status")
-    release = F.when(
-        F.col("known.valid_status").isNotNull(),
-        F.struct(
-            F.col("run_date").alias("released_on"), F.col("known.valid_status").alias("order_status")
-        ),
-    )
-    from_today_on = (
-        Window.partitionBy("order_id")
-        .orderBy(F.desc("run_date"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    days = order_timeline(book.versions, book.items, valid_status).select(
-        *keys,
-        F.col("delivered.valid_status").alias("status_in_batch"),
-        F.last(release, ignorenulls=True).over(from_today_on).alias("release"),
-    )
-    hot = find_hot_keys(book.items, keys)
-    return (
-        lookup(priced_lines(book.items), never_broadcast(days), keys, "left", hot)
-        .where(F.col("status_in_batch").isNull())
-        .select("run_date", "item_id", "order_id", as_double("amount"), "release.*")
-    )
-
-
-def recover_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Retry each batch's orphans against all other batches.
-
-    Replaces the tables ``released_items`` and ``remaining_orphans``, and returns the rows of both.
-    """
-    folder = output_dir or scratch_folder(spark, "orphans")
-    retried = retry_orphans(Book.read(spark, data_dir))
-    is_released = F.col("released_on").isNotNull()
-    with cached(retried):
-        released, remaining = run_together(
-            spark,
-            lambda: PARQUET.replace(retried.where(is_released), f"{folder}/released_items"),
-            lambda: PARQUET.replace(retried.where(~is_released), f"{folder}/remaining_orphans"),
-        )
-    return released.unionByName(remaining)
-
-
-def screen_items(items: DataFrame, known_keys: BloomTable) -> DataFrame:
-    """The order ids of cleaned ``items`` that are certainly not among ``known_keys``."""
-
-    def per_key(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id").agg(
-            F.count("*").alias("item_count"), F.min("run_date").alias("first_run_date")
-        )
-
-    keyed = items.select("order_id", "run_date").dropna()
-    if known_keys.fits_broadcast:
-        return per_key(known_keys.unknown(keyed, "order_id"))
-    return known_keys.unknown(per_key(keyed), "order_id")
-
-
-def approx_orphan_screen(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store a Bloom filter of all delivered order keys, and list the item keys that it rules out."""
-    path = f"{output_dir or scratch_folder(spark, 'screen')}/known_order_keys"
-    book = Book.read(spark, data_dir)
-    keys = book.versions.select("order_id").dropna()
-    expected_keys = keys.agg(F.approx_count_distinct("order_id")).first()[0]
-    BloomTable.build(keys, "order_id", expected_keys).save(path)
-    return screen_items(book.items, BloomTable.load(spark, path))
-
-
-def _loose_key() -> Column:
-    """The order id without what transit tends to damage: case and leading zeros."""
-    return F.ltrim(F.lower("order_id"), F.lit("0"))
+"""Items\u0020without\u0020a\u0020valid\u0020order:\u0020why\u0020they\u0020are\u0020orphans,\u0020and\u0020which\u0020of\u0020them\u0020can\u0020be\u0020released."""
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.money\u0020import\u0020as_double
+from\u0020daybook.operators.bloom\u0020import\u0020BloomTable
+from\u0020daybook.operators.revenue\u0020import\u0020priced_lines,\u0020total_lines
+from\u0020daybook.operators.skew\u0020import\u0020find_hot_keys,\u0020lookup,\u0020never_broadcast
+from\u0020daybook.operators.timeline\u0020import\u0020order_timeline
+from\u0020daybook.operators.validation\u0020import\u0020REASON,\u0020is_valid_order
+from\u0020daybook.plans.book\u0020import\u0020Book
+from\u0020daybook.session\u0020import\u0020cached,\u0020run_together,\u0020scratch_folder
+from\u0020daybook.sources.formats\u0020import\u0020PARQUET
+
+
+def\u0020explain_orphans(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020key\u0020among\u0020the\u0020orphan\u0020items,\u0020with\u0020its\u0020cause\u0020and\u0020what\u0020its\u0020items\u0020are\u0020worth."""
+\u0020\u0020\u0020\u0020parents\u0020=\u0020book.orders.select("order_id",\u0020"line_id",\u0020F.col(REASON).alias("order_reason"))
+\u0020\u0020\u0020\u0020orphans\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020total_lines(book.items,\u0020["order_id"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(never_broadcast(parents),\u0020"order_id",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("line_id").isNull()\u0020|\u0020F.col("order_reason").isNotNull())
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020look_alikes\u0020=\u0020book.valid_orders.groupBy(_loose_key().alias("loose_key")).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("order_id").alias("look_alike")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020cause\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("order_id").isNull(),\u0020"null_key")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("order_reason").isNotNull(),\u0020"rejected_order")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("look_alike").isNotNull(),\u0020"near_match")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise("unknown_order")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020looks_alike\u0020=\u0020_loose_key()\u0020==\u0020F.col("loose_key")
+\u0020\u0020\u0020\u0020return\u0020orphans.join(never_broadcast(look_alikes),\u0020looks_alike,\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cause.alias("cause"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_reason",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(cause\u0020==\u0020"near_match",\u0020F.col("look_alike")).alias("suggested_order_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("line_count").alias("item_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020as_double("amount"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020orphan_causes(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Why\u0020items\u0020are\u0020orphans:\u0020no\u0020key,\u0020a\u0020rejected\u0020order,\u0020a\u0020damaged\u0020key,\u0020or\u0020an\u0020order\u0020that\u0020never\u0020came."""
+\u0020\u0020\u0020\u0020return\u0020explain_orphans(Book.read(spark,\u0020data_dir))
+
+
+def\u0020retry_orphans(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020items\u0020that\u0020are\u0020orphans\u0020in\u0020their\u0020own\u0020batch,\u0020with\u0020the\u0020first\u0020day\u0020their\u0020order\u0020is\u0020valid."""
+\u0020\u0020\u0020\u0020keys\u0020=\u0020["order_id",\u0020"run_date"]
+\u0020\u0020\u0020\u0020valid_status\u0020=\u0020F.when(is_valid_order(),\u0020F.col("status")).alias("valid_status")
+\u0020\u0020\u0020\u0020release\u0020=\u0020F.when(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("known.valid_status").isNotNull(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("run_date").alias("released_on"),\u0020F.col("known.valid_status").alias("order_status")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020from_today_on\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Window.partitionBy("order_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.orderBy(F.desc("run_date"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.rowsBetween(Window.unboundedPreceding,\u0020Window.currentRow)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020days\u0020=\u0020order_timeline(book.versions,\u0020book.items,\u0020valid_status).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*keys,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("delivered.valid_status").alias("status_in_batch"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.last(release,\u0020ignorenulls=True).over(from_today_on).alias("release"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020hot\u0020=\u0020find_hot_keys(book.items,\u0020keys)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lookup(priced_lines(book.items),\u0020never_broadcast(days),\u0020keys,\u0020"left",\u0020hot)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("status_in_batch").isNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("run_date",\u0020"item_id",\u0020"order_id",\u0020as_double("amount"),\u0020"release.*")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020recover_orphans(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Retry\u0020each\u0020batch's\u0020orphans\u0020against\u0020all\u0020other\u0020batches.
+
+\u0020\u0020\u0020\u0020Replaces\u0020the\u0020tables\u0020``released_items``\u0020and\u0020``remaining_orphans``,\u0020and\u0020returns\u0020the\u0020rows\u0020of\u0020both.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020folder\u0020=\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"orphans")
+\u0020\u0020\u0020\u0020retried\u0020=\u0020retry_orphans(Book.read(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020is_released\u0020=\u0020F.col("released_on").isNotNull()
+\u0020\u0020\u0020\u0020with\u0020cached(retried):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020released,\u0020remaining\u0020=\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020PARQUET.replace(retried.where(is_released),\u0020f"{folder}/released_items"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020PARQUET.replace(retried.where(~is_released),\u0020f"{folder}/remaining_orphans"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020released.unionByName(remaining)
+
+
+def\u0020screen_items(items:\u0020DataFrame,\u0020known_keys:\u0020BloomTable)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020order\u0020ids\u0020of\u0020cleaned\u0020``items``\u0020that\u0020are\u0020certainly\u0020not\u0020among\u0020``known_keys``."""
+
+\u0020\u0020\u0020\u0020def\u0020per_key(rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rows.groupBy("order_id").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("item_count"),\u0020F.min("run_date").alias("first_run_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020keyed\u0020=\u0020items.select("order_id",\u0020"run_date").dropna()
+\u0020\u0020\u0020\u0020if\u0020known_keys.fits_broadcast:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020per_key(known_keys.unknown(keyed,\u0020"order_id"))
+\u0020\u0020\u0020\u0020return\u0020known_keys.unknown(per_key(keyed),\u0020"order_id")
+
+
+def\u0020approx_orphan_screen(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020a\u0020Bloom\u0020filter\u0020of\u0020all\u0020delivered\u0020order\u0020keys,\u0020and\u0020list\u0020the\u0020item\u0020keys\u0020that\u0020it\u0020rules\u0020out."""
+\u0020\u0020\u0020\u0020path\u0020=\u0020f"{output_dir\u0020or\u0020scratch_folder(spark,\u0020'screen')}/known_order_keys"
+\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020keys\u0020=\u0020book.versions.select("order_id").dropna()
+\u0020\u0020\u0020\u0020expected_keys\u0020=\u0020keys.agg(F.approx_count_distinct("order_id")).first()[0]
+\u0020\u0020\u0020\u0020BloomTable.build(keys,\u0020"order_id",\u0020expected_keys).save(path)
+\u0020\u0020\u0020\u0020return\u0020screen_items(book.items,\u0020BloomTable.load(spark,\u0020path))
+
+
+def\u0020_loose_key()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020order\u0020id\u0020without\u0020what\u0020transit\u0020tends\u0020to\u0020damage:\u0020case\u0020and\u0020leading\u0020zeros."""
+\u0020\u0020\u0020\u0020return\u0020F.ltrim(F.lower("order_id"),\u0020F.lit("0"))

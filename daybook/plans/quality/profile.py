@@ -1,57 +1,57 @@
-"""Where and when raw values go missing, get padded or stop parsing."""
-
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.functions.parsing import Parser
-from daybook.functions.text import clean_text
-from daybook.operators.cleaning import ITEM_PARSERS, ORDER_PARSERS, text_columns
-from daybook.plans.book import stack_sources
-from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
-
-
-def profile_columns(raw: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
-    """Counts per run date and text column, from one scan.
-
-    Cells are first merged per cleaned value, which spreads the exact distinct count of even one
-    huge batch over all tasks.
-    """
-    cells = raw.unpivot("run_date", text_columns(raw), "column_name", "cell")
-    value = F.col("text")
-    for name, parse in parsers.items():
-        value = F.when(F.col("column_name") == name, _canonical(name, parse)).otherwise(value)
-    values = (
-        cells.withColumn("text", clean_text(F.col("cell")))
-        .groupBy("run_date", "column_name", value.alias("value"))
-        .agg(
-            F.count("*").alias("cells"),
-            F.count("text").alias("filled"),
-            F.count_if(F.col("text") != F.col("cell")).alias("padded"),
-            F.max(F.length("cell")).alias("length"),
-        )
-    )
-    unparsed = F.when(F.col("value").isNull(), F.col("filled")).otherwise(0)
-    return values.groupBy("run_date", "column_name").agg(
-        F.sum("cells").alias("row_count"),
-        F.sum(F.col("cells") - F.col("filled")).alias("missing_count"),
-        F.sum("padded").alias("padded_count"),
-        F.sum(unparsed).alias("unparsed_count"),
-        F.count("value").alias("distinct_count"),
-        F.max("length").alias("max_length"),
-    )
-
-
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, padded, unparsed and distinct values of every raw column in every batch."""
-    orders = profile_columns(RAW_ORDERS.read(spark, data_dir), ORDER_PARSERS)
-    items = profile_columns(RAW_ITEMS.read(spark, data_dir), ITEM_PARSERS)
-    return stack_sources(orders, items)
-
-
-def _canonical(name: str, parse: Parser) -> Column:
-    """The parsed ``text`` as a string that is equal exactly for equal values."""
-    value = parse(F.col("text"))
-    # A printed instant is ambiguous in a session whose zone has daylight saving time.
-    return (F.unix_micros(value) if name == "ingested_at" else value).cast("string")
+"""Where\u0020and\u0020when\u0020raw\u0020values\u0020go\u0020missing,\u0020get\u0020padded\u0020or\u0020stop\u0020parsing."""
+
+from\u0020collections.abc\u0020import\u0020Mapping
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.parsing\u0020import\u0020Parser
+from\u0020daybook.functions.text\u0020import\u0020clean_text
+from\u0020daybook.operators.cleaning\u0020import\u0020ITEM_PARSERS,\u0020ORDER_PARSERS,\u0020text_columns
+from\u0020daybook.plans.book\u0020import\u0020stack_sources
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ITEMS,\u0020RAW_ORDERS
+
+
+def\u0020profile_columns(raw:\u0020DataFrame,\u0020parsers:\u0020Mapping[str,\u0020Parser])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Counts\u0020per\u0020run\u0020date\u0020and\u0020text\u0020column,\u0020from\u0020one\u0020scan.
+
+\u0020\u0020\u0020\u0020Cells\u0020are\u0020first\u0020merged\u0020per\u0020cleaned\u0020value,\u0020which\u0020spreads\u0020the\u0020exact\u0020distinct\u0020count\u0020of\u0020even\u0020one
+\u0020\u0020\u0020\u0020huge\u0020batch\u0020over\u0020all\u0020tasks.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020cells\u0020=\u0020raw.unpivot("run_date",\u0020text_columns(raw),\u0020"column_name",\u0020"cell")
+\u0020\u0020\u0020\u0020value\u0020=\u0020F.col("text")
+\u0020\u0020\u0020\u0020for\u0020name,\u0020parse\u0020in\u0020parsers.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020value\u0020=\u0020F.when(F.col("column_name")\u0020==\u0020name,\u0020_canonical(name,\u0020parse)).otherwise(value)
+\u0020\u0020\u0020\u0020values\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cells.withColumn("text",\u0020clean_text(F.col("cell")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("run_date",\u0020"column_name",\u0020value.alias("value"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("cells"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("text").alias("filled"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(F.col("text")\u0020!=\u0020F.col("cell")).alias("padded"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.length("cell")).alias("length"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020unparsed\u0020=\u0020F.when(F.col("value").isNull(),\u0020F.col("filled")).otherwise(0)
+\u0020\u0020\u0020\u0020return\u0020values.groupBy("run_date",\u0020"column_name").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("cells").alias("row_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(F.col("cells")\u0020-\u0020F.col("filled")).alias("missing_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("padded").alias("padded_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(unparsed).alias("unparsed_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("value").alias("distinct_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("length").alias("max_length"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020column_profile(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Missing,\u0020padded,\u0020unparsed\u0020and\u0020distinct\u0020values\u0020of\u0020every\u0020raw\u0020column\u0020in\u0020every\u0020batch."""
+\u0020\u0020\u0020\u0020orders\u0020=\u0020profile_columns(RAW_ORDERS.read(spark,\u0020data_dir),\u0020ORDER_PARSERS)
+\u0020\u0020\u0020\u0020items\u0020=\u0020profile_columns(RAW_ITEMS.read(spark,\u0020data_dir),\u0020ITEM_PARSERS)
+\u0020\u0020\u0020\u0020return\u0020stack_sources(orders,\u0020items)
+
+
+def\u0020_canonical(name:\u0020str,\u0020parse:\u0020Parser)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020parsed\u0020``text``\u0020as\u0020a\u0020string\u0020that\u0020is\u0020equal\u0020exactly\u0020for\u0020equal\u0020values."""
+\u0020\u0020\u0020\u0020value\u0020=\u0020parse(F.col("text"))
+\u0020\u0020\u0020\u0020#\u0020A\u0020printed\u0020instant\u0020is\u0020ambiguous\u0020in\u0020a\u0020session\u0020whose\u0020zone\u0020has\u0020daylight\u0020saving\u0020time.
+\u0020\u0020\u0020\u0020return\u0020(F.unix_micros(value)\u0020if\u0020name\u0020==\u0020"ingested_at"\u0020else\u0020value).cast("string")

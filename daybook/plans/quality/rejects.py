@@ -1,96 +1,96 @@
-"""Looking into the quarantine: hidden faults, samples to inspect, and the money involved."""
+"""Looking\u0020into\u0020the\u0020quarantine:\u0020hidden\u0020faults,\u0020samples\u0020to\u0020inspect,\u0020and\u0020the\u0020money\u0020involved."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.money import as_double, line_amount
-from daybook.operators import validation
-from daybook.operators.days import month_of
-from daybook.operators.revenue import COMPLETED
-from daybook.operators.sampling import sample_per_group
-from daybook.operators.validation import ORPHAN_ITEM, REASON, all_failures
-from daybook.plans.book import Book, stack_sources
-from daybook.plans.daily.backfill import list_rejects
+from\u0020daybook.functions.money\u0020import\u0020as_double,\u0020line_amount
+from\u0020daybook.operators\u0020import\u0020validation
+from\u0020daybook.operators.days\u0020import\u0020month_of
+from\u0020daybook.operators.revenue\u0020import\u0020COMPLETED
+from\u0020daybook.operators.sampling\u0020import\u0020sample_per_group
+from\u0020daybook.operators.validation\u0020import\u0020ORPHAN_ITEM,\u0020REASON,\u0020all_failures
+from\u0020daybook.plans.book\u0020import\u0020Book,\u0020stack_sources
+from\u0020daybook.plans.daily.backfill\u0020import\u0020list_rejects
 
 
-def count_failure_patterns(book: Book) -> DataFrame:
-    """The number of rejected rows for each combination of broken rules."""
-    orders = book.orders.select(
-        all_failures(validation.order_rules()).alias("failed_rules"), F.lit(1).alias("rows")
-    )
-    bad_values = all_failures(validation.item_value_rules()).alias("bad_values")
-    per_order = book.items.groupBy("order_id", bad_values).agg(F.count("*").alias("rows"))
-    failed_rules = F.concat_ws(
-        "+", F.nullif("bad_values", F.lit("")), F.when(F.col("status").isNull(), ORPHAN_ITEM)
-    )
-    items = book.join_valid_orders(per_order, "left").select(
-        failed_rules.alias("failed_rules"), "rows"
-    )
-    first_rule = F.substring_index("failed_rules", "+", 1)
-    return (
-        stack_sources(orders, items)
-        .where(F.col("failed_rules") != "")
-        .groupBy("source_table", "failed_rules", first_rule.alias("recorded_reason"))
-        .agg(F.sum("rows").alias("row_count"))
-    )
+def\u0020count_failure_patterns(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020number\u0020of\u0020rejected\u0020rows\u0020for\u0020each\u0020combination\u0020of\u0020broken\u0020rules."""
+\u0020\u0020\u0020\u0020orders\u0020=\u0020book.orders.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020all_failures(validation.order_rules()).alias("failed_rules"),\u0020F.lit(1).alias("rows")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020bad_values\u0020=\u0020all_failures(validation.item_value_rules()).alias("bad_values")
+\u0020\u0020\u0020\u0020per_order\u0020=\u0020book.items.groupBy("order_id",\u0020bad_values).agg(F.count("*").alias("rows"))
+\u0020\u0020\u0020\u0020failed_rules\u0020=\u0020F.concat_ws(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"+",\u0020F.nullif("bad_values",\u0020F.lit("")),\u0020F.when(F.col("status").isNull(),\u0020ORPHAN_ITEM)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020items\u0020=\u0020book.join_valid_orders(per_order,\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020failed_rules.alias("failed_rules"),\u0020"rows"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020first_rule\u0020=\u0020F.substring_index("failed_rules",\u0020"+",\u00201)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stack_sources(orders,\u0020items)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("failed_rules")\u0020!=\u0020"")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("source_table",\u0020"failed_rules",\u0020first_rule.alias("recorded_reason"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum("rows").alias("row_count"))
+\u0020\u0020\u0020\u0020)
 
 
-def rule_failure_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected rows by all the rules they break, showing what the one recorded reason hides."""
-    return count_failure_patterns(Book.read(spark, data_dir))
+def\u0020rule_failure_overlap(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Rejected\u0020rows\u0020by\u0020all\u0020the\u0020rules\u0020they\u0020break,\u0020showing\u0020what\u0020the\u0020one\u0020recorded\u0020reason\u0020hides."""
+\u0020\u0020\u0020\u0020return\u0020count_failure_patterns(Book.read(spark,\u0020data_dir))
 
 
-def reject_review_sample(
-    spark: SparkSession, data_dir: str, size: int = 25, seed: int = 0
-) -> DataFrame:
-    """A repeatable uniform sample of each reason's rejects, weighted to stand for all of them."""
-    ledger = list_rejects(Book.read(spark, data_dir, per_run_date=True))
-    population = F.col("population")
-    return sample_per_group(ledger, [REASON], size, seed).select(
-        REASON,
-        "sample_no",
-        "source_table",
-        "run_date",
-        "order_id",
-        "item_id",
-        population,
-        (population / F.least(population, F.lit(size))).alias("weight"),
-    )
+def\u0020reject_review_sample(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020size:\u0020int\u0020=\u002025,\u0020seed:\u0020int\u0020=\u00200
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020repeatable\u0020uniform\u0020sample\u0020of\u0020each\u0020reason's\u0020rejects,\u0020weighted\u0020to\u0020stand\u0020for\u0020all\u0020of\u0020them."""
+\u0020\u0020\u0020\u0020ledger\u0020=\u0020list_rejects(Book.read(spark,\u0020data_dir,\u0020per_run_date=True))
+\u0020\u0020\u0020\u0020population\u0020=\u0020F.col("population")
+\u0020\u0020\u0020\u0020return\u0020sample_per_group(ledger,\u0020[REASON],\u0020size,\u0020seed).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020REASON,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"sample_no",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"source_table",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"item_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020population,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(population\u0020/\u0020F.least(population,\u0020F.lit(size))).alias("weight"),
+\u0020\u0020\u0020\u0020)
 
 
-def account_for_items(book: Book) -> DataFrame:
-    """The items and their amount per month of delivery, fate and order status."""
-    run_month = month_of("run_date").alias("run_month")
-    per_order = (
-        validation.tag_item_values(book.items)
-        .groupBy("order_id", run_month, REASON)
-        .agg(F.count("*").alias("items"), F.sum(line_amount()).alias("amount"))
-    )
-    reason, status = F.col(REASON), F.col("status")
-    bucket = (
-        F.when(reason.isNotNull(), reason)
-        .when(status.isNull(), ORPHAN_ITEM)
-        .when(status == COMPLETED, "recognized")
-        .otherwise("not_completed")
-    )
-    buckets = (
-        book.join_valid_orders(per_order, "left")
-        .groupBy(
-            "run_month", bucket.alias("bucket"), F.when(reason.isNull(), status).alias("order_status")
-        )
-        .agg(F.sum("items").alias("item_count"), F.sum("amount").alias("amount"))
-    )
-    months = book.raw_items.groupBy(run_month).agg(F.count("*").alias("month_items"))
-    return buckets.join(F.broadcast(months), "run_month").select(
-        "run_month",
-        "bucket",
-        "order_status",
-        "item_count",
-        (F.col("item_count") / F.col("month_items")).alias("item_share"),
-        as_double("amount"),
-    )
+def\u0020account_for_items(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020items\u0020and\u0020their\u0020amount\u0020per\u0020month\u0020of\u0020delivery,\u0020fate\u0020and\u0020order\u0020status."""
+\u0020\u0020\u0020\u0020run_month\u0020=\u0020month_of("run_date").alias("run_month")
+\u0020\u0020\u0020\u0020per_order\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020validation.tag_item_values(book.items)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_id",\u0020run_month,\u0020REASON)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("items"),\u0020F.sum(line_amount()).alias("amount"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020reason,\u0020status\u0020=\u0020F.col(REASON),\u0020F.col("status")
+\u0020\u0020\u0020\u0020bucket\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(reason.isNotNull(),\u0020reason)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(status.isNull(),\u0020ORPHAN_ITEM)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(status\u0020==\u0020COMPLETED,\u0020"recognized")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise("not_completed")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020buckets\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020book.join_valid_orders(per_order,\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_month",\u0020bucket.alias("bucket"),\u0020F.when(reason.isNull(),\u0020status).alias("order_status")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum("items").alias("item_count"),\u0020F.sum("amount").alias("amount"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020months\u0020=\u0020book.raw_items.groupBy(run_month).agg(F.count("*").alias("month_items"))
+\u0020\u0020\u0020\u0020return\u0020buckets.join(F.broadcast(months),\u0020"run_month").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_month",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"bucket",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_status",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"item_count",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("item_count")\u0020/\u0020F.col("month_items")).alias("item_share"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020as_double("amount"),
+\u0020\u0020\u0020\u0020)
 
 
-def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered item accounted for: rejected, held by an open order, or earning revenue."""
-    return account_for_items(Book.read(spark, data_dir))
+def\u0020revenue_waterfall(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020delivered\u0020item\u0020accounted\u0020for:\u0020rejected,\u0020held\u0020by\u0020an\u0020open\u0020order,\u0020or\u0020earning\u0020revenue."""
+\u0020\u0020\u0020\u0020return\u0020account_for_items(Book.read(spark,\u0020data_dir))

@@ -1,68 +1,68 @@
-"""Items that pass validation and still distort revenue."""
+"""Items\u0020that\u0020pass\u0020validation\u0020and\u0020still\u0020distort\u0020revenue."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.functions.money import ratio
-from daybook.operators.cleaning import where_parsed
-from daybook.operators.ordered import medians
-from daybook.operators.revenue import priced_lines
-from daybook.operators.skew import find_hot_keys, lookup
-from daybook.plans.book import Book
+from\u0020daybook.functions.money\u0020import\u0020ratio
+from\u0020daybook.operators.cleaning\u0020import\u0020where_parsed
+from\u0020daybook.operators.ordered\u0020import\u0020medians
+from\u0020daybook.operators.revenue\u0020import\u0020priced_lines
+from\u0020daybook.operators.skew\u0020import\u0020find_hot_keys,\u0020lookup
+from\u0020daybook.plans.book\u0020import\u0020Book
 
 
-def find_repeats(book: Book) -> DataFrame:
-    """Each item id that earns more than once within its order."""
-    keys = ["order_id", "item_id"]
-    lines = book.items.dropna(subset=keys)
-    ordinary, hot = find_hot_keys(lines, keys).split(priced_lines(lines))
-    # Few items repeat, so the single ones are dropped ahead of the costly distinct counts.
-    copies = F.count("*").over(Window.partitionBy(keys))
-    repeats = ordinary.withColumn("copies", copies).where(F.col("copies") > 1).drop("copies")
-    totals = (
-        (repeats if hot is None else repeats.unionByName(hot))
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("copy_count"),
-            F.count_distinct("run_date").alias("batch_count"),
-            F.count_distinct(F.struct("product_id", "quantity", "unit_price")).alias("variant_count"),
-            F.sum("amount").cast("double").alias("counted_amount"),
-            F.min("amount").cast("double").alias("min_amount"),
-            F.max("amount").cast("double").alias("max_amount"),
-        )
-        .where(F.col("copy_count") > 1)
-    )
-    return book.of_completed_orders(totals).select(*keys, "order_date", *totals.drop(*keys).columns)
+def\u0020find_repeats(book:\u0020Book)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020item\u0020id\u0020that\u0020earns\u0020more\u0020than\u0020once\u0020within\u0020its\u0020order."""
+\u0020\u0020\u0020\u0020keys\u0020=\u0020["order_id",\u0020"item_id"]
+\u0020\u0020\u0020\u0020lines\u0020=\u0020book.items.dropna(subset=keys)
+\u0020\u0020\u0020\u0020ordinary,\u0020hot\u0020=\u0020find_hot_keys(lines,\u0020keys).split(priced_lines(lines))
+\u0020\u0020\u0020\u0020#\u0020Few\u0020items\u0020repeat,\u0020so\u0020the\u0020single\u0020ones\u0020are\u0020dropped\u0020ahead\u0020of\u0020the\u0020costly\u0020distinct\u0020counts.
+\u0020\u0020\u0020\u0020copies\u0020=\u0020F.count("*").over(Window.partitionBy(keys))
+\u0020\u0020\u0020\u0020repeats\u0020=\u0020ordinary.withColumn("copies",\u0020copies).where(F.col("copies")\u0020>\u00201).drop("copies")
+\u0020\u0020\u0020\u0020totals\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(repeats\u0020if\u0020hot\u0020is\u0020None\u0020else\u0020repeats.unionByName(hot))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(keys)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("copy_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_distinct("run_date").alias("batch_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_distinct(F.struct("product_id",\u0020"quantity",\u0020"unit_price")).alias("variant_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("amount").cast("double").alias("counted_amount"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("amount").cast("double").alias("min_amount"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("amount").cast("double").alias("max_amount"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("copy_count")\u0020>\u00201)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020book.of_completed_orders(totals).select(*keys,\u0020"order_date",\u0020*totals.drop(*keys).columns)
 
 
-def repeated_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue that comes from items delivered more than once, which the daily job counts."""
-    return find_repeats(Book.read(spark, data_dir))
+def\u0020repeated_items(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020revenue\u0020that\u0020comes\u0020from\u0020items\u0020delivered\u0020more\u0020than\u0020once,\u0020which\u0020the\u0020daily\u0020job\u0020counts."""
+\u0020\u0020\u0020\u0020return\u0020find_repeats(Book.read(spark,\u0020data_dir))
 
 
-def find_price_outliers(items: DataFrame, factor: int = 5, min_prices: int = 5) -> DataFrame:
-    """The items priced over ``factor`` times above or below their product's exact median.
+def\u0020find_price_outliers(items:\u0020DataFrame,\u0020factor:\u0020int\u0020=\u00205,\u0020min_prices:\u0020int\u0020=\u00205)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020items\u0020priced\u0020over\u0020``factor``\u0020times\u0020above\u0020or\u0020below\u0020their\u0020product's\u0020exact\u0020median.
 
-    Products with fewer than ``min_prices`` positive prices are not judged.
-    """
-    price, median = F.col("unit_price"), F.col("median")
-    priced = where_parsed(items, F.col("product_id").isNotNull() & (price > 0))
-    usual = medians(priced, ["product_id"], "unit_price").where(F.col("value_count") >= min_prices)
-    return (
-        lookup(priced, usual, ["product_id"], hot=find_hot_keys(items, ["product_id"]))
-        .where((price > median * factor) | (price * factor < median))
-        .select(
-            "run_date",
-            "item_id",
-            "order_id",
-            "product_id",
-            price,
-            median.cast("double").alias("median_price"),
-            ratio(price, median).alias("price_ratio"),
-        )
-    )
+\u0020\u0020\u0020\u0020Products\u0020with\u0020fewer\u0020than\u0020``min_prices``\u0020positive\u0020prices\u0020are\u0020not\u0020judged.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020price,\u0020median\u0020=\u0020F.col("unit_price"),\u0020F.col("median")
+\u0020\u0020\u0020\u0020priced\u0020=\u0020where_parsed(items,\u0020F.col("product_id").isNotNull()\u0020&\u0020(price\u0020>\u00200))
+\u0020\u0020\u0020\u0020usual\u0020=\u0020medians(priced,\u0020["product_id"],\u0020"unit_price").where(F.col("value_count")\u0020>=\u0020min_prices)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lookup(priced,\u0020usual,\u0020["product_id"],\u0020hot=find_hot_keys(items,\u0020["product_id"]))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where((price\u0020>\u0020median\u0020*\u0020factor)\u0020|\u0020(price\u0020*\u0020factor\u0020<\u0020median))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"item_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"product_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020price,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020median.cast("double").alias("median_price"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ratio(price,\u0020median).alias("price_ratio"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items whose price is positive but far from the usual price of their product."""
-    return find_price_outliers(Book.read(spark, data_dir).items)
+def\u0020price_outliers(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Items\u0020whose\u0020price\u0020is\u0020positive\u0020but\u0020far\u0020from\u0020the\u0020usual\u0020price\u0020of\u0020their\u0020product."""
+\u0020\u0020\u0020\u0020return\u0020find_price_outliers(Book.read(spark,\u0020data_dir).items)

@@ -1,96 +1,96 @@
-"""The Spark session, its shared scratch space, and running independent actions side by side."""
-
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import Any
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_ACTIONS = 8
-
-# No result depends on these settings, so the jobs also run in a session made elsewhere.
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+"""The\u0020Spark\u0020session,\u0020its\u0020shared\u0020scratch\u0020space,\u0020and\u0020running\u0020independent\u0020actions\u0020side\u0020by\u0020side."""
+
+import\u0020tempfile
+import\u0020uuid
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Iterator,\u0020Mapping
+from\u0020concurrent.futures\u0020import\u0020ThreadPoolExecutor
+from\u0020contextlib\u0020import\u0020contextmanager
+from\u0020typing\u0020import\u0020Any
+
+from\u0020pyspark\u0020import\u0020inheritable_thread_target
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql.types\u0020import\u0020StructType
+
+SHARED_FOLDER_SETTING\u0020=\u0020"spark.checkpoint.dir"
+MAX_CONCURRENT_ACTIONS\u0020=\u00208
+
+#\u0020No\u0020result\u0020depends\u0020on\u0020these\u0020settings,\u0020so\u0020the\u0020jobs\u0020also\u0020run\u0020in\u0020a\u0020session\u0020made\u0020elsewhere.
+SESSION_SETTINGS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"spark.ui.enabled":\u0020"false",
+\u0020\u0020\u0020\u0020"spark.sql.session.timeZone":\u0020"UTC",
+\u0020\u0020\u0020\u0020"spark.cleaner.referenceTracking.cleanCheckpoints":\u0020"true",
+\u0020\u0020\u0020\u0020"spark.python.sql.dataFrameDebugging.enabled":\u0020"false",
+\u0020\u0020\u0020\u0020"spark.sql.codegen.cache.maxEntries":\u0020"2000",
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and the cluster's size come from ``spark-submit``."""
-    chosen = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("daybook").config(map=chosen).getOrCreate()
+def\u0020build_session(settings:\u0020Mapping[str,\u0020str]\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020SparkSession:
+\u0020\u0020\u0020\u0020"""Start\u0020or\u0020join\u0020a\u0020session.\u0020The\u0020master\u0020and\u0020the\u0020cluster's\u0020size\u0020come\u0020from\u0020``spark-submit``."""
+\u0020\u0020\u0020\u0020chosen\u0020=\u0020{**SESSION_SETTINGS,\u0020**(settings\u0020or\u0020{})}
+\u0020\u0020\u0020\u0020return\u0020SparkSession.builder.appName("daybook").config(map=chosen).getOrCreate()
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+def\u0020runs_in_one_process(spark:\u0020SparkSession)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020"""Whether\u0020all\u0020tasks\u0020run\u0020inside\u0020the\u0020session's\u0020own\u0020JVM."""
+\u0020\u0020\u0020\u0020master\u0020=\u0020spark.sparkContext.master
+\u0020\u0020\u0020\u0020return\u0020master\u0020==\u0020"local"\u0020or\u0020master.startswith("local[")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def\u0020shuffle_partitions(spark:\u0020SparkSession)\u0020->\u0020int:
+\u0020\u0020\u0020\u0020"""The\u0020number\u0020of\u0020tasks\u0020that\u0020a\u0020shuffle\u0020is\u0020spread\u0020over."""
+\u0020\u0020\u0020\u0020return\u0020int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+def\u0020shared_folder(spark:\u0020SparkSession)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020folder\u0020that\u0020every\u0020executor\u0020can\u0020reach,\u0020as\u0020named\u0020by\u0020``spark.checkpoint.dir``.
 
-    Only a session that runs in one process may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not runs_in_one_process(spark):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="daybook-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+\u0020\u0020\u0020\u0020Only\u0020a\u0020session\u0020that\u0020runs\u0020in\u0020one\u0020process\u0020may\u0020leave\u0020it\u0020unset,\u0020and\u0020then\u0020gets\u0020a\u0020temporary\u0020folder.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020context\u0020=\u0020spark.sparkContext
+\u0020\u0020\u0020\u0020folder\u0020=\u0020spark.conf.get(SHARED_FOLDER_SETTING,\u0020None)\u0020or\u0020context.getCheckpointDir()
+\u0020\u0020\u0020\u0020if\u0020not\u0020folder:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020runs_in_one_process(spark):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError(f"Set\u0020{SHARED_FOLDER_SETTING}\u0020to\u0020a\u0020folder\u0020that\u0020all\u0020executors\u0020share")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder\u0020=\u0020tempfile.mkdtemp(prefix="daybook-")
+\u0020\u0020\u0020\u0020if\u0020context.getCheckpointDir()\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020context.setCheckpointDir(folder)
+\u0020\u0020\u0020\u0020return\u0020folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/daybook/{purpose}-{uuid.uuid4().hex}"
+def\u0020scratch_folder(spark:\u0020SparkSession,\u0020purpose:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""A\u0020path\u0020in\u0020the\u0020shared\u0020folder\u0020that\u0020no\u0020other\u0020run\u0020uses."""
+\u0020\u0020\u0020\u0020return\u0020f"{shared_folder(spark)}/daybook/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive the loss of an executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def\u0020checkpoint(rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Compute\u0020``rows``\u0020once\u0020into\u0020the\u0020shared\u0020folder,\u0020where\u0020they\u0020outlive\u0020the\u0020loss\u0020of\u0020an\u0020executor."""
+\u0020\u0020\u0020\u0020shared_folder(rows.sparkSession)
+\u0020\u0020\u0020\u0020return\u0020rows.checkpoint()
 
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so that joins and unions with it vanish."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select().to(fields.toNullable()).limit(0)
+def\u0020empty_frame(spark:\u0020SparkSession,\u0020schema:\u0020StructType\u0020|\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020frame\u0020that\u0020the\u0020optimizer\u0020knows\u0020to\u0020be\u0020empty,\u0020so\u0020that\u0020joins\u0020and\u0020unions\u0020with\u0020it\u0020vanish."""
+\u0020\u0020\u0020\u0020fields\u0020=\u0020StructType.fromDDL(schema)\u0020if\u0020isinstance(schema,\u0020str)\u0020else\u0020schema
+\u0020\u0020\u0020\u0020return\u0020spark.range(0).select().to(fields.toNullable()).limit(0)
 
 
 @contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep ``frames`` cached for the actions inside the block, and no longer."""
-    for frame in frames:
-        frame.persist()
-    try:
-        yield
-    finally:
-        for frame in reversed(frames):
-            frame.unpersist()
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
-
-    All actions have ended when this returns their results or raises the first one's error.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+def\u0020cached(*frames:\u0020DataFrame)\u0020->\u0020Iterator[None]:
+\u0020\u0020\u0020\u0020"""Keep\u0020``frames``\u0020cached\u0020for\u0020the\u0020actions\u0020inside\u0020the\u0020block,\u0020and\u0020no\u0020longer."""
+\u0020\u0020\u0020\u0020for\u0020frame\u0020in\u0020frames:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020frame.persist()
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield
+\u0020\u0020\u0020\u0020finally:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020frame\u0020in\u0020reversed(frames):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020frame.unpersist()
+
+
+def\u0020run_together(spark:\u0020SparkSession,\u0020*actions:\u0020Callable[[],\u0020Any])\u0020->\u0020list[Any]:
+\u0020\u0020\u0020\u0020"""Run\u0020independent\u0020Spark\u0020actions\u0020at\u0020once,\u0020so\u0020that\u0020one's\u0020last\u0020tasks\u0020don't\u0020idle\u0020the\u0020cluster.
+
+\u0020\u0020\u0020\u0020All\u0020actions\u0020have\u0020ended\u0020when\u0020this\u0020returns\u0020their\u0020results\u0020or\u0020raises\u0020the\u0020first\u0020one's\u0020error.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020with\u0020ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)\u0020as\u0020pool:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020futures\u0020=\u0020[pool.submit(inheritable_thread_target(spark)(action))\u0020for\u0020action\u0020in\u0020actions]
+\u0020\u0020\u0020\u0020return\u0020[future.result()\u0020for\u0020future\u0020in\u0020futures]

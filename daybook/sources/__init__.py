@@ -1 +1 @@
-"""Readers and writers. Paths may lie on any file system that Spark is set up for."""
+"""Readers\u0020and\u0020writers.\u0020Paths\u0020may\u0020lie\u0020on\u0020any\u0020file\u0020system\u0020that\u0020Spark\u0020is\u0020set\u0020up\u0020for."""

@@ -1,158 +1,158 @@
-"""The dated pair of CSV files that makes up a batch.
+"""The\u0020dated\u0020pair\u0020of\u0020CSV\u0020files\u0020that\u0020makes\u0020up\u0020a\u0020batch.
 
-Either file may also be a folder of part files with equal headers, taken in the order of their names.
+Either\u0020file\u0020may\u0020also\u0020be\u0020a\u0020folder\u0020of\u0020part\u0020files\u0020with\u0020equal\u0020headers,\u0020taken\u0020in\u0020the\u0020order\u0020of\u0020their\u0020names.
 """
 
-import csv
-import re
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from daybook.functions.csv_fields import BYTE_ORDER_MARK, is_blank, split_fields
-from daybook.operators.validation import REASON
-from daybook.session import run_together
-from daybook.sources.csv_records import read_records
-from daybook.sources.formats import CSV
-from daybook.sources.storage import Location
-
-ORDERS = "orders"
-ITEMS = "order_items"
-
-# The columns that each kind of file must have. Any others are passed through.
-REQUIRED_COLUMNS = {
-    ORDERS: ("order_id", "customer_id", "order_date", "status", "ingested_at"),
-    ITEMS: ("order_id", "quantity", "unit_price", "ingested_at"),
+import\u0020csv
+import\u0020re
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020datetime\u0020import\u0020date
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.types\u0020import\u0020StringType,\u0020StructField,\u0020StructType
+
+from\u0020daybook.functions.csv_fields\u0020import\u0020BYTE_ORDER_MARK,\u0020is_blank,\u0020split_fields
+from\u0020daybook.operators.validation\u0020import\u0020REASON
+from\u0020daybook.session\u0020import\u0020run_together
+from\u0020daybook.sources.csv_records\u0020import\u0020read_records
+from\u0020daybook.sources.formats\u0020import\u0020CSV
+from\u0020daybook.sources.storage\u0020import\u0020Location
+
+ORDERS\u0020=\u0020"orders"
+ITEMS\u0020=\u0020"order_items"
+
+#\u0020The\u0020columns\u0020that\u0020each\u0020kind\u0020of\u0020file\u0020must\u0020have.\u0020Any\u0020others\u0020are\u0020passed\u0020through.
+REQUIRED_COLUMNS\u0020=\u0020{
+\u0020\u0020\u0020\u0020ORDERS:\u0020("order_id",\u0020"customer_id",\u0020"order_date",\u0020"status",\u0020"ingested_at"),
+\u0020\u0020\u0020\u0020ITEMS:\u0020("order_id",\u0020"quantity",\u0020"unit_price",\u0020"ingested_at"),
 }
 
-# Names that the job gives to columns of its own.
-_RESERVED_NAMES = ("", "line_id", "run_date", "duplicates_removed", REASON)
-_UNEVEN_RECORD = "_uneven_record"
-
-
-def parse_run_date(text: str) -> date:
-    """The run date, which must be a real date written exactly ``YYYY-MM-DD``."""
-    try:
-        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text, re.ASCII):
-            return date.fromisoformat(text)
-    except (TypeError, ValueError):
-        pass
-    raise ValueError(f"The run date must be a real date written YYYY-MM-DD, not {text!r}")
-
-
-def batch_file(input_dir: str, kind: str, run_date: date) -> str:
-    """The path of a batch's orders or items file."""
-    return f"{input_dir}/{kind}_{run_date}.csv"
-
-
-def read_batch(spark: SparkSession, input_dir: str, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """The raw orders and items of a batch. The run date picks the files and filters no row."""
-
-    def read(kind: str) -> DataFrame:
-        rows = read_as_text(spark, batch_file(input_dir, kind, run_date), REQUIRED_COLUMNS[kind])
-        return rows.withColumn("run_date", F.lit(run_date))
-
-    return read(ORDERS), read(ITEMS).drop("line_id")
-
-
-def export_batch(
-    raw_orders: DataFrame, raw_items: DataFrame, input_dir: str, run_date: date
-) -> None:
-    """Write stored raw rows as the part files of one batch, the orders in their delivery order."""
-    spark = raw_orders.sparkSession
-    orders = raw_orders.orderBy("line_id").drop("line_id", "run_date")
-    items = raw_items.drop("run_date")
-    # Each part is later read by one task, so there should be one for every core.
-    cores = spark.sparkContext.defaultParallelism
-    if items.rdd.getNumPartitions() < cores:
-        items = items.repartition(cores)
-    run_together(
-        spark,
-        lambda: CSV.replace(orders, batch_file(input_dir, ORDERS, run_date)),
-        lambda: CSV.replace(items, batch_file(input_dir, ITEMS, run_date)),
-    )
-
-
-def read_as_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """A headed CSV file with every column as text, and a ``line_id`` that sorts in file order.
-
-    A missing file raises ``FileNotFoundError`` and missing ``required`` columns ``ValueError``.
-    Blank lines are skipped, empty fields are null, and short records are padded with nulls. A
-    record with too many fields or bad quoting fails the action that reads it.
-    """
-    source = Location(spark, path)
-    header = _read_header(source)
-    names = normalize_names(header)
-    if missing := sorted(set(required) - set(names)):
-        raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
-    return _read_parts(source, header, names) if source.is_folder() else _read_file(source, names)
-
-
-def normalize_names(header: Sequence[str]) -> list[str]:
-    """Trimmed, lower-case names. A repeated or reserved name gets its position as a suffix."""
-    names: list[str] = []
-    for position, written in enumerate(header, start=1):
-        name = written.strip().lower()
-        while name in names or name in _RESERVED_NAMES:
-            name = f"{name}_{position}"
-        names.append(name)
-    return names
-
-
-def _read_header(source: Location) -> list[str]:
-    if not source.exists():
-        raise FileNotFoundError(f"The input file {source.path} does not exist")
-    parts = [source / name for name in source.names()[:1]] if source.is_folder() else [source]
-    line = parts[0].first_line() if parts else None
-    return next(csv.reader([(line or "").removeprefix(BYTE_ORDER_MARK)]))
-
-
-def _read_file(source: Location, names: Sequence[str]) -> DataFrame:
-    """A single file of any size, split over many tasks."""
-    text = F.col("text")
-    fields = F.when(_fits(F.col("fields"), names), F.col("fields")).otherwise(_refuse(source, text))
-    cells = [F.nullif(F.get("fields", index), F.lit("")) for index in range(len(names))]
-    return (
-        read_records(source.spark, source.path)
-        .where(~is_blank(text))
-        .withColumn("fields", split_fields(text))
-        .withColumn("fields", fields)
-        .select("line_id", *cells)
-        .toDF("line_id", *names)
-    )
-
-
-def _read_parts(source: Location, header: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """A folder of parts, each of which Spark's own reader takes whole."""
-    # Spark binds columns by position. Given the header as the schema, it checks that of every part.
-    is_checkable = len({name.lower() for name in header if name}) == len(header)
-    scanned = header if is_checkable else names
-    records = source.spark.read.options(**CSV.options, columnPruning=False).csv(
-        source.path,
-        StructType([StructField(name, StringType()) for name in (*scanned, _UNEVEN_RECORD)]),
-        enforceSchema=not is_checkable,
-        unescapedQuoteHandling="RAISE_ERROR",
-        columnNameOfCorruptRecord=_UNEVEN_RECORD,
-    )
-    part = F.col("_metadata.file_name")
-    place = F.struct(F.length(part), part, F.monotonically_increasing_id())
-    # Spark keeps the text of a record whose width isn't the header's: a blank, short or long one.
-    uneven = F.col(_UNEVEN_RECORD)
-    is_record = (
-        F.when(uneven.isNull(), True)
-        .when(_fits(split_fields(uneven), names), ~is_blank(uneven))
-        .otherwise(_refuse(source, uneven))
-    )
-    numbered = records.select(place, "*").toDF("line_id", *names, _UNEVEN_RECORD)
-    return numbered.where(is_record).drop(_UNEVEN_RECORD)
-
-
-def _fits(fields: Column, names: Sequence[str]) -> Column:
-    return F.size(fields).between(1, len(names))
-
-
-def _refuse(source: Location, record: Column) -> Column:
-    return F.raise_error(F.concat(F.lit(f"Malformed record in {source.path}: "), record))
+#\u0020Names\u0020that\u0020the\u0020job\u0020gives\u0020to\u0020columns\u0020of\u0020its\u0020own.
+_RESERVED_NAMES\u0020=\u0020("",\u0020"line_id",\u0020"run_date",\u0020"duplicates_removed",\u0020REASON)
+_UNEVEN_RECORD\u0020=\u0020"_uneven_record"
+
+
+def\u0020parse_run_date(text:\u0020str)\u0020->\u0020date:
+\u0020\u0020\u0020\u0020"""The\u0020run\u0020date,\u0020which\u0020must\u0020be\u0020a\u0020real\u0020date\u0020written\u0020exactly\u0020``YYYY-MM-DD``."""
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020re.fullmatch(r"\d{4}-\d{2}-\d{2}",\u0020text,\u0020re.ASCII):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020date.fromisoformat(text)
+\u0020\u0020\u0020\u0020except\u0020(TypeError,\u0020ValueError):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pass
+\u0020\u0020\u0020\u0020raise\u0020ValueError(f"The\u0020run\u0020date\u0020must\u0020be\u0020a\u0020real\u0020date\u0020written\u0020YYYY-MM-DD,\u0020not\u0020{text!r}")
+
+
+def\u0020batch_file(input_dir:\u0020str,\u0020kind:\u0020str,\u0020run_date:\u0020date)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020path\u0020of\u0020a\u0020batch's\u0020orders\u0020or\u0020items\u0020file."""
+\u0020\u0020\u0020\u0020return\u0020f"{input_dir}/{kind}_{run_date}.csv"
+
+
+def\u0020read_batch(spark:\u0020SparkSession,\u0020input_dir:\u0020str,\u0020run_date:\u0020date)\u0020->\u0020tuple[DataFrame,\u0020DataFrame]:
+\u0020\u0020\u0020\u0020"""The\u0020raw\u0020orders\u0020and\u0020items\u0020of\u0020a\u0020batch.\u0020The\u0020run\u0020date\u0020picks\u0020the\u0020files\u0020and\u0020filters\u0020no\u0020row."""
+
+\u0020\u0020\u0020\u0020def\u0020read(kind:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020read_as_text(spark,\u0020batch_file(input_dir,\u0020kind,\u0020run_date),\u0020REQUIRED_COLUMNS[kind])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rows.withColumn("run_date",\u0020F.lit(run_date))
+
+\u0020\u0020\u0020\u0020return\u0020read(ORDERS),\u0020read(ITEMS).drop("line_id")
+
+
+def\u0020export_batch(
+\u0020\u0020\u0020\u0020raw_orders:\u0020DataFrame,\u0020raw_items:\u0020DataFrame,\u0020input_dir:\u0020str,\u0020run_date:\u0020date
+)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Write\u0020stored\u0020raw\u0020rows\u0020as\u0020the\u0020part\u0020files\u0020of\u0020one\u0020batch,\u0020the\u0020orders\u0020in\u0020their\u0020delivery\u0020order."""
+\u0020\u0020\u0020\u0020spark\u0020=\u0020raw_orders.sparkSession
+\u0020\u0020\u0020\u0020orders\u0020=\u0020raw_orders.orderBy("line_id").drop("line_id",\u0020"run_date")
+\u0020\u0020\u0020\u0020items\u0020=\u0020raw_items.drop("run_date")
+\u0020\u0020\u0020\u0020#\u0020Each\u0020part\u0020is\u0020later\u0020read\u0020by\u0020one\u0020task,\u0020so\u0020there\u0020should\u0020be\u0020one\u0020for\u0020every\u0020core.
+\u0020\u0020\u0020\u0020cores\u0020=\u0020spark.sparkContext.defaultParallelism
+\u0020\u0020\u0020\u0020if\u0020items.rdd.getNumPartitions()\u0020<\u0020cores:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020items\u0020=\u0020items.repartition(cores)
+\u0020\u0020\u0020\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020CSV.replace(orders,\u0020batch_file(input_dir,\u0020ORDERS,\u0020run_date)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020CSV.replace(items,\u0020batch_file(input_dir,\u0020ITEMS,\u0020run_date)),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020read_as_text(spark:\u0020SparkSession,\u0020path:\u0020str,\u0020required:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020headed\u0020CSV\u0020file\u0020with\u0020every\u0020column\u0020as\u0020text,\u0020and\u0020a\u0020``line_id``\u0020that\u0020sorts\u0020in\u0020file\u0020order.
+
+\u0020\u0020\u0020\u0020A\u0020missing\u0020file\u0020raises\u0020``FileNotFoundError``\u0020and\u0020missing\u0020``required``\u0020columns\u0020``ValueError``.
+\u0020\u0020\u0020\u0020Blank\u0020lines\u0020are\u0020skipped,\u0020empty\u0020fields\u0020are\u0020null,\u0020and\u0020short\u0020records\u0020are\u0020padded\u0020with\u0020nulls.\u0020A
+\u0020\u0020\u0020\u0020record\u0020with\u0020too\u0020many\u0020fields\u0020or\u0020bad\u0020quoting\u0020fails\u0020the\u0020action\u0020that\u0020reads\u0020it.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020source\u0020=\u0020Location(spark,\u0020path)
+\u0020\u0020\u0020\u0020header\u0020=\u0020_read_header(source)
+\u0020\u0020\u0020\u0020names\u0020=\u0020normalize_names(header)
+\u0020\u0020\u0020\u0020if\u0020missing\u0020:=\u0020sorted(set(required)\u0020-\u0020set(names)):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError(f"{path}\u0020lacks\u0020required\u0020columns:\u0020{',\u0020'.join(missing)}")
+\u0020\u0020\u0020\u0020return\u0020_read_parts(source,\u0020header,\u0020names)\u0020if\u0020source.is_folder()\u0020else\u0020_read_file(source,\u0020names)
+
+
+def\u0020normalize_names(header:\u0020Sequence[str])\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020"""Trimmed,\u0020lower-case\u0020names.\u0020A\u0020repeated\u0020or\u0020reserved\u0020name\u0020gets\u0020its\u0020position\u0020as\u0020a\u0020suffix."""
+\u0020\u0020\u0020\u0020names:\u0020list[str]\u0020=\u0020[]
+\u0020\u0020\u0020\u0020for\u0020position,\u0020written\u0020in\u0020enumerate(header,\u0020start=1):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020name\u0020=\u0020written.strip().lower()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020while\u0020name\u0020in\u0020names\u0020or\u0020name\u0020in\u0020_RESERVED_NAMES:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020name\u0020=\u0020f"{name}_{position}"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020names.append(name)
+\u0020\u0020\u0020\u0020return\u0020names
+
+
+def\u0020_read_header(source:\u0020Location)\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020if\u0020not\u0020source.exists():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020FileNotFoundError(f"The\u0020input\u0020file\u0020{source.path}\u0020does\u0020not\u0020exist")
+\u0020\u0020\u0020\u0020parts\u0020=\u0020[source\u0020/\u0020name\u0020for\u0020name\u0020in\u0020source.names()[:1]]\u0020if\u0020source.is_folder()\u0020else\u0020[source]
+\u0020\u0020\u0020\u0020line\u0020=\u0020parts[0].first_line()\u0020if\u0020parts\u0020else\u0020None
+\u0020\u0020\u0020\u0020return\u0020next(csv.reader([(line\u0020or\u0020"").removeprefix(BYTE_ORDER_MARK)]))
+
+
+def\u0020_read_file(source:\u0020Location,\u0020names:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020single\u0020file\u0020of\u0020any\u0020size,\u0020split\u0020over\u0020many\u0020tasks."""
+\u0020\u0020\u0020\u0020text\u0020=\u0020F.col("text")
+\u0020\u0020\u0020\u0020fields\u0020=\u0020F.when(_fits(F.col("fields"),\u0020names),\u0020F.col("fields")).otherwise(_refuse(source,\u0020text))
+\u0020\u0020\u0020\u0020cells\u0020=\u0020[F.nullif(F.get("fields",\u0020index),\u0020F.lit(""))\u0020for\u0020index\u0020in\u0020range(len(names))]
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020read_records(source.spark,\u0020source.path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(~is_blank(text))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("fields",\u0020split_fields(text))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("fields",\u0020fields)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("line_id",\u0020*cells)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.toDF("line_id",\u0020*names)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_read_parts(source:\u0020Location,\u0020header:\u0020Sequence[str],\u0020names:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020folder\u0020of\u0020parts,\u0020each\u0020of\u0020which\u0020Spark's\u0020own\u0020reader\u0020takes\u0020whole."""
+\u0020\u0020\u0020\u0020#\u0020Spark\u0020binds\u0020columns\u0020by\u0020position.\u0020Given\u0020the\u0020header\u0020as\u0020the\u0020schema,\u0020it\u0020checks\u0020that\u0020of\u0020every\u0020part.
+\u0020\u0020\u0020\u0020is_checkable\u0020=\u0020len({name.lower()\u0020for\u0020name\u0020in\u0020header\u0020if\u0020name})\u0020==\u0020len(header)
+\u0020\u0020\u0020\u0020scanned\u0020=\u0020header\u0020if\u0020is_checkable\u0020else\u0020names
+\u0020\u0020\u0020\u0020records\u0020=\u0020source.spark.read.options(**CSV.options,\u0020columnPruning=False).csv(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020source.path,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020StructType([StructField(name,\u0020StringType())\u0020for\u0020name\u0020in\u0020(*scanned,\u0020_UNEVEN_RECORD)]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020enforceSchema=not\u0020is_checkable,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unescapedQuoteHandling="RAISE_ERROR",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020columnNameOfCorruptRecord=_UNEVEN_RECORD,
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020part\u0020=\u0020F.col("_metadata.file_name")
+\u0020\u0020\u0020\u0020place\u0020=\u0020F.struct(F.length(part),\u0020part,\u0020F.monotonically_increasing_id())
+\u0020\u0020\u0020\u0020#\u0020Spark\u0020keeps\u0020the\u0020text\u0020of\u0020a\u0020record\u0020whose\u0020width\u0020isn't\u0020the\u0020header's:\u0020a\u0020blank,\u0020short\u0020or\u0020long\u0020one.
+\u0020\u0020\u0020\u0020uneven\u0020=\u0020F.col(_UNEVEN_RECORD)
+\u0020\u0020\u0020\u0020is_record\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(uneven.isNull(),\u0020True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(_fits(split_fields(uneven),\u0020names),\u0020~is_blank(uneven))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise(_refuse(source,\u0020uneven))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020numbered\u0020=\u0020records.select(place,\u0020"*").toDF("line_id",\u0020*names,\u0020_UNEVEN_RECORD)
+\u0020\u0020\u0020\u0020return\u0020numbered.where(is_record).drop(_UNEVEN_RECORD)
+
+
+def\u0020_fits(fields:\u0020Column,\u0020names:\u0020Sequence[str])\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.size(fields).between(1,\u0020len(names))
+
+
+def\u0020_refuse(source:\u0020Location,\u0020record:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.raise_error(F.concat(F.lit(f"Malformed\u0020record\u0020in\u0020{source.path}:\u0020"),\u0020record))

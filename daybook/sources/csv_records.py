@@ -1,98 +1,98 @@
-"""Reading the records of one large CSV file in parallel, even if quoted fields hold line breaks.
+"""Reading\u0020the\u0020records\u0020of\u0020one\u0020large\u0020CSV\u0020file\u0020in\u0020parallel,\u0020even\u0020if\u0020quoted\u0020fields\u0020hold\u0020line\u0020breaks.
 
-Spark's own reader would take such a file in a single task, because a split cannot tell whether it
-starts inside quotes. Here every split works out both cases, and a pass over one row per split
-settles which applies.
+Spark's\u0020own\u0020reader\u0020would\u0020take\u0020such\u0020a\u0020file\u0020in\u0020a\u0020single\u0020task,\u0020because\u0020a\u0020split\u0020cannot\u0020tell\u0020whether\u0020it
+starts\u0020inside\u0020quotes.\u0020Here\u0020every\u0020split\u0020works\u0020out\u0020both\u0020cases,\u0020and\u0020a\u0020pass\u0020over\u0020one\u0020row\u0020per\u0020split
+settles\u0020which\u0020applies.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from daybook.functions.csv_fields import ends_inside_quotes
-from daybook.operators.ordered import walk_in_slices
-from daybook.session import checkpoint
-
-# A longer record is taken for a stray quote that has swallowed the lines after it.
-MAX_RECORD_BYTES = 2**28
-
-_ROWS_PER_PARTITION = 2**33
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``text`` of each record after the header line, with a ``line_id`` in file order."""
-    place = F.struct(
-        F.col("_metadata.file_block_start").alias("split"),
-        (F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias("row"),
-    )
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .select(place.alias("line_id"), F.col("value").alias("text"))
-        .where((F.col("line_id.split") > 0) | (F.col("line_id.row") > 0))
-    )
-    text = F.col("text")
-    if not lines.where(ends_inside_quotes(text)).isEmpty():
-        lines = _join_broken_records(_mark_breaks(lines), path)
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("text", without_return)
-
-
-def _mark_breaks(lines: DataFrame) -> DataFrame:
-    """Add whether each line ``starts_inside`` and ``ends_inside`` a quoted field."""
-    text = F.col("text")
-    in_split = Window.partitionBy("split").orderBy("line_id.row")
-    steps = lines.withColumns(
-        {
-            "split": F.col("line_id.split"),
-            "if_outside": ends_inside_quotes(text),
-            "if_inside": ends_inside_quotes(F.concat(F.lit('"'), text)),
-        }
-    )
-    chained = checkpoint(_chain(steps, in_split))
-    splits = chained.groupBy("split").agg(
-        *[F.max_by(case, "line_id.row").alias(case) for case in ("if_outside", "if_inside")]
-    )
-    entries = _chain(splits, Window.orderBy("split")).select(
-        "split", F.col("before_if_outside").alias("split_starts_inside")
-    )
-
-    def actual(prefix: str) -> Column:
-        inside, outside = F.col(f"{prefix}if_inside"), F.col(f"{prefix}if_outside")
-        return F.when(F.col("split_starts_inside"), inside).otherwise(outside)
-
-    return chained.join(F.broadcast(entries), "split").select(
-        "line_id", text, actual("before_").alias("starts_inside"), actual("").alias("ends_inside")
-    )
-
-
-def _chain(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Compose the steps of each window, in order.
-
-    A step says whether it ends inside quotes, ``if_outside`` and ``if_inside`` at its own start.
-    The result says so for the start of the window, both after the step and before it. A step
-    keeps the state, flips it or sets it, so the last one to set it and the flips since decide.
-    """
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
-    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
-    cases = {"if_outside": False, "if_inside": True}
-    return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-        .withColumns({c: F.coalesce(last_set, F.lit(start)) != flipped for c, start in cases.items()})
-        .withColumns({f"before_{c}": F.lag(c, 1, start).over(window) for c, start in cases.items()})
-        .drop("flipped")
-    )
-
-
-def _join_broken_records(lines: DataFrame, path: str) -> DataFrame:
-    """Join the lines of each record that spans several. No other line is shuffled again."""
-    is_piece = F.col("starts_inside") | F.col("ends_inside")
-    pieces = lines.where(is_piece).withColumn("firsts", (~F.col("starts_inside")).cast("bigint"))
-    records = walk_in_slices(pieces, [], ["line_id"], sums=["firsts"]).groupBy("running_firsts")
-    sizes = records.agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    if not sizes.where(F.col("bytes") > MAX_RECORD_BYTES).isEmpty():
-        raise ValueError(f"{path} has a quoted field that is not closed")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "text")))
-    joined = records.agg(
-        F.min("line_id").alias("line_id"), F.array_join(in_order["text"], "\n").alias("text")
-    )
-    return lines.where(~is_piece).select("line_id", "text").union(joined.select("line_id", "text"))
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession,\u0020Window,\u0020WindowSpec
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.csv_fields\u0020import\u0020ends_inside_quotes
+from\u0020daybook.operators.ordered\u0020import\u0020walk_in_slices
+from\u0020daybook.session\u0020import\u0020checkpoint
+
+#\u0020A\u0020longer\u0020record\u0020is\u0020taken\u0020for\u0020a\u0020stray\u0020quote\u0020that\u0020has\u0020swallowed\u0020the\u0020lines\u0020after\u0020it.
+MAX_RECORD_BYTES\u0020=\u00202**28
+
+_ROWS_PER_PARTITION\u0020=\u00202**33
+
+
+def\u0020read_records(spark:\u0020SparkSession,\u0020path:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020``text``\u0020of\u0020each\u0020record\u0020after\u0020the\u0020header\u0020line,\u0020with\u0020a\u0020``line_id``\u0020in\u0020file\u0020order."""
+\u0020\u0020\u0020\u0020place\u0020=\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("_metadata.file_block_start").alias("split"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.monotonically_increasing_id()\u0020%\u0020_ROWS_PER_PARTITION).alias("row"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020lines\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.read.text(path,\u0020lineSep="\n")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(place.alias("line_id"),\u0020F.col("value").alias("text"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where((F.col("line_id.split")\u0020>\u00200)\u0020|\u0020(F.col("line_id.row")\u0020>\u00200))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020text\u0020=\u0020F.col("text")
+\u0020\u0020\u0020\u0020if\u0020not\u0020lines.where(ends_inside_quotes(text)).isEmpty():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lines\u0020=\u0020_join_broken_records(_mark_breaks(lines),\u0020path)
+\u0020\u0020\u0020\u0020without_return\u0020=\u0020F.when(text.endswith("\r"),\u0020F.left(text,\u0020F.length(text)\u0020-\u00201)).otherwise(text)
+\u0020\u0020\u0020\u0020return\u0020lines.withColumn("text",\u0020without_return)
+
+
+def\u0020_mark_breaks(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020whether\u0020each\u0020line\u0020``starts_inside``\u0020and\u0020``ends_inside``\u0020a\u0020quoted\u0020field."""
+\u0020\u0020\u0020\u0020text\u0020=\u0020F.col("text")
+\u0020\u0020\u0020\u0020in_split\u0020=\u0020Window.partitionBy("split").orderBy("line_id.row")
+\u0020\u0020\u0020\u0020steps\u0020=\u0020lines.withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"split":\u0020F.col("line_id.split"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"if_outside":\u0020ends_inside_quotes(text),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"if_inside":\u0020ends_inside_quotes(F.concat(F.lit('"'),\u0020text)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020chained\u0020=\u0020checkpoint(_chain(steps,\u0020in_split))
+\u0020\u0020\u0020\u0020splits\u0020=\u0020chained.groupBy("split").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.max_by(case,\u0020"line_id.row").alias(case)\u0020for\u0020case\u0020in\u0020("if_outside",\u0020"if_inside")]
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020entries\u0020=\u0020_chain(splits,\u0020Window.orderBy("split")).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"split",\u0020F.col("before_if_outside").alias("split_starts_inside")
+\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020def\u0020actual(prefix:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020inside,\u0020outside\u0020=\u0020F.col(f"{prefix}if_inside"),\u0020F.col(f"{prefix}if_outside")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.when(F.col("split_starts_inside"),\u0020inside).otherwise(outside)
+
+\u0020\u0020\u0020\u0020return\u0020chained.join(F.broadcast(entries),\u0020"split").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"line_id",\u0020text,\u0020actual("before_").alias("starts_inside"),\u0020actual("").alias("ends_inside")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_chain(steps:\u0020DataFrame,\u0020window:\u0020WindowSpec)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Compose\u0020the\u0020steps\u0020of\u0020each\u0020window,\u0020in\u0020order.
+
+\u0020\u0020\u0020\u0020A\u0020step\u0020says\u0020whether\u0020it\u0020ends\u0020inside\u0020quotes,\u0020``if_outside``\u0020and\u0020``if_inside``\u0020at\u0020its\u0020own\u0020start.
+\u0020\u0020\u0020\u0020The\u0020result\u0020says\u0020so\u0020for\u0020the\u0020start\u0020of\u0020the\u0020window,\u0020both\u0020after\u0020the\u0020step\u0020and\u0020before\u0020it.\u0020A\u0020step
+\u0020\u0020\u0020\u0020keeps\u0020the\u0020state,\u0020flips\u0020it\u0020or\u0020sets\u0020it,\u0020so\u0020the\u0020last\u0020one\u0020to\u0020set\u0020it\u0020and\u0020the\u0020flips\u0020since\u0020decide.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020so_far\u0020=\u0020window.rowsBetween(Window.unboundedPreceding,\u0020Window.currentRow)
+\u0020\u0020\u0020\u0020outside,\u0020inside,\u0020flipped\u0020=\u0020F.col("if_outside"),\u0020F.col("if_inside"),\u0020F.col("flipped")
+\u0020\u0020\u0020\u0020last_set\u0020=\u0020F.last(F.when(outside\u0020==\u0020inside,\u0020outside\u0020!=\u0020flipped),\u0020ignorenulls=True).over(so_far)
+\u0020\u0020\u0020\u0020cases\u0020=\u0020{"if_outside":\u0020False,\u0020"if_inside":\u0020True}
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020steps.withColumn("flipped",\u0020F.count_if(outside\u0020&\u0020~inside).over(so_far)\u0020%\u00202\u0020==\u00201)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumns({c:\u0020F.coalesce(last_set,\u0020F.lit(start))\u0020!=\u0020flipped\u0020for\u0020c,\u0020start\u0020in\u0020cases.items()})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumns({f"before_{c}":\u0020F.lag(c,\u00201,\u0020start).over(window)\u0020for\u0020c,\u0020start\u0020in\u0020cases.items()})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.drop("flipped")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_join_broken_records(lines:\u0020DataFrame,\u0020path:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Join\u0020the\u0020lines\u0020of\u0020each\u0020record\u0020that\u0020spans\u0020several.\u0020No\u0020other\u0020line\u0020is\u0020shuffled\u0020again."""
+\u0020\u0020\u0020\u0020is_piece\u0020=\u0020F.col("starts_inside")\u0020|\u0020F.col("ends_inside")
+\u0020\u0020\u0020\u0020pieces\u0020=\u0020lines.where(is_piece).withColumn("firsts",\u0020(~F.col("starts_inside")).cast("bigint"))
+\u0020\u0020\u0020\u0020records\u0020=\u0020walk_in_slices(pieces,\u0020[],\u0020["line_id"],\u0020sums=["firsts"]).groupBy("running_firsts")
+\u0020\u0020\u0020\u0020sizes\u0020=\u0020records.agg(F.sum(F.octet_length("text")\u0020+\u00201).alias("bytes"))
+\u0020\u0020\u0020\u0020if\u0020not\u0020sizes.where(F.col("bytes")\u0020>\u0020MAX_RECORD_BYTES).isEmpty():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError(f"{path}\u0020has\u0020a\u0020quoted\u0020field\u0020that\u0020is\u0020not\u0020closed")
+\u0020\u0020\u0020\u0020in_order\u0020=\u0020F.sort_array(F.collect_list(F.struct("line_id",\u0020"text")))
+\u0020\u0020\u0020\u0020joined\u0020=\u0020records.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("line_id").alias("line_id"),\u0020F.array_join(in_order["text"],\u0020"\n").alias("text")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020lines.where(~is_piece).select("line_id",\u0020"text").union(joined.select("line_id",\u0020"text"))

@@ -1,81 +1,81 @@
-"""The file formats of all outputs, and replacing a whole output or some of its run dates."""
+"""The\u0020file\u0020formats\u0020of\u0020all\u0020outputs,\u0020and\u0020replacing\u0020a\u0020whole\u0020output\u0020or\u0020some\u0020of\u0020its\u0020run\u0020dates."""
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import date
+from\u0020collections.abc\u0020import\u0020Collection,\u0020Mapping,\u0020Sequence
+from\u0020dataclasses\u0020import\u0020dataclass,\u0020field
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020DataFrameWriter,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.types\u0020import\u0020StructType
 
-from daybook.functions.text import named
-from daybook.operators.days import collect_dates
-from daybook.session import cached, empty_frame, shuffle_partitions
-from daybook.sources.storage import Location
+from\u0020daybook.functions.text\u0020import\u0020named
+from\u0020daybook.operators.days\u0020import\u0020collect_dates
+from\u0020daybook.session\u0020import\u0020cached,\u0020empty_frame,\u0020shuffle_partitions
+from\u0020daybook.sources.storage\u0020import\u0020Location
 
 
 @dataclass(frozen=True)
-class Format:
-    """A Spark data source with the options under which its files are written and read."""
+class\u0020Format:
+\u0020\u0020\u0020\u0020"""A\u0020Spark\u0020data\u0020source\u0020with\u0020the\u0020options\u0020under\u0020which\u0020its\u0020files\u0020are\u0020written\u0020and\u0020read."""
 
-    source: str
-    options: Mapping[str, str | bool] = field(default_factory=dict)
+\u0020\u0020\u0020\u0020source:\u0020str
+\u0020\u0020\u0020\u0020options:\u0020Mapping[str,\u0020str\u0020|\u0020bool]\u0020=\u0020field(default_factory=dict)
 
-    def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-        """The rows at ``path``, with the columns in the order of ``schema``; none if it is absent."""
-        nothing = empty_frame(spark, schema)
-        if not Location(spark, path).exists():
-            return nothing
-        reader = spark.read.format(self.source).options(**self.options).schema(schema)
-        return reader.load(path).select(*map(named, nothing.columns))
+\u0020\u0020\u0020\u0020def\u0020read(self,\u0020spark:\u0020SparkSession,\u0020path:\u0020str,\u0020schema:\u0020StructType\u0020|\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020rows\u0020at\u0020``path``,\u0020with\u0020the\u0020columns\u0020in\u0020the\u0020order\u0020of\u0020``schema``;\u0020none\u0020if\u0020it\u0020is\u0020absent."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020nothing\u0020=\u0020empty_frame(spark,\u0020schema)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020Location(spark,\u0020path).exists():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020nothing
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reader\u0020=\u0020spark.read.format(self.source).options(**self.options).schema(schema)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020reader.load(path).select(*map(named,\u0020nothing.columns))
 
-    def withdraw(self, spark: SparkSession, path: str, schema: str) -> None:
-        """Empty an output that vouches for others, before those are replaced."""
-        if Location(spark, path).exists():
-            self.replace(empty_frame(spark, schema), path)
+\u0020\u0020\u0020\u0020def\u0020withdraw(self,\u0020spark:\u0020SparkSession,\u0020path:\u0020str,\u0020schema:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Empty\u0020an\u0020output\u0020that\u0020vouches\u0020for\u0020others,\u0020before\u0020those\u0020are\u0020replaced."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020Location(spark,\u0020path).exists():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.replace(empty_frame(spark,\u0020schema),\u0020path)
 
-    def replace(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of the folder ``path``, and return them as stored."""
-        self._writer(rows, "static").partitionBy(*partition_by).save(path)
-        return self.read(rows.sparkSession, path, rows.schema)
+\u0020\u0020\u0020\u0020def\u0020replace(self,\u0020rows:\u0020DataFrame,\u0020path:\u0020str,\u0020partition_by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Make\u0020``rows``\u0020the\u0020whole\u0020content\u0020of\u0020the\u0020folder\u0020``path``,\u0020and\u0020return\u0020them\u0020as\u0020stored."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._writer(rows,\u0020"static").partitionBy(*partition_by).save(path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.read(rows.sparkSession,\u0020path,\u0020rows.schema)
 
-    def replace_run_dates(
-        self, rows: DataFrame, path: str, run_dates: Collection[date], order: Sequence[str] = ()
-    ) -> None:
-        """Make ``rows`` the content of the partitions of ``run_dates``, leaving all others.
+\u0020\u0020\u0020\u0020def\u0020replace_run_dates(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self,\u0020rows:\u0020DataFrame,\u0020path:\u0020str,\u0020run_dates:\u0020Collection[date],\u0020order:\u0020Sequence[str]\u0020=\u0020()
+\u0020\u0020\u0020\u0020)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Make\u0020``rows``\u0020the\u0020content\u0020of\u0020the\u0020partitions\u0020of\u0020``run_dates``,\u0020leaving\u0020all\u0020others.
 
-        Range partitioning gives a small date one file and spreads a large date over many tasks.
-        """
-        spark = rows.sparkSession
-        stored = set(Location(spark, path).names())
-        stale = {day for day in run_dates if f"run_date={day}" in stored}
-        with cached(rows):
-            within_date = order or [F.spark_partition_id()]
-            spread = rows.repartitionByRange(shuffle_partitions(spark), "run_date", *within_date)
-            arranged = spread.sortWithinPartitions("run_date", *order)
-            self._writer(arranged, "dynamic").partitionBy("run_date").save(path)
-            if stale:
-                stale -= set(collect_dates(rows))
-        # A dynamic overwrite only touches the dates that have rows now.
-        for day in sorted(stale):
-            self.replace(rows.drop("run_date").limit(0), f"{path}/run_date={day}")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Range\u0020partitioning\u0020gives\u0020a\u0020small\u0020date\u0020one\u0020file\u0020and\u0020spreads\u0020a\u0020large\u0020date\u0020over\u0020many\u0020tasks.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark\u0020=\u0020rows.sparkSession
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored\u0020=\u0020set(Location(spark,\u0020path).names())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stale\u0020=\u0020{day\u0020for\u0020day\u0020in\u0020run_dates\u0020if\u0020f"run_date={day}"\u0020in\u0020stored}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020cached(rows):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020within_date\u0020=\u0020order\u0020or\u0020[F.spark_partition_id()]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spread\u0020=\u0020rows.repartitionByRange(shuffle_partitions(spark),\u0020"run_date",\u0020*within_date)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020arranged\u0020=\u0020spread.sortWithinPartitions("run_date",\u0020*order)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._writer(arranged,\u0020"dynamic").partitionBy("run_date").save(path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020stale:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stale\u0020-=\u0020set(collect_dates(rows))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020A\u0020dynamic\u0020overwrite\u0020only\u0020touches\u0020the\u0020dates\u0020that\u0020have\u0020rows\u0020now.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020day\u0020in\u0020sorted(stale):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.replace(rows.drop("run_date").limit(0),\u0020f"{path}/run_date={day}")
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.format(self.source).mode("overwrite")
-        return writer.options(partitionOverwriteMode=overwrite_mode, **self.options)
+\u0020\u0020\u0020\u0020def\u0020_writer(self,\u0020rows:\u0020DataFrame,\u0020overwrite_mode:\u0020str)\u0020->\u0020DataFrameWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020writer\u0020=\u0020rows.write.format(self.source).mode("overwrite")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020writer.options(partitionOverwriteMode=overwrite_mode,\u0020**self.options)
 
 
-CSV = Format(
-    "csv",
-    {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    },
+CSV\u0020=\u0020Format(
+\u0020\u0020\u0020\u0020"csv",
+\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"header":\u0020True,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"escape":\u0020'"',
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"multiLine":\u0020True,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"ignoreLeadingWhiteSpace":\u0020False,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"ignoreTrailingWhiteSpace":\u0020False,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"timeZone":\u0020"UTC",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"timestampFormat":\u0020"yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+\u0020\u0020\u0020\u0020},
 )
-JSON = Format("json", {"ignoreNullFields": False})
-PARQUET = Format("parquet")
+JSON\u0020=\u0020Format("json",\u0020{"ignoreNullFields":\u0020False})
+PARQUET\u0020=\u0020Format("parquet")

@@ -1,159 +1,159 @@
-"""An input folder whose CSV files were landed, unparsed, in a table of files and one of records.
+"""An\u0020input\u0020folder\u0020whose\u0020CSV\u0020files\u0020were\u0020landed,\u0020unparsed,\u0020in\u0020a\u0020table\u0020of\u0020files\u0020and\u0020one\u0020of\u0020records.
 
-Every file is read by its own header, and all files are read in the same distributed pass.
+Every\u0020file\u0020is\u0020read\u0020by\u0020its\u0020own\u0020header,\u0020and\u0020all\u0020files\u0020are\u0020read\u0020in\u0020the\u0020same\u0020distributed\u0020pass.
 """
 
-from collections.abc import Sequence
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from daybook.functions.csv_fields import header_names, is_blank, split_fields
-from daybook.functions.money import or_zero
-from daybook.functions.parsing import DATE_FORM, parse_plain_date
-from daybook.functions.text import NULL_TOKENS, null_if_token, trim_to_null
-from daybook.operators.skew import HotKeys, find_hot_keys, lookup
-from daybook.sources.csv_files import ITEMS, ORDERS, REQUIRED_COLUMNS
-from daybook.sources.tables import LANDED_FILES, LANDED_RECORDS
-
-# The states of a batch. The faults are listed in the order in which a file is examined.
-READY = "ready"
-MISSING_FILE = "missing_file"
-MISSING_COLUMNS = "missing_columns"
-MALFORMED_RECORD = "malformed_record"
-
-# The columns that the daily job knows in each kind of file.
-KNOWN_COLUMNS = {
-    ORDERS: REQUIRED_COLUMNS[ORDERS],
-    ITEMS: ("item_id", "order_id", "product_id", "quantity", "unit_price", "ingested_at"),
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020functools\u0020import\u0020cached_property
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020daybook.functions.csv_fields\u0020import\u0020header_names,\u0020is_blank,\u0020split_fields
+from\u0020daybook.functions.money\u0020import\u0020or_zero
+from\u0020daybook.functions.parsing\u0020import\u0020DATE_FORM,\u0020parse_plain_date
+from\u0020daybook.functions.text\u0020import\u0020NULL_TOKENS,\u0020null_if_token,\u0020trim_to_null
+from\u0020daybook.operators.skew\u0020import\u0020HotKeys,\u0020find_hot_keys,\u0020lookup
+from\u0020daybook.sources.csv_files\u0020import\u0020ITEMS,\u0020ORDERS,\u0020REQUIRED_COLUMNS
+from\u0020daybook.sources.tables\u0020import\u0020LANDED_FILES,\u0020LANDED_RECORDS
+
+#\u0020The\u0020states\u0020of\u0020a\u0020batch.\u0020The\u0020faults\u0020are\u0020listed\u0020in\u0020the\u0020order\u0020in\u0020which\u0020a\u0020file\u0020is\u0020examined.
+READY\u0020=\u0020"ready"
+MISSING_FILE\u0020=\u0020"missing_file"
+MISSING_COLUMNS\u0020=\u0020"missing_columns"
+MALFORMED_RECORD\u0020=\u0020"malformed_record"
+
+#\u0020The\u0020columns\u0020that\u0020the\u0020daily\u0020job\u0020knows\u0020in\u0020each\u0020kind\u0020of\u0020file.
+KNOWN_COLUMNS\u0020=\u0020{
+\u0020\u0020\u0020\u0020ORDERS:\u0020REQUIRED_COLUMNS[ORDERS],
+\u0020\u0020\u0020\u0020ITEMS:\u0020("item_id",\u0020"order_id",\u0020"product_id",\u0020"quantity",\u0020"unit_price",\u0020"ingested_at"),
 }
 
-_FILE_NAME = rf"\A({ORDERS}|{ITEMS})_({DATE_FORM})\.csv\z"
-
-
-def identify_files(files: DataFrame) -> DataFrame:
-    """Add the ``kind`` and ``run_date`` that ``file_name`` states; both are null for a stray."""
-    run_date = parse_plain_date(F.regexp_extract("file_name", _FILE_NAME, 2))
-    kind = F.when(run_date.isNotNull(), F.regexp_extract("file_name", _FILE_NAME, 1))
-    return files.withColumns({"kind": kind, "run_date": run_date})
-
-
-def required_columns() -> Column:
-    """The columns that a file of its ``kind`` must have, in alphabetical order; null for a stray."""
-    orders, items = (F.lit(sorted(REQUIRED_COLUMNS[kind])) for kind in (ORDERS, ITEMS))
-    return F.when(F.col("kind") == ORDERS, orders).when(F.col("kind") == ITEMS, items)
-
-
-def field(name: Column | str) -> Column:
-    """A split record's field under the first header of this name; null if there is none."""
-    return F.get("fields", F.array_position("header", name).cast("int") - 1)
-
-
-def cell(name: Column | str) -> Column:
-    """Like ``field``, but also null if it is empty or a null token."""
-    return null_if_token(field(name), ("", *NULL_TOKENS))
-
-
-def extra_cells(known: Sequence[str]) -> Column:
-    """The names and values of a split record's other columns, in header order."""
-    others = F.array_except("header", F.lit(list(known)))
-    cells = F.transform(others, lambda name: F.struct(name.alias("name"), cell(name).alias("value")))
-    return F.when(~F.col("malformed"), cells)
-
-
-class Landing:
-    """Landed files with their records."""
-
-    def __init__(self, files: DataFrame, records: DataFrame):
-        self.spark = files.sparkSession
-        self.files = identify_files(files).withColumn("header", header_names(F.col("header_text")))
-        self._records = records
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Landing":
-        """The landing tables in ``data_dir``."""
-        return cls(LANDED_FILES.read(spark, data_dir), LANDED_RECORDS.read(spark, data_dir))
-
-    def split_records(self, files: DataFrame | None = None) -> DataFrame:
-        """The records that aren't blank, of all or some ``files``, with their file's columns.
-
-        ``malformed`` flags bad quoting or more fields than the header; ``fields`` is then null.
-        """
-        files = (self.files if files is None else files).drop("header_text")
-        filled = self._records.where(~is_blank(F.col("record_text")))
-        records = lookup(filled, files, ["file_id"], hot=self._large_files)
-        fields = F.col("fields")
-        malformed = fields.isNull() | (F.size(fields) > F.size("header"))
-        return records.withColumn("fields", split_fields(F.col("record_text"))).withColumns(
-            {"malformed": malformed, "fields": F.when(~malformed, fields)}
-        )
-
-    def check_files(self) -> DataFrame:
-        """Each file with the required columns that it lacks and its counts of records."""
-        counts = (
-            self.split_records()
-            .groupBy("file_id")
-            .agg(F.count("*").alias("records"), F.count_if("malformed").alias("malformed"))
-        )
-        return self.files.join(counts, "file_id", "left").select(
-            "file_id",
-            "file_name",
-            "kind",
-            "run_date",
-            F.array_except(required_columns(), "header").alias("missing_columns"),
-            or_zero("records").alias("record_count"),
-            or_zero("malformed").alias("malformed_count"),
-        )
-
-    def check_batches(self) -> DataFrame:
-        """Each run date with its state, the file at fault and the size of both files."""
-        fault = F.when(F.size("missing_columns") > 0, MISSING_COLUMNS).when(
-            F.col("malformed_count") > 0, MALFORMED_RECORD
-        )
-        verdict = F.struct(fault.alias("fault"), "record_count")
-        pairs = (
-            self.check_files()
-            .where(F.col("run_date").isNotNull())
-            .groupBy("run_date")
-            .agg(*[F.max(F.when(F.col("kind") == k, verdict)).alias(k) for k in (ORDERS, ITEMS)])
-        )
-        failure = F.coalesce(_failure(ORDERS), _failure(ITEMS))
-        return pairs.select(
-            "run_date",
-            F.coalesce(failure["fault"], F.lit(READY)).alias("state"),
-            failure["file_name"].alias("failed_file"),
-            F.col(ORDERS)["record_count"].alias("order_records"),
-            F.col(ITEMS)["record_count"].alias("item_records"),
-        )
-
-    def raw_rows(self, kind: str, run_dates: DataFrame) -> DataFrame:
-        """The raw orders or items of the batches in ``run_dates``.
-
-        Files differ in their extra columns, so these travel as one JSON object in ``extras``.
-        """
-        files = self.files.where(F.col("kind") == kind).join(
-            F.broadcast(run_dates.select("run_date")), "run_date", "left_semi"
-        )
-        known = KNOWN_COLUMNS[kind]
-        extras = F.map_from_entries(extra_cells(known))
-        trimmed = F.transform_values(extras, lambda _, value: trim_to_null(value))
-        has_extras = F.size(F.array_except("header", F.lit(list(known)))) > 0
-        rows = self.split_records(files.withColumn("has_extras", has_extras)).select(
-            F.col("record_id").alias("line_id"),
-            *[field(name).alias(name) for name in known],
-            F.when(F.col("has_extras"), F.to_json(trimmed)).alias("extras"),
-            "run_date",
-        )
-        return rows if kind == ORDERS else rows.drop("line_id")
-
-    @cached_property
-    def _large_files(self) -> HotKeys:
-        return find_hot_keys(self._records, ["file_id"])
-
-
-def _failure(kind: str) -> Column:
-    """The fault and name of a batch's file of this kind; null if the file is fine."""
-    fault = F.when(F.col(kind).isNull(), MISSING_FILE).otherwise(F.col(kind)["fault"])
-    name = F.concat(F.lit(f"{kind}_"), F.col("run_date").cast("string"), F.lit(".csv"))
-    return F.when(fault.isNotNull(), F.struct(fault.alias("fault"), name.alias("file_name")))
+_FILE_NAME\u0020=\u0020rf"\A({ORDERS}|{ITEMS})_({DATE_FORM})\.csv\z"
+
+
+def\u0020identify_files(files:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020``kind``\u0020and\u0020``run_date``\u0020that\u0020``file_name``\u0020states;\u0020both\u0020are\u0020null\u0020for\u0020a\u0020stray."""
+\u0020\u0020\u0020\u0020run_date\u0020=\u0020parse_plain_date(F.regexp_extract("file_name",\u0020_FILE_NAME,\u00202))
+\u0020\u0020\u0020\u0020kind\u0020=\u0020F.when(run_date.isNotNull(),\u0020F.regexp_extract("file_name",\u0020_FILE_NAME,\u00201))
+\u0020\u0020\u0020\u0020return\u0020files.withColumns({"kind":\u0020kind,\u0020"run_date":\u0020run_date})
+
+
+def\u0020required_columns()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020columns\u0020that\u0020a\u0020file\u0020of\u0020its\u0020``kind``\u0020must\u0020have,\u0020in\u0020alphabetical\u0020order;\u0020null\u0020for\u0020a\u0020stray."""
+\u0020\u0020\u0020\u0020orders,\u0020items\u0020=\u0020(F.lit(sorted(REQUIRED_COLUMNS[kind]))\u0020for\u0020kind\u0020in\u0020(ORDERS,\u0020ITEMS))
+\u0020\u0020\u0020\u0020return\u0020F.when(F.col("kind")\u0020==\u0020ORDERS,\u0020orders).when(F.col("kind")\u0020==\u0020ITEMS,\u0020items)
+
+
+def\u0020field(name:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020split\u0020record's\u0020field\u0020under\u0020the\u0020first\u0020header\u0020of\u0020this\u0020name;\u0020null\u0020if\u0020there\u0020is\u0020none."""
+\u0020\u0020\u0020\u0020return\u0020F.get("fields",\u0020F.array_position("header",\u0020name).cast("int")\u0020-\u00201)
+
+
+def\u0020cell(name:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Like\u0020``field``,\u0020but\u0020also\u0020null\u0020if\u0020it\u0020is\u0020empty\u0020or\u0020a\u0020null\u0020token."""
+\u0020\u0020\u0020\u0020return\u0020null_if_token(field(name),\u0020("",\u0020*NULL_TOKENS))
+
+
+def\u0020extra_cells(known:\u0020Sequence[str])\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020names\u0020and\u0020values\u0020of\u0020a\u0020split\u0020record's\u0020other\u0020columns,\u0020in\u0020header\u0020order."""
+\u0020\u0020\u0020\u0020others\u0020=\u0020F.array_except("header",\u0020F.lit(list(known)))
+\u0020\u0020\u0020\u0020cells\u0020=\u0020F.transform(others,\u0020lambda\u0020name:\u0020F.struct(name.alias("name"),\u0020cell(name).alias("value")))
+\u0020\u0020\u0020\u0020return\u0020F.when(~F.col("malformed"),\u0020cells)
+
+
+class\u0020Landing:
+\u0020\u0020\u0020\u0020"""Landed\u0020files\u0020with\u0020their\u0020records."""
+
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020files:\u0020DataFrame,\u0020records:\u0020DataFrame):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.spark\u0020=\u0020files.sparkSession
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.files\u0020=\u0020identify_files(files).withColumn("header",\u0020header_names(F.col("header_text")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._records\u0020=\u0020records
+
+\u0020\u0020\u0020\u0020@classmethod
+\u0020\u0020\u0020\u0020def\u0020read(cls,\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020"Landing":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020landing\u0020tables\u0020in\u0020``data_dir``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020cls(LANDED_FILES.read(spark,\u0020data_dir),\u0020LANDED_RECORDS.read(spark,\u0020data_dir))
+
+\u0020\u0020\u0020\u0020def\u0020split_records(self,\u0020files:\u0020DataFrame\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020records\u0020that\u0020aren't\u0020blank,\u0020of\u0020all\u0020or\u0020some\u0020``files``,\u0020with\u0020their\u0020file's\u0020columns.
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020``malformed``\u0020flags\u0020bad\u0020quoting\u0020or\u0020more\u0020fields\u0020than\u0020the\u0020header;\u0020``fields``\u0020is\u0020then\u0020null.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files\u0020=\u0020(self.files\u0020if\u0020files\u0020is\u0020None\u0020else\u0020files).drop("header_text")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020filled\u0020=\u0020self._records.where(~is_blank(F.col("record_text")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020records\u0020=\u0020lookup(filled,\u0020files,\u0020["file_id"],\u0020hot=self._large_files)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020fields\u0020=\u0020F.col("fields")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020malformed\u0020=\u0020fields.isNull()\u0020|\u0020(F.size(fields)\u0020>\u0020F.size("header"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020records.withColumn("fields",\u0020split_fields(F.col("record_text"))).withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"malformed":\u0020malformed,\u0020"fields":\u0020F.when(~malformed,\u0020fields)}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020def\u0020check_files(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Each\u0020file\u0020with\u0020the\u0020required\u0020columns\u0020that\u0020it\u0020lacks\u0020and\u0020its\u0020counts\u0020of\u0020records."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020counts\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.split_records()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("file_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("records"),\u0020F.count_if("malformed").alias("malformed"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.files.join(counts,\u0020"file_id",\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"file_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"file_name",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"kind",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.array_except(required_columns(),\u0020"header").alias("missing_columns"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero("records").alias("record_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero("malformed").alias("malformed_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020def\u0020check_batches(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Each\u0020run\u0020date\u0020with\u0020its\u0020state,\u0020the\u0020file\u0020at\u0020fault\u0020and\u0020the\u0020size\u0020of\u0020both\u0020files."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020fault\u0020=\u0020F.when(F.size("missing_columns")\u0020>\u00200,\u0020MISSING_COLUMNS).when(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("malformed_count")\u0020>\u00200,\u0020MALFORMED_RECORD
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020verdict\u0020=\u0020F.struct(fault.alias("fault"),\u0020"record_count")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pairs\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.check_files()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("run_date").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("run_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(*[F.max(F.when(F.col("kind")\u0020==\u0020k,\u0020verdict)).alias(k)\u0020for\u0020k\u0020in\u0020(ORDERS,\u0020ITEMS)])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020failure\u0020=\u0020F.coalesce(_failure(ORDERS),\u0020_failure(ITEMS))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020pairs.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce(failure["fault"],\u0020F.lit(READY)).alias("state"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020failure["file_name"].alias("failed_file"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col(ORDERS)["record_count"].alias("order_records"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col(ITEMS)["record_count"].alias("item_records"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020def\u0020raw_rows(self,\u0020kind:\u0020str,\u0020run_dates:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020raw\u0020orders\u0020or\u0020items\u0020of\u0020the\u0020batches\u0020in\u0020``run_dates``.
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Files\u0020differ\u0020in\u0020their\u0020extra\u0020columns,\u0020so\u0020these\u0020travel\u0020as\u0020one\u0020JSON\u0020object\u0020in\u0020``extras``.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files\u0020=\u0020self.files.where(F.col("kind")\u0020==\u0020kind).join(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.broadcast(run_dates.select("run_date")),\u0020"run_date",\u0020"left_semi"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020known\u0020=\u0020KNOWN_COLUMNS[kind]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020extras\u0020=\u0020F.map_from_entries(extra_cells(known))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020trimmed\u0020=\u0020F.transform_values(extras,\u0020lambda\u0020_,\u0020value:\u0020trim_to_null(value))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020has_extras\u0020=\u0020F.size(F.array_except("header",\u0020F.lit(list(known))))\u0020>\u00200
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020self.split_records(files.withColumn("has_extras",\u0020has_extras)).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("record_id").alias("line_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[field(name).alias(name)\u0020for\u0020name\u0020in\u0020known],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("has_extras"),\u0020F.to_json(trimmed)).alias("extras"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rows\u0020if\u0020kind\u0020==\u0020ORDERS\u0020else\u0020rows.drop("line_id")
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020_large_files(self)\u0020->\u0020HotKeys:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020find_hot_keys(self._records,\u0020["file_id"])
+
+
+def\u0020_failure(kind:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020fault\u0020and\u0020name\u0020of\u0020a\u0020batch's\u0020file\u0020of\u0020this\u0020kind;\u0020null\u0020if\u0020the\u0020file\u0020is\u0020fine."""
+\u0020\u0020\u0020\u0020fault\u0020=\u0020F.when(F.col(kind).isNull(),\u0020MISSING_FILE).otherwise(F.col(kind)["fault"])
+\u0020\u0020\u0020\u0020name\u0020=\u0020F.concat(F.lit(f"{kind}_"),\u0020F.col("run_date").cast("string"),\u0020F.lit(".csv"))
+\u0020\u0020\u0020\u0020return\u0020F.when(fault.isNotNull(),\u0020F.struct(fault.alias("fault"),\u0020name.alias("file_name")))

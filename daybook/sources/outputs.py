@@ -1,144 +1,144 @@
-"""The folders that hold what the daily job writes: revenue, two quarantines and a report.
+"""The\u0020folders\u0020that\u0020hold\u0020what\u0020the\u0020daily\u0020job\u0020writes:\u0020revenue,\u0020two\u0020quarantines\u0020and\u0020a\u0020report.
 
-The report is written last. Every output is written even if it has no rows, so that the rejects of
-an earlier run can never pass for current ones.
+The\u0020report\u0020is\u0020written\u0020last.\u0020Every\u0020output\u0020is\u0020written\u0020even\u0020if\u0020it\u0020has\u0020no\u0020rows,\u0020so\u0020that\u0020the\u0020rejects\u0020of
+an\u0020earlier\u0020run\u0020can\u0020never\u0020pass\u0020for\u0020current\u0020ones.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass, replace
-from datetime import date, datetime
+from\u0020collections.abc\u0020import\u0020Collection
+from\u0020dataclasses\u0020import\u0020dataclass,\u0020replace
+from\u0020datetime\u0020import\u0020date,\u0020datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from daybook.operators.report import REPORT_SCHEMA, nest_report
-from daybook.session import run_together
-from daybook.sources.formats import CSV, JSON
-from daybook.sources.journal import Journal
-from daybook.sources.storage import Location
+from\u0020daybook.operators.report\u0020import\u0020REPORT_SCHEMA,\u0020nest_report
+from\u0020daybook.session\u0020import\u0020run_together
+from\u0020daybook.sources.formats\u0020import\u0020CSV,\u0020JSON
+from\u0020daybook.sources.journal\u0020import\u0020Journal
+from\u0020daybook.sources.storage\u0020import\u0020Location
 
-REVENUE = "daily_revenue.csv"
-REJECTED_ORDERS = "rejected_orders.csv"
-REJECTED_ITEMS = "rejected_items.csv"
-REPORT = "quality_report.json"
-FAILURES = "failed_batches.json"
+REVENUE\u0020=\u0020"daily_revenue.csv"
+REJECTED_ORDERS\u0020=\u0020"rejected_orders.csv"
+REJECTED_ITEMS\u0020=\u0020"rejected_items.csv"
+REPORT\u0020=\u0020"quality_report.json"
+FAILURES\u0020=\u0020"failed_batches.json"
 
-REVENUE_SCHEMA = "order_date date, total_revenue double, orders_count bigint"
-FAILURE_SCHEMA = "run_date date, state string, failed_file string"
+REVENUE_SCHEMA\u0020=\u0020"order_date\u0020date,\u0020total_revenue\u0020double,\u0020orders_count\u0020bigint"
+FAILURE_SCHEMA\u0020=\u0020"run_date\u0020date,\u0020state\u0020string,\u0020failed_file\u0020string"
 
 
 @dataclass(frozen=True)
-class Outputs:
-    """The results of one or more batches. Every frame has a ``run_date``."""
-
-    revenue: DataFrame
-    rejected_orders: DataFrame
-    rejected_items: DataFrame
-    figures: DataFrame
-    started_at: datetime
-
-    def of(self, run_date: date) -> "Outputs":
-        """The results of one of the batches."""
-        is_chosen = F.col("run_date") == run_date
-        return replace(
-            self,
-            revenue=self.revenue.where(is_chosen),
-            rejected_orders=self.rejected_orders.where(is_chosen),
-            rejected_items=self.rejected_items.where(is_chosen),
-            figures=self.figures.where(is_chosen),
-        )
-
-
-class RunFolder:
-    """Holds the outputs of a single batch. Without a report, its last run did not finish."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def write(self, outputs: Outputs) -> None:
-        """Replace everything in the folder."""
-        JSON.withdraw(self.spark, f"{self.path}/{REPORT}", REPORT_SCHEMA)
-        run_together(
-            self.spark,
-            lambda: self.write_revenue(outputs.revenue),
-            lambda: self.write_rejects(outputs.rejected_orders, REJECTED_ORDERS),
-            lambda: self.write_rejects(outputs.rejected_items, REJECTED_ITEMS),
-        )
-        self.write_report(outputs.figures, outputs.started_at)
-
-    def write_revenue(self, revenue: DataFrame) -> None:
-        """Write the days in date order. One row per day always fits into one file."""
-        days = revenue.drop("run_date").repartition(1).sortWithinPartitions("order_date")
-        CSV.replace(days, f"{self.path}/{REVENUE}")
-
-    def write_rejects(self, rejected: DataFrame, name: str) -> DataFrame:
-        """Write a quarantine, and return its rows as stored."""
-        return CSV.replace(rejected.drop("run_date"), f"{self.path}/{name}")
-
-    def write_report(self, figures: DataFrame, started_at: datetime) -> None:
-        """Write the nested report, stamped with the present time as the run's end."""
-        JSON.replace(nest_report(figures, started_at).coalesce(1), f"{self.path}/{REPORT}")
-
-    def revenue(self) -> DataFrame:
-        """The stored daily revenue."""
-        return CSV.read(self.spark, f"{self.path}/{REVENUE}", REVENUE_SCHEMA)
-
-    def report(self) -> DataFrame:
-        """The stored nested report."""
-        return JSON.read(self.spark, f"{self.path}/{REPORT}", REPORT_SCHEMA)
-
-
-class DatedFolder:
-    """Holds the outputs of many batches, each partitioned by run date."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._journal = Journal(Location(spark, f"{path}/journal"))
-
-    def finished_dates(self) -> set[date]:
-        """The run dates whose four outputs all come from one finished run."""
-        return set(map(date.fromisoformat, self._journal.read().get("finished", [])))
-
-    def write(self, outputs: Outputs, run_dates: Collection[date]) -> None:
-        """Replace the outputs of ``run_dates``. They count as unfinished until all are written."""
-        if not run_dates:
-            return
-        others = self.finished_dates() - set(run_dates)
-        self._journal.append("started", {"finished": sorted(map(str, others))})
-
-        def write_csv(rows: DataFrame, name: str, *order: str) -> None:
-            CSV.replace_run_dates(rows, f"{self.path}/{name}", run_dates, order)
-
-        run_together(
-            self.spark,
-            lambda: write_csv(outputs.revenue, REVENUE, "order_date"),
-            lambda: write_csv(outputs.rejected_orders, REJECTED_ORDERS),
-            lambda: write_csv(outputs.rejected_items, REJECTED_ITEMS),
-        )
-        self.write_reports(outputs.figures, outputs.started_at, run_dates)
-        self._journal.append("finished", {"finished": sorted(map(str, others | set(run_dates)))})
-
-    def write_reports(
-        self, figures: DataFrame, started_at: datetime, run_dates: Collection[date] = ()
-    ) -> None:
-        """Replace the nested report of each batch in ``figures``."""
-        JSON.replace_run_dates(nest_report(figures, started_at), f"{self.path}/{REPORT}", run_dates)
-
-    def write_failures(self, failures: DataFrame, run_dates: Collection[date]) -> None:
-        """Record which of ``run_dates`` could not be loaded, and clear the others' records."""
-        rows = failures.select("run_date", "state", "failed_file")
-        JSON.replace_run_dates(rows, f"{self.path}/{FAILURES}", run_dates)
-
-    def revenue(self) -> DataFrame:
-        """The stored daily revenue of all batches."""
-        return CSV.read(self.spark, f"{self.path}/{REVENUE}", f"run_date date, {REVENUE_SCHEMA}")
-
-    def reports(self) -> DataFrame:
-        """The stored nested reports."""
-        return JSON.read(self.spark, f"{self.path}/{REPORT}", REPORT_SCHEMA)
-
-    def failures(self) -> DataFrame:
-        """The batches that could not be loaded, each with the fault and the file."""
-        return JSON.read(self.spark, f"{self.path}/{FAILURES}", FAILURE_SCHEMA)
+class\u0020Outputs:
+\u0020\u0020\u0020\u0020"""The\u0020results\u0020of\u0020one\u0020or\u0020more\u0020batches.\u0020Every\u0020frame\u0020has\u0020a\u0020``run_date``."""
+
+\u0020\u0020\u0020\u0020revenue:\u0020DataFrame
+\u0020\u0020\u0020\u0020rejected_orders:\u0020DataFrame
+\u0020\u0020\u0020\u0020rejected_items:\u0020DataFrame
+\u0020\u0020\u0020\u0020figures:\u0020DataFrame
+\u0020\u0020\u0020\u0020started_at:\u0020datetime
+
+\u0020\u0020\u0020\u0020def\u0020of(self,\u0020run_date:\u0020date)\u0020->\u0020"Outputs":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020results\u0020of\u0020one\u0020of\u0020the\u0020batches."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020is_chosen\u0020=\u0020F.col("run_date")\u0020==\u0020run_date
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020replace(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020revenue=self.revenue.where(is_chosen),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rejected_orders=self.rejected_orders.where(is_chosen),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rejected_items=self.rejected_items.where(is_chosen),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020figures=self.figures.where(is_chosen),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+
+class\u0020RunFolder:
+\u0020\u0020\u0020\u0020"""Holds\u0020the\u0020outputs\u0020of\u0020a\u0020single\u0020batch.\u0020Without\u0020a\u0020report,\u0020its\u0020last\u0020run\u0020did\u0020not\u0020finish."""
+
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020spark:\u0020SparkSession,\u0020path:\u0020str):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.spark\u0020=\u0020spark
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.path\u0020=\u0020path
+
+\u0020\u0020\u0020\u0020def\u0020write(self,\u0020outputs:\u0020Outputs)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Replace\u0020everything\u0020in\u0020the\u0020folder."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020JSON.withdraw(self.spark,\u0020f"{self.path}/{REPORT}",\u0020REPORT_SCHEMA)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020self.write_revenue(outputs.revenue),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020self.write_rejects(outputs.rejected_orders,\u0020REJECTED_ORDERS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020self.write_rejects(outputs.rejected_items,\u0020REJECTED_ITEMS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.write_report(outputs.figures,\u0020outputs.started_at)
+
+\u0020\u0020\u0020\u0020def\u0020write_revenue(self,\u0020revenue:\u0020DataFrame)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Write\u0020the\u0020days\u0020in\u0020date\u0020order.\u0020One\u0020row\u0020per\u0020day\u0020always\u0020fits\u0020into\u0020one\u0020file."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020days\u0020=\u0020revenue.drop("run_date").repartition(1).sortWithinPartitions("order_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020CSV.replace(days,\u0020f"{self.path}/{REVENUE}")
+
+\u0020\u0020\u0020\u0020def\u0020write_rejects(self,\u0020rejected:\u0020DataFrame,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Write\u0020a\u0020quarantine,\u0020and\u0020return\u0020its\u0020rows\u0020as\u0020stored."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020CSV.replace(rejected.drop("run_date"),\u0020f"{self.path}/{name}")
+
+\u0020\u0020\u0020\u0020def\u0020write_report(self,\u0020figures:\u0020DataFrame,\u0020started_at:\u0020datetime)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Write\u0020the\u0020nested\u0020report,\u0020stamped\u0020with\u0020the\u0020present\u0020time\u0020as\u0020the\u0020run's\u0020end."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020JSON.replace(nest_report(figures,\u0020started_at).coalesce(1),\u0020f"{self.path}/{REPORT}")
+
+\u0020\u0020\u0020\u0020def\u0020revenue(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020stored\u0020daily\u0020revenue."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020CSV.read(self.spark,\u0020f"{self.path}/{REVENUE}",\u0020REVENUE_SCHEMA)
+
+\u0020\u0020\u0020\u0020def\u0020report(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020stored\u0020nested\u0020report."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020JSON.read(self.spark,\u0020f"{self.path}/{REPORT}",\u0020REPORT_SCHEMA)
+
+
+class\u0020DatedFolder:
+\u0020\u0020\u0020\u0020"""Holds\u0020the\u0020outputs\u0020of\u0020many\u0020batches,\u0020each\u0020partitioned\u0020by\u0020run\u0020date."""
+
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020spark:\u0020SparkSession,\u0020path:\u0020str):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.spark\u0020=\u0020spark
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.path\u0020=\u0020path
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._journal\u0020=\u0020Journal(Location(spark,\u0020f"{path}/journal"))
+
+\u0020\u0020\u0020\u0020def\u0020finished_dates(self)\u0020->\u0020set[date]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020run\u0020dates\u0020whose\u0020four\u0020outputs\u0020all\u0020come\u0020from\u0020one\u0020finished\u0020run."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020set(map(date.fromisoformat,\u0020self._journal.read().get("finished",\u0020[])))
+
+\u0020\u0020\u0020\u0020def\u0020write(self,\u0020outputs:\u0020Outputs,\u0020run_dates:\u0020Collection[date])\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Replace\u0020the\u0020outputs\u0020of\u0020``run_dates``.\u0020They\u0020count\u0020as\u0020unfinished\u0020until\u0020all\u0020are\u0020written."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020run_dates:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020others\u0020=\u0020self.finished_dates()\u0020-\u0020set(run_dates)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._journal.append("started",\u0020{"finished":\u0020sorted(map(str,\u0020others))})
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020def\u0020write_csv(rows:\u0020DataFrame,\u0020name:\u0020str,\u0020*order:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020CSV.replace_run_dates(rows,\u0020f"{self.path}/{name}",\u0020run_dates,\u0020order)
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020write_csv(outputs.revenue,\u0020REVENUE,\u0020"order_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020write_csv(outputs.rejected_orders,\u0020REJECTED_ORDERS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020write_csv(outputs.rejected_items,\u0020REJECTED_ITEMS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.write_reports(outputs.figures,\u0020outputs.started_at,\u0020run_dates)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._journal.append("finished",\u0020{"finished":\u0020sorted(map(str,\u0020others\u0020|\u0020set(run_dates)))})
+
+\u0020\u0020\u0020\u0020def\u0020write_reports(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self,\u0020figures:\u0020DataFrame,\u0020started_at:\u0020datetime,\u0020run_dates:\u0020Collection[date]\u0020=\u0020()
+\u0020\u0020\u0020\u0020)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Replace\u0020the\u0020nested\u0020report\u0020of\u0020each\u0020batch\u0020in\u0020``figures``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020JSON.replace_run_dates(nest_report(figures,\u0020started_at),\u0020f"{self.path}/{REPORT}",\u0020run_dates)
+
+\u0020\u0020\u0020\u0020def\u0020write_failures(self,\u0020failures:\u0020DataFrame,\u0020run_dates:\u0020Collection[date])\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Record\u0020which\u0020of\u0020``run_dates``\u0020could\u0020not\u0020be\u0020loaded,\u0020and\u0020clear\u0020the\u0020others'\u0020records."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020failures.select("run_date",\u0020"state",\u0020"failed_file")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020JSON.replace_run_dates(rows,\u0020f"{self.path}/{FAILURES}",\u0020run_dates)
+
+\u0020\u0020\u0020\u0020def\u0020revenue(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020stored\u0020daily\u0020revenue\u0020of\u0020all\u0020batches."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020CSV.read(self.spark,\u0020f"{self.path}/{REVENUE}",\u0020f"run_date\u0020date,\u0020{REVENUE_SCHEMA}")
+
+\u0020\u0020\u0020\u0020def\u0020reports(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020stored\u0020nested\u0020reports."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020JSON.read(self.spark,\u0020f"{self.path}/{REPORT}",\u0020REPORT_SCHEMA)
+
+\u0020\u0020\u0020\u0020def\u0020failures(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020batches\u0020that\u0020could\u0020not\u0020be\u0020loaded,\u0020each\u0020with\u0020the\u0020fault\u0020and\u0020the\u0020file."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020JSON.read(self.spark,\u0020f"{self.path}/{FAILURES}",\u0020FAILURE_SCHEMA)

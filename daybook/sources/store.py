@@ -1,139 +1,139 @@
-"""Parquet tables that incremental and streaming jobs change together, one increment at a time.
+"""Parquet\u0020tables\u0020that\u0020incremental\u0020and\u0020streaming\u0020jobs\u0020change\u0020together,\u0020one\u0020increment\u0020at\u0020a\u0020time.
 
-An increment writes new folders and then names them in one journal entry. Until that entry exists,
-readers see the previous state, so a job may stop anywhere and simply apply the increment again.
-Nothing is ever overwritten, and every earlier state stays readable.
+An\u0020increment\u0020writes\u0020new\u0020folders\u0020and\u0020then\u0020names\u0020them\u0020in\u0020one\u0020journal\u0020entry.\u0020Until\u0020that\u0020entry\u0020exists,
+readers\u0020see\u0020the\u0020previous\u0020state,\u0020so\u0020a\u0020job\u0020may\u0020stop\u0020anywhere\u0020and\u0020simply\u0020apply\u0020the\u0020increment\u0020again.
+Nothing\u0020is\u0020ever\u0020overwritten,\u0020and\u0020every\u0020earlier\u0020state\u0020stays\u0020readable.
 """
 
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+import\u0020uuid
+from\u0020collections.abc\u0020import\u0020Callable
+from\u0020dataclasses\u0020import\u0020dataclass
+from\u0020functools\u0020import\u0020cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.types\u0020import\u0020StructType
 
-from daybook.session import empty_frame
-from daybook.sources.journal import Journal
-from daybook.sources.storage import Location
+from\u0020daybook.session\u0020import\u0020empty_frame
+from\u0020daybook.sources.journal\u0020import\u0020Journal
+from\u0020daybook.sources.storage\u0020import\u0020Location
 
-MAX_CHANGE_SETS = 16
+MAX_CHANGE_SETS\u0020=\u002016
 
-_INCREMENT = "_increment"
-_REMOVED = "_removed"
+_INCREMENT\u0020=\u0020"_increment"
+_REMOVED\u0020=\u0020"_removed"
 
 
 @dataclass(frozen=True)
-class StoredTable:
-    """A table of a store. One with ``keys`` takes upserts, any other appends or replacement."""
-
-    name: str
-    schema: str
-    keys: tuple[str, ...] = ()
-
-    @cached_property
-    def stored_schema(self) -> StructType:
-        bookkeeping = f", {_INCREMENT} bigint, {_REMOVED} boolean" if self.keys else ""
-        return StructType.fromDDL(self.schema + bookkeeping)
-
-
-class Snapshot:
-    """The tables of a store at one moment."""
-
-    def __init__(self, root: Location, folders: dict[str, list[str]]):
-        self.spark = root.spark
-        self.folders = folders
-        self._root = root
-
-    def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those that agree with a row of ``matching`` on its columns."""
-        folders = self.folders.get(table.name, [])
-        rows = self._scan(table, folders)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if table.keys and len(folders) > 1:
-            others = [name for name in rows.columns if name not in table.keys]
-            latest = F.max_by(F.struct(*others), _INCREMENT).alias("latest")
-            rows = rows.groupBy(*table.keys).agg(latest).select(*table.keys, "latest.*")
-        return self._visible(table, rows)
-
-    def read_all_versions(self, table: StoredTable) -> DataFrame:
-        """A superset of a keyed table's rows, with outdated ones, that takes no shuffle to read."""
-        return self._visible(table, self._scan(table, self.folders.get(table.name, [])))
-
-    def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
-        schema = table.stored_schema
-        if not folders:
-            return empty_frame(self.spark, schema)
-        paths = [f"{self._root.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    @staticmethod
-    def _visible(table: StoredTable, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_REMOVED)).drop(_INCREMENT, _REMOVED) if table.keys else rows
-
-
-class Increment(Snapshot):
-    """A snapshot being changed. Each write returns the rows that it stored."""
-
-    def __init__(self, root: Location, folders: dict[str, list[str]], number: int):
-        super().__init__(root, folders)
-        self.number = number
-
-    def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without keys."""
-        return self._write(table, rows, self.folders.get(table.name, []))
-
-    def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table without keys."""
-        return self._write(table, rows, [])
-
-    def upsert(
-        self, table: StoredTable, rows: DataFrame, remove_if: Column | None = None
-    ) -> DataFrame:
-        """Insert, update or remove one row per key, once per table and increment.
-
-        Only these rows are written. Every ``MAX_CHANGE_SETS`` increments the table is rewritten as
-        one folder, which keeps reading it cheap.
-        """
-        stored = self.append(table, self._stamp(rows, remove_if))
-        if len(self.folders[table.name]) > MAX_CHANGE_SETS:
-            self.replace(table, self._stamp(self.read(table)))
-        return stored
-
-    def _stamp(self, rows: DataFrame, remove_if: Column | None = None) -> DataFrame:
-        removed = F.lit(False) if remove_if is None else remove_if
-        return rows.withColumns({_INCREMENT: F.lit(self.number), _REMOVED: removed})
-
-    def _write(self, table: StoredTable, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = f"{table.name}/{self.number:012d}-{uuid.uuid4().hex}"
-        rows.to(table.stored_schema).write.parquet(f"{self._root.path}/{folder}")
-        self.folders[table.name] = [*kept, folder]
-        return self._visible(table, self._scan(table, [folder]))
-
-
-class Store:
-    """The tables under one folder, with the journal of the increments applied to them."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._root = Location(spark, path)
-        self._journal = Journal(self._root / "journal")
-
-    @property
-    def applied(self) -> list[str]:
-        """The labels of the applied increments, oldest first."""
-        return self._journal.labels
-
-    def read(self, table: StoredTable, after: str | None = None) -> DataFrame:
-        """A table as it is now, or as it stood after the increment with the label ``after``."""
-        return Snapshot(self._root, self._journal.read(after)).read(table)
-
-    def apply(self, label: str, change: Callable[[Increment], object]) -> None:
-        """Run ``change`` and publish all its writes at once, unless ``label`` is already applied."""
-        applied = self.applied
-        if label in applied:
-            return
-        increment = Increment(self._root, self._journal.read(), len(applied))
-        change(increment)
-        self._journal.append(label, increment.folders)
+class\u0020StoredTable:
+\u0020\u0020\u0020\u0020"""A\u0020table\u0020of\u0020a\u0020store.\u0020One\u0020with\u0020``keys``\u0020takes\u0020upserts,\u0020any\u0020other\u0020appends\u0020or\u0020replacement."""
+
+\u0020\u0020\u0020\u0020name:\u0020str
+\u0020\u0020\u0020\u0020schema:\u0020str
+\u0020\u0020\u0020\u0020keys:\u0020tuple[str,\u0020...]\u0020=\u0020()
+
+\u0020\u0020\u0020\u0020@cached_property
+\u0020\u0020\u0020\u0020def\u0020stored_schema(self)\u0020->\u0020StructType:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020bookkeeping\u0020=\u0020f",\u0020{_INCREMENT}\u0020bigint,\u0020{_REMOVED}\u0020boolean"\u0020if\u0020self.keys\u0020else\u0020""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020StructType.fromDDL(self.schema\u0020+\u0020bookkeeping)
+
+
+class\u0020Snapshot:
+\u0020\u0020\u0020\u0020"""The\u0020tables\u0020of\u0020a\u0020store\u0020at\u0020one\u0020moment."""
+
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020root:\u0020Location,\u0020folders:\u0020dict[str,\u0020list[str]]):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.spark\u0020=\u0020root.spark
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.folders\u0020=\u0020folders
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._root\u0020=\u0020root
+
+\u0020\u0020\u0020\u0020def\u0020read(self,\u0020table:\u0020StoredTable,\u0020matching:\u0020DataFrame\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""A\u0020table's\u0020rows,\u0020or\u0020only\u0020those\u0020that\u0020agree\u0020with\u0020a\u0020row\u0020of\u0020``matching``\u0020on\u0020its\u0020columns."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folders\u0020=\u0020self.folders.get(table.name,\u0020[])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020self._scan(table,\u0020folders)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020matching\u0020is\u0020not\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020rows.join(matching.distinct(),\u0020matching.columns,\u0020"left_semi")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020table.keys\u0020and\u0020len(folders)\u0020>\u00201:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020others\u0020=\u0020[name\u0020for\u0020name\u0020in\u0020rows.columns\u0020if\u0020name\u0020not\u0020in\u0020table.keys]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020latest\u0020=\u0020F.max_by(F.struct(*others),\u0020_INCREMENT).alias("latest")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020rows.groupBy(*table.keys).agg(latest).select(*table.keys,\u0020"latest.*")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._visible(table,\u0020rows)
+
+\u0020\u0020\u0020\u0020def\u0020read_all_versions(self,\u0020table:\u0020StoredTable)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""A\u0020superset\u0020of\u0020a\u0020keyed\u0020table's\u0020rows,\u0020with\u0020outdated\u0020ones,\u0020that\u0020takes\u0020no\u0020shuffle\u0020to\u0020read."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._visible(table,\u0020self._scan(table,\u0020self.folders.get(table.name,\u0020[])))
+
+\u0020\u0020\u0020\u0020def\u0020_scan(self,\u0020table:\u0020StoredTable,\u0020folders:\u0020list[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020schema\u0020=\u0020table.stored_schema
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020folders:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020empty_frame(self.spark,\u0020schema)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020paths\u0020=\u0020[f"{self._root.path}/{folder}"\u0020for\u0020folder\u0020in\u0020folders]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.spark.read.schema(schema).parquet(*paths)
+
+\u0020\u0020\u0020\u0020@staticmethod
+\u0020\u0020\u0020\u0020def\u0020_visible(table:\u0020StoredTable,\u0020rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rows.where(~F.col(_REMOVED)).drop(_INCREMENT,\u0020_REMOVED)\u0020if\u0020table.keys\u0020else\u0020rows
+
+
+class\u0020Increment(Snapshot):
+\u0020\u0020\u0020\u0020"""A\u0020snapshot\u0020being\u0020changed.\u0020Each\u0020write\u0020returns\u0020the\u0020rows\u0020that\u0020it\u0020stored."""
+
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020root:\u0020Location,\u0020folders:\u0020dict[str,\u0020list[str]],\u0020number:\u0020int):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020super().__init__(root,\u0020folders)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.number\u0020=\u0020number
+
+\u0020\u0020\u0020\u0020def\u0020append(self,\u0020table:\u0020StoredTable,\u0020rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Add\u0020rows\u0020to\u0020a\u0020table\u0020without\u0020keys."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._write(table,\u0020rows,\u0020self.folders.get(table.name,\u0020[]))
+
+\u0020\u0020\u0020\u0020def\u0020replace(self,\u0020table:\u0020StoredTable,\u0020rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Make\u0020``rows``\u0020the\u0020whole\u0020content\u0020of\u0020a\u0020table\u0020without\u0020keys."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._write(table,\u0020rows,\u0020[])
+
+\u0020\u0020\u0020\u0020def\u0020upsert(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self,\u0020table:\u0020StoredTable,\u0020rows:\u0020DataFrame,\u0020remove_if:\u0020Column\u0020|\u0020None\u0020=\u0020None
+\u0020\u0020\u0020\u0020)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Insert,\u0020update\u0020or\u0020remove\u0020one\u0020row\u0020per\u0020key,\u0020once\u0020per\u0020table\u0020and\u0020increment.
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Only\u0020these\u0020rows\u0020are\u0020written.\u0020Every\u0020``MAX_CHANGE_SETS``\u0020increments\u0020the\u0020table\u0020is\u0020rewritten\u0020as
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020one\u0020folder,\u0020which\u0020keeps\u0020reading\u0020it\u0020cheap.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored\u0020=\u0020self.append(table,\u0020self._stamp(rows,\u0020remove_if))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020len(self.folders[table.name])\u0020>\u0020MAX_CHANGE_SETS:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.replace(table,\u0020self._stamp(self.read(table)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020stored
+
+\u0020\u0020\u0020\u0020def\u0020_stamp(self,\u0020rows:\u0020DataFrame,\u0020remove_if:\u0020Column\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020removed\u0020=\u0020F.lit(False)\u0020if\u0020remove_if\u0020is\u0020None\u0020else\u0020remove_if
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rows.withColumns({_INCREMENT:\u0020F.lit(self.number),\u0020_REMOVED:\u0020removed})
+
+\u0020\u0020\u0020\u0020def\u0020_write(self,\u0020table:\u0020StoredTable,\u0020rows:\u0020DataFrame,\u0020kept:\u0020list[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder\u0020=\u0020f"{table.name}/{self.number:012d}-{uuid.uuid4().hex}"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.to(table.stored_schema).write.parquet(f"{self._root.path}/{folder}")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.folders[table.name]\u0020=\u0020[*kept,\u0020folder]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._visible(table,\u0020self._scan(table,\u0020[folder]))
+
+
+class\u0020Store:
+\u0020\u0020\u0020\u0020"""The\u0020tables\u0020under\u0020one\u0020folder,\u0020with\u0020the\u0020journal\u0020of\u0020the\u0020increments\u0020applied\u0020to\u0020them."""
+
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020spark:\u0020SparkSession,\u0020path:\u0020str):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._root\u0020=\u0020Location(spark,\u0020path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._journal\u0020=\u0020Journal(self._root\u0020/\u0020"journal")
+
+\u0020\u0020\u0020\u0020@property
+\u0020\u0020\u0020\u0020def\u0020applied(self)\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020labels\u0020of\u0020the\u0020applied\u0020increments,\u0020oldest\u0020first."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._journal.labels
+
+\u0020\u0020\u0020\u0020def\u0020read(self,\u0020table:\u0020StoredTable,\u0020after:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""A\u0020table\u0020as\u0020it\u0020is\u0020now,\u0020or\u0020as\u0020it\u0020stood\u0020after\u0020the\u0020increment\u0020with\u0020the\u0020label\u0020``after``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020Snapshot(self._root,\u0020self._journal.read(after)).read(table)
+
+\u0020\u0020\u0020\u0020def\u0020apply(self,\u0020label:\u0020str,\u0020change:\u0020Callable[[Increment],\u0020object])\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Run\u0020``change``\u0020and\u0020publish\u0020all\u0020its\u0020writes\u0020at\u0020once,\u0020unless\u0020``label``\u0020is\u0020already\u0020applied."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020applied\u0020=\u0020self.applied
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020label\u0020in\u0020applied:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020increment\u0020=\u0020Increment(self._root,\u0020self._journal.read(),\u0020len(applied))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020change(increment)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._journal.append(label,\u0020increment.folders)

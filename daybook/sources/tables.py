@@ -1,45 +1,45 @@
-"""The Parquet tables of a data folder, each at ``<data_dir>/<name>.parquet``."""
+"""The\u0020Parquet\u0020tables\u0020of\u0020a\u0020data\u0020folder,\u0020each\u0020at\u0020``<data_dir>/<name>.parquet``."""
 
-from dataclasses import dataclass
+from\u0020dataclasses\u0020import\u0020dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-MAX_BYTES_PER_TRIGGER = 2**40
+MAX_BYTES_PER_TRIGGER\u0020=\u00202**40
 
 
 @dataclass(frozen=True)
-class InputTable:
-    """A table with a declared schema, stored as one Parquet file or a folder of them."""
-
-    name: str
-    schema: str
-
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
-
-    def stream(
-        self, spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES_PER_TRIGGER
-    ) -> DataFrame:
-        """The table's files as they appear, in portions of about ``max_bytes``."""
-        # The file source takes a folder or a pattern, and a pattern also matches a single file.
-        pattern = f"{data_dir}/{{{self.name}.parquet}}"
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_bytes)
-        return reader.parquet(pattern)
-
-
-RAW_ORDERS = InputTable(
-    "raw_orders",
-    """line_id bigint, order_id string, customer_id string, order_date string, status string,
-    ingested_at string, note string, run_date date""",
+class\u0020InputTable:
+\u0020\u0020\u0020\u0020"""A\u0020table\u0020with\u0020a\u0020declared\u0020schema,\u0020stored\u0020as\u0020one\u0020Parquet\u0020file\u0020or\u0020a\u0020folder\u0020of\u0020them."""
+
+\u0020\u0020\u0020\u0020name:\u0020str
+\u0020\u0020\u0020\u0020schema:\u0020str
+
+\u0020\u0020\u0020\u0020def\u0020read(self,\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""All\u0020rows."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+
+\u0020\u0020\u0020\u0020def\u0020stream(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self,\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020max_bytes:\u0020int\u0020=\u0020MAX_BYTES_PER_TRIGGER
+\u0020\u0020\u0020\u0020)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020table's\u0020files\u0020as\u0020they\u0020appear,\u0020in\u0020portions\u0020of\u0020about\u0020``max_bytes``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020The\u0020file\u0020source\u0020takes\u0020a\u0020folder\u0020or\u0020a\u0020pattern,\u0020and\u0020a\u0020pattern\u0020also\u0020matches\u0020a\u0020single\u0020file.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pattern\u0020=\u0020f"{data_dir}/{{{self.name}.parquet}}"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reader\u0020=\u0020spark.readStream.schema(self.schema).option("maxBytesPerTrigger",\u0020max_bytes)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020reader.parquet(pattern)
+
+
+RAW_ORDERS\u0020=\u0020InputTable(
+\u0020\u0020\u0020\u0020"raw_orders",
+\u0020\u0020\u0020\u0020"""line_id\u0020bigint,\u0020order_id\u0020string,\u0020customer_id\u0020string,\u0020order_date\u0020string,\u0020status\u0020string,
+\u0020\u0020\u0020\u0020ingested_at\u0020string,\u0020note\u0020string,\u0020run_date\u0020date""",
 )
-RAW_ITEMS = InputTable(
-    "raw_order_items",
-    """item_id string, order_id string, product_id string, quantity string, unit_price string,
-    ingested_at string, note string, run_date date""",
+RAW_ITEMS\u0020=\u0020InputTable(
+\u0020\u0020\u0020\u0020"raw_order_items",
+\u0020\u0020\u0020\u0020"""item_id\u0020string,\u0020order_id\u0020string,\u0020product_id\u0020string,\u0020quantity\u0020string,\u0020unit_price\u0020string,
+\u0020\u0020\u0020\u0020ingested_at\u0020string,\u0020note\u0020string,\u0020run_date\u0020date""",
 )
-LANDED_FILES = InputTable("landed_files", "file_id bigint, file_name string, header_text string")
-LANDED_RECORDS = InputTable(
-    "landed_records", "record_id bigint, file_id bigint, record_text string"
+LANDED_FILES\u0020=\u0020InputTable("landed_files",\u0020"file_id\u0020bigint,\u0020file_name\u0020string,\u0020header_text\u0020string")
+LANDED_RECORDS\u0020=\u0020InputTable(
+\u0020\u0020\u0020\u0020"landed_records",\u0020"record_id\u0020bigint,\u0020file_id\u0020bigint,\u0020record_text\u0020string"
 )
-RUN_REQUESTS = InputTable("run_requests", "request_id bigint, run_date string, output_dir string")
+RUN_REQUESTS\u0020=\u0020InputTable("run_requests",\u0020"request_id\u0020bigint,\u0020run_date\u0020string,\u0020output_dir\u0020string")

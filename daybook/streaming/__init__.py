@@ -1,8 +1,8 @@
-"""Structured Streaming jobs.
+"""Structured\u0020Streaming\u0020jobs.
 
-Orders arrive up to months late, so no job has a watermark and no row is ever dropped as late. Each
-job keeps its checkpoint and its tables under one ``state_dir``, and resumes from there.
+Orders\u0020arrive\u0020up\u0020to\u0020months\u0020late,\u0020so\u0020no\u0020job\u0020has\u0020a\u0020watermark\u0020and\u0020no\u0020row\u0020is\u0020ever\u0020dropped\u0020as\u0020late.\u0020Each
+job\u0020keeps\u0020its\u0020checkpoint\u0020and\u0020its\u0020tables\u0020under\u0020one\u0020``state_dir``,\u0020and\u0020resumes\u0020from\u0020there.
 
-Every module has a function that starts the job on streaming DataFrames, and a function
-``(spark, data_dir)`` that streams the stored tables until it has caught up and returns the result.
+Every\u0020module\u0020has\u0020a\u0020function\u0020that\u0020starts\u0020the\u0020job\u0020on\u0020streaming\u0020DataFrames,\u0020and\u0020a\u0020function
+``(spark,\u0020data_dir)``\u0020that\u0020streams\u0020the\u0020stored\u0020tables\u0020until\u0020it\u0020has\u0020caught\u0020up\u0020and\u0020returns\u0020the\u0020result.
 """

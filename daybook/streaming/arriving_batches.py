@@ -1,65 +1,65 @@
-"""Running the daily job for each run date as soon as both of its files have arrived.
+"""Running\u0020the\u0020daily\u0020job\u0020for\u0020each\u0020run\u0020date\u0020as\u0020soon\u0020as\u0020both\u0020of\u0020its\u0020files\u0020have\u0020arrived.
 
-Only the arrival of a file flows through the stream. Its records are then read by a distributed
-batch job, so no file has to fit into one task.
+Only\u0020the\u0020arrival\u0020of\u0020a\u0020file\u0020flows\u0020through\u0020the\u0020stream.\u0020Its\u0020records\u0020are\u0020then\u0020read\u0020by\u0020a\u0020distributed
+batch\u0020job,\u0020so\u0020no\u0020file\u0020has\u0020to\u0020fit\u0020into\u0020one\u0020task.
 """
 
-from collections.abc import Callable
-from functools import partial
+from\u0020collections.abc\u0020import\u0020Callable
+from\u0020functools\u0020import\u0020partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
 
-from daybook.plans.daily.landing import run_ready_batches
-from daybook.session import checkpoint, scratch_folder
-from daybook.sources.landed import Landing, identify_files
-from daybook.sources.outputs import DatedFolder
-from daybook.sources.store import Increment, StoredTable
-from daybook.sources.tables import LANDED_FILES, LANDED_RECORDS
-from daybook.streaming.sinks import apply_to_store, finish
+from\u0020daybook.plans.daily.landing\u0020import\u0020run_ready_batches
+from\u0020daybook.session\u0020import\u0020checkpoint,\u0020scratch_folder
+from\u0020daybook.sources.landed\u0020import\u0020Landing,\u0020identify_files
+from\u0020daybook.sources.outputs\u0020import\u0020DatedFolder
+from\u0020daybook.sources.store\u0020import\u0020Increment,\u0020StoredTable
+from\u0020daybook.sources.tables\u0020import\u0020LANDED_FILES,\u0020LANDED_RECORDS
+from\u0020daybook.streaming.sinks\u0020import\u0020apply_to_store,\u0020finish
 
-ARRIVED_FILES = StoredTable("arrived_files", f"{LANDED_FILES.schema}, kind string, run_date date")
+ARRIVED_FILES\u0020=\u0020StoredTable("arrived_files",\u0020f"{LANDED_FILES.schema},\u0020kind\u0020string,\u0020run_date\u0020date")
 
 
-def complete_pairs(increment: Increment, files: DataFrame) -> DataFrame:
-    """Note the arrival of ``files``, and return both files of each batch that they complete."""
-    new = increment.append(ARRIVED_FILES, identify_files(files).dropna(subset=["run_date"]))
-    related = increment.read(ARRIVED_FILES, matching=new.select("run_date"))
-    batch = Window.partitionBy("run_date")
-    is_pair = F.min("kind").over(batch) != F.max("kind").over(batch)
-    return related.withColumn("is_pair", is_pair).where("is_pair").drop("is_pair")
+def\u0020complete_pairs(increment:\u0020Increment,\u0020files:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Note\u0020the\u0020arrival\u0020of\u0020``files``,\u0020and\u0020return\u0020both\u0020files\u0020of\u0020each\u0020batch\u0020that\u0020they\u0020complete."""
+\u0020\u0020\u0020\u0020new\u0020=\u0020increment.append(ARRIVED_FILES,\u0020identify_files(files).dropna(subset=["run_date"]))
+\u0020\u0020\u0020\u0020related\u0020=\u0020increment.read(ARRIVED_FILES,\u0020matching=new.select("run_date"))
+\u0020\u0020\u0020\u0020batch\u0020=\u0020Window.partitionBy("run_date")
+\u0020\u0020\u0020\u0020is_pair\u0020=\u0020F.min("kind").over(batch)\u0020!=\u0020F.max("kind").over(batch)
+\u0020\u0020\u0020\u0020return\u0020related.withColumn("is_pair",\u0020is_pair).where("is_pair").drop("is_pair")
 
 
-def follow_landed_files(
-    files: DataFrame,
-    read_records: Callable[[SparkSession], DataFrame],
-    state_dir: str,
-    output_dir: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Process a stream of landed files, each listed once all its records are stored.
+def\u0020follow_landed_files(
+\u0020\u0020\u0020\u0020files:\u0020DataFrame,
+\u0020\u0020\u0020\u0020read_records:\u0020Callable[[SparkSession],\u0020DataFrame],
+\u0020\u0020\u0020\u0020state_dir:\u0020str,
+\u0020\u0020\u0020\u0020output_dir:\u0020str,
+\u0020\u0020\u0020\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None,
+)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Process\u0020a\u0020stream\u0020of\u0020landed\u0020files,\u0020each\u0020listed\u0020once\u0020all\u0020its\u0020records\u0020are\u0020stored.
 
-    A batch that is processed again after a stop replaces its own outputs. A broken pair is
-    recorded in ``output_dir`` and doesn't stop the stream.
-    """
+\u0020\u0020\u0020\u0020A\u0020batch\u0020that\u0020is\u0020processed\u0020again\u0020after\u0020a\u0020stop\u0020replaces\u0020its\u0020own\u0020outputs.\u0020A\u0020broken\u0020pair\u0020is
+\u0020\u0020\u0020\u0020recorded\u0020in\u0020``output_dir``\u0020and\u0020doesn't\u0020stop\u0020the\u0020stream.
+\u0020\u0020\u0020\u0020"""
 
-    def process(increment: Increment, arrived: DataFrame) -> None:
-        pairs = checkpoint(complete_pairs(increment, arrived))
-        if not pairs.isEmpty():
-            landing = Landing(pairs, read_records(increment.spark))
-            run_ready_batches(landing, DatedFolder(increment.spark, output_dir))
+\u0020\u0020\u0020\u0020def\u0020process(increment:\u0020Increment,\u0020arrived:\u0020DataFrame)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pairs\u0020=\u0020checkpoint(complete_pairs(increment,\u0020arrived))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020pairs.isEmpty():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landing\u0020=\u0020Landing(pairs,\u0020read_records(increment.spark))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_ready_batches(landing,\u0020DatedFolder(increment.spark,\u0020output_dir))
 
-    return apply_to_store(files, state_dir, process, every)
+\u0020\u0020\u0020\u0020return\u0020apply_to_store(files,\u0020state_dir,\u0020process,\u0020every)
 
 
-def stream_landed_batches(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
-) -> DataFrame:
-    """Process all newly completed batches into ``state_dir/output``, and return the revenue there."""
-    state_dir = state_dir or scratch_folder(spark, "arriving-batches")
-    output_dir = f"{state_dir}/output"
-    read_records = partial(LANDED_RECORDS.read, data_dir=data_dir)
-    files = LANDED_FILES.stream(spark, data_dir)
-    finish(follow_landed_files(files, read_records, state_dir, output_dir))
-    return DatedFolder(spark, output_dir).revenue()
+def\u0020stream_landed_batches(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020state_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Process\u0020all\u0020newly\u0020completed\u0020batches\u0020into\u0020``state_dir/output``,\u0020and\u0020return\u0020the\u0020revenue\u0020there."""
+\u0020\u0020\u0020\u0020state_dir\u0020=\u0020state_dir\u0020or\u0020scratch_folder(spark,\u0020"arriving-batches")
+\u0020\u0020\u0020\u0020output_dir\u0020=\u0020f"{state_dir}/output"
+\u0020\u0020\u0020\u0020read_records\u0020=\u0020partial(LANDED_RECORDS.read,\u0020data_dir=data_dir)
+\u0020\u0020\u0020\u0020files\u0020=\u0020LANDED_FILES.stream(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020finish(follow_landed_files(files,\u0020read_records,\u0020state_dir,\u0020output_dir))
+\u0020\u0020\u0020\u0020return\u0020DatedFolder(spark,\u0020output_dir).revenue()

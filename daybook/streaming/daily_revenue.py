@@ -1,33 +1,33 @@
-"""Daily revenue, kept current from the two streams of orders and items."""
+"""Daily\u0020revenue,\u0020kept\u0020current\u0020from\u0020the\u0020two\u0020streams\u0020of\u0020orders\u0020and\u0020items."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
 
-from daybook.operators.cleaning import standardize_items, standardize_orders
-from daybook.plans.history.running_revenue import account_entries, post_entries, stored_revenue
-from daybook.session import scratch_folder
-from daybook.sources.store import Store
-from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
-from daybook.streaming.sinks import apply_to_store, finish
+from\u0020daybook.operators.cleaning\u0020import\u0020standardize_items,\u0020standardize_orders
+from\u0020daybook.plans.history.running_revenue\u0020import\u0020account_entries,\u0020post_entries,\u0020stored_revenue
+from\u0020daybook.session\u0020import\u0020scratch_folder
+from\u0020daybook.sources.store\u0020import\u0020Store
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ITEMS,\u0020RAW_ORDERS
+from\u0020daybook.streaming.sinks\u0020import\u0020apply_to_store,\u0020finish
 
 
-def track_revenue(
-    raw_orders: DataFrame, raw_items: DataFrame, state_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Post both streams to the stored order accounts and daily revenue.
+def\u0020track_revenue(
+\u0020\u0020\u0020\u0020raw_orders:\u0020DataFrame,\u0020raw_items:\u0020DataFrame,\u0020state_dir:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Post\u0020both\u0020streams\u0020to\u0020the\u0020stored\u0020order\u0020accounts\u0020and\u0020daily\u0020revenue.
 
-    A stream-stream join cannot take back what it has emitted, but a newer version of an order must
-    withdraw or move its revenue. So each micro-batch is posted like an incremental delivery.
-    """
-    entries = account_entries(standardize_orders(raw_orders), standardize_items(raw_items))
-    return apply_to_store(entries, state_dir, post_entries, every)
+\u0020\u0020\u0020\u0020A\u0020stream-stream\u0020join\u0020cannot\u0020take\u0020back\u0020what\u0020it\u0020has\u0020emitted,\u0020but\u0020a\u0020newer\u0020version\u0020of\u0020an\u0020order\u0020must
+\u0020\u0020\u0020\u0020withdraw\u0020or\u0020move\u0020its\u0020revenue.\u0020So\u0020each\u0020micro-batch\u0020is\u0020posted\u0020like\u0020an\u0020incremental\u0020delivery.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020entries\u0020=\u0020account_entries(standardize_orders(raw_orders),\u0020standardize_items(raw_items))
+\u0020\u0020\u0020\u0020return\u0020apply_to_store(entries,\u0020state_dir,\u0020post_entries,\u0020every)
 
 
-def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
-) -> DataFrame:
-    """Take in all orders and items not yet seen, and return the stored daily revenue."""
-    state_dir = state_dir or scratch_folder(spark, "streamed-revenue")
-    raw_orders, raw_items = RAW_ORDERS.stream(spark, data_dir), RAW_ITEMS.stream(spark, data_dir)
-    finish(track_revenue(raw_orders, raw_items, state_dir))
-    return stored_revenue(Store(spark, state_dir))
+def\u0020stream_daily_revenue(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020state_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Take\u0020in\u0020all\u0020orders\u0020and\u0020items\u0020not\u0020yet\u0020seen,\u0020and\u0020return\u0020the\u0020stored\u0020daily\u0020revenue."""
+\u0020\u0020\u0020\u0020state_dir\u0020=\u0020state_dir\u0020or\u0020scratch_folder(spark,\u0020"streamed-revenue")
+\u0020\u0020\u0020\u0020raw_orders,\u0020raw_items\u0020=\u0020RAW_ORDERS.stream(spark,\u0020data_dir),\u0020RAW_ITEMS.stream(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020finish(track_revenue(raw_orders,\u0020raw_items,\u0020state_dir))
+\u0020\u0020\u0020\u0020return\u0020stored_revenue(Store(spark,\u0020state_dir))

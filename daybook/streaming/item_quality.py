@@ -1,85 +1,85 @@
-"""Judging a stream of items by their own values, without consulting their orders."""
+"""Judging\u0020a\u0020stream\u0020of\u0020items\u0020by\u0020their\u0020own\u0020values,\u0020without\u0020consulting\u0020their\u0020orders."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
 
-from daybook.functions.money import line_amount, or_zero
-from daybook.operators.cleaning import standardize_items, where_parsed
-from daybook.operators.validation import INVALID_UNIT_PRICE, NULL_QUANTITY, REASON, tag_item_values
-from daybook.session import scratch_folder
-from daybook.sources.formats import PARQUET
-from daybook.sources.store import Store, StoredTable
-from daybook.sources.tables import RAW_ITEMS
-from daybook.streaming.sinks import append_to_files, apply_to_store, finish
+from\u0020daybook.functions.money\u0020import\u0020line_amount,\u0020or_zero
+from\u0020daybook.operators.cleaning\u0020import\u0020standardize_items,\u0020where_parsed
+from\u0020daybook.operators.validation\u0020import\u0020INVALID_UNIT_PRICE,\u0020NULL_QUANTITY,\u0020REASON,\u0020tag_item_values
+from\u0020daybook.session\u0020import\u0020scratch_folder
+from\u0020daybook.sources.formats\u0020import\u0020PARQUET
+from\u0020daybook.sources.store\u0020import\u0020Store,\u0020StoredTable
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ITEMS
+from\u0020daybook.streaming.sinks\u0020import\u0020append_to_files,\u0020apply_to_store,\u0020finish
 
-ACCEPTED_ITEMS = "accepted_items"
-QUARANTINED_ITEMS = "quarantined_items"
-ROUTED_SCHEMA = """run_date date, item_id string, order_id string, product_id string,
-    quantity decimal(18,6), unit_price decimal(18,6), ingested_at timestamp,
-    rejection_reason string"""
+ACCEPTED_ITEMS\u0020=\u0020"accepted_items"
+QUARANTINED_ITEMS\u0020=\u0020"quarantined_items"
+ROUTED_SCHEMA\u0020=\u0020"""run_date\u0020date,\u0020item_id\u0020string,\u0020order_id\u0020string,\u0020product_id\u0020string,
+\u0020\u0020\u0020\u0020quantity\u0020decimal(18,6),\u0020unit_price\u0020decimal(18,6),\u0020ingested_at\u0020timestamp,
+\u0020\u0020\u0020\u0020rejection_reason\u0020string"""
 
-QUALITY_WINDOWS = StoredTable(
-    "quality_windows",
-    """window_start timestamp, window_end timestamp, item_count bigint, null_quantity bigint,
-    invalid_unit_price bigint, reject_rate double, accepted_amount double""",
-    keys=("window_start",),
+QUALITY_WINDOWS\u0020=\u0020StoredTable(
+\u0020\u0020\u0020\u0020"quality_windows",
+\u0020\u0020\u0020\u0020"""window_start\u0020timestamp,\u0020window_end\u0020timestamp,\u0020item_count\u0020bigint,\u0020null_quantity\u0020bigint,
+\u0020\u0020\u0020\u0020invalid_unit_price\u0020bigint,\u0020reject_rate\u0020double,\u0020accepted_amount\u0020double""",
+\u0020\u0020\u0020\u0020keys=("window_start",),
 )
 
 
-def route_items(
-    raw_items: DataFrame, state_dir: str, every: str | None = None
-) -> list[StreamingQuery]:
-    """Append each cleaned item to either ``accepted_items`` or ``quarantined_items``."""
-    tagged = tag_item_values(standardize_items(raw_items))
-    is_accepted = F.col(REASON).isNull()
-    return [
-        append_to_files(where_parsed(tagged, is_accepted).drop(REASON), state_dir, ACCEPTED_ITEMS, every),
-        append_to_files(where_parsed(tagged, ~is_accepted), state_dir, QUARANTINED_ITEMS, every),
-    ]
+def\u0020route_items(
+\u0020\u0020\u0020\u0020raw_items:\u0020DataFrame,\u0020state_dir:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020list[StreamingQuery]:
+\u0020\u0020\u0020\u0020"""Append\u0020each\u0020cleaned\u0020item\u0020to\u0020either\u0020``accepted_items``\u0020or\u0020``quarantined_items``."""
+\u0020\u0020\u0020\u0020tagged\u0020=\u0020tag_item_values(standardize_items(raw_items))
+\u0020\u0020\u0020\u0020is_accepted\u0020=\u0020F.col(REASON).isNull()
+\u0020\u0020\u0020\u0020return\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020append_to_files(where_parsed(tagged,\u0020is_accepted).drop(REASON),\u0020state_dir,\u0020ACCEPTED_ITEMS,\u0020every),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020append_to_files(where_parsed(tagged,\u0020~is_accepted),\u0020state_dir,\u0020QUARANTINED_ITEMS,\u0020every),
+\u0020\u0020\u0020\u0020]
 
 
-def stream_item_quarantine(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
-) -> DataFrame:
-    """Route all items not yet routed, and return the accepted and the quarantined ones together."""
-    state_dir = state_dir or scratch_folder(spark, "item-routing")
-    finish(*route_items(RAW_ITEMS.stream(spark, data_dir), state_dir))
-    accepted = PARQUET.read(spark, f"{state_dir}/{ACCEPTED_ITEMS}", ROUTED_SCHEMA)
-    return accepted.union(PARQUET.read(spark, f"{state_dir}/{QUARANTINED_ITEMS}", ROUTED_SCHEMA))
+def\u0020stream_item_quarantine(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020state_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Route\u0020all\u0020items\u0020not\u0020yet\u0020routed,\u0020and\u0020return\u0020the\u0020accepted\u0020and\u0020the\u0020quarantined\u0020ones\u0020together."""
+\u0020\u0020\u0020\u0020state_dir\u0020=\u0020state_dir\u0020or\u0020scratch_folder(spark,\u0020"item-routing")
+\u0020\u0020\u0020\u0020finish(*route_items(RAW_ITEMS.stream(spark,\u0020data_dir),\u0020state_dir))
+\u0020\u0020\u0020\u0020accepted\u0020=\u0020PARQUET.read(spark,\u0020f"{state_dir}/{ACCEPTED_ITEMS}",\u0020ROUTED_SCHEMA)
+\u0020\u0020\u0020\u0020return\u0020accepted.union(PARQUET.read(spark,\u0020f"{state_dir}/{QUARANTINED_ITEMS}",\u0020ROUTED_SCHEMA))
 
 
-def monitor_items(
-    raw_items: DataFrame,
-    state_dir: str,
-    every: str | None = None,
-    length: str = "6 hours",
-    slide: str = "3 hours",
-) -> StreamingQuery:
-    """Keep ``quality_windows`` current. The state is one row per period, whatever the volume."""
-    reason = F.col(REASON)
-    windows = (
-        tag_item_values(standardize_items(raw_items))
-        .select("ingested_at", reason, line_amount().alias("amount"))
-        .groupBy(F.window("ingested_at", length, slide))
-        .agg(
-            F.count("*").alias("item_count"),
-            F.count_if(reason == NULL_QUANTITY).alias(NULL_QUANTITY),
-            F.count_if(reason == INVALID_UNIT_PRICE).alias(INVALID_UNIT_PRICE),
-            (F.count(reason) / F.count("*")).alias("reject_rate"),
-            or_zero(F.sum("amount")).cast("double").alias("accepted_amount"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    )
-    return apply_to_store(
-        windows, state_dir, lambda increment, rows: increment.upsert(QUALITY_WINDOWS, rows), every
-    )
+def\u0020monitor_items(
+\u0020\u0020\u0020\u0020raw_items:\u0020DataFrame,
+\u0020\u0020\u0020\u0020state_dir:\u0020str,
+\u0020\u0020\u0020\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None,
+\u0020\u0020\u0020\u0020length:\u0020str\u0020=\u0020"6\u0020hours",
+\u0020\u0020\u0020\u0020slide:\u0020str\u0020=\u0020"3\u0020hours",
+)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Keep\u0020``quality_windows``\u0020current.\u0020The\u0020state\u0020is\u0020one\u0020row\u0020per\u0020period,\u0020whatever\u0020the\u0020volume."""
+\u0020\u0020\u0020\u0020reason\u0020=\u0020F.col(REASON)
+\u0020\u0020\u0020\u0020windows\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tag_item_values(standardize_items(raw_items))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("ingested_at",\u0020reason,\u0020line_amount().alias("amount"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(F.window("ingested_at",\u0020length,\u0020slide))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("item_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(reason\u0020==\u0020NULL_QUANTITY).alias(NULL_QUANTITY),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(reason\u0020==\u0020INVALID_UNIT_PRICE).alias(INVALID_UNIT_PRICE),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.count(reason)\u0020/\u0020F.count("*")).alias("reject_rate"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero(F.sum("amount")).cast("double").alias("accepted_amount"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumns({"window_start":\u0020F.col("window.start"),\u0020"window_end":\u0020F.col("window.end")})
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020apply_to_store(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020windows,\u0020state_dir,\u0020lambda\u0020increment,\u0020rows:\u0020increment.upsert(QUALITY_WINDOWS,\u0020rows),\u0020every
+\u0020\u0020\u0020\u0020)
 
 
-def stream_quality_windows(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
-) -> DataFrame:
-    """Counts of bad item values over sliding six-hour periods of ingestion time."""
-    state_dir = state_dir or scratch_folder(spark, "quality-windows")
-    finish(monitor_items(RAW_ITEMS.stream(spark, data_dir), state_dir))
-    return Store(spark, state_dir).read(QUALITY_WINDOWS)
+def\u0020stream_quality_windows(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020state_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Counts\u0020of\u0020bad\u0020item\u0020values\u0020over\u0020sliding\u0020six-hour\u0020periods\u0020of\u0020ingestion\u0020time."""
+\u0020\u0020\u0020\u0020state_dir\u0020=\u0020state_dir\u0020or\u0020scratch_folder(spark,\u0020"quality-windows")
+\u0020\u0020\u0020\u0020finish(monitor_items(RAW_ITEMS.stream(spark,\u0020data_dir),\u0020state_dir))
+\u0020\u0020\u0020\u0020return\u0020Store(spark,\u0020state_dir).read(QUALITY_WINDOWS)

@@ -1,52 +1,52 @@
-"""The newest version of every order, kept current from a stream of versions."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from daybook.operators.cleaning import standardize_orders
-from daybook.operators.validation import tag_orders
-from daybook.operators.versions import newest_versions
-from daybook.session import scratch_folder
-from daybook.sources.store import Store, StoredTable
-from daybook.sources.tables import RAW_ORDERS
-from daybook.streaming.sinks import append_to_files, apply_to_store, finish, state_on_disk
-
-LATEST_ORDERS = StoredTable(
-    "latest_orders",
-    """order_id string, line_id bigint, customer_id string, order_date date, status string,
-    ingested_at timestamp, rejection_reason string""",
-    keys=("order_id",),
+"""The\u0020newest\u0020version\u0020of\u0020every\u0020order,\u0020kept\u0020current\u0020from\u0020a\u0020stream\u0020of\u0020versions."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
+
+from\u0020daybook.operators.cleaning\u0020import\u0020standardize_orders
+from\u0020daybook.operators.validation\u0020import\u0020tag_orders
+from\u0020daybook.operators.versions\u0020import\u0020newest_versions
+from\u0020daybook.session\u0020import\u0020scratch_folder
+from\u0020daybook.sources.store\u0020import\u0020Store,\u0020StoredTable
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ORDERS
+from\u0020daybook.streaming.sinks\u0020import\u0020append_to_files,\u0020apply_to_store,\u0020finish,\u0020state_on_disk
+
+LATEST_ORDERS\u0020=\u0020StoredTable(
+\u0020\u0020\u0020\u0020"latest_orders",
+\u0020\u0020\u0020\u0020"""order_id\u0020string,\u0020line_id\u0020bigint,\u0020customer_id\u0020string,\u0020order_date\u0020date,\u0020status\u0020string,
+\u0020\u0020\u0020\u0020ingested_at\u0020timestamp,\u0020rejection_reason\u0020string""",
+\u0020\u0020\u0020\u0020keys=("order_id",),
 )
-KEYLESS_ORDERS = "keyless_orders"
-
-
-def track_latest_orders(
-    raw_orders: DataFrame, state_dir: str, every: str | None = None
-) -> list[StreamingQuery]:
-    """Keep ``latest_orders`` current, and append versions without a key to ``keyless_orders``.
-
-    The batch rule for the newest version is an aggregation, so it runs unchanged on the stream,
-    and a micro-batch touches only the orders in it.
-    """
-    versions = standardize_orders(raw_orders)
-    has_key = F.col("order_id").isNotNull()
-    keyed = versions.where(has_key).select(
-        "order_id", "line_id", "customer_id", "order_date", "status", "ingested_at"
-    )
-    newest = tag_orders(newest_versions(keyed))
-    with state_on_disk(raw_orders.sparkSession):
-        tracking = apply_to_store(
-            newest, state_dir, lambda increment, rows: increment.upsert(LATEST_ORDERS, rows), every
-        )
-    keyless = tag_orders(versions.where(~has_key))
-    return [tracking, append_to_files(keyless, state_dir, KEYLESS_ORDERS, every)]
-
-
-def stream_latest_orders(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
-) -> DataFrame:
-    """Take in all versions not yet seen, and return each order's newest with its verdict."""
-    state_dir = state_dir or scratch_folder(spark, "latest-orders")
-    finish(*track_latest_orders(RAW_ORDERS.stream(spark, data_dir), state_dir))
-    return Store(spark, state_dir).read(LATEST_ORDERS)
+KEYLESS_ORDERS\u0020=\u0020"keyless_orders"
+
+
+def\u0020track_latest_orders(
+\u0020\u0020\u0020\u0020raw_orders:\u0020DataFrame,\u0020state_dir:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020list[StreamingQuery]:
+\u0020\u0020\u0020\u0020"""Keep\u0020``latest_orders``\u0020current,\u0020and\u0020append\u0020versions\u0020without\u0020a\u0020key\u0020to\u0020``keyless_orders``.
+
+\u0020\u0020\u0020\u0020The\u0020batch\u0020rule\u0020for\u0020the\u0020newest\u0020version\u0020is\u0020an\u0020aggregation,\u0020so\u0020it\u0020runs\u0020unchanged\u0020on\u0020the\u0020stream,
+\u0020\u0020\u0020\u0020and\u0020a\u0020micro-batch\u0020touches\u0020only\u0020the\u0020orders\u0020in\u0020it.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020versions\u0020=\u0020standardize_orders(raw_orders)
+\u0020\u0020\u0020\u0020has_key\u0020=\u0020F.col("order_id").isNotNull()
+\u0020\u0020\u0020\u0020keyed\u0020=\u0020versions.where(has_key).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",\u0020"line_id",\u0020"customer_id",\u0020"order_date",\u0020"status",\u0020"ingested_at"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020newest\u0020=\u0020tag_orders(newest_versions(keyed))
+\u0020\u0020\u0020\u0020with\u0020state_on_disk(raw_orders.sparkSession):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tracking\u0020=\u0020apply_to_store(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020newest,\u0020state_dir,\u0020lambda\u0020increment,\u0020rows:\u0020increment.upsert(LATEST_ORDERS,\u0020rows),\u0020every
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020keyless\u0020=\u0020tag_orders(versions.where(~has_key))
+\u0020\u0020\u0020\u0020return\u0020[tracking,\u0020append_to_files(keyless,\u0020state_dir,\u0020KEYLESS_ORDERS,\u0020every)]
+
+
+def\u0020stream_latest_orders(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020state_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Take\u0020in\u0020all\u0020versions\u0020not\u0020yet\u0020seen,\u0020and\u0020return\u0020each\u0020order's\u0020newest\u0020with\u0020its\u0020verdict."""
+\u0020\u0020\u0020\u0020state_dir\u0020=\u0020state_dir\u0020or\u0020scratch_folder(spark,\u0020"latest-orders")
+\u0020\u0020\u0020\u0020finish(*track_latest_orders(RAW_ORDERS.stream(spark,\u0020data_dir),\u0020state_dir))
+\u0020\u0020\u0020\u0020return\u0020Store(spark,\u0020state_dir).read(LATEST_ORDERS)

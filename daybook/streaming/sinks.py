@@ -1,76 +1,76 @@
-"""Starting streaming queries whose output is written exactly once."""
+"""Starting\u0020streaming\u0020queries\u0020whose\u0020output\u0020is\u0020written\u0020exactly\u0020once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Iterator
+from\u0020contextlib\u0020import\u0020contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql.streaming\u0020import\u0020DataStreamWriter,\u0020StreamingQuery
 
-from daybook.session import cached
-from daybook.sources.store import Increment, Store
+from\u0020daybook.session\u0020import\u0020cached
+from\u0020daybook.sources.store\u0020import\u0020Increment,\u0020Store
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_SETTING\u0020=\u0020"spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB\u0020=\u0020"org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(writer: DataStreamWriter, state_dir: str, name: str, every: str | None) -> StreamingQuery:
-    """Start a query that triggers at the interval ``every``, or else stops once it has caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{state_dir}/checkpoints/{name}")
+def\u0020start(writer:\u0020DataStreamWriter,\u0020state_dir:\u0020str,\u0020name:\u0020str,\u0020every:\u0020str\u0020|\u0020None)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Start\u0020a\u0020query\u0020that\u0020triggers\u0020at\u0020the\u0020interval\u0020``every``,\u0020or\u0020else\u0020stops\u0020once\u0020it\u0020has\u0020caught\u0020up."""
+\u0020\u0020\u0020\u0020trigger\u0020=\u0020{"processingTime":\u0020every}\u0020if\u0020every\u0020else\u0020{"availableNow":\u0020True}
+\u0020\u0020\u0020\u0020return\u0020writer.trigger(**trigger).start(checkpointLocation=f"{state_dir}/checkpoints/{name}")
 
 
-def append_to_files(
-    rows: DataFrame, state_dir: str, name: str, every: str | None = None
-) -> StreamingQuery:
-    """Append a stream to the Parquet table ``name``, whose sink log hides uncommitted files."""
-    writer = rows.writeStream.format("parquet").option("path", f"{state_dir}/{name}")
-    return start(writer, state_dir, name, every)
+def\u0020append_to_files(
+\u0020\u0020\u0020\u0020rows:\u0020DataFrame,\u0020state_dir:\u0020str,\u0020name:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Append\u0020a\u0020stream\u0020to\u0020the\u0020Parquet\u0020table\u0020``name``,\u0020whose\u0020sink\u0020log\u0020hides\u0020uncommitted\u0020files."""
+\u0020\u0020\u0020\u0020writer\u0020=\u0020rows.writeStream.format("parquet").option("path",\u0020f"{state_dir}/{name}")
+\u0020\u0020\u0020\u0020return\u0020start(writer,\u0020state_dir,\u0020name,\u0020every)
 
 
-def apply_to_store(
-    rows: DataFrame,
-    state_dir: str,
-    change: Callable[[Increment, DataFrame], object],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Apply each micro-batch as one increment of the store at ``state_dir``.
+def\u0020apply_to_store(
+\u0020\u0020\u0020\u0020rows:\u0020DataFrame,
+\u0020\u0020\u0020\u0020state_dir:\u0020str,
+\u0020\u0020\u0020\u0020change:\u0020Callable[[Increment,\u0020DataFrame],\u0020object],
+\u0020\u0020\u0020\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None,
+)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Apply\u0020each\u0020micro-batch\u0020as\u0020one\u0020increment\u0020of\u0020the\u0020store\u0020at\u0020``state_dir``.
 
-    For a streaming aggregation, a micro-batch holds the groups that have changed.
-    """
+\u0020\u0020\u0020\u0020For\u0020a\u0020streaming\u0020aggregation,\u0020a\u0020micro-batch\u0020holds\u0020the\u0020groups\u0020that\u0020have\u0020changed.
+\u0020\u0020\u0020\u0020"""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        store, label = Store(batch.sparkSession, state_dir), f"batch-{batch_id}"
-        if label in store.applied:
-            # A replayed batch must still be computed, or Spark's own state would miss it.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        with cached(batch):
-            store.apply(label, lambda increment: change(increment, batch))
+\u0020\u0020\u0020\u0020def\u0020apply(batch:\u0020DataFrame,\u0020batch_id:\u0020int)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020store,\u0020label\u0020=\u0020Store(batch.sparkSession,\u0020state_dir),\u0020f"batch-{batch_id}"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020label\u0020in\u0020store.applied:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020A\u0020replayed\u0020batch\u0020must\u0020still\u0020be\u0020computed,\u0020or\u0020Spark's\u0020own\u0020state\u0020would\u0020miss\u0020it.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020batch.write.format("noop").mode("overwrite").save()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020cached(batch):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020store.apply(label,\u0020lambda\u0020increment:\u0020change(increment,\u0020batch))
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(apply), state_dir, "store", every)
+\u0020\u0020\u0020\u0020return\u0020start(rows.writeStream.outputMode("update").foreachBatch(apply),\u0020state_dir,\u0020"store",\u0020every)
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in the block keep their state in RocksDB instead of the JVM heap.
-
-    A state store that the session has chosen itself is left alone.
-    """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, stop the others too."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+def\u0020state_on_disk(spark:\u0020SparkSession)\u0020->\u0020Iterator[None]:
+\u0020\u0020\u0020\u0020"""Let\u0020queries\u0020started\u0020in\u0020the\u0020block\u0020keep\u0020their\u0020state\u0020in\u0020RocksDB\u0020instead\u0020of\u0020the\u0020JVM\u0020heap.
+
+\u0020\u0020\u0020\u0020A\u0020state\u0020store\u0020that\u0020the\u0020session\u0020has\u0020chosen\u0020itself\u0020is\u0020left\u0020alone.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020if\u0020spark.conf.get(_STATE_STORE_SETTING,\u0020None):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return
+\u0020\u0020\u0020\u0020spark.conf.set(_STATE_STORE_SETTING,\u0020_ROCKSDB)
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield
+\u0020\u0020\u0020\u0020finally:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.unset(_STATE_STORE_SETTING)
+
+
+def\u0020finish(*queries:\u0020StreamingQuery)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Wait\u0020for\u0020the\u0020queries\u0020to\u0020end.\u0020If\u0020one\u0020fails,\u0020stop\u0020the\u0020others\u0020too."""
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020query\u0020in\u0020queries:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020query.awaitTermination()
+\u0020\u0020\u0020\u0020finally:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020query\u0020in\u0020queries:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020query.stop()

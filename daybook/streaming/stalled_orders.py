@@ -1,99 +1,99 @@
-"""Alerts for pending orders that are neither completed nor cancelled in time.
+"""Alerts\u0020for\u0020pending\u0020orders\u0020that\u0020are\u0020neither\u0020completed\u0020nor\u0020cancelled\u0020in\u0020time.
 
-A late version can move the start of the wait back, and so change which settlement ends it. All
-settlement times are therefore kept, as rows of a table and not as a list in one order's state.
+A\u0020late\u0020version\u0020can\u0020move\u0020the\u0020start\u0020of\u0020the\u0020wait\u0020back,\u0020and\u0020so\u0020change\u0020which\u0020settlement\u0020ends\u0020it.\u0020All
+settlement\u0020times\u0020are\u0020therefore\u0020kept,\u0020as\u0020rows\u0020of\u0020a\u0020table\u0020and\u0020not\u0020as\u0020a\u0020list\u0020in\u0020one\u0020order's\u0020state.
 """
 
-from datetime import timedelta
+from\u0020datetime\u0020import\u0020timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
 
-from daybook.operators.cleaning import standardize_orders
-from daybook.operators.revenue import CANCELLED, COMPLETED, PENDING
-from daybook.operators.skew import lookup
-from daybook.session import run_together, scratch_folder
-from daybook.sources.store import Increment, Store, StoredTable
-from daybook.sources.tables import RAW_ORDERS
-from daybook.streaming.sinks import apply_to_store, finish
+from\u0020daybook.operators.cleaning\u0020import\u0020standardize_orders
+from\u0020daybook.operators.revenue\u0020import\u0020CANCELLED,\u0020COMPLETED,\u0020PENDING
+from\u0020daybook.operators.skew\u0020import\u0020lookup
+from\u0020daybook.session\u0020import\u0020run_together,\u0020scratch_folder
+from\u0020daybook.sources.store\u0020import\u0020Increment,\u0020Store,\u0020StoredTable
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ORDERS
+from\u0020daybook.streaming.sinks\u0020import\u0020apply_to_store,\u0020finish
 
-TIME_ALLOWED = timedelta(hours=72)
+TIME_ALLOWED\u0020=\u0020timedelta(hours=72)
 
-CLOCK = StoredTable("clock", "now timestamp")
-SETTLEMENTS = StoredTable("settlements", "order_id string, ingested_at timestamp")
-WAITS = StoredTable(
-    "waits",
-    """order_id string, pending_since timestamp, deadline timestamp, settled_at timestamp,
-    is_stalled boolean, was_stalled boolean""",
-    keys=("order_id",),
+CLOCK\u0020=\u0020StoredTable("clock",\u0020"now\u0020timestamp")
+SETTLEMENTS\u0020=\u0020StoredTable("settlements",\u0020"order_id\u0020string,\u0020ingested_at\u0020timestamp")
+WAITS\u0020=\u0020StoredTable(
+\u0020\u0020\u0020\u0020"waits",
+\u0020\u0020\u0020\u0020"""order_id\u0020string,\u0020pending_since\u0020timestamp,\u0020deadline\u0020timestamp,\u0020settled_at\u0020timestamp,
+\u0020\u0020\u0020\u0020is_stalled\u0020boolean,\u0020was_stalled\u0020boolean""",
+\u0020\u0020\u0020\u0020keys=("order_id",),
 )
-STALLED_ORDERS = StoredTable(
-    "stalled_orders",
-    "order_id string, pending_since timestamp, deadline timestamp, settled_at timestamp",
-    keys=("order_id",),
+STALLED_ORDERS\u0020=\u0020StoredTable(
+\u0020\u0020\u0020\u0020"stalled_orders",
+\u0020\u0020\u0020\u0020"order_id\u0020string,\u0020pending_since\u0020timestamp,\u0020deadline\u0020timestamp,\u0020settled_at\u0020timestamp",
+\u0020\u0020\u0020\u0020keys=("order_id",),
 )
 
 
-def update_alerts(increment: Increment, versions: DataFrame) -> None:
-    """Judge the orders that have new versions, and those whose deadline has just passed."""
-    versions = versions.dropna(subset=["order_id", "ingested_at"])
-    status, time = F.col("status"), F.col("ingested_at")
-    before = increment.read(CLOCK)
-    latest = before.union(versions.select(time)).agg(F.max("now").alias("now"))
-    settling = versions.where(status.isin(COMPLETED, CANCELLED))
-    clock, _ = run_together(
-        increment.spark,
-        lambda: increment.replace(CLOCK, latest),
-        lambda: increment.append(SETTLEMENTS, settling),
-    )
-    now = clock.scalar()
+def\u0020update_alerts(increment:\u0020Increment,\u0020versions:\u0020DataFrame)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Judge\u0020the\u0020orders\u0020that\u0020have\u0020new\u0020versions,\u0020and\u0020those\u0020whose\u0020deadline\u0020has\u0020just\u0020passed."""
+\u0020\u0020\u0020\u0020versions\u0020=\u0020versions.dropna(subset=["order_id",\u0020"ingested_at"])
+\u0020\u0020\u0020\u0020status,\u0020time\u0020=\u0020F.col("status"),\u0020F.col("ingested_at")
+\u0020\u0020\u0020\u0020before\u0020=\u0020increment.read(CLOCK)
+\u0020\u0020\u0020\u0020latest\u0020=\u0020before.union(versions.select(time)).agg(F.max("now").alias("now"))
+\u0020\u0020\u0020\u0020settling\u0020=\u0020versions.where(status.isin(COMPLETED,\u0020CANCELLED))
+\u0020\u0020\u0020\u0020clock,\u0020_\u0020=\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020increment.spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020increment.replace(CLOCK,\u0020latest),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020increment.append(SETTLEMENTS,\u0020settling),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020now\u0020=\u0020clock.scalar()
 
-    just_due = increment.read_all_versions(WAITS).where(
-        F.col("deadline").between(before.scalar(), now)
-    )
-    affected = versions.select("order_id").union(just_due.select("order_id"))
-    pending = versions.where(status == PENDING).select("order_id", time.alias("pending_since"))
-    waits = (
-        increment.read(WAITS, matching=affected)
-        .unionByName(pending, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(F.min("pending_since").alias("pending_since"), F.max("is_stalled").alias("was_stalled"))
-    )
-    ends = (
-        lookup(increment.read(SETTLEMENTS), waits, ["order_id"])
-        .where(time >= F.col("pending_since"))
-        .groupBy("order_id")
-        .agg(F.min(time).alias("settled_at"))
-    )
-    deadline = F.col("deadline")
-    judged = (
-        waits.join(ends, "order_id", "left")
-        .withColumn("deadline", _after("pending_since", TIME_ALLOWED))
-        .withColumn("is_stalled", F.coalesce("settled_at", now) > deadline)
-    )
-    stored = increment.upsert(WAITS, judged)
-    alerts = stored.where(F.col("is_stalled") | F.col("was_stalled"))
-    increment.upsert(STALLED_ORDERS, alerts, remove_if=~F.col("is_stalled"))
+\u0020\u0020\u0020\u0020just_due\u0020=\u0020increment.read_all_versions(WAITS).where(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("deadline").between(before.scalar(),\u0020now)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020affected\u0020=\u0020versions.select("order_id").union(just_due.select("order_id"))
+\u0020\u0020\u0020\u0020pending\u0020=\u0020versions.where(status\u0020==\u0020PENDING).select("order_id",\u0020time.alias("pending_since"))
+\u0020\u0020\u0020\u0020waits\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020increment.read(WAITS,\u0020matching=affected)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.unionByName(pending,\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.min("pending_since").alias("pending_since"),\u0020F.max("is_stalled").alias("was_stalled"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020ends\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lookup(increment.read(SETTLEMENTS),\u0020waits,\u0020["order_id"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(time\u0020>=\u0020F.col("pending_since"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.min(time).alias("settled_at"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020deadline\u0020=\u0020F.col("deadline")
+\u0020\u0020\u0020\u0020judged\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020waits.join(ends,\u0020"order_id",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("deadline",\u0020_after("pending_since",\u0020TIME_ALLOWED))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("is_stalled",\u0020F.coalesce("settled_at",\u0020now)\u0020>\u0020deadline)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020stored\u0020=\u0020increment.upsert(WAITS,\u0020judged)
+\u0020\u0020\u0020\u0020alerts\u0020=\u0020stored.where(F.col("is_stalled")\u0020|\u0020F.col("was_stalled"))
+\u0020\u0020\u0020\u0020increment.upsert(STALLED_ORDERS,\u0020alerts,\u0020remove_if=~F.col("is_stalled"))
 
 
-def track_stalled_orders(
-    raw_orders: DataFrame, state_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``stalled_orders`` current. The clock is the latest ``ingested_at`` seen."""
-    versions = standardize_orders(raw_orders).select("order_id", "status", "ingested_at")
-    return apply_to_store(versions, state_dir, update_alerts, every)
+def\u0020track_stalled_orders(
+\u0020\u0020\u0020\u0020raw_orders:\u0020DataFrame,\u0020state_dir:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Keep\u0020``stalled_orders``\u0020current.\u0020The\u0020clock\u0020is\u0020the\u0020latest\u0020``ingested_at``\u0020seen."""
+\u0020\u0020\u0020\u0020versions\u0020=\u0020standardize_orders(raw_orders).select("order_id",\u0020"status",\u0020"ingested_at")
+\u0020\u0020\u0020\u0020return\u0020apply_to_store(versions,\u0020state_dir,\u0020update_alerts,\u0020every)
 
 
-def stream_stalled_orders(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
-) -> DataFrame:
-    """Take in all versions not yet seen, and return the orders that waited over 72 hours."""
-    state_dir = state_dir or scratch_folder(spark, "stalled-orders")
-    finish(track_stalled_orders(RAW_ORDERS.stream(spark, data_dir), state_dir))
-    return Store(spark, state_dir).read(STALLED_ORDERS)
+def\u0020stream_stalled_orders(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020state_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Take\u0020in\u0020all\u0020versions\u0020not\u0020yet\u0020seen,\u0020and\u0020return\u0020the\u0020orders\u0020that\u0020waited\u0020over\u002072\u0020hours."""
+\u0020\u0020\u0020\u0020state_dir\u0020=\u0020state_dir\u0020or\u0020scratch_folder(spark,\u0020"stalled-orders")
+\u0020\u0020\u0020\u0020finish(track_stalled_orders(RAW_ORDERS.stream(spark,\u0020data_dir),\u0020state_dir))
+\u0020\u0020\u0020\u0020return\u0020Store(spark,\u0020state_dir).read(STALLED_ORDERS)
 
 
-def _after(instant: str, elapsed: timedelta) -> Column:
-    """Add elapsed time. Adding an interval would follow the session's daylight saving time."""
-    return F.timestamp_micros(F.unix_micros(instant) + elapsed // timedelta(microseconds=1))
+def\u0020_after(instant:\u0020str,\u0020elapsed:\u0020timedelta)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Add\u0020elapsed\u0020time.\u0020Adding\u0020an\u0020interval\u0020would\u0020follow\u0020the\u0020session's\u0020daylight\u0020saving\u0020time."""
+\u0020\u0020\u0020\u0020return\u0020F.timestamp_micros(F.unix_micros(instant)\u0020+\u0020elapsed\u0020//\u0020timedelta(microseconds=1))

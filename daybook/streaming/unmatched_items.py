@@ -1,75 +1,75 @@
-"""Items for which no version of their order was ingested within 24 hours either side.
+"""Items\u0020for\u0020which\u0020no\u0020version\u0020of\u0020their\u0020order\u0020was\u0020ingested\u0020within\u002024\u0020hours\u0020either\u0020side.
 
-A stream-stream outer join needs a watermark, and would then lose late rows. Here an item is listed
-as soon as it has no match, and struck off again if a matching version comes, however late.
+A\u0020stream-stream\u0020outer\u0020join\u0020needs\u0020a\u0020watermark,\u0020and\u0020would\u0020then\u0020lose\u0020late\u0020rows.\u0020Here\u0020an\u0020item\u0020is\u0020listed
+as\u0020soon\u0020as\u0020it\u0020has\u0020no\u0020match,\u0020and\u0020struck\u0020off\u0020again\u0020if\u0020a\u0020matching\u0020version\u0020comes,\u0020however\u0020late.
 """
 
-from datetime import timedelta
+from\u0020datetime\u0020import\u0020timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
 
-from daybook.functions.money import line_amount
-from daybook.operators.cleaning import standardize_items, standardize_orders
-from daybook.operators.proximity import mark_near, time_spans
-from daybook.session import scratch_folder
-from daybook.sources.store import Increment, Store, StoredTable
-from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
-from daybook.streaming.sinks import apply_to_store, finish
+from\u0020daybook.functions.money\u0020import\u0020line_amount
+from\u0020daybook.operators.cleaning\u0020import\u0020standardize_items,\u0020standardize_orders
+from\u0020daybook.operators.proximity\u0020import\u0020mark_near,\u0020time_spans
+from\u0020daybook.session\u0020import\u0020scratch_folder
+from\u0020daybook.sources.store\u0020import\u0020Increment,\u0020Store,\u0020StoredTable
+from\u0020daybook.sources.tables\u0020import\u0020RAW_ITEMS,\u0020RAW_ORDERS
+from\u0020daybook.streaming.sinks\u0020import\u0020apply_to_store,\u0020finish
 
-TOLERANCE = timedelta(hours=24)
+TOLERANCE\u0020=\u0020timedelta(hours=24)
 
-ORDER_TIMES = StoredTable("order_times", "order_id string, slot bigint, first bigint, last bigint")
-UNMATCHED_ITEMS = StoredTable(
-    "unmatched_items",
-    """arrival bigint, row_number bigint, run_date date, item_id string, order_id string,
-    ingested_at timestamp, amount double""",
-    keys=("arrival", "row_number"),
+ORDER_TIMES\u0020=\u0020StoredTable("order_times",\u0020"order_id\u0020string,\u0020slot\u0020bigint,\u0020first\u0020bigint,\u0020last\u0020bigint")
+UNMATCHED_ITEMS\u0020=\u0020StoredTable(
+\u0020\u0020\u0020\u0020"unmatched_items",
+\u0020\u0020\u0020\u0020"""arrival\u0020bigint,\u0020row_number\u0020bigint,\u0020run_date\u0020date,\u0020item_id\u0020string,\u0020order_id\u0020string,
+\u0020\u0020\u0020\u0020ingested_at\u0020timestamp,\u0020amount\u0020double""",
+\u0020\u0020\u0020\u0020keys=("arrival",\u0020"row_number"),
 )
 
 
-def match_items(increment: Increment, events: DataFrame) -> None:
-    """Judge the new items, and judge again the listed items whose order has new versions."""
-    key = ["order_id"]
-    timed = events.where(F.col("ingested_at").isNotNull())
-    versions = timed.where(F.col("is_version") & F.col("order_id").isNotNull())
-    new_times = increment.append(ORDER_TIMES, time_spans(versions, key, "ingested_at", TOLERANCE))
+def\u0020match_items(increment:\u0020Increment,\u0020events:\u0020DataFrame)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Judge\u0020the\u0020new\u0020items,\u0020and\u0020judge\u0020again\u0020the\u0020listed\u0020items\u0020whose\u0020order\u0020has\u0020new\u0020versions."""
+\u0020\u0020\u0020\u0020key\u0020=\u0020["order_id"]
+\u0020\u0020\u0020\u0020timed\u0020=\u0020events.where(F.col("ingested_at").isNotNull())
+\u0020\u0020\u0020\u0020versions\u0020=\u0020timed.where(F.col("is_version")\u0020&\u0020F.col("order_id").isNotNull())
+\u0020\u0020\u0020\u0020new_times\u0020=\u0020increment.append(ORDER_TIMES,\u0020time_spans(versions,\u0020key,\u0020"ingested_at",\u0020TOLERANCE))
 
-    listed = increment.read(UNMATCHED_ITEMS, matching=new_times.select(key))
-    items = listed.unionByName(timed.where(F.col("amount").isNotNull()), allowMissingColumns=True)
-    all_times = increment.read(ORDER_TIMES, matching=timed.select(key))
-    judged = mark_near(items, all_times, key, "ingested_at", TOLERANCE)
+\u0020\u0020\u0020\u0020listed\u0020=\u0020increment.read(UNMATCHED_ITEMS,\u0020matching=new_times.select(key))
+\u0020\u0020\u0020\u0020items\u0020=\u0020listed.unionByName(timed.where(F.col("amount").isNotNull()),\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020all_times\u0020=\u0020increment.read(ORDER_TIMES,\u0020matching=timed.select(key))
+\u0020\u0020\u0020\u0020judged\u0020=\u0020mark_near(items,\u0020all_times,\u0020key,\u0020"ingested_at",\u0020TOLERANCE)
 
-    # Only new items without a match, and listed items with one, change the table.
-    changes = judged.where(F.col("arrival").isNotNull() == F.col("is_near")).withColumns(
-        {
-            "arrival": F.coalesce("arrival", F.lit(increment.number)),
-            "row_number": F.coalesce("row_number", F.monotonically_increasing_id()),
-        }
-    )
-    increment.upsert(UNMATCHED_ITEMS, changes, remove_if=F.col("is_near"))
+\u0020\u0020\u0020\u0020#\u0020Only\u0020new\u0020items\u0020without\u0020a\u0020match,\u0020and\u0020listed\u0020items\u0020with\u0020one,\u0020change\u0020the\u0020table.
+\u0020\u0020\u0020\u0020changes\u0020=\u0020judged.where(F.col("arrival").isNotNull()\u0020==\u0020F.col("is_near")).withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"arrival":\u0020F.coalesce("arrival",\u0020F.lit(increment.number)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"row_number":\u0020F.coalesce("row_number",\u0020F.monotonically_increasing_id()),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020increment.upsert(UNMATCHED_ITEMS,\u0020changes,\u0020remove_if=F.col("is_near"))
 
 
-def track_unmatched_items(
-    raw_orders: DataFrame, raw_items: DataFrame, state_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``unmatched_items`` current. Any version matches, valid or not."""
-    versions = standardize_orders(raw_orders).select(
-        "order_id", "ingested_at", F.lit(True).alias("is_version")
-    )
-    items = standardize_items(raw_items).select(
-        "run_date", "item_id", "order_id", "ingested_at", line_amount().cast("double").alias("amount")
-    )
-    events = versions.unionByName(items, allowMissingColumns=True)
-    return apply_to_store(events, state_dir, match_items, every)
+def\u0020track_unmatched_items(
+\u0020\u0020\u0020\u0020raw_orders:\u0020DataFrame,\u0020raw_items:\u0020DataFrame,\u0020state_dir:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Keep\u0020``unmatched_items``\u0020current.\u0020Any\u0020version\u0020matches,\u0020valid\u0020or\u0020not."""
+\u0020\u0020\u0020\u0020versions\u0020=\u0020standardize_orders(raw_orders).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id",\u0020"ingested_at",\u0020F.lit(True).alias("is_version")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020items\u0020=\u0020standardize_items(raw_items).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",\u0020"item_id",\u0020"order_id",\u0020"ingested_at",\u0020line_amount().cast("double").alias("amount")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020events\u0020=\u0020versions.unionByName(items,\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020return\u0020apply_to_store(events,\u0020state_dir,\u0020match_items,\u0020every)
 
 
-def stream_unmatched_items(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
-) -> DataFrame:
-    """Take in all orders and items not yet seen, and return the items that are still unmatched."""
-    state_dir = state_dir or scratch_folder(spark, "unmatched-items")
-    raw_orders, raw_items = RAW_ORDERS.stream(spark, data_dir), RAW_ITEMS.stream(spark, data_dir)
-    finish(track_unmatched_items(raw_orders, raw_items, state_dir))
-    return Store(spark, state_dir).read(UNMATCHED_ITEMS).drop(*UNMATCHED_ITEMS.keys)
+def\u0020stream_unmatched_items(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020state_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Take\u0020in\u0020all\u0020orders\u0020and\u0020items\u0020not\u0020yet\u0020seen,\u0020and\u0020return\u0020the\u0020items\u0020that\u0020are\u0020still\u0020unmatched."""
+\u0020\u0020\u0020\u0020state_dir\u0020=\u0020state_dir\u0020or\u0020scratch_folder(spark,\u0020"unmatched-items")
+\u0020\u0020\u0020\u0020raw_orders,\u0020raw_items\u0020=\u0020RAW_ORDERS.stream(spark,\u0020data_dir),\u0020RAW_ITEMS.stream(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020finish(track_unmatched_items(raw_orders,\u0020raw_items,\u0020state_dir))
+\u0020\u0020\u0020\u0020return\u0020Store(spark,\u0020state_dir).read(UNMATCHED_ITEMS).drop(*UNMATCHED_ITEMS.keys)

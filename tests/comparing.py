@@ -1,49 +1,49 @@
-"""Comparing Spark results with plain SQL, exactly and regardless of row order."""
-
-from collections import Counter
-from datetime import datetime
-from pathlib import Path
-from typing import Any
-
-import duckdb
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from daybook.plain_sql import statement
-
-
-def run_sql(name: str, data_dir: str) -> pa.Table:
-    """The result of a plain SQL statement over the tables in ``data_dir``."""
-    with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.read_parquet(str(files)).create_view(table.stem)
-        return connection.sql(statement(name)).to_arrow_table()
-
-
-def bag(rows: DataFrame | pa.Table) -> Counter:
-    """The rows as a multiset of tuples, with instants as naive UTC times."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return Counter(_hashable(row) for row in table.to_pylist())
-
-
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """Both have the same columns, in the same order, and the same rows."""
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert actual.columns == names
-    found, wanted = bag(actual), bag(expected)
-    surplus, lacking = list(found - wanted), list(wanted - found)
-    assert not surplus and not lacking, (
-        f"{len(surplus)} unexpected rows, such as {sorted(surplus, key=repr)[:3]}; "
-        f"{len(lacking)} missing rows, such as {sorted(lacking, key=repr)[:3]}"
-    )
-
-
-def _hashable(value: Any) -> Any:
-    if isinstance(value, dict):
-        return tuple(map(_hashable, value.values()))
-    if isinstance(value, list):
-        return tuple(map(_hashable, value))
-    if isinstance(value, datetime):
-        return value.replace(tzinfo=None)
-    return value
+"""Comparing\u0020Spark\u0020results\u0020with\u0020plain\u0020SQL,\u0020exactly\u0020and\u0020regardless\u0020of\u0020row\u0020order."""
+
+from\u0020collections\u0020import\u0020Counter
+from\u0020datetime\u0020import\u0020datetime
+from\u0020pathlib\u0020import\u0020Path
+from\u0020typing\u0020import\u0020Any
+
+import\u0020duckdb
+import\u0020pyarrow\u0020as\u0020pa
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+
+from\u0020daybook.plain_sql\u0020import\u0020statement
+
+
+def\u0020run_sql(name:\u0020str,\u0020data_dir:\u0020str)\u0020->\u0020pa.Table:
+\u0020\u0020\u0020\u0020"""The\u0020result\u0020of\u0020a\u0020plain\u0020SQL\u0020statement\u0020over\u0020the\u0020tables\u0020in\u0020``data_dir``."""
+\u0020\u0020\u0020\u0020with\u0020duckdb.connect()\u0020as\u0020connection:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020table\u0020in\u0020Path(data_dir).glob("*.parquet"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files\u0020=\u0020table\u0020/\u0020"*.parquet"\u0020if\u0020table.is_dir()\u0020else\u0020table
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020connection.read_parquet(str(files)).create_view(table.stem)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020connection.sql(statement(name)).to_arrow_table()
+
+
+def\u0020bag(rows:\u0020DataFrame\u0020|\u0020pa.Table)\u0020->\u0020Counter:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020as\u0020a\u0020multiset\u0020of\u0020tuples,\u0020with\u0020instants\u0020as\u0020naive\u0020UTC\u0020times."""
+\u0020\u0020\u0020\u0020table\u0020=\u0020rows.toArrow()\u0020if\u0020isinstance(rows,\u0020DataFrame)\u0020else\u0020rows
+\u0020\u0020\u0020\u0020return\u0020Counter(_hashable(row)\u0020for\u0020row\u0020in\u0020table.to_pylist())
+
+
+def\u0020assert_same_rows(actual:\u0020DataFrame,\u0020expected:\u0020DataFrame\u0020|\u0020pa.Table)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Both\u0020have\u0020the\u0020same\u0020columns,\u0020in\u0020the\u0020same\u0020order,\u0020and\u0020the\u0020same\u0020rows."""
+\u0020\u0020\u0020\u0020names\u0020=\u0020expected.columns\u0020if\u0020isinstance(expected,\u0020DataFrame)\u0020else\u0020expected.column_names
+\u0020\u0020\u0020\u0020assert\u0020actual.columns\u0020==\u0020names
+\u0020\u0020\u0020\u0020found,\u0020wanted\u0020=\u0020bag(actual),\u0020bag(expected)
+\u0020\u0020\u0020\u0020surplus,\u0020lacking\u0020=\u0020list(found\u0020-\u0020wanted),\u0020list(wanted\u0020-\u0020found)
+\u0020\u0020\u0020\u0020assert\u0020not\u0020surplus\u0020and\u0020not\u0020lacking,\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{len(surplus)}\u0020unexpected\u0020rows,\u0020such\u0020as\u0020{sorted(surplus,\u0020key=repr)[:3]};\u0020"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{len(lacking)}\u0020missing\u0020rows,\u0020such\u0020as\u0020{sorted(lacking,\u0020key=repr)[:3]}"
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_hashable(value:\u0020Any)\u0020->\u0020Any:
+\u0020\u0020\u0020\u0020if\u0020isinstance(value,\u0020dict):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020tuple(map(_hashable,\u0020value.values()))
+\u0020\u0020\u0020\u0020if\u0020isinstance(value,\u0020list):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020tuple(map(_hashable,\u0020value))
+\u0020\u0020\u0020\u0020if\u0020isinstance(value,\u0020datetime):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020value.replace(tzinfo=None)
+\u0020\u0020\u0020\u0020return\u0020value

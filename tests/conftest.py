@@ -1,70 +1,70 @@
-"""The session and the data folders that all tests share."""
+"""The\u0020session\u0020and\u0020the\u0020data\u0020folders\u0020that\u0020all\u0020tests\u0020share."""
 
-import os
-from collections.abc import Callable, Iterator
+import\u0020os
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Iterator
 
-import pytest
-from pyspark.sql import SparkSession
+import\u0020pytest
+from\u0020pyspark.sql\u0020import\u0020SparkSession
 
-from daybook.operators import skew
-from daybook.session import build_session
-from tests import shop
+from\u0020daybook.operators\u0020import\u0020skew
+from\u0020daybook.session\u0020import\u0020build_session
+from\u0020tests\u0020import\u0020shop
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # No result may depend on the zone, so the tests use one with daylight saving time.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        }
-    )
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+def\u0020spark()\u0020->\u0020Iterator[SparkSession]:
+\u0020\u0020\u0020\u0020session\u0020=\u0020build_session(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spark.master":\u0020"local[*]",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spark.driver.memory":\u0020"6g",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spark.sql.shuffle.partitions":\u0020"8",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spark.ui.showConsoleProgress":\u0020"false",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020No\u0020result\u0020may\u0020depend\u0020on\u0020the\u0020zone,\u0020so\u0020the\u0020tests\u0020use\u0020one\u0020with\u0020daylight\u0020saving\u0020time.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spark.sql.session.timeZone":\u0020"America/Los_Angeles",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020session.sparkContext.setLogLevel("OFF")
+\u0020\u0020\u0020\u0020yield\u0020session
+\u0020\u0020\u0020\u0020session.stop()
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Sets session options for the length of one test."""
-    before = {}
+def\u0020configure(spark:\u0020SparkSession)\u0020->\u0020Iterator[Callable[[str,\u0020object],\u0020None]]:
+\u0020\u0020\u0020\u0020"""Sets\u0020session\u0020options\u0020for\u0020the\u0020length\u0020of\u0020one\u0020test."""
+\u0020\u0020\u0020\u0020before\u0020=\u0020{}
 
-    def set_option(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
+\u0020\u0020\u0020\u0020def\u0020set_option(name:\u0020str,\u0020value:\u0020object)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020before.setdefault(name,\u0020spark.conf.get(name))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.set(name,\u0020value)
 
-    yield set_option
-    for name, value in before.items():
-        spark.conf.set(name, value)
+\u0020\u0020\u0020\u0020yield\u0020set_option
+\u0020\u0020\u0020\u0020for\u0020name,\u0020value\u0020in\u0020before.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.set(name,\u0020value)
 
 
 @pytest.fixture
-def as_at_scale(configure, monkeypatch) -> None:
-    """Makes a few rows take the paths of many: hot keys, shuffled joins, several partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 3)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+def\u0020as_at_scale(configure,\u0020monkeypatch)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Makes\u0020a\u0020few\u0020rows\u0020take\u0020the\u0020paths\u0020of\u0020many:\u0020hot\u0020keys,\u0020shuffled\u0020joins,\u0020several\u0020partitions."""
+\u0020\u0020\u0020\u0020configure("spark.sql.autoBroadcastJoinThreshold",\u0020-1)
+\u0020\u0020\u0020\u0020configure("spark.sql.adaptive.coalescePartitions.enabled",\u0020False)
+\u0020\u0020\u0020\u0020configure("spark.sql.shuffle.partitions",\u00203)
+\u0020\u0020\u0020\u0020monkeypatch.setattr(skew,\u0020"HOT_KEY_ROWS",\u002012)
+\u0020\u0020\u0020\u0020monkeypatch.setattr(skew,\u0020"SAMPLE_FRACTION",\u00201.0)
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> Callable[[str], str]:
-    """The folder of the sample tables of a size, such as ``sf0.001``."""
-    return lambda size: os.path.join(os.environ["TEST_DATA_DIR"], size)
+def\u0020sample_dir()\u0020->\u0020Callable[[str],\u0020str]:
+\u0020\u0020\u0020\u0020"""The\u0020folder\u0020of\u0020the\u0020sample\u0020tables\u0020of\u0020a\u0020size,\u0020such\u0020as\u0020``sf0.001``."""
+\u0020\u0020\u0020\u0020return\u0020lambda\u0020size:\u0020os.path.join(os.environ["TEST_DATA_DIR"],\u0020size)
 
 
 @pytest.fixture(scope="session")
-def messy_dir(tmp_path_factory) -> str:
-    """A small shop in which most rows are odd in some way."""
-    return shop.write_tables(tmp_path_factory.mktemp("messy"), **shop.messy_tables())
+def\u0020messy_dir(tmp_path_factory)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""A\u0020small\u0020shop\u0020in\u0020which\u0020most\u0020rows\u0020are\u0020odd\u0020in\u0020some\u0020way."""
+\u0020\u0020\u0020\u0020return\u0020shop.write_tables(tmp_path_factory.mktemp("messy"),\u0020**shop.messy_tables())
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    """Tables without a single row."""
-    return shop.write_tables(tmp_path_factory.mktemp("empty"))
+def\u0020empty_dir(tmp_path_factory)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""Tables\u0020without\u0020a\u0020single\u0020row."""
+\u0020\u0020\u0020\u0020return\u0020shop.write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,50 +1,50 @@
-"""Every job of the library: each public function that takes a session and a data folder."""
+"""Every\u0020job\u0020of\u0020the\u0020library:\u0020each\u0020public\u0020function\u0020that\u0020takes\u0020a\u0020session\u0020and\u0020a\u0020data\u0020folder."""
 
-import importlib
-import inspect
-import pkgutil
+import\u0020importlib
+import\u0020inspect
+import\u0020pkgutil
 
-import daybook
+import\u0020daybook
 
 
-def _find_jobs() -> dict:
-    jobs = {}
-    for found in pkgutil.walk_packages(daybook.__path__, "daybook."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_data and not name.startswith("_"):
-                jobs[name] = function
-    return jobs
+def\u0020_find_jobs()\u0020->\u0020dict:
+\u0020\u0020\u0020\u0020jobs\u0020=\u0020{}
+\u0020\u0020\u0020\u0020for\u0020found\u0020in\u0020pkgutil.walk_packages(daybook.__path__,\u0020"daybook."):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020module\u0020=\u0020importlib.import_module(found.name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020function\u0020in\u0020inspect.getmembers(module,\u0020inspect.isfunction):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020takes_data\u0020=\u0020list(inspect.signature(function).parameters)[:2]\u0020==\u0020["spark",\u0020"data_dir"]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020takes_data\u0020and\u0020not\u0020name.startswith("_"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020jobs[name]\u0020=\u0020function
+\u0020\u0020\u0020\u0020return\u0020jobs
 
 
-JOBS = _find_jobs()
+JOBS\u0020=\u0020_find_jobs()
 
-# Jobs that reach another job's result by a different route, with the statement of that result.
-SHARED_STATEMENTS = {
-    "run_batch": "daily_revenue",
-    "revenue_csv_sink": "daily_revenue",
-    "stream_daily_revenue": "daily_revenue",
-    "publish_revenue_to_database": "daily_revenue",
-    "report_json_sink": "all_figures",
+#\u0020Jobs\u0020that\u0020reach\u0020another\u0020job's\u0020result\u0020by\u0020a\u0020different\u0020route,\u0020with\u0020the\u0020statement\u0020of\u0020that\u0020result.
+SHARED_STATEMENTS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"run_batch":\u0020"daily_revenue",
+\u0020\u0020\u0020\u0020"revenue_csv_sink":\u0020"daily_revenue",
+\u0020\u0020\u0020\u0020"stream_daily_revenue":\u0020"daily_revenue",
+\u0020\u0020\u0020\u0020"publish_revenue_to_database":\u0020"daily_revenue",
+\u0020\u0020\u0020\u0020"report_json_sink":\u0020"all_figures",
 }
 
-# Jobs whose result plain SQL doesn't state. They have tests of their own.
-WITHOUT_STATEMENT = (
-    "approx_distinct_customers",
-    "approx_heavy_keys",
-    "approx_order_value_quantiles",
-    "approx_orphan_screen",
-    "batch_anomaly_scores",
-    "customer_segments",
-    "estimate_rejected_prices",
-    "forecast_daily_revenue",
-    "linked_customer_ids",
-    "predict_cancellation",
-    "recommend_products",
-    "reject_review_sample",
+#\u0020Jobs\u0020whose\u0020result\u0020plain\u0020SQL\u0020doesn't\u0020state.\u0020They\u0020have\u0020tests\u0020of\u0020their\u0020own.
+WITHOUT_STATEMENT\u0020=\u0020(
+\u0020\u0020\u0020\u0020"approx_distinct_customers",
+\u0020\u0020\u0020\u0020"approx_heavy_keys",
+\u0020\u0020\u0020\u0020"approx_order_value_quantiles",
+\u0020\u0020\u0020\u0020"approx_orphan_screen",
+\u0020\u0020\u0020\u0020"batch_anomaly_scores",
+\u0020\u0020\u0020\u0020"customer_segments",
+\u0020\u0020\u0020\u0020"estimate_rejected_prices",
+\u0020\u0020\u0020\u0020"forecast_daily_revenue",
+\u0020\u0020\u0020\u0020"linked_customer_ids",
+\u0020\u0020\u0020\u0020"predict_cancellation",
+\u0020\u0020\u0020\u0020"recommend_products",
+\u0020\u0020\u0020\u0020"reject_review_sample",
 )
 
-STATEMENTS = {
-    name: SHARED_STATEMENTS.get(name, name) for name in JOBS if name not in WITHOUT_STATEMENT
+STATEMENTS\u0020=\u0020{
+\u0020\u0020\u0020\u0020name:\u0020SHARED_STATEMENTS.get(name,\u0020name)\u0020for\u0020name\u0020in\u0020JOBS\u0020if\u0020name\u0020not\u0020in\u0020WITHOUT_STATEMENT
 }

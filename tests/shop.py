@@ -1,201 +1,201 @@
-"""Small input tables. Every row here, the corrupted text included, is made up for the tests."""
+"""Small\u0020input\u0020tables.\u0020Every\u0020row\u0020here,\u0020the\u0020corrupted\u0020text\u0020included,\u0020is\u0020made\u0020up\u0020for\u0020the\u0020tests."""
 
-import itertools
-import random
-import uuid
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
-from pathlib import Path
+import\u0020itertools
+import\u0020random
+import\u0020uuid
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020datetime\u0020import\u0020date,\u0020datetime,\u0020timedelta
+from\u0020pathlib\u0020import\u0020Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import\u0020pyarrow\u0020as\u0020pa
+import\u0020pyarrow.parquet\u0020as\u0020pq
 
-DAY = date(2024, 1, 1)
-NOON = "2024-01-01T12:00:00Z"
-ORDER_HEADER = "order_id,customer_id,order_date,status,ingested_at"
-ITEM_HEADER = "item_id,order_id,product_id,quantity,unit_price,ingested_at"
+DAY\u0020=\u0020date(2024,\u00201,\u00201)
+NOON\u0020=\u0020"2024-01-01T12:00:00Z"
+ORDER_HEADER\u0020=\u0020"order_id,customer_id,order_date,status,ingested_at"
+ITEM_HEADER\u0020=\u0020"item_id,order_id,product_id,quantity,unit_price,ingested_at"
 
 
-def _texts(names: str) -> list[tuple[str, pa.DataType]]:
-    return [(name, pa.string()) for name in names.split(",")]
+def\u0020_texts(names:\u0020str)\u0020->\u0020list[tuple[str,\u0020pa.DataType]]:
+\u0020\u0020\u0020\u0020return\u0020[(name,\u0020pa.string())\u0020for\u0020name\u0020in\u0020names.split(",")]
 
 
-SCHEMAS = {
-    "raw_orders": [("line_id", pa.int64()), *_texts(f"{ORDER_HEADER},note"), ("run_date", "date32")],
-    "raw_order_items": [*_texts(f"{ITEM_HEADER},note"), ("run_date", "date32")],
-    "landed_files": [("file_id", pa.int64()), *_texts("file_name,header_text")],
-    "landed_records": [("record_id", pa.int64()), ("file_id", pa.int64()), *_texts("record_text")],
-    "run_requests": [("request_id", pa.int64()), *_texts("run_date,output_dir")],
+SCHEMAS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"raw_orders":\u0020[("line_id",\u0020pa.int64()),\u0020*_texts(f"{ORDER_HEADER},note"),\u0020("run_date",\u0020"date32")],
+\u0020\u0020\u0020\u0020"raw_order_items":\u0020[*_texts(f"{ITEM_HEADER},note"),\u0020("run_date",\u0020"date32")],
+\u0020\u0020\u0020\u0020"landed_files":\u0020[("file_id",\u0020pa.int64()),\u0020*_texts("file_name,header_text")],
+\u0020\u0020\u0020\u0020"landed_records":\u0020[("record_id",\u0020pa.int64()),\u0020("file_id",\u0020pa.int64()),\u0020*_texts("record_text")],
+\u0020\u0020\u0020\u0020"run_requests":\u0020[("request_id",\u0020pa.int64()),\u0020*_texts("run_date,output_dir")],
 }
 
-_line_ids = itertools.count(1)
-
-
-def order(order_id: str | None, **changes) -> dict:
-    """A valid, completed order version, delivered after all that were made before it."""
-    return {
-        "line_id": next(_line_ids),
-        "order_id": order_id,
-        "customer_id": "C1",
-        "order_date": str(DAY),
-        "status": "completed",
-        "ingested_at": NOON,
-        "run_date": DAY,
-    } | changes
-
-
-def item(order_id: str | None, **changes) -> dict:
-    """A valid item worth 10."""
-    return {
-        "item_id": "I1",
-        "order_id": order_id,
-        "product_id": "P1",
-        "quantity": "1",
-        "unit_price": "10",
-        "ingested_at": NOON,
-        "run_date": DAY,
-    } | changes
-
-
-def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
-    """Add one part file to each input table in ``folder``, and return the folder."""
-    for name, fields in SCHEMAS.items():
-        table = folder / f"{name}.parquet"
-        table.mkdir(parents=True, exist_ok=True)
-        rows = pa.Table.from_pylist(list(tables.get(name, [])), pa.schema(fields))
-        pq.write_table(rows, table / f"part-{uuid.uuid4().hex}.parquet")
-    return str(folder)
-
-
-def landed(files: dict[str, Sequence[str | None]]) -> dict[str, list[dict]]:
-    """The two landing tables for files given as a header followed by records."""
-    tables = {"landed_files": [], "landed_records": []}
-    for name, (header, *records) in files.items():
-        file_id = next(_line_ids)
-        tables["landed_files"].append({"file_id": file_id, "file_name": name, "header_text": header})
-        tables["landed_records"] += [
-            {"record_id": next(_line_ids), "file_id": file_id, "record_text": text}
-            for text in records
-        ]
-    return tables
-
-
-MISSING = [None, "", "  ", "\t", "\u00a0", "NA", " NA ", "null", "#N/A N/A"]
-PADDING = [" ", "  ", "\t", "\u00a0", "\u3000", "\x1f", "\n", "\u200b"]
-NOTES = ['say "hi", then', "two\nlines", "a\r\nb", "back\\slash\\", "配達 📦", '"', "#1", "x" * 5000]
-ODD_NUMBERS = "0 -1 -0.0 +2 2. .5 4E-3 0.125 0.0000005 1e12 99999999.995 1e-999 1,5 NaN 1d ２".split()
-ODD_TIMES = ["2024", "2024-02-30", "2024-11-03T24:00:00Z", "2024-11-03 junk", "03/11/2024"]
-STATUSES = ["completed"] * 6 + ["COMPLETED", "pending", "Pending", "cancelled", "ANNULÉ", "ｃompleted"]
-
-
-def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """All five tables, with ties, repeats, late rows, and a third of the rows on one key.
-
-    The days span the end of daylight saving time and three calendar months.
-    """
-    rng = random.Random(seed)
-    days = [date(2024, 10, 28) + timedelta(gap) for gap in (0, 1, 5, 6, 7, 14, 28, 35, 48)]
-    keys = [f"{prefix}{number}" for prefix in ("A", "a", "0", "", "Ü", "𝐀") for number in range(18)]
-
-    def dirty(text: str, odd: Sequence[str] = ()) -> str | None:
-        luck = rng.random()
-        if luck < 0.04:
-            return rng.choice(MISSING)
-        if luck < 0.10:
-            return rng.choice(PADDING) + text + rng.choice(PADDING)
-        return rng.choice(odd) if odd and luck < 0.18 else text
-
-    def skewed(hot: str, others: Sequence[str]) -> str | None:
-        return dirty(hot if rng.random() < 1 / 3 else rng.choice(others))
-
-    def instant() -> str | None:
-        moment = datetime(2024, 11, 1, 9) + timedelta(hours=12 * rng.randrange(14))
-        spellings = [
-            f"{moment:%Y-%m-%dT%H:%M:%SZ}",
-            f"{moment:%Y-%m-%d %H:%M:%S}",
-            f"{moment + timedelta(hours=5.5):%Y-%m-%dT%H:%M:%S}+05:30",
-            f"{moment - timedelta(hours=1):%Y-%m-%dT%H:%M:%S}.000",
-            f"{moment:%Y-%m-%dT%H:%M:%S}.000001Z",
-            f"{moment:%Y-%m-%d}",
-        ]
-        return dirty(rng.choice(spellings), ODD_TIMES)
-
-    def some_order() -> dict:
-        return order(
-            skewed("HOT", keys),
-            customer_id=skewed("WALK-IN", [f"C{number}" for number in range(150)]),
-            order_date=dirty(f"{rng.choice(days)}{rng.choice(['', 'T23:40:00-08:00'])}", ODD_TIMES),
-            status=dirty(rng.choice(STATUSES)),
-            ingested_at=instant(),
-            note=rng.choice([None, dirty(rng.choice(NOTES))]),
-            run_date=rng.choice(days[:-1]),
-        )
-
-    def some_item() -> dict:
-        return item(
-            skewed("HOT", [*keys, "unknown", "00A1"]),
-            item_id=skewed("I0", [f"I{number}" for number in range(12)]),
-            product_id=skewed("P0", [f"{letter}{n}" for letter in "Ppｐ𝐏" for n in range(3)]),
-            quantity=dirty(str(rng.randrange(1, 4)), ODD_NUMBERS),
-            unit_price=dirty(f"{rng.randrange(900, 1100) / 200}", ODD_NUMBERS),
-            ingested_at=instant(),
-            note=rng.choice([None, dirty(rng.choice(NOTES))]),
-            run_date=rng.choice(days[1:]),
-        )
-
-    def records(header: str, make, count: int) -> list[str]:
-        def field(text: str | None) -> str:
-            text = text or ""
-            needs_quotes = set(text) & set(',"\r\n') or rng.random() < 0.1
-            return '"' + text.replace('"', '""') + '"' if needs_quotes else text
-
-        names = [name.strip('\ufeff" ').lower() for name in header.split(",")]
-        rows = [make() for _ in range(count)]
-        return [header, *(",".join(field(row.get(name)) for name in names) for row in rows)]
-
-    items = [some_item() for _ in range(1200)]
-    standing = order("HOT", order_date=str(days[2]), ingested_at="2024-11-09", run_date=days[4])
-    files = {
-        "orders_2025-04-01.csv": [*records(ORDER_HEADER, some_order, 60), "", " \t", "A1,C1"],
-        "order_items_2025-04-01.csv": records(f"{ITEM_HEADER},note,status", some_item, 150),
-        "orders_2025-04-02.csv": records(
-            '\ufeff"Status", NOTE ,ingested_at,Order_Id,customer_id,order_date,status,note,',
-            some_order,
-            60,
-        ),
-        "order_items_2025-04-02.csv": records("unit_price,quantity,order_id,ingested_at", some_item, 90),
-        "orders_2025-04-03.csv": [ORDER_HEADER],
-        "order_items_2025-04-03.csv": [ITEM_HEADER],
-        "orders_2025-04-04.csv": [ORDER_HEADER, "1,2,3,4,5,", '"open,2', '"a"b,2', 'a"b," ",""'],
-        "orders_2025-04-05.csv": [ORDER_HEADER],
-        "order_items_2025-04-05.csv": [None, "1"],
-        "order_items_2025-04-06.csv": ['"order_id"x,quantity', "1,2"],
-        "orders_2025-04-07.csv": [ORDER_HEADER],
-        "orders_2025-04-31.csv": records(ORDER_HEADER, some_order, 3),
-        "Orders_2025-04-06.csv": [ORDER_HEADER],
-        "orders_2025-04-06.csv\n": ["", "only"],
-    }
-    calls = [
-        ("2025-04-04", None),
-        ("2025-04-01", None),
-        ("2025-04-02", "output"),
-        ("2025-04-01", "../Up"),
-        ("2025-04-05", "../Up"),
-        ("2025-04-01", ""),
-        ("2025-04-03", ""),
-        ("2025-4-1", "output"),
-        ("2025-04-01 ", "other"),
-        ("2025-04-01T00:00:00", "other"),
-        ("2025-04-31", "other"),
-        ("2025-05-01", "Output"),
-        (None, None),
-    ]
-    return {
-        "raw_orders": [*(some_order() for _ in range(600)), standing],
-        "raw_order_items": items + rng.sample(items, 40) * 2,
-        "run_requests": [
-            {"request_id": 3 * number, "run_date": run_date, "output_dir": folder}
-            for number, (run_date, folder) in enumerate(calls)
-        ],
-        **landed(files),
-    }
+_line_ids\u0020=\u0020itertools.count(1)
+
+
+def\u0020order(order_id:\u0020str\u0020|\u0020None,\u0020**changes)\u0020->\u0020dict:
+\u0020\u0020\u0020\u0020"""A\u0020valid,\u0020completed\u0020order\u0020version,\u0020delivered\u0020after\u0020all\u0020that\u0020were\u0020made\u0020before\u0020it."""
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"line_id":\u0020next(_line_ids),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id":\u0020order_id,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"customer_id":\u0020"C1",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date":\u0020str(DAY),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"status":\u0020"completed",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"ingested_at":\u0020NOON,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date":\u0020DAY,
+\u0020\u0020\u0020\u0020}\u0020|\u0020changes
+
+
+def\u0020item(order_id:\u0020str\u0020|\u0020None,\u0020**changes)\u0020->\u0020dict:
+\u0020\u0020\u0020\u0020"""A\u0020valid\u0020item\u0020worth\u002010."""
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"item_id":\u0020"I1",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id":\u0020order_id,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"product_id":\u0020"P1",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"quantity":\u0020"1",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"unit_price":\u0020"10",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"ingested_at":\u0020NOON,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date":\u0020DAY,
+\u0020\u0020\u0020\u0020}\u0020|\u0020changes
+
+
+def\u0020write_tables(folder:\u0020Path,\u0020**tables:\u0020Sequence[dict])\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""Add\u0020one\u0020part\u0020file\u0020to\u0020each\u0020input\u0020table\u0020in\u0020``folder``,\u0020and\u0020return\u0020the\u0020folder."""
+\u0020\u0020\u0020\u0020for\u0020name,\u0020fields\u0020in\u0020SCHEMAS.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020table\u0020=\u0020folder\u0020/\u0020f"{name}.parquet"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020table.mkdir(parents=True,\u0020exist_ok=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020pa.Table.from_pylist(list(tables.get(name,\u0020[])),\u0020pa.schema(fields))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pq.write_table(rows,\u0020table\u0020/\u0020f"part-{uuid.uuid4().hex}.parquet")
+\u0020\u0020\u0020\u0020return\u0020str(folder)
+
+
+def\u0020landed(files:\u0020dict[str,\u0020Sequence[str\u0020|\u0020None]])\u0020->\u0020dict[str,\u0020list[dict]]:
+\u0020\u0020\u0020\u0020"""The\u0020two\u0020landing\u0020tables\u0020for\u0020files\u0020given\u0020as\u0020a\u0020header\u0020followed\u0020by\u0020records."""
+\u0020\u0020\u0020\u0020tables\u0020=\u0020{"landed_files":\u0020[],\u0020"landed_records":\u0020[]}
+\u0020\u0020\u0020\u0020for\u0020name,\u0020(header,\u0020*records)\u0020in\u0020files.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020file_id\u0020=\u0020next(_line_ids)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tables["landed_files"].append({"file_id":\u0020file_id,\u0020"file_name":\u0020name,\u0020"header_text":\u0020header})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tables["landed_records"]\u0020+=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"record_id":\u0020next(_line_ids),\u0020"file_id":\u0020file_id,\u0020"record_text":\u0020text}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020text\u0020in\u0020records
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020return\u0020tables
+
+
+MISSING\u0020=\u0020[None,\u0020"",\u0020"\u0020\u0020",\u0020"\t",\u0020"\u00a0",\u0020"NA",\u0020"\u0020NA\u0020",\u0020"null",\u0020"#N/A\u0020N/A"]
+PADDING\u0020=\u0020["\u0020",\u0020"\u0020\u0020",\u0020"\t",\u0020"\u00a0",\u0020"\u3000",\u0020"\x1f",\u0020"\n",\u0020"\u200b"]
+NOTES\u0020=\u0020['say\u0020"hi",\u0020then',\u0020"two\nlines",\u0020"a\r\nb",\u0020"back\\slash\\",\u0020"配達\u0020📦",\u0020'"',\u0020"#1",\u0020"x"\u0020*\u00205000]
+ODD_NUMBERS\u0020=\u0020"0\u0020-1\u0020-0.0\u0020+2\u00202.\u0020.5\u00204E-3\u00200.125\u00200.0000005\u00201e12\u002099999999.995\u00201e-999\u00201,5\u0020NaN\u00201d\u0020２".split()
+ODD_TIMES\u0020=\u0020["2024",\u0020"2024-02-30",\u0020"2024-11-03T24:00:00Z",\u0020"2024-11-03\u0020junk",\u0020"03/11/2024"]
+STATUSES\u0020=\u0020["completed"]\u0020*\u00206\u0020+\u0020["COMPLETED",\u0020"pending",\u0020"Pending",\u0020"cancelled",\u0020"ANNULÉ",\u0020"ｃompleted"]
+
+
+def\u0020messy_tables(seed:\u0020int\u0020=\u00201)\u0020->\u0020dict[str,\u0020list[dict]]:
+\u0020\u0020\u0020\u0020"""All\u0020five\u0020tables,\u0020with\u0020ties,\u0020repeats,\u0020late\u0020rows,\u0020and\u0020a\u0020third\u0020of\u0020the\u0020rows\u0020on\u0020one\u0020key.
+
+\u0020\u0020\u0020\u0020The\u0020days\u0020span\u0020the\u0020end\u0020of\u0020daylight\u0020saving\u0020time\u0020and\u0020three\u0020calendar\u0020months.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(seed)
+\u0020\u0020\u0020\u0020days\u0020=\u0020[date(2024,\u002010,\u002028)\u0020+\u0020timedelta(gap)\u0020for\u0020gap\u0020in\u0020(0,\u00201,\u00205,\u00206,\u00207,\u002014,\u002028,\u002035,\u002048)]
+\u0020\u0020\u0020\u0020keys\u0020=\u0020[f"{prefix}{number}"\u0020for\u0020prefix\u0020in\u0020("A",\u0020"a",\u0020"0",\u0020"",\u0020"Ü",\u0020"𝐀")\u0020for\u0020number\u0020in\u0020range(18)]
+
+\u0020\u0020\u0020\u0020def\u0020dirty(text:\u0020str,\u0020odd:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020str\u0020|\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020luck\u0020=\u0020rng.random()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020luck\u0020<\u00200.04:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rng.choice(MISSING)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020luck\u0020<\u00200.10:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rng.choice(PADDING)\u0020+\u0020text\u0020+\u0020rng.choice(PADDING)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rng.choice(odd)\u0020if\u0020odd\u0020and\u0020luck\u0020<\u00200.18\u0020else\u0020text
+
+\u0020\u0020\u0020\u0020def\u0020skewed(hot:\u0020str,\u0020others:\u0020Sequence[str])\u0020->\u0020str\u0020|\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020dirty(hot\u0020if\u0020rng.random()\u0020<\u00201\u0020/\u00203\u0020else\u0020rng.choice(others))
+
+\u0020\u0020\u0020\u0020def\u0020instant()\u0020->\u0020str\u0020|\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020moment\u0020=\u0020datetime(2024,\u002011,\u00201,\u00209)\u0020+\u0020timedelta(hours=12\u0020*\u0020rng.randrange(14))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spellings\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{moment:%Y-%m-%dT%H:%M:%SZ}",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{moment:%Y-%m-%d\u0020%H:%M:%S}",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{moment\u0020+\u0020timedelta(hours=5.5):%Y-%m-%dT%H:%M:%S}+05:30",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{moment\u0020-\u0020timedelta(hours=1):%Y-%m-%dT%H:%M:%S}.000",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{moment:%Y-%m-%dT%H:%M:%S}.000001Z",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{moment:%Y-%m-%d}",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020dirty(rng.choice(spellings),\u0020ODD_TIMES)
+
+\u0020\u0020\u0020\u0020def\u0020some_order()\u0020->\u0020dict:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020order(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020skewed("HOT",\u0020keys),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020customer_id=skewed("WALK-IN",\u0020[f"C{number}"\u0020for\u0020number\u0020in\u0020range(150)]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_date=dirty(f"{rng.choice(days)}{rng.choice(['',\u0020'T23:40:00-08:00'])}",\u0020ODD_TIMES),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020status=dirty(rng.choice(STATUSES)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ingested_at=instant(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020note=rng.choice([None,\u0020dirty(rng.choice(NOTES))]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_date=rng.choice(days[:-1]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020def\u0020some_item()\u0020->\u0020dict:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020item(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020skewed("HOT",\u0020[*keys,\u0020"unknown",\u0020"00A1"]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020item_id=skewed("I0",\u0020[f"I{number}"\u0020for\u0020number\u0020in\u0020range(12)]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020product_id=skewed("P0",\u0020[f"{letter}{n}"\u0020for\u0020letter\u0020in\u0020"Ppｐ𝐏"\u0020for\u0020n\u0020in\u0020range(3)]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quantity=dirty(str(rng.randrange(1,\u00204)),\u0020ODD_NUMBERS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unit_price=dirty(f"{rng.randrange(900,\u00201100)\u0020/\u0020200}",\u0020ODD_NUMBERS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ingested_at=instant(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020note=rng.choice([None,\u0020dirty(rng.choice(NOTES))]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_date=rng.choice(days[1:]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020def\u0020records(header:\u0020str,\u0020make,\u0020count:\u0020int)\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020def\u0020field(text:\u0020str\u0020|\u0020None)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020text\u0020=\u0020text\u0020or\u0020""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020needs_quotes\u0020=\u0020set(text)\u0020&\u0020set(',"\r\n')\u0020or\u0020rng.random()\u0020<\u00200.1
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020'"'\u0020+\u0020text.replace('"',\u0020'""')\u0020+\u0020'"'\u0020if\u0020needs_quotes\u0020else\u0020text
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020names\u0020=\u0020[name.strip('\ufeff"\u0020').lower()\u0020for\u0020name\u0020in\u0020header.split(",")]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020[make()\u0020for\u0020_\u0020in\u0020range(count)]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020[header,\u0020*(",".join(field(row.get(name))\u0020for\u0020name\u0020in\u0020names)\u0020for\u0020row\u0020in\u0020rows)]
+
+\u0020\u0020\u0020\u0020items\u0020=\u0020[some_item()\u0020for\u0020_\u0020in\u0020range(1200)]
+\u0020\u0020\u0020\u0020standing\u0020=\u0020order("HOT",\u0020order_date=str(days[2]),\u0020ingested_at="2024-11-09",\u0020run_date=days[4])
+\u0020\u0020\u0020\u0020files\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2025-04-01.csv":\u0020[*records(ORDER_HEADER,\u0020some_order,\u002060),\u0020"",\u0020"\u0020\t",\u0020"A1,C1"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_items_2025-04-01.csv":\u0020records(f"{ITEM_HEADER},note,status",\u0020some_item,\u0020150),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2025-04-02.csv":\u0020records(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'\ufeff"Status",\u0020NOTE\u0020,ingested_at,Order_Id,customer_id,order_date,status,note,',
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020some_order,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002060,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_items_2025-04-02.csv":\u0020records("unit_price,quantity,order_id,ingested_at",\u0020some_item,\u002090),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2025-04-03.csv":\u0020[ORDER_HEADER],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_items_2025-04-03.csv":\u0020[ITEM_HEADER],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2025-04-04.csv":\u0020[ORDER_HEADER,\u0020"1,2,3,4,5,",\u0020'"open,2',\u0020'"a"b,2',\u0020'a"b,"\u0020",""'],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2025-04-05.csv":\u0020[ORDER_HEADER],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_items_2025-04-05.csv":\u0020[None,\u0020"1"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_items_2025-04-06.csv":\u0020['"order_id"x,quantity',\u0020"1,2"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2025-04-07.csv":\u0020[ORDER_HEADER],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2025-04-31.csv":\u0020records(ORDER_HEADER,\u0020some_order,\u00203),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"Orders_2025-04-06.csv":\u0020[ORDER_HEADER],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2025-04-06.csv\n":\u0020["",\u0020"only"],
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020calls\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-04-04",\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-04-01",\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-04-02",\u0020"output"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-04-01",\u0020"../Up"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-04-05",\u0020"../Up"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-04-01",\u0020""),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-04-03",\u0020""),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-4-1",\u0020"output"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-04-01\u0020",\u0020"other"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-04-01T00:00:00",\u0020"other"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-04-31",\u0020"other"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-05-01",\u0020"Output"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(None,\u0020None),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"raw_orders":\u0020[*(some_order()\u0020for\u0020_\u0020in\u0020range(600)),\u0020standing],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"raw_order_items":\u0020items\u0020+\u0020rng.sample(items,\u002040)\u0020*\u00202,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_requests":\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"request_id":\u00203\u0020*\u0020number,\u0020"run_date":\u0020run_date,\u0020"output_dir":\u0020folder}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020number,\u0020(run_date,\u0020folder)\u0020in\u0020enumerate(calls)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020**landed(files),
+\u0020\u0020\u0020\u0020}

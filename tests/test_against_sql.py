@@ -1,23 +1,23 @@
-"""Each exact job returns what its plain SQL statement does."""
+"""Each\u0020exact\u0020job\u0020returns\u0020what\u0020its\u0020plain\u0020SQL\u0020statement\u0020does."""
 
-import pytest
+import\u0020pytest
 
-from tests.comparing import assert_same_rows, run_sql
-from tests.jobs import JOBS, STATEMENTS, WITHOUT_STATEMENT
+from\u0020tests.comparing\u0020import\u0020assert_same_rows,\u0020run_sql
+from\u0020tests.jobs\u0020import\u0020JOBS,\u0020STATEMENTS,\u0020WITHOUT_STATEMENT
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_messy_rows_with_hot_keys(spark, messy_dir, as_at_scale, name):
-    expected = run_sql(STATEMENTS[name], messy_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, messy_dir), expected)
+@pytest.mark.parametrize("name",\u0020STATEMENTS)
+def\u0020test_messy_rows_with_hot_keys(spark,\u0020messy_dir,\u0020as_at_scale,\u0020name):
+\u0020\u0020\u0020\u0020expected\u0020=\u0020run_sql(STATEMENTS[name],\u0020messy_dir)
+\u0020\u0020\u0020\u0020assert\u0020expected.num_rows\u0020>\u00200
+\u0020\u0020\u0020\u0020assert_same_rows(JOBS[name](spark,\u0020messy_dir),\u0020expected)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(STATEMENTS[name], empty_dir))
+@pytest.mark.parametrize("name",\u0020STATEMENTS)
+def\u0020test_empty_tables(spark,\u0020empty_dir,\u0020name):
+\u0020\u0020\u0020\u0020assert_same_rows(JOBS[name](spark,\u0020empty_dir),\u0020run_sql(STATEMENTS[name],\u0020empty_dir))
 
 
-@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
-def test_empty_tables_give_no_estimates(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name",\u0020WITHOUT_STATEMENT)
+def\u0020test_empty_tables_give_no_estimates(spark,\u0020empty_dir,\u0020name):
+\u0020\u0020\u0020\u0020assert\u0020JOBS[name](spark,\u0020empty_dir).collect()\u0020==\u0020[]
