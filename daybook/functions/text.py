@@ -1,80 +1,80 @@
-"""Standardizing\u0020text\u0020cells:\u0020null\u0020tokens,\u0020padding\u0020and\u0020blanks."""
-
-from\u0020collections.abc\u0020import\u0020Sequence
-from\u0020functools\u0020import\u0020cache
-
-from\u0020pyspark.sql\u0020import\u0020Column
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
-
-#\u0020What\u0020spreadsheets\u0020and\u0020export\u0020tools\u0020write\u0020in\u0020place\u0020of\u0020a\u0020missing\u0020value.
-NULL_TOKENS\u0020=\u0020(
-\u0020\u0020\u0020\u0020"#N/A",
-\u0020\u0020\u0020\u0020"#N/A\u0020N/A",
-\u0020\u0020\u0020\u0020"#NA",
-\u0020\u0020\u0020\u0020"-1.#IND",
-\u0020\u0020\u0020\u0020"-1.#QNAN",
-\u0020\u0020\u0020\u0020"-NaN",
-\u0020\u0020\u0020\u0020"-nan",
-\u0020\u0020\u0020\u0020"1.#IND",
-\u0020\u0020\u0020\u0020"1.#QNAN",
-\u0020\u0020\u0020\u0020"<NA>",
-\u0020\u0020\u0020\u0020"N/A",
-\u0020\u0020\u0020\u0020"NA",
-\u0020\u0020\u0020\u0020"NULL",
-\u0020\u0020\u0020\u0020"NaN",
-\u0020\u0020\u0020\u0020"None",
-\u0020\u0020\u0020\u0020"n/a",
-\u0020\u0020\u0020\u0020"nan",
-\u0020\u0020\u0020\u0020"null",
+"""Standardizing text cells: null tokens, padding and blanks."""
+
+from collections.abc import Sequence
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# What spreadsheets and export tools write in place of a missing value.
+NULL_TOKENS = (
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
 )
 
-#\u0020Unicode\u0020white\u0020space,\u0020which\u0020ends\u0020at\u0020U+3000,\u0020and\u0020the\u0020separators\u0020U+001C\u0020to\u0020U+001F.
-WHITE_SPACE\u0020=\u0020"".join(filter(str.isspace,\u0020map(chr,\u0020range(0x3001))))
+# Unicode white space, which ends at U+3000, and the separators U+001C to U+001F.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def\u0020named(name:\u0020str)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""The\u0020column\u0020with\u0020exactly\u0020this\u0020name,\u0020which\u0020may\u0020hold\u0020dots\u0020or\u0020backticks."""
-\u0020\u0020\u0020\u0020return\u0020F.col("`"\u0020+\u0020name.replace("`",\u0020"``")\u0020+\u0020"`")
+def named(name: str) -> Column:
+    """The column with exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
-def\u0020null_if_token(cell:\u0020Column,\u0020tokens:\u0020Sequence[str]\u0020=\u0020NULL_TOKENS)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""Null\u0020where\u0020the\u0020cell\u0020is\u0020exactly\u0020a\u0020null\u0020token.\u0020A\u0020padded\u0020token\u0020stays\u0020text."""
-\u0020\u0020\u0020\u0020return\u0020F.when(~_is_token(cell,\u0020tokens),\u0020cell)
+def null_if_token(cell: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """Null where the cell is exactly a null token. A padded token stays text."""
+    return F.when(~_is_token(cell, tokens), cell)
 
 
-def\u0020trim_white_space(cell:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""Strip\u0020outer\u0020white\u0020space\u0020of\u0020every\u0020kind;\u0020Spark's\u0020``trim``\u0020only\u0020strips\u0020plain\u0020spaces."""
-\u0020\u0020\u0020\u0020return\u0020F.when(_is_unpadded(cell),\u0020cell).otherwise(_strip(cell))
+def trim_white_space(cell: Column) -> Column:
+    """Strip outer white space of every kind; Spark's ``trim`` only strips plain spaces."""
+    return F.when(_is_unpadded(cell), cell).otherwise(_strip(cell))
 
 
-def\u0020trim_to_null(cell:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""Strip\u0020outer\u0020white\u0020space,\u0020giving\u0020null\u0020if\u0020nothing\u0020is\u0020left."""
-\u0020\u0020\u0020\u0020return\u0020F.when(_is_unpadded(cell),\u0020cell).otherwise(F.nullif(_strip(cell),\u0020F.lit("")))
+def trim_to_null(cell: Column) -> Column:
+    """Strip outer white space, giving null if nothing is left."""
+    return F.when(_is_unpadded(cell), cell).otherwise(F.nullif(_strip(cell), F.lit("")))
 
 
-def\u0020clean_text(cell:\u0020Column,\u0020tokens:\u0020Sequence[str]\u0020=\u0020NULL_TOKENS)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""The\u0020trimmed\u0020cell,\u0020or\u0020null\u0020for\u0020a\u0020blank\u0020or\u0020a\u0020null\u0020token."""
-\u0020\u0020\u0020\u0020return\u0020F.when(~_is_token(cell,\u0020tokens),\u0020trim_to_null(cell))
+def clean_text(cell: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """The trimmed cell, or null for a blank or a null token."""
+    return F.when(~_is_token(cell, tokens), trim_to_null(cell))
 
 
-def\u0020_is_token(cell:\u0020Column,\u0020tokens:\u0020Sequence[str])\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020return\u0020F.array_contains(_text_array(tuple(tokens)),\u0020cell)
+def _is_token(cell: Column, tokens: Sequence[str]) -> Column:
+    return F.array_contains(_text_array(tuple(tokens)), cell)
 
 
 @cache
-def\u0020_text_array(texts:\u0020tuple[str,\u0020...])\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020return\u0020F.lit(list(texts)).cast("array<string>")
+def _text_array(texts: tuple[str, ...]) -> Column:
+    return F.lit(list(texts)).cast("array<string>")
 
 
-def\u0020_strip(cell:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020return\u0020F.btrim(cell,\u0020F.lit(WHITE_SPACE))
+def _strip(cell: Column) -> Column:
+    return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
-def\u0020_is_unpadded(cell:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""True\u0020only\u0020if\u0020both\u0020ends\u0020are\u0020visible\u0020ASCII.
+def _is_unpadded(cell: Column) -> Column:
+    """True only if both ends are visible ASCII.
 
-\u0020\u0020\u0020\u0020Nearly\u0020all\u0020cells\u0020pass,\u0020and\u0020testing\u0020two\u0020bytes\u0020is\u0020far\u0020cheaper\u0020than\u0020``btrim``,\u0020which\u0020decodes\u0020the
-\u0020\u0020\u0020\u0020whole\u0020cell.
-\u0020\u0020\u0020\u0020"""
-\u0020\u0020\u0020\u0020last_byte\u0020=\u0020F.substring(cell.cast("binary"),\u0020-1,\u00201)
-\u0020\u0020\u0020\u0020return\u0020cell.between("!",\u0020"~")\u0020&\u0020last_byte.between(b"!",\u0020b"~")
+    Nearly all cells pass, and testing two bytes is far cheaper than ``btrim``, which decodes the
+    whole cell.
+    """
+    last_byte = F.substring(cell.cast("binary"), -1, 1)
+    return cell.between("!", "~") & last_byte.between(b"!", b"~")

@@ -1,133 +1,133 @@
-"""Checking\u0020a\u0020folder\u0020of\u0020landed\u0020CSV\u0020files,\u0020and\u0020running\u0020the\u0020daily\u0020job\u0020on\u0020its\u0020sound\u0020batches."""
-
-from\u0020collections.abc\u0020import\u0020Iterator
-from\u0020contextlib\u0020import\u0020contextmanager
-
-from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
-
-from\u0020daybook.functions.money\u0020import\u0020or_zero
-from\u0020daybook.operators.report\u0020import\u0020OUTPUT_FIGURES,\u0020flatten_report
-from\u0020daybook.plans.book\u0020import\u0020Book
-from\u0020daybook.plans.daily.batch\u0020import\u0020process_batches
-from\u0020daybook.session\u0020import\u0020cached,\u0020checkpoint,\u0020run_together,\u0020scratch_folder
-from\u0020daybook.sources.csv_files\u0020import\u0020ITEMS,\u0020ORDERS
-from\u0020daybook.sources.landed\u0020import\u0020READY,\u0020Landing,\u0020cell,\u0020extra_cells,\u0020required_columns
-from\u0020daybook.sources.outputs\u0020import\u0020DatedFolder,\u0020Outputs
-
-SCANNED_COLUMNS\u0020=\u0020(
-\u0020\u0020\u0020\u0020"order_id",
-\u0020\u0020\u0020\u0020"customer_id",
-\u0020\u0020\u0020\u0020"order_date",
-\u0020\u0020\u0020\u0020"status",
-\u0020\u0020\u0020\u0020"item_id",
-\u0020\u0020\u0020\u0020"product_id",
-\u0020\u0020\u0020\u0020"quantity",
-\u0020\u0020\u0020\u0020"unit_price",
-\u0020\u0020\u0020\u0020"ingested_at",
+"""Checking a folder of landed CSV files, and running the daily job on its sound batches."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.functions.money import or_zero
+from daybook.operators.report import OUTPUT_FIGURES, flatten_report
+from daybook.plans.book import Book
+from daybook.plans.daily.batch import process_batches
+from daybook.session import cached, checkpoint, run_together, scratch_folder
+from daybook.sources.csv_files import ITEMS, ORDERS
+from daybook.sources.landed import READY, Landing, cell, extra_cells, required_columns
+from daybook.sources.outputs import DatedFolder, Outputs
+
+SCANNED_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "order_date",
+    "status",
+    "item_id",
+    "product_id",
+    "quantity",
+    "unit_price",
+    "ingested_at",
 )
 
 
-def\u0020csv_string_scan(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Every\u0020landed\u0020record\u0020as\u0020untrimmed\u0020text\u0020columns,\u0020bound\u0020by\u0020the\u0020header\u0020of\u0020its\u0020own\u0020file."""
-\u0020\u0020\u0020\u0020records\u0020=\u0020Landing.read(spark,\u0020data_dir).split_records()
-\u0020\u0020\u0020\u0020return\u0020records.select(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"record_id",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"file_name",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"malformed",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[cell(name).alias(name)\u0020for\u0020name\u0020in\u0020SCANNED_COLUMNS],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020extra_cells(SCANNED_COLUMNS).alias("extras"),
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020check_landed_files(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Each\u0020landed\u0020file\u0020with\u0020its\u0020kind,\u0020run\u0020date,\u0020missing\u0020columns\u0020and\u0020malformed\u0020records."""
-\u0020\u0020\u0020\u0020return\u0020Landing.read(spark,\u0020data_dir).check_files()
-
-
-def\u0020dated_batch_scan(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Each\u0020run\u0020date\u0020with\u0020whether\u0020its\u0020pair\u0020of\u0020files\u0020can\u0020be\u0020loaded,\u0020or\u0020which\u0020file\u0020stops\u0020it."""
-\u0020\u0020\u0020\u0020return\u0020Landing.read(spark,\u0020data_dir).check_batches()
-
-
-def\u0020header_columns(landing:\u0020Landing)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Each\u0020file's\u0020columns\u0020under\u0020their\u0020normalized\u0020names,\u0020with\u0020the\u0020records\u0020that\u0020fill\u0020each."""
-\u0020\u0020\u0020\u0020name\u0020=\u0020F.explode(F.array_distinct("header")).alias("column_name")
-\u0020\u0020\u0020\u0020filled\u0020=\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landing.split_records()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("*",\u0020name)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("file_id",\u0020"column_name")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count(cell(F.col("column_name"))).alias("filled"))
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020return\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landing.files.select("*",\u0020name)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(filled,\u0020["file_id",\u0020"column_name"],\u0020"left")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"file_id",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"file_name",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.array_position("header",\u0020F.col("column_name")).alias("position"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"column_name",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero("filled").alias("filled_count"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020normalize_headers(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""How\u0020the\u0020header\u0020of\u0020each\u0020landed\u0020file\u0020is\u0020understood,\u0020column\u0020by\u0020column."""
-\u0020\u0020\u0020\u0020return\u0020header_columns(Landing.read(spark,\u0020data_dir))
-
-
-def\u0020require_columns(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Each\u0020required\u0020column\u0020of\u0020each\u0020batch\u0020file:\u0020whether\u0020it\u0020is\u0020there,\u0020and\u0020how\u0020often\u0020it\u0020is\u0020filled."""
-\u0020\u0020\u0020\u0020landing\u0020=\u0020Landing.read(spark,\u0020data_dir)
-\u0020\u0020\u0020\u0020required\u0020=\u0020landing.files.withColumn("column_name",\u0020F.explode(required_columns()))
-\u0020\u0020\u0020\u0020keys\u0020=\u0020["file_id",\u0020"file_name",\u0020"column_name"]
-\u0020\u0020\u0020\u0020return\u0020required.join(header_columns(landing),\u0020keys,\u0020"left").select(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*keys,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("position").isNotNull().alias("present"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020or_zero("filled_count").alias("filled_count"),
-\u0020\u0020\u0020\u0020)
+def csv_string_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed record as untrimmed text columns, bound by the header of its own file."""
+    records = Landing.read(spark, data_dir).split_records()
+    return records.select(
+        "record_id",
+        "file_name",
+        "malformed",
+        *[cell(name).alias(name) for name in SCANNED_COLUMNS],
+        extra_cells(SCANNED_COLUMNS).alias("extras"),
+    )
+
+
+def check_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file with its kind, run date, missing columns and malformed records."""
+    return Landing.read(spark, data_dir).check_files()
+
+
+def dated_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run date with whether its pair of files can be loaded, or which file stops it."""
+    return Landing.read(spark, data_dir).check_batches()
+
+
+def header_columns(landing: Landing) -> DataFrame:
+    """Each file's columns under their normalized names, with the records that fill each."""
+    name = F.explode(F.array_distinct("header")).alias("column_name")
+    filled = (
+        landing.split_records()
+        .select("*", name)
+        .groupBy("file_id", "column_name")
+        .agg(F.count(cell(F.col("column_name"))).alias("filled"))
+    )
+    return (
+        landing.files.select("*", name)
+        .join(filled, ["file_id", "column_name"], "left")
+        .select(
+            "file_id",
+            "file_name",
+            F.array_position("header", F.col("column_name")).alias("position"),
+            "column_name",
+            or_zero("filled").alias("filled_count"),
+        )
+    )
+
+
+def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the header of each landed file is understood, column by column."""
+    return header_columns(Landing.read(spark, data_dir))
+
+
+def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each required column of each batch file: whether it is there, and how often it is filled."""
+    landing = Landing.read(spark, data_dir)
+    required = landing.files.withColumn("column_name", F.explode(required_columns()))
+    keys = ["file_id", "file_name", "column_name"]
+    return required.join(header_columns(landing), keys, "left").select(
+        *keys,
+        F.col("position").isNotNull().alias("present"),
+        or_zero("filled_count").alias("filled_count"),
+    )
 
 
 @contextmanager
-def\u0020process_landed(landing:\u0020Landing,\u0020run_dates:\u0020DataFrame)\u0020->\u0020Iterator[Outputs]:
-\u0020\u0020\u0020\u0020"""Apply\u0020the\u0020daily\u0020rules\u0020to\u0020the\u0020landed\u0020batches\u0020of\u0020``run_dates``,\u0020which\u0020must\u0020all\u0020be\u0020ready."""
-\u0020\u0020\u0020\u0020raw_orders,\u0020raw_items\u0020=\u0020landing.raw_rows(ORDERS,\u0020run_dates),\u0020landing.raw_rows(ITEMS,\u0020run_dates)
-\u0020\u0020\u0020\u0020book\u0020=\u0020Book(raw_orders,\u0020raw_items,\u0020per_run_date=True)
-\u0020\u0020\u0020\u0020with\u0020cached(book.items),\u0020process_batches(book,\u0020run_dates)\u0020as\u0020outputs:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020outputs
-
-
-def\u0020run_ready_batches(landing:\u0020Landing,\u0020folder:\u0020DatedFolder)\u0020->\u0020None:
-\u0020\u0020\u0020\u0020"""Write\u0020the\u0020outputs\u0020of\u0020every\u0020ready\u0020batch,\u0020and\u0020the\u0020cause\u0020of\u0020every\u0020broken\u0020one."""
-\u0020\u0020\u0020\u0020batches\u0020=\u0020checkpoint(landing.check_batches())
-\u0020\u0020\u0020\u0020states\u0020=\u0020dict(batches.select("run_date",\u0020"state").collect())
-\u0020\u0020\u0020\u0020is_ready\u0020=\u0020F.col("state")\u0020==\u0020READY
-
-\u0020\u0020\u0020\u0020def\u0020write_outputs()\u0020->\u0020None:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020process_landed(landing,\u0020batches.where(is_ready))\u0020as\u0020outputs:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder.write(outputs,\u0020[day\u0020for\u0020day,\u0020state\u0020in\u0020states.items()\u0020if\u0020state\u0020==\u0020READY])
-
-\u0020\u0020\u0020\u0020run_together(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landing.spark,\u0020write_outputs,\u0020lambda:\u0020folder.write_failures(batches.where(~is_ready),\u0020states)
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020run_landed_batches(
-\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020output_dir:\u0020str\u0020|\u0020None\u0020=\u0020None
-)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Run\u0020the\u0020daily\u0020job\u0020on\u0020all\u0020landed\u0020files,\u0020a\u0020broken\u0020batch\u0020stopping\u0020only\u0020itself.
-
-\u0020\u0020\u0020\u0020Returns\u0020the\u0020main\u0020figures\u0020of\u0020each\u0020stored\u0020report.
-\u0020\u0020\u0020\u0020"""
-\u0020\u0020\u0020\u0020folder\u0020=\u0020DatedFolder(spark,\u0020output_dir\u0020or\u0020scratch_folder(spark,\u0020"landed"))
-\u0020\u0020\u0020\u0020run_ready_batches(Landing.read(spark,\u0020data_dir),\u0020folder)
-\u0020\u0020\u0020\u0020return\u0020flatten_report(folder.reports()).select(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"input_orders",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"input_items",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"duplicate_orders",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rejected_orders",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rejected_items",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*OUTPUT_FIGURES,
-\u0020\u0020\u0020\u0020)
+def process_landed(landing: Landing, run_dates: DataFrame) -> Iterator[Outputs]:
+    """Apply the daily rules to the landed batches of ``run_dates``, which must all be ready."""
+    raw_orders, raw_items = landing.raw_rows(ORDERS, run_dates), landing.raw_rows(ITEMS, run_dates)
+    book = Book(raw_orders, raw_items, per_run_date=True)
+    with cached(book.items), process_batches(book, run_dates) as outputs:
+        yield outputs
+
+
+def run_ready_batches(landing: Landing, folder: DatedFolder) -> None:
+    """Write the outputs of every ready batch, and the cause of every broken one."""
+    batches = checkpoint(landing.check_batches())
+    states = dict(batches.select("run_date", "state").collect())
+    is_ready = F.col("state") == READY
+
+    def write_outputs() -> None:
+        with process_landed(landing, batches.where(is_ready)) as outputs:
+            folder.write(outputs, [day for day, state in states.items() if state == READY])
+
+    run_together(
+        landing.spark, write_outputs, lambda: folder.write_failures(batches.where(~is_ready), states)
+    )
+
+
+def run_landed_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the daily job on all landed files, a broken batch stopping only itself.
+
+    Returns the main figures of each stored report.
+    """
+    folder = DatedFolder(spark, output_dir or scratch_folder(spark, "landed"))
+    run_ready_batches(Landing.read(spark, data_dir), folder)
+    return flatten_report(folder.reports()).select(
+        "run_date",
+        "input_orders",
+        "input_items",
+        "duplicate_orders",
+        "rejected_orders",
+        "rejected_items",
+        *OUTPUT_FIGURES,
+    )

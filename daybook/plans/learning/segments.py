@@ -1,64 +1,64 @@
-"""Clustering\u0020customers\u0020by\u0020recency,\u0020frequency\u0020and\u0020revenue."""
+"""Clustering customers by recency, frequency and revenue."""
 
-from\u0020pyspark.ml.clustering\u0020import\u0020KMeans
-from\u0020pyspark.ml.functions\u0020import\u0020array_to_vector
-from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from\u0020daybook.plans.analytics.customers\u0020import\u0020summarize_customers
-from\u0020daybook.plans.book\u0020import\u0020Book
-from\u0020daybook.session\u0020import\u0020checkpoint
+from daybook.plans.analytics.customers import summarize_customers
+from daybook.plans.book import Book
+from daybook.session import checkpoint
 
-SEGMENTS\u0020=\u00205
-CELLS_PER_DEVIATION\u0020=\u002020
-#\u0020Fixed,\u0020so\u0020that\u0020the\u0020seeded\u0020choice\u0020of\u0020starting\u0020centres\u0020is\u0020the\u0020same\u0020on\u0020every\u0020cluster.
-_CELL_PARTITIONS\u0020=\u00204
+SEGMENTS = 5
+CELLS_PER_DEVIATION = 20
+# Fixed, so that the seeded choice of starting centres is the same on every cluster.
+_CELL_PARTITIONS = 4
 
 
-def\u0020segment_customers(customers:\u0020DataFrame,\u0020segments:\u0020int\u0020=\u0020SEGMENTS,\u0020seed:\u0020int\u0020=\u00200)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Add\u0020a\u0020k-means\u0020``segment``\u0020by\u0020standardized\u0020recency,\u0020log\u0020order\u0020count\u0020and\u0020log\u0020revenue.
+def segment_customers(customers: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
+    """Add a k-means ``segment`` by standardized recency, log order count and log revenue.
 
-\u0020\u0020\u0020\u0020K-means\u0020makes\u0020many\u0020passes,\u0020so\u0020it\u0020learns\u0020from\u0020the\u0020customer\u0020counts\u0020on\u0020a\u0020fine\u0020grid,\u0020whose\u0020size
-\u0020\u0020\u0020\u0020doesn't\u0020grow\u0020with\u0020the\u0020data.\u0020Whole-number\u0020coordinates\u0020also\u0020keep\u0020its\u0020sums\u0020exact,\u0020and\u0020so\u0020the\u0020result
-\u0020\u0020\u0020\u0020repeatable.\u0020Every\u0020customer\u0020is\u0020then\u0020assigned\u0020by\u0020their\u0020exact\u0020position.
-\u0020\u0020\u0020\u0020"""
-\u0020\u0020\u0020\u0020coordinates\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("recency_days"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.ln("order_count"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.log1p(F.greatest("revenue",\u0020F.lit(0))),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020points\u0020=\u0020customers.withColumn("point",\u0020_in_grid_units(customers,\u0020coordinates))
-\u0020\u0020\u0020\u0020cells\u0020=\u0020checkpoint(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020points.groupBy(F.transform("point",\u0020lambda\u0020x:\u0020F.round(x)).alias("point"))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.count()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.repartition(_CELL_PARTITIONS,\u0020"point")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.sortWithinPartitions("point")
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020count\u0020=\u0020min(segments,\u0020cells.count())
-\u0020\u0020\u0020\u0020if\u0020count\u0020<\u00202:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020customers.withColumn("segment",\u0020F.lit(0))
-\u0020\u0020\u0020\u0020features\u0020=\u0020{"features":\u0020array_to_vector(F.col("point"))}
-\u0020\u0020\u0020\u0020kmeans\u0020=\u0020KMeans(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020k=count,\u0020seed=seed,\u0020maxIter=100,\u0020tol=0.2,\u0020weightCol="count",\u0020predictionCol="segment"
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020model\u0020=\u0020kmeans.fit(cells.withColumns(features))
-\u0020\u0020\u0020\u0020return\u0020model.transform(points.withColumns(features)).drop("point",\u0020"features")
+    K-means makes many passes, so it learns from the customer counts on a fine grid, whose size
+    doesn't grow with the data. Whole-number coordinates also keep its sums exact, and so the result
+    repeatable. Every customer is then assigned by their exact position.
+    """
+    coordinates = [
+        F.col("recency_days"),
+        F.ln("order_count"),
+        F.log1p(F.greatest("revenue", F.lit(0))),
+    ]
+    points = customers.withColumn("point", _in_grid_units(customers, coordinates))
+    cells = checkpoint(
+        points.groupBy(F.transform("point", lambda x: F.round(x)).alias("point"))
+        .count()
+        .repartition(_CELL_PARTITIONS, "point")
+        .sortWithinPartitions("point")
+    )
+    count = min(segments, cells.count())
+    if count < 2:
+        return customers.withColumn("segment", F.lit(0))
+    features = {"features": array_to_vector(F.col("point"))}
+    kmeans = KMeans(
+        k=count, seed=seed, maxIter=100, tol=0.2, weightCol="count", predictionCol="segment"
+    )
+    model = kmeans.fit(cells.withColumns(features))
+    return model.transform(points.withColumns(features)).drop("point", "features")
 
 
-def\u0020customer_segments(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Each\u0020customer\u0020with\u0020one\u0020of\u0020five\u0020segments."""
-\u0020\u0020\u0020\u0020customers\u0020=\u0020summarize_customers(Book.read(spark,\u0020data_dir).order_revenue)
-\u0020\u0020\u0020\u0020return\u0020segment_customers(customers.select("customer_id",\u0020"recency_days",\u0020"order_count",\u0020"revenue"))
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer with one of five segments."""
+    customers = summarize_customers(Book.read(spark, data_dir).order_revenue)
+    return segment_customers(customers.select("customer_id", "recency_days", "order_count", "revenue"))
 
 
-def\u0020_in_grid_units(rows:\u0020DataFrame,\u0020coordinates:\u0020list[Column])\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""The\u0020coordinates\u0020centred\u0020and\u0020scaled\u0020over\u0020all\u0020rows;\u0020a\u0020constant\u0020one\u0020becomes\u00200."""
-\u0020\u0020\u0020\u0020moments\u0020=\u0020rows.agg(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[F.struct(F.avg(x),\u0020F.stddev_pop(x),\u0020F.min(x)\u0020<\u0020F.max(x))\u0020for\u0020x\u0020in\u0020coordinates]
-\u0020\u0020\u0020\u0020).first()
-\u0020\u0020\u0020\u0020return\u0020F.array(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(x\u0020-\u0020mean)\u0020*\u0020(CELLS_PER_DEVIATION\u0020/\u0020deviation)\u0020if\u0020varies\u0020else\u0020F.lit(0.0)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020x,\u0020(mean,\u0020deviation,\u0020varies)\u0020in\u0020zip(coordinates,\u0020moments)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020)
+def _in_grid_units(rows: DataFrame, coordinates: list[Column]) -> Column:
+    """The coordinates centred and scaled over all rows; a constant one becomes 0."""
+    moments = rows.agg(
+        *[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in coordinates]
+    ).first()
+    return F.array(
+        *[
+            (x - mean) * (CELLS_PER_DEVIATION / deviation) if varies else F.lit(0.0)
+            for x, (mean, deviation, varies) in zip(coordinates, moments)
+        ]
+    )

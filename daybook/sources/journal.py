@@ -1,35 +1,35 @@
-"""A\u0020log\u0020of\u0020small\u0020JSON\u0020entries\u0020that\u0020marks\u0020which\u0020work\u0020is\u0020complete."""
+"""A log of small JSON entries that marks which work is complete."""
 
-import\u0020json
-from\u0020typing\u0020import\u0020Any
-from\u0020urllib.parse\u0020import\u0020quote,\u0020unquote
+import json
+from typing import Any
+from urllib.parse import quote, unquote
 
-from\u0020daybook.sources.storage\u0020import\u0020Location
+from daybook.sources.storage import Location
 
 
-class\u0020Journal:
-\u0020\u0020\u0020\u0020"""Numbered,\u0020labelled\u0020entries\u0020in\u0020a\u0020folder.\u0020It\u0020expects\u0020one\u0020writer\u0020at\u0020a\u0020time."""
+class Journal:
+    """Numbered, labelled entries in a folder. It expects one writer at a time."""
 
-\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020folder:\u0020Location):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._folder\u0020=\u0020folder
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._files\u0020=\u0020folder.names()
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._files = folder.names()
 
-\u0020\u0020\u0020\u0020@property
-\u0020\u0020\u0020\u0020def\u0020labels(self)\u0020->\u0020list[str]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020labels\u0020of\u0020all\u0020entries,\u0020oldest\u0020first."""
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020[unquote(name.split("-",\u00201)[1].removesuffix(".json"))\u0020for\u0020name\u0020in\u0020self._files]
+    @property
+    def labels(self) -> list[str]:
+        """The labels of all entries, oldest first."""
+        return [unquote(name.split("-", 1)[1].removesuffix(".json")) for name in self._files]
 
-\u0020\u0020\u0020\u0020def\u0020read(self,\u0020label:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020dict[str,\u0020Any]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020entry\u0020with\u0020this\u0020label,\u0020or\u0020else\u0020the\u0020latest;\u0020empty\u0020if\u0020there\u0020is\u0020none\u0020yet."""
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020label\u0020is\u0020None\u0020and\u0020not\u0020self._files:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020name\u0020=\u0020self._files[-1\u0020if\u0020label\u0020is\u0020None\u0020else\u0020self.labels.index(label)]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020json.loads((self._folder\u0020/\u0020name).first_line())
+    def read(self, label: str | None = None) -> dict[str, Any]:
+        """The entry with this label, or else the latest; empty if there is none yet."""
+        if label is None and not self._files:
+            return {}
+        name = self._files[-1 if label is None else self.labels.index(label)]
+        return json.loads((self._folder / name).first_line())
 
-\u0020\u0020\u0020\u0020def\u0020append(self,\u0020label:\u0020str,\u0020entry:\u0020dict[str,\u0020Any])\u0020->\u0020None:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Add\u0020an\u0020entry\u0020in\u0020one\u0020atomic\u0020step,\u0020unless\u0020someone\u0020else\u0020has\u0020added\u0020one\u0020in\u0020the\u0020meantime."""
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020self._folder.names()\u0020!=\u0020self._files:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020FileExistsError(f"Another\u0020job\u0020has\u0020written\u0020to\u0020{self._folder.path}")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020name\u0020=\u0020f"{len(self._files):012d}-{quote(label,\u0020safe='')}.json"
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._folder.add_file(name,\u0020json.dumps(entry))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._files.append(name)
+    def append(self, label: str, entry: dict[str, Any]) -> None:
+        """Add an entry in one atomic step, unless someone else has added one in the meantime."""
+        if self._folder.names() != self._files:
+            raise FileExistsError(f"Another job has written to {self._folder.path}")
+        name = f"{len(self._files):012d}-{quote(label, safe='')}.json"
+        self._folder.add_file(name, json.dumps(entry))
+        self._files.append(name)

@@ -1,49 +1,49 @@
-"""Listings\u0020and\u0020small\u0020bookkeeping\u0020files,\u0020through\u0020the\u0020file\u0020systems\u0020that\u0020Spark\u0020itself\u0020uses."""
-
-from\u0020pyspark.sql\u0020import\u0020SparkSession
-
-
-class\u0020Location:
-\u0020\u0020\u0020\u0020"""A\u0020file\u0020or\u0020folder\u0020on\u0020HDFS,\u0020an\u0020object\u0020store\u0020or\u0020a\u0020mounted\u0020disk."""
-
-\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020spark:\u0020SparkSession,\u0020path:\u0020str):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.spark\u0020=\u0020spark
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.path\u0020=\u0020path
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._path\u0020=\u0020spark._jvm.org.apache.hadoop.fs.Path(path)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._system\u0020=\u0020self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-\u0020\u0020\u0020\u0020def\u0020__truediv__(self,\u0020name:\u0020str)\u0020->\u0020"Location":
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020Location(self.spark,\u0020f"{self.path}/{name}")
-
-\u0020\u0020\u0020\u0020def\u0020exists(self)\u0020->\u0020bool:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._system.exists(self._path)
-
-\u0020\u0020\u0020\u0020def\u0020is_folder(self)\u0020->\u0020bool:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._system.isDirectory(self._path)
-
-\u0020\u0020\u0020\u0020def\u0020names(self)\u0020->\u0020list[str]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020sorted\u0020names\u0020in\u0020this\u0020folder,\u0020without\u0020hidden\u0020ones;\u0020none\u0020if\u0020it\u0020doesn't\u0020exist."""
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020self.exists():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020[]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020names\u0020=\u0020(status.getPath().getName()\u0020for\u0020status\u0020in\u0020self._system.listStatus(self._path))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020sorted(name\u0020for\u0020name\u0020in\u0020names\u0020if\u0020not\u0020name.startswith((".",\u0020"_")))
-
-\u0020\u0020\u0020\u0020def\u0020first_line(self)\u0020->\u0020str\u0020|\u0020None:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020first\u0020line\u0020of\u0020this\u0020UTF-8\u0020file;\u0020None\u0020if\u0020it\u0020is\u0020empty."""
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020java_io\u0020=\u0020self.spark._jvm.java.io
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream\u0020=\u0020self._system.open(self._path)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020try:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020java_io.BufferedReader(java_io.InputStreamReader(stream,\u0020"UTF-8")).readLine()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020finally:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream.close()
-
-\u0020\u0020\u0020\u0020def\u0020add_file(self,\u0020name:\u0020str,\u0020line:\u0020str)\u0020->\u0020None:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Put\u0020a\u0020new\u0020one-line\u0020file\u0020into\u0020this\u0020folder.\u0020It\u0020appears\u0020whole\u0020or\u0020not\u0020at\u0020all."""
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draft,\u0020target\u0020=\u0020self\u0020/\u0020f".{name}.draft",\u0020self\u0020/\u0020name
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream\u0020=\u0020self._system.create(draft._path,\u0020True)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020try:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream.write(line.encode())
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020finally:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream.close()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020target.exists()\u0020or\u0020not\u0020self._system.rename(draft._path,\u0020target._path):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020FileExistsError(f"Cannot\u0020create\u0020{target.path}")
+"""Listings and small bookkeeping files, through the file systems that Spark itself uses."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on HDFS, an object store or a mounted disk."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, without hidden ones; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def first_line(self) -> str | None:
+        """The first line of this UTF-8 file; None if it is empty."""
+        java_io = self.spark._jvm.java.io
+        stream = self._system.open(self._path)
+        try:
+            return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
+    def add_file(self, name: str, line: str) -> None:
+        """Put a new one-line file into this folder. It appears whole or not at all."""
+        draft, target = self / f".{name}.draft", self / name
+        stream = self._system.create(draft._path, True)
+        try:
+            stream.write(line.encode())
+        finally:
+            stream.close()
+        if target.exists() or not self._system.rename(draft._path, target._path):
+            raise FileExistsError(f"Cannot create {target.path}")

@@ -1,132 +1,132 @@
-"""Cleaning\u0020and\u0020parsing,\u0020against\u0020Python's\u0020own\u0020string,\u0020decimal\u0020and\u0020date\u0020handling."""
+"""Cleaning and parsing, against Python's own string, decimal and date handling."""
 
-import\u0020decimal
-import\u0020re
-from\u0020datetime\u0020import\u0020date,\u0020datetime,\u0020timezone
-from\u0020decimal\u0020import\u0020Decimal
+import decimal
+import re
+from datetime import date, datetime, timezone
+from decimal import Decimal
 
-import\u0020pyarrow\u0020as\u0020pa
-import\u0020pytest
-from\u0020hypothesis\u0020import\u0020given,\u0020settings
-from\u0020hypothesis\u0020import\u0020strategies\u0020as\u0020st
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from\u0020daybook.functions.money\u0020import\u0020add_amounts,\u0020round_to_cents
-from\u0020daybook.functions.parsing\u0020import\u0020parse_date,\u0020parse_number,\u0020parse_timestamp
-from\u0020daybook.functions.text\u0020import\u0020NULL_TOKENS,\u0020WHITE_SPACE,\u0020clean_text
-from\u0020daybook.operators.cleaning\u0020import\u0020standardize_items,\u0020standardize_orders
-from\u0020daybook.sources.tables\u0020import\u0020RAW_ITEMS
-from\u0020tests.comparing\u0020import\u0020assert_same_rows
+from daybook.functions.money import add_amounts, round_to_cents
+from daybook.functions.parsing import parse_date, parse_number, parse_timestamp
+from daybook.functions.text import NULL_TOKENS, WHITE_SPACE, clean_text
+from daybook.operators.cleaning import standardize_items, standardize_orders
+from daybook.sources.tables import RAW_ITEMS
+from tests.comparing import assert_same_rows
 
-few_large_examples\u0020=\u0020settings(max_examples=8,\u0020deadline=None,\u0020database=None,\u0020derandomize=True)
+few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
-def\u0020applied(spark,\u0020function,\u0020texts)\u0020->\u0020dict:
-\u0020\u0020\u0020\u0020table\u0020=\u0020spark.createDataFrame(pa.table({"text":\u0020pa.array(list(texts),\u0020pa.string())}))
-\u0020\u0020\u0020\u0020result\u0020=\u0020table.select("text",\u0020function(F.col("text")).alias("value")).toArrow().to_pydict()
-\u0020\u0020\u0020\u0020return\u0020dict(zip(result["text"],\u0020result["value"]))
+def applied(spark, function, texts) -> dict:
+    table = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    result = table.select("text", function(F.col("text")).alias("value")).toArrow().to_pydict()
+    return dict(zip(result["text"], result["value"]))
 
 
-def\u0020utc(*parts)\u0020->\u0020datetime:
-\u0020\u0020\u0020\u0020return\u0020datetime(*parts,\u0020tzinfo=timezone.utc)
+def utc(*parts) -> datetime:
+    return datetime(*parts, tzinfo=timezone.utc)
 
 
-def\u0020test_only_an_unpadded_token_is_null(spark):
-\u0020\u0020\u0020\u0020expected\u0020=\u0020dict.fromkeys([*NULL_TOKENS,\u0020"",\u0020None])\u0020|\u0020{"\u0020NA\u0020":\u0020"NA",\u0020"none":\u0020"none",\u0020"Na":\u0020"Na"}
-\u0020\u0020\u0020\u0020assert\u0020applied(spark,\u0020clean_text,\u0020expected)\u0020==\u0020expected
+def test_only_an_unpadded_token_is_null(spark):
+    expected = dict.fromkeys([*NULL_TOKENS, "", None]) | {" NA ": "NA", "none": "none", "Na": "Na"}
+    assert applied(spark, clean_text, expected) == expected
 
 
-def\u0020test_null_tokens_can_be_chosen(spark):
-\u0020\u0020\u0020\u0020raw\u0020=\u0020spark.createDataFrame([("NA",),\u0020("-",)],\u0020"order_id\u0020string")
-\u0020\u0020\u0020\u0020assert\u0020[row[0]\u0020for\u0020row\u0020in\u0020standardize_orders(raw,\u0020["-"]).collect()]\u0020==\u0020["NA",\u0020None]
-\u0020\u0020\u0020\u0020assert\u0020[row[0]\u0020for\u0020row\u0020in\u0020standardize_orders(raw,\u0020[]).collect()]\u0020==\u0020["NA",\u0020"-"]
+def test_null_tokens_can_be_chosen(spark):
+    raw = spark.createDataFrame([("NA",), ("-",)], "order_id string")
+    assert [row[0] for row in standardize_orders(raw, ["-"]).collect()] == ["NA", None]
+    assert [row[0] for row in standardize_orders(raw, []).collect()] == ["NA", "-"]
 
 
 @few_large_examples
-@given(st.lists(st.text(WHITE_SPACE\u0020+\u0020"\u200b\ufeff\x00!~aé📦",\u0020max_size=6),\u0020min_size=60))
-def\u0020test_trimming_agrees_with_python(spark,\u0020texts):
-\u0020\u0020\u0020\u0020assert\u0020applied(spark,\u0020clean_text,\u0020texts)\u0020==\u0020{text:\u0020text.strip()\u0020or\u0020None\u0020for\u0020text\u0020in\u0020texts}
-
-
-def\u0020test_instants(spark):
-\u0020\u0020\u0020\u0020expected\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2024-01-05":\u0020utc(2024,\u00201,\u00205),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2024-03-10\u002002:30:00":\u0020utc(2024,\u00203,\u002010,\u00202,\u002030),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2024-01-05T08:00:00+07:00":\u0020utc(2024,\u00201,\u00205,\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2024-01-05T23:40:00.5-08:00":\u0020utc(2024,\u00201,\u00206,\u00207,\u002040,\u00200,\u0020500_000),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2024-02-29T23:59:59.999999Z":\u0020utc(2024,\u00202,\u002029,\u002023,\u002059,\u002059,\u0020999_999),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"1582-10-10":\u0020utc(1582,\u002010,\u002010),
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020assert\u0020applied(spark,\u0020parse_timestamp,\u0020expected)\u0020==\u0020expected
-
-
-def\u0020test_a_date_is_taken_as_written(spark):
-\u0020\u0020\u0020\u0020expected\u0020=\u0020dict.fromkeys(["2024-01-05",\u0020"2024-01-05T23:40:00-08:00"],\u0020date(2024,\u00201,\u00205))
-\u0020\u0020\u0020\u0020assert\u0020applied(spark,\u0020parse_date,\u0020expected)\u0020==\u0020expected
-
-
-@pytest.mark.parametrize("parse",\u0020[parse_date,\u0020parse_timestamp])
-def\u0020test_unreadable_dates_and_times_are_null(spark,\u0020parse):
-\u0020\u0020\u0020\u0020texts\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*["2024",\u0020"2024-01",\u0020"2024-1-5",\u0020"05/01/2024",\u0020"2023-02-29",\u0020"0000-01-01",\u0020"now"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*["2024-01-05\u0020junk",\u0020"2024-01-05Z",\u0020"2024-01-05\n",\u0020"２０２４-01-05"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[f"2024-01-05T{time}"\u0020for\u0020time\u0020in\u0020("10:00",\u0020"24:00:00",\u0020"23:59:60",\u0020"10:00:00.")],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[f"2024-01-05T10:00:00{end}"\u0020for\u0020end\u0020in\u0020(".1234567",\u0020"+0700",\u0020"+07:60",\u0020"z",\u0020"\u0020UTC")],
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020assert\u0020applied(spark,\u0020parse,\u0020texts)\u0020==\u0020dict.fromkeys(texts)
-
-
-def\u0020test_numbers(spark):
-\u0020\u0020\u0020\u0020readable\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"+2":\u0020"2",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2.":\u0020"2",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020".5":\u0020"0.5",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"4E-3":\u0020"0.004",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"-0.0000005":\u0020"-0.000001",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"999999999999.9999994":\u0020"999999999999.999999",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"0e50":\u0020"0",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"1e-999999999":\u0020"0",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"1e-99999999999999":\u0020"0",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"0"\u0020*\u002060\u0020+\u0020"7":\u0020"7",
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020unreadable\u0020=\u0020"NaN\u0020inf\u00201d\u00201,5\u00201_000\u00200x10\u0020$3\u0020２\u0020.\u0020-\u00201e\u00201e12\u0020-1e12\u00201e2147483647".split()
-\u0020\u0020\u0020\u0020expected\u0020=\u0020{text:\u0020Decimal(value)\u0020for\u0020text,\u0020value\u0020in\u0020readable.items()}\u0020|\u0020dict.fromkeys(unreadable)
-\u0020\u0020\u0020\u0020assert\u0020applied(spark,\u0020parse_number,\u0020expected)\u0020==\u0020expected
+@given(st.lists(st.text(WHITE_SPACE + "\u200b\ufeff\x00!~aé📦", max_size=6), min_size=60))
+def test_trimming_agrees_with_python(spark, texts):
+    assert applied(spark, clean_text, texts) == {text: text.strip() or None for text in texts}
+
+
+def test_instants(spark):
+    expected = {
+        "2024-01-05": utc(2024, 1, 5),
+        "2024-03-10 02:30:00": utc(2024, 3, 10, 2, 30),
+        "2024-01-05T08:00:00+07:00": utc(2024, 1, 5, 1),
+        "2024-01-05T23:40:00.5-08:00": utc(2024, 1, 6, 7, 40, 0, 500_000),
+        "2024-02-29T23:59:59.999999Z": utc(2024, 2, 29, 23, 59, 59, 999_999),
+        "1582-10-10": utc(1582, 10, 10),
+    }
+    assert applied(spark, parse_timestamp, expected) == expected
+
+
+def test_a_date_is_taken_as_written(spark):
+    expected = dict.fromkeys(["2024-01-05", "2024-01-05T23:40:00-08:00"], date(2024, 1, 5))
+    assert applied(spark, parse_date, expected) == expected
+
+
+@pytest.mark.parametrize("parse", [parse_date, parse_timestamp])
+def test_unreadable_dates_and_times_are_null(spark, parse):
+    texts = [
+        *["2024", "2024-01", "2024-1-5", "05/01/2024", "2023-02-29", "0000-01-01", "now"],
+        *["2024-01-05 junk", "2024-01-05Z", "2024-01-05\n", "２０２４-01-05"],
+        *[f"2024-01-05T{time}" for time in ("10:00", "24:00:00", "23:59:60", "10:00:00.")],
+        *[f"2024-01-05T10:00:00{end}" for end in (".1234567", "+0700", "+07:60", "z", " UTC")],
+    ]
+    assert applied(spark, parse, texts) == dict.fromkeys(texts)
+
+
+def test_numbers(spark):
+    readable = {
+        "+2": "2",
+        "2.": "2",
+        ".5": "0.5",
+        "4E-3": "0.004",
+        "-0.0000005": "-0.000001",
+        "999999999999.9999994": "999999999999.999999",
+        "0e50": "0",
+        "1e-999999999": "0",
+        "1e-99999999999999": "0",
+        "0" * 60 + "7": "7",
+    }
+    unreadable = "NaN inf 1d 1,5 1_000 0x10 $3 ２ . - 1e 1e12 -1e12 1e2147483647".split()
+    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    assert applied(spark, parse_number, expected) == expected
 
 
 @few_large_examples
 @given(
-\u0020\u0020\u0020\u0020st.lists(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020st.from_regex(r"[+-]?[0-9]{0,14}\.?[0459]{0,12}([eE][+-]?[0-9]{0,2})?",\u0020fullmatch=True),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020min_size=30,
-\u0020\u0020\u0020\u0020)
+    st.lists(
+        st.from_regex(r"[+-]?[0-9]{0,14}\.?[0459]{0,12}([eE][+-]?[0-9]{0,2})?", fullmatch=True),
+        min_size=30,
+    )
 )
-def\u0020test_numbers_agree_with_python(spark,\u0020texts):
-\u0020\u0020\u0020\u0020def\u0020by_python(text:\u0020str)\u0020->\u0020Decimal\u0020|\u0020None:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",\u0020text):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020None
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020exact\u0020=\u0020decimal.Context(prec=200,\u0020rounding=decimal.ROUND_HALF_UP)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020value\u0020=\u0020exact.quantize(Decimal(text),\u0020Decimal("1e-6"))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020value\u0020if\u0020abs(value)\u0020<\u002010**12\u0020else\u0020None
+def test_numbers_agree_with_python(spark, texts):
+    def by_python(text: str) -> Decimal | None:
+        if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text):
+            return None
+        exact = decimal.Context(prec=200, rounding=decimal.ROUND_HALF_UP)
+        value = exact.quantize(Decimal(text), Decimal("1e-6"))
+        return value if abs(value) < 10**12 else None
 
-\u0020\u0020\u0020\u0020assert\u0020applied(spark,\u0020parse_number,\u0020texts)\u0020==\u0020{text:\u0020by_python(text)\u0020for\u0020text\u0020in\u0020texts}
+    assert applied(spark, parse_number, texts) == {text: by_python(text) for text in texts}
 
 
-def\u0020test_half_a_cent_goes_to_the_even_cent(spark):
-\u0020\u0020\u0020\u0020cents\u0020=\u0020applied(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark,\u0020lambda\u0020text:\u0020round_to_cents(parse_number(text)),\u0020["0.125",\u0020"0.135",\u0020"-0.125",\u0020"0.1251"]
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020assert\u0020list(cents.values())\u0020==\u0020[Decimal(value)\u0020for\u0020value\u0020in\u0020("0.12",\u0020"0.14",\u0020"-0.12",\u0020"0.13")]
+def test_half_a_cent_goes_to_the_even_cent(spark):
+    cents = applied(
+        spark, lambda text: round_to_cents(parse_number(text)), ["0.125", "0.135", "-0.125", "0.1251"]
+    )
+    assert list(cents.values()) == [Decimal(value) for value in ("0.12", "0.14", "-0.12", "0.13")]
 
 
-def\u0020test_adding_amounts_keeps_all_twelve_places(spark):
-\u0020\u0020\u0020\u0020def\u0020doubled(text):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020add_amounts(text.cast("decimal(38,12)"),\u0020text.cast("decimal(38,12)"))
+def test_adding_amounts_keeps_all_twelve_places(spark):
+    def doubled(text):
+        return add_amounts(text.cast("decimal(38,12)"), text.cast("decimal(38,12)"))
 
-\u0020\u0020\u0020\u0020assert\u0020applied(spark,\u0020doubled,\u0020["1e-12",\u0020None])\u0020==\u0020{"1e-12":\u0020Decimal("2e-12"),\u0020None:\u00200}
+    assert applied(spark, doubled, ["1e-12", None]) == {"1e-12": Decimal("2e-12"), None: 0}
 
 
-def\u0020test_cleaning_does_not_depend_on_ansi_mode(spark,\u0020configure,\u0020messy_dir):
-\u0020\u0020\u0020\u0020strict\u0020=\u0020standardize_items(RAW_ITEMS.read(spark,\u0020messy_dir)).toArrow()
-\u0020\u0020\u0020\u0020configure("spark.sql.ansi.enabled",\u0020False)
-\u0020\u0020\u0020\u0020assert_same_rows(standardize_items(RAW_ITEMS.read(spark,\u0020messy_dir)),\u0020strict)
+def test_cleaning_does_not_depend_on_ansi_mode(spark, configure, messy_dir):
+    strict = standardize_items(RAW_ITEMS.read(spark, messy_dir)).toArrow()
+    configure("spark.sql.ansi.enabled", False)
+    assert_same_rows(standardize_items(RAW_ITEMS.read(spark, messy_dir)), strict)

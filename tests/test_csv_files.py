@@ -1,115 +1,115 @@
-"""Reading\u0020CSV\u0020files\u0020and\u0020folders\u0020of\u0020parts.\u0020All\u0020records,\u0020the\u0020broken\u0020ones\u0020too,\u0020are\u0020made\u0020up."""
+"""Reading CSV files and folders of parts. All records, the broken ones too, are made up."""
 
-import\u0020csv
-import\u0020io
-import\u0020random
+import csv
+import io
+import random
 
-import\u0020pytest
+import pytest
 
-from\u0020daybook.sources\u0020import\u0020csv_records
-from\u0020daybook.sources.csv_files\u0020import\u0020normalize_names,\u0020read_as_text
-from\u0020daybook.sources.formats\u0020import\u0020CSV
-from\u0020tests.comparing\u0020import\u0020assert_same_rows
+from daybook.sources import csv_records
+from daybook.sources.csv_files import normalize_names, read_as_text
+from daybook.sources.formats import CSV
+from tests.comparing import assert_same_rows
 
 
-@pytest.fixture(params=["file",\u0020"folder"])
-def\u0020read(request,\u0020spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020"""Reads\u0020text\u0020that\u0020is\u0020stored\u0020as\u0020a\u0020single\u0020file,\u0020or\u0020as\u0020the\u0020only\u0020part\u0020of\u0020a\u0020folder."""
+@pytest.fixture(params=["file", "folder"])
+def read(request, spark, tmp_path):
+    """Reads text that is stored as a single file, or as the only part of a folder."""
 
-\u0020\u0020\u0020\u0020def\u0020read_text(text:\u0020str,\u0020required=()):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path\u0020=\u0020tmp_path\u0020/\u0020"input.csv"
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020file\u0020=\u0020path\u0020if\u0020request.param\u0020==\u0020"file"\u0020else\u0020path\u0020/\u0020"part-0.csv"
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020file.parent.mkdir(exist_ok=True)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020file.write_bytes(text.encode())
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020read_as_text(spark,\u0020str(path),\u0020required)
+    def read_text(text: str, required=()):
+        path = tmp_path / "input.csv"
+        file = path if request.param == "file" else path / "part-0.csv"
+        file.parent.mkdir(exist_ok=True)
+        file.write_bytes(text.encode())
+        return read_as_text(spark, str(path), required)
 
-\u0020\u0020\u0020\u0020return\u0020read_text
+    return read_text
 
 
-def\u0020in_file_order(rows)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020return\u0020[row[1:]\u0020for\u0020row\u0020in\u0020sorted(rows.collect())]
+def in_file_order(rows) -> list[tuple]:
+    return [row[1:] for row in sorted(rows.collect())]
 
 
-def\u0020awkward_rows(count:\u0020int)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(0)
-\u0020\u0020\u0020\u0020pieces\u0020=\u0020['"',\u0020'""',\u0020",",\u0020"\n",\u0020"\n\n",\u0020"\r\n",\u0020"\\",\u0020"\u0020",\u0020"a",\u0020"é📦",\u0020'",',\u0020',"']
-\u0020\u0020\u0020\u0020return\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(str(number),\u0020*("".join(rng.choices(pieces,\u0020k=rng.randrange(9)))\u0020or\u0020None\u0020for\u0020_\u0020in\u0020range(2)))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020number\u0020in\u0020range(count)
-\u0020\u0020\u0020\u0020]
+def awkward_rows(count: int) -> list[tuple]:
+    rng = random.Random(0)
+    pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", " ", "a", "é📦", '",', ',"']
+    return [
+        (str(number), *("".join(rng.choices(pieces, k=rng.randrange(9))) or None for _ in range(2)))
+        for number in range(count)
+    ]
 
 
-@pytest.mark.parametrize("end",\u0020["\n",\u0020"\r\n"])
-def\u0020test_quotes_blank_lines_and_short_records(read,\u0020end):
-\u0020\u0020\u0020\u0020lines\u0020=\u0020['\ufeff"A",\u0020B\u0020,c.d',\u0020'01,"x\u0020""y"",\u0020z",12"',\u0020"",\u0020"\u0020\t",\u0020"2",\u0020'3,"a\nb",a\\b',\u0020',,""']
-\u0020\u0020\u0020\u0020rows\u0020=\u0020read(end.join(lines)\u0020+\u0020end)
-\u0020\u0020\u0020\u0020assert\u0020rows.columns\u0020==\u0020["line_id",\u0020"a",\u0020"b",\u0020"c.d"]
-\u0020\u0020\u0020\u0020assert\u0020in_file_order(rows)\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("01",\u0020'x\u0020"y",\u0020z',\u0020'12"'),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2",\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("3",\u0020"a\nb",\u0020"a\\b"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(None,\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020]
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quotes_blank_lines_and_short_records(read, end):
+    lines = ['\ufeff"A", B ,c.d', '01,"x ""y"", z",12"', "", " \t", "2", '3,"a\nb",a\\b', ',,""']
+    rows = read(end.join(lines) + end)
+    assert rows.columns == ["line_id", "a", "b", "c.d"]
+    assert in_file_order(rows) == [
+        ("01", 'x "y", z', '12"'),
+        ("2", None, None),
+        ("3", "a\nb", "a\\b"),
+        (None, None, None),
+    ]
 
 
-@pytest.mark.parametrize("record",\u0020["1,2,3,4",\u0020"1,2,3,",\u0020'"open,2,3',\u0020'"a"b,2,3'])
-def\u0020test_a_malformed_record_fails(read,\u0020record):
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(Exception,\u0020match="input.csv"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020read(f"a,b,c\n1,2,3\n{record}\n").collect()
+@pytest.mark.parametrize("record", ["1,2,3,4", "1,2,3,", '"open,2,3', '"a"b,2,3'])
+def test_a_malformed_record_fails(read, record):
+    with pytest.raises(Exception, match="input.csv"):
+        read(f"a,b,c\n1,2,3\n{record}\n").collect()
 
 
-def\u0020test_all_missing_columns_are_named(read):
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="input.csv\u0020lacks\u0020required\u0020columns:\u0020b,\u0020z"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020read("A,extra\n",\u0020required=["z",\u0020"a",\u0020"b"])
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="lacks\u0020required\u0020columns:\u0020a"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020read("",\u0020required=["a"])
+def test_all_missing_columns_are_named(read):
+    with pytest.raises(ValueError, match="input.csv lacks required columns: b, z"):
+        read("A,extra\n", required=["z", "a", "b"])
+    with pytest.raises(ValueError, match="lacks required columns: a"):
+        read("", required=["a"])
 
 
-def\u0020test_a_header_alone_gives_no_rows(read):
-\u0020\u0020\u0020\u0020assert\u0020read("a,b\n").collect()\u0020==\u0020[]
+def test_a_header_alone_gives_no_rows(read):
+    assert read("a,b\n").collect() == []
 
 
-def\u0020test_clashing_names_are_kept_apart():
-\u0020\u0020\u0020\u0020names\u0020=\u0020normalize_names(["\u0020Note",\u0020"note\u0020",\u0020"",\u0020"run_date",\u0020"note_2"])
-\u0020\u0020\u0020\u0020assert\u0020names\u0020==\u0020["note",\u0020"note_2",\u0020"_3",\u0020"run_date_4",\u0020"note_2_5"]
+def test_clashing_names_are_kept_apart():
+    names = normalize_names([" Note", "note ", "", "run_date", "note_2"])
+    assert names == ["note", "note_2", "_3", "run_date_4", "note_2_5"]
 
 
-@pytest.mark.parametrize("split_bytes",\u0020[23,\u0020400])
-def\u0020test_a_file_may_be_split_inside_quoted_fields(spark,\u0020configure,\u0020tmp_path,\u0020split_bytes):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[*awkward_rows(80),\u0020("long",\u0020"no\u0020quotes\n"\u0020*\u002090,\u0020None),\u0020("stray",\u0020'a"b',\u0020"\n")]
-\u0020\u0020\u0020\u0020text\u0020=\u0020io.StringIO()
-\u0020\u0020\u0020\u0020csv.writer(text).writerows([("n",\u0020"a",\u0020"b"),\u0020*rows[:-1]])
-\u0020\u0020\u0020\u0020path\u0020=\u0020tmp_path\u0020/\u0020"input.csv"
-\u0020\u0020\u0020\u0020path.write_bytes((text.getvalue()\u0020+\u0020'stray,a"b,"\n"').encode())
-\u0020\u0020\u0020\u0020configure("spark.sql.files.maxPartitionBytes",\u0020split_bytes)
-\u0020\u0020\u0020\u0020assert\u0020spark.read.text(str(path)).rdd.getNumPartitions()\u0020>\u00205
-\u0020\u0020\u0020\u0020assert\u0020in_file_order(read_as_text(spark,\u0020str(path)))\u0020==\u0020rows
+@pytest.mark.parametrize("split_bytes", [23, 400])
+def test_a_file_may_be_split_inside_quoted_fields(spark, configure, tmp_path, split_bytes):
+    rows = [*awkward_rows(80), ("long", "no quotes\n" * 90, None), ("stray", 'a"b', "\n")]
+    text = io.StringIO()
+    csv.writer(text).writerows([("n", "a", "b"), *rows[:-1]])
+    path = tmp_path / "input.csv"
+    path.write_bytes((text.getvalue() + 'stray,a"b,"\n"').encode())
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    assert spark.read.text(str(path)).rdd.getNumPartitions() > 5
+    assert in_file_order(read_as_text(spark, str(path))) == rows
 
 
-def\u0020test_a_stray_quote_cannot_swallow_the_rest_of_a_file(spark,\u0020tmp_path,\u0020monkeypatch):
-\u0020\u0020\u0020\u0020monkeypatch.setattr(csv_records,\u0020"MAX_RECORD_BYTES",\u0020100)
-\u0020\u0020\u0020\u0020path\u0020=\u0020tmp_path\u0020/\u0020"input.csv"
-\u0020\u0020\u0020\u0020path.write_text('a,b\n1,"stray\n'\u0020+\u0020"2,fine\n"\u0020*\u002050)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="not\u0020closed"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020read_as_text(spark,\u0020str(path))
+def test_a_stray_quote_cannot_swallow_the_rest_of_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    path = tmp_path / "input.csv"
+    path.write_text('a,b\n1,"stray\n' + "2,fine\n" * 50)
+    with pytest.raises(ValueError, match="not closed"):
+        read_as_text(spark, str(path))
 
 
-def\u0020test_parts_are_read_in_the_order_of_their_numbers(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020for\u0020number,\u0020count\u0020in\u0020((9,\u00201),\u0020(10,\u00203),\u0020(11,\u00202)):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(tmp_path\u0020/\u0020f"part-{number}.csv").write_text("a\n"\u0020+\u0020f"{number}\n"\u0020*\u0020count)
-\u0020\u0020\u0020\u0020rows\u0020=\u0020in_file_order(read_as_text(spark,\u0020str(tmp_path)))
-\u0020\u0020\u0020\u0020assert\u0020[int(number)\u0020for\u0020number,\u0020in\u0020rows]\u0020==\u0020[9,\u002010,\u002010,\u002010,\u002011,\u002011]
+def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    for number, count in ((9, 1), (10, 3), (11, 2)):
+        (tmp_path / f"part-{number}.csv").write_text("a\n" + f"{number}\n" * count)
+    rows = in_file_order(read_as_text(spark, str(tmp_path)))
+    assert [int(number) for number, in rows] == [9, 10, 10, 10, 11, 11]
 
 
-def\u0020test_parts_with_different_headers_are_not_mixed(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020(tmp_path\u0020/\u0020"part-0.csv").write_text("a,b\n1,2\n")
-\u0020\u0020\u0020\u0020(tmp_path\u0020/\u0020"part-1.csv").write_text("b,a\n2,1\n")
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(Exception,\u0020match="part-1.csv"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020read_as_text(spark,\u0020str(tmp_path)).collect()
+def test_parts_with_different_headers_are_not_mixed(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "part-1.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="part-1.csv"):
+        read_as_text(spark, str(tmp_path)).collect()
 
 
-def\u0020test_written_rows_are_read_back_unchanged(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020spark.createDataFrame([*awkward_rows(200),\u0020("#",\u0020"a\rb",\u0020"\r")],\u0020"n\u0020string,\u0020a\u0020string,\u0020b\u0020string")
-\u0020\u0020\u0020\u0020path\u0020=\u0020str(tmp_path\u0020/\u0020"rows")
-\u0020\u0020\u0020\u0020assert_same_rows(CSV.replace(rows,\u0020path),\u0020rows)
-\u0020\u0020\u0020\u0020assert_same_rows(read_as_text(spark,\u0020path).drop("line_id"),\u0020rows)
+def test_written_rows_are_read_back_unchanged(spark, tmp_path):
+    rows = spark.createDataFrame([*awkward_rows(200), ("#", "a\rb", "\r")], "n string, a string, b string")
+    path = str(tmp_path / "rows")
+    assert_same_rows(CSV.replace(rows, path), rows)
+    assert_same_rows(read_as_text(spark, path).drop("line_id"), rows)

@@ -1,37 +1,37 @@
-"""The\u0020daily\u0020job\u0020from\u0020files\u0020to\u0020files:\u0020outputs,\u0020failures,\u0020reruns\u0020and\u0020restarts."""
+"""The daily job from files to files: outputs, failures, reruns and restarts."""
 
-import\u0020csv
-import\u0020json
-from\u0020datetime\u0020import\u0020date,\u0020datetime
-from\u0020pathlib\u0020import\u0020Path
+import csv
+import json
+from datetime import date, datetime
+from pathlib import Path
 
-import\u0020pytest
+import pytest
 
-from\u0020daybook.__main__\u0020import\u0020main
-from\u0020daybook.plans.book\u0020import\u0020Book
-from\u0020daybook.plans.daily.backfill\u0020import\u0020backfill,\u0020backfill_batches,\u0020quality_report
-from\u0020daybook.plans.daily.batch\u0020import\u0020run_daily_job
-from\u0020daybook.plans.daily.landing\u0020import\u0020run_landed_batches
-from\u0020daybook.plans.daily.requests\u0020import\u0020folder_name,\u0020replay_run_requests
-from\u0020daybook.sources.outputs\u0020import\u0020DatedFolder,\u0020RunFolder
-from\u0020tests.comparing\u0020import\u0020bag
-from\u0020tests.shop\u0020import\u0020DAY,\u0020ITEM_HEADER,\u0020ORDER_HEADER,\u0020item,\u0020landed,\u0020order,\u0020write_tables
+from daybook.__main__ import main
+from daybook.plans.book import Book
+from daybook.plans.daily.backfill import backfill, backfill_batches, quality_report
+from daybook.plans.daily.batch import run_daily_job
+from daybook.plans.daily.landing import run_landed_batches
+from daybook.plans.daily.requests import folder_name, replay_run_requests
+from daybook.sources.outputs import DatedFolder, RunFolder
+from tests.comparing import bag
+from tests.shop import DAY, ITEM_HEADER, ORDER_HEADER, item, landed, order, write_tables
 
-NEXT_DAY\u0020=\u0020date(2024,\u00201,\u00202)
+NEXT_DAY = date(2024, 1, 2)
 
-#\u0020A\u0020made-up\u0020batch\u0020with\u0020one\u0020defect\u0020of\u0020each\u0020kind.
-ORDERS\u0020=\u0020f"""{ORDER_HEADER.upper()},\u0020Gift.Note
+# A made-up batch with one defect of each kind.
+ORDERS = f"""{ORDER_HEADER.upper()}, Gift.Note
 A,ann,2024-01-01,pending,2024-01-01T08:00:00Z
-A,ann,2024-01-01,\u0020Completed\u0020,2024-01-01T09:00:00Z
-B,bob,2024-01-01,completed,not\u0020a\u0020time
+A,ann,2024-01-01, Completed ,2024-01-01T09:00:00Z
+B,bob,2024-01-01,completed,not a time
 C,cy,2024-01-03,completed,2024-01-01T09:00:00Z
 D,di,2024-01-01,cancelled,2024-01-01T09:00:00Z
 ,ed,2024-01-01,completed,2024-01-01T09:00:00Z
-F,N/A,2024-01-01,completed,2024-01-01T16:00:00+07:00,"say\u0020""hi"",\u0020twice"
+F,N/A,2024-01-01,completed,2024-01-01T16:00:00+07:00,"say ""hi"", twice"
 G,gus,2024-13-01,completed,2024-01-01T09:00:00Z
 H,hal,2024-01-01,,2024-01-01T09:00:00Z
 """
-ITEMS\u0020=\u0020"""order_id,quantity,unit_price,ingested_at
+ITEMS = """order_id,quantity,unit_price,ingested_at
 A,3,4.25
 A,0,99
 B,1.5,8
@@ -43,195 +43,195 @@ F,1,6
 """
 
 
-def\u0020deliver(folder:\u0020Path,\u0020orders:\u0020str\u0020|\u0020None\u0020=\u0020ORDERS,\u0020items:\u0020str\u0020|\u0020None\u0020=\u0020ITEMS)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020folder.mkdir()
-\u0020\u0020\u0020\u0020for\u0020kind,\u0020text\u0020in\u0020(("orders",\u0020orders),\u0020("order_items",\u0020items)):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020text\u0020is\u0020not\u0020None:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(folder\u0020/\u0020f"{kind}_2024-01-01.csv").write_text(text)
-\u0020\u0020\u0020\u0020return\u0020str(folder)
-
-
-def\u0020text_of(output:\u0020Path)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020return\u0020"".join(part.read_text()\u0020for\u0020part\u0020in\u0020sorted(output.glob("part-*")))
-
-
-def\u0020records_of(output:\u0020Path)\u0020->\u0020list[dict]:
-\u0020\u0020\u0020\u0020parts\u0020=\u0020sorted(output.rglob("part-*"))
-\u0020\u0020\u0020\u0020return\u0020[row\u0020for\u0020part\u0020in\u0020parts\u0020for\u0020row\u0020in\u0020csv.DictReader(part.read_text().splitlines(True))]
-
-
-def\u0020files_of(folder:\u0020Path)\u0020->\u0020set[Path]:
-\u0020\u0020\u0020\u0020return\u0020set(folder.rglob("part-*"))
-
-
-def\u0020fail(*_,\u0020**__):
-\u0020\u0020\u0020\u0020raise\u0020ConnectionError("stopped\u0020by\u0020the\u0020test")
-
-
-def\u0020test_a_run_writes_all_four_outputs(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020output\u0020=\u0020tmp_path\u0020/\u0020"output"
-\u0020\u0020\u0020\u0020run_daily_job(spark,\u0020"2024-01-01",\u0020deliver(tmp_path\u0020/\u0020"data"),\u0020str(output))
-
-\u0020\u0020\u0020\u0020assert\u0020text_of(output\u0020/\u0020"daily_revenue.csv").splitlines()\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date,total_revenue,orders_count",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2024-01-01,24.75,2",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2024-01-03,24000000.00,1",
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020orders\u0020=\u0020{row["order_id"]:\u0020row\u0020for\u0020row\u0020in\u0020records_of(output\u0020/\u0020"rejected_orders.csv")}
-\u0020\u0020\u0020\u0020assert\u0020orders.keys()\u0020==\u0020{"",\u0020"F",\u0020"G",\u0020"H"}
-\u0020\u0020\u0020\u0020assert\u0020orders["F"]\u0020==\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_id":\u0020"F",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"customer_id":\u0020"",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_date":\u0020"2024-01-01",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"status":\u0020"completed",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"ingested_at":\u0020"2024-01-01T09:00:00.000000Z",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"gift.note":\u0020'say\u0020"hi",\u0020twice',
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rejection_reason":\u0020"null_customer_id",
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020assert\u0020len(records_of(output\u0020/\u0020"rejected_items.csv"))\u0020==\u00203
-
-\u0020\u0020\u0020\u0020report\u0020=\u0020json.loads(text_of(output\u0020/\u0020"quality_report.json"))
-\u0020\u0020\u0020\u0020start,\u0020end\u0020=\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020datetime.strptime(report.pop(f"pipeline_{edge}_time"),\u0020"%Y-%m-%dT%H:%M:%S.%fZ")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020edge\u0020in\u0020("start",\u0020"end")
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020assert\u0020start\u0020<\u0020end
-\u0020\u0020\u0020\u0020assert\u0020report\u0020==\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date":\u0020"2024-01-01",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"input":\u0020{"orders":\u00209,\u0020"order_items":\u00208},
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"duplicates":\u0020{"orders":\u00201,\u0020"order_items":\u00200},
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rejected":\u0020{"orders":\u00204,\u0020"order_items":\u00203},
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orphan_items":\u00201,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"valid":\u0020{"orders":\u00204,\u0020"order_items":\u00205},
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rejection_reasons":\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders":\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"null_{field}":\u00201\u0020for\u0020field\u0020in\u0020("order_id",\u0020"customer_id",\u0020"order_date",\u0020"status")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020},
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_items":\u0020{"null_quantity":\u00201,\u0020"invalid_unit_price":\u00201,\u0020"orphan_item":\u00201},
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020},
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"output":\u0020{"daily_revenue_rows":\u00202,\u0020"total_revenue":\u002024000024.75,\u0020"total_orders_count":\u00203},
-\u0020\u0020\u0020\u0020}
-
-
-def\u0020test_a_rerun_on_empty_files_leaves_nothing_old(spark,\u0020tmp_path,\u0020monkeypatch):
-\u0020\u0020\u0020\u0020output,\u0020empty\u0020=\u0020tmp_path\u0020/\u0020"output",\u0020deliver(tmp_path\u0020/\u0020"empty",\u0020ORDER_HEADER,\u0020ITEM_HEADER)
-\u0020\u0020\u0020\u0020folder\u0020=\u0020run_daily_job(spark,\u0020"2024-01-01",\u0020deliver(tmp_path\u0020/\u0020"data"),\u0020str(output))
-
-\u0020\u0020\u0020\u0020with\u0020monkeypatch.context()\u0020as\u0020patch,\u0020pytest.raises(ConnectionError):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020patch.setattr(RunFolder,\u0020"write_revenue",\u0020fail)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_daily_job(spark,\u0020"2024-01-01",\u0020empty,\u0020str(output))
-\u0020\u0020\u0020\u0020assert\u0020folder.report().isEmpty()
-
-\u0020\u0020\u0020\u0020run_daily_job(spark,\u0020"2024-01-01",\u0020empty,\u0020str(output))
-\u0020\u0020\u0020\u0020assert\u0020text_of(output\u0020/\u0020"daily_revenue.csv")\u0020==\u0020"order_date,total_revenue,orders_count\n"
-\u0020\u0020\u0020\u0020assert\u0020text_of(output\u0020/\u0020"rejected_orders.csv")\u0020==\u0020f"{ORDER_HEADER},rejection_reason\n"
-\u0020\u0020\u0020\u0020assert\u0020text_of(output\u0020/\u0020"rejected_items.csv")\u0020==\u0020f"{ITEM_HEADER},rejection_reason\n"
-\u0020\u0020\u0020\u0020report\u0020=\u0020folder.report().first()
-\u0020\u0020\u0020\u0020assert\u0020report.output\u0020==\u0020(0,\u00200,\u00200)\u0020and\u0020report.rejection_reasons\u0020==\u0020({},\u0020{})
+def deliver(folder: Path, orders: str | None = ORDERS, items: str | None = ITEMS) -> str:
+    folder.mkdir()
+    for kind, text in (("orders", orders), ("order_items", items)):
+        if text is not None:
+            (folder / f"{kind}_2024-01-01.csv").write_text(text)
+    return str(folder)
+
+
+def text_of(output: Path) -> str:
+    return "".join(part.read_text() for part in sorted(output.glob("part-*")))
+
+
+def records_of(output: Path) -> list[dict]:
+    parts = sorted(output.rglob("part-*"))
+    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines(True))]
+
+
+def files_of(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*"))
+
+
+def fail(*_, **__):
+    raise ConnectionError("stopped by the test")
+
+
+def test_a_run_writes_all_four_outputs(spark, tmp_path):
+    output = tmp_path / "output"
+    run_daily_job(spark, "2024-01-01", deliver(tmp_path / "data"), str(output))
+
+    assert text_of(output / "daily_revenue.csv").splitlines() == [
+        "order_date,total_revenue,orders_count",
+        "2024-01-01,24.75,2",
+        "2024-01-03,24000000.00,1",
+    ]
+    orders = {row["order_id"]: row for row in records_of(output / "rejected_orders.csv")}
+    assert orders.keys() == {"", "F", "G", "H"}
+    assert orders["F"] == {
+        "order_id": "F",
+        "customer_id": "",
+        "order_date": "2024-01-01",
+        "status": "completed",
+        "ingested_at": "2024-01-01T09:00:00.000000Z",
+        "gift.note": 'say "hi", twice',
+        "rejection_reason": "null_customer_id",
+    }
+    assert len(records_of(output / "rejected_items.csv")) == 3
+
+    report = json.loads(text_of(output / "quality_report.json"))
+    start, end = (
+        datetime.strptime(report.pop(f"pipeline_{edge}_time"), "%Y-%m-%dT%H:%M:%S.%fZ")
+        for edge in ("start", "end")
+    )
+    assert start < end
+    assert report == {
+        "run_date": "2024-01-01",
+        "input": {"orders": 9, "order_items": 8},
+        "duplicates": {"orders": 1, "order_items": 0},
+        "rejected": {"orders": 4, "order_items": 3},
+        "orphan_items": 1,
+        "valid": {"orders": 4, "order_items": 5},
+        "rejection_reasons": {
+            "orders": {
+                f"null_{field}": 1 for field in ("order_id", "customer_id", "order_date", "status")
+            },
+            "order_items": {"null_quantity": 1, "invalid_unit_price": 1, "orphan_item": 1},
+        },
+        "output": {"daily_revenue_rows": 2, "total_revenue": 24000024.75, "total_orders_count": 3},
+    }
+
+
+def test_a_rerun_on_empty_files_leaves_nothing_old(spark, tmp_path, monkeypatch):
+    output, empty = tmp_path / "output", deliver(tmp_path / "empty", ORDER_HEADER, ITEM_HEADER)
+    folder = run_daily_job(spark, "2024-01-01", deliver(tmp_path / "data"), str(output))
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(RunFolder, "write_revenue", fail)
+        run_daily_job(spark, "2024-01-01", empty, str(output))
+    assert folder.report().isEmpty()
+
+    run_daily_job(spark, "2024-01-01", empty, str(output))
+    assert text_of(output / "daily_revenue.csv") == "order_date,total_revenue,orders_count\n"
+    assert text_of(output / "rejected_orders.csv") == f"{ORDER_HEADER},rejection_reason\n"
+    assert text_of(output / "rejected_items.csv") == f"{ITEM_HEADER},rejection_reason\n"
+    report = folder.report().first()
+    assert report.output == (0, 0, 0) and report.rejection_reasons == ({}, {})
 
 
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020("run_date",\u0020"files",\u0020"error",\u0020"message"),
-\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2024-1-1",\u0020{},\u0020ValueError,\u0020"YYYY-MM-DD"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("20240101",\u0020{},\u0020ValueError,\u0020"YYYY-MM-DD"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2024-02-30",\u0020{},\u0020ValueError,\u0020"2024-02-30"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(None,\u0020{},\u0020ValueError,\u0020"None"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2024-01-01",\u0020{"items":\u0020None},\u0020FileNotFoundError,\u0020"order_items_2024-01-01.csv"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2024-01-01",\u0020{"orders":\u0020"order_id,status"},\u0020ValueError,\u0020"customer_id,\u0020ingested_at"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2024-01-01",\u0020{"items":\u0020ITEMS\u0020+\u0020"A,1,1,,5\n"},\u0020Exception,\u0020"Malformed\u0020record.*A,1,1,,5"),
-\u0020\u0020\u0020\u0020],
+    ("run_date", "files", "error", "message"),
+    [
+        ("2024-1-1", {}, ValueError, "YYYY-MM-DD"),
+        ("20240101", {}, ValueError, "YYYY-MM-DD"),
+        ("2024-02-30", {}, ValueError, "2024-02-30"),
+        (None, {}, ValueError, "None"),
+        ("2024-01-01", {"items": None}, FileNotFoundError, "order_items_2024-01-01.csv"),
+        ("2024-01-01", {"orders": "order_id,status"}, ValueError, "customer_id, ingested_at"),
+        ("2024-01-01", {"items": ITEMS + "A,1,1,,5\n"}, Exception, "Malformed record.*A,1,1,,5"),
+    ],
 )
-def\u0020test_bad_input_fails_before_any_output(spark,\u0020tmp_path,\u0020run_date,\u0020files,\u0020error,\u0020message):
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(error,\u0020match=message):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_daily_job(spark,\u0020run_date,\u0020deliver(tmp_path\u0020/\u0020"data",\u0020**files),\u0020str(tmp_path\u0020/\u0020"out"))
-\u0020\u0020\u0020\u0020assert\u0020not\u0020(tmp_path\u0020/\u0020"out").exists()
-
-
-def\u0020test_the_command_prints_the_report(spark,\u0020tmp_path,\u0020capsys,\u0020monkeypatch):
-\u0020\u0020\u0020\u0020monkeypatch.setattr("daybook.__main__.build_session",\u0020lambda:\u0020spark)
-\u0020\u0020\u0020\u0020folders\u0020=\u0020["--input-dir",\u0020deliver(tmp_path\u0020/\u0020"data"),\u0020"--output-dir",\u0020str(tmp_path\u0020/\u0020"out")]
-\u0020\u0020\u0020\u0020main(["--run-date",\u0020"2024-01-01",\u0020*folders])
-\u0020\u0020\u0020\u0020assert\u0020json.loads(capsys.readouterr().out)["valid"]\u0020==\u0020{"orders":\u00204,\u0020"order_items":\u00205}
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(SystemExit):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020main(["--run-date",\u0020"yesterday",\u0020*folders])
-
-
-def\u0020test_rerunning_a_date_replaces_only_that_date(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020def\u0020batch(day:\u0020date,\u0020price:\u0020str)\u0020->\u0020dict:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020items\u0020=\u0020[item("1",\u0020run_date=day),\u0020item("1",\u0020run_date=day,\u0020unit_price=price)]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{"raw_orders":\u0020[order("1",\u0020run_date=day)],\u0020"raw_order_items":\u0020items}
-
-\u0020\u0020\u0020\u0020output\u0020=\u0020tmp_path\u0020/\u0020"output"
-\u0020\u0020\u0020\u0020write_tables(tmp_path\u0020/\u0020"first",\u0020**batch(DAY,\u0020"free"))
-\u0020\u0020\u0020\u0020backfill_batches(spark,\u0020write_tables(tmp_path\u0020/\u0020"first",\u0020**batch(NEXT_DAY,\u0020"free")),\u0020str(output))
-\u0020\u0020\u0020\u0020untouched\u0020=\u0020{file\u0020for\u0020file\u0020in\u0020files_of(output)\u0020if\u0020str(NEXT_DAY)\u0020in\u0020file.parent.name}
-
-\u0020\u0020\u0020\u0020corrected\u0020=\u0020Book.read(spark,\u0020write_tables(tmp_path\u0020/\u0020"corrected",\u0020**batch(DAY,\u0020"5")))
-\u0020\u0020\u0020\u0020folder\u0020=\u0020DatedFolder(spark,\u0020str(output))
-\u0020\u0020\u0020\u0020backfill(corrected.raw_orders,\u0020corrected.raw_items,\u0020folder,\u0020[DAY])
-
-\u0020\u0020\u0020\u0020assert\u0020bag(folder.revenue()).keys()\u0020==\u0020{(DAY,\u0020DAY,\u002015.0,\u00201),\u0020(NEXT_DAY,\u0020DAY,\u002010.0,\u00201)}
-\u0020\u0020\u0020\u0020assert\u0020records_of(output\u0020/\u0020"rejected_items.csv"\u0020/\u0020f"run_date={DAY}")\u0020==\u0020[]
-\u0020\u0020\u0020\u0020assert\u0020len(untouched)\u0020==\u00203\u0020and\u0020untouched\u0020<=\u0020files_of(output)
-
-
-def\u0020test_a_backfill_resumes_after_a_stop(spark,\u0020tmp_path,\u0020monkeypatch):
-\u0020\u0020\u0020\u0020data,\u0020output\u0020=\u0020tmp_path\u0020/\u0020"data",\u0020tmp_path\u0020/\u0020"output"
-\u0020\u0020\u0020\u0020write_tables(data,\u0020raw_orders=[order("1")],\u0020raw_order_items=[item("1")])
-\u0020\u0020\u0020\u0020backfill_batches(spark,\u0020str(data),\u0020str(output))
-\u0020\u0020\u0020\u0020finished\u0020=\u0020files_of(output)
-
-\u0020\u0020\u0020\u0020late\u0020=\u0020{"run_date":\u0020NEXT_DAY}
-\u0020\u0020\u0020\u0020write_tables(data,\u0020raw_orders=[order("2",\u0020**late)],\u0020raw_order_items=[item("2",\u0020**late)])
-\u0020\u0020\u0020\u0020with\u0020monkeypatch.context()\u0020as\u0020patch,\u0020pytest.raises(ConnectionError):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020patch.setattr(DatedFolder,\u0020"write_reports",\u0020fail)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020backfill_batches(spark,\u0020str(data),\u0020str(output))
-\u0020\u0020\u0020\u0020assert\u0020DatedFolder(spark,\u0020str(output)).finished_dates()\u0020==\u0020{DAY}
-
-\u0020\u0020\u0020\u0020revenue\u0020=\u0020backfill_batches(spark,\u0020str(data),\u0020str(output))
-\u0020\u0020\u0020\u0020assert\u0020bag(revenue)\u0020==\u0020{(DAY,\u0020DAY,\u002010.0,\u00201):\u00201,\u0020(NEXT_DAY,\u0020DAY,\u002010.0,\u00201):\u00201}
-\u0020\u0020\u0020\u0020assert\u0020finished\u0020<=\u0020files_of(output)
-
-
-def\u0020test_reports_are_replaced_and_leave_out_unseen_reasons(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020data,\u0020output\u0020=\u0020tmp_path\u0020/\u0020"data",\u0020tmp_path\u0020/\u0020"output"
-\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(2):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quality_report(spark,\u0020write_tables(data,\u0020raw_order_items=[item("1")]),\u0020str(output))
-\u0020\u0020\u0020\u0020report\u0020=\u0020json.loads(text_of(output\u0020/\u0020"quality_report.json"\u0020/\u0020f"run_date={DAY}"))
-\u0020\u0020\u0020\u0020assert\u0020report["rejection_reasons"]\u0020==\u0020{"orders":\u0020{},\u0020"order_items":\u0020{"orphan_item":\u00202}}
-
-
-def\u0020test_a_broken_landed_batch_stops_only_itself(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020files\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2024-01-01.csv":\u0020[f"{ORDER_HEADER},Note,quantity",\u0020'1,,2024-01-01,open,,"\u0020a,b\u0020",NA'],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_items_2024-01-01.csv":\u0020[ITEM_HEADER],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2024-01-02.csv":\u0020[ORDER_HEADER,\u0020"1,,2024-01-01,open,"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_items_2024-01-02.csv":\u0020["order_id"],
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020output\u0020=\u0020tmp_path\u0020/\u0020"output"
-\u0020\u0020\u0020\u0020reports\u0020=\u0020run_landed_batches(spark,\u0020write_tables(tmp_path,\u0020**landed(files)),\u0020str(output))
-
-\u0020\u0020\u0020\u0020assert\u0020[row.run_date\u0020for\u0020row\u0020in\u0020reports.collect()]\u0020==\u0020[DAY]
-\u0020\u0020\u0020\u0020(rejected,)\u0020=\u0020records_of(output\u0020/\u0020"rejected_orders.csv")
-\u0020\u0020\u0020\u0020assert\u0020json.loads(rejected["extras"])\u0020==\u0020{"note":\u0020"a,b",\u0020"quantity":\u0020None}
-\u0020\u0020\u0020\u0020assert\u0020DatedFolder(spark,\u0020str(output)).failures().collect()\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(NEXT_DAY,\u0020"missing_columns",\u0020"order_items_2024-01-02.csv")
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020test_each_requested_folder_holds_its_last_success(spark,\u0020messy_dir,\u0020tmp_path):
-\u0020\u0020\u0020\u0020root\u0020=\u0020tmp_path\u0020/\u0020"root"
-\u0020\u0020\u0020\u0020requests\u0020=\u0020replay_run_requests(spark,\u0020messy_dir,\u0020str(root)).orderBy("request_id").collect()
-\u0020\u0020\u0020\u0020held\u0020=\u0020{row.output_dir:\u0020row\u0020for\u0020row\u0020in\u0020requests\u0020if\u0020row.held_run_date}
-
-\u0020\u0020\u0020\u0020assert\u0020held.keys()\u0020==\u0020{"output",\u0020"../Up",\u0020""}
-\u0020\u0020\u0020\u0020assert\u0020list(tmp_path.iterdir())\u0020==\u0020[root]
-\u0020\u0020\u0020\u0020assert\u0020{folder.name\u0020for\u0020folder\u0020in\u0020root.iterdir()}\u0020==\u0020set(map(folder_name,\u0020held))
-\u0020\u0020\u0020\u0020for\u0020label,\u0020last\u0020in\u0020held.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder\u0020=\u0020root\u0020/\u0020folder_name(label)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020report\u0020=\u0020RunFolder(spark,\u0020str(folder)).report().first()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rejects\u0020=\u0020records_of(folder\u0020/\u0020"rejected_orders.csv")\u0020+\u0020records_of(folder\u0020/\u0020"rejected_items.csv")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020revenue\u0020=\u0020sum(float(day["total_revenue"])\u0020for\u0020day\u0020in\u0020records_of(folder\u0020/\u0020"daily_revenue.csv"))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020(report.run_date,\u0020len(rejects))\u0020==\u0020(last.held_run_date,\u0020last.held_rejects)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020revenue\u0020==\u0020pytest.approx(last.held_revenue)
+def test_bad_input_fails_before_any_output(spark, tmp_path, run_date, files, error, message):
+    with pytest.raises(error, match=message):
+        run_daily_job(spark, run_date, deliver(tmp_path / "data", **files), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_command_prints_the_report(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("daybook.__main__.build_session", lambda: spark)
+    folders = ["--input-dir", deliver(tmp_path / "data"), "--output-dir", str(tmp_path / "out")]
+    main(["--run-date", "2024-01-01", *folders])
+    assert json.loads(capsys.readouterr().out)["valid"] == {"orders": 4, "order_items": 5}
+    with pytest.raises(SystemExit):
+        main(["--run-date", "yesterday", *folders])
+
+
+def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
+    def batch(day: date, price: str) -> dict:
+        items = [item("1", run_date=day), item("1", run_date=day, unit_price=price)]
+        return {"raw_orders": [order("1", run_date=day)], "raw_order_items": items}
+
+    output = tmp_path / "output"
+    write_tables(tmp_path / "first", **batch(DAY, "free"))
+    backfill_batches(spark, write_tables(tmp_path / "first", **batch(NEXT_DAY, "free")), str(output))
+    untouched = {file for file in files_of(output) if str(NEXT_DAY) in file.parent.name}
+
+    corrected = Book.read(spark, write_tables(tmp_path / "corrected", **batch(DAY, "5")))
+    folder = DatedFolder(spark, str(output))
+    backfill(corrected.raw_orders, corrected.raw_items, folder, [DAY])
+
+    assert bag(folder.revenue()).keys() == {(DAY, DAY, 15.0, 1), (NEXT_DAY, DAY, 10.0, 1)}
+    assert records_of(output / "rejected_items.csv" / f"run_date={DAY}") == []
+    assert len(untouched) == 3 and untouched <= files_of(output)
+
+
+def test_a_backfill_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+    data, output = tmp_path / "data", tmp_path / "output"
+    write_tables(data, raw_orders=[order("1")], raw_order_items=[item("1")])
+    backfill_batches(spark, str(data), str(output))
+    finished = files_of(output)
+
+    late = {"run_date": NEXT_DAY}
+    write_tables(data, raw_orders=[order("2", **late)], raw_order_items=[item("2", **late)])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DatedFolder, "write_reports", fail)
+        backfill_batches(spark, str(data), str(output))
+    assert DatedFolder(spark, str(output)).finished_dates() == {DAY}
+
+    revenue = backfill_batches(spark, str(data), str(output))
+    assert bag(revenue) == {(DAY, DAY, 10.0, 1): 1, (NEXT_DAY, DAY, 10.0, 1): 1}
+    assert finished <= files_of(output)
+
+
+def test_reports_are_replaced_and_leave_out_unseen_reasons(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    for _ in range(2):
+        quality_report(spark, write_tables(data, raw_order_items=[item("1")]), str(output))
+    report = json.loads(text_of(output / "quality_report.json" / f"run_date={DAY}"))
+    assert report["rejection_reasons"] == {"orders": {}, "order_items": {"orphan_item": 2}}
+
+
+def test_a_broken_landed_batch_stops_only_itself(spark, tmp_path):
+    files = {
+        "orders_2024-01-01.csv": [f"{ORDER_HEADER},Note,quantity", '1,,2024-01-01,open,," a,b ",NA'],
+        "order_items_2024-01-01.csv": [ITEM_HEADER],
+        "orders_2024-01-02.csv": [ORDER_HEADER, "1,,2024-01-01,open,"],
+        "order_items_2024-01-02.csv": ["order_id"],
+    }
+    output = tmp_path / "output"
+    reports = run_landed_batches(spark, write_tables(tmp_path, **landed(files)), str(output))
+
+    assert [row.run_date for row in reports.collect()] == [DAY]
+    (rejected,) = records_of(output / "rejected_orders.csv")
+    assert json.loads(rejected["extras"]) == {"note": "a,b", "quantity": None}
+    assert DatedFolder(spark, str(output)).failures().collect() == [
+        (NEXT_DAY, "missing_columns", "order_items_2024-01-02.csv")
+    ]
+
+
+def test_each_requested_folder_holds_its_last_success(spark, messy_dir, tmp_path):
+    root = tmp_path / "root"
+    requests = replay_run_requests(spark, messy_dir, str(root)).orderBy("request_id").collect()
+    held = {row.output_dir: row for row in requests if row.held_run_date}
+
+    assert held.keys() == {"output", "../Up", ""}
+    assert list(tmp_path.iterdir()) == [root]
+    assert {folder.name for folder in root.iterdir()} == set(map(folder_name, held))
+    for label, last in held.items():
+        folder = root / folder_name(label)
+        report = RunFolder(spark, str(folder)).report().first()
+        rejects = records_of(folder / "rejected_orders.csv") + records_of(folder / "rejected_items.csv")
+        revenue = sum(float(day["total_revenue"]) for day in records_of(folder / "daily_revenue.csv"))
+        assert (report.run_date, len(rejects)) == (last.held_run_date, last.held_rejects)
+        assert revenue == pytest.approx(last.held_revenue)

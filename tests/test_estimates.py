@@ -1,91 +1,91 @@
-"""Sketches\u0020and\u0020samples\u0020stay\u0020within\u0020their\u0020stated\u0020error\u0020of\u0020the\u0020exact\u0020answer."""
-
-import\u0020math
-from\u0020collections\u0020import\u0020Counter,\u0020defaultdict
-
-import\u0020pytest
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
-
-from\u0020daybook.operators\u0020import\u0020bloom
-from\u0020daybook.plans.analytics.customers\u0020import\u0020approx_distinct_customers
-from\u0020daybook.plans.analytics.periods\u0020import\u0020QUANTILES,\u0020approx_order_value_quantiles
-from\u0020daybook.plans.quality.heavy_keys\u0020import\u0020approx_heavy_keys,\u0020find_heavy_keys
-from\u0020daybook.plans.quality.orphans\u0020import\u0020approx_orphan_screen
-from\u0020daybook.plans.quality.rejects\u0020import\u0020reject_review_sample
-from\u0020tests.comparing\u0020import\u0020bag,\u0020run_sql
-
-
-@pytest.fixture(params=["messy",\u0020"sf0.01"])
-def\u0020data_dir(request,\u0020messy_dir,\u0020sample_dir)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020return\u0020messy_dir\u0020if\u0020request.param\u0020==\u0020"messy"\u0020else\u0020sample_dir(request.param)
-
-
-def\u0020test_distinct_customers(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020days\u0020=\u0020defaultdict(list)
-\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020run_sql("validate_orders",\u0020data_dir).to_pylist():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020row["rejection_reason"]\u0020is\u0020None:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020days[row["order_date"]].append(row["customer_id"])
-
-\u0020\u0020\u0020\u0020estimates\u0020=\u0020approx_distinct_customers(spark,\u0020data_dir).collect()
-\u0020\u0020\u0020\u0020assert\u0020sorted(row.order_date\u0020for\u0020row\u0020in\u0020estimates)\u0020==\u0020sorted(days)
-\u0020\u0020\u0020\u0020for\u0020today,\u0020orders,\u0020of_day,\u0020of_span\u0020in\u0020estimates:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020span\u0020=\u0020{customer\u0020for\u0020day\u0020in\u0020days\u0020if\u00200\u0020<=\u0020(today\u0020-\u0020day).days\u0020<\u002028\u0020for\u0020customer\u0020in\u0020days[day]}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020orders\u0020==\u0020len(days[today])
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020of_day\u0020==\u0020pytest.approx(len(set(days[today])),\u0020rel=0.03,\u0020abs=1)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020of_span\u0020==\u0020pytest.approx(len(span),\u0020rel=0.03,\u0020abs=1)
-
-
-def\u0020test_order_value_quantiles(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020months\u0020=\u0020defaultdict(list)
-\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020run_sql("order_revenue",\u0020data_dir).to_pylist():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020months[row["order_date"].replace(day=1)].append(float(row["order_total"]))
-
-\u0020\u0020\u0020\u0020estimates\u0020=\u0020approx_order_value_quantiles(spark,\u0020data_dir).collect()
-\u0020\u0020\u0020\u0020assert\u0020sorted(row.order_month\u0020for\u0020row\u0020in\u0020estimates)\u0020==\u0020sorted(months)
-\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020estimates:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020totals\u0020=\u0020sorted(months[row.order_month])
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020row.order_count\u0020==\u0020len(totals)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020quantile\u0020in\u0020QUANTILES.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lowest\u0020=\u0020max(math.floor((quantile\u0020-\u00200.002)\u0020*\u0020len(totals)),\u00201)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020highest\u0020=\u0020min(math.ceil((quantile\u0020+\u00200.002)\u0020*\u0020len(totals))\u0020+\u00201,\u0020len(totals))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020totals[lowest\u0020-\u00201]\u0020<=\u0020row[name]\u0020<=\u0020totals[highest\u0020-\u00201]
-
-
-def\u0020test_heavy_keys(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020items,\u0020orders\u0020=\u0020run_sql("clean_items",\u0020data_dir),\u0020run_sql("clean_orders",\u0020data_dir)
-\u0020\u0020\u0020\u0020found\u0020=\u0020approx_heavy_keys(spark,\u0020data_dir).collect()
-\u0020\u0020\u0020\u0020for\u0020table,\u0020name\u0020in\u0020((items,\u0020"order_id"),\u0020(items,\u0020"product_id"),\u0020(orders,\u0020"customer_id")):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020counts\u0020=\u0020Counter(table[name].drop_null().to_pylist())
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020total\u0020=\u0020counts.total()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reported\u0020=\u0020{row.key_value:\u0020row\u0020for\u0020row\u0020in\u0020found\u0020if\u0020row.key_column\u0020==\u0020name}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020{key\u0020for\u0020key\u0020in\u0020counts\u0020if\u0020counts[key]\u0020>=\u00200.01\u0020*\u0020total}\u0020<=\u0020reported.keys()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020key,\u0020row\u0020in\u0020reported.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020row.total_rows\u0020==\u0020total\u0020and\u0020counts[key]\u0020>=\u00200.005\u0020*\u0020total
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020row.estimated_rows\u0020==\u0020pytest.approx(counts[key],\u0020abs=0.00125\u0020*\u0020total)
-
-
-def\u0020test_heavy_keys_stand_out_among_far_more_keys_than_counters(spark):
-\u0020\u0020\u0020\u0020number\u0020=\u0020F.col("id")
-\u0020\u0020\u0020\u0020key\u0020=\u0020F.when(number\u0020%\u0020100\u0020==\u00200,\u0020"1%").when(number\u0020%\u0020250\u0020==\u00201,\u0020"0.4%").otherwise(F.hex(number))
-\u0020\u0020\u0020\u0020keys\u0020=\u0020spark.range(300_000).select(F.lit("id").alias("key_column"),\u0020key.alias("key_value"))
-\u0020\u0020\u0020\u0020(row,)\u0020=\u0020find_heavy_keys(keys).collect()
-\u0020\u0020\u0020\u0020assert\u0020row.key_value\u0020==\u0020"1%"\u0020and\u0020row.estimated_rows\u0020==\u0020pytest.approx(3_000,\u0020abs=375)
-
-
-@pytest.mark.parametrize("broadcast_blocks",\u0020[0,\u002010**6])
-def\u0020test_orphan_screen(spark,\u0020data_dir,\u0020monkeypatch,\u0020broadcast_blocks):
-\u0020\u0020\u0020\u0020monkeypatch.setattr(bloom,\u0020"MAX_BROADCAST_BLOCKS",\u0020broadcast_blocks)
-\u0020\u0020\u0020\u0020unknown\u0020=\u0020bag(run_sql("unknown_order_keys",\u0020data_dir))
-\u0020\u0020\u0020\u0020reported\u0020=\u0020bag(approx_orphan_screen(spark,\u0020data_dir))
-\u0020\u0020\u0020\u0020assert\u0020reported\u0020<=\u0020unknown\u0020and\u0020len(unknown\u0020-\u0020reported)\u0020<=\u00201\u0020<\u0020len(unknown)
-
-
-def\u0020test_reject_sample(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020ledger\u0020=\u0020run_sql("rejection_ledger",\u0020data_dir)
-\u0020\u0020\u0020\u0020sample\u0020=\u0020reject_review_sample(spark,\u0020data_dir)
-\u0020\u0020\u0020\u0020assert\u0020bag(sample.select(ledger.column_names))\u0020<=\u0020bag(ledger)
-\u0020\u0020\u0020\u0020assert\u0020bag(sample.select("rejection_reason",\u0020"sample_no",\u0020"population",\u0020"weight"))\u0020==\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(reason,\u0020number\u0020+\u00201,\u0020count,\u0020count\u0020/\u0020min(count,\u002025)):\u00201
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020reason,\u0020count\u0020in\u0020Counter(ledger["rejection_reason"].to_pylist()).items()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020number\u0020in\u0020range(min(count,\u002025))
-\u0020\u0020\u0020\u0020}
+"""Sketches and samples stay within their stated error of the exact answer."""
+
+import math
+from collections import Counter, defaultdict
+
+import pytest
+from pyspark.sql import functions as F
+
+from daybook.operators import bloom
+from daybook.plans.analytics.customers import approx_distinct_customers
+from daybook.plans.analytics.periods import QUANTILES, approx_order_value_quantiles
+from daybook.plans.quality.heavy_keys import approx_heavy_keys, find_heavy_keys
+from daybook.plans.quality.orphans import approx_orphan_screen
+from daybook.plans.quality.rejects import reject_review_sample
+from tests.comparing import bag, run_sql
+
+
+@pytest.fixture(params=["messy", "sf0.01"])
+def data_dir(request, messy_dir, sample_dir) -> str:
+    return messy_dir if request.param == "messy" else sample_dir(request.param)
+
+
+def test_distinct_customers(spark, data_dir):
+    days = defaultdict(list)
+    for row in run_sql("validate_orders", data_dir).to_pylist():
+        if row["rejection_reason"] is None:
+            days[row["order_date"]].append(row["customer_id"])
+
+    estimates = approx_distinct_customers(spark, data_dir).collect()
+    assert sorted(row.order_date for row in estimates) == sorted(days)
+    for today, orders, of_day, of_span in estimates:
+        span = {customer for day in days if 0 <= (today - day).days < 28 for customer in days[day]}
+        assert orders == len(days[today])
+        assert of_day == pytest.approx(len(set(days[today])), rel=0.03, abs=1)
+        assert of_span == pytest.approx(len(span), rel=0.03, abs=1)
+
+
+def test_order_value_quantiles(spark, data_dir):
+    months = defaultdict(list)
+    for row in run_sql("order_revenue", data_dir).to_pylist():
+        months[row["order_date"].replace(day=1)].append(float(row["order_total"]))
+
+    estimates = approx_order_value_quantiles(spark, data_dir).collect()
+    assert sorted(row.order_month for row in estimates) == sorted(months)
+    for row in estimates:
+        totals = sorted(months[row.order_month])
+        assert row.order_count == len(totals)
+        for name, quantile in QUANTILES.items():
+            lowest = max(math.floor((quantile - 0.002) * len(totals)), 1)
+            highest = min(math.ceil((quantile + 0.002) * len(totals)) + 1, len(totals))
+            assert totals[lowest - 1] <= row[name] <= totals[highest - 1]
+
+
+def test_heavy_keys(spark, data_dir):
+    items, orders = run_sql("clean_items", data_dir), run_sql("clean_orders", data_dir)
+    found = approx_heavy_keys(spark, data_dir).collect()
+    for table, name in ((items, "order_id"), (items, "product_id"), (orders, "customer_id")):
+        counts = Counter(table[name].drop_null().to_pylist())
+        total = counts.total()
+        reported = {row.key_value: row for row in found if row.key_column == name}
+        assert {key for key in counts if counts[key] >= 0.01 * total} <= reported.keys()
+        for key, row in reported.items():
+            assert row.total_rows == total and counts[key] >= 0.005 * total
+            assert row.estimated_rows == pytest.approx(counts[key], abs=0.00125 * total)
+
+
+def test_heavy_keys_stand_out_among_far_more_keys_than_counters(spark):
+    number = F.col("id")
+    key = F.when(number % 100 == 0, "1%").when(number % 250 == 1, "0.4%").otherwise(F.hex(number))
+    keys = spark.range(300_000).select(F.lit("id").alias("key_column"), key.alias("key_value"))
+    (row,) = find_heavy_keys(keys).collect()
+    assert row.key_value == "1%" and row.estimated_rows == pytest.approx(3_000, abs=375)
+
+
+@pytest.mark.parametrize("broadcast_blocks", [0, 10**6])
+def test_orphan_screen(spark, data_dir, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+    unknown = bag(run_sql("unknown_order_keys", data_dir))
+    reported = bag(approx_orphan_screen(spark, data_dir))
+    assert reported <= unknown and len(unknown - reported) <= 1 < len(unknown)
+
+
+def test_reject_sample(spark, data_dir):
+    ledger = run_sql("rejection_ledger", data_dir)
+    sample = reject_review_sample(spark, data_dir)
+    assert bag(sample.select(ledger.column_names)) <= bag(ledger)
+    assert bag(sample.select("rejection_reason", "sample_no", "population", "weight")) == {
+        (reason, number + 1, count, count / min(count, 25)): 1
+        for reason, count in Counter(ledger["rejection_reason"].to_pylist()).items()
+        for number in range(min(count, 25))
+    }

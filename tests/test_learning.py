@@ -1,189 +1,189 @@
-"""The\u0020learned\u0020results\u0020beat\u0020simple\u0020baselines\u0020on\u0020held-out\u0020data,\u0020and\u0020never\u0020see\u0020that\u0020data."""
-
-from\u0020datetime\u0020import\u0020date,\u0020timedelta
-from\u0020decimal\u0020import\u0020Decimal
-
-import\u0020numpy\u0020as\u0020np
-import\u0020pandas\u0020as\u0020pd
-import\u0020pytest
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
-
-from\u0020daybook.plans.book\u0020import\u0020Book
-from\u0020daybook.plans.learning.anomalies\u0020import\u0020batch_anomaly_scores,\u0020score_batches
-from\u0020daybook.plans.learning.cancellation\u0020import\u0020(
-\u0020\u0020\u0020\u0020CancellationModel,
-\u0020\u0020\u0020\u0020once_pending_orders,
-\u0020\u0020\u0020\u0020predict_cancellation,
+"""The learned results beat simple baselines on held-out data, and never see that data."""
+
+from datetime import date, timedelta
+from decimal import Decimal
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from daybook.plans.book import Book
+from daybook.plans.learning.anomalies import batch_anomaly_scores, score_batches
+from daybook.plans.learning.cancellation import (
+    CancellationModel,
+    once_pending_orders,
+    predict_cancellation,
 )
-from\u0020daybook.plans.learning.forecast\u0020import\u0020backtest_forecast,\u0020forecast_daily_revenue
-from\u0020daybook.plans.learning.prices\u0020import\u0020estimate_rejected_prices
-from\u0020daybook.plans.learning.recommendations\u0020import\u0020HELD_OUT_FROM,\u0020recommend,\u0020recommend_products
-from\u0020daybook.plans.learning.segments\u0020import\u0020customer_segments,\u0020segment_customers
-from\u0020tests.comparing\u0020import\u0020bag,\u0020run_sql
-from\u0020tests.shop\u0020import\u0020DAY,\u0020item,\u0020order,\u0020write_tables
-
-
-def\u0020frame(rows)\u0020->\u0020pd.DataFrame:
-\u0020\u0020\u0020\u0020return\u0020rows.toArrow().to_pandas()
-
-
-def\u0020forecasts(spark,\u0020revenues)\u0020->\u0020pd.DataFrame:
-\u0020\u0020\u0020\u0020days\u0020=\u0020[(DAY\u0020+\u0020timedelta(gap),\u0020Decimal(revenue))\u0020for\u0020gap,\u0020revenue\u0020in\u0020enumerate(revenues)\u0020if\u0020revenue]
-\u0020\u0020\u0020\u0020series\u0020=\u0020spark.createDataFrame(days,\u0020"order_date\u0020date,\u0020total_revenue\u0020decimal(29,2)")
-\u0020\u0020\u0020\u0020return\u0020frame(backtest_forecast(series).orderBy("order_date"))
-
-
-def\u0020test_the_forecast_beats_the_trailing_mean(spark,\u0020sample_dir):
-\u0020\u0020\u0020\u0020days\u0020=\u0020frame(forecast_daily_revenue(spark,\u0020sample_dir("sf0.1")))
-\u0020\u0020\u0020\u0020errors\u0020=\u0020days[["forecast_revenue",\u0020"baseline_revenue"]].sub(days.actual_revenue,\u0020axis=0).abs()
-\u0020\u0020\u0020\u0020assert\u0020len(days)\u0020==\u002014
-\u0020\u0020\u0020\u0020assert\u0020errors.forecast_revenue.mean()\u0020<=\u00200.6\u0020*\u0020errors.baseline_revenue.mean()
-
-
-def\u0020test_the_forecast_ignores_outliers_and_the_held_out_days(spark):
-\u0020\u0020\u0020\u0020week\u0020=\u0020[100,\u0020110,\u0020120,\u0020130,\u00200,\u002050,\u002020]
-\u0020\u0020\u0020\u0020known\u0020=\u0020week\u0020*\u00208
-\u0020\u0020\u0020\u0020known[9]\u0020=\u002010**9
-\u0020\u0020\u0020\u0020days\u0020=\u0020forecasts(spark,\u0020known\u0020+\u0020[7777]\u0020*\u002014)
-\u0020\u0020\u0020\u0020assert\u0020list(days.forecast_revenue)\u0020==\u0020pytest.approx(week\u0020*\u00202)
-\u0020\u0020\u0020\u0020assert\u0020set(days.actual_revenue)\u0020==\u0020{7777}\u0020and\u0020set(days.baseline_revenue)\u0020==\u0020{sum(week)\u0020/\u00207}
-
-
-def\u0020test_a_forecast_needs_six_weeks(spark):
-\u0020\u0020\u0020\u0020assert\u0020forecasts(spark,\u0020[5]\u0020*\u002041).empty
-\u0020\u0020\u0020\u0020assert\u0020list(forecasts(spark,\u0020[5]\u0020+\u0020[0]\u0020*\u002040\u0020+\u0020[-5]).forecast_revenue)\u0020==\u0020[0]\u0020*\u002014
-
-
-def\u0020test_cancellations_are_predicted_and_the_stored_model_agrees(spark,\u0020sample_dir,\u0020tmp_path):
-\u0020\u0020\u0020\u0020data\u0020=\u0020sample_dir("sf0.01")
-\u0020\u0020\u0020\u0020scored\u0020=\u0020frame(predict_cancellation(spark,\u0020data,\u0020str(tmp_path))).set_index("order_id")
-\u0020\u0020\u0020\u0020test\u0020=\u0020scored[scored.split\u0020==\u0020"test"]
-\u0020\u0020\u0020\u0020cancelled,\u0020probability\u0020=\u0020test.was_cancelled.astype(bool),\u0020test.cancel_probability.to_numpy()
-\u0020\u0020\u0020\u0020assert\u0020len(test)\u0020>\u0020500
-\u0020\u0020\u0020\u0020assert\u0020(probability[cancelled][:,\u0020None]\u0020>\u0020probability[~cancelled]).mean()\u0020>\u00200.65
-\u0020\u0020\u0020\u0020assert\u0020probability.mean()\u0020==\u0020pytest.approx(cancelled.mean(),\u0020abs=0.05)
-
-\u0020\u0020\u0020\u0020model\u0020=\u0020CancellationModel.load(spark,\u0020str(tmp_path))
-\u0020\u0020\u0020\u0020again\u0020=\u0020frame(model.score(once_pending_orders(Book.read(spark,\u0020data)))).set_index("order_id")
-\u0020\u0020\u0020\u0020assert\u0020np.allclose(again.cancel_probability[scored.index],\u0020scored.cancel_probability)
-
-
-def\u0020test_later_versions_of_test_orders_influence_no_probability(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020def\u0020probabilities(name:\u0020str,\u0020train:\u0020list[str],\u0020**last_version)\u0020->\u0020list[float]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020endings\u0020=\u0020[{"status":\u0020status}\u0020for\u0020status\u0020in\u0020train]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020endings\u0020+=\u0020[{"order_date":\u0020"2025-02-01",\u0020**last_version}]\u0020*\u00203
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020orders\u0020=\u0020[order(str(key),\u0020status="pending")\u0020for\u0020key\u0020in\u0020range(len(endings))]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020orders\u0020+=\u0020[order(str(key),\u0020ingested_at="2025-03-01",\u0020**end)\u0020for\u0020key,\u0020end\u0020in\u0020enumerate(endings)]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020scored\u0020=\u0020predict_cancellation(spark,\u0020write_tables(tmp_path\u0020/\u0020name,\u0020raw_orders=orders))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020list(frame(scored.orderBy("order_id")).cancel_probability)
-
-\u0020\u0020\u0020\u0020mixed\u0020=\u0020["cancelled",\u0020"completed",\u0020"completed"]
-\u0020\u0020\u0020\u0020assert\u0020probabilities("kept",\u0020mixed,\u0020status="completed")\u0020==\u0020pytest.approx(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020probabilities("lost",\u0020mixed,\u0020status="cancelled",\u0020customer_id="other")
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020assert\u0020probabilities("one\u0020outcome",\u0020["completed"]\u0020*\u00202,\u0020status="cancelled")\u0020==\u0020[0.5]\u0020*\u00205
-
-
-def\u0020test_estimated_prices_are_near_the_prices_that_were_hidden(spark,\u0020sample_dir,\u0020tmp_path):
-\u0020\u0020\u0020\u0020items\u0020=\u0020frame(Book.read(spark,\u0020sample_dir("sf0.01")).raw_items)
-\u0020\u0020\u0020\u0020truth\u0020=\u0020items.assign(price=pd.to_numeric(items.unit_price,\u0020errors="coerce")).iloc[::10]
-\u0020\u0020\u0020\u0020items.loc[truth.index,\u0020"unit_price"]\u0020=\u0020"hidden"
-\u0020\u0020\u0020\u0020data\u0020=\u0020write_tables(tmp_path,\u0020raw_order_items=items.to_dict("records"))
-\u0020\u0020\u0020\u0020compared\u0020=\u0020frame(estimate_rejected_prices(spark,\u0020data)).merge(truth[truth.price\u0020>\u00200])
-\u0020\u0020\u0020\u0020assert\u0020len(compared)\u0020>\u00202000
-\u0020\u0020\u0020\u0020assert\u0020((compared.estimated_price\u0020/\u0020compared.price\u0020-\u00201).abs()\u0020<=\u00200.2).mean()\u0020>\u00200.85
-
-
-def\u0020test_price_estimates_fall_back_step_by_step(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020near,\u0020far\u0020=\u0020date(2024,\u00201,\u00208),\u0020date(2024,\u00206,\u00201)
-\u0020\u0020\u0020\u0020rejected\u0020=\u0020[item("1",\u0020unit_price="-9",\u0020quantity="2",\u0020run_date=day)\u0020for\u0020day\u0020in\u0020(DAY,\u0020near,\u0020far)]
-\u0020\u0020\u0020\u0020data\u0020=\u0020write_tables(tmp_path,\u0020raw_order_items=[*rejected,\u0020item("1",\u0020product_id="new",\u0020unit_price="0")])
-\u0020\u0020\u0020\u0020assert\u0020{row.estimated_price\u0020for\u0020row\u0020in\u0020estimate_rejected_prices(spark,\u0020data).collect()}\u0020==\u0020{None}
-
-\u0020\u0020\u0020\u0020prices\u0020=\u0020[item("1",\u0020unit_price=price)\u0020for\u0020price\u0020in\u0020("4",\u0020"4",\u0020"4",\u0020"4",\u0020"99999")]
-\u0020\u0020\u0020\u0020prices\u0020+=\u0020[item("1",\u0020unit_price="6",\u0020run_date=date(2024,\u00203,\u00201))]\u0020*\u00209
-\u0020\u0020\u0020\u0020estimates\u0020=\u0020estimate_rejected_prices(spark,\u0020write_tables(tmp_path,\u0020raw_order_items=prices))
-\u0020\u0020\u0020\u0020assert\u0020sorted(estimates.collect())\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("P1",\u0020DAY,\u00201,\u00202.0,\u00204.0,\u00208.0),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("P1",\u0020near,\u00201,\u00202.0,\u00204.0,\u00208.0),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("P1",\u0020far,\u00201,\u00202.0,\u00206.0,\u002012.0),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("new",\u0020DAY,\u00201,\u00201.0,\u00204.0,\u00204.0),
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020test_segments_are_tight_and_repeatable(spark,\u0020sample_dir,\u0020configure):
-\u0020\u0020\u0020\u0020segmented\u0020=\u0020customer_segments(spark,\u0020sample_dir("sf0.01"))
-\u0020\u0020\u0020\u0020customers\u0020=\u0020frame(segmented)
-\u0020\u0020\u0020\u0020points\u0020=\u0020np.column_stack(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[customers.recency_days,\u0020np.log(customers.order_count),\u0020np.log1p(customers.revenue.clip(0))]
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020points\u0020=\u0020(points\u0020-\u0020points.mean(axis=0))\u0020/\u0020points.std(axis=0)
-\u0020\u0020\u0020\u0020means\u0020=\u0020np.array([points[customers.segment\u0020==\u0020segment].mean(axis=0)\u0020for\u0020segment\u0020in\u0020range(5)])
-\u0020\u0020\u0020\u0020distances\u0020=\u0020((points[:,\u0020None]\u0020-\u0020means)\u0020**\u00202).sum(axis=2)
-\u0020\u0020\u0020\u0020assert\u0020((points\u0020-\u0020means[customers.segment])\u0020**\u00202).sum()\u0020<=\u00200.3\u0020*\u0020(points**2).sum()
-\u0020\u0020\u0020\u0020assert\u0020(distances.argmin(axis=1)\u0020==\u0020customers.segment).mean()\u0020>=\u00200.98
-
-\u0020\u0020\u0020\u0020configure("spark.sql.shuffle.partitions",\u00203)
-\u0020\u0020\u0020\u0020assert\u0020bag(segment_customers(segmented.drop("segment").repartition(5)))\u0020==\u0020bag(segmented)
-
-
-def\u0020test_equal_customers_share_a_segment(spark):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(f"C{number}",\u00203,\u00201,\u0020-0.1\u0020*\u0020number)\u0020for\u0020number\u0020in\u0020range(4)]
-\u0020\u0020\u0020\u0020customers\u0020=\u0020spark.createDataFrame(rows,\u0020["customer_id",\u0020"recency_days",\u0020"order_count",\u0020"revenue"])
-\u0020\u0020\u0020\u0020assert\u0020{row.segment\u0020for\u0020row\u0020in\u0020segment_customers(customers).collect()}\u0020==\u0020{0}
-
-
-def\u0020test_recommendations_beat_the_best_sellers(spark,\u0020sample_dir):
-\u0020\u0020\u0020\u0020data\u0020=\u0020sample_dir("sf0.01")
-\u0020\u0020\u0020\u0020lines\u0020=\u0020run_sql("revenue_lines",\u0020data).to_pandas().dropna(subset="product_id")
-\u0020\u0020\u0020\u0020lines\u0020=\u0020lines[lines.quantity\u0020>\u00200]
-\u0020\u0020\u0020\u0020is_known\u0020=\u0020lines.order_date\u0020<\u0020HELD_OUT_FROM
-\u0020\u0020\u0020\u0020owned,\u0020bought_later\u0020=\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020part.groupby("customer_id").product_id.agg(set)\u0020for\u0020part\u0020in\u0020(lines[is_known],\u0020lines[~is_known])
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020best_sellers\u0020=\u0020list(owned.explode().value_counts().index)
-\u0020\u0020\u0020\u0020baseline\u0020=\u0020owned.map(lambda\u0020own:\u0020[product\u0020for\u0020product\u0020in\u0020best_sellers\u0020if\u0020product\u0020not\u0020in\u0020own][:5])
-
-\u0020\u0020\u0020\u0020rows\u0020=\u0020frame(recommend_products(spark,\u0020data)).sort_values("product_rank").groupby("customer_id")
-\u0020\u0020\u0020\u0020offered\u0020=\u0020rows.product_id.agg(list)
-\u0020\u0020\u0020\u0020assert\u0020list(offered.index)\u0020==\u0020list(owned.index)
-\u0020\u0020\u0020\u0020assert\u0020all(len(set(products)\u0020-\u0020owned[customer])\u0020==\u00205\u0020for\u0020customer,\u0020products\u0020in\u0020offered.items())
-\u0020\u0020\u0020\u0020assert\u0020rows.score.is_monotonic_decreasing.all()
-
-\u0020\u0020\u0020\u0020def\u0020hits(offers:\u0020pd.Series)\u0020->\u0020int:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020sum(not\u0020set(offers.get(name,\u0020[])).isdisjoint(new)\u0020for\u0020name,\u0020new\u0020in\u0020bought_later.items())
-
-\u0020\u0020\u0020\u0020assert\u0020hits(offered)\u0020>=\u00201.5\u0020*\u0020hits(baseline)
-
-
-def\u0020test_a_customer_who_owns_nearly_everything_gets_the_rest(spark,\u0020as_at_scale):
-\u0020\u0020\u0020\u0020products\u0020=\u0020[f"P{number:02}"\u0020for\u0020number\u0020in\u0020range(40)]
-\u0020\u0020\u0020\u0020owners\u0020=\u0020{"all":\u0020products,\u0020"most":\u0020products[:38],\u0020"one":\u0020products[-1:]}
-\u0020\u0020\u0020\u0020purchases\u0020=\u0020[(customer,\u0020product)\u0020for\u0020customer,\u0020own\u0020in\u0020owners.items()\u0020for\u0020product\u0020in\u0020own]
-\u0020\u0020\u0020\u0020offers\u0020=\u0020recommend(spark.createDataFrame(purchases,\u0020["customer_id",\u0020"product_id"]))
-\u0020\u0020\u0020\u0020assert\u0020sorted(row[:3]\u0020for\u0020row\u0020in\u0020offers.collect())\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("most",\u00201,\u0020"P39"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("most",\u00202,\u0020"P38"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(("one",\u0020rank\u0020+\u00201,\u0020products[rank])\u0020for\u0020rank\u0020in\u0020range(5)),
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020test_batches_without_a_file_score_as_anomalies(spark,\u0020sample_dir):
-\u0020\u0020\u0020\u0020data\u0020=\u0020sample_dir("sf0.01")
-\u0020\u0020\u0020\u0020batches\u0020=\u0020frame(batch_anomaly_scores(spark,\u0020data)).merge(run_sql("quality_report",\u0020data).to_pandas())
-\u0020\u0020\u0020\u0020lacking\u0020=\u0020(batches.input_orders\u0020==\u00200)\u0020|\u0020(batches.input_items\u0020==\u00200)
-\u0020\u0020\u0020\u0020assert\u0020lacking.any()\u0020and\u0020batches.is_anomalous[lacking].all()
-\u0020\u0020\u0020\u0020assert\u0020batches.is_anomalous.mean()\u0020<\u00200.1
-
-
-def\u0020test_an_unusual_combination_of_usual_figures_scores_highest(spark,\u0020sample_dir):
-\u0020\u0020\u0020\u0020template\u0020=\u0020run_sql("quality_report",\u0020sample_dir("sf0.001")).to_pylist()[0]
-\u0020\u0020\u0020\u0020volumes\u0020=\u0020("input_orders",\u0020"input_items",\u0020"total_orders_count",\u0020"total_revenue")
-\u0020\u0020\u0020\u0020sizes\u0020=\u0020np.exp(np.random.default_rng(0).normal(10,\u00200.3,\u0020140)).round()
-\u0020\u0020\u0020\u0020batches\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020template\u0020|\u0020dict.fromkeys(volumes,\u0020float(size))\u0020|\u0020{"run_date":\u0020DAY\u0020+\u0020timedelta(gap)}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020gap,\u0020size\u0020in\u0020enumerate(sizes)
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020batches[0]\u0020|=\u0020dict(zip(volumes,\u0020np.quantile(sizes,\u0020[0.1,\u00200.9,\u00200.1,\u00200.9]).tolist()))
-\u0020\u0020\u0020\u0020top\u0020=\u0020score_batches(spark.createDataFrame(batches)).orderBy(F.desc("anomaly_score")).first()
-\u0020\u0020\u0020\u0020assert\u0020top.run_date\u0020==\u0020DAY\u0020and\u0020top.is_anomalous\u0020and\u0020abs(top.leading_deviation)\u0020<\u00203
+from daybook.plans.learning.forecast import backtest_forecast, forecast_daily_revenue
+from daybook.plans.learning.prices import estimate_rejected_prices
+from daybook.plans.learning.recommendations import HELD_OUT_FROM, recommend, recommend_products
+from daybook.plans.learning.segments import customer_segments, segment_customers
+from tests.comparing import bag, run_sql
+from tests.shop import DAY, item, order, write_tables
+
+
+def frame(rows) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def forecasts(spark, revenues) -> pd.DataFrame:
+    days = [(DAY + timedelta(gap), Decimal(revenue)) for gap, revenue in enumerate(revenues) if revenue]
+    series = spark.createDataFrame(days, "order_date date, total_revenue decimal(29,2)")
+    return frame(backtest_forecast(series).orderBy("order_date"))
+
+
+def test_the_forecast_beats_the_trailing_mean(spark, sample_dir):
+    days = frame(forecast_daily_revenue(spark, sample_dir("sf0.1")))
+    errors = days[["forecast_revenue", "baseline_revenue"]].sub(days.actual_revenue, axis=0).abs()
+    assert len(days) == 14
+    assert errors.forecast_revenue.mean() <= 0.6 * errors.baseline_revenue.mean()
+
+
+def test_the_forecast_ignores_outliers_and_the_held_out_days(spark):
+    week = [100, 110, 120, 130, 0, 50, 20]
+    known = week * 8
+    known[9] = 10**9
+    days = forecasts(spark, known + [7777] * 14)
+    assert list(days.forecast_revenue) == pytest.approx(week * 2)
+    assert set(days.actual_revenue) == {7777} and set(days.baseline_revenue) == {sum(week) / 7}
+
+
+def test_a_forecast_needs_six_weeks(spark):
+    assert forecasts(spark, [5] * 41).empty
+    assert list(forecasts(spark, [5] + [0] * 40 + [-5]).forecast_revenue) == [0] * 14
+
+
+def test_cancellations_are_predicted_and_the_stored_model_agrees(spark, sample_dir, tmp_path):
+    data = sample_dir("sf0.01")
+    scored = frame(predict_cancellation(spark, data, str(tmp_path))).set_index("order_id")
+    test = scored[scored.split == "test"]
+    cancelled, probability = test.was_cancelled.astype(bool), test.cancel_probability.to_numpy()
+    assert len(test) > 500
+    assert (probability[cancelled][:, None] > probability[~cancelled]).mean() > 0.65
+    assert probability.mean() == pytest.approx(cancelled.mean(), abs=0.05)
+
+    model = CancellationModel.load(spark, str(tmp_path))
+    again = frame(model.score(once_pending_orders(Book.read(spark, data)))).set_index("order_id")
+    assert np.allclose(again.cancel_probability[scored.index], scored.cancel_probability)
+
+
+def test_later_versions_of_test_orders_influence_no_probability(spark, tmp_path):
+    def probabilities(name: str, train: list[str], **last_version) -> list[float]:
+        endings = [{"status": status} for status in train]
+        endings += [{"order_date": "2025-02-01", **last_version}] * 3
+        orders = [order(str(key), status="pending") for key in range(len(endings))]
+        orders += [order(str(key), ingested_at="2025-03-01", **end) for key, end in enumerate(endings)]
+        scored = predict_cancellation(spark, write_tables(tmp_path / name, raw_orders=orders))
+        return list(frame(scored.orderBy("order_id")).cancel_probability)
+
+    mixed = ["cancelled", "completed", "completed"]
+    assert probabilities("kept", mixed, status="completed") == pytest.approx(
+        probabilities("lost", mixed, status="cancelled", customer_id="other")
+    )
+    assert probabilities("one outcome", ["completed"] * 2, status="cancelled") == [0.5] * 5
+
+
+def test_estimated_prices_are_near_the_prices_that_were_hidden(spark, sample_dir, tmp_path):
+    items = frame(Book.read(spark, sample_dir("sf0.01")).raw_items)
+    truth = items.assign(price=pd.to_numeric(items.unit_price, errors="coerce")).iloc[::10]
+    items.loc[truth.index, "unit_price"] = "hidden"
+    data = write_tables(tmp_path, raw_order_items=items.to_dict("records"))
+    compared = frame(estimate_rejected_prices(spark, data)).merge(truth[truth.price > 0])
+    assert len(compared) > 2000
+    assert ((compared.estimated_price / compared.price - 1).abs() <= 0.2).mean() > 0.85
+
+
+def test_price_estimates_fall_back_step_by_step(spark, tmp_path):
+    near, far = date(2024, 1, 8), date(2024, 6, 1)
+    rejected = [item("1", unit_price="-9", quantity="2", run_date=day) for day in (DAY, near, far)]
+    data = write_tables(tmp_path, raw_order_items=[*rejected, item("1", product_id="new", unit_price="0")])
+    assert {row.estimated_price for row in estimate_rejected_prices(spark, data).collect()} == {None}
+
+    prices = [item("1", unit_price=price) for price in ("4", "4", "4", "4", "99999")]
+    prices += [item("1", unit_price="6", run_date=date(2024, 3, 1))] * 9
+    estimates = estimate_rejected_prices(spark, write_tables(tmp_path, raw_order_items=prices))
+    assert sorted(estimates.collect()) == [
+        ("P1", DAY, 1, 2.0, 4.0, 8.0),
+        ("P1", near, 1, 2.0, 4.0, 8.0),
+        ("P1", far, 1, 2.0, 6.0, 12.0),
+        ("new", DAY, 1, 1.0, 4.0, 4.0),
+    ]
+
+
+def test_segments_are_tight_and_repeatable(spark, sample_dir, configure):
+    segmented = customer_segments(spark, sample_dir("sf0.01"))
+    customers = frame(segmented)
+    points = np.column_stack(
+        [customers.recency_days, np.log(customers.order_count), np.log1p(customers.revenue.clip(0))]
+    )
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    means = np.array([points[customers.segment == segment].mean(axis=0) for segment in range(5)])
+    distances = ((points[:, None] - means) ** 2).sum(axis=2)
+    assert ((points - means[customers.segment]) ** 2).sum() <= 0.3 * (points**2).sum()
+    assert (distances.argmin(axis=1) == customers.segment).mean() >= 0.98
+
+    configure("spark.sql.shuffle.partitions", 3)
+    assert bag(segment_customers(segmented.drop("segment").repartition(5))) == bag(segmented)
+
+
+def test_equal_customers_share_a_segment(spark):
+    rows = [(f"C{number}", 3, 1, -0.1 * number) for number in range(4)]
+    customers = spark.createDataFrame(rows, ["customer_id", "recency_days", "order_count", "revenue"])
+    assert {row.segment for row in segment_customers(customers).collect()} == {0}
+
+
+def test_recommendations_beat_the_best_sellers(spark, sample_dir):
+    data = sample_dir("sf0.01")
+    lines = run_sql("revenue_lines", data).to_pandas().dropna(subset="product_id")
+    lines = lines[lines.quantity > 0]
+    is_known = lines.order_date < HELD_OUT_FROM
+    owned, bought_later = (
+        part.groupby("customer_id").product_id.agg(set) for part in (lines[is_known], lines[~is_known])
+    )
+    best_sellers = list(owned.explode().value_counts().index)
+    baseline = owned.map(lambda own: [product for product in best_sellers if product not in own][:5])
+
+    rows = frame(recommend_products(spark, data)).sort_values("product_rank").groupby("customer_id")
+    offered = rows.product_id.agg(list)
+    assert list(offered.index) == list(owned.index)
+    assert all(len(set(products) - owned[customer]) == 5 for customer, products in offered.items())
+    assert rows.score.is_monotonic_decreasing.all()
+
+    def hits(offers: pd.Series) -> int:
+        return sum(not set(offers.get(name, [])).isdisjoint(new) for name, new in bought_later.items())
+
+    assert hits(offered) >= 1.5 * hits(baseline)
+
+
+def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark, as_at_scale):
+    products = [f"P{number:02}" for number in range(40)]
+    owners = {"all": products, "most": products[:38], "one": products[-1:]}
+    purchases = [(customer, product) for customer, own in owners.items() for product in own]
+    offers = recommend(spark.createDataFrame(purchases, ["customer_id", "product_id"]))
+    assert sorted(row[:3] for row in offers.collect()) == [
+        ("most", 1, "P39"),
+        ("most", 2, "P38"),
+        *(("one", rank + 1, products[rank]) for rank in range(5)),
+    ]
+
+
+def test_batches_without_a_file_score_as_anomalies(spark, sample_dir):
+    data = sample_dir("sf0.01")
+    batches = frame(batch_anomaly_scores(spark, data)).merge(run_sql("quality_report", data).to_pandas())
+    lacking = (batches.input_orders == 0) | (batches.input_items == 0)
+    assert lacking.any() and batches.is_anomalous[lacking].all()
+    assert batches.is_anomalous.mean() < 0.1
+
+
+def test_an_unusual_combination_of_usual_figures_scores_highest(spark, sample_dir):
+    template = run_sql("quality_report", sample_dir("sf0.001")).to_pylist()[0]
+    volumes = ("input_orders", "input_items", "total_orders_count", "total_revenue")
+    sizes = np.exp(np.random.default_rng(0).normal(10, 0.3, 140)).round()
+    batches = [
+        template | dict.fromkeys(volumes, float(size)) | {"run_date": DAY + timedelta(gap)}
+        for gap, size in enumerate(sizes)
+    ]
+    batches[0] |= dict(zip(volumes, np.quantile(sizes, [0.1, 0.9, 0.1, 0.9]).tolist()))
+    top = score_batches(spark.createDataFrame(batches)).orderBy(F.desc("anomaly_score")).first()
+    assert top.run_date == DAY and top.is_anomalous and abs(top.leading_deviation) < 3

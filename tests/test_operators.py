@@ -1,168 +1,168 @@
-"""The\u0020distributed\u0020operators\u0020against\u0020brute\u0020force,\u0020on\u0020made-up\u0020rows\u0020with\u0020hot\u0020keys."""
-
-import\u0020itertools
-import\u0020random
-import\u0020statistics
-from\u0020collections\u0020import\u0020Counter,\u0020defaultdict
-from\u0020decimal\u0020import\u0020Decimal
-
-import\u0020pytest
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
-
-from\u0020daybook.operators\u0020import\u0020bloom
-from\u0020daybook.operators.baskets\u0020import\u0020frequent_pairs,\u0020frequent_sets
-from\u0020daybook.operators.bloom\u0020import\u0020BloomTable
-from\u0020daybook.operators.ordered\u0020import\u0020medians,\u0020walk,\u0020walk_in_slices
-from\u0020daybook.operators.sampling\u0020import\u0020sample_per_group
-from\u0020daybook.operators.skew\u0020import\u0020find_hot_keys,\u0020lookup
-from\u0020daybook.plans.quality.linked_customers\u0020import\u0020link_customers
-from\u0020tests.comparing\u0020import\u0020assert_same_rows,\u0020bag
-
-
-def\u0020largest_partition_share(rows)\u0020->\u0020float:
-\u0020\u0020\u0020\u0020sizes\u0020=\u0020[row["count"]\u0020for\u0020row\u0020in\u0020rows.groupBy(F.spark_partition_id()).count().collect()]
-\u0020\u0020\u0020\u0020return\u0020max(sizes)\u0020/\u0020sum(sizes)
-
-
-@pytest.mark.parametrize("how",\u0020["inner",\u0020"left",\u0020"left_semi",\u0020"left_anti"])
-def\u0020test_a_salted_lookup_equals_a_plain_join(spark,\u0020as_at_scale,\u0020how):
-\u0020\u0020\u0020\u0020keys\u0020=\u0020["hot"]\u0020*\u002050\u0020+\u0020[None]\u0020*\u002030\u0020+\u0020["hot\u0020and\u0020unknown"]\u0020*\u002020\u0020+\u0020list("aabcxy")
-\u0020\u0020\u0020\u0020rows\u0020=\u0020spark.createDataFrame([(key,)\u0020for\u0020key\u0020in\u0020keys],\u0020"key\u0020string")
-\u0020\u0020\u0020\u0020table\u0020=\u0020spark.createDataFrame([("hot",\u00201),\u0020("a",\u00202),\u0020("z",\u00203),\u0020(None,\u00204)],\u0020"key\u0020string,\u0020n\u0020int")
-\u0020\u0020\u0020\u0020assert\u0020len(find_hot_keys(rows,\u0020["key"]).hashes)\u0020==\u00203
-\u0020\u0020\u0020\u0020assert_same_rows(lookup(rows,\u0020table,\u0020["key"],\u0020how),\u0020rows.join(table,\u0020"key",\u0020how))
-
-
-def\u0020test_a_lookup_spreads_identical_rows_of_a_hot_key(spark,\u0020configure):
-\u0020\u0020\u0020\u0020configure("spark.sql.adaptive.coalescePartitions.enabled",\u0020False)
-\u0020\u0020\u0020\u0020configure("spark.sql.shuffle.partitions",\u002032)
-\u0020\u0020\u0020\u0020key\u0020=\u0020F.when(F.col("id")\u0020%\u00202\u0020==\u00200,\u0020-1).otherwise(F.col("id")).alias("id")
-\u0020\u0020\u0020\u0020rows\u0020=\u0020spark.range(100_000,\u0020numPartitions=32).select(key)
-\u0020\u0020\u0020\u0020table\u0020=\u0020spark.range(-1,\u0020100_000).hint("merge")
-\u0020\u0020\u0020\u0020assert\u0020largest_partition_share(rows.join(table,\u0020"id"))\u0020>\u00200.5
-\u0020\u0020\u0020\u0020assert\u0020largest_partition_share(lookup(rows,\u0020table,\u0020["id"]))\u0020<\u00200.1
-
-
-@pytest.mark.parametrize("keys",\u0020[["key"],\u0020[]])
-def\u0020test_walking_in_slices_equals_one_window(spark,\u0020configure,\u0020keys):
-\u0020\u0020\u0020\u0020configure("spark.sql.adaptive.coalescePartitions.enabled",\u0020False)
-\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(0)
-\u0020\u0020\u0020\u0020rows\u0020=\u0020spark.createDataFrame(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rng.choice(["hot"]\u0020*\u00206\u0020+\u0020[None,\u0020None,\u0020f"k{place\u0020%\u002020}"]),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020place,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Decimal(rng.randrange(-99,\u002099)).scaleb(-12),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rng.choice([None,\u0020"x",\u0020"y"]),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020place\u0020in\u0020range(300)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"key\u0020string,\u0020place\u0020int,\u0020amount\u0020decimal(38,12),\u0020label\u0020string",
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020arguments\u0020=\u0020(rows,\u0020keys,\u0020[F.desc("place")],\u0020["amount",\u0020"place"],\u0020["label"])
-\u0020\u0020\u0020\u0020assert_same_rows(walk_in_slices(*arguments),\u0020walk(*arguments))
-
-
-def\u0020test_medians(spark,\u0020as_at_scale):
-\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(0)
-\u0020\u0020\u0020\u0020groups\u0020=\u0020{f"k{size}":\u0020rng.choices(range(8),\u0020k=size)\u0020for\u0020size\u0020in\u0020range(1,\u002012)}
-\u0020\u0020\u0020\u0020groups\u0020|=\u0020{"hot":\u0020list(range(400)),\u0020"halves":\u0020[1]\u0020*\u00205\u0020+\u0020[4]\u0020*\u00205}
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(key,\u0020value)\u0020for\u0020key,\u0020values\u0020in\u0020groups.items()\u0020for\u0020value\u0020in\u0020values]
-\u0020\u0020\u0020\u0020found\u0020=\u0020medians(spark.createDataFrame(rows,\u0020"key\u0020string,\u0020value\u0020int"),\u0020["key"],\u0020"value")
-\u0020\u0020\u0020\u0020assert\u0020set(found.collect())\u0020==\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(key,\u0020statistics.median(values),\u0020len(values))\u0020for\u0020key,\u0020values\u0020in\u0020groups.items()
-\u0020\u0020\u0020\u0020}
-
-
-def\u0020test_chains_and_hubs_of_customers_are_grouped(spark,\u0020as_at_scale,\u0020configure):
-\u0020\u0020\u0020\u0020configure("spark.sql.execution.arrow.maxRecordsPerBatch",\u00205)
-\u0020\u0020\u0020\u0020ids\u0020=\u0020[f"{letter}{number}"\u0020for\u0020letter\u0020in\u0020"Ccｃ𝐂"\u0020for\u0020number\u0020in\u0020range(40)]
-\u0020\u0020\u0020\u0020random.Random(0).shuffle(ids)
-\u0020\u0020\u0020\u0020chain,\u0020hub,\u0020shared,\u0020alone\u0020=\u0020ids[:70],\u0020ids[70:110],\u0020ids[110:150],\u0020ids[150:]
-\u0020\u0020\u0020\u0020orders\u0020=\u0020[*itertools.pairwise(chain),\u0020*([hub[0],\u0020other]\u0020for\u0020other\u0020in\u0020hub),\u0020shared]
-\u0020\u0020\u0020\u0020orders\u0020+=\u0020[[customer,\u0020customer,\u0020None]\u0020for\u0020customer\u0020in\u0020alone]
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(str(number),\u0020customer)\u0020for\u0020number,\u0020named\u0020in\u0020enumerate(orders)\u0020for\u0020customer\u0020in\u0020named]
-\u0020\u0020\u0020\u0020rows\u0020+=\u0020[(None,\u0020chain[0]),\u0020(None,\u0020hub[0])]
-
-\u0020\u0020\u0020\u0020found\u0020=\u0020link_customers(spark.createDataFrame(rows,\u0020"order_id\u0020string,\u0020customer_id\u0020string"))
-\u0020\u0020\u0020\u0020groups\u0020=\u0020[chain,\u0020hub,\u0020shared,\u0020*([customer]\u0020for\u0020customer\u0020in\u0020alone)]
-\u0020\u0020\u0020\u0020assert\u0020bag(found)\u0020==\u0020{(member,\u0020min(group),\u0020len(group)):\u00201\u0020for\u0020group\u0020in\u0020groups\u0020for\u0020member\u0020in\u0020group}
-
-
-def\u0020skewed_baskets()\u0020->\u0020list[set[int]]:
-\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(0)
-\u0020\u0020\u0020\u0020sizes\u0020=\u0020[1,\u00202,\u00203,\u00204]\u0020*\u002030\u0020+\u0020[8,\u00209,\u002012,\u002012,\u002015,\u002020]
-\u0020\u0020\u0020\u0020popularity\u0020=\u0020[1\u0020/\u0020rank\u0020for\u0020rank\u0020in\u0020range(1,\u002031)]
-\u0020\u0020\u0020\u0020return\u0020[set(range(30)),\u0020*(set(rng.choices(range(30),\u0020popularity,\u0020k=size))\u0020for\u0020size\u0020in\u0020sizes)]
-
-
-def\u0020members_of(spark,\u0020baskets):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(number,\u0020member)\u0020for\u0020number,\u0020basket\u0020in\u0020enumerate(baskets)\u0020for\u0020member\u0020in\u0020basket]
-\u0020\u0020\u0020\u0020return\u0020spark.createDataFrame(rows,\u0020"basket\u0020int,\u0020item\u0020int").coalesce(3)
-
-
-def\u0020subset_counts(baskets,\u0020size:\u0020int)\u0020->\u0020Counter:
-\u0020\u0020\u0020\u0020return\u0020Counter(part\u0020for\u0020basket\u0020in\u0020baskets\u0020for\u0020part\u0020in\u0020itertools.combinations(sorted(basket),\u0020size))
-
-
-@pytest.mark.parametrize(("min_baskets",\u0020"wide"),\u0020[(1,\u00204),\u0020(3,\u00204),\u0020(4,\u00201)])
-def\u0020test_frequent_pairs(spark,\u0020as_at_scale,\u0020min_baskets,\u0020wide):
-\u0020\u0020\u0020\u0020baskets\u0020=\u0020skewed_baskets()
-\u0020\u0020\u0020\u0020singles\u0020=\u0020subset_counts(baskets,\u00201)
-\u0020\u0020\u0020\u0020assert\u0020bag(frequent_pairs(members_of(spark,\u0020baskets),\u0020min_baskets,\u0020wide))\u0020==\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(a,\u0020b,\u0020singles[a,],\u0020singles[b,],\u0020count):\u00201
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020(a,\u0020b),\u0020count\u0020in\u0020subset_counts(baskets,\u00202).items()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020count\u0020>=\u0020min_baskets
-\u0020\u0020\u0020\u0020}
-
-
-def\u0020test_huge_baskets_are_counted_without_being_paired(spark):
-\u0020\u0020\u0020\u0020"""Pairing\u0020either\u0020of\u0020the\u0020two\u0020huge\u0020baskets\u0020would\u0020take\u0020five\u0020billion\u0020rows."""
-\u0020\u0020\u0020\u0020item,\u0020count\u0020=\u0020F.col("id").alias("item"),\u0020100_000
-\u0020\u0020\u0020\u0020basket\u0020=\u0020F.explode(F.array(F.lit(-1),\u0020F.lit(-2),\u0020F.floor(F.col("id")\u0020/\u00202))).alias("basket")
-\u0020\u0020\u0020\u0020pairs\u0020=\u0020frequent_pairs(spark.range(count).select(basket,\u0020item),\u00203)
-\u0020\u0020\u0020\u0020assert\u0020pairs.groupBy(F.col("item_b")\u0020-\u0020F.col("item_a"),\u0020"baskets").count().collect()\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(1,\u00203,\u0020count\u0020//\u00202)
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020test_frequent_sets(spark,\u0020as_at_scale):
-\u0020\u0020\u0020\u0020baskets\u0020=\u0020skewed_baskets()
-\u0020\u0020\u0020\u0020expected\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(items,\u0020count):\u00201
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020size\u0020in\u0020(2,\u00203,\u00204)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020items,\u0020count\u0020in\u0020subset_counts(baskets,\u0020size).items()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020count\u0020>=\u00203
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020assert\u0020{len(items)\u0020for\u0020items,\u0020_\u0020in\u0020expected}\u0020==\u0020{2,\u00203,\u00204}
-\u0020\u0020\u0020\u0020assert\u0020bag(frequent_sets(members_of(spark,\u0020baskets),\u00203,\u00204))\u0020==\u0020expected
-
-
-@pytest.mark.parametrize("broadcast_blocks",\u0020[0,\u002010**6])
-def\u0020test_a_bloom_filter_errs_rarely_and_on_one_side(spark,\u0020tmp_path,\u0020monkeypatch,\u0020broadcast_blocks):
-\u0020\u0020\u0020\u0020monkeypatch.setattr(bloom,\u0020"MAX_BROADCAST_BLOCKS",\u0020broadcast_blocks)
-\u0020\u0020\u0020\u0020keys\u0020=\u0020spark.range(60_000).withColumn("key",\u0020F.format_string("K%d",\u0020"id"))
-\u0020\u0020\u0020\u0020BloomTable.build(keys.where("id\u0020<\u002020000"),\u0020"key",\u002020_000).save(str(tmp_path))
-\u0020\u0020\u0020\u0020unknown\u0020=\u0020BloomTable.load(spark,\u0020str(tmp_path)).unknown(keys,\u0020"key")
-\u0020\u0020\u0020\u0020lowest,\u0020count\u0020=\u0020unknown.agg(F.min("id"),\u0020F.count("*")).first()
-\u0020\u0020\u0020\u0020assert\u0020lowest\u0020>=\u002020_000\u0020and\u0020count\u0020>=\u002040_000\u0020*\u00200.999
-
-
-def\u0020test_every_row_has_the_same_chance_to_be_drawn(spark):
-\u0020\u0020\u0020\u0020"""Each\u0020of\u00201,000\u0020groups\u0020holds\u0020six\u0020copies\u0020of\u0020row\u00200\u0020and\u0020one\u0020each\u0020of\u0020rows\u00201\u0020to\u00204."""
-\u0020\u0020\u0020\u0020rows\u0020=\u0020spark.range(10_000).select(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.floor(F.col("id")\u0020/\u002010).alias("group"),\u0020F.greatest(F.col("id")\u0020%\u002010\u0020-\u00205,\u0020F.lit(0)).alias("row")
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020drawn\u0020=\u0020Counter(row.row\u0020for\u0020row\u0020in\u0020sample_per_group(rows,\u0020["group"],\u00203,\u0020seed=1).collect())
-\u0020\u0020\u0020\u0020assert\u0020drawn\u0020==\u0020pytest.approx({0:\u00201800,\u00201:\u0020300,\u00202:\u0020300,\u00203:\u0020300,\u00204:\u0020300},\u0020abs=60)
-
-
-def\u0020test_a_sample_depends_on_the_seed_and_not_on_storage(spark):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020spark.range(500).select((F.col("id")\u0020<\u00202).alias("group"),\u0020(F.col("id")\u0020%\u002099).alias("row"))
-\u0020\u0020\u0020\u0020sample\u0020=\u0020bag(sample_per_group(rows,\u0020["group"],\u00205,\u0020seed=1))
-\u0020\u0020\u0020\u0020assert\u0020sorted((group,\u0020number,\u0020population)\u0020for\u0020group,\u0020_,\u0020number,\u0020population\u0020in\u0020sample)\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*((False,\u0020number,\u0020498)\u0020for\u0020number\u0020in\u0020range(1,\u00206)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*((True,\u0020number,\u00202)\u0020for\u0020number\u0020in\u0020range(1,\u00203)),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020assert\u0020bag(sample_per_group(rows.repartition(7),\u0020["group"],\u00205,\u0020seed=1))\u0020==\u0020sample
-\u0020\u0020\u0020\u0020assert\u0020bag(sample_per_group(rows,\u0020["group"],\u00205,\u0020seed=2))\u0020!=\u0020sample
+"""The distributed operators against brute force, on made-up rows with hot keys."""
+
+import itertools
+import random
+import statistics
+from collections import Counter, defaultdict
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from daybook.operators import bloom
+from daybook.operators.baskets import frequent_pairs, frequent_sets
+from daybook.operators.bloom import BloomTable
+from daybook.operators.ordered import medians, walk, walk_in_slices
+from daybook.operators.sampling import sample_per_group
+from daybook.operators.skew import find_hot_keys, lookup
+from daybook.plans.quality.linked_customers import link_customers
+from tests.comparing import assert_same_rows, bag
+
+
+def largest_partition_share(rows) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, as_at_scale, how):
+    keys = ["hot"] * 50 + [None] * 30 + ["hot and unknown"] * 20 + list("aabcxy")
+    rows = spark.createDataFrame([(key,) for key in keys], "key string")
+    table = spark.createDataFrame([("hot", 1), ("a", 2), ("z", 3), (None, 4)], "key string, n int")
+    assert len(find_hot_keys(rows, ["key"]).hashes) == 3
+    assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
+
+
+def test_a_lookup_spreads_identical_rows_of_a_hot_key(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("id")
+    rows = spark.range(100_000, numPartitions=32).select(key)
+    table = spark.range(-1, 100_000).hint("merge")
+    assert largest_partition_share(rows.join(table, "id")) > 0.5
+    assert largest_partition_share(lookup(rows, table, ["id"])) < 0.1
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_walking_in_slices_equals_one_window(spark, configure, keys):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rng = random.Random(0)
+    rows = spark.createDataFrame(
+        [
+            (
+                rng.choice(["hot"] * 6 + [None, None, f"k{place % 20}"]),
+                place,
+                Decimal(rng.randrange(-99, 99)).scaleb(-12),
+                rng.choice([None, "x", "y"]),
+            )
+            for place in range(300)
+        ],
+        "key string, place int, amount decimal(38,12), label string",
+    )
+    arguments = (rows, keys, [F.desc("place")], ["amount", "place"], ["label"])
+    assert_same_rows(walk_in_slices(*arguments), walk(*arguments))
+
+
+def test_medians(spark, as_at_scale):
+    rng = random.Random(0)
+    groups = {f"k{size}": rng.choices(range(8), k=size) for size in range(1, 12)}
+    groups |= {"hot": list(range(400)), "halves": [1] * 5 + [4] * 5}
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    found = medians(spark.createDataFrame(rows, "key string, value int"), ["key"], "value")
+    assert set(found.collect()) == {
+        (key, statistics.median(values), len(values)) for key, values in groups.items()
+    }
+
+
+def test_chains_and_hubs_of_customers_are_grouped(spark, as_at_scale, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    ids = [f"{letter}{number}" for letter in "Ccｃ𝐂" for number in range(40)]
+    random.Random(0).shuffle(ids)
+    chain, hub, shared, alone = ids[:70], ids[70:110], ids[110:150], ids[150:]
+    orders = [*itertools.pairwise(chain), *([hub[0], other] for other in hub), shared]
+    orders += [[customer, customer, None] for customer in alone]
+    rows = [(str(number), customer) for number, named in enumerate(orders) for customer in named]
+    rows += [(None, chain[0]), (None, hub[0])]
+
+    found = link_customers(spark.createDataFrame(rows, "order_id string, customer_id string"))
+    groups = [chain, hub, shared, *([customer] for customer in alone)]
+    assert bag(found) == {(member, min(group), len(group)): 1 for group in groups for member in group}
+
+
+def skewed_baskets() -> list[set[int]]:
+    rng = random.Random(0)
+    sizes = [1, 2, 3, 4] * 30 + [8, 9, 12, 12, 15, 20]
+    popularity = [1 / rank for rank in range(1, 31)]
+    return [set(range(30)), *(set(rng.choices(range(30), popularity, k=size)) for size in sizes)]
+
+
+def members_of(spark, baskets):
+    rows = [(number, member) for number, basket in enumerate(baskets) for member in basket]
+    return spark.createDataFrame(rows, "basket int, item int").coalesce(3)
+
+
+def subset_counts(baskets, size: int) -> Counter:
+    return Counter(part for basket in baskets for part in itertools.combinations(sorted(basket), size))
+
+
+@pytest.mark.parametrize(("min_baskets", "wide"), [(1, 4), (3, 4), (4, 1)])
+def test_frequent_pairs(spark, as_at_scale, min_baskets, wide):
+    baskets = skewed_baskets()
+    singles = subset_counts(baskets, 1)
+    assert bag(frequent_pairs(members_of(spark, baskets), min_baskets, wide)) == {
+        (a, b, singles[a,], singles[b,], count): 1
+        for (a, b), count in subset_counts(baskets, 2).items()
+        if count >= min_baskets
+    }
+
+
+def test_huge_baskets_are_counted_without_being_paired(spark):
+    """Pairing either of the two huge baskets would take five billion rows."""
+    item, count = F.col("id").alias("item"), 100_000
+    basket = F.explode(F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2))).alias("basket")
+    pairs = frequent_pairs(spark.range(count).select(basket, item), 3)
+    assert pairs.groupBy(F.col("item_b") - F.col("item_a"), "baskets").count().collect() == [
+        (1, 3, count // 2)
+    ]
+
+
+def test_frequent_sets(spark, as_at_scale):
+    baskets = skewed_baskets()
+    expected = {
+        (items, count): 1
+        for size in (2, 3, 4)
+        for items, count in subset_counts(baskets, size).items()
+        if count >= 3
+    }
+    assert {len(items) for items, _ in expected} == {2, 3, 4}
+    assert bag(frequent_sets(members_of(spark, baskets), 3, 4)) == expected
+
+
+@pytest.mark.parametrize("broadcast_blocks", [0, 10**6])
+def test_a_bloom_filter_errs_rarely_and_on_one_side(spark, tmp_path, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+    keys = spark.range(60_000).withColumn("key", F.format_string("K%d", "id"))
+    BloomTable.build(keys.where("id < 20000"), "key", 20_000).save(str(tmp_path))
+    unknown = BloomTable.load(spark, str(tmp_path)).unknown(keys, "key")
+    lowest, count = unknown.agg(F.min("id"), F.count("*")).first()
+    assert lowest >= 20_000 and count >= 40_000 * 0.999
+
+
+def test_every_row_has_the_same_chance_to_be_drawn(spark):
+    """Each of 1,000 groups holds six copies of row 0 and one each of rows 1 to 4."""
+    rows = spark.range(10_000).select(
+        F.floor(F.col("id") / 10).alias("group"), F.greatest(F.col("id") % 10 - 5, F.lit(0)).alias("row")
+    )
+    drawn = Counter(row.row for row in sample_per_group(rows, ["group"], 3, seed=1).collect())
+    assert drawn == pytest.approx({0: 1800, 1: 300, 2: 300, 3: 300, 4: 300}, abs=60)
+
+
+def test_a_sample_depends_on_the_seed_and_not_on_storage(spark):
+    rows = spark.range(500).select((F.col("id") < 2).alias("group"), (F.col("id") % 99).alias("row"))
+    sample = bag(sample_per_group(rows, ["group"], 5, seed=1))
+    assert sorted((group, number, population) for group, _, number, population in sample) == [
+        *((False, number, 498) for number in range(1, 6)),
+        *((True, number, 2) for number in range(1, 3)),
+    ]
+    assert bag(sample_per_group(rows.repartition(7), ["group"], 5, seed=1)) == sample
+    assert bag(sample_per_group(rows, ["group"], 5, seed=2)) != sample

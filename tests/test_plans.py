@@ -1,53 +1,53 @@
-"""The\u0020physical\u0020plans\u0020keep\u0020the\u0020properties\u0020that\u0020the\u0020jobs\u0020rely\u0020on\u0020at\u0020scale."""
+"""The physical plans keep the properties that the jobs rely on at scale."""
 
-import\u0020re
-from\u0020types\u0020import\u0020SimpleNamespace
+import re
+from types import SimpleNamespace
 
-import\u0020pytest
+import pytest
 
-from\u0020daybook.session\u0020import\u0020scratch_folder,\u0020shared_folder
-from\u0020tests.jobs\u0020import\u0020JOBS
+from daybook.session import scratch_folder, shared_folder
+from tests.jobs import JOBS
 
 
 @pytest.fixture
-def\u0020explain(spark,\u0020messy_dir,\u0020configure,\u0020capsys):
-\u0020\u0020\u0020\u0020configure("spark.sql.adaptive.enabled",\u0020False)
+def explain(spark, messy_dir, configure, capsys):
+    configure("spark.sql.adaptive.enabled", False)
 
-\u0020\u0020\u0020\u0020def\u0020plan_of(name:\u0020str,\u0020mode:\u0020str\u0020=\u0020"simple")\u0020->\u0020str:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020JOBS[name](spark,\u0020messy_dir).explain(mode)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020capsys.readouterr().out
+    def plan_of(name: str, mode: str = "simple") -> str:
+        JOBS[name](spark, messy_dir).explain(mode)
+        return capsys.readouterr().out
 
-\u0020\u0020\u0020\u0020return\u0020plan_of
+    return plan_of
 
 
-def\u0020test_daily_revenue_reads_few_columns_and_shuffles_each_table_once(explain):
-\u0020\u0020\u0020\u0020plan\u0020=\u0020explain("daily_revenue",\u0020"formatted")
-\u0020\u0020\u0020\u0020scanned\u0020=\u0020[set(re.findall(r"(\w+):",\u0020columns))\u0020for\u0020columns\u0020in\u0020re.findall(r"struct<(.*)>",\u0020plan)]
-\u0020\u0020\u0020\u0020assert\u0020{"order_id",\u0020"quantity",\u0020"unit_price"}\u0020in\u0020scanned
-\u0020\u0020\u0020\u0020assert\u0020len(scanned)\u0020==\u00202\u0020and\u0020not\u0020any("note"\u0020in\u0020columns\u0020for\u0020columns\u0020in\u0020scanned)
-\u0020\u0020\u0020\u0020assert\u0020plan.count("hashpartitioning(order_id")\u0020==\u00202
-\u0020\u0020\u0020\u0020assert\u0020"partial_min"\u0020in\u0020plan\u0020and\u0020"partial_sum"\u0020in\u0020plan
-\u0020\u0020\u0020\u0020assert\u0020not\u0020re.search("Broadcast|Python|Window",\u0020plan)
+def test_daily_revenue_reads_few_columns_and_shuffles_each_table_once(explain):
+    plan = explain("daily_revenue", "formatted")
+    scanned = [set(re.findall(r"(\w+):", columns)) for columns in re.findall(r"struct<(.*)>", plan)]
+    assert {"order_id", "quantity", "unit_price"} in scanned
+    assert len(scanned) == 2 and not any("note" in columns for columns in scanned)
+    assert plan.count("hashpartitioning(order_id") == 2
+    assert "partial_min" in plan and "partial_sum" in plan
+    assert not re.search("Broadcast|Python|Window", plan)
 
 
-@pytest.mark.parametrize("name",\u0020["top_products_daily",\u0020"reject_review_sample"])
-def\u0020test_top_rows_are_chosen_before_the_shuffle(explain,\u0020name):
-\u0020\u0020\u0020\u0020assert\u0020re.search(r"WindowGroupLimit\u0020.*\u0020Partial",\u0020explain(name))
+@pytest.mark.parametrize("name", ["top_products_daily", "reject_review_sample"])
+def test_top_rows_are_chosen_before_the_shuffle(explain, name):
+    assert re.search(r"WindowGroupLimit .* Partial", explain(name))
 
 
-@pytest.mark.parametrize("name",\u0020["revenue_lines",\u0020"rejection_ledger",\u0020"price_outliers"])
-def\u0020test_generated_methods_stay_short_enough_to_be_compiled(explain,\u0020name):
-\u0020\u0020\u0020\u0020"""The\u0020JVM\u0020only\u0020interprets\u0020a\u0020method\u0020of\u0020more\u0020than\u00208,000\u0020bytes."""
-\u0020\u0020\u0020\u0020sizes\u0020=\u0020re.findall(r"maxMethodCodeSize:(\d+)",\u0020explain(name,\u0020"codegen"))
-\u0020\u0020\u0020\u0020assert\u0020max(map(int,\u0020sizes))\u0020<\u00208_000
+@pytest.mark.parametrize("name", ["revenue_lines", "rejection_ledger", "price_outliers"])
+def test_generated_methods_stay_short_enough_to_be_compiled(explain, name):
+    """The JVM only interprets a method of more than 8,000 bytes."""
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(name, "codegen"))
+    assert max(map(int, sizes)) < 8_000
 
 
-def\u0020test_scratch_folders_are_fresh_and_shared(spark):
-\u0020\u0020\u0020\u0020first,\u0020second\u0020=\u0020scratch_folder(spark,\u0020"test"),\u0020scratch_folder(spark,\u0020"test")
-\u0020\u0020\u0020\u0020assert\u0020first\u0020!=\u0020second\u0020and\u0020first.startswith(shared_folder(spark))
+def test_scratch_folders_are_fresh_and_shared(spark):
+    first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
+    assert first != second and first.startswith(shared_folder(spark))
 
 
-def\u0020test_a_cluster_must_name_its_shared_folder():
-\u0020\u0020\u0020\u0020context\u0020=\u0020SimpleNamespace(master="yarn",\u0020getCheckpointDir=lambda:\u0020None)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="spark.checkpoint.dir"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020shared_folder(SimpleNamespace(sparkContext=context,\u0020conf={}))
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,165 +1,165 @@
-"""The\u0020business\u0020rules,\u0020one\u0020hand-worked\u0020case\u0020each,\u0020and\u0020where\u0020the\u0020warehouse\u0020models\u0020differ."""
+"""The business rules, one hand-worked case each, and where the warehouse models differ."""
 
-from\u0020datetime\u0020import\u0020date
-from\u0020decimal\u0020import\u0020Decimal
+from datetime import date
+from decimal import Decimal
 
-import\u0020pytest
-from\u0020pyspark.errors\u0020import\u0020SparkRuntimeException
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from\u0020daybook.plans.book\u0020import\u0020Book
-from\u0020daybook.plans.daily\u0020import\u0020backfill,\u0020stages,\u0020steps
-from\u0020daybook.plans.models\u0020import\u0020audits,\u0020mart,\u0020staging
-from\u0020tests.comparing\u0020import\u0020assert_same_rows,\u0020bag
-from\u0020tests.shop\u0020import\u0020DAY,\u0020item,\u0020order,\u0020write_tables
+from daybook.plans.book import Book
+from daybook.plans.daily import backfill, stages, steps
+from daybook.plans.models import audits, mart, staging
+from tests.comparing import assert_same_rows, bag
+from tests.shop import DAY, item, order, write_tables
 
-LATER\u0020=\u0020"2024-01-01T13:00:00Z"
+LATER = "2024-01-01T13:00:00Z"
 
 
 @pytest.fixture
-def\u0020shop(tmp_path):
-\u0020\u0020\u0020\u0020return\u0020lambda\u0020orders,\u0020items=():\u0020write_tables(tmp_path,\u0020raw_orders=orders,\u0020raw_order_items=items)
-
-
-def\u0020column(rows,\u0020name)\u0020->\u0020list:
-\u0020\u0020\u0020\u0020return\u0020[row[name]\u0020for\u0020row\u0020in\u0020rows.collect()]
-
-
-def\u0020test_the_latest_instant_wins_and_then_the_first_line(spark,\u0020shop):
-\u0020\u0020\u0020\u0020data\u0020=\u0020shop(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order("zones",\u0020ingested_at="2024-01-01T08:00:00+07:00"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order("zones",\u0020ingested_at="2024-01-01T02:00:00Z",\u0020note="wins"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order("tie",\u0020note="wins"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order("tie"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order("untimed",\u0020ingested_at="soon"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order("untimed",\u0020ingested_at="1901-01-01",\u0020note="wins"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order("never\u0020timed",\u0020ingested_at=None,\u0020note="wins"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order("never\u0020timed",\u0020ingested_at=None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020newest\u0020=\u0020stages.dedup_latest(spark,\u0020data)
-\u0020\u0020\u0020\u0020assert\u0020bag(newest.select("note",\u0020"duplicates_removed"))\u0020==\u0020{("wins",\u00201):\u00204}
-
-
-def\u0020test_keys_compare_exactly_and_all_null_keys_are_one_order(spark,\u0020shop):
-\u0020\u0020\u0020\u0020data\u0020=\u0020shop([order(key)\u0020for\u0020key\u0020in\u0020("a1",\u0020None,\u0020"1",\u0020"\u0020\u0020",\u0020"A1",\u0020"01",\u0020"NA",\u0020"\u00201\t")])
-\u0020\u0020\u0020\u0020newest\u0020=\u0020stages.dedup_latest(spark,\u0020data).select("order_id",\u0020"duplicates_removed")
-\u0020\u0020\u0020\u0020assert\u0020newest.collect()\u0020==\u0020[("01",\u00200),\u0020("1",\u00201),\u0020("A1",\u00200),\u0020("a1",\u00200),\u0020(None,\u00202)]
-
-
-def\u0020test_an_invalid_newest_version_hides_a_valid_one(spark,\u0020shop):
-\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark,\u0020shop([order("1"),\u0020order("1",\u0020customer_id="\u0020",\u0020ingested_at=LATER)],\u0020[item("1")])
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020assert\u0020column(book.orders,\u0020"rejection_reason")\u0020==\u0020["null_customer_id"]
-\u0020\u0020\u0020\u0020assert\u0020column(book.tagged_items,\u0020"rejection_reason")\u0020==\u0020["orphan_item"]
-\u0020\u0020\u0020\u0020assert\u0020book.daily_revenue.isEmpty()
-
-
-def\u0020test_only_the_first_broken_rule_is_recorded(spark,\u0020shop):
-\u0020\u0020\u0020\u0020data\u0020=\u0020shop(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[order("1",\u0020order_date="2024-02-30",\u0020status=None),\u0020order("2",\u0020status="cancelled")],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020item("nobody",\u0020item_id="all\u0020three",\u0020quantity="two",\u0020unit_price="0"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020item("nobody",\u0020item_id="last\u0020two",\u0020unit_price="\u0020NaN\u0020"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020item(None,\u0020item_id="no\u0020key"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020item("2",\u0020item_id="cancelled",\u0020quantity="-1.5"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(spark,\u0020data)
-\u0020\u0020\u0020\u0020assert\u0020set(column(book.orders,\u0020"rejection_reason"))\u0020==\u0020{"null_order_date",\u0020None}
-\u0020\u0020\u0020\u0020assert\u0020dict(book.tagged_items.select("item_id",\u0020"rejection_reason").collect())\u0020==\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"all\u0020three":\u0020"null_quantity",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"last\u0020two":\u0020"invalid_unit_price",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"no\u0020key":\u0020"orphan_item",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"cancelled":\u0020None,
-\u0020\u0020\u0020\u0020}
-
-
-def\u0020test_which_orders_and_items_count(spark,\u0020shop):
-\u0020\u0020\u0020\u0020orders\u0020=\u0020[order(key)\u0020for\u0020key\u0020in\u0020("twice",\u0020"zero",\u0020"all\u0020rejected",\u0020"no\u0020items",\u0020"cancelled")]
-\u0020\u0020\u0020\u0020data\u0020=\u0020shop(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[*orders,\u0020order("cancelled",\u0020status="cancelled",\u0020ingested_at=LATER)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020item("twice"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020item("twice"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020item("zero",\u0020quantity="0"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020item("all\u0020rejected",\u0020unit_price="-5"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020item("cancelled"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020assert\u0020stages.daily_revenue(spark,\u0020data).collect()\u0020==\u0020[(DAY,\u002020.0,\u00202)]
-
-
-def\u0020test_revenue_is_rounded_once_per_day_and_the_total_sums_rounded_days(spark,\u0020shop):
-\u0020\u0020\u0020\u0020data\u0020=\u0020shop(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[order("1"),\u0020order("2",\u0020order_date="2024-01-02")],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[item(key,\u0020unit_price="0.004")\u0020for\u0020key\u0020in\u0020"11112222"],
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020assert\u0020column(stages.daily_revenue(spark,\u0020data),\u0020"total_revenue")\u0020==\u0020[0.02,\u00200.02]
-\u0020\u0020\u0020\u0020assert\u0020steps.output_totals(spark,\u0020data).collect()\u0020==\u0020[(2,\u00200.04,\u00202)]
-\u0020\u0020\u0020\u0020assert\u0020mart.mart_daily_revenue(spark,\u0020data).isEmpty()
-
-
-def\u0020test_batches_do_not_see_each_other(spark,\u0020shop):
-\u0020\u0020\u0020\u0020data\u0020=\u0020shop([order("1")],\u0020[item("1",\u0020run_date=date(2024,\u00201,\u00202))])
-\u0020\u0020\u0020\u0020assert\u0020column(backfill.rejection_ledger(spark,\u0020data),\u0020"rejection_reason")\u0020==\u0020["orphan_item"]
-\u0020\u0020\u0020\u0020assert\u0020stages.daily_revenue(spark,\u0020data).collect()\u0020==\u0020[(DAY,\u002010.0,\u00201)]
-
-
-def\u0020test_the_models_keep_what_the_daily_job_rejects(spark,\u0020shop):
-\u0020\u0020\u0020\u0020data\u0020=\u0020shop(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[order("1",\u0020customer_id="\u0020\u0020"),\u0020order("NA"),\u0020order("\u0020\u0020"),\u0020order(None)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[item("1",\u0020quantity="0.125",\u0020unit_price="0.25"),\u0020item("NA")],
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020assert\u0020stages.daily_revenue(spark,\u0020data).isEmpty()
-\u0020\u0020\u0020\u0020assert\u0020mart.mart_daily_revenue(spark,\u0020data).collect()\u0020==\u0020[(DAY,\u0020Decimal("10.0325"),\u00202)]
-\u0020\u0020\u0020\u0020assert\u0020column(spark.sql("SELECT\u0020*\u0020FROM\u0020stg_orders\u0020ORDER\u0020BY\u00201"),\u0020"customer_id")\u0020==\u0020["",\u0020"C1"]
-\u0020\u0020\u0020\u0020assert\u0020spark.table("mart_daily_revenue").count()\u0020==\u00201
-
-
-def\u0020test_the_audits_are_independent_of_each_other(spark,\u0020shop):
-\u0020\u0020\u0020\u0020data\u0020=\u0020shop([order("1",\u0020status=None)],\u0020[item("1"),\u0020item("nobody",\u0020quantity=None)])
-\u0020\u0020\u0020\u0020assert\u0020audits.staging_audits(spark,\u0020data).collect()\u0020==\u0020[(1,\u00200,\u00201,\u00201)]
-\u0020\u0020\u0020\u0020unstaged\u0020=\u0020staging.stage_versions(Book.read(spark,\u0020shop([order("1")])).raw_orders)
-\u0020\u0020\u0020\u0020assert\u0020audits.audit(unstaged,\u0020spark.table("stg_order_items")).first().duplicate_order_keys\u0020==\u00201
-
-
-def\u0020test_without_repair_a_bad_cell_fails_the_models(spark,\u0020shop):
-\u0020\u0020\u0020\u0020data\u0020=\u0020shop([order("1",\u0020order_date=None)],\u0020[item("1",\u0020unit_price="\u00202.5\u0020")])
-\u0020\u0020\u0020\u0020assert\u0020staging.stg_orders(spark,\u0020data,\u0020repair=False).first().order_date\u0020is\u0020None
-\u0020\u0020\u0020\u0020assert\u0020staging.stg_order_items(spark,\u0020data,\u0020repair=False).first().unit_price\u0020==\u0020Decimal("2.5")
-\u0020\u0020\u0020\u0020data\u0020=\u0020shop([order("2",\u0020order_date="2024-02-30")],\u0020[item("2",\u0020quantity="")])
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(SparkRuntimeException,\u0020match="order_date:\u0020'2024-02-30'"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020staging.stg_orders(spark,\u0020data,\u0020repair=False).collect()
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(SparkRuntimeException,\u0020match="quantity:\u0020''"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020staging.stg_order_items(spark,\u0020data,\u0020repair=False).collect()
-
-
-def\u0020test_every_row_of_every_batch_is_accounted_for(spark,\u0020sample_dir):
-\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(spark,\u0020sample_dir("sf0.001"),\u0020per_run_date=True)
-\u0020\u0020\u0020\u0020figures\u0020=\u0020backfill.quality_figures(book)
-\u0020\u0020\u0020\u0020for\u0020side,\u0020raw\u0020in\u0020(("orders",\u0020book.raw_orders),\u0020("items",\u0020book.raw_items)):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020fates\u0020=\u0020sum(F.col(f"{fate}_{side}")\u0020for\u0020fate\u0020in\u0020("duplicate",\u0020"rejected",\u0020"valid"))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020accounted\u0020=\u0020figures.select("run_date",\u0020fates.alias("count")).where("count\u0020>\u00200")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert_same_rows(accounted,\u0020raw.groupBy("run_date").count())
-
-
-def\u0020test_storage_order_and_redelivered_versions_change_nothing(spark,\u0020messy_dir):
-\u0020\u0020\u0020\u0020book\u0020=\u0020Book.read(spark,\u0020messy_dir)
-\u0020\u0020\u0020\u0020again\u0020=\u0020book.raw_orders.withColumn("line_id",\u0020F.col("line_id")\u0020+\u002010**9)
-\u0020\u0020\u0020\u0020shuffled\u0020=\u0020Book(again.union(book.raw_orders).repartition(7),\u0020book.raw_items.repartition(5))
-\u0020\u0020\u0020\u0020assert_same_rows(shuffled.daily_revenue,\u0020book.daily_revenue)
-
-
-@pytest.mark.parametrize("job",\u0020[stages.daily_revenue,\u0020steps.sort_by_date,\u0020mart.mart_daily_revenue])
-def\u0020test_days_come_in_order(spark,\u0020messy_dir,\u0020as_at_scale,\u0020job):
-\u0020\u0020\u0020\u0020days\u0020=\u0020column(job(spark,\u0020messy_dir),\u0020"order_date")
-\u0020\u0020\u0020\u0020assert\u0020len(days)\u0020>\u00203\u0020and\u0020days\u0020==\u0020sorted(days)
-
-
-def\u0020test_versions_are_sorted_from_the_winner_down(spark,\u0020shop):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[order("1",\u0020ingested_at=LATER),\u0020order("1"),\u0020order("1",\u0020ingested_at=None),\u0020order(None)]
-\u0020\u0020\u0020\u0020versions\u0020=\u0020steps.sort_versions(spark,\u0020shop(rows[::-1]))
-\u0020\u0020\u0020\u0020assert\u0020column(versions,\u0020"line_id")\u0020==\u0020[row["line_id"]\u0020for\u0020row\u0020in\u0020rows]
+def shop(tmp_path):
+    return lambda orders, items=(): write_tables(tmp_path, raw_orders=orders, raw_order_items=items)
+
+
+def column(rows, name) -> list:
+    return [row[name] for row in rows.collect()]
+
+
+def test_the_latest_instant_wins_and_then_the_first_line(spark, shop):
+    data = shop(
+        [
+            order("zones", ingested_at="2024-01-01T08:00:00+07:00"),
+            order("zones", ingested_at="2024-01-01T02:00:00Z", note="wins"),
+            order("tie", note="wins"),
+            order("tie"),
+            order("untimed", ingested_at="soon"),
+            order("untimed", ingested_at="1901-01-01", note="wins"),
+            order("never timed", ingested_at=None, note="wins"),
+            order("never timed", ingested_at=None),
+        ]
+    )
+    newest = stages.dedup_latest(spark, data)
+    assert bag(newest.select("note", "duplicates_removed")) == {("wins", 1): 4}
+
+
+def test_keys_compare_exactly_and_all_null_keys_are_one_order(spark, shop):
+    data = shop([order(key) for key in ("a1", None, "1", "  ", "A1", "01", "NA", " 1\t")])
+    newest = stages.dedup_latest(spark, data).select("order_id", "duplicates_removed")
+    assert newest.collect() == [("01", 0), ("1", 1), ("A1", 0), ("a1", 0), (None, 2)]
+
+
+def test_an_invalid_newest_version_hides_a_valid_one(spark, shop):
+    book = Book.read(
+        spark, shop([order("1"), order("1", customer_id=" ", ingested_at=LATER)], [item("1")])
+    )
+    assert column(book.orders, "rejection_reason") == ["null_customer_id"]
+    assert column(book.tagged_items, "rejection_reason") == ["orphan_item"]
+    assert book.daily_revenue.isEmpty()
+
+
+def test_only_the_first_broken_rule_is_recorded(spark, shop):
+    data = shop(
+        [order("1", order_date="2024-02-30", status=None), order("2", status="cancelled")],
+        [
+            item("nobody", item_id="all three", quantity="two", unit_price="0"),
+            item("nobody", item_id="last two", unit_price=" NaN "),
+            item(None, item_id="no key"),
+            item("2", item_id="cancelled", quantity="-1.5"),
+        ],
+    )
+    book = Book.read(spark, data)
+    assert set(column(book.orders, "rejection_reason")) == {"null_order_date", None}
+    assert dict(book.tagged_items.select("item_id", "rejection_reason").collect()) == {
+        "all three": "null_quantity",
+        "last two": "invalid_unit_price",
+        "no key": "orphan_item",
+        "cancelled": None,
+    }
+
+
+def test_which_orders_and_items_count(spark, shop):
+    orders = [order(key) for key in ("twice", "zero", "all rejected", "no items", "cancelled")]
+    data = shop(
+        [*orders, order("cancelled", status="cancelled", ingested_at=LATER)],
+        [
+            item("twice"),
+            item("twice"),
+            item("zero", quantity="0"),
+            item("all rejected", unit_price="-5"),
+            item("cancelled"),
+        ],
+    )
+    assert stages.daily_revenue(spark, data).collect() == [(DAY, 20.0, 2)]
+
+
+def test_revenue_is_rounded_once_per_day_and_the_total_sums_rounded_days(spark, shop):
+    data = shop(
+        [order("1"), order("2", order_date="2024-01-02")],
+        [item(key, unit_price="0.004") for key in "11112222"],
+    )
+    assert column(stages.daily_revenue(spark, data), "total_revenue") == [0.02, 0.02]
+    assert steps.output_totals(spark, data).collect() == [(2, 0.04, 2)]
+    assert mart.mart_daily_revenue(spark, data).isEmpty()
+
+
+def test_batches_do_not_see_each_other(spark, shop):
+    data = shop([order("1")], [item("1", run_date=date(2024, 1, 2))])
+    assert column(backfill.rejection_ledger(spark, data), "rejection_reason") == ["orphan_item"]
+    assert stages.daily_revenue(spark, data).collect() == [(DAY, 10.0, 1)]
+
+
+def test_the_models_keep_what_the_daily_job_rejects(spark, shop):
+    data = shop(
+        [order("1", customer_id="  "), order("NA"), order("  "), order(None)],
+        [item("1", quantity="0.125", unit_price="0.25"), item("NA")],
+    )
+    assert stages.daily_revenue(spark, data).isEmpty()
+    assert mart.mart_daily_revenue(spark, data).collect() == [(DAY, Decimal("10.0325"), 2)]
+    assert column(spark.sql("SELECT * FROM stg_orders ORDER BY 1"), "customer_id") == ["", "C1"]
+    assert spark.table("mart_daily_revenue").count() == 1
+
+
+def test_the_audits_are_independent_of_each_other(spark, shop):
+    data = shop([order("1", status=None)], [item("1"), item("nobody", quantity=None)])
+    assert audits.staging_audits(spark, data).collect() == [(1, 0, 1, 1)]
+    unstaged = staging.stage_versions(Book.read(spark, shop([order("1")])).raw_orders)
+    assert audits.audit(unstaged, spark.table("stg_order_items")).first().duplicate_order_keys == 1
+
+
+def test_without_repair_a_bad_cell_fails_the_models(spark, shop):
+    data = shop([order("1", order_date=None)], [item("1", unit_price=" 2.5 ")])
+    assert staging.stg_orders(spark, data, repair=False).first().order_date is None
+    assert staging.stg_order_items(spark, data, repair=False).first().unit_price == Decimal("2.5")
+    data = shop([order("2", order_date="2024-02-30")], [item("2", quantity="")])
+    with pytest.raises(SparkRuntimeException, match="order_date: '2024-02-30'"):
+        staging.stg_orders(spark, data, repair=False).collect()
+    with pytest.raises(SparkRuntimeException, match="quantity: ''"):
+        staging.stg_order_items(spark, data, repair=False).collect()
+
+
+def test_every_row_of_every_batch_is_accounted_for(spark, sample_dir):
+    book = Book.read(spark, sample_dir("sf0.001"), per_run_date=True)
+    figures = backfill.quality_figures(book)
+    for side, raw in (("orders", book.raw_orders), ("items", book.raw_items)):
+        fates = sum(F.col(f"{fate}_{side}") for fate in ("duplicate", "rejected", "valid"))
+        accounted = figures.select("run_date", fates.alias("count")).where("count > 0")
+        assert_same_rows(accounted, raw.groupBy("run_date").count())
+
+
+def test_storage_order_and_redelivered_versions_change_nothing(spark, messy_dir):
+    book = Book.read(spark, messy_dir)
+    again = book.raw_orders.withColumn("line_id", F.col("line_id") + 10**9)
+    shuffled = Book(again.union(book.raw_orders).repartition(7), book.raw_items.repartition(5))
+    assert_same_rows(shuffled.daily_revenue, book.daily_revenue)
+
+
+@pytest.mark.parametrize("job", [stages.daily_revenue, steps.sort_by_date, mart.mart_daily_revenue])
+def test_days_come_in_order(spark, messy_dir, as_at_scale, job):
+    days = column(job(spark, messy_dir), "order_date")
+    assert len(days) > 3 and days == sorted(days)
+
+
+def test_versions_are_sorted_from_the_winner_down(spark, shop):
+    rows = [order("1", ingested_at=LATER), order("1"), order("1", ingested_at=None), order(None)]
+    versions = steps.sort_versions(spark, shop(rows[::-1]))
+    assert column(versions, "line_id") == [row["line_id"] for row in rows]

@@ -1,157 +1,157 @@
-"""Stored\u0020tables\u0020and\u0020the\u0020jobs\u0020that\u0020keep\u0020or\u0020replace\u0020them:\u0020increments,\u0020stops\u0020and\u0020reruns."""
-
-from\u0020datetime\u0020import\u0020date
-from\u0020decimal\u0020import\u0020Decimal
-
-import\u0020pytest
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
-
-from\u0020daybook.plans.history.current_orders\u0020import\u0020KEYLESS_ORDERS,\u0020upsert_orders
-from\u0020daybook.plans.history.running_revenue\u0020import\u0020incremental_daily_revenue
-from\u0020daybook.plans.publishing.monthly_tables\u0020import\u0020publish_partitioned_tables
-from\u0020daybook.plans.publishing.reporting_database\u0020import\u0020publish_revenue_to_database
-from\u0020daybook.plans.quality.monitoring\u0020import\u0020quality_alerts
-from\u0020daybook.plans.quality.orphans\u0020import\u0020recover_orphans
-from\u0020daybook.sources\u0020import\u0020store\u0020as\u0020store_module
-from\u0020daybook.sources.database\u0020import\u0020Database,\u0020Upsert
-from\u0020daybook.sources.journal\u0020import\u0020Journal
-from\u0020daybook.sources.store\u0020import\u0020Store,\u0020StoredTable
-from\u0020tests.comparing\u0020import\u0020bag
-from\u0020tests.shop\u0020import\u0020DAY,\u0020item,\u0020order,\u0020write_tables
-
-JANUARY,\u0020FEBRUARY,\u0020MARCH\u0020=\u0020(date(2024,\u0020month,\u00201)\u0020for\u0020month\u0020in\u0020(1,\u00202,\u00203))
-PRICES\u0020=\u0020StoredTable("prices",\u0020"product\u0020string,\u0020price\u0020int",\u0020keys=("product",))
-
-
-def\u0020fail(*_,\u0020**__):
-\u0020\u0020\u0020\u0020raise\u0020ConnectionError("stopped\u0020by\u0020the\u0020test")
-
-
-def\u0020test_upserts_removals_and_earlier_states(spark,\u0020tmp_path,\u0020monkeypatch):
-\u0020\u0020\u0020\u0020monkeypatch.setattr(store_module,\u0020"MAX_CHANGE_SETS",\u00202)
-\u0020\u0020\u0020\u0020changes\u0020=\u0020[{"a":\u00201,\u0020"b":\u00201},\u0020{"a":\u00202,\u0020"c":\u00202},\u0020{"b":\u0020None},\u0020{"b":\u00204,\u0020"c":\u0020None}]
-\u0020\u0020\u0020\u0020states\u0020=\u0020[{"a":\u00201,\u0020"b":\u00201},\u0020{"a":\u00202,\u0020"b":\u00201,\u0020"c":\u00202},\u0020{"a":\u00202,\u0020"c":\u00202},\u0020{"a":\u00202,\u0020"b":\u00204}]
-\u0020\u0020\u0020\u0020store\u0020=\u0020Store(spark,\u0020str(tmp_path))
-\u0020\u0020\u0020\u0020for\u0020number,\u0020change\u0020in\u0020enumerate(changes):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020spark.createDataFrame(change.items(),\u0020PRICES.schema)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020store.apply(f"step/{number}",\u0020lambda\u0020step:\u0020step.upsert(PRICES,\u0020rows,\u0020F.isnull("price")))
-\u0020\u0020\u0020\u0020store.apply("step/1",\u0020fail)
-
-\u0020\u0020\u0020\u0020reopened\u0020=\u0020Store(spark,\u0020str(tmp_path))
-\u0020\u0020\u0020\u0020assert\u0020[dict(reopened.read(PRICES,\u0020label).collect())\u0020for\u0020label\u0020in\u0020reopened.applied]\u0020==\u0020states
-
-
-def\u0020test_a_second_writer_is_refused(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020first,\u0020second\u0020=\u0020Store(spark,\u0020str(tmp_path)),\u0020Store(spark,\u0020str(tmp_path))
-\u0020\u0020\u0020\u0020first.apply("one",\u0020lambda\u0020_:\u0020None)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(FileExistsError):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020second.apply("other",\u0020lambda\u0020_:\u0020None)
-
-
-def\u0020test_a_stopped_merge_leaves_the_previous_table(spark,\u0020tmp_path,\u0020monkeypatch):
-\u0020\u0020\u0020\u0020data,\u0020store_dir\u0020=\u0020tmp_path\u0020/\u0020"data",\u0020str(tmp_path\u0020/\u0020"store")
-
-\u0020\u0020\u0020\u0020def\u0020current()\u0020->\u0020dict:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020upsert_orders(spark,\u0020str(data),\u0020store_dir).collect()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{row.order_id:\u0020(row.status,\u0020row.version_count,\u0020row.last_run_date)\u0020for\u0020row\u0020in\u0020rows}
-
-\u0020\u0020\u0020\u0020write_tables(data,\u0020raw_orders=[order("kept"),\u0020order("replaced"),\u0020order(None)])
-\u0020\u0020\u0020\u0020before\u0020=\u0020current()
-\u0020\u0020\u0020\u0020stale\u0020=\u0020order("kept",\u0020status="stale",\u0020ingested_at="2023-01-01",\u0020run_date=FEBRUARY)
-\u0020\u0020\u0020\u0020newer\u0020=\u0020order("replaced",\u0020status="newer",\u0020ingested_at="2025-01-01",\u0020run_date=FEBRUARY)
-\u0020\u0020\u0020\u0020write_tables(data,\u0020raw_orders=[stale,\u0020newer,\u0020order("\u0020",\u0020run_date=FEBRUARY)])
-
-\u0020\u0020\u0020\u0020with\u0020monkeypatch.context()\u0020as\u0020patch:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020patch.setattr(Journal,\u0020"append",\u0020fail)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020pytest.raises(ConnectionError):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020current()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020patch.setattr(Store,\u0020"apply",\u0020lambda\u0020*_:\u0020None)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020current()\u0020==\u0020before
-
-\u0020\u0020\u0020\u0020after\u0020=\u0020{"kept":\u0020("completed",\u00202,\u0020FEBRUARY),\u0020"replaced":\u0020("newer",\u00202,\u0020FEBRUARY)}
-\u0020\u0020\u0020\u0020assert\u0020current()\u0020==\u0020after
-\u0020\u0020\u0020\u0020assert\u0020current()\u0020==\u0020after
-\u0020\u0020\u0020\u0020assert\u0020Store(spark,\u0020store_dir).read(KEYLESS_ORDERS).count()\u0020==\u00202
-
-
-def\u0020test_revenue_is_corrected_without_reading_earlier_deliveries(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020moved_to\u0020=\u0020date(2024,\u00201,\u00209)
-\u0020\u0020\u0020\u0020deliveries\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020JANUARY:\u0020([order("moved")],\u0020[item("moved",\u0020unit_price="0.004"),\u0020item("late")]),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020FEBRUARY:\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[order("late"),\u0020order("moved",\u0020order_date=str(moved_to),\u0020ingested_at="2024-02-01")],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[item("moved",\u0020unit_price="0.004")],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020MARCH:\u0020([order("late",\u0020status="cancelled",\u0020ingested_at="2024-03-01"),\u0020order("moved")],\u0020[]),
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020for\u0020month,\u0020(orders,\u0020items)\u0020in\u0020deliveries.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020data\u0020=\u0020write_tables(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tmp_path\u0020/\u0020str(month),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raw_orders=[row\u0020|\u0020{"run_date":\u0020month}\u0020for\u0020row\u0020in\u0020orders],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raw_order_items=[row\u0020|\u0020{"run_date":\u0020month}\u0020for\u0020row\u0020in\u0020items],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020history\u0020=\u0020incremental_daily_revenue(spark,\u0020data,\u0020str(tmp_path\u0020/\u0020"store"))
-\u0020\u0020\u0020\u0020assert\u0020sorted(history.collect())\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(JANUARY,\u0020DAY,\u00200.0,\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(FEBRUARY,\u0020DAY,\u002010.0,\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(FEBRUARY,\u0020moved_to,\u00200.01,\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(MARCH,\u0020moved_to,\u00200.01,\u00201),
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020test_publishing_again_leaves_no_stale_partition(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020data,\u0020output\u0020=\u0020tmp_path\u0020/\u0020"data",\u0020tmp_path\u0020/\u0020"output"
-\u0020\u0020\u0020\u0020write_tables(data,\u0020raw_orders=[order("1")],\u0020raw_order_items=[item("1",\u0020note="kept")])
-\u0020\u0020\u0020\u0020publish_partitioned_tables(spark,\u0020str(data),\u0020str(output))
-\u0020\u0020\u0020\u0020write_tables(data,\u0020raw_orders=[order("1",\u0020order_date="2024-03-01",\u0020ingested_at="2024-03-01")])
-\u0020\u0020\u0020\u0020manifest\u0020=\u0020publish_partitioned_tables(spark,\u0020str(data),\u0020str(output))
-
-\u0020\u0020\u0020\u0020assert\u0020manifest.collect()\u0020==\u0020[(MARCH,\u00201,\u00201,\u00200,\u0020MARCH,\u0020MARCH,\u002010.0)]
-\u0020\u0020\u0020\u0020assert\u0020{path.name\u0020for\u0020path\u0020in\u0020output.glob("order*/order_month=*")}\u0020==\u0020{f"order_month={MARCH}"}
-\u0020\u0020\u0020\u0020stored\u0020=\u0020spark.read.parquet(str(output\u0020/\u0020"order_items")).first()
-\u0020\u0020\u0020\u0020assert\u0020(stored.note,\u0020stored.unit_price)\u0020==\u0020("kept",\u0020Decimal(10))
-
-
-def\u0020test_the_alert_log_follows_the_latest_run(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020items\u0020=\u0020[item("1")]\u0020*\u00207\u0020+\u0020[item("1",\u0020quantity=None)]\u0020*\u00203
-\u0020\u0020\u0020\u0020data\u0020=\u0020write_tables(tmp_path\u0020/\u0020"data",\u0020raw_orders=[order("1")],\u0020raw_order_items=items)
-
-\u0020\u0020\u0020\u0020def\u0020logged(threshold:\u0020float)\u0020->\u0020list:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020log\u0020=\u0020quality_alerts(spark,\u0020data,\u0020str(tmp_path\u0020/\u0020"log"),\u0020{"rejected_items":\u0020threshold})
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020log.collect()
-
-\u0020\u0020\u0020\u0020assert\u0020logged(0.29)\u0020==\u0020logged(0.29)\u0020==\u0020[(DAY,\u0020"rejected_items",\u00203,\u002010,\u00200.3,\u00200.29)]
-\u0020\u0020\u0020\u0020assert\u0020logged(0.3)\u0020==\u0020[]
-
-
-def\u0020test_an_orphan_is_released_once(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020data,\u0020output\u0020=\u0020tmp_path\u0020/\u0020"data",\u0020tmp_path\u0020/\u0020"output"
-\u0020\u0020\u0020\u0020recover_orphans(spark,\u0020write_tables(data,\u0020raw_order_items=[item("1")]),\u0020str(output))
-\u0020\u0020\u0020\u0020write_tables(data,\u0020raw_orders=[order("1",\u0020run_date=MARCH)])
-\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(2):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020retried\u0020=\u0020recover_orphans(spark,\u0020str(data),\u0020str(output))
-\u0020\u0020\u0020\u0020assert\u0020retried.collect()\u0020==\u0020[(DAY,\u0020"I1",\u0020"1",\u002010.0,\u0020MARCH,\u0020"completed")]
-\u0020\u0020\u0020\u0020assert\u0020spark.read.parquet(str(output\u0020/\u0020"remaining_orphans")).isEmpty()
-
-
-def\u0020test_the_database_never_holds_a_day_twice_or_a_withdrawn_one(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020database\u0020=\u0020Database.in_process(spark)
-\u0020\u0020\u0020\u0020data\u0020=\u0020write_tables(tmp_path,\u0020raw_orders=[order("1")],\u0020raw_order_items=[item("1")])
-\u0020\u0020\u0020\u0020assert\u0020publish_revenue_to_database(spark,\u0020data,\u0020database.url).collect()\u0020==\u0020[(DAY,\u002010.0,\u00201)]
-\u0020\u0020\u0020\u0020moved\u0020=\u0020order("1",\u0020order_date="2024-03-01",\u0020ingested_at="2024-03-01",\u0020run_date=MARCH)
-\u0020\u0020\u0020\u0020write_tables(tmp_path,\u0020raw_orders=[moved])
-\u0020\u0020\u0020\u0020assert\u0020publish_revenue_to_database(spark,\u0020data,\u0020database.url).collect()\u0020==\u0020[(MARCH,\u002010.0,\u00201)]
-\u0020\u0020\u0020\u0020assert\u0020bag(database.read("quality_report").select("run_date"))\u0020==\u0020{(DAY,):\u00201,\u0020(MARCH,):\u00201}
-
-
-def\u0020test_a_failed_upsert_changes_no_table(spark):
-\u0020\u0020\u0020\u0020def\u0020change(table:\u0020str,\u0020*rows:\u0020tuple)\u0020->\u0020Upsert:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020Upsert(table,\u0020spark.createDataFrame(rows,\u0020"id\u0020int,\u0020amount\u0020int").coalesce(1),\u0020"id")
-
-\u0020\u0020\u0020\u0020database\u0020=\u0020Database.in_process(spark)
-\u0020\u0020\u0020\u0020database.upsert(change("sales",\u0020(1,\u002010),\u0020(1,\u002010),\u0020(2,\u002020)),\u0020change("costs",\u0020(1,\u00201)))
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(Exception,\u0020match="duplicate\u0020key"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020database.upsert(change("sales",\u0020(1,\u002011)),\u0020change("costs",\u0020(1,\u00202),\u0020(1,\u00203)))
-\u0020\u0020\u0020\u0020assert\u0020sorted(database.read("sales").collect())\u0020==\u0020[(1,\u002010),\u0020(2,\u002020)]
-\u0020\u0020\u0020\u0020database.upsert(change("sales",\u0020(1,\u002011)))
-\u0020\u0020\u0020\u0020assert\u0020sorted(database.read("sales").collect())\u0020==\u0020[(1,\u002011),\u0020(2,\u002020)]
+"""Stored tables and the jobs that keep or replace them: increments, stops and reruns."""
+
+from datetime import date
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from daybook.plans.history.current_orders import KEYLESS_ORDERS, upsert_orders
+from daybook.plans.history.running_revenue import incremental_daily_revenue
+from daybook.plans.publishing.monthly_tables import publish_partitioned_tables
+from daybook.plans.publishing.reporting_database import publish_revenue_to_database
+from daybook.plans.quality.monitoring import quality_alerts
+from daybook.plans.quality.orphans import recover_orphans
+from daybook.sources import store as store_module
+from daybook.sources.database import Database, Upsert
+from daybook.sources.journal import Journal
+from daybook.sources.store import Store, StoredTable
+from tests.comparing import bag
+from tests.shop import DAY, item, order, write_tables
+
+JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
+PRICES = StoredTable("prices", "product string, price int", keys=("product",))
+
+
+def fail(*_, **__):
+    raise ConnectionError("stopped by the test")
+
+
+def test_upserts_removals_and_earlier_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    changes = [{"a": 1, "b": 1}, {"a": 2, "c": 2}, {"b": None}, {"b": 4, "c": None}]
+    states = [{"a": 1, "b": 1}, {"a": 2, "b": 1, "c": 2}, {"a": 2, "c": 2}, {"a": 2, "b": 4}]
+    store = Store(spark, str(tmp_path))
+    for number, change in enumerate(changes):
+        rows = spark.createDataFrame(change.items(), PRICES.schema)
+        store.apply(f"step/{number}", lambda step: step.upsert(PRICES, rows, F.isnull("price")))
+    store.apply("step/1", fail)
+
+    reopened = Store(spark, str(tmp_path))
+    assert [dict(reopened.read(PRICES, label).collect()) for label in reopened.applied] == states
+
+
+def test_a_second_writer_is_refused(spark, tmp_path):
+    first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    first.apply("one", lambda _: None)
+    with pytest.raises(FileExistsError):
+        second.apply("other", lambda _: None)
+
+
+def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path, monkeypatch):
+    data, store_dir = tmp_path / "data", str(tmp_path / "store")
+
+    def current() -> dict:
+        rows = upsert_orders(spark, str(data), store_dir).collect()
+        return {row.order_id: (row.status, row.version_count, row.last_run_date) for row in rows}
+
+    write_tables(data, raw_orders=[order("kept"), order("replaced"), order(None)])
+    before = current()
+    stale = order("kept", status="stale", ingested_at="2023-01-01", run_date=FEBRUARY)
+    newer = order("replaced", status="newer", ingested_at="2025-01-01", run_date=FEBRUARY)
+    write_tables(data, raw_orders=[stale, newer, order(" ", run_date=FEBRUARY)])
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Journal, "append", fail)
+        with pytest.raises(ConnectionError):
+            current()
+        patch.setattr(Store, "apply", lambda *_: None)
+        assert current() == before
+
+    after = {"kept": ("completed", 2, FEBRUARY), "replaced": ("newer", 2, FEBRUARY)}
+    assert current() == after
+    assert current() == after
+    assert Store(spark, store_dir).read(KEYLESS_ORDERS).count() == 2
+
+
+def test_revenue_is_corrected_without_reading_earlier_deliveries(spark, tmp_path):
+    moved_to = date(2024, 1, 9)
+    deliveries = {
+        JANUARY: ([order("moved")], [item("moved", unit_price="0.004"), item("late")]),
+        FEBRUARY: (
+            [order("late"), order("moved", order_date=str(moved_to), ingested_at="2024-02-01")],
+            [item("moved", unit_price="0.004")],
+        ),
+        MARCH: ([order("late", status="cancelled", ingested_at="2024-03-01"), order("moved")], []),
+    }
+    for month, (orders, items) in deliveries.items():
+        data = write_tables(
+            tmp_path / str(month),
+            raw_orders=[row | {"run_date": month} for row in orders],
+            raw_order_items=[row | {"run_date": month} for row in items],
+        )
+        history = incremental_daily_revenue(spark, data, str(tmp_path / "store"))
+    assert sorted(history.collect()) == [
+        (JANUARY, DAY, 0.0, 1),
+        (FEBRUARY, DAY, 10.0, 1),
+        (FEBRUARY, moved_to, 0.01, 1),
+        (MARCH, moved_to, 0.01, 1),
+    ]
+
+
+def test_publishing_again_leaves_no_stale_partition(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    write_tables(data, raw_orders=[order("1")], raw_order_items=[item("1", note="kept")])
+    publish_partitioned_tables(spark, str(data), str(output))
+    write_tables(data, raw_orders=[order("1", order_date="2024-03-01", ingested_at="2024-03-01")])
+    manifest = publish_partitioned_tables(spark, str(data), str(output))
+
+    assert manifest.collect() == [(MARCH, 1, 1, 0, MARCH, MARCH, 10.0)]
+    assert {path.name for path in output.glob("order*/order_month=*")} == {f"order_month={MARCH}"}
+    stored = spark.read.parquet(str(output / "order_items")).first()
+    assert (stored.note, stored.unit_price) == ("kept", Decimal(10))
+
+
+def test_the_alert_log_follows_the_latest_run(spark, tmp_path):
+    items = [item("1")] * 7 + [item("1", quantity=None)] * 3
+    data = write_tables(tmp_path / "data", raw_orders=[order("1")], raw_order_items=items)
+
+    def logged(threshold: float) -> list:
+        log = quality_alerts(spark, data, str(tmp_path / "log"), {"rejected_items": threshold})
+        return log.collect()
+
+    assert logged(0.29) == logged(0.29) == [(DAY, "rejected_items", 3, 10, 0.3, 0.29)]
+    assert logged(0.3) == []
+
+
+def test_an_orphan_is_released_once(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    recover_orphans(spark, write_tables(data, raw_order_items=[item("1")]), str(output))
+    write_tables(data, raw_orders=[order("1", run_date=MARCH)])
+    for _ in range(2):
+        retried = recover_orphans(spark, str(data), str(output))
+    assert retried.collect() == [(DAY, "I1", "1", 10.0, MARCH, "completed")]
+    assert spark.read.parquet(str(output / "remaining_orphans")).isEmpty()
+
+
+def test_the_database_never_holds_a_day_twice_or_a_withdrawn_one(spark, tmp_path):
+    database = Database.in_process(spark)
+    data = write_tables(tmp_path, raw_orders=[order("1")], raw_order_items=[item("1")])
+    assert publish_revenue_to_database(spark, data, database.url).collect() == [(DAY, 10.0, 1)]
+    moved = order("1", order_date="2024-03-01", ingested_at="2024-03-01", run_date=MARCH)
+    write_tables(tmp_path, raw_orders=[moved])
+    assert publish_revenue_to_database(spark, data, database.url).collect() == [(MARCH, 10.0, 1)]
+    assert bag(database.read("quality_report").select("run_date")) == {(DAY,): 1, (MARCH,): 1}
+
+
+def test_a_failed_upsert_changes_no_table(spark):
+    def change(table: str, *rows: tuple) -> Upsert:
+        return Upsert(table, spark.createDataFrame(rows, "id int, amount int").coalesce(1), "id")
+
+    database = Database.in_process(spark)
+    database.upsert(change("sales", (1, 10), (1, 10), (2, 20)), change("costs", (1, 1)))
+    with pytest.raises(Exception, match="duplicate key"):
+        database.upsert(change("sales", (1, 11)), change("costs", (1, 2), (1, 3)))
+    assert sorted(database.read("sales").collect()) == [(1, 10), (2, 20)]
+    database.upsert(change("sales", (1, 11)))
+    assert sorted(database.read("sales").collect()) == [(1, 11), (2, 20)]

@@ -1,128 +1,128 @@
-"""Streams\u0020give\u0020the\u0020batch\u0020result,\u0020however\u0020their\u0020input\u0020is\u0020cut\u0020and\u0020wherever\u0020they\u0020are\u0020stopped."""
-
-import\u0020random
-from\u0020datetime\u0020import\u0020date
-
-import\u0020pytest
-from\u0020pyspark.errors\u0020import\u0020StreamingQueryException
-
-from\u0020daybook.sources.journal\u0020import\u0020Journal
-from\u0020daybook.sources.outputs\u0020import\u0020DatedFolder
-from\u0020daybook.streaming.arriving_batches\u0020import\u0020stream_landed_batches
-from\u0020daybook.streaming.latest_orders\u0020import\u0020stream_latest_orders
-from\u0020daybook.streaming.stalled_orders\u0020import\u0020stream_stalled_orders
-from\u0020daybook.streaming.unmatched_items\u0020import\u0020stream_unmatched_items
-from\u0020tests.comparing\u0020import\u0020assert_same_rows,\u0020run_sql
-from\u0020tests.jobs\u0020import\u0020JOBS,\u0020STATEMENTS
-from\u0020tests.shop\u0020import\u0020(
-\u0020\u0020\u0020\u0020DAY,
-\u0020\u0020\u0020\u0020ITEM_HEADER,
-\u0020\u0020\u0020\u0020ORDER_HEADER,
-\u0020\u0020\u0020\u0020item,
-\u0020\u0020\u0020\u0020landed,
-\u0020\u0020\u0020\u0020messy_tables,
-\u0020\u0020\u0020\u0020order,
-\u0020\u0020\u0020\u0020write_tables,
+"""Streams give the batch result, however their input is cut and wherever they are stopped."""
+
+import random
+from datetime import date
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from daybook.sources.journal import Journal
+from daybook.sources.outputs import DatedFolder
+from daybook.streaming.arriving_batches import stream_landed_batches
+from daybook.streaming.latest_orders import stream_latest_orders
+from daybook.streaming.stalled_orders import stream_stalled_orders
+from daybook.streaming.unmatched_items import stream_unmatched_items
+from tests.comparing import assert_same_rows, run_sql
+from tests.jobs import JOBS, STATEMENTS
+from tests.shop import (
+    DAY,
+    ITEM_HEADER,
+    ORDER_HEADER,
+    item,
+    landed,
+    messy_tables,
+    order,
+    write_tables,
 )
 
-STORE_STREAMS\u0020=\u0020[
-\u0020\u0020\u0020\u0020"stream_latest_orders",
-\u0020\u0020\u0020\u0020"stream_daily_revenue",
-\u0020\u0020\u0020\u0020"stream_unmatched_items",
-\u0020\u0020\u0020\u0020"stream_quality_windows",
-\u0020\u0020\u0020\u0020"stream_stalled_orders",
+STORE_STREAMS = [
+    "stream_latest_orders",
+    "stream_daily_revenue",
+    "stream_unmatched_items",
+    "stream_quality_windows",
+    "stream_stalled_orders",
 ]
 
 
-def\u0020random_portions(count:\u0020int)\u0020->\u0020list[dict]:
-\u0020\u0020\u0020\u0020tables\u0020=\u0020{name:\u0020messy_tables()[name]\u0020for\u0020name\u0020in\u0020("raw_orders",\u0020"raw_order_items")}
-\u0020\u0020\u0020\u0020for\u0020rows\u0020in\u0020tables.values():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020random.Random(0).shuffle(rows)
-\u0020\u0020\u0020\u0020return\u0020[{name:\u0020rows[start::count]\u0020for\u0020name,\u0020rows\u0020in\u0020tables.items()}\u0020for\u0020start\u0020in\u0020range(count)]
-
-
-@pytest.mark.parametrize("name",\u0020STORE_STREAMS)
-def\u0020test_stops_before_and_after_a_commit_lose_and_double_nothing(spark,\u0020tmp_path,\u0020monkeypatch,\u0020name):
-\u0020\u0020\u0020\u0020data,\u0020state,\u0020append\u0020=\u0020tmp_path\u0020/\u0020"data",\u0020str(tmp_path\u0020/\u0020"state"),\u0020Journal.append
-
-\u0020\u0020\u0020\u0020def\u0020stop_before(*_):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ConnectionError("stopped\u0020by\u0020the\u0020test")
-
-\u0020\u0020\u0020\u0020def\u0020stop_after(*arguments):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020append(*arguments)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stop_before()
-
-\u0020\u0020\u0020\u0020for\u0020portion,\u0020stop\u0020in\u0020zip(random_portions(3),\u0020(stop_after,\u0020stop_before,\u0020None)):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020write_tables(data,\u0020**portion)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020stop:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020monkeypatch.context()\u0020as\u0020patch:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020patch.setattr(Journal,\u0020"append",\u0020stop)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020pytest.raises(StreamingQueryException,\u0020match="stopped\u0020by\u0020the\u0020test"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020JOBS[name](spark,\u0020str(data),\u0020state)
-\u0020\u0020\u0020\u0020assert_same_rows(JOBS[name](spark,\u0020str(data),\u0020state),\u0020run_sql(STATEMENTS[name],\u0020str(data)))
-
-
-def\u0020test_each_item_is_routed_once_across_restarts(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020name,\u0020data,\u0020state\u0020=\u0020"stream_item_quarantine",\u0020tmp_path\u0020/\u0020"data",\u0020tmp_path\u0020/\u0020"state"
-\u0020\u0020\u0020\u0020for\u0020portion\u0020in\u0020[*random_portions(2),\u0020{}]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020routed\u0020=\u0020JOBS[name](spark,\u0020write_tables(data,\u0020**portion),\u0020str(state))
-\u0020\u0020\u0020\u0020assert_same_rows(routed,\u0020run_sql(name,\u0020str(data)))
-\u0020\u0020\u0020\u0020assert\u0020"rejection_reason"\u0020not\u0020in\u0020spark.read.parquet(str(state\u0020/\u0020"accepted_items")).columns
-
-
-def\u0020test_versions_without_a_key_are_quarantined(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020data\u0020=\u0020write_tables(tmp_path\u0020/\u0020"data",\u0020raw_orders=[order("1"),\u0020order(None),\u0020order("NA")])
-\u0020\u0020\u0020\u0020assert\u0020stream_latest_orders(spark,\u0020data,\u0020str(tmp_path\u0020/\u0020"state")).count()\u0020==\u00201
-\u0020\u0020\u0020\u0020keyless\u0020=\u0020spark.read.parquet(str(tmp_path\u0020/\u0020"state"\u0020/\u0020"keyless_orders"))
-\u0020\u0020\u0020\u0020assert\u0020[row.rejection_reason\u0020for\u0020row\u0020in\u0020keyless.collect()]\u0020==\u0020["null_order_id"]\u0020*\u00202
-
-
-def\u0020test_a_late_version_strikes_off_the_items_within_24_hours(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020times\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"too\u0020early":\u0020"2023-12-31T11:59:59.999999Z",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"earliest":\u0020"2023-12-31T12:00:00Z",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"latest":\u0020"2024-01-02T12:00:00Z",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"too\u0020late":\u0020"2024-01-02T12:00:00.000001Z",
-\u0020\u0020\u0020\u0020}
-
-\u0020\u0020\u0020\u0020def\u0020unmatched(**tables)\u0020->\u0020set[str]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020data\u0020=\u0020write_tables(tmp_path\u0020/\u0020"data",\u0020**tables)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020stream_unmatched_items(spark,\u0020data,\u0020str(tmp_path\u0020/\u0020"state")).collect()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{row.item_id\u0020for\u0020row\u0020in\u0020rows}
-
-\u0020\u0020\u0020\u0020items\u0020=\u0020[item("1",\u0020item_id=name,\u0020ingested_at=time)\u0020for\u0020name,\u0020time\u0020in\u0020times.items()]
-\u0020\u0020\u0020\u0020assert\u0020unmatched(raw_order_items=items)\u0020==\u0020times.keys()
-\u0020\u0020\u0020\u0020assert\u0020unmatched(raw_orders=[order("1",\u0020status=None)])\u0020==\u0020{"too\u0020early",\u0020"too\u0020late"}
-
-
-def\u0020test_alerts_follow_the_clock_and_late_versions(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020def\u0020stalled_after(key:\u0020str,\u0020status:\u0020str,\u0020time:\u0020str)\u0020->\u0020list[str]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020data\u0020=\u0020write_tables(tmp_path\u0020/\u0020"data",\u0020raw_orders=[order(key,\u0020status=status,\u0020ingested_at=time)])
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020alerts\u0020=\u0020stream_stalled_orders(spark,\u0020data,\u0020str(tmp_path\u0020/\u0020"state"))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020[row.order_id\u0020for\u0020row\u0020in\u0020alerts.collect()]
-
-\u0020\u0020\u0020\u0020assert\u0020stalled_after("1",\u0020"pending",\u0020"2024-01-10")\u0020==\u0020[]
-\u0020\u0020\u0020\u0020assert\u0020stalled_after("other",\u0020"open",\u0020"2024-01-13")\u0020==\u0020[]
-\u0020\u0020\u0020\u0020assert\u0020stalled_after("other",\u0020"open",\u0020"2024-01-13T00:00:01Z")\u0020==\u0020["1"]
-\u0020\u0020\u0020\u0020assert\u0020stalled_after("1",\u0020"completed",\u0020"2024-01-13")\u0020==\u0020[]
-\u0020\u0020\u0020\u0020assert\u0020stalled_after("1",\u0020"pending",\u0020"2024-01-09")\u0020==\u0020["1"]
-
-
-def\u0020test_a_file_waits_for_its_partner(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020state\u0020=\u0020tmp_path\u0020/\u0020"state"
-
-\u0020\u0020\u0020\u0020def\u0020revenue_after(files:\u0020dict)\u0020->\u0020list:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020data\u0020=\u0020write_tables(tmp_path\u0020/\u0020"data",\u0020**landed(files))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020stream_landed_batches(spark,\u0020data,\u0020str(state)).collect()
-
-\u0020\u0020\u0020\u0020first\u0020=\u0020{"order_items_2024-01-01.csv":\u0020[ITEM_HEADER,\u0020"I,1,P,2,3"],\u0020"orders_2024-01-02.csv":\u0020[None]}
-\u0020\u0020\u0020\u0020second\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders_2024-01-01.csv":\u0020[ORDER_HEADER,\u0020"1,C,2024-01-01,completed"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_items_2024-01-02.csv":\u0020[ITEM_HEADER],
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020assert\u0020revenue_after(first)\u0020==\u0020[]
-\u0020\u0020\u0020\u0020assert\u0020revenue_after(second)\u0020==\u0020[(DAY,\u0020DAY,\u00206.0,\u00201)]
-\u0020\u0020\u0020\u0020assert\u0020revenue_after({"notes.txt":\u0020["stray"]})\u0020==\u0020[(DAY,\u0020DAY,\u00206.0,\u00201)]
-\u0020\u0020\u0020\u0020assert\u0020DatedFolder(spark,\u0020str(state\u0020/\u0020"output")).failures().collect()\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(date(2024,\u00201,\u00202),\u0020"missing_columns",\u0020"orders_2024-01-02.csv")
-\u0020\u0020\u0020\u0020]
+def random_portions(count: int) -> list[dict]:
+    tables = {name: messy_tables()[name] for name in ("raw_orders", "raw_order_items")}
+    for rows in tables.values():
+        random.Random(0).shuffle(rows)
+    return [{name: rows[start::count] for name, rows in tables.items()} for start in range(count)]
+
+
+@pytest.mark.parametrize("name", STORE_STREAMS)
+def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypatch, name):
+    data, state, append = tmp_path / "data", str(tmp_path / "state"), Journal.append
+
+    def stop_before(*_):
+        raise ConnectionError("stopped by the test")
+
+    def stop_after(*arguments):
+        append(*arguments)
+        stop_before()
+
+    for portion, stop in zip(random_portions(3), (stop_after, stop_before, None)):
+        write_tables(data, **portion)
+        if stop:
+            with monkeypatch.context() as patch:
+                patch.setattr(Journal, "append", stop)
+                with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                    JOBS[name](spark, str(data), state)
+    assert_same_rows(JOBS[name](spark, str(data), state), run_sql(STATEMENTS[name], str(data)))
+
+
+def test_each_item_is_routed_once_across_restarts(spark, tmp_path):
+    name, data, state = "stream_item_quarantine", tmp_path / "data", tmp_path / "state"
+    for portion in [*random_portions(2), {}]:
+        routed = JOBS[name](spark, write_tables(data, **portion), str(state))
+    assert_same_rows(routed, run_sql(name, str(data)))
+    assert "rejection_reason" not in spark.read.parquet(str(state / "accepted_items")).columns
+
+
+def test_versions_without_a_key_are_quarantined(spark, tmp_path):
+    data = write_tables(tmp_path / "data", raw_orders=[order("1"), order(None), order("NA")])
+    assert stream_latest_orders(spark, data, str(tmp_path / "state")).count() == 1
+    keyless = spark.read.parquet(str(tmp_path / "state" / "keyless_orders"))
+    assert [row.rejection_reason for row in keyless.collect()] == ["null_order_id"] * 2
+
+
+def test_a_late_version_strikes_off_the_items_within_24_hours(spark, tmp_path):
+    times = {
+        "too early": "2023-12-31T11:59:59.999999Z",
+        "earliest": "2023-12-31T12:00:00Z",
+        "latest": "2024-01-02T12:00:00Z",
+        "too late": "2024-01-02T12:00:00.000001Z",
+    }
+
+    def unmatched(**tables) -> set[str]:
+        data = write_tables(tmp_path / "data", **tables)
+        rows = stream_unmatched_items(spark, data, str(tmp_path / "state")).collect()
+        return {row.item_id for row in rows}
+
+    items = [item("1", item_id=name, ingested_at=time) for name, time in times.items()]
+    assert unmatched(raw_order_items=items) == times.keys()
+    assert unmatched(raw_orders=[order("1", status=None)]) == {"too early", "too late"}
+
+
+def test_alerts_follow_the_clock_and_late_versions(spark, tmp_path):
+    def stalled_after(key: str, status: str, time: str) -> list[str]:
+        data = write_tables(tmp_path / "data", raw_orders=[order(key, status=status, ingested_at=time)])
+        alerts = stream_stalled_orders(spark, data, str(tmp_path / "state"))
+        return [row.order_id for row in alerts.collect()]
+
+    assert stalled_after("1", "pending", "2024-01-10") == []
+    assert stalled_after("other", "open", "2024-01-13") == []
+    assert stalled_after("other", "open", "2024-01-13T00:00:01Z") == ["1"]
+    assert stalled_after("1", "completed", "2024-01-13") == []
+    assert stalled_after("1", "pending", "2024-01-09") == ["1"]
+
+
+def test_a_file_waits_for_its_partner(spark, tmp_path):
+    state = tmp_path / "state"
+
+    def revenue_after(files: dict) -> list:
+        data = write_tables(tmp_path / "data", **landed(files))
+        return stream_landed_batches(spark, data, str(state)).collect()
+
+    first = {"order_items_2024-01-01.csv": [ITEM_HEADER, "I,1,P,2,3"], "orders_2024-01-02.csv": [None]}
+    second = {
+        "orders_2024-01-01.csv": [ORDER_HEADER, "1,C,2024-01-01,completed"],
+        "order_items_2024-01-02.csv": [ITEM_HEADER],
+    }
+    assert revenue_after(first) == []
+    assert revenue_after(second) == [(DAY, DAY, 6.0, 1)]
+    assert revenue_after({"notes.txt": ["stray"]}) == [(DAY, DAY, 6.0, 1)]
+    assert DatedFolder(spark, str(state / "output")).failures().collect() == [
+        (date(2024, 1, 2), "missing_columns", "orders_2024-01-02.csv")
+    ]
