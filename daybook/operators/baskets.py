@@ -64,8 +64,8 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
 
     Sets grow one item at a time. A basket is kept as a frequent set in it and the ``tail`` of later
     items that still extend this set to a frequent one, so nothing infrequent is ever expanded. A
-    tail holds only frequent items; at a threshold that is a share of all baskets, their number is at
-    most the mean basket size over that share.
+    tail holds only frequent items; at a threshold that is a share of all baskets, their number is
+    at most the mean basket size over that share.
 
     MLlib's FP-growth has no size limit: a few baskets that share 40 items would give it 2^40 sets.
     """

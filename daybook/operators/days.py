@@ -19,6 +19,11 @@ def whole_series() -> WindowSpec:
     return Window.partitionBy()
 
 
+def broadcast_days(series: DataFrame) -> DataFrame:
+    """Broadcast a frame of at most one short row per day. There are only 3.7 million dates."""
+    return F.broadcast(series)
+
+
 def fill_gaps(series: DataFrame, day: str) -> DataFrame:
     """Add the days missing between the first and the last, with 0 in every other column."""
     last_covered = F.coalesce(F.date_sub(F.lead(day).over(along(day)), 1), day)
@@ -41,8 +46,3 @@ def collect_dates(rows: DataFrame, day: Column | str = "run_date") -> list[date]
 def month_of(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")
-
-
-def in_month(day: str, month: date) -> Column:
-    """Whether the day lies in the month that starts on ``month``, as a range that scans can prune."""
-    return F.col(day).between(month, F.last_day(F.lit(month)))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from daybook.operators.skew import lookup
 
 
-def time_spans(events: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta) -> DataFrame:
+def time_spans(
+    events: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
+) -> DataFrame:
     """The ``first`` and ``last`` event of each key in each ``slot``, in microseconds."""
     return events.groupBy(*keys, _slot(time, tolerance).alias("slot")).agg(
         F.min(F.unix_micros(time)).alias("first"), F.max(F.unix_micros(time)).alias("last")

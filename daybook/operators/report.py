@@ -3,13 +3,14 @@
 Revenue and report both derive from one small summary, so they always describe the same rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.money import line_amount, or_zero, round_to_cents
+from daybook.functions.text import named
 from daybook.operators.revenue import COMPLETED, date_if_status
 from daybook.operators.validation import (
     INVALID_UNIT_PRICE,
@@ -50,12 +51,12 @@ REASON_FIGURES = {
 OUTPUT_FIGURES = ("daily_revenue_rows", "total_revenue", "total_orders_count")
 
 
-def summarize_batches(tagged_orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Count all rows by run date and by the ``order_date`` on which they earn, null if on none.
+def tally_orders(tagged_orders: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of either input, with the verdict on its order and the counts of its items.
 
-    ``tagged_orders`` holds the newest version of each order within each run date.
+    ``tagged_orders`` holds each order's newest version. A rejected one is kept whole in
+    ``rejected_order``.
     """
-    keys = ["run_date", "order_id"]
     reason = F.col(REASON)
     item_counts = (
         tag_item_values(items)
@@ -67,47 +68,48 @@ def summarize_batches(tagged_orders: DataFrame, items: DataFrame) -> DataFrame:
             F.sum(line_amount()).alias("amount"),
         )
     )
+    whole_row = F.struct(*map(named, tagged_orders.columns))
     verdicts = tagged_orders.select(
         *keys,
         "duplicates_removed",
         REASON,
         reason.isNull().alias("is_valid"),
         date_if_status(COMPLETED).alias("completed_on"),
+        F.when(reason.isNotNull(), whole_row).alias("rejected_order"),
     )
-    is_valid = F.coalesce("is_valid", F.lit(False))
-    earns_on = F.when(F.col("line_count") > 0, F.col("completed_on"))
-    return (
-        verdicts.join(item_counts, keys, "full")
-        .groupBy("run_date", earns_on.alias("order_date"))
-        .agg(
-            F.sum("duplicates_removed").alias("duplicate_orders"),
-            F.count_if(is_valid).alias("valid_orders"),
-            *[F.count_if(reason == name).alias(name) for name in ORDER_REASONS],
-            *[F.sum(name).alias(name) for name in (NULL_QUANTITY, INVALID_UNIT_PRICE)],
-            F.sum(F.when(is_valid, F.col("line_count"))).alias("valid_items"),
-            F.sum(F.when(~is_valid, F.col("line_count"))).alias("orphan_items"),
-            round_to_cents(F.sum("amount")).alias("amount"),
-        )
+    return verdicts.join(item_counts, list(keys), "full").fillna(False, ["is_valid"])
+
+
+def summarize(tally: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
+    """Count all rows by batch and by the ``order_date`` on which they earn, null if on none."""
+    is_valid, lines = F.col("is_valid"), F.col("line_count")
+    earns_on = F.when(lines > 0, F.col("completed_on"))
+    return tally.groupBy(*batch_keys, earns_on.alias("order_date")).agg(
+        F.sum("duplicates_removed").alias("duplicate_orders"),
+        F.count_if(is_valid).alias("valid_orders"),
+        *[F.count_if(F.col(REASON) == name).alias(name) for name in ORDER_REASONS],
+        *[F.sum(name).alias(name) for name in (NULL_QUANTITY, INVALID_UNIT_PRICE)],
+        F.sum(F.when(is_valid, lines)).alias("valid_items"),
+        F.sum(F.when(~is_valid, lines)).alias("orphan_items"),
+        round_to_cents(F.sum("amount")).alias("amount"),
     )
 
 
-def batch_revenue(summary: DataFrame) -> DataFrame:
+def batch_revenue(summary: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
     """The rounded daily revenue of each batch."""
     return summary.where(F.col("order_date").isNotNull()).select(
-        "run_date",
+        *batch_keys,
         "order_date",
         F.col("amount").alias("total_revenue"),
         F.col("valid_orders").alias("orders_count"),
     )
 
 
-def batch_figures(summary: DataFrame, run_dates: DataFrame | None = None) -> DataFrame:
-    """One flat row of figures per batch. Batches in ``run_dates`` get one even without rows."""
-    if run_dates is not None:
-        summary = summary.unionByName(run_dates.select("run_date"), allowMissingColumns=True)
-    counts = [name for name in summary.columns if name not in ("run_date", "order_date", "amount")]
+def batch_figures(summary: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
+    """One flat row of figures per batch, with 0 wherever there is nothing to count."""
+    counts = summary.drop(*batch_keys, "order_date", "amount").columns
     earns = F.col("order_date").isNotNull()
-    figures = summary.groupBy("run_date").agg(
+    figures = summary.groupBy(*batch_keys).agg(
         *[or_zero(F.sum(name)).alias(name) for name in counts],
         F.lit(0).cast("bigint").alias("duplicate_items"),
         F.count("order_date").alias("daily_revenue_rows"),

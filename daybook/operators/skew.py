@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.session import shuffle_partitions
+from daybook.session import checkpoint, shuffle_partitions
 
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.01
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 _SALT = "_salt"
 
 
@@ -86,3 +88,22 @@ def lookup(
     salted = rows.withColumn(_SALT, F.spark_partition_id() % ways)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether ``table`` is small enough to be copied to every executor."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) < MAX_BROADCAST_BYTES
+
+
+def lookup_measured(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup``, for a table that is usually small but has no bound.
+
+    The table is computed and measured first. If it fits a broadcast, ``rows`` aren't shuffled.
+    """
+    stored = checkpoint(table)
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return lookup(rows, never_broadcast(stored), keys, how)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import named
-from daybook.operators.skew import HotKeys, lookup, never_broadcast
+from daybook.operators.skew import lookup, lookup_measured, never_broadcast
 
 # A rule maps its rejection reason to the condition that breaks it. Rules apply in their order.
 Rules = Mapping[str, Column]
@@ -18,7 +18,7 @@ NULL_QUANTITY = "null_quantity"
 INVALID_UNIT_PRICE = "invalid_unit_price"
 ORPHAN_ITEM = "orphan_item"
 
-_HAS_ORDER = "_has_order"
+_IS_LISTED = "_is_listed"
 
 
 def order_rules() -> Rules:
@@ -62,20 +62,24 @@ def tag_item_values(items: DataFrame) -> DataFrame:
 
 
 def tag_items(
-    items: DataFrame,
-    valid_orders: DataFrame,
-    keys: Sequence[str] = ("order_id",),
-    hot: HotKeys | None = None,
+    items: DataFrame, valid_orders: DataFrame, keys: Sequence[str] = ("order_id",)
 ) -> DataFrame:
     """Add ``rejection_reason`` to cleaned items, by their values and then by their order.
 
     ``valid_orders`` has one row per key. Its status plays no part, and a null key finds no order.
     """
-    parents = valid_orders.select(*keys, F.lit(True).alias(_HAS_ORDER))
-    rules = {**item_value_rules(), ORPHAN_ITEM: F.col(_HAS_ORDER).isNull()}
-    return lookup(items, never_broadcast(parents), keys, "left", hot).select(
-        *map(named, items.columns), first_failure(rules).alias(REASON)
-    )
+    parents = never_broadcast(valid_orders.select(*keys, F.lit(True).alias(_IS_LISTED)))
+    return _tag_joined(items, lookup(items, parents, keys, "left"), F.isnull(_IS_LISTED))
+
+
+def tag_items_by_orphan_keys(items: DataFrame, orphan_keys: DataFrame) -> DataFrame:
+    """Like ``tag_items``, when the distinct keys without a valid order are already known.
+
+    There are far fewer of those than valid keys, so the items can often be tagged where they lie.
+    """
+    marks = orphan_keys.withColumn(_IS_LISTED, F.lit(True))
+    joined = lookup_measured(items, marks, orphan_keys.columns, "left")
+    return _tag_joined(items, joined, F.isnull("order_id") | F.col(_IS_LISTED))
 
 
 def valid_rows(tagged: DataFrame) -> DataFrame:
@@ -88,5 +92,10 @@ def rejected_rows(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col(REASON).isNotNull())
 
 
+def _tag_joined(items: DataFrame, joined: DataFrame, is_orphan: Column) -> DataFrame:
+    reason = first_failure({**item_value_rules(), ORPHAN_ITEM: is_orphan})
+    return joined.select(*map(named, items.columns), reason.alias(REASON))
+
+
 def _failures(rules: Rules) -> list[Column]:
     return [F.when(broken, reason) for reason, broken in rules.items()]

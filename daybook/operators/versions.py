@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.text import named
 
+# The first field of a ``version`` struct, for the schemas of tables that store one.
+PRECEDENCE_FIELD = "_precedence: struct<age: bigint, line_id: bigint>"
+
 _AGE_WITHOUT_TIME = 2**63 - 1
 
 

@@ -87,7 +87,7 @@ def sketch_days(valid_orders: DataFrame) -> DataFrame:
 
 
 def estimate_customers(sketches: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """The distinct customers of each day, and of the ``days`` that end with it, from the sketches."""
+    """The estimated distinct customers of each day, and of the ``days`` that end with it."""
     is_own = F.col("order_date") == F.col("span_end")
     span_ends = F.sequence("order_date", F.date_add("order_date", days - 1))
     return (

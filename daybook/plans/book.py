@@ -32,9 +32,9 @@ class Book:
     The order of these steps matters: an invalid newest version hides a valid older one, and the
     order's items become orphans. Items are never deduplicated.
 
-    Both inputs carry ``run_date``, and the orders carry their place in delivery order as
-    ``line_id``. With ``per_run_date`` every run date is a batch of its own: versions compete, and
-    items find their order, only within it. Otherwise all rows form one batch.
+    The orders carry their place in delivery order as ``line_id``. With ``per_run_date`` every
+    ``run_date`` is a batch of its own: versions compete, and items find their order, only within
+    it. Otherwise all rows form one batch.
     """
 
     def __init__(
@@ -59,7 +59,8 @@ class Book:
     @cached_property
     def run_dates(self) -> DataFrame:
         """The run dates found in either input."""
-        return self.raw_orders.select("run_date").union(self.raw_items.select("run_date")).distinct()
+        both = self.raw_orders.select("run_date").union(self.raw_items.select("run_date"))
+        return both.distinct()
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -79,7 +80,8 @@ class Book:
     @cached_property
     def orders(self) -> DataFrame:
         """Like ``whole_orders``, but extra columns are neither read nor shuffled."""
-        narrow = self.versions.select("line_id", *REQUIRED_ORDER_FIELDS, "ingested_at", "run_date")
+        needed = ("line_id", *REQUIRED_ORDER_FIELDS, "ingested_at", "run_date")
+        narrow = self.versions.select([name for name in self.versions.columns if name in needed])
         return tag_orders(newest_versions(narrow, self.keys))
 
     @cached_property
@@ -95,7 +97,7 @@ class Book:
     @cached_property
     def tagged_items(self) -> DataFrame:
         """Every item with its ``rejection_reason``."""
-        return tag_items(self.items, self.valid_orders, self.keys, self.hot_orders)
+        return tag_items(self.items, self.valid_orders, self.keys)
 
     @cached_property
     def revenue_lines(self) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.days import collect_dates
-from daybook.operators.report import batch_figures, flatten_report, summarize_batches
+from daybook.operators.report import batch_figures, flatten_report, summarize, tally_orders
 from daybook.operators.validation import REASON, rejected_rows
 from daybook.plans.book import Book, stack_sources
 from daybook.plans.daily.batch import process_batches
-from daybook.session import scratch_folder
+from daybook.session import checkpoint, scratch_folder
 from daybook.sources.outputs import DatedFolder
 from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
 
@@ -44,16 +44,18 @@ def backfill_batches(
     return folder.revenue()
 
 
-def quality_figures(book: Book, run_dates: DataFrame | None = None) -> DataFrame:
-    """The flat figures of each batch of a book that is kept per run date."""
-    return batch_figures(summarize_batches(book.orders, book.items), run_dates)
+def quality_figures(book: Book) -> DataFrame:
+    """The flat figures of each batch of a book, from one pass over each input."""
+    tally = tally_orders(book.orders, book.items, book.keys)
+    return batch_figures(summarize(tally, book.batch_keys), book.batch_keys)
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the nested JSON report of every run date, and return the stored figures flat."""
     started_at = datetime.now(timezone.utc)
     folder = DatedFolder(spark, output_dir or scratch_folder(spark, "reports"))
-    folder.write_reports(quality_figures(Book.read(spark, data_dir, per_run_date=True)), started_at)
+    figures = checkpoint(quality_figures(Book.read(spark, data_dir, per_run_date=True)))
+    folder.write_reports(figures, started_at)
     return flatten_report(folder.reports())
 
 

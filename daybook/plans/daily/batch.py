@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.text import NULL_TOKENS
-from daybook.operators.report import batch_figures, batch_revenue, summarize_batches
-from daybook.operators.validation import rejected_rows, tag_items, valid_rows
+from daybook.operators.report import batch_figures, batch_revenue, summarize, tally_orders
+from daybook.operators.validation import rejected_rows, tag_items_by_orphan_keys
 from daybook.plans.book import Book
 from daybook.session import cached, checkpoint, scratch_folder
-from daybook.sources.csv_files import export_batch, parse_run_date, read_batch
+from daybook.sources.csv_files import (
+    catching_malformed_records,
+    export_batch,
+    parse_run_date,
+    read_batch,
+)
 from daybook.sources.outputs import Outputs, RunFolder
 from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
 
@@ -20,28 +25,27 @@ from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
 REDELIVERY_DATE = "2025-03-31"
 
 
-def one_run_date(spark: SparkSession, run_date: date) -> DataFrame:
-    """A frame of run dates that holds just this one."""
-    return spark.range(1, numPartitions=1).select(F.lit(run_date).alias("run_date"))
-
-
 @contextmanager
 def process_batches(book: Book, run_dates: DataFrame | None = None) -> Iterator[Outputs]:
-    """Apply the daily rules to all batches of a book that is kept per run date.
+    """Apply the daily rules to all batches of a book.
 
     Both inputs have been read in full when the block starts, so bad input fails before anything
     is written. ``run_dates`` names batches that get a report even if they have no rows.
     """
     started_at = datetime.now(timezone.utc)
-    orders = book.whole_orders
-    with cached(orders):
-        summary = checkpoint(summarize_batches(orders, book.items))
-        items = tag_items(book.items, valid_rows(orders), book.keys, book.hot_orders)
+    tally = tally_orders(book.whole_orders, book.items, book.keys)
+    with cached(tally):
+        summary = checkpoint(summarize(tally, book.batch_keys))
+        if run_dates is not None:
+            summary = summary.unionByName(run_dates.select("run_date"), allowMissingColumns=True)
+        orders = rejected_rows(tally).select("rejected_order.*")
+        orphan_keys = tally.where(~F.col("is_valid")).select(book.keys)
+        items = tag_items_by_orphan_keys(book.items, orphan_keys)
         yield Outputs(
-            revenue=batch_revenue(summary),
-            rejected_orders=rejected_rows(orders).drop("line_id", "duplicates_removed"),
+            revenue=batch_revenue(summary, book.batch_keys),
+            rejected_orders=orders.drop("line_id", "duplicates_removed"),
             rejected_items=rejected_rows(items),
-            figures=batch_figures(summary, run_dates),
+            figures=batch_figures(summary, book.batch_keys),
             started_at=started_at,
         )
 
@@ -51,10 +55,9 @@ def process_files(
     spark: SparkSession, run_date: date, input_dir: str, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> Iterator[Outputs]:
     """Apply the daily rules to the two CSV files of a run date, parsing each file once."""
-    raw_orders, raw_items = read_batch(spark, input_dir, run_date)
-    book = Book(raw_orders, raw_items, per_run_date=True, null_tokens=null_tokens)
-    with cached(book.items), process_batches(book, one_run_date(spark, run_date)) as outputs:
-        yield outputs
+    book = Book(*read_batch(spark, input_dir, run_date), null_tokens=null_tokens)
+    with catching_malformed_records(), cached(book.items), process_batches(book) as outputs:
+        yield outputs.each(lambda rows: rows.withColumn("run_date", F.lit(run_date)))
 
 
 def run_daily_job(
@@ -82,7 +85,7 @@ def run_batch(
     output_dir: str | None = None,
     run_date: str = REDELIVERY_DATE,
 ) -> DataFrame:
-    """Deliver both raw tables as one pair of CSV files, run the daily job, and return its revenue."""
+    """Deliver both raw tables as one CSV batch, run the daily job, and return its revenue."""
     scratch = scratch_folder(spark, "batch")
     raw_orders, raw_items = RAW_ORDERS.read(spark, data_dir), RAW_ITEMS.read(spark, data_dir)
     export_batch(raw_orders, raw_items, f"{scratch}/input", parse_run_date(run_date))

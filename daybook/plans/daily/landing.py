@@ -108,9 +108,8 @@ def run_ready_batches(landing: Landing, folder: DatedFolder) -> None:
         with process_landed(landing, batches.where(is_ready)) as outputs:
             folder.write(outputs, [day for day, state in states.items() if state == READY])
 
-    run_together(
-        landing.spark, write_outputs, lambda: folder.write_failures(batches.where(~is_ready), states)
-    )
+    broken = batches.where(~is_ready)
+    run_together(landing.spark, write_outputs, lambda: folder.write_failures(broken, states))
 
 
 def run_landed_batches(

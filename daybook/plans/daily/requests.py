@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.parsing import parse_plain_date
+from daybook.operators.days import broadcast_days
 from daybook.plans.daily.landing import process_landed
 from daybook.session import cached, checkpoint, run_together, scratch_folder
-from daybook.sources.landed import MISSING_FILE, READY, Landing
+from daybook.sources.csv_files import MISSING_FILE
+from daybook.sources.landed import READY, Landing
 from daybook.sources.outputs import RunFolder
 from daybook.sources.tables import RUN_REQUESTS
 
@@ -55,7 +57,7 @@ def judge_requests(requests: DataFrame, batches: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     held = F.last(F.when(succeeds, F.col("run_date")), ignorenulls=True).over(so_far)
-    return parsed.join(F.broadcast(batches), "run_date", "left").select(
+    return parsed.join(broadcast_days(batches), "run_date", "left").select(
         "request_id", "output_dir", outcome.alias("outcome"), held.alias("held_run_date")
     )
 
@@ -86,7 +88,7 @@ def serve_requests(requests: DataFrame, landing: Landing, output_root: str) -> D
         F.col("total_revenue").cast("double").alias("held_revenue"),
         (F.col("rejected_orders") + F.col("rejected_items")).alias("held_rejects"),
     )
-    return judged.join(F.broadcast(held), "held_run_date", "left").select(
+    return judged.join(broadcast_days(held), "held_run_date", "left").select(
         *judged.columns, "held_revenue", "held_rejects"
     )
 

@@ -11,7 +11,7 @@ from daybook.sources.formats import PARQUET
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order version with trimmed text, a lower-case status, and null for what is unreadable."""
+    """Every order version with trimmed text, a lower-case status, and null where unreadable."""
     return Book.read(spark, data_dir).versions
 
 
@@ -71,4 +71,4 @@ def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders per order date, in date order, straight from the raw tables."""
     days = Book.read(spark, data_dir).daily_revenue
-    return days.select("order_date", as_double("total_revenue"), "orders_count").orderBy("order_date")
+    return days.withColumn("total_revenue", as_double("total_revenue")).orderBy("order_date")

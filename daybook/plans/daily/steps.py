@@ -12,9 +12,7 @@ from daybook.operators.cleaning import text_columns
 from daybook.operators.validation import REASON, rejected_rows
 from daybook.plans.book import Book, stack_sources
 from daybook.plans.daily.backfill import list_rejects, quality_figures
-from daybook.plans.daily.batch import REDELIVERY_DATE, one_run_date
-from daybook.session import run_together, scratch_folder
-from daybook.sources.csv_files import parse_run_date
+from daybook.session import checkpoint, run_together, scratch_folder
 from daybook.sources.outputs import REJECTED_ITEMS, REJECTED_ORDERS, RunFolder
 from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
 
@@ -194,9 +192,11 @@ def rejects_csv_sink(
 def report_json_sink(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write only the nested report, as JSON, and return its stored figures flat."""
+    """Write only the nested report, as JSON and dated today, and return its stored figures flat."""
     folder = RunFolder(spark, output_dir or scratch_folder(spark, "report"))
-    folder.write_report(_figures(spark, data_dir), datetime.now(timezone.utc))
+    now = datetime.now(timezone.utc)
+    figures = checkpoint(_figures(spark, data_dir))
+    folder.write_report(figures.withColumn("run_date", F.lit(now.date())), now)
     return report.flatten_report(folder.report()).drop("run_date")
 
 
@@ -217,10 +217,4 @@ def _readings(raw: DataFrame, columns: list[str], parse: parsing.Parser) -> Data
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one row of quality figures of all stored rows taken as a single batch."""
-    run_date = parse_run_date(REDELIVERY_DATE)
-    raw_orders, raw_items = (
-        table.read(spark, data_dir).withColumn("run_date", F.lit(run_date))
-        for table in (RAW_ORDERS, RAW_ITEMS)
-    )
-    book = Book(raw_orders, raw_items, per_run_date=True)
-    return quality_figures(book, one_run_date(spark, run_date))
+    return quality_figures(Book.read(spark, data_dir))

@@ -1,14 +1,13 @@
 """A stored table of current orders, into which each delivery is merged."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.days import collect_dates, in_month, month_of
+from daybook.operators.days import collect_dates
 from daybook.operators.validation import tag_orders
 from daybook.operators.versions import version
 from daybook.plans.book import Book
+from daybook.plans.history.catch_up import catch_up
 from daybook.session import run_together, scratch_folder
 from daybook.sources.store import Increment, Store, StoredTable
 
@@ -60,10 +59,8 @@ def merge_versions(increment: Increment, versions: DataFrame) -> None:
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge in each month of deliveries that the store lacks, and return the current orders."""
+    """Merge in the deliveries that the store lacks, month by month, and return the table."""
     store = Store(spark, store_dir or scratch_folder(spark, "current-orders"))
     versions = Book.read(spark, data_dir).versions
-    for month in collect_dates(versions, month_of("run_date")):
-        delivery = versions.where(in_month("run_date", month))
-        store.apply(str(month), partial(merge_versions, versions=delivery))
-    return store.read(CURRENT_ORDERS)
+    catch_up(store, collect_dates(versions), merge_versions, versions)
+    return store.latest().read(CURRENT_ORDERS)

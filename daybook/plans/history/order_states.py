@@ -49,8 +49,8 @@ def order_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the table ``order_history`` with every order's states, and return it."""
-    history = state_history(Book.read(spark, data_dir).versions)
-    return PARQUET.replace(history, f"{output_dir or scratch_folder(spark, 'history')}/order_history")
+    path = f"{output_dir or scratch_folder(spark, 'history')}/order_history"
+    return PARQUET.replace(state_history(Book.read(spark, data_dir).versions), path)
 
 
 def summarize_transitions(versions: DataFrame) -> DataFrame:

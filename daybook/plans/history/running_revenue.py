@@ -1,26 +1,27 @@
-"""A stored daily revenue table that each delivery corrects, without earlier ones being read again."""
+"""A stored daily revenue table that each delivery corrects, without reading earlier ones again."""
 
-from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.money import AMOUNT_TYPE, line_amount, round_to_cents
-from daybook.operators.days import collect_dates, in_month, month_of
+from daybook.functions.money import AMOUNT_TYPE, add_amounts, line_amount, round_to_cents
+from daybook.operators.days import collect_dates
 from daybook.operators.revenue import COMPLETED, date_if_status
-from daybook.operators.versions import version
+from daybook.operators.skew import never_broadcast
+from daybook.operators.versions import PRECEDENCE_FIELD, version
 from daybook.plans.book import Book
+from daybook.plans.history.catch_up import applied_dates, catch_up
 from daybook.session import empty_frame, scratch_folder
 from daybook.sources.outputs import REVENUE_SCHEMA
-from daybook.sources.store import Increment, Store, StoredTable
+from daybook.sources.store import Increment, Snapshot, Store, StoredTable
 
-# One row per order id seen in an order or an item. ``earns_on`` is the order date if the winning
-# version is valid and completed. ``amount`` totals the items with good values, and is null without
-# any. The ``previous_`` columns hold both as they were before the row's last change.
+# One row per order id seen in an order or an item. ``winner.earns_on`` is the order date if the
+# winning version is valid and completed. ``amount`` totals the items with good values, and is null
+# without any. The ``previous_`` columns hold both as they were before the row's last change.
 ORDER_ACCOUNTS = StoredTable(
     "order_accounts",
-    f"""order_id string, line_id bigint, ingested_at timestamp, earns_on date, amount {AMOUNT_TYPE},
+    f"""order_id string, winner struct<{PRECEDENCE_FIELD}, earns_on: date>, amount {AMOUNT_TYPE},
     previous_earns_on date, previous_amount {AMOUNT_TYPE}""",
     keys=("order_id",),
 )
@@ -29,40 +30,44 @@ DAILY_REVENUE = StoredTable(
 )
 
 
-def account_entries(versions: DataFrame, items: DataFrame) -> DataFrame:
-    """Cleaned versions and items, batch or streaming, as one frame of entries to order accounts."""
-    from_orders = versions.select(
-        "order_id", "line_id", "ingested_at", date_if_status(COMPLETED).alias("earns_on"), "run_date"
-    )
-    from_items = items.select("order_id", line_amount().alias("amount"), "run_date")
-    entries = from_orders.unionByName(from_items, allowMissingColumns=True)
-    return entries.where(F.col("order_id").isNotNull())
+def version_entries(versions: DataFrame) -> DataFrame:
+    """What the accounts need of cleaned order versions."""
+    contender = version(date_if_status(COMPLETED).alias("earns_on"))
+    return versions.select("order_id", contender.alias("winner"), "run_date")
+
+
+def item_entries(items: DataFrame) -> DataFrame:
+    """What the accounts need of cleaned items."""
+    return items.select("order_id", line_amount().alias("amount"), "run_date")
 
 
-def post_entries(increment: Increment, entries: DataFrame) -> None:
-    """Update the accounts that ``entries`` touch, and move the differences into the daily table.
+def post_entries(increment: Increment, versions: DataFrame, items: DataFrame) -> None:
+    """Update the accounts that the entries touch, and move the differences into the daily table.
 
     An item whose order hasn't come waits in the account. Days keep their exact sums, so rounding
     errors never build up.
     """
-    stored = increment.read(ORDER_ACCOUNTS, matching=entries.select("order_id")).withColumns(
-        {"previous_earns_on": F.col("earns_on"), "previous_amount": F.col("amount")}
-    )
-    contender = F.when(F.col("line_id").isNotNull(), version("line_id", "ingested_at", "earns_on"))
+    winners = versions.groupBy("order_id").agg(F.min("winner").alias("new_winner"))
+    amounts = items.groupBy("order_id").agg(F.sum("amount").alias("new_amount"))
+    touched = versions.select("order_id").union(items.select("order_id"))
+    stored = increment.read(ORDER_ACCOUNTS, matching=touched)
+    amount, new_amount = F.col("amount"), F.col("new_amount")
+    has_items = amount.isNotNull() | new_amount.isNotNull()
     accounts = (
-        stored.unionByName(entries, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            F.min(contender).alias("winner"),
-            F.sum("amount").alias("amount"),
-            F.max("previous_earns_on").alias("previous_earns_on"),
-            F.max("previous_amount").alias("previous_amount"),
+        winners.join(amounts, "order_id", "full")
+        .where(F.col("order_id").isNotNull())
+        .join(never_broadcast(stored), "order_id", "left")
+        .select(
+            "order_id",
+            F.least("winner", "new_winner").alias("winner"),
+            F.when(has_items, add_amounts(amount, new_amount)).alias("amount"),
+            F.col("winner.earns_on").alias("previous_earns_on"),
+            amount.alias("previous_amount"),
         )
-        .select("*", "winner.*")
     )
     changed = increment.upsert(ORDER_ACCOUNTS, accounts)
 
-    added = _posting("earns_on", F.col("amount"), 1)
+    added = _posting("winner.earns_on", amount, 1)
     withdrawn = _posting("previous_earns_on", -F.col("previous_amount"), -1)
     days = (
         changed.select(F.inline(F.array(added, withdrawn)))
@@ -74,9 +79,9 @@ def post_entries(increment: Increment, entries: DataFrame) -> None:
     increment.replace(DAILY_REVENUE, days.where(F.col("orders_count") > 0))
 
 
-def stored_revenue(store: Store, after: str | None = None) -> DataFrame:
-    """The rounded daily revenue as it is now, or as it stood after an increment."""
-    return store.read(DAILY_REVENUE, after).select(
+def stored_revenue(snapshot: Snapshot) -> DataFrame:
+    """The rounded daily revenue of a snapshot."""
+    return snapshot.read(DAILY_REVENUE).select(
         "order_date",
         round_to_cents("exact_revenue").cast("double").alias("total_revenue"),
         "orders_count",
@@ -86,16 +91,16 @@ def stored_revenue(store: Store, after: str | None = None) -> DataFrame:
 def incremental_daily_revenue(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Post each month of deliveries that the store lacks, and return the table after every month."""
+    """Post the deliveries that the store lacks, and return the table as of each month's end."""
     store = Store(spark, store_dir or scratch_folder(spark, "running-revenue"))
     book = Book.read(spark, data_dir)
-    entries = account_entries(book.versions, book.items)
-    for month in collect_dates(book.run_dates, month_of("run_date")):
-        delivery = entries.where(in_month("run_date", month))
-        store.apply(str(month), partial(post_entries, entries=delivery))
+    entries = version_entries(book.versions), item_entries(book.items)
+    catch_up(store, collect_dates(book.run_dates), post_entries, *entries)
+
+    month_ends = {applied_dates(state)[-1].replace(day=1): state for state in store.history()}
     snapshots = [
-        stored_revenue(store, month).withColumn("load_month", F.lit(date.fromisoformat(month)))
-        for month in store.applied
+        stored_revenue(state).withColumn("load_month", F.lit(month))
+        for month, state in month_ends.items()
     ]
     nothing = empty_frame(spark, f"load_month date, {REVENUE_SCHEMA}")
     return reduce(DataFrame.unionByName, snapshots, nothing)

@@ -81,7 +81,7 @@ def _deviations(figures: DataFrame) -> DataFrame:
 def _learn_whitening(batches: DataFrame) -> np.ndarray:
     """The matrix that turns the deviations of normal batches into uncorrelated ones."""
     identity = np.identity(len(_VOLUMES + _ORDER_COUNTS + _ITEM_COUNTS))
-    clipped = F.transform("deviations", lambda z: F.greatest(F.least(z, F.lit(_CLIP)), F.lit(-_CLIP)))
+    clipped = F.transform("deviations", lambda z: F.signum(z) * F.least(F.abs(z), F.lit(_CLIP)))
     products = F.flatten(F.transform(clipped, lambda a: F.transform(clipped, lambda b: a * b)))
     covariance = identity.copy()
     for index, mean in batches.select(F.posexplode(products)).groupBy("pos").avg("col").collect():

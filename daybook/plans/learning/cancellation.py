@@ -121,7 +121,9 @@ def predict_cancellation(
 def _features(excess_cancelled: Column, settled: Column) -> Column:
     """The order's size and value, its customer's record, and the UTC hour at which it came in."""
     hour = F.floor(F.pmod(F.unix_seconds("ingested_at"), 86_400) / 3_600)
-    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: hour.eqNullSafe(h).cast("double"))
+    hours = F.transform(
+        F.sequence(F.lit(0), F.lit(23)), lambda each: hour.eqNullSafe(each).cast("double")
+    )
     measures = F.array(
         F.log1p(or_zero("line_count")),
         F.log1p(F.greatest("amount", F.lit(0))),

@@ -21,22 +21,18 @@ def backtest_forecast(daily_revenue: DataFrame, held_out_days: int = HELD_OUT_DA
     relative to the profile, without outliers such as sales events and missing files. There are no
     rows unless the series also covers the baseline's days.
     """
-    series = whole_series()
+    series, same_weekday = whole_series(), Window.partitionBy(F.weekday("order_date"))
+    # Day 0 is the last one to learn from.
+    last_known = F.date_sub(F.max("order_date").over(series), held_out_days)
     day, level = F.col("day"), F.col("level")
-    is_learning = day.between(1 - MEMORY_DAYS, 0)
-    known = F.when(is_learning, F.col("actual_revenue"))
-    same_weekday = Window.partitionBy(F.weekday("order_date"))
-    usual_level = F.when(
-        F.col("deviation") <= OUTLIER_DEVIATIONS * F.col("usual_deviation"), level
-    )
-    trend = F.regr_intercept(usual_level, day).over(series) + day * F.regr_slope(
-        usual_level, day
-    ).over(series)
+    known = F.when(day.between(1 - MEMORY_DAYS, 0), F.col("actual_revenue"))
     recent = F.when(day.between(1 - BASELINE_DAYS, 0), F.col("total_revenue"))
+    usual = F.when(F.col("deviation") <= OUTLIER_DEVIATIONS * F.col("usual_deviation"), level)
+    trend = F.regr_intercept(usual, day).over(series) + day * F.regr_slope(usual, day).over(series)
     return (
         fill_gaps(daily_revenue, "order_date")
         .withColumn("actual_revenue", F.col("total_revenue").cast("double"))
-        .withColumn("day", F.date_diff("order_date", F.max("order_date").over(series)) + held_out_days)
+        .withColumn("day", F.date_diff("order_date", last_known))
         .withColumn("profile", F.median(known).over(same_weekday))
         .withColumn("level", ratio(known, F.col("profile")))
         .withColumn("deviation", F.abs(level - F.median(level).over(series)))

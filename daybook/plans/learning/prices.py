@@ -43,7 +43,8 @@ def estimate_prices(items: DataFrame) -> DataFrame:
         days.agg(F.percentile_approx("price", 0.5, _MEDIAN_ACCURACY)).scalar(),
     )
     return (
-        days.select("product_id", "run_date", "item_count", "units", estimate.alias("estimated_price"))
+        days.withColumn("estimated_price", estimate)
+        .drop("prices", "price")
         .where(F.col("item_count") > 0)
         .withColumn("estimated_amount", F.col("units") * F.col("estimated_price"))
     )

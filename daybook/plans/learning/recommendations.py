@@ -28,7 +28,9 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
 
     The ``score`` is the number of buyers in the customer's group, and 0 for a mere best seller.
     """
-    owned = checkpoint(purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders")))
+    owned = checkpoint(
+        purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders"))
+    )
     popularity = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     rated = lookup(owned, popularity, ["product_id"])
     customers = checkpoint(
@@ -78,9 +80,8 @@ def _candidates(customers: DataFrame, rankings: DataFrame, count: int) -> DataFr
     pages = rankings.groupBy("group", F.ceil(F.col("position") / _PAGE_SIZE).alias("page")).agg(
         F.collect_list(F.struct("position", "product_id", "score", "buyers")).alias("entries")
     )
-    wanted = customers.withColumn("group", F.explode(F.array("group", F.lit(_EVERYONE)))).withColumn(
-        "page", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE)))
-    )
+    in_both = customers.withColumn("group", F.explode(F.array("group", F.lit(_EVERYONE))))
+    wanted = in_both.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE))))
     return (
         lookup(wanted, pages, ["group", "page"])
         .select("customer_id", "owned", F.inline("entries"))

@@ -48,7 +48,9 @@ def segment_customers(customers: DataFrame, segments: int = SEGMENTS, seed: int
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with one of five segments."""
     customers = summarize_customers(Book.read(spark, data_dir).order_revenue)
-    return segment_customers(customers.select("customer_id", "recency_days", "order_count", "revenue"))
+    return segment_customers(
+        customers.select("customer_id", "recency_days", "order_count", "revenue")
+    )
 
 
 def _in_grid_units(rows: DataFrame, coordinates: list[Column]) -> Column:

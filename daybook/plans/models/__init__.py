@@ -1,5 +1,6 @@
 """The warehouse models: staging relations, the revenue mart and their audits.
 
-They follow SQL conventions rather than the daily job's rules. Only plain spaces are trimmed, tokens
-such as ``NA`` stay text, numbers have two places, casts have no fallback and nothing is quarantined.
+They follow SQL conventions rather than the daily job's rules. Only plain spaces are trimmed,
+tokens such as ``NA`` stay text, numbers have two places, casts have no fallback, and nothing is
+quarantined.
 """

@@ -36,13 +36,14 @@ def build_manifest(orders: DataFrame, items: DataFrame) -> DataFrame:
 def publish_tables(book: Book, output_dir: str) -> DataFrame:
     """Replace ``orders`` and ``order_items``, and then the manifest, which is returned.
 
-    The manifest is computed from the stored files, and is empty while the tables are being replaced.
+    The manifest is computed from the stored files, and is empty while they are being replaced.
     """
     manifest_path = f"{output_dir}/manifest.json"
     orders = valid_rows(book.whole_orders).drop("duplicates_removed")
     orders = orders.withColumn("order_month", month_of("order_date"))
     months = never_broadcast(orders.select("order_id", "order_month"))
-    items = lookup(priced_lines(book.items).drop("amount"), months, ["order_id"], hot=book.hot_orders)
+    priced = priced_lines(book.items).drop("amount")
+    items = lookup(priced, months, ["order_id"], hot=book.hot_orders)
     JSON.withdraw(book.spark, manifest_path, MANIFEST_SCHEMA)
     with cached(orders):
         stored = run_together(

@@ -52,7 +52,8 @@ def tied_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ties(versions: DataFrame) -> DataFrame:
-    variants = versions.groupBy("order_id", "ingested_at", "customer_id", "order_date", "status").agg(
+    content = ("customer_id", "order_date", "status")
+    variants = versions.groupBy("order_id", "ingested_at", *content).agg(
         F.count("*").alias("rows"), F.min("line_id").alias("line_id")
     )
     is_completed = F.col("status").eqNullSafe(COMPLETED)

@@ -20,15 +20,13 @@ def find_heavy_keys(keys: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     on. So all that reach the share are reported, and none below half of it.
     """
     counters = F.lit(math.ceil(28 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("key_value"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
     return (
         keys.where(F.col("key_value").isNotNull())
         .groupBy("key_column", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", F.col("key_value"), counters).alias("sketch"),
-        )
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("key_column")
         .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
         .select("key_column", F.inline(top).alias("key_value", "estimated_rows"), "total_rows")

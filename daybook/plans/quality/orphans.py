@@ -43,7 +43,7 @@ def explain_orphans(book: Book) -> DataFrame:
 
 
 def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why items are orphans: no key, a rejected order, a damaged key, or an order that never came."""
+    """Why items are orphans: no key, a damaged key, or an order rejected or never delivered."""
     return explain_orphans(Book.read(spark, data_dir))
 
 
@@ -51,11 +51,10 @@ def retry_orphans(book: Book) -> DataFrame:
     """The items that are orphans in their own batch, with the first day their order is valid."""
     keys = ["order_id", "run_date"]
     valid_status = F.when(is_valid_order(), F.col("status")).alias("valid_status")
+    known_status = F.col("known.valid_status")
     release = F.when(
-        F.col("known.valid_status").isNotNull(),
-        F.struct(
-            F.col("run_date").alias("released_on"), F.col("known.valid_status").alias("order_status")
-        ),
+        known_status.isNotNull(),
+        F.struct(F.col("run_date").alias("released_on"), known_status.alias("order_status")),
     )
     from_today_on = (
         Window.partitionBy("order_id")
@@ -109,7 +108,7 @@ def screen_items(items: DataFrame, known_keys: BloomTable) -> DataFrame:
 def approx_orphan_screen(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a Bloom filter of all delivered order keys, and list the item keys that it rules out."""
+    """Store a Bloom filter of all order keys, and list the item keys that it rules out."""
     path = f"{output_dir or scratch_folder(spark, 'screen')}/known_order_keys"
     book = Book.read(spark, data_dir)
     keys = book.versions.select("order_id").dropna()

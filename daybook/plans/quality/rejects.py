@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import as_double, line_amount
 from daybook.operators import validation
-from daybook.operators.days import month_of
+from daybook.operators.days import broadcast_days, month_of
 from daybook.operators.revenue import COMPLETED
 from daybook.operators.sampling import sample_per_group
 from daybook.operators.validation import ORPHAN_ITEM, REASON, all_failures
@@ -73,15 +73,14 @@ def account_for_items(book: Book) -> DataFrame:
         .when(status == COMPLETED, "recognized")
         .otherwise("not_completed")
     )
+    order_status = F.when(reason.isNull(), status).alias("order_status")
     buckets = (
         book.join_valid_orders(per_order, "left")
-        .groupBy(
-            "run_month", bucket.alias("bucket"), F.when(reason.isNull(), status).alias("order_status")
-        )
+        .groupBy("run_month", bucket.alias("bucket"), order_status)
         .agg(F.sum("items").alias("item_count"), F.sum("amount").alias("amount"))
     )
     months = book.raw_items.groupBy(run_month).agg(F.count("*").alias("month_items"))
-    return buckets.join(F.broadcast(months), "run_month").select(
+    return buckets.join(broadcast_days(months), "run_month").select(
         "run_month",
         "bucket",
         "order_status",

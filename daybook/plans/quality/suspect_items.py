@@ -7,7 +7,7 @@ from daybook.functions.money import ratio
 from daybook.operators.cleaning import where_parsed
 from daybook.operators.ordered import medians
 from daybook.operators.revenue import priced_lines
-from daybook.operators.skew import find_hot_keys, lookup
+from daybook.operators.skew import find_hot_keys, lookup_measured
 from daybook.plans.book import Book
 
 
@@ -19,13 +19,14 @@ def find_repeats(book: Book) -> DataFrame:
     # Few items repeat, so the single ones are dropped ahead of the costly distinct counts.
     copies = F.count("*").over(Window.partitionBy(keys))
     repeats = ordinary.withColumn("copies", copies).where(F.col("copies") > 1).drop("copies")
+    variant = F.struct("product_id", "quantity", "unit_price")
     totals = (
         (repeats if hot is None else repeats.unionByName(hot))
         .groupBy(keys)
         .agg(
             F.count("*").alias("copy_count"),
             F.count_distinct("run_date").alias("batch_count"),
-            F.count_distinct(F.struct("product_id", "quantity", "unit_price")).alias("variant_count"),
+            F.count_distinct(variant).alias("variant_count"),
             F.sum("amount").cast("double").alias("counted_amount"),
             F.min("amount").cast("double").alias("min_amount"),
             F.max("amount").cast("double").alias("max_amount"),
@@ -49,7 +50,7 @@ def find_price_outliers(items: DataFrame, factor: int = 5, min_prices: int = 5)
     priced = where_parsed(items, F.col("product_id").isNotNull() & (price > 0))
     usual = medians(priced, ["product_id"], "unit_price").where(F.col("value_count") >= min_prices)
     return (
-        lookup(priced, usual, ["product_id"], hot=find_hot_keys(items, ["product_id"]))
+        lookup_measured(priced, usual, ["product_id"])
         .where((price > median * factor) | (price * factor < median))
         .select(
             "run_date",

@@ -1,13 +1,16 @@
 """The dated pair of CSV files that makes up a batch.
 
-Either file may also be a folder of part files with equal headers, taken in the order of their names.
+Either file may also be a folder of numbered part files with equal headers.
 """
 
 import csv
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,11 +31,38 @@ REQUIRED_COLUMNS = {
     ITEMS: ("order_id", "quantity", "unit_price", "ingested_at"),
 }
 
+# What can be wrong with a file, in the order in which it is examined.
+MISSING_FILE = "missing_file"
+MISSING_COLUMNS = "missing_columns"
+MALFORMED_RECORD = "malformed_record"
+
 # Names that the job gives to columns of its own.
 _RESERVED_NAMES = ("", "line_id", "run_date", "duplicates_removed", REASON)
 _UNEVEN_RECORD = "_uneven_record"
 
 
+class BrokenFileError(ValueError):
+    """A file that cannot be loaded, however often that is tried."""
+
+    def __init__(self, path: str, fault: str, detail: str):
+        super().__init__(f"{path} {detail}")
+        self.path = path
+        self.fault = fault
+
+
+@contextmanager
+def catching_malformed_records() -> Iterator[None]:
+    """Turn the failure of a task that has met a malformed record into a ``BrokenFileError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        found = re.search(r"Malformed record in '(.+?)': (.*)", str(error))
+        if not found:
+            raise
+        detail = f"has a malformed record: {found[2]}"
+        raise BrokenFileError(found[1], MALFORMED_RECORD, detail) from error
+
+
 def parse_run_date(text: str) -> date:
     """The run date, which must be a real date written exactly ``YYYY-MM-DD``."""
     try:
@@ -50,12 +80,11 @@ def batch_file(input_dir: str, kind: str, run_date: date) -> str:
 
 def read_batch(spark: SparkSession, input_dir: str, run_date: date) -> tuple[DataFrame, DataFrame]:
     """The raw orders and items of a batch. The run date picks the files and filters no row."""
-
-    def read(kind: str) -> DataFrame:
-        rows = read_as_text(spark, batch_file(input_dir, kind, run_date), REQUIRED_COLUMNS[kind])
-        return rows.withColumn("run_date", F.lit(run_date))
-
-    return read(ORDERS), read(ITEMS).drop("line_id")
+    orders, items = (
+        read_as_text(spark, batch_file(input_dir, kind, run_date), REQUIRED_COLUMNS[kind])
+        for kind in (ORDERS, ITEMS)
+    )
+    return orders, items.drop("line_id")
 
 
 def export_batch(
@@ -79,7 +108,7 @@ def export_batch(
 def read_as_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """A headed CSV file with every column as text, and a ``line_id`` that sorts in file order.
 
-    A missing file raises ``FileNotFoundError`` and missing ``required`` columns ``ValueError``.
+    A missing file raises ``FileNotFoundError``, and a missing required column ``BrokenFileError``.
     Blank lines are skipped, empty fields are null, and short records are padded with nulls. A
     record with too many fields or bad quoting fails the action that reads it.
     """
@@ -87,7 +116,8 @@ def read_as_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -
     header = _read_header(source)
     names = normalize_names(header)
     if missing := sorted(set(required) - set(names)):
-        raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
+        detail = f"lacks required columns: {', '.join(missing)}"
+        raise BrokenFileError(path, MISSING_COLUMNS, detail)
     return _read_parts(source, header, names) if source.is_folder() else _read_file(source, names)
 
 
@@ -105,9 +135,9 @@ def normalize_names(header: Sequence[str]) -> list[str]:
 def _read_header(source: Location) -> list[str]:
     if not source.exists():
         raise FileNotFoundError(f"The input file {source.path} does not exist")
-    parts = [source / name for name in source.names()[:1]] if source.is_folder() else [source]
-    line = parts[0].first_line() if parts else None
-    return next(csv.reader([(line or "").removeprefix(BYTE_ORDER_MARK)]))
+    parts = (source / name for name in source.names()) if source.is_folder() else [source]
+    line = next(filter(None, map(Location.first_line, parts)), "")
+    return next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
 
 
 def _read_file(source: Location, names: Sequence[str]) -> DataFrame:
@@ -155,4 +185,4 @@ def _fits(fields: Column, names: Sequence[str]) -> Column:
 
 
 def _refuse(source: Location, record: Column) -> Column:
-    return F.raise_error(F.concat(F.lit(f"Malformed record in {source.path}: "), record))
+    return F.raise_error(F.concat(F.lit(f"Malformed record in '{source.path}': "), record))

@@ -31,7 +31,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     text = F.col("text")
     if not lines.where(ends_inside_quotes(text)).isEmpty():
-        lines = _join_broken_records(_mark_breaks(lines), path)
+        lines = _join_broken_records(_mark_breaks(lines))
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return lines.withColumn("text", without_return)
 
@@ -74,23 +74,23 @@ def _chain(steps: DataFrame, window: WindowSpec) -> DataFrame:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
     last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
-    cases = {"if_outside": False, "if_inside": True}
-    return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-        .withColumns({c: F.coalesce(last_set, F.lit(start)) != flipped for c, start in cases.items()})
-        .withColumns({f"before_{c}": F.lag(c, 1, start).over(window) for c, start in cases.items()})
-        .drop("flipped")
-    )
+    starts = {"if_outside": False, "if_inside": True}
+    after = {case: F.coalesce(last_set, F.lit(start)) != flipped for case, start in starts.items()}
+    before = {f"before_{case}": F.lag(case, 1, starts[case]).over(window) for case in starts}
+    flips = F.count_if(outside & ~inside).over(so_far)
+    chained = steps.withColumn("flipped", flips % 2 == 1).withColumns(after).withColumns(before)
+    return chained.drop("flipped")
 
 
-def _join_broken_records(lines: DataFrame, path: str) -> DataFrame:
+def _join_broken_records(lines: DataFrame) -> DataFrame:
     """Join the lines of each record that spans several. No other line is shuffled again."""
     is_piece = F.col("starts_inside") | F.col("ends_inside")
     pieces = lines.where(is_piece).withColumn("firsts", (~F.col("starts_inside")).cast("bigint"))
     records = walk_in_slices(pieces, [], ["line_id"], sums=["firsts"]).groupBy("running_firsts")
     sizes = records.agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
     if not sizes.where(F.col("bytes") > MAX_RECORD_BYTES).isEmpty():
-        raise ValueError(f"{path} has a quoted field that is not closed")
+        # Left alone, the line with the stray quote is a malformed record, and fails the file.
+        return lines.select("line_id", "text")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "text")))
     joined = records.agg(
         F.min("line_id").alias("line_id"), F.array_join(in_order["text"], "\n").alias("text")

@@ -22,7 +22,7 @@ class Format:
     options: Mapping[str, str | bool] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-        """The rows at ``path``, with the columns in the order of ``schema``; none if it is absent."""
+        """The rows at ``path``, with their columns in the order of ``schema``; none if absent."""
         nothing = empty_frame(spark, schema)
         if not Location(spark, path).exists():
             return nothing

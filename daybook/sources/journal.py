@@ -1,35 +1,43 @@
 """A log of small JSON entries that marks which work is complete."""
 
+import bisect
 import json
 from typing import Any
-from urllib.parse import quote, unquote
 
 from daybook.sources.storage import Location
 
 
 class Journal:
-    """Numbered, labelled entries in a folder. It expects one writer at a time."""
+    """Entries numbered from 0 in a folder. It expects one writer at a time."""
 
     def __init__(self, folder: Location):
         self._folder = folder
-        self._files = folder.names()
-
-    @property
-    def labels(self) -> list[str]:
-        """The labels of all entries, oldest first."""
-        return [unquote(name.split("-", 1)[1].removesuffix(".json")) for name in self._files]
-
-    def read(self, label: str | None = None) -> dict[str, Any]:
-        """The entry with this label, or else the latest; empty if there is none yet."""
-        if label is None and not self._files:
-            return {}
-        name = self._files[-1 if label is None else self.labels.index(label)]
-        return json.loads((self._folder / name).first_line())
-
-    def append(self, label: str, entry: dict[str, Any]) -> None:
-        """Add an entry in one atomic step, unless someone else has added one in the meantime."""
-        if self._folder.names() != self._files:
-            raise FileExistsError(f"Another job has written to {self._folder.path}")
-        name = f"{len(self._files):012d}-{quote(label, safe='')}.json"
-        self._folder.add_file(name, json.dumps(entry))
-        self._files.append(name)
+        self.length = self._find_length()
+
+    def read(self, number: int) -> dict[str, Any]:
+        """The entry with this number."""
+        return json.loads((self._folder / _file_name(number)).first_line())
+
+    def latest(self) -> dict[str, Any]:
+        """The last entry; empty if there is none yet."""
+        return self.read(self.length - 1) if self.length else {}
+
+    def append(self, entry: dict[str, Any]) -> None:
+        """Add an entry in one atomic step, unless another job has added one in the meantime."""
+        self._folder.add_file(_file_name(self.length), json.dumps(entry))
+        self.length += 1
+
+    def _find_length(self) -> int:
+        """Search for the first free number, as a long-running stream leaves too many to list."""
+
+        def is_free(number: int) -> bool:
+            return not (self._folder / _file_name(number)).exists()
+
+        limit = 1
+        while not is_free(limit - 1):
+            limit *= 2
+        return bisect.bisect_left(range(limit), True, lo=limit // 2, key=is_free)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -13,15 +13,20 @@ from daybook.functions.csv_fields import header_names, is_blank, split_fields
 from daybook.functions.money import or_zero
 from daybook.functions.parsing import DATE_FORM, parse_plain_date
 from daybook.functions.text import NULL_TOKENS, null_if_token, trim_to_null
-from daybook.operators.skew import HotKeys, find_hot_keys, lookup
-from daybook.sources.csv_files import ITEMS, ORDERS, REQUIRED_COLUMNS
+from daybook.operators.days import broadcast_days
+from daybook.operators.skew import fits_broadcast, lookup
+from daybook.sources.csv_files import (
+    ITEMS,
+    MALFORMED_RECORD,
+    MISSING_COLUMNS,
+    MISSING_FILE,
+    ORDERS,
+    REQUIRED_COLUMNS,
+)
 from daybook.sources.tables import LANDED_FILES, LANDED_RECORDS
 
-# The states of a batch. The faults are listed in the order in which a file is examined.
+# The state of a batch in which neither file has a fault.
 READY = "ready"
-MISSING_FILE = "missing_file"
-MISSING_COLUMNS = "missing_columns"
-MALFORMED_RECORD = "malformed_record"
 
 # The columns that the daily job knows in each kind of file.
 KNOWN_COLUMNS = {
@@ -40,7 +45,7 @@ def identify_files(files: DataFrame) -> DataFrame:
 
 
 def required_columns() -> Column:
-    """The columns that a file of its ``kind`` must have, in alphabetical order; null for a stray."""
+    """The sorted columns that a file of its ``kind`` must have; null for a stray."""
     orders, items = (F.lit(sorted(REQUIRED_COLUMNS[kind])) for kind in (ORDERS, ITEMS))
     return F.when(F.col("kind") == ORDERS, orders).when(F.col("kind") == ITEMS, items)
 
@@ -57,9 +62,12 @@ def cell(name: Column | str) -> Column:
 
 def extra_cells(known: Sequence[str]) -> Column:
     """The names and values of a split record's other columns, in header order."""
+
+    def entry(name: Column) -> Column:
+        return F.struct(name.alias("name"), cell(name).alias("value"))
+
     others = F.array_except("header", F.lit(list(known)))
-    cells = F.transform(others, lambda name: F.struct(name.alias("name"), cell(name).alias("value")))
-    return F.when(~F.col("malformed"), cells)
+    return F.when(~F.col("malformed"), F.transform(others, entry))
 
 
 class Landing:
@@ -82,7 +90,10 @@ class Landing:
         """
         files = (self.files if files is None else files).drop("header_text")
         filled = self._records.where(~is_blank(F.col("record_text")))
-        records = lookup(filled, files, ["file_id"], hot=self._large_files)
+        if self._has_few_files:
+            records = filled.join(F.broadcast(files), "file_id")
+        else:
+            records = lookup(filled, files, ["file_id"])
         fields = F.col("fields")
         malformed = fields.isNull() | (F.size(fields) > F.size("header"))
         return records.withColumn("fields", split_fields(F.col("record_text"))).withColumns(
@@ -133,7 +144,7 @@ class Landing:
         Files differ in their extra columns, so these travel as one JSON object in ``extras``.
         """
         files = self.files.where(F.col("kind") == kind).join(
-            F.broadcast(run_dates.select("run_date")), "run_date", "left_semi"
+            broadcast_days(run_dates.select("run_date")), "run_date", "left_semi"
         )
         known = KNOWN_COLUMNS[kind]
         extras = F.map_from_entries(extra_cells(known))
@@ -148,8 +159,8 @@ class Landing:
         return rows if kind == ORDERS else rows.drop("line_id")
 
     @cached_property
-    def _large_files(self) -> HotKeys:
-        return find_hot_keys(self._records, ["file_id"])
+    def _has_few_files(self) -> bool:
+        return fits_broadcast(self.files)
 
 
 def _failure(kind: str) -> Column:

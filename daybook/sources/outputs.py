@@ -4,8 +4,8 @@ The report is written last. Every output is written even if it has no rows, so t
 an earlier run can never pass for current ones.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ FAILURE_SCHEMA = "run_date date, state string, failed_file string"
 
 @dataclass(frozen=True)
 class Outputs:
-    """The results of one or more batches. Every frame has a ``run_date``."""
+    """The results of one or more batches. To be written, each frame needs a ``run_date``."""
 
     revenue: DataFrame
     rejected_orders: DataFrame
@@ -37,16 +37,14 @@ class Outputs:
     figures: DataFrame
     started_at: datetime
 
+    def each(self, change: Callable[[DataFrame], DataFrame]) -> "Outputs":
+        """The results with ``change`` applied to all four frames."""
+        frames = (self.revenue, self.rejected_orders, self.rejected_items, self.figures)
+        return Outputs(*map(change, frames), self.started_at)
+
     def of(self, run_date: date) -> "Outputs":
         """The results of one of the batches."""
-        is_chosen = F.col("run_date") == run_date
-        return replace(
-            self,
-            revenue=self.revenue.where(is_chosen),
-            rejected_orders=self.rejected_orders.where(is_chosen),
-            rejected_items=self.rejected_items.where(is_chosen),
-            figures=self.figures.where(is_chosen),
-        )
+        return self.each(lambda rows: rows.where(F.col("run_date") == run_date))
 
 
 class RunFolder:
@@ -99,14 +97,14 @@ class DatedFolder:
 
     def finished_dates(self) -> set[date]:
         """The run dates whose four outputs all come from one finished run."""
-        return set(map(date.fromisoformat, self._journal.read().get("finished", [])))
+        return set(map(date.fromisoformat, self._journal.latest().get("finished", [])))
 
     def write(self, outputs: Outputs, run_dates: Collection[date]) -> None:
         """Replace the outputs of ``run_dates``. They count as unfinished until all are written."""
         if not run_dates:
             return
         others = self.finished_dates() - set(run_dates)
-        self._journal.append("started", {"finished": sorted(map(str, others))})
+        self._journal.append({"finished": sorted(map(str, others))})
 
         def write_csv(rows: DataFrame, name: str, *order: str) -> None:
             CSV.replace_run_dates(rows, f"{self.path}/{name}", run_dates, order)
@@ -118,7 +116,7 @@ class DatedFolder:
             lambda: write_csv(outputs.rejected_items, REJECTED_ITEMS),
         )
         self.write_reports(outputs.figures, outputs.started_at, run_dates)
-        self._journal.append("finished", {"finished": sorted(map(str, others | set(run_dates)))})
+        self._journal.append({"finished": sorted(map(str, others | set(run_dates)))})
 
     def write_reports(
         self, figures: DataFrame, started_at: datetime, run_dates: Collection[date] = ()

@@ -1,5 +1,8 @@
 """Listings and small bookkeeping files, through the file systems that Spark itself uses."""
 
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,17 +19,22 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything is at this path."""
         return self._system.exists(self._path)
 
     def is_folder(self) -> bool:
+        """Whether a folder is at this path."""
         return self._system.isDirectory(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without hidden ones; none if it doesn't exist."""
+    def names(self) -> Iterator[str]:
+        """The names in this folder, without hidden ones; none if it doesn't exist."""
         if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+            return
+        listing = self._system.listStatusIterator(self._path)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith((".", "_")):
+                yield name
 
     def first_line(self) -> str | None:
         """The first line of this UTF-8 file; None if it is empty."""
@@ -39,7 +47,7 @@ class Location:
 
     def add_file(self, name: str, line: str) -> None:
         """Put a new one-line file into this folder. It appears whole or not at all."""
-        draft, target = self / f".{name}.draft", self / name
+        draft, target = self / f".{name}.{uuid.uuid4().hex}", self / name
         stream = self._system.create(draft._path, True)
         try:
             stream.write(line.encode())

@@ -6,9 +6,11 @@ Nothing is ever overwritten, and every earlier state stays readable.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +41,12 @@ class StoredTable:
 
 
 class Snapshot:
-    """The tables of a store at one moment."""
+    """The tables of a store at one moment, with the ``notes`` on what has gone into them."""
 
-    def __init__(self, root: Location, folders: dict[str, list[str]]):
+    def __init__(self, root: Location, entry: dict):
         self.spark = root.spark
-        self.folders = folders
+        self.folders: dict[str, list[str]] = entry.get("folders", {})
+        self.notes: dict[str, Any] = entry.get("notes", {})
         self._root = root
 
     def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
@@ -77,8 +80,8 @@ class Snapshot:
 class Increment(Snapshot):
     """A snapshot being changed. Each write returns the rows that it stored."""
 
-    def __init__(self, root: Location, folders: dict[str, list[str]], number: int):
-        super().__init__(root, folders)
+    def __init__(self, root: Location, entry: dict, number: int):
+        super().__init__(root, entry)
         self.number = number
 
     def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
@@ -120,20 +123,18 @@ class Store:
         self._root = Location(spark, path)
         self._journal = Journal(self._root / "journal")
 
-    @property
-    def applied(self) -> list[str]:
-        """The labels of the applied increments, oldest first."""
-        return self._journal.labels
-
-    def read(self, table: StoredTable, after: str | None = None) -> DataFrame:
-        """A table as it is now, or as it stood after the increment with the label ``after``."""
-        return Snapshot(self._root, self._journal.read(after)).read(table)
-
-    def apply(self, label: str, change: Callable[[Increment], object]) -> None:
-        """Run ``change`` and publish all its writes at once, unless ``label`` is already applied."""
-        applied = self.applied
-        if label in applied:
-            return
-        increment = Increment(self._root, self._journal.read(), len(applied))
-        change(increment)
-        self._journal.append(label, increment.folders)
+    def latest(self) -> Snapshot:
+        """The tables as they are now."""
+        return Snapshot(self._root, self._journal.latest())
+
+    def history(self) -> list[Snapshot]:
+        """The tables as they stood after each increment, oldest first."""
+        entries = map(self._journal.read, range(self._journal.length))
+        return [Snapshot(self._root, entry) for entry in entries]
+
+    @contextmanager
+    def increment(self) -> Iterator[Increment]:
+        """Publish all writes and notes of the block at once, if it ends without an error."""
+        increment = Increment(self._root, self._journal.latest(), self._journal.length)
+        yield increment
+        self._journal.append({"folders": increment.folders, "notes": increment.notes})

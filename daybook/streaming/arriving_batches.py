@@ -4,23 +4,30 @@ Only the arrival of a file flows through the stream. Its records are then read b
 batch job, so no file has to fit into one task.
 """
 
+import posixpath
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.operators.days import collect_dates
+from daybook.plans.daily.batch import process_files
 from daybook.plans.daily.landing import run_ready_batches
 from daybook.session import checkpoint, scratch_folder
+from daybook.sources.csv_files import BrokenFileError
 from daybook.sources.landed import Landing, identify_files
-from daybook.sources.outputs import DatedFolder
+from daybook.sources.outputs import FAILURE_SCHEMA, DatedFolder
 from daybook.sources.store import Increment, StoredTable
 from daybook.sources.tables import LANDED_FILES, LANDED_RECORDS
 from daybook.streaming.sinks import apply_to_store, finish
 
 ARRIVED_FILES = StoredTable("arrived_files", f"{LANDED_FILES.schema}, kind string, run_date date")
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def complete_pairs(increment: Increment, files: DataFrame) -> DataFrame:
     """Note the arrival of ``files``, and return both files of each batch that they complete."""
@@ -53,13 +60,38 @@ def follow_landed_files(
     return apply_to_store(files, state_dir, process, every)
 
 
+def follow_input_folder(
+    spark: SparkSession, input_dir: str, state_dir: str, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Like ``follow_landed_files``, for a folder into which whole CSV files are moved."""
+
+    def process(increment: Increment, arrived: DataFrame) -> None:
+        folder = DatedFolder(increment.spark, output_dir)
+        for run_date in collect_dates(complete_pairs(increment, arrived)):
+            _run_files(run_date, input_dir, folder)
+
+    # As the content column is never selected, this source only lists the files.
+    listing = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(input_dir)
+    names = listing.select(F.substring_index("path", "/", -1).alias("file_name"))
+    return apply_to_store(names, state_dir, process, every)
+
+
 def stream_landed_batches(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Process all newly completed batches into ``state_dir/output``, and return the revenue there."""
+    """Process all newly completed batches into ``state_dir/output``, and return its revenue."""
     state_dir = state_dir or scratch_folder(spark, "arriving-batches")
     output_dir = f"{state_dir}/output"
     read_records = partial(LANDED_RECORDS.read, data_dir=data_dir)
     files = LANDED_FILES.stream(spark, data_dir)
     finish(follow_landed_files(files, read_records, state_dir, output_dir))
     return DatedFolder(spark, output_dir).revenue()
+
+
+def _run_files(run_date: date, input_dir: str, folder: DatedFolder) -> None:
+    try:
+        with process_files(folder.spark, run_date, input_dir) as outputs:
+            folder.write(outputs, [run_date])
+    except BrokenFileError as error:
+        failure = (run_date, error.fault, posixpath.basename(error.path))
+        folder.write_failures(folder.spark.createDataFrame([failure], FAILURE_SCHEMA), [run_date])

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.cleaning import standardize_items, standardize_orders
-from daybook.plans.history.running_revenue import account_entries, post_entries, stored_revenue
+from daybook.plans.history.running_revenue import (
+    item_entries,
+    post_entries,
+    stored_revenue,
+    version_entries,
+)
 from daybook.session import scratch_folder
 from daybook.sources.store import Store
 from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
-from daybook.streaming.sinks import apply_to_store, finish
+from daybook.streaming.sinks import apply_both_to_store, finish
 
 
 def track_revenue(
@@ -19,8 +24,9 @@ def track_revenue(
     A stream-stream join cannot take back what it has emitted, but a newer version of an order must
     withdraw or move its revenue. So each micro-batch is posted like an incremental delivery.
     """
-    entries = account_entries(standardize_orders(raw_orders), standardize_items(raw_items))
-    return apply_to_store(entries, state_dir, post_entries, every)
+    versions = version_entries(standardize_orders(raw_orders))
+    items = item_entries(standardize_items(raw_items))
+    return apply_both_to_store(versions, items, state_dir, post_entries, every)
 
 
 def stream_daily_revenue(
@@ -30,4 +36,4 @@ def stream_daily_revenue(
     state_dir = state_dir or scratch_folder(spark, "streamed-revenue")
     raw_orders, raw_items = RAW_ORDERS.stream(spark, data_dir), RAW_ITEMS.stream(spark, data_dir)
     finish(track_revenue(raw_orders, raw_items, state_dir))
-    return stored_revenue(Store(spark, state_dir))
+    return stored_revenue(Store(spark, state_dir).latest())

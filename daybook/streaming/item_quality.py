@@ -32,11 +32,11 @@ def route_items(
 ) -> list[StreamingQuery]:
     """Append each cleaned item to either ``accepted_items`` or ``quarantined_items``."""
     tagged = tag_item_values(standardize_items(raw_items))
-    is_accepted = F.col(REASON).isNull()
-    return [
-        append_to_files(where_parsed(tagged, is_accepted).drop(REASON), state_dir, ACCEPTED_ITEMS, every),
-        append_to_files(where_parsed(tagged, ~is_accepted), state_dir, QUARANTINED_ITEMS, every),
-    ]
+    routes = {
+        ACCEPTED_ITEMS: where_parsed(tagged, F.isnull(REASON)).drop(REASON),
+        QUARANTINED_ITEMS: where_parsed(tagged, F.isnotnull(REASON)),
+    }
+    return [append_to_files(rows, state_dir, name, every) for name, rows in routes.items()]
 
 
 def stream_item_quarantine(
@@ -82,4 +82,4 @@ def stream_quality_windows(
     """Counts of bad item values over sliding six-hour periods of ingestion time."""
     state_dir = state_dir or scratch_folder(spark, "quality-windows")
     finish(monitor_items(RAW_ITEMS.stream(spark, data_dir), state_dir))
-    return Store(spark, state_dir).read(QUALITY_WINDOWS)
+    return Store(spark, state_dir).latest().read(QUALITY_WINDOWS)

@@ -49,4 +49,4 @@ def stream_latest_orders(
     """Take in all versions not yet seen, and return each order's newest with its verdict."""
     state_dir = state_dir or scratch_folder(spark, "latest-orders")
     finish(*track_latest_orders(RAW_ORDERS.stream(spark, data_dir), state_dir))
-    return Store(spark, state_dir).read(LATEST_ORDERS)
+    return Store(spark, state_dir).latest().read(LATEST_ORDERS)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daybook.session import cached
@@ -14,7 +15,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def start(writer: DataStreamWriter, state_dir: str, name: str, every: str | None) -> StreamingQuery:
-    """Start a query that triggers at the interval ``every``, or else stops once it has caught up."""
+    """Start a query that triggers at the interval ``every``, or else stops when caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=f"{state_dir}/checkpoints/{name}")
 
@@ -39,15 +40,37 @@ def apply_to_store(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store, label = Store(batch.sparkSession, state_dir), f"batch-{batch_id}"
-        if label in store.applied:
+        store = Store(batch.sparkSession, state_dir)
+        if batch_id <= store.latest().notes.get("batch_id", -1):
             # A replayed batch must still be computed, or Spark's own state would miss it.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with cached(batch):
-            store.apply(label, lambda increment: change(increment, batch))
+        with cached(batch), store.increment() as increment:
+            change(increment, batch)
+            increment.notes["batch_id"] = batch_id
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(apply), state_dir, "store", every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+    return start(writer, state_dir, "store", every)
+
+
+def apply_both_to_store(
+    first: DataFrame,
+    second: DataFrame,
+    state_dir: str,
+    change: Callable[[Increment, DataFrame, DataFrame], object],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Like ``apply_to_store`` for two streams, which then share one checkpoint and one commit."""
+    both = first.withColumn("_is_first", F.lit(True)).unionByName(
+        second.withColumn("_is_first", F.lit(False)), allowMissingColumns=True
+    )
+
+    def apply(increment: Increment, batch: DataFrame) -> None:
+        is_first = F.col("_is_first")
+        of_first = batch.where(is_first).select(first.columns)
+        change(increment, of_first, batch.where(~is_first).select(second.columns))
+
+    return apply_to_store(both, state_dir, apply, every)
 
 
 @contextmanager

@@ -58,7 +58,9 @@ def update_alerts(increment: Increment, versions: DataFrame) -> None:
         increment.read(WAITS, matching=affected)
         .unionByName(pending, allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(F.min("pending_since").alias("pending_since"), F.max("is_stalled").alias("was_stalled"))
+        .agg(
+            F.min("pending_since").alias("pending_since"), F.max("is_stalled").alias("was_stalled")
+        )
     )
     ends = (
         lookup(increment.read(SETTLEMENTS), waits, ["order_id"])
@@ -91,7 +93,7 @@ def stream_stalled_orders(
     """Take in all versions not yet seen, and return the orders that waited over 72 hours."""
     state_dir = state_dir or scratch_folder(spark, "stalled-orders")
     finish(track_stalled_orders(RAW_ORDERS.stream(spark, data_dir), state_dir))
-    return Store(spark, state_dir).read(STALLED_ORDERS)
+    return Store(spark, state_dir).latest().read(STALLED_ORDERS)
 
 
 def _after(instant: str, elapsed: timedelta) -> Column:

@@ -16,7 +16,7 @@ from daybook.operators.proximity import mark_near, time_spans
 from daybook.session import scratch_folder
 from daybook.sources.store import Increment, Store, StoredTable
 from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
-from daybook.streaming.sinks import apply_to_store, finish
+from daybook.streaming.sinks import apply_both_to_store, finish
 
 TOLERANCE = timedelta(hours=24)
 
@@ -29,17 +29,15 @@ UNMATCHED_ITEMS = StoredTable(
 )
 
 
-def match_items(increment: Increment, events: DataFrame) -> None:
+def match_items(increment: Increment, versions: DataFrame, items: DataFrame) -> None:
     """Judge the new items, and judge again the listed items whose order has new versions."""
-    key = ["order_id"]
-    timed = events.where(F.col("ingested_at").isNotNull())
-    versions = timed.where(F.col("is_version") & F.col("order_id").isNotNull())
-    new_times = increment.append(ORDER_TIMES, time_spans(versions, key, "ingested_at", TOLERANCE))
+    key, time = ["order_id"], "ingested_at"
+    new_times = increment.append(ORDER_TIMES, time_spans(versions.dropna(), key, time, TOLERANCE))
+    all_times = increment.read(ORDER_TIMES, matching=versions.select(key).union(items.select(key)))
 
     listed = increment.read(UNMATCHED_ITEMS, matching=new_times.select(key))
-    items = listed.unionByName(timed.where(F.col("amount").isNotNull()), allowMissingColumns=True)
-    all_times = increment.read(ORDER_TIMES, matching=timed.select(key))
-    judged = mark_near(items, all_times, key, "ingested_at", TOLERANCE)
+    candidates = listed.unionByName(items.dropna(subset=[time, "amount"]), allowMissingColumns=True)
+    judged = mark_near(candidates, all_times, key, time, TOLERANCE)
 
     # Only new items without a match, and listed items with one, change the table.
     changes = judged.where(F.col("arrival").isNotNull() == F.col("is_near")).withColumns(
@@ -55,14 +53,12 @@ def track_unmatched_items(
     raw_orders: DataFrame, raw_items: DataFrame, state_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``unmatched_items`` current. Any version matches, valid or not."""
-    versions = standardize_orders(raw_orders).select(
-        "order_id", "ingested_at", F.lit(True).alias("is_version")
-    )
+    versions = standardize_orders(raw_orders).select("order_id", "ingested_at")
+    amount = line_amount().cast("double").alias("amount")
     items = standardize_items(raw_items).select(
-        "run_date", "item_id", "order_id", "ingested_at", line_amount().cast("double").alias("amount")
+        "run_date", "item_id", "order_id", "ingested_at", amount
     )
-    events = versions.unionByName(items, allowMissingColumns=True)
-    return apply_to_store(events, state_dir, match_items, every)
+    return apply_both_to_store(versions, items, state_dir, match_items, every)
 
 
 def stream_unmatched_items(
@@ -72,4 +68,4 @@ def stream_unmatched_items(
     state_dir = state_dir or scratch_folder(spark, "unmatched-items")
     raw_orders, raw_items = RAW_ORDERS.stream(spark, data_dir), RAW_ITEMS.stream(spark, data_dir)
     finish(track_unmatched_items(raw_orders, raw_items, state_dir))
-    return Store(spark, state_dir).read(UNMATCHED_ITEMS).drop(*UNMATCHED_ITEMS.keys)
+    return Store(spark, state_dir).latest().read(UNMATCHED_ITEMS).drop(*UNMATCHED_ITEMS.keys)

@@ -50,6 +50,7 @@ def as_at_scale(configure, monkeypatch) -> None:
     configure("spark.sql.shuffle.partitions", 3)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
 
 
 @pytest.fixture(scope="session")

@@ -21,11 +21,11 @@ def _texts(names: str) -> list[tuple[str, pa.DataType]]:
 
 
 SCHEMAS = {
-    "raw_orders": [("line_id", pa.int64()), *_texts(f"{ORDER_HEADER},note"), ("run_date", "date32")],
+    "raw_orders": [("line_id", "int64"), *_texts(f"{ORDER_HEADER},note"), ("run_date", "date32")],
     "raw_order_items": [*_texts(f"{ITEM_HEADER},note"), ("run_date", "date32")],
-    "landed_files": [("file_id", pa.int64()), *_texts("file_name,header_text")],
-    "landed_records": [("record_id", pa.int64()), ("file_id", pa.int64()), *_texts("record_text")],
-    "run_requests": [("request_id", pa.int64()), *_texts("run_date,output_dir")],
+    "landed_files": [("file_id", "int64"), *_texts("file_name,header_text")],
+    "landed_records": [("record_id", "int64"), ("file_id", "int64"), *_texts("record_text")],
+    "run_requests": [("request_id", "int64"), *_texts("run_date,output_dir")],
 }
 
 _line_ids = itertools.count(1)
@@ -72,7 +72,7 @@ def landed(files: dict[str, Sequence[str | None]]) -> dict[str, list[dict]]:
     tables = {"landed_files": [], "landed_records": []}
     for name, (header, *records) in files.items():
         file_id = next(_line_ids)
-        tables["landed_files"].append({"file_id": file_id, "file_name": name, "header_text": header})
+        tables["landed_files"] += [{"file_id": file_id, "file_name": name, "header_text": header}]
         tables["landed_records"] += [
             {"record_id": next(_line_ids), "file_id": file_id, "record_text": text}
             for text in records
@@ -83,9 +83,15 @@ def landed(files: dict[str, Sequence[str | None]]) -> dict[str, list[dict]]:
 MISSING = [None, "", "  ", "\t", "\u00a0", "NA", " NA ", "null", "#N/A N/A"]
 PADDING = [" ", "  ", "\t", "\u00a0", "\u3000", "\x1f", "\n", "\u200b"]
 NOTES = ['say "hi", then', "two\nlines", "a\r\nb", "back\\slash\\", "配達 📦", '"', "#1", "x" * 5000]
-ODD_NUMBERS = "0 -1 -0.0 +2 2. .5 4E-3 0.125 0.0000005 1e12 99999999.995 1e-999 1,5 NaN 1d ２".split()
+ODD_NUMBERS = [
+    *["0", "-1", "-0.0", "+2", "2.", ".5", "4E-3", "0.125", "0.0000005"],
+    *["1e12", "99999999.995", "1e-999", "1,5", "NaN", "1d", "２"],
+]
 ODD_TIMES = ["2024", "2024-02-30", "2024-11-03T24:00:00Z", "2024-11-03 junk", "03/11/2024"]
-STATUSES = ["completed"] * 6 + ["COMPLETED", "pending", "Pending", "cancelled", "ANNULÉ", "ｃompleted"]
+STATUSES = [
+    *["completed"] * 6,
+    *["COMPLETED", "pending", "Pending", "cancelled", "ANNULÉ", "ｃompleted"],
+]
 
 
 def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -163,7 +169,9 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
             some_order,
             60,
         ),
-        "order_items_2025-04-02.csv": records("unit_price,quantity,order_id,ingested_at", some_item, 90),
+        "order_items_2025-04-02.csv": records(
+            "unit_price,quantity,order_id,ingested_at", some_item, 90
+        ),
         "orders_2025-04-03.csv": [ORDER_HEADER],
         "order_items_2025-04-03.csv": [ITEM_HEADER],
         "orders_2025-04-04.csv": [ORDER_HEADER, "1,2,3,4,5,", '"open,2', '"a"b,2', 'a"b," ",""'],

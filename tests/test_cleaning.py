@@ -90,7 +90,8 @@ def test_numbers(spark):
         "0" * 60 + "7": "7",
     }
     unreadable = "NaN inf 1d 1,5 1_000 0x10 $3 ２ . - 1e 1e12 -1e12 1e2147483647".split()
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert applied(spark, parse_number, expected) == expected
 
 
@@ -113,9 +114,8 @@ def test_numbers_agree_with_python(spark, texts):
 
 
 def test_half_a_cent_goes_to_the_even_cent(spark):
-    cents = applied(
-        spark, lambda text: round_to_cents(parse_number(text)), ["0.125", "0.135", "-0.125", "0.1251"]
-    )
+    amounts = ["0.125", "0.135", "-0.125", "0.1251"]
+    cents = applied(spark, lambda text: round_to_cents(parse_number(text)), amounts)
     assert list(cents.values()) == [Decimal(value) for value in ("0.12", "0.14", "-0.12", "0.13")]
 
 

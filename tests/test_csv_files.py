@@ -7,7 +7,12 @@ import random
 import pytest
 
 from daybook.sources import csv_records
-from daybook.sources.csv_files import normalize_names, read_as_text
+from daybook.sources.csv_files import (
+    BrokenFileError,
+    catching_malformed_records,
+    normalize_names,
+    read_as_text,
+)
 from daybook.sources.formats import CSV
 from tests.comparing import assert_same_rows
 
@@ -89,9 +94,9 @@ def test_a_file_may_be_split_inside_quoted_fields(spark, configure, tmp_path, sp
 def test_a_stray_quote_cannot_swallow_the_rest_of_a_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
     path = tmp_path / "input.csv"
-    path.write_text('a,b\n1,"stray\n' + "2,fine\n" * 50)
-    with pytest.raises(ValueError, match="not closed"):
-        read_as_text(spark, str(path))
+    path.write_text('a,b\n1,"stray\n' + "2,fine\n" * 50 + '3,12"\n')
+    with pytest.raises(BrokenFileError, match='1,"stray'), catching_malformed_records():
+        read_as_text(spark, str(path)).collect()
 
 
 def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
@@ -104,12 +109,12 @@ def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
 def test_parts_with_different_headers_are_not_mixed(spark, tmp_path):
     (tmp_path / "part-0.csv").write_text("a,b\n1,2\n")
     (tmp_path / "part-1.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="part-1.csv"):
+    with pytest.raises(Exception, match=r"(?s)part-\d.csv.*header does not conform"):
         read_as_text(spark, str(tmp_path)).collect()
 
 
 def test_written_rows_are_read_back_unchanged(spark, tmp_path):
-    rows = spark.createDataFrame([*awkward_rows(200), ("#", "a\rb", "\r")], "n string, a string, b string")
+    rows = spark.createDataFrame([*awkward_rows(200), ("#", "a\rb", "\r")], ["n", "a", "b"])
     path = str(tmp_path / "rows")
     assert_same_rows(CSV.replace(rows, path), rows)
     assert_same_rows(read_as_text(spark, path).drop("line_id"), rows)

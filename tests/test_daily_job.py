@@ -139,7 +139,7 @@ def test_a_rerun_on_empty_files_leaves_nothing_old(spark, tmp_path, monkeypatch)
         (None, {}, ValueError, "None"),
         ("2024-01-01", {"items": None}, FileNotFoundError, "order_items_2024-01-01.csv"),
         ("2024-01-01", {"orders": "order_id,status"}, ValueError, "customer_id, ingested_at"),
-        ("2024-01-01", {"items": ITEMS + "A,1,1,,5\n"}, Exception, "Malformed record.*A,1,1,,5"),
+        ("2024-01-01", {"items": ITEMS + "A,1,1,,5\n"}, ValueError, "malformed record: A,1,1,,5"),
     ],
 )
 def test_bad_input_fails_before_any_output(spark, tmp_path, run_date, files, error, message):
@@ -164,7 +164,8 @@ def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
 
     output = tmp_path / "output"
     write_tables(tmp_path / "first", **batch(DAY, "free"))
-    backfill_batches(spark, write_tables(tmp_path / "first", **batch(NEXT_DAY, "free")), str(output))
+    data = write_tables(tmp_path / "first", **batch(NEXT_DAY, "free"))
+    backfill_batches(spark, data, str(output))
     untouched = {file for file in files_of(output) if str(NEXT_DAY) in file.parent.name}
 
     corrected = Book.read(spark, write_tables(tmp_path / "corrected", **batch(DAY, "5")))
@@ -204,7 +205,7 @@ def test_reports_are_replaced_and_leave_out_unseen_reasons(spark, tmp_path):
 
 def test_a_broken_landed_batch_stops_only_itself(spark, tmp_path):
     files = {
-        "orders_2024-01-01.csv": [f"{ORDER_HEADER},Note,quantity", '1,,2024-01-01,open,," a,b ",NA'],
+        "orders_2024-01-01.csv": [f"{ORDER_HEADER},Note,quantity", '1,,,,," a,b ",NA'],
         "order_items_2024-01-01.csv": [ITEM_HEADER],
         "orders_2024-01-02.csv": [ORDER_HEADER, "1,,2024-01-01,open,"],
         "order_items_2024-01-02.csv": ["order_id"],
@@ -231,7 +232,7 @@ def test_each_requested_folder_holds_its_last_success(spark, messy_dir, tmp_path
     for label, last in held.items():
         folder = root / folder_name(label)
         report = RunFolder(spark, str(folder)).report().first()
-        rejects = records_of(folder / "rejected_orders.csv") + records_of(folder / "rejected_items.csv")
-        revenue = sum(float(day["total_revenue"]) for day in records_of(folder / "daily_revenue.csv"))
-        assert (report.run_date, len(rejects)) == (last.held_run_date, last.held_rejects)
-        assert revenue == pytest.approx(last.held_revenue)
+        rejects = sum(len(records_of(output)) for output in folder.glob("rejected_*.csv"))
+        days = records_of(folder / "daily_revenue.csv")
+        assert (report.run_date, rejects) == (last.held_run_date, last.held_rejects)
+        assert sum(float(day["total_revenue"]) for day in days) == pytest.approx(last.held_revenue)

@@ -28,7 +28,7 @@ def frame(rows) -> pd.DataFrame:
 
 
 def forecasts(spark, revenues) -> pd.DataFrame:
-    days = [(DAY + timedelta(gap), Decimal(revenue)) for gap, revenue in enumerate(revenues) if revenue]
+    days = [(DAY + timedelta(gap), Decimal(total)) for gap, total in enumerate(revenues) if total]
     series = spark.createDataFrame(days, "order_date date, total_revenue decimal(29,2)")
     return frame(backtest_forecast(series).orderBy("order_date"))
 
@@ -73,7 +73,8 @@ def test_later_versions_of_test_orders_influence_no_probability(spark, tmp_path)
         endings = [{"status": status} for status in train]
         endings += [{"order_date": "2025-02-01", **last_version}] * 3
         orders = [order(str(key), status="pending") for key in range(len(endings))]
-        orders += [order(str(key), ingested_at="2025-03-01", **end) for key, end in enumerate(endings)]
+        for key, ending in enumerate(endings):
+            orders.append(order(str(key), ingested_at="2025-03-01", **ending))
         scored = predict_cancellation(spark, write_tables(tmp_path / name, raw_orders=orders))
         return list(frame(scored.orderBy("order_id")).cancel_probability)
 
@@ -97,8 +98,9 @@ def test_estimated_prices_are_near_the_prices_that_were_hidden(spark, sample_dir
 def test_price_estimates_fall_back_step_by_step(spark, tmp_path):
     near, far = date(2024, 1, 8), date(2024, 6, 1)
     rejected = [item("1", unit_price="-9", quantity="2", run_date=day) for day in (DAY, near, far)]
-    data = write_tables(tmp_path, raw_order_items=[*rejected, item("1", product_id="new", unit_price="0")])
-    assert {row.estimated_price for row in estimate_rejected_prices(spark, data).collect()} == {None}
+    rejected.append(item("1", product_id="new", unit_price="0"))
+    unlearned = estimate_rejected_prices(spark, write_tables(tmp_path, raw_order_items=rejected))
+    assert {row.estimated_price for row in unlearned.collect()} == {None}
 
     prices = [item("1", unit_price=price) for price in ("4", "4", "4", "4", "99999")]
     prices += [item("1", unit_price="6", run_date=date(2024, 3, 1))] * 9
@@ -129,7 +131,8 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir, configure):
 
 def test_equal_customers_share_a_segment(spark):
     rows = [(f"C{number}", 3, 1, -0.1 * number) for number in range(4)]
-    customers = spark.createDataFrame(rows, ["customer_id", "recency_days", "order_count", "revenue"])
+    columns = ["customer_id", "recency_days", "order_count", "revenue"]
+    customers = spark.createDataFrame(rows, columns)
     assert {row.segment for row in segment_customers(customers).collect()} == {0}
 
 
@@ -138,11 +141,10 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
     lines = run_sql("revenue_lines", data).to_pandas().dropna(subset="product_id")
     lines = lines[lines.quantity > 0]
     is_known = lines.order_date < HELD_OUT_FROM
-    owned, bought_later = (
-        part.groupby("customer_id").product_id.agg(set) for part in (lines[is_known], lines[~is_known])
-    )
+    owned = lines[is_known].groupby("customer_id").product_id.agg(set)
+    later = lines[~is_known].groupby("customer_id").product_id.agg(set)
     best_sellers = list(owned.explode().value_counts().index)
-    baseline = owned.map(lambda own: [product for product in best_sellers if product not in own][:5])
+    baseline = owned.map(lambda own: [best for best in best_sellers if best not in own][:5])
 
     rows = frame(recommend_products(spark, data)).sort_values("product_rank").groupby("customer_id")
     offered = rows.product_id.agg(list)
@@ -151,7 +153,7 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
     assert rows.score.is_monotonic_decreasing.all()
 
     def hits(offers: pd.Series) -> int:
-        return sum(not set(offers.get(name, [])).isdisjoint(new) for name, new in bought_later.items())
+        return sum(not set(offers.get(name, [])).isdisjoint(new) for name, new in later.items())
 
     assert hits(offered) >= 1.5 * hits(baseline)
 
@@ -170,7 +172,8 @@ def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark, as_at_scale)
 
 def test_batches_without_a_file_score_as_anomalies(spark, sample_dir):
     data = sample_dir("sf0.01")
-    batches = frame(batch_anomaly_scores(spark, data)).merge(run_sql("quality_report", data).to_pandas())
+    reports = run_sql("quality_report", data).to_pandas()
+    batches = frame(batch_anomaly_scores(spark, data)).merge(reports)
     lacking = (batches.input_orders == 0) | (batches.input_items == 0)
     assert lacking.any() and batches.is_anomalous[lacking].all()
     assert batches.is_anomalous.mean() < 0.1

@@ -3,7 +3,7 @@
 import itertools
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -86,7 +86,7 @@ def test_chains_and_hubs_of_customers_are_grouped(spark, as_at_scale, configure)
 
     found = link_customers(spark.createDataFrame(rows, "order_id string, customer_id string"))
     groups = [chain, hub, shared, *([customer] for customer in alone)]
-    assert bag(found) == {(member, min(group), len(group)): 1 for group in groups for member in group}
+    assert bag(found) == {(one, min(group), len(group)): 1 for group in groups for one in group}
 
 
 def skewed_baskets() -> list[set[int]]:
@@ -102,7 +102,8 @@ def members_of(spark, baskets):
 
 
 def subset_counts(baskets, size: int) -> Counter:
-    return Counter(part for basket in baskets for part in itertools.combinations(sorted(basket), size))
+    subsets = (itertools.combinations(sorted(basket), size) for basket in baskets)
+    return Counter(itertools.chain.from_iterable(subsets))
 
 
 @pytest.mark.parametrize(("min_baskets", "wide"), [(1, 4), (3, 4), (4, 1)])
@@ -150,15 +151,13 @@ def test_a_bloom_filter_errs_rarely_and_on_one_side(spark, tmp_path, monkeypatch
 
 def test_every_row_has_the_same_chance_to_be_drawn(spark):
     """Each of 1,000 groups holds six copies of row 0 and one each of rows 1 to 4."""
-    rows = spark.range(10_000).select(
-        F.floor(F.col("id") / 10).alias("group"), F.greatest(F.col("id") % 10 - 5, F.lit(0)).alias("row")
-    )
+    rows = spark.range(10_000).selectExpr("id div 10 AS group", "greatest(id % 10 - 5, 0) AS row")
     drawn = Counter(row.row for row in sample_per_group(rows, ["group"], 3, seed=1).collect())
     assert drawn == pytest.approx({0: 1800, 1: 300, 2: 300, 3: 300, 4: 300}, abs=60)
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_storage(spark):
-    rows = spark.range(500).select((F.col("id") < 2).alias("group"), (F.col("id") % 99).alias("row"))
+    rows = spark.range(500).selectExpr("id < 2 AS group", "id % 99 AS row")
     sample = bag(sample_per_group(rows, ["group"], 5, seed=1))
     assert sorted((group, number, population) for group, _, number, population in sample) == [
         *((False, number, 498) for number in range(1, 6)),

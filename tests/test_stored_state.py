@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.plans.history.current_orders import KEYLESS_ORDERS, upsert_orders
+from daybook.plans.history.current_orders import CURRENT_ORDERS, KEYLESS_ORDERS, upsert_orders
 from daybook.plans.history.running_revenue import incremental_daily_revenue
 from daybook.plans.publishing.monthly_tables import publish_partitioned_tables
 from daybook.plans.publishing.reporting_database import publish_revenue_to_database
@@ -15,6 +15,7 @@ from daybook.plans.quality.orphans import recover_orphans
 from daybook.sources import store as store_module
 from daybook.sources.database import Database, Upsert
 from daybook.sources.journal import Journal
+from daybook.sources.storage import Location
 from daybook.sources.store import Store, StoredTable
 from tests.comparing import bag
 from tests.shop import DAY, item, order, write_tables
@@ -32,20 +33,27 @@ def test_upserts_removals_and_earlier_states(spark, tmp_path, monkeypatch):
     changes = [{"a": 1, "b": 1}, {"a": 2, "c": 2}, {"b": None}, {"b": 4, "c": None}]
     states = [{"a": 1, "b": 1}, {"a": 2, "b": 1, "c": 2}, {"a": 2, "c": 2}, {"a": 2, "b": 4}]
     store = Store(spark, str(tmp_path))
-    for number, change in enumerate(changes):
+    for change in changes:
         rows = spark.createDataFrame(change.items(), PRICES.schema)
-        store.apply(f"step/{number}", lambda step: step.upsert(PRICES, rows, F.isnull("price")))
-    store.apply("step/1", fail)
+        with store.increment() as increment:
+            increment.upsert(PRICES, rows, remove_if=F.isnull("price"))
 
-    reopened = Store(spark, str(tmp_path))
-    assert [dict(reopened.read(PRICES, label).collect()) for label in reopened.applied] == states
+    history = Store(spark, str(tmp_path)).history()
+    assert [dict(snapshot.read(PRICES).collect()) for snapshot in history] == states
+
+
+def test_a_reopened_journal_continues_where_it_ended(spark, tmp_path):
+    for number in range(10):
+        journal = Journal(Location(spark, str(tmp_path)))
+        assert journal.length == number == journal.latest().get("entries", 0)
+        journal.append({"entries": number + 1})
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
-    first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    first.apply("one", lambda _: None)
+    first, second = (Journal(Location(spark, str(tmp_path))) for _ in range(2))
+    first.append({})
     with pytest.raises(FileExistsError):
-        second.apply("other", lambda _: None)
+        second.append({})
 
 
 def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path, monkeypatch):
@@ -56,22 +64,20 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path, monkeypatch)
         return {row.order_id: (row.status, row.version_count, row.last_run_date) for row in rows}
 
     write_tables(data, raw_orders=[order("kept"), order("replaced"), order(None)])
-    before = current()
+    before = bag(upsert_orders(spark, str(data), store_dir))
     stale = order("kept", status="stale", ingested_at="2023-01-01", run_date=FEBRUARY)
     newer = order("replaced", status="newer", ingested_at="2025-01-01", run_date=FEBRUARY)
     write_tables(data, raw_orders=[stale, newer, order(" ", run_date=FEBRUARY)])
 
-    with monkeypatch.context() as patch:
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Journal, "append", fail)
-        with pytest.raises(ConnectionError):
-            current()
-        patch.setattr(Store, "apply", lambda *_: None)
-        assert current() == before
+        current()
+    assert bag(Store(spark, store_dir).latest().read(CURRENT_ORDERS)) == before
 
     after = {"kept": ("completed", 2, FEBRUARY), "replaced": ("newer", 2, FEBRUARY)}
     assert current() == after
     assert current() == after
-    assert Store(spark, store_dir).read(KEYLESS_ORDERS).count() == 2
+    assert Store(spark, store_dir).latest().read(KEYLESS_ORDERS).count() == 2
 
 
 def test_revenue_is_corrected_without_reading_earlier_deliveries(spark, tmp_path):
@@ -99,6 +105,14 @@ def test_revenue_is_corrected_without_reading_earlier_deliveries(spark, tmp_path
     ]
 
 
+def test_a_month_that_was_applied_in_part_is_completed(spark, tmp_path):
+    for day in (DAY, date(2024, 1, 20)):
+        orders, items = [order("1", run_date=day)], [item("1", run_date=day)]
+        data = write_tables(tmp_path / "data", raw_orders=orders, raw_order_items=items)
+        history = incremental_daily_revenue(spark, data, str(tmp_path / "store"))
+    assert history.collect() == [(JANUARY, DAY, 20.0, 1)]
+
+
 def test_publishing_again_leaves_no_stale_partition(spark, tmp_path):
     data, output = tmp_path / "data", tmp_path / "output"
     write_tables(data, raw_orders=[order("1")], raw_order_items=[item("1", note="kept")])

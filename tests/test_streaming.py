@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from daybook.sources.journal import Journal
 from daybook.sources.outputs import DatedFolder
-from daybook.streaming.arriving_batches import stream_landed_batches
+from daybook.streaming.arriving_batches import follow_input_folder, stream_landed_batches
 from daybook.streaming.latest_orders import stream_latest_orders
+from daybook.streaming.sinks import finish
 from daybook.streaming.stalled_orders import stream_stalled_orders
 from daybook.streaming.unmatched_items import stream_unmatched_items
 from tests.comparing import assert_same_rows, run_sql
@@ -42,7 +43,7 @@ def random_portions(count: int) -> list[dict]:
 
 
 @pytest.mark.parametrize("name", STORE_STREAMS)
-def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypatch, name):
+def test_stops_around_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypatch, name):
     data, state, append = tmp_path / "data", str(tmp_path / "state"), Journal.append
 
     def stop_before(*_):
@@ -97,7 +98,8 @@ def test_a_late_version_strikes_off_the_items_within_24_hours(spark, tmp_path):
 
 def test_alerts_follow_the_clock_and_late_versions(spark, tmp_path):
     def stalled_after(key: str, status: str, time: str) -> list[str]:
-        data = write_tables(tmp_path / "data", raw_orders=[order(key, status=status, ingested_at=time)])
+        version = order(key, status=status, ingested_at=time)
+        data = write_tables(tmp_path / "data", raw_orders=[version])
         alerts = stream_stalled_orders(spark, data, str(tmp_path / "state"))
         return [row.order_id for row in alerts.collect()]
 
@@ -115,7 +117,10 @@ def test_a_file_waits_for_its_partner(spark, tmp_path):
         data = write_tables(tmp_path / "data", **landed(files))
         return stream_landed_batches(spark, data, str(state)).collect()
 
-    first = {"order_items_2024-01-01.csv": [ITEM_HEADER, "I,1,P,2,3"], "orders_2024-01-02.csv": [None]}
+    first = {
+        "order_items_2024-01-01.csv": [ITEM_HEADER, "I,1,P,2,3"],
+        "orders_2024-01-02.csv": [None],
+    }
     second = {
         "orders_2024-01-01.csv": [ORDER_HEADER, "1,C,2024-01-01,completed"],
         "order_items_2024-01-02.csv": [ITEM_HEADER],
@@ -126,3 +131,28 @@ def test_a_file_waits_for_its_partner(spark, tmp_path):
     assert DatedFolder(spark, str(state / "output")).failures().collect() == [
         (date(2024, 1, 2), "missing_columns", "orders_2024-01-02.csv")
     ]
+
+
+def test_a_watched_folder_is_processed_pair_by_pair(spark, configure, tmp_path):
+    # With this limit, the stream would fail if it loaded a file whole.
+    configure("spark.sql.sources.binaryFile.maxLength", 1)
+    inbox, state, output = (tmp_path / name for name in ("inbox", "state", "output"))
+    inbox.mkdir()
+
+    def output_after(files: dict[str, str]) -> DatedFolder:
+        for name, text in files.items():
+            (inbox / name).write_text(text)
+        finish(follow_input_folder(spark, str(inbox), str(state), str(output)))
+        return DatedFolder(spark, str(output))
+
+    orders = {
+        "orders_2023-12-31.csv": f"{ORDER_HEADER}\n1,2,3,4,5,6\n",
+        "orders_2024-01-01.csv": f"{ORDER_HEADER}\n1,C,2024-01-01,completed\n",
+    }
+    items = {name.replace("orders", "order_items"): f"{ITEM_HEADER}\nI,1,P,2,3" for name in orders}
+    assert output_after(orders).finished_dates() == set()
+    folder = output_after(items)
+    assert folder.revenue().collect() == [(DAY, DAY, 6.0, 1)]
+    assert folder.failures().collect() == [
+        (date(2023, 12, 31), "malformed_record", "orders_2023-12-31.csv")
+    ]
