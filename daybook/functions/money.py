@@ -29,6 +29,11 @@ def add_amounts(left: Column, right: Column) -> Column:
     return or_zero(left.cast(_ADDEND_TYPE)) + or_zero(right.cast(_ADDEND_TYPE))
 
 
+def negate_amount(amount: Column) -> Column:
+    """The exact negative of an amount. Spark's unary minus keeps only 34 digits."""
+    return 0 - amount.cast(_ADDEND_TYPE)
+
+
 def or_zero(value: Column | str) -> Column:
     """Zero in place of null."""
     return F.coalesce(value, F.lit(0))

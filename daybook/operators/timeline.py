@@ -6,7 +6,7 @@ One pass gives the state after every delivery, instead of one run of the daily r
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import or_zero
+from daybook.functions.money import negate_amount, or_zero
 from daybook.operators.revenue import total_lines
 from daybook.operators.versions import version
 
@@ -37,14 +37,15 @@ def order_timeline(versions: DataFrame, items: DataFrame, *payload: Column | str
     )
 
 
-def period_edges(start: Column, **figures: Column) -> Column:
-    """A timeline row as two changes: ``figures`` come at ``start``, and go again at ``until``.
+def period_edges(start: Column, amount: Column, **counts: int) -> Column:
+    """A timeline row as two changes: its figures come at ``start``, and go again at ``until``.
 
     Summing the changes up to a ``run_date`` gives the total of the periods open on that day. The
     second change has no ``run_date`` if the period never ends.
     """
-    come = [value.alias(name) for name, value in figures.items()]
-    go = [(-value).alias(name) for name, value in figures.items()]
-    return F.array(
-        F.struct(start.alias("run_date"), *come), F.struct(F.col("until").alias("run_date"), *go)
-    )
+
+    def change(day: Column, signed_amount: Column, sign: int) -> Column:
+        signed_counts = [F.lit(sign * count).alias(name) for name, count in counts.items()]
+        return F.struct(day.alias("run_date"), signed_amount.alias("amount"), *signed_counts)
+
+    return F.array(change(start, amount, 1), change(F.col("until"), negate_amount(amount), -1))

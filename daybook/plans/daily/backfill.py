@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.days import collect_dates
 from daybook.operators.report import batch_figures, flatten_report, summarize, tally_orders
-from daybook.operators.validation import REASON, rejected_rows
+from daybook.operators.validation import REASON, rejected_rows, tag_items, valid_rows
 from daybook.plans.book import Book, stack_sources
 from daybook.plans.daily.batch import process_batches
 from daybook.session import checkpoint, scratch_folder
@@ -61,7 +61,9 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def list_rejects(book: Book) -> DataFrame:
     """The ids and the reason of every rejected order and item."""
-    rejects = stack_sources(rejected_rows(book.orders), rejected_rows(book.tagged_items))
+    orders = checkpoint(book.orders.select("run_date", "order_id", REASON))
+    items = tag_items(book.items, valid_rows(orders), book.keys)
+    rejects = stack_sources(rejected_rows(orders), rejected_rows(items))
     return rejects.select("run_date", "source_table", "order_id", "item_id", REASON)
 
 

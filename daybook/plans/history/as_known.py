@@ -16,12 +16,12 @@ def restate_revenue(book: Book) -> DataFrame:
     """Each change that a run date made to the exact revenue or the orders of an order date."""
     timeline = order_timeline(book.versions, book.items, date_if_status(COMPLETED).alias("date"))
     earning = timeline.where(F.col("known.date").isNotNull() & (F.col("line_count") > 0))
-    edges = period_edges(F.col("run_date"), revenue=F.col("amount"), orders=F.lit(1))
+    edges = period_edges(F.col("run_date"), F.col("amount"), orders=1)
     changes = (
         earning.select(F.col("known.date").alias("order_date"), F.inline(edges))
         .where(F.col("run_date").isNotNull())
         .groupBy("run_date", "order_date")
-        .agg(F.sum("revenue").alias("revenue_change"), F.sum("orders").alias("orders_change"))
+        .agg(F.sum("amount").alias("revenue_change"), F.sum("orders").alias("orders_change"))
         .where((F.col("revenue_change") != 0) | (F.col("orders_change") != 0))
     )
     so_far = Window.partitionBy("order_date").orderBy("run_date")
@@ -44,10 +44,9 @@ def track_backlog(book: Book, overdue_after_days: int = OVERDUE_AFTER_DAYS) -> D
     """The valid pending orders known on each run date, the overdue ones, and their amount."""
     timeline = order_timeline(book.versions, book.items, date_if_status(PENDING).alias("date"))
     overdue_from = F.greatest("run_date", F.date_add("known.date", overdue_after_days + 1))
-    one, zero = F.lit(1), F.lit(0)
     edges = F.concat(
-        period_edges(F.col("run_date"), pending=one, overdue=zero, amount=F.col("amount")),
-        period_edges(F.least(overdue_from, "until"), pending=zero, overdue=one, amount=zero),
+        period_edges(F.col("run_date"), F.col("amount"), pending=1, overdue=0),
+        period_edges(F.least(overdue_from, "until"), F.lit(0), pending=0, overdue=1),
     )
     figures = ("pending", "overdue", "amount")
     days = (

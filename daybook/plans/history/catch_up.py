@@ -1,12 +1,16 @@
 """Bringing a store up to date with the deliveries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.days import collect_dates, month_of
+from daybook.session import run_together, scratch_folder
+from daybook.sources.formats import PARQUET
 from daybook.sources.store import Snapshot, Store
 
 
@@ -15,17 +19,25 @@ def applied_dates(snapshot: Snapshot) -> list[date]:
     return [date.fromisoformat(day) for day in snapshot.notes.get("run_dates", [])]
 
 
-def catch_up(
-    store: Store, run_dates: Sequence[date], change: Callable[..., None], *inputs: DataFrame
-) -> None:
+def catch_up(store: Store, change: Callable[..., None], *inputs: DataFrame) -> None:
     """Call ``change(increment, *inputs)`` for the rows of the run dates that the store lacks.
 
     The missing dates of one calendar month form one increment. The store notes each date together
     with its effects, so none is applied twice, and a month applied in part is completed later.
     """
-    missing = sorted(set(run_dates) - set(applied_dates(store.latest())))
-    for _, of_month in groupby(missing, lambda day: day.replace(day=1)):
-        days = list(of_month)
+    is_new = ~F.col("run_date").isin(applied_dates(store.latest()))
+    staged = run_together(
+        inputs[0].sparkSession, *[partial(_stage_by_month, rows.where(is_new)) for rows in inputs]
+    )
+    new_dates = collect_dates(reduce(DataFrame.union, [rows.select("run_date") for rows in staged]))
+    for month, days in groupby(new_dates, lambda day: day.replace(day=1)):
+        of_month = [rows.where(F.col("month") == month).drop("month") for rows in staged]
         with store.increment() as increment:
-            change(increment, *(rows.where(F.col("run_date").isin(days)) for rows in inputs))
-            increment.notes["run_dates"] = [str(day) for day in applied_dates(increment) + days]
+            change(increment, *of_month)
+            increment.notes["run_dates"] = [str(day) for day in (*applied_dates(increment), *days)]
+
+
+def _stage_by_month(rows: DataFrame) -> DataFrame:
+    """Read and clean the input once, however it is laid out, and not once per increment."""
+    path = scratch_folder(rows.sparkSession, "increments")
+    return PARQUET.replace(rows.withColumn("month", month_of("run_date")), path, ["month"])

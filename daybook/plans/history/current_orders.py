@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.days import collect_dates
 from daybook.operators.validation import tag_orders
 from daybook.operators.versions import version
 from daybook.plans.book import Book
@@ -61,6 +60,5 @@ def merge_versions(increment: Increment, versions: DataFrame) -> None:
 def upsert_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge in the deliveries that the store lacks, month by month, and return the table."""
     store = Store(spark, store_dir or scratch_folder(spark, "current-orders"))
-    versions = Book.read(spark, data_dir).versions
-    catch_up(store, collect_dates(versions), merge_versions, versions)
+    catch_up(store, merge_versions, Book.read(spark, data_dir).versions)
     return store.latest().read(CURRENT_ORDERS)

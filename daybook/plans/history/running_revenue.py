@@ -5,8 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.money import AMOUNT_TYPE, add_amounts, line_amount, round_to_cents
-from daybook.operators.days import collect_dates
+from daybook.functions.money import (
+    AMOUNT_TYPE,
+    add_amounts,
+    line_amount,
+    negate_amount,
+    round_to_cents,
+)
 from daybook.operators.revenue import COMPLETED, date_if_status
 from daybook.operators.skew import never_broadcast
 from daybook.operators.versions import PRECEDENCE_FIELD, version
@@ -68,7 +73,7 @@ def post_entries(increment: Increment, versions: DataFrame, items: DataFrame) ->
     changed = increment.upsert(ORDER_ACCOUNTS, accounts)
 
     added = _posting("winner.earns_on", amount, 1)
-    withdrawn = _posting("previous_earns_on", -F.col("previous_amount"), -1)
+    withdrawn = _posting("previous_earns_on", negate_amount(F.col("previous_amount")), -1)
     days = (
         changed.select(F.inline(F.array(added, withdrawn)))
         .dropna()
@@ -94,8 +99,7 @@ def incremental_daily_revenue(
     """Post the deliveries that the store lacks, and return the table as of each month's end."""
     store = Store(spark, store_dir or scratch_folder(spark, "running-revenue"))
     book = Book.read(spark, data_dir)
-    entries = version_entries(book.versions), item_entries(book.items)
-    catch_up(store, collect_dates(book.run_dates), post_entries, *entries)
+    catch_up(store, post_entries, version_entries(book.versions), item_entries(book.items))
 
     month_ends = {applied_dates(state)[-1].replace(day=1): state for state in store.history()}
     snapshots = [

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.money import add_amounts, as_double
+from daybook.functions.money import add_amounts, as_double, negate_amount
 from daybook.operators.revenue import completed, daily_totals, order_totals, priced_lines
 from daybook.operators.skew import find_hot_keys, lookup, never_broadcast
 from daybook.operators.validation import tag_orders, valid_rows
@@ -73,7 +73,7 @@ def reconcile(batch: DataFrame, mart: DataFrame) -> DataFrame:
     return (
         side(batch, "batch")
         .join(side(mart, "mart"), "order_id", "full")
-        .withColumn("gap", add_amounts(F.col("batch_total"), -F.col("mart_total")))
+        .withColumn("gap", add_amounts(F.col("batch_total"), negate_amount(F.col("mart_total"))))
         .select(
             "order_id",
             kind.alias("difference_kind"),

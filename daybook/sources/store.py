@@ -20,7 +20,7 @@ from daybook.session import empty_frame
 from daybook.sources.journal import Journal
 from daybook.sources.storage import Location
 
-MAX_CHANGE_SETS = 16
+MAX_FOLDERS_PER_TABLE = 16
 
 _INCREMENT = "_increment"
 _REMOVED = "_removed"
@@ -86,33 +86,27 @@ class Increment(Snapshot):
 
     def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add rows to a table without keys."""
-        return self._write(table, rows, self.folders.get(table.name, []))
-
-    def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table without keys."""
-        return self._write(table, rows, [])
+        return self._add(table, rows, F.lit(False))
 
     def upsert(
         self, table: StoredTable, rows: DataFrame, remove_if: Column | None = None
     ) -> DataFrame:
-        """Insert, update or remove one row per key, once per table and increment.
+        """Insert, update or remove one row per key, once per table and increment."""
+        return self._add(table, rows, F.lit(False) if remove_if is None else remove_if)
 
-        Only these rows are written. Every ``MAX_CHANGE_SETS`` increments the table is rewritten as
-        one folder, which keeps reading it cheap.
-        """
-        stored = self.append(table, self._stamp(rows, remove_if))
-        if len(self.folders[table.name]) > MAX_CHANGE_SETS:
-            self.replace(table, self._stamp(self.read(table)))
-        return stored
-
-    def _stamp(self, rows: DataFrame, remove_if: Column | None = None) -> DataFrame:
-        removed = F.lit(False) if remove_if is None else remove_if
-        return rows.withColumns({_INCREMENT: F.lit(self.number), _REMOVED: removed})
+    def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of a table."""
+        self.folders[table.name] = []
+        return self._add(table, rows, F.lit(False))
 
-    def _write(self, table: StoredTable, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _add(self, table: StoredTable, rows: DataFrame, removed: Column) -> DataFrame:
+        """Write only these rows. Now and then a table is merged, which keeps reading it cheap."""
         folder = f"{table.name}/{self.number:012d}-{uuid.uuid4().hex}"
-        rows.to(table.stored_schema).write.parquet(f"{self._root.path}/{folder}")
-        self.folders[table.name] = [*kept, folder]
+        stamped = rows.withColumns({_INCREMENT: F.lit(self.number), _REMOVED: removed})
+        stamped.to(table.stored_schema).write.parquet(f"{self._root.path}/{folder}")
+        self.folders.setdefault(table.name, []).append(folder)
+        if len(self.folders[table.name]) > MAX_FOLDERS_PER_TABLE:
+            self.replace(table, self.read(table))
         return self._visible(table, self._scan(table, [folder]))
 
 

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.sources.storage import Location
+
 MAX_BYTES_PER_TRIGGER = 2**40
 
 
@@ -22,10 +24,12 @@ class InputTable:
         self, spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES_PER_TRIGGER
     ) -> DataFrame:
         """The table's files as they appear, in portions of about ``max_bytes``."""
-        # The file source takes a folder or a pattern, and a pattern also matches a single file.
-        pattern = f"{data_dir}/{{{self.name}.parquet}}"
+        table = Location(spark, f"{data_dir}/{self.name}.parquet")
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_bytes)
-        return reader.parquet(pattern)
+        if table.exists() and not table.is_folder():
+            # The file source refuses a single file, unless it is written as a pattern.
+            return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        return reader.parquet(table.path)
 
 
 RAW_ORDERS = InputTable(

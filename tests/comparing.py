@@ -23,14 +23,13 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as a multiset of tuples, with instants as naive UTC times."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return Counter(_hashable(row) for row in table.to_pylist())
+    return Counter(_hashable(row) for row in _as_table(rows).to_pylist())
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, in the same order, and the same rows."""
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert actual.columns == names
+    actual, expected = _as_table(actual), _as_table(expected)
+    assert actual.column_names == expected.column_names
     found, wanted = bag(actual), bag(expected)
     surplus, lacking = list(found - wanted), list(wanted - found)
     assert not surplus and not lacking, (
@@ -39,6 +38,10 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     )
 
 
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _hashable(value: Any) -> Any:
     if isinstance(value, dict):
         return tuple(map(_hashable, value.values()))

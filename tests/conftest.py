@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from daybook.operators import skew
 from daybook.session import build_session
 from tests import shop
+from tests.settings import large_data_paths, session_option
 
 
 @pytest.fixture(scope="session")
@@ -31,26 +32,14 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets session options for the length of one test."""
-    before = {}
-
-    def set_option(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield set_option
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(session_option(spark, name, value))
 
 
 @pytest.fixture
-def as_at_scale(configure, monkeypatch) -> None:
-    """Makes a few rows take the paths of many: hot keys, shuffled joins, several partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 3)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+def as_at_scale(spark: SparkSession) -> Iterator[None]:
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,23 +1,47 @@
 """Each exact job returns what its plain SQL statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.jobs import JOBS, STATEMENTS, WITHOUT_STATEMENT
+from tests.settings import large_data_paths
+
+
+def run_jobs(spark, data_dir: str, names) -> dict[str, Future]:
+    """Each job's rows or error. On tiny tables a job uses one core, so several run at once."""
+
+    def run(name: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_messy_tables(spark, messy_dir) -> dict[str, Future]:
+    with large_data_paths(spark):
+        return run_jobs(spark, messy_dir, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_dir) -> dict[str, Future]:
+    return run_jobs(spark, empty_dir, JOBS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_messy_rows_with_hot_keys(spark, messy_dir, as_at_scale, name):
+def test_messy_rows_with_hot_keys(on_messy_tables, messy_dir, name):
     expected = run_sql(STATEMENTS[name], messy_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, messy_dir), expected)
+    assert_same_rows(on_messy_tables[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(STATEMENTS[name], empty_dir))
+def test_empty_tables(on_empty_tables, empty_dir, name):
+    assert_same_rows(on_empty_tables[name].result(), run_sql(STATEMENTS[name], empty_dir))
 
 
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
-def test_empty_tables_give_no_estimates(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_estimates(on_empty_tables, name):
+    assert on_empty_tables[name].result().num_rows == 0

@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.plans.history.as_known import revenue_restatements
 from daybook.plans.history.current_orders import CURRENT_ORDERS, KEYLESS_ORDERS, upsert_orders
-from daybook.plans.history.running_revenue import incremental_daily_revenue
+from daybook.plans.history.running_revenue import DAILY_REVENUE, incremental_daily_revenue
 from daybook.plans.publishing.monthly_tables import publish_partitioned_tables
 from daybook.plans.publishing.reporting_database import publish_revenue_to_database
 from daybook.plans.quality.monitoring import quality_alerts
@@ -29,7 +30,7 @@ def fail(*_, **__):
 
 
 def test_upserts_removals_and_earlier_states(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_TABLE", 2)
     changes = [{"a": 1, "b": 1}, {"a": 2, "c": 2}, {"b": None}, {"b": 4, "c": None}]
     states = [{"a": 1, "b": 1}, {"a": 2, "b": 1, "c": 2}, {"a": 2, "c": 2}, {"a": 2, "b": 4}]
     store = Store(spark, str(tmp_path))
@@ -105,6 +106,20 @@ def test_revenue_is_corrected_without_reading_earlier_deliveries(spark, tmp_path
     ]
 
 
+def test_the_largest_amounts_are_withdrawn_without_a_trace(spark, tmp_path):
+    largest = "999999999999.999999"
+    cancelled = order("huge", status="cancelled", ingested_at="2024-02-01", run_date=FEBRUARY)
+    data = write_tables(
+        tmp_path / "data",
+        raw_orders=[order("huge"), cancelled, order("small")],
+        raw_order_items=[item("huge", quantity=largest, unit_price=largest), item("small")],
+    )
+    incremental_daily_revenue(spark, data, str(tmp_path / "store"))
+    stored = Store(spark, str(tmp_path / "store")).latest().read(DAILY_REVENUE)
+    assert stored.collect() == [(DAY, Decimal(10), 1)]
+    assert max(revenue_restatements(spark, data).collect()).revenue_after == 10
+
+
 def test_a_month_that_was_applied_in_part_is_completed(spark, tmp_path):
     for day in (DAY, date(2024, 1, 20)):
         orders, items = [order("1", run_date=day)], [item("1", run_date=day)]

@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from daybook.sources.journal import Journal
 from daybook.sources.outputs import DatedFolder
+from daybook.sources.tables import RAW_ITEMS
 from daybook.streaming.arriving_batches import follow_input_folder, stream_landed_batches
 from daybook.streaming.latest_orders import stream_latest_orders
-from daybook.streaming.sinks import finish
+from daybook.streaming.sinks import append_to_files, finish
 from daybook.streaming.stalled_orders import stream_stalled_orders
 from daybook.streaming.unmatched_items import stream_unmatched_items
 from tests.comparing import assert_same_rows, run_sql
@@ -71,6 +72,16 @@ def test_each_item_is_routed_once_across_restarts(spark, tmp_path):
     assert "rejection_reason" not in spark.read.parquet(str(state / "accepted_items")).columns
 
 
+def test_an_archive_partitioned_by_run_date_is_streamed_in_portions(spark, messy_dir, tmp_path):
+    archive, state = tmp_path / "archive", tmp_path / "state"
+    items = RAW_ITEMS.read(spark, messy_dir)
+    items.write.partitionBy("run_date").parquet(str(archive / "raw_order_items.parquet"))
+    query = append_to_files(RAW_ITEMS.stream(spark, str(archive), max_bytes=1), str(state), "copy")
+    finish(query)
+    assert len(query.recentProgress) == items.select("run_date").distinct().count()
+    assert_same_rows(spark.read.parquet(str(state / "copy")), items)
+
+
 def test_versions_without_a_key_are_quarantined(spark, tmp_path):
     data = write_tables(tmp_path / "data", raw_orders=[order("1"), order(None), order("NA")])
     assert stream_latest_orders(spark, data, str(tmp_path / "state")).count() == 1
