@@ -21,7 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     folder = run_daily_job(build_session(), options.run_date, options.input_dir, options.output_dir)
-    print(json.dumps(folder.report().first().asDict(recursive=True), indent=2, default=str))
+    report = folder.report().selectExpr("to_json(struct(*))").first()[0]
+    print(json.dumps(json.loads(report), indent=2))
 
 
 if __name__ == "__main__":

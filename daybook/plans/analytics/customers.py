@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import as_double
 from daybook.operators.days import month_of
-from daybook.plans.book import Book
+from daybook.plans.book import Book, OrderBook
 from daybook.session import checkpoint, scratch_folder
 from daybook.sources.formats import PARQUET
 
@@ -108,5 +108,5 @@ def approx_distinct_customers(
 ) -> DataFrame:
     """Store a small sketch per day, and estimate daily and 28-day distinct customers from those."""
     path = f"{output_dir or scratch_folder(spark, 'sketches')}/daily_customer_sketches"
-    sketches = sketch_days(Book.read(spark, data_dir).valid_orders)
+    sketches = sketch_days(OrderBook.read(spark, data_dir).valid_orders)
     return estimate_customers(PARQUET.replace(sketches, path))

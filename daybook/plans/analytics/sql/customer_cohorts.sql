@@ -12,6 +12,7 @@ SELECT
     active_customers / cohort_size AS retention,
     ${double: sum(order_total)} AS revenue
 FROM (
-    SELECT *, count(DISTINCT customer_id) OVER (PARTITION BY cohort_month) AS cohort_size FROM orders
+    SELECT *, count(DISTINCT customer_id) OVER (PARTITION BY cohort_month) AS cohort_size
+    FROM orders
 )
 GROUP BY cohort_month, months_since, cohort_size

@@ -1,6 +1,9 @@
 WITH days AS MATERIALIZED ${sort_by_date},
 series AS (
-    SELECT order_date, coalesce(total_revenue, 0) AS revenue, coalesce(orders_count, 0) AS orders_count
+    SELECT
+        order_date,
+        coalesce(total_revenue, 0) AS revenue,
+        coalesce(orders_count, 0) AS orders_count
     FROM (
         SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
             AS order_date

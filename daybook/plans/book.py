@@ -26,52 +26,38 @@ def stack_sources(orders: DataFrame, items: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 
 
-class Book:
+class OrderBook:
     """Clean, keep each order's newest version, and only then validate.
 
-    The order of these steps matters: an invalid newest version hides a valid older one, and the
-    order's items become orphans. Items are never deduplicated.
+    The order of these steps matters: an invalid newest version hides a valid older one.
 
-    The orders carry their place in delivery order as ``line_id``. With ``per_run_date`` every
-    ``run_date`` is a batch of its own: versions compete, and items find their order, only within
-    it. Otherwise all rows form one batch.
+    The raw orders carry their place in delivery order as ``line_id``. With ``per_run_date`` every
+    ``run_date`` is a batch of its own, and versions compete only within it. Otherwise all rows form
+    one batch.
     """
 
     def __init__(
         self,
         raw_orders: DataFrame,
-        raw_items: DataFrame,
         per_run_date: bool = False,
         null_tokens: Sequence[str] = NULL_TOKENS,
     ):
         self.spark = raw_orders.sparkSession
         self.raw_orders = raw_orders
-        self.raw_items = raw_items
         self.null_tokens = null_tokens
         self.batch_keys = ["run_date"] if per_run_date else []
         self.keys = [*self.batch_keys, "order_id"]
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, per_run_date: bool = False) -> "Book":
-        """The book of the raw tables in ``data_dir``."""
-        return cls(RAW_ORDERS.read(spark, data_dir), RAW_ITEMS.read(spark, data_dir), per_run_date)
-
-    @cached_property
-    def run_dates(self) -> DataFrame:
-        """The run dates found in either input."""
-        both = self.raw_orders.select("run_date").union(self.raw_items.select("run_date"))
-        return both.distinct()
+    def read(cls, spark: SparkSession, data_dir: str, per_run_date: bool = False) -> "OrderBook":
+        """The book of the raw orders in ``data_dir``."""
+        return cls(RAW_ORDERS.read(spark, data_dir), per_run_date)
 
     @cached_property
     def versions(self) -> DataFrame:
         """Every delivered version of every order, cleaned."""
         return standardize_orders(self.raw_orders, self.null_tokens)
 
-    @cached_property
-    def items(self) -> DataFrame:
-        """Every delivered item, cleaned."""
-        return standardize_items(self.raw_items, self.null_tokens)
-
     @cached_property
     def whole_orders(self) -> DataFrame:
         """Each order's newest version with ``duplicates_removed`` and ``rejection_reason``."""
@@ -89,6 +75,39 @@ class Book:
         """The orders whose newest version breaks no rule, of any status."""
         return valid_rows(self.orders)
 
+
+class Book(OrderBook):
+    """The orders together with their items.
+
+    Items are never deduplicated, and find their order only within their own batch.
+    """
+
+    def __init__(
+        self,
+        raw_orders: DataFrame,
+        raw_items: DataFrame,
+        per_run_date: bool = False,
+        null_tokens: Sequence[str] = NULL_TOKENS,
+    ):
+        super().__init__(raw_orders, per_run_date, null_tokens)
+        self.raw_items = raw_items
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, per_run_date: bool = False) -> "Book":
+        """The book of both raw tables in ``data_dir``."""
+        return cls(RAW_ORDERS.read(spark, data_dir), RAW_ITEMS.read(spark, data_dir), per_run_date)
+
+    @cached_property
+    def run_dates(self) -> DataFrame:
+        """The run dates found in either input."""
+        both = self.raw_orders.select("run_date").union(self.raw_items.select("run_date"))
+        return both.distinct()
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """Every delivered item, cleaned."""
+        return standardize_items(self.raw_items, self.null_tokens)
+
     @cached_property
     def hot_orders(self) -> HotKeys:
         """The order keys with very many items. Finding them runs a job over the key column."""

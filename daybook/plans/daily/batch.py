@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +56,11 @@ def process_files(
     spark: SparkSession, run_date: date, input_dir: str, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> Iterator[Outputs]:
     """Apply the daily rules to the two CSV files of a run date, parsing each file once."""
+    started_at = datetime.now(timezone.utc)
     book = Book(*read_batch(spark, input_dir, run_date), null_tokens=null_tokens)
     with catching_malformed_records(), cached(book.items), process_batches(book) as outputs:
-        yield outputs.each(lambda rows: rows.withColumn("run_date", F.lit(run_date)))
+        dated = outputs.each(lambda rows: rows.withColumn("run_date", F.lit(run_date)))
+        yield replace(dated, started_at=started_at)
 
 
 def run_daily_job(

@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import as_double
+from daybook.operators.cleaning import standardize_items
 from daybook.operators.validation import REASON, rejected_rows, valid_rows
-from daybook.plans.book import Book
+from daybook.plans.book import Book, OrderBook
 from daybook.session import cached, run_together, scratch_folder
 from daybook.sources.formats import PARQUET
+from daybook.sources.tables import RAW_ITEMS
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order version with trimmed text, a lower-case status, and null where unreadable."""
-    return Book.read(spark, data_dir).versions
+    return OrderBook.read(spark, data_dir).versions
 
 
 def clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with trimmed text, exact numbers, and null for what is unreadable."""
-    return Book.read(spark, data_dir).items
+    return standardize_items(RAW_ITEMS.read(spark, data_dir))
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest whole version of each order and the number of others, sorted by key."""
-    newest = Book.read(spark, data_dir).whole_orders.drop(REASON)
+    newest = OrderBook.read(spark, data_dir).whole_orders.drop(REASON)
     return newest.orderBy(F.asc_nulls_last("order_id"))
 
 
@@ -39,7 +41,7 @@ def store_apart(tagged: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 def validate_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store valid and quarantined orders apart, and return each with its first missing field."""
-    orders = Book.read(spark, data_dir).whole_orders.drop("run_date", "duplicates_removed")
+    orders = OrderBook.read(spark, data_dir).whole_orders.drop("run_date", "duplicates_removed")
     return store_apart(orders, output_dir or scratch_folder(spark, "validated"), "orders")
 
 

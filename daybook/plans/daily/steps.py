@@ -10,8 +10,9 @@ from daybook.functions import money, parsing, text
 from daybook.operators import report, revenue, validation
 from daybook.operators.cleaning import text_columns
 from daybook.operators.validation import REASON, rejected_rows
-from daybook.plans.book import Book, stack_sources
+from daybook.plans.book import Book, OrderBook, stack_sources
 from daybook.plans.daily.backfill import list_rejects, quality_figures
+from daybook.plans.daily.stages import clean_items
 from daybook.session import checkpoint, run_together, scratch_folder
 from daybook.sources.outputs import REJECTED_ITEMS, REJECTED_ORDERS, RunFolder
 from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
@@ -55,25 +56,25 @@ def parse_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned order versions by key, each order's from the winner down."""
-    return Book.read(spark, data_dir).versions.orderBy(
+    return OrderBook.read(spark, data_dir).versions.orderBy(
         F.asc_nulls_last("order_id"), F.desc_nulls_last("ingested_at"), "line_id"
     )
 
 
 def tag_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order version, winning or not, with the first required field that it lacks."""
-    versions = Book.read(spark, data_dir).versions
+    versions = OrderBook.read(spark, data_dir).versions
     return validation.tag_orders(versions).select("line_id", "order_id", REASON)
 
 
 def distinct_valid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that an item may name without being an orphan."""
-    return Book.read(spark, data_dir).valid_orders.select("order_id")
+    return OrderBook.read(spark, data_dir).valid_orders.select("order_id")
 
 
 def tag_item_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with the first value rule that it breaks, whatever its order."""
-    tagged = validation.tag_item_values(Book.read(spark, data_dir).items)
+    tagged = validation.tag_item_values(clean_items(spark, data_dir))
     return tagged.select("item_id", "order_id", "quantity", "unit_price", REASON)
 
 
@@ -91,14 +92,14 @@ def split_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid orders whose newest version is completed, with or without items."""
-    orders = revenue.completed(Book.read(spark, data_dir).valid_orders)
+    orders = revenue.completed(OrderBook.read(spark, data_dir).valid_orders)
     return orders.select("order_id", "customer_id", "order_date", "ingested_at")
 
 
 def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with its exact amount, which is null if it breaks a value rule."""
     amount = money.line_amount().cast(money.AMOUNT_TYPE).alias("amount")
-    items = Book.read(spark, data_dir).items
+    items = clean_items(spark, data_dir)
     return items.select("item_id", "order_id", "quantity", "unit_price", amount)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.validation import tag_orders
 from daybook.operators.versions import version
-from daybook.plans.book import Book
+from daybook.plans.book import OrderBook
 from daybook.plans.history.catch_up import catch_up
 from daybook.session import run_together, scratch_folder
 from daybook.sources.store import Increment, Store, StoredTable
@@ -27,7 +27,7 @@ def merge_versions(increment: Increment, versions: DataFrame) -> None:
     """Merge cleaned versions into the current orders, and quarantine those without a key.
 
     A stored order competes like any other version, so a stale or replayed one cannot displace it.
-    Only the orders in the delivery are shuffled and written.
+    Only the orders in the delivery are written.
     """
     has_key = F.col("order_id").isNotNull()
     fields = ("customer_id", "order_date", "status", "ingested_at", "line_id")
@@ -60,5 +60,5 @@ def merge_versions(increment: Increment, versions: DataFrame) -> None:
 def upsert_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge in the deliveries that the store lacks, month by month, and return the table."""
     store = Store(spark, store_dir or scratch_folder(spark, "current-orders"))
-    catch_up(store, merge_versions, Book.read(spark, data_dir).versions)
+    catch_up(store, merge_versions, OrderBook.read(spark, data_dir).versions)
     return store.latest().read(CURRENT_ORDERS)

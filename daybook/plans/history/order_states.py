@@ -7,7 +7,7 @@ from daybook.functions.money import ratio
 from daybook.operators.cleaning import where_parsed
 from daybook.operators.ordered import Walk, medians, walk_by_key
 from daybook.operators.skew import find_hot_keys
-from daybook.plans.book import Book
+from daybook.plans.book import OrderBook
 from daybook.session import checkpoint, scratch_folder
 from daybook.sources.formats import PARQUET
 
@@ -50,7 +50,7 @@ def order_version_history(
 ) -> DataFrame:
     """Replace the table ``order_history`` with every order's states, and return it."""
     path = f"{output_dir or scratch_folder(spark, 'history')}/order_history"
-    return PARQUET.replace(state_history(Book.read(spark, data_dir).versions), path)
+    return PARQUET.replace(state_history(OrderBook.read(spark, data_dir).versions), path)
 
 
 def summarize_transitions(versions: DataFrame) -> DataFrame:
@@ -80,4 +80,4 @@ def summarize_transitions(versions: DataFrame) -> DataFrame:
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move between statuses, and how long each move takes."""
-    return summarize_transitions(Book.read(spark, data_dir).versions)
+    return summarize_transitions(OrderBook.read(spark, data_dir).versions)

@@ -69,8 +69,10 @@ class CancellationModel:
         """Add ``cancel_probability`` to rows of ``once_pending_orders``."""
         features = _features(F.col("excess_cancelled"), F.col("settled"))
         examples = lookup(orders, self.customers, ["customer_id"], "left").select("*", features)
-        probability = vector_to_array(F.col("probability"))[1].alias("cancel_probability")
-        return self.regression.transform(examples).select(*orders.columns, probability)
+        # The last digits vary with the order in which the training tasks finish.
+        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+        scored = self.regression.transform(examples)
+        return scored.select(*orders.columns, probability.alias("cancel_probability"))
 
 
 def once_pending_orders(book: Book) -> DataFrame:

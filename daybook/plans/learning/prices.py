@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.validation import INVALID_UNIT_PRICE, REASON, tag_item_values
-from daybook.plans.book import Book
+from daybook.plans.daily.stages import clean_items
 from daybook.session import checkpoint
 
 # With fewer prices than this, one discount or typo could set a day's median.
@@ -52,4 +52,4 @@ def estimate_prices(items: DataFrame) -> DataFrame:
 
 def estimate_rejected_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value that sits in the quarantine for want of a usable price."""
-    return estimate_prices(Book.read(spark, data_dir).items)
+    return estimate_prices(clean_items(spark, data_dir))

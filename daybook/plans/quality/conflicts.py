@@ -8,7 +8,7 @@ from daybook.operators.revenue import COMPLETED, total_lines
 from daybook.operators.skew import find_hot_keys, never_broadcast
 from daybook.operators.validation import REASON, tag_orders
 from daybook.operators.versions import version
-from daybook.plans.book import Book
+from daybook.plans.book import Book, OrderBook
 
 
 def find_hidden_versions(book: Book) -> DataFrame:
@@ -48,7 +48,7 @@ def find_ties(versions: DataFrame) -> DataFrame:
 
 def tied_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose outcome is decided by nothing but the order of lines in the files."""
-    return find_ties(Book.read(spark, data_dir).versions)
+    return find_ties(OrderBook.read(spark, data_dir).versions)
 
 
 def _ties(versions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_components
 from daybook.operators.skew import lookup, never_broadcast
-from daybook.plans.book import Book
+from daybook.plans.book import OrderBook
 from daybook.session import checkpoint
 
 
@@ -35,4 +35,4 @@ def link_customers(versions: DataFrame) -> DataFrame:
 
 def linked_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of customer ids that orders link, directly or through chains of any length."""
-    return link_customers(Book.read(spark, data_dir).versions)
+    return link_customers(OrderBook.read(spark, data_dir).versions)

@@ -1,7 +1,9 @@
 WITH fallbacks AS (
     FROM ${clean_orders}
     WHERE ${order_reason} IS NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC NULLS LAST, line_id) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY order_id ORDER BY ingested_at DESC NULLS LAST, line_id
+    )
 ),
 orphans AS (SELECT order_id, amount FROM ${all_items} WHERE rejection_reason = 'orphan_item')
 SELECT

@@ -1,6 +1,8 @@
 WITH orphans AS MATERIALIZED (
     WITH batches AS ${daily_batches}
-    SELECT *, row_number() OVER () AS orphan FROM ${batch_items} WHERE rejection_reason = 'orphan_item'
+    SELECT *, row_number() OVER () AS orphan
+    FROM ${batch_items}
+    WHERE rejection_reason = 'orphan_item'
 ),
 known AS (
     WITH batches AS ${growing_batches}

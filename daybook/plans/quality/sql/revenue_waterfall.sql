@@ -1,7 +1,8 @@
 WITH items AS (
     SELECT
         date_trunc('month', run_date)::DATE AS run_month,
-        coalesce(rejection_reason, if(status = 'completed', 'recognized', 'not_completed')) AS bucket,
+        coalesce(rejection_reason, if(status = 'completed', 'recognized', 'not_completed'))
+            AS bucket,
         if(rejection_reason IS NULL, status, NULL) AS order_status,
         if(${value_reason} IS NULL, amount, NULL) AS amount
     FROM ${all_items}

@@ -9,6 +9,7 @@ from daybook.operators.ordered import medians
 from daybook.operators.revenue import priced_lines
 from daybook.operators.skew import find_hot_keys, lookup_measured
 from daybook.plans.book import Book
+from daybook.plans.daily.stages import clean_items
 
 
 def find_repeats(book: Book) -> DataFrame:
@@ -66,4 +67,4 @@ def find_price_outliers(items: DataFrame, factor: int = 5, min_prices: int = 5)
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose price is positive but far from the usual price of their product."""
-    return find_price_outliers(Book.read(spark, data_dir).items)
+    return find_price_outliers(clean_items(spark, data_dir))

@@ -70,6 +70,8 @@ CSV = Format(
     {
         "header": True,
         "escape": '"',
+        # Left at its default, this makes the reader drop a NUL character that stands by a quote.
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

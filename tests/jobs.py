@@ -1,24 +1,8 @@
-"""Every job of the library: each public function that takes a session and a data folder."""
+"""The jobs of the library, and the plain SQL statement that each is held against."""
 
-import importlib
-import inspect
-import pkgutil
+from daybook.jobs import find_jobs
 
-import daybook
-
-
-def _find_jobs() -> dict:
-    jobs = {}
-    for found in pkgutil.walk_packages(daybook.__path__, "daybook."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_data and not name.startswith("_"):
-                jobs[name] = function
-    return jobs
-
-
-JOBS = _find_jobs()
+JOBS = find_jobs()
 
 # Jobs that reach another job's result by a different route, with the statement of that result.
 SHARED_STATEMENTS = {

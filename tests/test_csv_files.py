@@ -114,7 +114,8 @@ def test_parts_with_different_headers_are_not_mixed(spark, tmp_path):
 
 
 def test_written_rows_are_read_back_unchanged(spark, tmp_path):
-    rows = spark.createDataFrame([*awkward_rows(200), ("#", "a\rb", "\r")], ["n", "a", "b"])
+    controls = [("#", "a\rb", "\r"), ("\x00", '\x00"', '"\x00')]
+    rows = spark.createDataFrame(awkward_rows(200) + controls, ["n", "a", "b"])
     path = str(tmp_path / "rows")
     assert_same_rows(CSV.replace(rows, path), rows)
     assert_same_rows(read_as_text(spark, path).drop("line_id"), rows)

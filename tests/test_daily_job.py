@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from daybook import jobs
 from daybook.__main__ import main
 from daybook.plans.book import Book
 from daybook.plans.daily.backfill import backfill, backfill_batches, quality_report
@@ -157,6 +158,18 @@ def test_the_command_prints_the_report(spark, tmp_path, capsys, monkeypatch):
         main(["--run-date", "yesterday", *folders])
 
 
+def test_any_job_can_be_run_by_name(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(jobs, "build_session", lambda: spark)
+    data = write_tables(tmp_path / "data", raw_orders=[order("1"), order(None)])
+    folders = [f"--{name}-dir={tmp_path / name}" for name in ("output", "result")]
+    jobs.main(["validate_orders", "--data-dir", data, *folders])
+    assert spark.read.parquet(str(tmp_path / "output" / "rejected_orders")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+    with pytest.raises(SystemExit):
+        jobs.main(["--help"])
+    assert "stream_daily_revenue" in capsys.readouterr().out
+
+
 def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
     def batch(day: date, price: str) -> dict:
         items = [item("1", run_date=day), item("1", run_date=day, unit_price=price)]
