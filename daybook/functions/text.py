@@ -1,11 +1,12 @@
 """Standardizing text cells: null tokens, padding and blanks."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daybook.functions.caching import cache_expression
+
 # What spreadsheets and export tools write in place of a missing value.
 NULL_TOKENS = (
     "#N/A",
@@ -61,7 +62,7 @@ def _is_token(cell: Column, tokens: Sequence[str]) -> Column:
     return F.array_contains(_text_array(tuple(tokens)), cell)
 
 
-@cache
+@cache_expression
 def _text_array(texts: tuple[str, ...]) -> Column:
     return F.lit(list(texts)).cast("array<string>")
 

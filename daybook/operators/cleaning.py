@@ -1,11 +1,11 @@
 """Turning raw text rows into typed rows. No row is dropped and no text fails the job."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.caching import cache_expression
 from daybook.functions.parsing import Parser, parse_date, parse_number, parse_timestamp
 from daybook.functions.text import NULL_TOKENS, clean_text, named
 
@@ -58,12 +58,11 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
 
 
-# Each node of an expression is a call into the JVM, and nearly every job needs these same ones.
-@cache
+@cache_expression
 def _cleaned(name: str, null_tokens: tuple[str, ...]) -> Column:
     return clean_text(named(name), null_tokens)
 
 
-@cache
+@cache_expression
 def _parsed(name: str, parse: Parser) -> Column:
     return parse(F.col(name))

@@ -6,6 +6,7 @@ Before each pass, every task also flattens the edges that it holds, which saves
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import lookup
-from daybook.session import checkpoint
+from daybook.session import checkpoint, scratch_table
+
+# At Spark's default batch size, a task holds up to half a million edges in memory.
+ARROW_BATCHES_AT_ONCE = 50
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        edges = checkpoint(_flatten_locally(edges.where(F.col("node") != F.col("root")).distinct()))
+        proper = edges.where(F.col("node") != F.col("root")).distinct()
+        edges = scratch_table(_flatten_locally(proper, ARROW_BATCHES_AT_ONCE), "components")
         if _are_stars(edges):
             return edges
         edges = _small_star(checkpoint(_large_star(edges)))
@@ -59,11 +64,12 @@ def _are_stars(edges: DataFrame) -> bool:
     return uses.where(F.col("points") & (F.col("edges") > 1)).isEmpty()
 
 
-def _flatten_locally(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by one star per component within that batch."""
+def _flatten_locally(edges: DataFrame, batches_at_once: int) -> DataFrame:
+    """Replace each bounded portion of a task's edges by one star per component within it."""
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        while portion := list(islice(batches, batches_at_once)):
+            batch = pa.concat_batches(portion)
             ids = pc.unique(pa.concat_arrays(batch.columns)).sort()
             ends = np.stack([pc.index_in(column, ids).to_numpy() for column in batch.columns])
             roots = np.arange(len(ids))

@@ -16,23 +16,24 @@ from daybook.plans.book import Book, stack_sources
 from daybook.plans.daily.batch import process_batches
 from daybook.session import checkpoint, scratch_folder
 from daybook.sources.outputs import DatedFolder
-from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
 
+DATES_PER_STEP = 366
 
-def backfill(
-    raw_orders: DataFrame,
-    raw_items: DataFrame,
-    folder: DatedFolder,
-    run_dates: Collection[date] | None = None,
-) -> None:
-    """Run the given run dates again, or else all that ``folder`` doesn't hold finished."""
-    if run_dates is None:
-        is_due = ~F.col("run_date").isin(*folder.finished_dates())
-    else:
-        is_due = F.col("run_date").isin(*run_dates)
-    book = Book(raw_orders.where(is_due), raw_items.where(is_due), per_run_date=True)
-    with process_batches(book) as outputs:
-        folder.write(outputs, collect_dates(outputs.figures) if run_dates is None else run_dates)
+
+def rerun_dates(book: Book, folder: DatedFolder, run_dates: Collection[date]) -> None:
+    """Run the daily job for each of ``run_dates``, replacing what ``folder`` holds for them."""
+    is_chosen = F.col("run_date").isin(*run_dates)
+    raw_orders, raw_items = book.raw_orders.where(is_chosen), book.raw_items.where(is_chosen)
+    batches = Book(raw_orders, raw_items, per_run_date=True, null_tokens=book.null_tokens)
+    with process_batches(batches) as outputs:
+        folder.write(outputs, run_dates)
+
+
+def backfill(book: Book, folder: DatedFolder, dates_per_step: int = DATES_PER_STEP) -> None:
+    """Run all run dates that ``folder`` doesn't hold finished. A stop loses at most one step."""
+    due = sorted(set(collect_dates(book.run_dates)) - folder.finished_dates())
+    for first in range(0, len(due), dates_per_step):
+        rerun_dates(book, folder, due[first : first + dates_per_step])
 
 
 def backfill_batches(
@@ -40,7 +41,7 @@ def backfill_batches(
 ) -> DataFrame:
     """Run the daily job for each run date not yet finished, and return every batch's revenue."""
     folder = DatedFolder(spark, output_dir or scratch_folder(spark, "backfill"))
-    backfill(RAW_ORDERS.read(spark, data_dir), RAW_ITEMS.read(spark, data_dir), folder)
+    backfill(Book.read(spark, data_dir), folder)
     return folder.revenue()
 
 

@@ -1,5 +1,6 @@
 """Checking a folder of landed CSV files, and running the daily job on its sound batches."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,8 @@ from daybook.sources.csv_files import ITEMS, ORDERS
 from daybook.sources.landed import READY, Landing, cell, extra_cells, required_columns
 from daybook.sources.outputs import DatedFolder, Outputs
 
+logger = logging.getLogger(__name__)
+
 SCANNED_COLUMNS = (
     "order_id",
     "customer_id",
@@ -102,6 +105,9 @@ def run_ready_batches(landing: Landing, folder: DatedFolder) -> None:
     """Write the outputs of every ready batch, and the cause of every broken one."""
     batches = checkpoint(landing.check_batches())
     states = dict(batches.select("run_date", "state").collect())
+    for day, state in sorted(states.items()):
+        if state != READY:
+            logger.warning("The batch of %s is not loaded: %s", day, state)
     is_ready = F.col("state") == READY
 
     def write_outputs() -> None:

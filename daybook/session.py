@@ -68,6 +68,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose size Spark then measures.
+
+    A checkpoint inherits its plan's estimated size. In a loop with joins, that number doubles its
+    digits on every pass, until computing it takes longer than the work.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it vanish."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

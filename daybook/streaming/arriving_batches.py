@@ -4,6 +4,7 @@ Only the arrival of a file flows through the stream. Its records are then read b
 batch job, so no file has to fit into one task.
 """
 
+import logging
 import posixpath
 from collections.abc import Callable
 from datetime import date
@@ -24,6 +25,8 @@ from daybook.sources.store import Increment, StoredTable
 from daybook.sources.tables import LANDED_FILES, LANDED_RECORDS
 from daybook.streaming.sinks import apply_to_store, finish
 
+logger = logging.getLogger(__name__)
+
 ARRIVED_FILES = StoredTable("arrived_files", f"{LANDED_FILES.schema}, kind string, run_date date")
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -93,5 +96,6 @@ def _run_files(run_date: date, input_dir: str, folder: DatedFolder) -> None:
         with process_files(folder.spark, run_date, input_dir) as outputs:
             folder.write(outputs, [run_date])
     except BrokenFileError as error:
+        logger.warning("The batch of %s is not loaded: %s", run_date, error)
         failure = (run_date, error.fault, posixpath.basename(error.path))
         folder.write_failures(folder.spark.createDataFrame([failure], FAILURE_SCHEMA), [run_date])

@@ -11,7 +11,7 @@ from daybook.session import scratch_folder
 from daybook.sources.formats import PARQUET
 from daybook.sources.store import Store, StoredTable
 from daybook.sources.tables import RAW_ITEMS
-from daybook.streaming.sinks import append_to_files, apply_to_store, finish
+from daybook.streaming.sinks import append_to_files, finish, upsert_to_store
 
 ACCEPTED_ITEMS = "accepted_items"
 QUARANTINED_ITEMS = "quarantined_items"
@@ -71,9 +71,7 @@ def monitor_items(
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return apply_to_store(
-        windows, state_dir, lambda increment, rows: increment.upsert(QUALITY_WINDOWS, rows), every
-    )
+    return upsert_to_store(windows, state_dir, QUALITY_WINDOWS, every)
 
 
 def stream_quality_windows(

@@ -10,7 +10,7 @@ from daybook.operators.versions import newest_versions
 from daybook.session import scratch_folder
 from daybook.sources.store import Store, StoredTable
 from daybook.sources.tables import RAW_ORDERS
-from daybook.streaming.sinks import append_to_files, apply_to_store, finish, state_on_disk
+from daybook.streaming.sinks import append_to_files, finish, state_on_disk, upsert_to_store
 
 LATEST_ORDERS = StoredTable(
     "latest_orders",
@@ -36,9 +36,7 @@ def track_latest_orders(
     )
     newest = tag_orders(newest_versions(keyed))
     with state_on_disk(raw_orders.sparkSession):
-        tracking = apply_to_store(
-            newest, state_dir, lambda increment, rows: increment.upsert(LATEST_ORDERS, rows), every
-        )
+        tracking = upsert_to_store(newest, state_dir, LATEST_ORDERS, every)
     keyless = tag_orders(versions.where(~has_key))
     return [tracking, append_to_files(keyless, state_dir, KEYLESS_ORDERS, every)]
 

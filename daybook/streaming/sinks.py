@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daybook.session import cached
-from daybook.sources.store import Increment, Store
+from daybook.sources.store import Increment, Store, StoredTable
+
+Change = Callable[[Increment, DataFrame], object]
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,29 +30,23 @@ def append_to_files(
     return start(writer, state_dir, name, every)
 
 
-def apply_to_store(
-    rows: DataFrame,
-    state_dir: str,
-    change: Callable[[Increment, DataFrame], object],
-    every: str | None = None,
+def upsert_to_store(
+    groups: DataFrame, state_dir: str, table: StoredTable, every: str | None = None
 ) -> StreamingQuery:
-    """Apply each micro-batch as one increment of the store at ``state_dir``.
+    """Keep ``table`` equal to a streaming aggregation, writing only the groups that change."""
+    return _per_batch(groups, state_dir, lambda step, rows: step.upsert(table, rows), every)
 
-    For a streaming aggregation, a micro-batch holds the groups that have changed.
-    """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, state_dir)
-        if batch_id <= store.latest().notes.get("batch_id", -1):
-            # A replayed batch must still be computed, or Spark's own state would miss it.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        with cached(batch), store.increment() as increment:
+def apply_to_store(
+    rows: DataFrame, state_dir: str, change: Change, every: str | None = None
+) -> StreamingQuery:
+    """Let ``change`` apply each micro-batch, which it may read often, as one increment."""
+
+    def apply(increment: Increment, batch: DataFrame) -> None:
+        with cached(batch):
             change(increment, batch)
-            increment.notes["batch_id"] = batch_id
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
-    return start(writer, state_dir, "store", every)
+    return _per_batch(rows, state_dir, apply, every)
 
 
 def apply_both_to_store(
@@ -97,3 +93,22 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _per_batch(
+    rows: DataFrame, state_dir: str, change: Change, every: str | None
+) -> StreamingQuery:
+    """Commit each micro-batch to the store together with its number, so that it counts once."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store = Store(batch.sparkSession, state_dir)
+        if batch_id <= store.latest().notes.get("batch_id", -1):
+            # A replayed batch must still be computed, or Spark's own state would miss it.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        with store.increment() as increment:
+            change(increment, batch)
+            increment.notes["batch_id"] = batch_id
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+    return start(writer, state_dir, "store", every)

@@ -25,6 +25,11 @@ def on_messy_tables(spark, messy_dir) -> dict[str, Future]:
         return run_jobs(spark, messy_dir, STATEMENTS)
 
 
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, sample_dir) -> dict[str, Future]:
+    return run_jobs(spark, sample_dir("sf0.001"), STATEMENTS)
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, empty_dir) -> dict[str, Future]:
     return run_jobs(spark, empty_dir, JOBS)
@@ -37,6 +42,12 @@ def test_messy_rows_with_hot_keys(on_messy_tables, messy_dir, name):
     assert_same_rows(on_messy_tables[name].result(), expected)
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_sample_tables(on_sample_tables, sample_dir, name):
+    expected = run_sql(STATEMENTS[name], sample_dir("sf0.001"))
+    assert_same_rows(on_sample_tables[name].result(), expected)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_empty_tables(on_empty_tables, empty_dir, name):
     assert_same_rows(on_empty_tables[name].result(), run_sql(STATEMENTS[name], empty_dir))

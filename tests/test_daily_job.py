@@ -10,7 +10,7 @@ import pytest
 from daybook import jobs
 from daybook.__main__ import main
 from daybook.plans.book import Book
-from daybook.plans.daily.backfill import backfill, backfill_batches, quality_report
+from daybook.plans.daily.backfill import backfill, backfill_batches, quality_report, rerun_dates
 from daybook.plans.daily.batch import run_daily_job
 from daybook.plans.daily.landing import run_landed_batches
 from daybook.plans.daily.requests import folder_name, replay_run_requests
@@ -183,7 +183,7 @@ def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
 
     corrected = Book.read(spark, write_tables(tmp_path / "corrected", **batch(DAY, "5")))
     folder = DatedFolder(spark, str(output))
-    backfill(corrected.raw_orders, corrected.raw_items, folder, [DAY])
+    rerun_dates(corrected, folder, [DAY])
 
     assert bag(folder.revenue()).keys() == {(DAY, DAY, 15.0, 1), (NEXT_DAY, DAY, 10.0, 1)}
     assert records_of(output / "rejected_items.csv" / f"run_date={DAY}") == []
@@ -191,21 +191,23 @@ def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
 
 
 def test_a_backfill_resumes_after_a_stop(spark, tmp_path, monkeypatch):
-    data, output = tmp_path / "data", tmp_path / "output"
-    write_tables(data, raw_orders=[order("1")], raw_order_items=[item("1")])
-    backfill_batches(spark, str(data), str(output))
-    finished = files_of(output)
+    for day in (DAY, NEXT_DAY):
+        orders, items = [order("1", run_date=day)], [item("1", run_date=day)]
+        data = write_tables(tmp_path / "data", raw_orders=orders, raw_order_items=items)
+    output, write_reports = tmp_path / "output", DatedFolder.write_reports
+
+    def stop_in_second_step(folder, figures, started_at, run_dates):
+        (fail if NEXT_DAY in run_dates else write_reports)(folder, figures, started_at, run_dates)
 
-    late = {"run_date": NEXT_DAY}
-    write_tables(data, raw_orders=[order("2", **late)], raw_order_items=[item("2", **late)])
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(DatedFolder, "write_reports", fail)
-        backfill_batches(spark, str(data), str(output))
+        patch.setattr(DatedFolder, "write_reports", stop_in_second_step)
+        backfill(Book.read(spark, data), DatedFolder(spark, str(output)), dates_per_step=1)
     assert DatedFolder(spark, str(output)).finished_dates() == {DAY}
+    finished = {file for file in files_of(output) if str(DAY) in file.parent.name}
 
-    revenue = backfill_batches(spark, str(data), str(output))
+    revenue = backfill_batches(spark, data, str(output))
     assert bag(revenue) == {(DAY, DAY, 10.0, 1): 1, (NEXT_DAY, DAY, 10.0, 1): 1}
-    assert finished <= files_of(output)
+    assert len(finished) == 2 and finished <= files_of(output)
 
 
 def test_reports_are_replaced_and_leave_out_unseen_reasons(spark, tmp_path):

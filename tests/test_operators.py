@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.operators import bloom
+from daybook.operators import bloom, components
 from daybook.operators.baskets import frequent_pairs, frequent_sets
 from daybook.operators.bloom import BloomTable
 from daybook.operators.ordered import medians, walk, walk_in_slices
@@ -74,8 +74,9 @@ def test_medians(spark, as_at_scale):
     }
 
 
-def test_chains_and_hubs_of_customers_are_grouped(spark, as_at_scale, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+def test_chains_and_hubs_of_customers_are_grouped(spark, as_at_scale, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    monkeypatch.setattr(components, "ARROW_BATCHES_AT_ONCE", 2)
     ids = [f"{letter}{number}" for letter in "Ccｃ𝐂" for number in range(40)]
     random.Random(0).shuffle(ids)
     chain, hub, shared, alone = ids[:70], ids[70:110], ids[110:150], ids[150:]
