@@ -44,21 +44,29 @@ class Format:
     ) -> None:
         """Make ``rows`` the content of the partitions of ``run_dates``, leaving all others.
 
-        Range partitioning gives a small date one file and spreads a large date over many tasks.
+        Each date becomes one file, so this is for summaries, of which a date has few rows.
         """
-        spark = rows.sparkSession
-        stored = set(Location(spark, path).names())
-        stale = {day for day in run_dates if f"run_date={day}" in stored}
+        by_date = rows.repartition(shuffle_partitions(rows.sparkSession), "run_date")
+        self._replace_partitions(by_date.sortWithinPartitions("run_date", *order), path, run_dates)
+
+    def replace_large_run_dates(
+        self, rows: DataFrame, path: str, run_dates: Collection[date]
+    ) -> None:
+        """Like ``replace_run_dates``, but range partitioning spreads a large date over tasks."""
+        tasks = shuffle_partitions(rows.sparkSession)
+        # Cached, because the ranges come from a first pass over the rows.
         with cached(rows):
-            within_date = order or [F.spark_partition_id()]
-            spread = rows.repartitionByRange(shuffle_partitions(spark), "run_date", *within_date)
-            arranged = spread.sortWithinPartitions("run_date", *order)
-            self._writer(arranged, "dynamic").partitionBy("run_date").save(path)
-            if stale:
-                stale -= set(collect_dates(rows))
-        # A dynamic overwrite only touches the dates that have rows now.
-        for day in sorted(stale):
-            self.replace(rows.drop("run_date").limit(0), f"{path}/run_date={day}")
+            spread = rows.repartitionByRange(tasks, "run_date", F.spark_partition_id())
+            self._replace_partitions(spread, path, run_dates)
+
+    def _replace_partitions(self, rows: DataFrame, path: str, run_dates: Collection[date]) -> None:
+        stored = set(Location(rows.sparkSession, path).names())
+        rerun = {day for day in run_dates if f"run_date={day}" in stored}
+        self._writer(rows, "dynamic").partitionBy("run_date").save(path)
+        if rerun:
+            # A dynamic overwrite only touches the dates that have rows now.
+            for day in sorted(rerun - set(collect_dates(rows))):
+                self.replace(rows.drop("run_date").limit(0), f"{path}/run_date={day}")
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.write.format(self.source).mode("overwrite")

@@ -47,16 +47,21 @@ class Outputs:
         return self.each(lambda rows: rows.where(F.col("run_date") == run_date))
 
 
-class RunFolder:
-    """Holds the outputs of a single batch. Without a report, its last run did not finish."""
-
+class _Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def _path(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+
+class RunFolder(_Folder):
+    """Holds the outputs of a single batch. Without a report, its last run did not finish."""
+
     def write(self, outputs: Outputs) -> None:
         """Replace everything in the folder."""
-        JSON.withdraw(self.spark, f"{self.path}/{REPORT}", REPORT_SCHEMA)
+        JSON.withdraw(self.spark, self._path(REPORT), REPORT_SCHEMA)
         run_together(
             self.spark,
             lambda: self.write_revenue(outputs.revenue),
@@ -68,32 +73,31 @@ class RunFolder:
     def write_revenue(self, revenue: DataFrame) -> None:
         """Write the days in date order. One row per day always fits into one file."""
         days = revenue.drop("run_date").repartition(1).sortWithinPartitions("order_date")
-        CSV.replace(days, f"{self.path}/{REVENUE}")
+        CSV.replace(days, self._path(REVENUE))
 
     def write_rejects(self, rejected: DataFrame, name: str) -> DataFrame:
         """Write a quarantine, and return its rows as stored."""
-        return CSV.replace(rejected.drop("run_date"), f"{self.path}/{name}")
+        return CSV.replace(rejected.drop("run_date"), self._path(name))
 
     def write_report(self, figures: DataFrame, started_at: datetime) -> None:
         """Write the nested report, stamped with the present time as the run's end."""
-        JSON.replace(nest_report(figures, started_at).coalesce(1), f"{self.path}/{REPORT}")
+        JSON.replace(nest_report(figures, started_at).coalesce(1), self._path(REPORT))
 
     def revenue(self) -> DataFrame:
         """The stored daily revenue."""
-        return CSV.read(self.spark, f"{self.path}/{REVENUE}", REVENUE_SCHEMA)
+        return CSV.read(self.spark, self._path(REVENUE), REVENUE_SCHEMA)
 
     def report(self) -> DataFrame:
         """The stored nested report."""
-        return JSON.read(self.spark, f"{self.path}/{REPORT}", REPORT_SCHEMA)
+        return JSON.read(self.spark, self._path(REPORT), REPORT_SCHEMA)
 
 
-class DatedFolder:
+class DatedFolder(_Folder):
     """Holds the outputs of many batches, each partitioned by run date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._journal = Journal(Location(spark, f"{path}/journal"))
+        super().__init__(spark, path)
+        self._journal = Journal(Location(spark, self._path("journal")))
 
     def finished_dates(self) -> set[date]:
         """The run dates whose four outputs all come from one finished run."""
@@ -106,14 +110,17 @@ class DatedFolder:
         others = self.finished_dates() - set(run_dates)
         self._journal.append({"finished": sorted(map(str, others))})
 
-        def write_csv(rows: DataFrame, name: str, *order: str) -> None:
-            CSV.replace_run_dates(rows, f"{self.path}/{name}", run_dates, order)
+        def write_revenue() -> None:
+            CSV.replace_run_dates(outputs.revenue, self._path(REVENUE), run_dates, ["order_date"])
+
+        def write_rejects(rows: DataFrame, name: str) -> None:
+            CSV.replace_large_run_dates(rows, self._path(name), run_dates)
 
         run_together(
             self.spark,
-            lambda: write_csv(outputs.revenue, REVENUE, "order_date"),
-            lambda: write_csv(outputs.rejected_orders, REJECTED_ORDERS),
-            lambda: write_csv(outputs.rejected_items, REJECTED_ITEMS),
+            write_revenue,
+            lambda: write_rejects(outputs.rejected_orders, REJECTED_ORDERS),
+            lambda: write_rejects(outputs.rejected_items, REJECTED_ITEMS),
         )
         self.write_reports(outputs.figures, outputs.started_at, run_dates)
         self._journal.append({"finished": sorted(map(str, others | set(run_dates)))})
@@ -122,21 +129,21 @@ class DatedFolder:
         self, figures: DataFrame, started_at: datetime, run_dates: Collection[date] = ()
     ) -> None:
         """Replace the nested report of each batch in ``figures``."""
-        JSON.replace_run_dates(nest_report(figures, started_at), f"{self.path}/{REPORT}", run_dates)
+        JSON.replace_run_dates(nest_report(figures, started_at), self._path(REPORT), run_dates)
 
     def write_failures(self, failures: DataFrame, run_dates: Collection[date]) -> None:
         """Record which of ``run_dates`` could not be loaded, and clear the others' records."""
         rows = failures.select("run_date", "state", "failed_file")
-        JSON.replace_run_dates(rows, f"{self.path}/{FAILURES}", run_dates)
+        JSON.replace_run_dates(rows, self._path(FAILURES), run_dates)
 
     def revenue(self) -> DataFrame:
         """The stored daily revenue of all batches."""
-        return CSV.read(self.spark, f"{self.path}/{REVENUE}", f"run_date date, {REVENUE_SCHEMA}")
+        return CSV.read(self.spark, self._path(REVENUE), f"run_date date, {REVENUE_SCHEMA}")
 
     def reports(self) -> DataFrame:
         """The stored nested reports."""
-        return JSON.read(self.spark, f"{self.path}/{REPORT}", REPORT_SCHEMA)
+        return JSON.read(self.spark, self._path(REPORT), REPORT_SCHEMA)
 
     def failures(self) -> DataFrame:
         """The batches that could not be loaded, each with the fault and the file."""
-        return JSON.read(self.spark, f"{self.path}/{FAILURES}", FAILURE_SCHEMA)
+        return JSON.read(self.spark, self._path(FAILURES), FAILURE_SCHEMA)

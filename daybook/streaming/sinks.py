@@ -87,9 +87,10 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for the queries to end. If one fails, stop the others too."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
@@ -102,7 +103,10 @@ def _per_batch(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, state_dir)
-        if batch_id <= store.latest().notes.get("batch_id", -1):
+        last_applied = store.latest().notes.get("batch_id", -1)
+        if batch_id not in (last_applied, last_applied + 1):
+            raise ValueError(f"The checkpoint and the tables in {state_dir} don't belong together")
+        if batch_id == last_applied:
             # A replayed batch must still be computed, or Spark's own state would miss it.
             batch.write.format("noop").mode("overwrite").save()
             return

@@ -32,7 +32,7 @@ F,N/A,2024-01-01,completed,2024-01-01T16:00:00+07:00,"say ""hi"", twice"
 G,gus,2024-13-01,completed,2024-01-01T09:00:00Z
 H,hal,2024-01-01,,2024-01-01T09:00:00Z
 """
-ITEMS = """order_id,quantity,unit_price,ingested_at
+ITEMS = """order_id,quantity,unit_price,ingested_at,amount
 A,3,4.25
 A,0,99
 B,1.5,8
@@ -140,7 +140,7 @@ def test_a_rerun_on_empty_files_leaves_nothing_old(spark, tmp_path, monkeypatch)
         (None, {}, ValueError, "None"),
         ("2024-01-01", {"items": None}, FileNotFoundError, "order_items_2024-01-01.csv"),
         ("2024-01-01", {"orders": "order_id,status"}, ValueError, "customer_id, ingested_at"),
-        ("2024-01-01", {"items": ITEMS + "A,1,1,,5\n"}, ValueError, "malformed record: A,1,1,,5"),
+        ("2024-01-01", {"items": ITEMS + "A,1,1,,,6\n"}, ValueError, "malformed record: A,1,1,,,6"),
     ],
 )
 def test_bad_input_fails_before_any_output(spark, tmp_path, run_date, files, error, message):

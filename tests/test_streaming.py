@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from daybook.sources.journal import Journal
 from daybook.sources.outputs import DatedFolder
-from daybook.sources.tables import RAW_ITEMS
+from daybook.sources.store import Store
+from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
 from daybook.streaming.arriving_batches import follow_input_folder, stream_landed_batches
-from daybook.streaming.latest_orders import stream_latest_orders
+from daybook.streaming.latest_orders import stream_latest_orders, track_latest_orders
 from daybook.streaming.sinks import append_to_files, finish
 from daybook.streaming.stalled_orders import stream_stalled_orders
 from daybook.streaming.unmatched_items import stream_unmatched_items
@@ -64,6 +65,15 @@ def test_stops_around_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypa
     assert_same_rows(JOBS[name](spark, str(data), state), run_sql(STATEMENTS[name], str(data)))
 
 
+def test_a_stream_refuses_tables_that_are_ahead_of_its_checkpoint(spark, messy_dir, tmp_path):
+    with Store(spark, str(tmp_path)).increment() as increment:
+        increment.notes["batch_id"] = 7
+    queries = track_latest_orders(RAW_ORDERS.stream(spark, messy_dir), str(tmp_path), "1 second")
+    with pytest.raises(StreamingQueryException, match="don't belong together"):
+        finish(*reversed(queries))
+    assert not any(query.isActive for query in queries)
+
+
 def test_each_item_is_routed_once_across_restarts(spark, tmp_path):
     name, data, state = "stream_item_quarantine", tmp_path / "data", tmp_path / "state"
     for portion in [*random_portions(2), {}]:
