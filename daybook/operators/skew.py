@@ -5,6 +5,7 @@ and per-key windows do: adaptive execution never splits a window, nor a join who
 just been aggregated on the join key.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from daybook.session import checkpoint, shuffle_partitions
 
 HOT_KEY_ROWS = 5_000
-MAX_HOT_KEYS = 1_000
+HOT_SHARE_OF_PARTITION = 0.25
 SAMPLE_FRACTION = 0.01
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-_SALT = "_salt"
+# A name that no column of a caller's has.
+SALT = f"_salt_{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -46,16 +48,16 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the largest keys with about ``HOT_KEY_ROWS`` rows or more, from a sample of the keys."""
-    largest = (
-        rows.sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hash"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return HotKeys(tuple(keys), tuple(sorted(row.hash for row in largest)))
+    """Find every key that would fill ``HOT_SHARE_OF_PARTITION`` of an average shuffle partition.
+
+    So there are at most four per partition, whatever the data. Sizes come from a sample, and a key
+    with fewer than about ``HOT_KEY_ROWS`` rows is never worth splitting.
+    """
+    sizes = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    partition = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    least = F.greatest(partition * HOT_SHARE_OF_PARTITION, F.lit(HOT_KEY_ROWS * SAMPLE_FRACTION))
+    hot = sizes.where(F.col("count") >= least).collect()
+    return HotKeys(tuple(keys), tuple(sorted(row.hash for row in hot)))
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -85,9 +87,9 @@ def lookup(
     if not hot.hashes:
         return rows.join(table, list(keys), how)
     ways = F.when(hot.holds_row, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % ways)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    salted = rows.withColumn(SALT, F.spark_partition_id() % ways)
+    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

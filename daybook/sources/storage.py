@@ -53,5 +53,9 @@ class Location:
             stream.write(line.encode())
         finally:
             stream.close()
-        if target.exists() or not self._system.rename(draft._path, target._path):
+        draft.rename(target)
+
+    def rename(self, target: "Location") -> None:
+        """Move this file to a place that is still free."""
+        if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"Cannot create {target.path}")

@@ -45,7 +45,10 @@ def as_at_scale(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The folder of the sample tables of a size, such as ``sf0.001``."""
-    return lambda size: os.path.join(os.environ["TEST_DATA_DIR"], size)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return lambda size: os.path.join(folder, size)
 
 
 @pytest.fixture(scope="session")
