@@ -19,6 +19,7 @@ from daybook.session import checkpoint, scratch_table
 
 # At Spark's default batch size, a task holds up to half a million edges in memory.
 ARROW_BATCHES_AT_ONCE = 50
+EDGES_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,8 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    edges = scratch_table(edges, "links")
+    # Fuller tasks flatten more. No pass adds edges, so this many always suffice.
+    tasks = edges.count() // EDGES_PER_TASK + 1
     while True:
-        proper = edges.where(F.col("node") != F.col("root")).distinct()
+        proper = edges.where(F.col("node") != F.col("root")).distinct().coalesce(tasks)
         edges = scratch_table(_flatten_locally(proper, ARROW_BATCHES_AT_ONCE), "components")
         if _are_stars(edges):
             return edges
