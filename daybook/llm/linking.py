@@ -128,8 +128,9 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 def _remaining_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Links between roots, from comparing each bucket's outsiders with all its members.
 
-    A node lives in one cell of its largest bucket, and an outsider visits the cells in which its
-    bucket mates live. So two nodes meet once, however many buckets they share.
+    A node lives in one cell of its largest bucket. Buckets pair up cells, not nodes: the outsiders
+    of one cell visit their bucket mates in another together. So a meeting holds at most two cells,
+    and a visitor comes once, however many buckets it shares with its hosts.
     """
     homes = members.groupBy("node", "root", "size").agg(
         F.max(F.struct("bucket_size", "bucket"))["bucket"].alias("home"),
@@ -139,24 +140,32 @@ def _remaining_links(members: DataFrame, sets: DataFrame, threshold: float) -> D
     loaded = with_group_totals(homes, ["home"], [F.sum("size").alias("load")], spread_by="node")
     residents = scratch_table(loaded.withColumn("cell", F.xxhash64("home", part)), "cells")
 
-    mates = residents.select("node", "root", "cell", F.inline("buckets"))
-    outsiders = mates.where(F.col("root") != F.col("main_root")).drop("cell")
-    visits = lookup(outsiders, mates.select("bucket", "cell").distinct(), ["bucket"])
+    outsider = F.when(F.col("root") != F.col("main_root"), F.col("node"))
+    parties = (
+        residents.select("node", "root", "cell", F.inline("buckets"))
+        .groupBy("bucket", "cell")
+        .agg(F.collect_list("node").alias("hosts"), F.collect_list(outsider).alias("visitors"))
+    )
+    visitors = parties.where(F.size("visitors") > 0).withColumnRenamed("cell", "origin")
+    everyone = [F.array_distinct(F.flatten(F.collect_list(role))) for role in ("hosts", "visitors")]
     described = residents.select("node", "root", F.col("buckets.bucket").alias("buckets"))
     return (
-        visits.select("cell", F.lit(True).alias("visits"), "node")
-        .distinct()
-        .union(residents.select("cell", F.lit(False), "node"))
+        visitors.drop("hosts")
+        .join(never_broadcast(parties.drop("visitors")), "bucket")
+        .groupBy(F.xxhash64("origin", "cell").alias("meeting"))
+        .agg(F.array(*everyone).alias("roles"))
+        .select("meeting", F.posexplode("roles").alias("visits", "nodes"))
+        .withColumn("node", F.explode("nodes"))
         .join(never_broadcast(described.join(sets, "node")), "node")
-        .select("cell", "visits", "root", "buckets", "elements")
-        .repartition("cell")
-        .sortWithinPartitions("cell", "visits")
-        .mapInArrow(lambda batches: _visit_cells(batches, threshold), "node bigint, root bigint")
+        .select("meeting", "visits", "root", "buckets", "elements")
+        .repartition("meeting")
+        .sortWithinPartitions("meeting", "visits")
+        .mapInArrow(lambda batches: _meet(batches, threshold), "node bigint, root bigint")
     )
 
 
-def _visit_cells(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Hold one cell's residents in memory while its visitors, however many, stream past."""
+def _meet(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Hold one meeting's hosts in memory while its visitors stream past."""
     rows = (
         row
         for batch in batches
