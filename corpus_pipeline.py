@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm.contamination import drop_contaminated
 from daybook.llm.exact_duplicates import drop_exact_duplicates
-from daybook.llm.jobs import held_out
 from daybook.llm.language import drop_unidentified, learn_dictionaries
 from daybook.llm.mixing import Recipe, mix
 from daybook.llm.near_duplicates import drop_near_duplicates
@@ -23,7 +22,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Languages are learned from the documents' own labels, so without any label nothing stays. A
     null label is no reason to go, a tie is, and repeats of a row stay or go together.
     """
-    return drop_unidentified(docs, learn_dictionaries(docs.where(~held_out())))
+    return drop_unidentified(docs, learn_dictionaries(docs))
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
