@@ -8,14 +8,15 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from daybook.functions.csv_fields import BYTE_ORDER_MARK, is_blank, split_fields
+from daybook.functions.csv_fields import BYTE_ORDER_MARK, header_names, is_blank, split_fields
 from daybook.operators.validation import REASON
 from daybook.session import run_together
 from daybook.sources.csv_records import read_records
@@ -38,7 +39,21 @@ MALFORMED_RECORD = "malformed_record"
 
 # Names that the job gives to columns of its own.
 _RESERVED_NAMES = ("", "line_id", "run_date", "duplicates_removed", REASON)
-_UNEVEN_RECORD = "_uneven_record"
+_FIRST_LINE = re.compile(
+    rf"(?s){BYTE_ORDER_MARK}?(?:[ \t]*[\r\n])*(?P<line>[^\r\n]*)(?P<end>\r?\n?)(?P<following>.?)"
+)
+
+
+class Header(NamedTuple):
+    """A header as written, and the character that ends it and so every line of its file."""
+
+    line: str
+    line_end: str
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        """Its unquoted fields."""
+        return tuple(next(csv.reader([self.line])))
 
 
 class BrokenFileError(ValueError):
@@ -80,13 +95,28 @@ def batch_file(input_dir: str, kind: str, run_date: date) -> str:
 
 def read_batch(spark: SparkSession, input_dir: str, run_date: date) -> tuple[DataFrame, DataFrame]:
     """The raw orders and items of a batch. The run date picks the files and filters no row."""
-    orders, items = (
-        read_as_text(spark, batch_file(input_dir, kind, run_date), REQUIRED_COLUMNS[kind])
+    reads = [
+        partial(read_as_text, spark, batch_file(input_dir, kind, run_date), REQUIRED_COLUMNS[kind])
         for kind in (ORDERS, ITEMS)
-    )
+    ]
+    orders, items = run_together(spark, *reads)
     return orders, items.drop("line_id")
 
 
+def first_fault(
+    spark: SparkSession, input_dir: str, run_date: date, found: BrokenFileError
+) -> BrokenFileError:
+    """The fault to report of a batch in which one was ``found``: that of its orders, if any."""
+    orders = batch_file(input_dir, ORDERS, run_date)
+    try:
+        with catching_malformed_records():
+            if found.path != orders:
+                read_as_text(spark, orders).write.format("noop").mode("overwrite").save()
+    except BrokenFileError as earlier:
+        return earlier
+    return found
+
+
 def export_batch(
     raw_orders: DataFrame, raw_items: DataFrame, input_dir: str, run_date: date
 ) -> None:
@@ -94,10 +124,6 @@ def export_batch(
     spark = raw_orders.sparkSession
     orders = raw_orders.orderBy("line_id").drop("line_id", "run_date")
     items = raw_items.drop("run_date")
-    # Each part is later read by one task, so there should be one for every core.
-    cores = spark.sparkContext.defaultParallelism
-    if items.rdd.getNumPartitions() < cores:
-        items = items.repartition(cores)
     run_together(
         spark,
         lambda: CSV.replace(orders, batch_file(input_dir, ORDERS, run_date)),
@@ -109,16 +135,34 @@ def read_as_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -
     """A headed CSV file with every column as text, and a ``line_id`` that sorts in file order.
 
     A missing file raises ``FileNotFoundError``, and a missing required column ``BrokenFileError``.
-    Blank lines are skipped, empty fields are null, and short records are padded with nulls. A
-    record with too many fields or bad quoting fails the action that reads it.
+    Lines end as the header does: in LF, CRLF or CR. Blank lines are skipped, empty fields are null,
+    and short records are padded with nulls. A record with too many fields or bad quoting fails the
+    action that reads it.
     """
     source = Location(spark, path)
-    header = _read_header(source)
-    names = normalize_names(header)
+    header = read_header(source)
+    names = normalize_names(header.names)
     if missing := sorted(set(required) - set(names)):
         detail = f"lacks required columns: {', '.join(missing)}"
         raise BrokenFileError(path, MISSING_COLUMNS, detail)
-    return _read_parts(source, header, names) if source.is_folder() else _read_file(source, names)
+
+    text, fields = F.col("text"), F.col("fields")
+    other_header = F.format_string("in %s, the header does not conform: %s", "line_id.part", text)
+    is_record = (
+        F.when(~F.col("is_header"), ~is_blank(text))
+        .when(header_names(text) == header_names(F.lit(header.line)), False)
+        .otherwise(_refuse(source, other_header))
+    )
+    checked = F.when(F.size(fields).between(1, len(names)), fields).otherwise(_refuse(source, text))
+    cells = [F.nullif(F.get(fields, index), F.lit("")) for index in range(len(names))]
+    return (
+        read_records(spark, path, header.line_end)
+        .where(is_record)
+        .withColumn("fields", split_fields(text))
+        .withColumn("fields", checked)
+        .select("line_id", *cells)
+        .toDF("line_id", *names)
+    )
 
 
 def normalize_names(header: Sequence[str]) -> list[str]:
@@ -132,56 +176,18 @@ def normalize_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def _read_header(source: Location) -> list[str]:
+def read_header(source: Location) -> Header:
+    """The first line that isn't blank, of a file or of any one part in a folder."""
     if not source.exists():
         raise FileNotFoundError(f"The input file {source.path} does not exist")
-    parts = (source / name for name in source.names()) if source.is_folder() else [source]
-    line = next(filter(None, map(Location.first_line, parts)), "")
-    return next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
-
-
-def _read_file(source: Location, names: Sequence[str]) -> DataFrame:
-    """A single file of any size, split over many tasks."""
-    text = F.col("text")
-    fields = F.when(_fits(F.col("fields"), names), F.col("fields")).otherwise(_refuse(source, text))
-    cells = [F.nullif(F.get("fields", index), F.lit("")) for index in range(len(names))]
-    return (
-        read_records(source.spark, source.path)
-        .where(~is_blank(text))
-        .withColumn("fields", split_fields(text))
-        .withColumn("fields", fields)
-        .select("line_id", *cells)
-        .toDF("line_id", *names)
-    )
-
-
-def _read_parts(source: Location, header: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """A folder of parts, each of which Spark's own reader takes whole."""
-    # Spark binds columns by position. Given the header as the schema, it checks that of every part.
-    is_checkable = len({name.lower() for name in header if name}) == len(header)
-    scanned = header if is_checkable else names
-    records = source.spark.read.options(**CSV.options, columnPruning=False).csv(
-        source.path,
-        StructType([StructField(name, StringType()) for name in (*scanned, _UNEVEN_RECORD)]),
-        enforceSchema=not is_checkable,
-        unescapedQuoteHandling="RAISE_ERROR",
-        columnNameOfCorruptRecord=_UNEVEN_RECORD,
-    )
-    part = F.col("_metadata.file_name")
-    place = F.struct(F.length(part), part, F.monotonically_increasing_id())
-    # Spark keeps the text of a record whose width isn't the header's: a blank, short or long one.
-    uneven = F.col(_UNEVEN_RECORD)
-    is_record = (
-        F.when(uneven.isNull(), True)
-        .when(_fits(split_fields(uneven), names), ~is_blank(uneven))
-        .otherwise(_refuse(source, uneven))
-    )
-    numbered = records.select(place, "*").toDF("line_id", *names, _UNEVEN_RECORD)
-    return numbered.where(is_record).drop(_UNEVEN_RECORD)
-
-
-def _fits(fields: Column, names: Sequence[str]) -> Column:
-    return F.size(fields).between(1, len(names))
+    for part in (source / name for name in source.names()) if source.is_folder() else [source]:
+        for start in part.growing_starts():
+            found = _FIRST_LINE.match(start.decode(errors="replace"))
+            if found["following"]:
+                break
+        if found["line"].strip(" \t"):
+            return Header(found["line"], "\r" if found["end"] == "\r" else "\n")
+    return Header("", "\n")
 
 
 def _refuse(source: Location, record: Column) -> Column:

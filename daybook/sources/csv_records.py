@@ -1,69 +1,119 @@
-"""Reading the records of one large CSV file in parallel, even if quoted fields hold line breaks.
+"""Reading the records of large CSV files in parallel, even if quoted fields hold line breaks.
 
 Spark's own reader would take such a file in a single task, because a split cannot tell whether it
 starts inside quotes. Here every split works out both cases, and a pass over one row per split
-settles which applies.
+settles which applies. Only a line with a quote can change that state, so only those take part, and
+without their text. The only text that is shuffled is that of records with several lines.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.csv_fields import ends_inside_quotes
-from daybook.operators.ordered import walk_in_slices
-from daybook.session import checkpoint
+from daybook.operators.skew import lookup_measured
+from daybook.session import scratch_table
 
-# A longer record is taken for a stray quote that has swallowed the lines after it.
-MAX_RECORD_BYTES = 2**28
+_SPLIT = ["part", "split"]
+_LINE = [*_SPLIT, "row"]
 
-_ROWS_PER_PARTITION = 2**33
+# Each case in which a split or line may start, with whether that is inside quotes.
+_CASES = {"if_outside": False, "if_inside": True}
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``text`` of each record after the header line, with a ``line_id`` in file order."""
-    place = F.struct(
-        F.col("_metadata.file_block_start").alias("split"),
-        (F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias("row"),
+def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """The ``text`` of each record of a file, or of a folder of parts, whatever its length.
+
+    ``line_id`` sorts in file order, and ``is_header`` marks each part's first non-blank line.
+    A line whose quote is never closed stays a record of its own, so it can be refused by name.
+    """
+    # The rows' numbers depend on how the files are split, so they are fixed before they are used.
+    lines = scratch_table(
+        spark.read.text(path, lineSep=line_end).selectExpr(
+            "_metadata.file_name AS part",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS row",
+            "value AS text",
+        ),
+        "csv-lines",
     )
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .select(place.alias("line_id"), F.col("value").alias("text"))
-        .where((F.col("line_id.split") > 0) | (F.col("line_id.row") > 0))
+    marked = lookup_measured(lines, special_lines(lines), _LINE, "left")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "row", "text")))
+    joined = (
+        marked.where("opener IS NOT NULL")
+        .groupBy("part", "opener.split", "opener.row")
+        .agg(F.array_join(in_order["text"], line_end), F.lit(None))
     )
-    text = F.col("text")
-    if not lines.where(ends_inside_quotes(text)).isEmpty():
-        lines = _join_broken_records(_mark_breaks(lines))
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("text", without_return)
-
-
-def _mark_breaks(lines: DataFrame) -> DataFrame:
-    """Add whether each line ``starts_inside`` and ``ends_inside`` a quoted field."""
-    text = F.col("text")
-    in_split = Window.partitionBy("split").orderBy("line_id.row")
-    steps = lines.withColumns(
-        {
-            "split": F.col("line_id.split"),
-            "if_outside": ends_inside_quotes(text),
-            "if_inside": ends_inside_quotes(F.concat(F.lit('"'), text)),
-        }
+    whole = marked.where("opener IS NULL").select(*_LINE, "text", "is_header")
+    return whole.union(joined).selectExpr(
+        "struct(length(part) AS part_length, part, split, row) AS line_id",
+        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS text",
+        "is_header IS NOT NULL AS is_header",
     )
-    chained = checkpoint(_chain(steps, in_split))
-    splits = chained.groupBy("split").agg(
-        *[F.max_by(case, "line_id.row").alias(case) for case in ("if_outside", "if_inside")]
+
+
+def special_lines(lines: DataFrame) -> DataFrame:
+    """The headers, and each line of a record with several, with that record's ``opener``."""
+    text, row = F.col("text"), F.col("row")
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.array(F.min(row) - 1, F.max(row) + 1).alias("edges"),
+        F.min(F.when(text.rlike(r"[^ \t\r]"), row)).alias("row"),
     )
-    entries = _chain(splits, Window.orderBy("split")).select(
-        "split", F.col("before_if_outside").alias("split_starts_inside")
+    headers = splits.dropna().groupBy("part").agg(F.min(F.struct("split", "row")).alias("first"))
+    # A step that changes nothing stands before and after each split, for lines at its edges.
+    steps = lines.where(text.contains('"')).select(
+        *_LINE,
+        ends_inside_quotes(text).alias("if_outside"),
+        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("if_inside"),
+    )
+    edges = splits.select(*_SPLIT, F.explode("edges"), *map(F.lit, _CASES.values()))
+    return _pieces(steps.union(edges)).unionByName(
+        headers.selectExpr("part", "first.*", "true AS is_header"), allowMissingColumns=True
     )
 
-    def actual(prefix: str) -> Column:
-        inside, outside = F.col(f"{prefix}if_inside"), F.col(f"{prefix}if_outside")
-        return F.when(F.col("split_starts_inside"), inside).otherwise(outside)
 
-    return chained.join(F.broadcast(entries), "split").select(
-        "line_id", text, actual("before_").alias("starts_inside"), actual("").alias("ends_inside")
+def _pieces(steps: DataFrame) -> DataFrame:
+    """After a step that ends inside quotes, the lines up to the next step continue its record."""
+    in_split, row = Window.partitionBy(*_SPLIT).orderBy("row"), F.col("row")
+    opens = {case: F.col(case) & ~F.col(f"before_{case}") for case in _CASES}
+    openers = {
+        f"opener_{case}": F.max(F.when(opens[case], F.struct("split", "row"))).over(in_split)
+        for case in _CASES
+    }
+    chained = _chain(steps, in_split).withColumns({**openers, "next": F.lead(row).over(in_split)})
+    opener = F.col("opener")
+    is_opener = opener == F.struct("split", "row")
+    return (
+        chained.join(F.broadcast(_split_entries(chained.where("next IS NULL"))), _SPLIT)
+        .withColumn("opener", F.coalesce(_actual("opener_"), "earlier_opener"))
+        .where(_actual("") & ~opener.eqNullSafe(F.col("never_closed")))
+        .withColumn("row", F.explode(F.sequence(F.when(is_opener, row).otherwise(row + 1), "next")))
+        .select(*_LINE, opener)
     )
 
 
+def _split_entries(last_steps: DataFrame) -> DataFrame:
+    """One row per split: how it starts, and the opener in its part that is never closed, if any."""
+    in_part = Window.partitionBy("part").orderBy("split")
+    earlier = in_part.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_opener, ends_inside = F.max(_actual("opener_")), F.last("if_outside").over(whole)
+    return (
+        _chain(last_steps, in_part)
+        .withColumn("starts_inside", F.col("before_if_outside"))
+        .select(
+            *_SPLIT,
+            "starts_inside",
+            last_opener.over(earlier).alias("earlier_opener"),
+            F.when(ends_inside, last_opener.over(whole)).alias("never_closed"),
+        )
+    )
+
+
+def _actual(prefix: str) -> Column:
+    """Of two columns that differ in how their split starts, the one that applies."""
+    return F.expr(f"if(starts_inside, {prefix}if_inside, {prefix}if_outside)")
+
+
 def _chain(steps: DataFrame, window: WindowSpec) -> DataFrame:
     """Compose the steps of each window, in order.
 
@@ -74,25 +124,8 @@ def _chain(steps: DataFrame, window: WindowSpec) -> DataFrame:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
     last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
-    starts = {"if_outside": False, "if_inside": True}
-    after = {case: F.coalesce(last_set, F.lit(start)) != flipped for case, start in starts.items()}
-    before = {f"before_{case}": F.lag(case, 1, starts[case]).over(window) for case in starts}
+    after = {case: F.coalesce(last_set, F.lit(start)) != flipped for case, start in _CASES.items()}
+    before = {f"before_{case}": F.lag(case, 1, _CASES[case]).over(window) for case in _CASES}
     flips = F.count_if(outside & ~inside).over(so_far)
     chained = steps.withColumn("flipped", flips % 2 == 1).withColumns(after).withColumns(before)
     return chained.drop("flipped")
-
-
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that spans several. No other line is shuffled again."""
-    is_piece = F.col("starts_inside") | F.col("ends_inside")
-    pieces = lines.where(is_piece).withColumn("firsts", (~F.col("starts_inside")).cast("bigint"))
-    records = walk_in_slices(pieces, [], ["line_id"], sums=["firsts"]).groupBy("running_firsts")
-    sizes = records.agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    if not sizes.where(F.col("bytes") > MAX_RECORD_BYTES).isEmpty():
-        # Left alone, the line with the stray quote is a malformed record, and fails the file.
-        return lines.select("line_id", "text")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "text")))
-    joined = records.agg(
-        F.min("line_id").alias("line_id"), F.array_join(in_order["text"], "\n").alias("text")
-    )
-    return lines.where(~is_piece).select("line_id", "text").union(joined.select("line_id", "text"))

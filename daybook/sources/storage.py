@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,21 @@ class Location:
         finally:
             stream.close()
 
+    def growing_starts(self) -> Iterator[bytes]:
+        """Ever longer starts of this file, the last being all of it."""
+        size = 2**12
+        while True:
+            with closing(self._system.open(self._path)) as stream:
+                start = bytes(stream.readNBytes(size))
+            yield start
+            if len(start) < size:
+                return
+            size *= 8
+
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def add_file(self, name: str, line: str) -> None:
         """Put a new one-line file into this folder. It appears whole or not at all."""
         draft, target = self / f".{name}.{uuid.uuid4().hex}", self / name

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 
@@ -13,7 +14,7 @@ from daybook.sources.csv_files import (
     normalize_names,
     read_as_text,
 )
-from daybook.sources.formats import CSV
+from daybook.sources.formats import CSV, PARQUET
 from tests.comparing import assert_same_rows
 
 
@@ -44,10 +45,10 @@ def awkward_rows(count: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
 def test_quotes_blank_lines_and_short_records(read, end):
-    lines = ['\ufeff"A", B ,c.d', '01,"x ""y"", z",12"', "", " \t", "2", '3,"a\nb",a\\b', ',,""']
-    rows = read(end.join(lines) + end)
+    lines = ['"A", B ,c.d', '01,"x ""y"", z",12"', "", " \t", "2", '3,"a\nb",a\\b', ',,""']
+    rows = read(end.join(["\ufeff", " " * 5000, *lines, ""]))
     assert rows.columns == ["line_id", "a", "b", "c.d"]
     assert in_file_order(rows) == [
         ("01", 'x "y", z', '12"'),
@@ -91,12 +92,24 @@ def test_a_file_may_be_split_inside_quoted_fields(spark, configure, tmp_path, sp
     assert in_file_order(read_as_text(spark, str(path))) == rows
 
 
-def test_a_stray_quote_cannot_swallow_the_rest_of_a_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
-    path = tmp_path / "input.csv"
-    path.write_text('a,b\n1,"stray\n' + "2,fine\n" * 50 + '3,12"\n')
-    with pytest.raises(BrokenFileError, match='1,"stray'), catching_malformed_records():
-        read_as_text(spark, str(path)).collect()
+@pytest.mark.parametrize("ending", ["3,fine\n", '3,"quoted"\n'])
+def test_a_quote_left_open_in_a_last_field_is_named(read, configure, ending):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    with pytest.raises(BrokenFileError, match='record: 1,"stray'), catching_malformed_records():
+        read('a,b\n0,"sound\nrecord"\n1,"stray\n' + "2,fine\n" * 50 + ending).collect()
+
+
+def test_a_record_is_judged_by_its_quoting_and_not_by_its_length(read, configure):
+    configure("spark.sql.files.maxPartitionBytes", 100_000)
+    note = "2,fine\n" * 50_000
+    assert in_file_order(read(f'a,b\n1,"{note}"\n3,last')) == [("1", note), ("3", "last")]
+
+
+def test_only_lines_with_quotes_reach_a_window(spark, tmp_path, capsys):
+    lines = spark.createDataFrame([], "part string, split bigint, row bigint, text string")
+    csv_records.special_lines(PARQUET.replace(lines, str(tmp_path))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert 'StringContains(text,")' in plan and not re.search(r"(Exchange|Window)\n.*text#", plan)
 
 
 def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
