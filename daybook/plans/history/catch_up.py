@@ -1,43 +1,61 @@
-"""Bringing a store up to date with the deliveries."""
+"""Bringing a store up to date with the deliveries.
 
-from collections.abc import Callable
+A delivery is what one file of an input table holds for one run date. Files may come in any order
+and however late, but must keep their names, and the rows of a run date once it is in them.
+"""
+
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial, reduce
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.days import collect_dates, month_of
+from daybook.operators.skew import lookup_measured
 from daybook.session import run_together, scratch_folder
 from daybook.sources.formats import PARQUET
-from daybook.sources.store import Snapshot, Store
+from daybook.sources.store import Snapshot, Store, StoredTable
+
+APPLIED_DELIVERIES = StoredTable(
+    "applied_deliveries", "source_table string, file_name string, run_date date"
+)
+_DELIVERY = ["source_table", "file_name", "run_date"]
 
 
-def applied_dates(snapshot: Snapshot) -> list[date]:
-    """The run dates that have gone into a snapshot, in the order of their application."""
-    return [date.fromisoformat(day) for day in snapshot.notes.get("run_dates", [])]
+def load_month(snapshot: Snapshot) -> date:
+    """The latest month of which a delivery has gone into a snapshot."""
+    return date.fromisoformat(snapshot.notes.get("load_month", str(date.min)))
 
 
-def catch_up(store: Store, change: Callable[..., None], *inputs: DataFrame) -> None:
-    """Call ``change(increment, *inputs)`` for the rows of the run dates that the store lacks.
+def catch_up(store: Store, change: Callable[..., None], inputs: Mapping[str, DataFrame]) -> None:
+    """Call ``change(increment, *rows)`` for the deliveries of the named inputs that are new.
 
-    The missing dates of one calendar month form one increment. The store notes each date together
-    with its effects, so none is applied twice, and a month applied in part is completed later.
+    Each input is a projection of a table's files. The new deliveries of one calendar month form one
+    increment. The store notes each delivery together with its effects, so none is applied twice.
     """
-    is_new = ~F.col("run_date").isin(applied_dates(store.latest()))
-    staged = run_together(
-        inputs[0].sparkSession, *[partial(_stage_by_month, rows.where(is_new)) for rows in inputs]
-    )
-    new_dates = collect_dates(reduce(DataFrame.union, [rows.select("run_date") for rows in staged]))
-    for month, days in groupby(new_dates, lambda day: day.replace(day=1)):
-        of_month = [rows.where(F.col("month") == month).drop("month") for rows in staged]
+    stored = store.latest()
+    stagings = [partial(_stage, stored, name, rows) for name, rows in inputs.items()]
+    staged = run_together(stored.spark, *stagings)
+    deliveries = reduce(DataFrame.union, [rows.select(*_DELIVERY, "month") for rows in staged])
+    for month in collect_dates(deliveries, "month"):
+        noted, *of_month = (
+            rows.where(F.col("month") == month).drop("month") for rows in (deliveries, *staged)
+        )
         with store.increment() as increment:
-            change(increment, *of_month)
-            increment.notes["run_dates"] = [str(day) for day in (*applied_dates(increment), *days)]
-
-
-def _stage_by_month(rows: DataFrame) -> DataFrame:
-    """Read and clean the input once, however it is laid out, and not once per increment."""
-    path = scratch_folder(rows.sparkSession, "increments")
+            run_together(
+                stored.spark,
+                partial(change, increment, *of_month),
+                partial(increment.append, APPLIED_DELIVERIES, noted.distinct()),
+            )
+            increment.notes["load_month"] = str(max(month, load_month(increment)))
+
+
+def _stage(stored: Snapshot, name: str, rows: DataFrame) -> DataFrame:
+    """Clean the new rows once, however they are laid out, and not once per increment."""
+    file_name = rows.metadataColumn("_metadata")["file_name"]
+    rows = rows.withColumns({"source_table": F.lit(name), "file_name": file_name})
+    if stored.folders:
+        rows = lookup_measured(rows, stored.read(APPLIED_DELIVERIES), _DELIVERY, "left_anti")
+    path = scratch_folder(stored.spark, "increments")
     return PARQUET.replace(rows.withColumn("month", month_of("run_date")), path, ["month"])

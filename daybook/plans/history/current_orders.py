@@ -8,6 +8,7 @@ from daybook.operators.versions import version
 from daybook.plans.book import OrderBook
 from daybook.plans.history.catch_up import catch_up
 from daybook.session import run_together, scratch_folder
+from daybook.sources.csv_files import ORDERS
 from daybook.sources.store import Increment, Store, StoredTable
 
 CURRENT_ORDERS = StoredTable(
@@ -15,6 +16,7 @@ CURRENT_ORDERS = StoredTable(
     """order_id string, customer_id string, order_date date, status string, ingested_at timestamp,
     line_id bigint, first_run_date date, last_run_date date, version_count bigint""",
     keys=("order_id",),
+    indexed_by="order_id",
 )
 KEYLESS_ORDERS = StoredTable(
     "keyless_orders",
@@ -60,5 +62,5 @@ def merge_versions(increment: Increment, versions: DataFrame) -> None:
 def upsert_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge in the deliveries that the store lacks, month by month, and return the table."""
     store = Store(spark, store_dir or scratch_folder(spark, "current-orders"))
-    catch_up(store, merge_versions, OrderBook.read(spark, data_dir).versions)
+    catch_up(store, merge_versions, {ORDERS: OrderBook.read(spark, data_dir).versions})
     return store.latest().read(CURRENT_ORDERS)

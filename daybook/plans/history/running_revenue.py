@@ -1,5 +1,6 @@
 """A stored daily revenue table that each delivery corrects, without reading earlier ones again."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,9 @@ from daybook.operators.revenue import COMPLETED, date_if_status
 from daybook.operators.skew import never_broadcast
 from daybook.operators.versions import PRECEDENCE_FIELD, version
 from daybook.plans.book import Book
-from daybook.plans.history.catch_up import applied_dates, catch_up
+from daybook.plans.history.catch_up import catch_up, load_month
 from daybook.session import empty_frame, scratch_folder
+from daybook.sources.csv_files import ITEMS, ORDERS
 from daybook.sources.outputs import REVENUE_SCHEMA
 from daybook.sources.store import Increment, Snapshot, Store, StoredTable
 
@@ -29,6 +31,7 @@ ORDER_ACCOUNTS = StoredTable(
     f"""order_id string, winner struct<{PRECEDENCE_FIELD}, earns_on: date>, amount {AMOUNT_TYPE},
     previous_earns_on date, previous_amount {AMOUNT_TYPE}""",
     keys=("order_id",),
+    indexed_by="order_id",
 )
 DAILY_REVENUE = StoredTable(
     "daily_revenue", f"order_date date, exact_revenue {AMOUNT_TYPE}, orders_count bigint"
@@ -93,18 +96,22 @@ def stored_revenue(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def month_ends(store: Store) -> dict[date, Snapshot]:
+    """The last state of each load month. A late file counts under the latest month so far."""
+    return {load_month(state): state for state in store.history()}
+
+
 def incremental_daily_revenue(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Post the deliveries that the store lacks, and return the table as of each month's end."""
     store = Store(spark, store_dir or scratch_folder(spark, "running-revenue"))
     book = Book.read(spark, data_dir)
-    catch_up(store, post_entries, version_entries(book.versions), item_entries(book.items))
-
-    month_ends = {applied_dates(state)[-1].replace(day=1): state for state in store.history()}
+    entries = {ORDERS: version_entries(book.versions), ITEMS: item_entries(book.items)}
+    catch_up(store, post_entries, entries)
     snapshots = [
         stored_revenue(state).withColumn("load_month", F.lit(month))
-        for month, state in month_ends.items()
+        for month, state in month_ends(store).items()
     ]
     nothing = empty_frame(spark, f"load_month date, {REVENUE_SCHEMA}")
     return reduce(DataFrame.unionByName, snapshots, nothing)

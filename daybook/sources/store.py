@@ -6,7 +6,7 @@ Nothing is ever overwritten, and every earlier state stays readable.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,17 +22,25 @@ from daybook.sources.storage import Location
 
 MAX_FOLDERS_PER_TABLE = 16
 
+# A read for more keys than this hands the scan their range, in place of the keys themselves.
+MAX_PUSHED_KEYS = 1_000
+
 _INCREMENT = "_increment"
 _REMOVED = "_removed"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. One with ``keys`` takes upserts, any other appends or replacement."""
+    """A table of a store. One with ``keys`` takes upserts, any other appends or replacement.
+
+    Its files are sorted by the column ``indexed_by`` and have a Bloom filter on it, so that a read
+    for some of its values skips the row groups and pages without them.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    indexed_by: str | None = None
 
     @cached_property
     def stored_schema(self) -> StructType:
@@ -53,13 +61,11 @@ class Snapshot:
         """A table's rows, or only those that agree with a row of ``matching`` on its columns."""
         folders = self.folders.get(table.name, [])
         rows = self._scan(table, folders)
-        if matching is not None:
+        if matching is not None and folders:
+            if table.indexed_by in matching.columns:
+                rows = rows.where(_may_be_among(matching, table.indexed_by))
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if table.keys and len(folders) > 1:
-            others = [name for name in rows.columns if name not in table.keys]
-            latest = F.max_by(F.struct(*others), _INCREMENT).alias("latest")
-            rows = rows.groupBy(*table.keys).agg(latest).select(*table.keys, "latest.*")
-        return self._visible(table, rows)
+        return self._visible(table, _latest(table, rows) if len(folders) > 1 else rows)
 
     def read_all_versions(self, table: StoredTable) -> DataFrame:
         """A superset of a keyed table's rows, with outdated ones, that takes no shuffle to read."""
@@ -100,15 +106,39 @@ class Increment(Snapshot):
         return self._add(table, rows, F.lit(False))
 
     def _add(self, table: StoredTable, rows: DataFrame, removed: Column) -> DataFrame:
-        """Write only these rows. Now and then a table is merged, which keeps reading it cheap."""
-        folder = f"{table.name}/{self.number:012d}-{uuid.uuid4().hex}"
+        """Write only these rows. Now and then small folders are merged, which keeps reads cheap."""
         stamped = rows.withColumns({_INCREMENT: F.lit(self.number), _REMOVED: removed})
-        stamped.to(table.stored_schema).write.parquet(f"{self._root.path}/{folder}")
+        folder = self._write(table, stamped)
         self.folders.setdefault(table.name, []).append(folder)
         if len(self.folders[table.name]) > MAX_FOLDERS_PER_TABLE:
-            self.replace(table, self.read(table))
+            self._merge_newest(table)
         return self._visible(table, self._scan(table, [folder]))
 
+    def _merge_newest(self, table: StoredTable) -> None:
+        """Merge the newest folders, back to the first that is over twice as large as all of them.
+
+        So a large folder is rewritten only once the changes since amount to half of it.
+        """
+        folders = self.folders[table.name]
+        sizes = [(self._root / folder).size() for folder in folders]
+        first = len(folders) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        merged = _latest(table, self._scan(table, folders[first:]))
+        if table.keys and first == 0:
+            merged = merged.where(~F.col(_REMOVED))
+        folders[first:] = [self._write(table, merged)]
+
+    def _write(self, table: StoredTable, rows: DataFrame) -> str:
+        folder = f"{table.name}/{self.number:012d}-{uuid.uuid4().hex}"
+        rows, options = rows.to(table.stored_schema), {}
+        if table.indexed_by:
+            rows = rows.sortWithinPartitions(table.indexed_by)
+            switches = (f"enabled#{table.indexed_by}", "adaptive.enabled")
+            options = {f"parquet.bloom.filter.{switch}": True for switch in switches}
+        rows.write.options(**options).parquet(f"{self._root.path}/{folder}")
+        return folder
+
 
 class Store:
     """The tables under one folder, with the journal of the increments applied to them."""
@@ -126,9 +156,36 @@ class Store:
         entries = map(self._journal.read, range(self._journal.length))
         return [Snapshot(self._root, entry) for entry in entries]
 
+    def superseded(self, keep: Iterable[Snapshot] = ()) -> list[str]:
+        """The folders that neither the latest state nor any in ``keep`` needs, and that may go."""
+
+        def folders(snapshots: Iterable[Snapshot]) -> set[str]:
+            return {name for each in snapshots for used in each.folders.values() for name in used}
+
+        unused = folders(self.history()) - folders([self.latest(), *keep])
+        return [(self._root / name).path for name in sorted(unused)]
+
     @contextmanager
     def increment(self) -> Iterator[Increment]:
         """Publish all writes and notes of the block at once, if it ends without an error."""
         increment = Increment(self._root, self._journal.latest(), self._journal.length)
         yield increment
         self._journal.append({"folders": increment.folders, "notes": increment.notes})
+
+
+def _latest(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """The last write of each key, be it a removal."""
+    if not table.keys:
+        return rows
+    others = [name for name in rows.columns if name not in table.keys]
+    latest = F.max_by(F.struct(*others), _INCREMENT).alias("latest")
+    return rows.groupBy(*table.keys).agg(latest).select(*table.keys, "latest.*")
+
+
+def _may_be_among(rows: DataFrame, name: str) -> Column:
+    """A condition that a scan can prune by, and that all non-null values of ``name`` meet."""
+    values = rows.select(name).dropna()
+    few = [row[0] for row in values.distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(few) <= MAX_PUSHED_KEYS:
+        return F.col(name).isin(few)
+    return F.col(name).between(*values.agg(F.min(name), F.max(name)).first())

@@ -21,12 +21,16 @@ from daybook.streaming.sinks import apply_to_store, finish
 TIME_ALLOWED = timedelta(hours=72)
 
 CLOCK = StoredTable("clock", "now timestamp")
-SETTLEMENTS = StoredTable("settlements", "order_id string, ingested_at timestamp")
+SETTLEMENTS = StoredTable(
+    "settlements", "order_id string, ingested_at timestamp", indexed_by="order_id"
+)
+# ``due`` is the deadline in microseconds while the clock can still pass it, and otherwise null.
 WAITS = StoredTable(
     "waits",
     """order_id string, pending_since timestamp, deadline timestamp, settled_at timestamp,
-    is_stalled boolean, was_stalled boolean""",
+    is_stalled boolean, was_stalled boolean, due bigint""",
     keys=("order_id",),
+    indexed_by="order_id",
 )
 STALLED_ORDERS = StoredTable(
     "stalled_orders",
@@ -47,11 +51,12 @@ def update_alerts(increment: Increment, versions: DataFrame) -> None:
         lambda: increment.replace(CLOCK, latest),
         lambda: increment.append(SETTLEMENTS, settling),
     )
-    now = clock.scalar()
+    micros = clock.select(F.unix_micros(before.scalar()), F.unix_micros("now")).first()
+    since, until = (F.lit(value).cast("bigint") for value in micros)
+    now = F.timestamp_micros(until)
 
-    just_due = increment.read_all_versions(WAITS).where(
-        F.col("deadline").between(before.scalar(), now)
-    )
+    # Plain numbers reach the scan, which skips every file whose deadlines have all passed.
+    just_due = increment.read_all_versions(WAITS).where(F.col("due").between(since, until))
     affected = versions.select("order_id").union(just_due.select("order_id"))
     pending = versions.where(status == PENDING).select("order_id", time.alias("pending_since"))
     waits = (
@@ -63,7 +68,7 @@ def update_alerts(increment: Increment, versions: DataFrame) -> None:
         )
     )
     ends = (
-        lookup(increment.read(SETTLEMENTS), waits, ["order_id"])
+        lookup(increment.read(SETTLEMENTS, matching=affected), waits, ["order_id"])
         .where(time >= F.col("pending_since"))
         .groupBy("order_id")
         .agg(F.min(time).alias("settled_at"))
@@ -73,6 +78,7 @@ def update_alerts(increment: Increment, versions: DataFrame) -> None:
         waits.join(ends, "order_id", "left")
         .withColumn("deadline", _after("pending_since", TIME_ALLOWED))
         .withColumn("is_stalled", F.coalesce("settled_at", now) > deadline)
+        .withColumn("due", F.when(deadline >= now, F.unix_micros(deadline)))
     )
     stored = increment.upsert(WAITS, judged)
     alerts = stored.where(F.col("is_stalled") | F.col("was_stalled"))

@@ -20,12 +20,15 @@ from daybook.streaming.sinks import apply_both_to_store, finish
 
 TOLERANCE = timedelta(hours=24)
 
-ORDER_TIMES = StoredTable("order_times", "order_id string, slot bigint, first bigint, last bigint")
+ORDER_TIMES = StoredTable(
+    "order_times", "order_id string, slot bigint, first bigint, last bigint", indexed_by="order_id"
+)
 UNMATCHED_ITEMS = StoredTable(
     "unmatched_items",
     """arrival bigint, row_number bigint, run_date date, item_id string, order_id string,
     ingested_at timestamp, amount double""",
     keys=("arrival", "row_number"),
+    indexed_by="order_id",
 )
 
 
