@@ -4,13 +4,22 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from daybook import plans, streaming
 from daybook.session import build_session
 
+# How a job's parameter of each type is given on the command line.
+OPTION_TYPES = {
+    int: {"type": int, "help": "default: %(default)s"},
+    str: {"help": "default: %(default)s"},
+    date: {"type": date.fromisoformat, "help": "default: %(default)s"},
+    Collection[date]: {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: each public function that takes a session and a data folder."""
@@ -35,10 +44,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="where the input tables lie")
         command.add_argument("--result-dir", help="a new folder for the result, as Parquet")
-        for parameter in _parameters(job)[2:]:
-            if parameter.endswith("_dir"):
-                option = "--" + parameter.replace("_", "-")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            option, default = "--" + parameter.name.replace("_", "-"), parameter.default
+            if parameter.name.endswith("_dir"):
                 command.add_argument(option, help="where the job keeps what it writes")
+            elif parameter.annotation in OPTION_TYPES:
+                command.add_argument(option, default=default, **OPTION_TYPES[parameter.annotation])
 
     options = vars(parser.parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")

@@ -3,21 +3,24 @@
 The run date is simply part of every key, so all batches share the same scans and shuffles.
 """
 
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.days import collect_dates
+from daybook.functions.money import or_zero
+from daybook.functions.text import named
+from daybook.operators.cleaning import text_columns
 from daybook.operators.report import batch_figures, flatten_report, summarize, tally_orders
 from daybook.operators.validation import REASON, rejected_rows, tag_items, valid_rows
 from daybook.plans.book import Book, stack_sources
 from daybook.plans.daily.batch import process_batches
-from daybook.session import checkpoint, scratch_folder
+from daybook.session import checkpoint, scratch_folder, scratch_table
 from daybook.sources.outputs import DatedFolder
 
-DATES_PER_STEP = 366
+STEP_BYTES = 2**38
 
 
 def rerun_dates(book: Book, folder: DatedFolder, run_dates: Collection[date]) -> None:
@@ -29,22 +32,71 @@ def rerun_dates(book: Book, folder: DatedFolder, run_dates: Collection[date]) ->
         folder.write(outputs, run_dates)
 
 
-def backfill(book: Book, folder: DatedFolder, dates_per_step: int = DATES_PER_STEP) -> None:
-    """Run all run dates that ``folder`` doesn't hold finished. A stop loses at most one step."""
-    due = sorted(set(collect_dates(book.run_dates)) - folder.finished_dates())
-    for first in range(0, len(due), dates_per_step):
-        rerun_dates(book, folder, due[first : first + dates_per_step])
+def measure_batches(book: Book) -> list[Row]:
+    """Each ``run_date``, oldest first, with the ``bytes`` and a ``fingerprint`` of its raw rows.
+
+    The fingerprint is a sum of row hashes, so repeats count and the order of storage doesn't.
+    """
+
+    def measure(raw: DataFrame) -> DataFrame:
+        cells = [named(name) for name in raw.columns]
+        row_hash = F.xxhash64(*cells, *map(F.isnull, cells)).cast("decimal(20)")
+        size = sum(or_zero(F.octet_length(named(name))) + 1 for name in text_columns(raw))
+        return raw.select("run_date", size.alias("size"), row_hash.alias("hash"))
+
+    rows = measure(book.raw_orders).union(measure(book.raw_items))
+    fingerprint = F.concat_ws(":", F.count("*"), F.sum("hash")).alias("fingerprint")
+    return sorted(rows.groupBy("run_date").agg(F.sum("size").alias("bytes"), fingerprint).collect())
+
+
+def backfill(
+    book: Book, folder: DatedFolder, rerun: Collection[date] = (), step_bytes: int = STEP_BYTES
+) -> list[date]:
+    """Run the dates that are unfinished, have changed input, or are in ``rerun``, and list them.
+
+    They are run in steps of about ``step_bytes`` of raw text, and a stop loses at most one step.
+    """
+    done = {day: known for day, known in folder.fingerprints().items() if day not in rerun}
+    due = [row for row in measure_batches(book) if done.get(row.run_date) != row.fingerprint]
+    steps, so_far = defaultdict(dict), 0
+    for batch in due:
+        steps[so_far // step_bytes][batch.run_date] = batch.fingerprint
+        so_far += batch.bytes
+    for step in steps.values():
+        rerun_dates(book, folder, step)
+    return [batch.run_date for batch in due]
 
 
 def backfill_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rerun: Collection[date] = (),
+    step_bytes: int = STEP_BYTES,
 ) -> DataFrame:
-    """Run the daily job for each run date not yet finished, and return every batch's revenue."""
+    """Run the daily job for each new, changed or named date, and return every batch's revenue."""
     folder = DatedFolder(spark, output_dir or scratch_folder(spark, "backfill"))
-    backfill(Book.read(spark, data_dir), folder)
+    backfill(Book.read(spark, data_dir), folder, rerun, step_bytes)
     return folder.revenue()
 
 
+def reprocess(
+    book: Book, folder: DatedFolder, rerun: Collection[date] = (), step_bytes: int = STEP_BYTES
+) -> DataFrame:
+    """Like ``backfill``, but returns each date's fate, with its figures before and after."""
+
+    def stored(when: str) -> DataFrame:
+        figures = flatten_report(folder.reports()).withColumnRenamed("total_revenue", "revenue")
+        names = ("revenue", "rejected_orders", "rejected_items")
+        return figures.select("run_date", *[F.col(name).alias(f"{name}_{when}") for name in names])
+
+    before = scratch_table(stored("before"), "figures-before")
+    was_run = F.col("run_date").isin(backfill(book, folder, rerun, step_bytes))
+    action = F.when(F.isnull("revenue_before"), "added").when(was_run, "rerun").otherwise("kept")
+    both = book.run_dates.join(before, "run_date", "left").join(stored("after"), "run_date")
+    return both.select("run_date", action.alias("action"), *both.columns[1:])
+
+
 def quality_figures(book: Book) -> DataFrame:
     """The flat figures of each batch of a book, from one pass over each input."""
     tally = tally_orders(book.orders, book.items, book.keys)

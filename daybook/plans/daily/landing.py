@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,21 +102,23 @@ def process_landed(landing: Landing, run_dates: DataFrame) -> Iterator[Outputs]:
         yield outputs
 
 
-def run_ready_batches(landing: Landing, folder: DatedFolder) -> None:
-    """Write the outputs of every ready batch, and the cause of every broken one."""
+def run_ready_batches(landing: Landing, folder: DatedFolder) -> list[date]:
+    """Write the outputs of the ready batches and the causes of the others; list the ready ones."""
     batches = checkpoint(landing.check_batches())
     states = dict(batches.select("run_date", "state").collect())
     for day, state in sorted(states.items()):
         if state != READY:
             logger.warning("The batch of %s is not loaded: %s", day, state)
+    ready = [day for day, state in states.items() if state == READY]
     is_ready = F.col("state") == READY
 
     def write_outputs() -> None:
         with process_landed(landing, batches.where(is_ready)) as outputs:
-            folder.write(outputs, [day for day, state in states.items() if state == READY])
+            folder.write(outputs, ready)
 
     broken = batches.where(~is_ready)
     run_together(landing.spark, write_outputs, lambda: folder.write_failures(broken, states))
+    return ready
 
 
 def run_landed_batches(
@@ -123,10 +126,15 @@ def run_landed_batches(
 ) -> DataFrame:
     """Run the daily job on all landed files, a broken batch stopping only itself.
 
-    Returns the main figures of each stored report.
+    Returns the main figures of the reports that this run has written.
     """
     folder = DatedFolder(spark, output_dir or scratch_folder(spark, "landed"))
-    run_ready_batches(Landing.read(spark, data_dir), folder)
+    ready = run_ready_batches(Landing.read(spark, data_dir), folder)
+    return main_figures(folder).where(F.col("run_date").isin(ready))
+
+
+def main_figures(folder: DatedFolder) -> DataFrame:
+    """What came in, was removed and was earned, by each stored report."""
     return flatten_report(folder.reports()).select(
         "run_date",
         "input_orders",

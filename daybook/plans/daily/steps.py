@@ -12,8 +12,10 @@ from daybook.operators.cleaning import text_columns
 from daybook.operators.validation import REASON, rejected_rows
 from daybook.plans.book import Book, OrderBook, stack_sources
 from daybook.plans.daily.backfill import list_rejects, quality_figures
+from daybook.plans.daily.batch import REDELIVERY_DATE
 from daybook.plans.daily.stages import clean_items
 from daybook.session import checkpoint, run_together, scratch_folder
+from daybook.sources.csv_files import parse_run_date
 from daybook.sources.outputs import REJECTED_ITEMS, REJECTED_ORDERS, RunFolder
 from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
 
@@ -136,7 +138,10 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows deduplication removes. It never removes an item."""
-    return _figures(spark, data_dir).select("duplicate_orders", "duplicate_items")
+    return OrderBook.read(spark, data_dir).orders.agg(
+        money.or_zero(F.sum("duplicates_removed")).alias("duplicate_orders"),
+        F.lit(0).cast("bigint").alias("duplicate_items"),
+    )
 
 
 def orphan_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,13 +196,16 @@ def rejects_csv_sink(
 
 
 def report_json_sink(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: str = REDELIVERY_DATE,
 ) -> DataFrame:
-    """Write only the nested report, as JSON and dated today, and return its stored figures flat."""
+    """Write only the nested report, as JSON under ``run_date``, and return its figures flat."""
     folder = RunFolder(spark, output_dir or scratch_folder(spark, "report"))
     now = datetime.now(timezone.utc)
     figures = checkpoint(_figures(spark, data_dir))
-    folder.write_report(figures.withColumn("run_date", F.lit(now.date())), now)
+    folder.write_report(figures.withColumn("run_date", F.lit(parse_run_date(run_date))), now)
     return report.flatten_report(folder.report()).drop("run_date")
 
 

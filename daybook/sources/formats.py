@@ -60,9 +60,12 @@ class Format:
             self._replace_partitions(spread, path, run_dates)
 
     def _replace_partitions(self, rows: DataFrame, path: str, run_dates: Collection[date]) -> None:
-        stored = set(Location(rows.sparkSession, path).names())
+        folder = Location(rows.sparkSession, path)
+        stored = set(folder.names())
         rerun = {day for day in run_dates if f"run_date={day}" in stored}
-        self._writer(rows, "dynamic").partitionBy("run_date").save(path)
+        # A dynamic overwrite moves each date's folder a second time, which a new output can skip.
+        mode = "dynamic" if folder.exists() else "static"
+        self._writer(rows, mode).partitionBy("run_date").save(path)
         if rerun:
             # A dynamic overwrite only touches the dates that have rows now.
             for day in sorted(rerun - set(collect_dates(rows))):

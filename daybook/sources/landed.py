@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.functions.csv_fields import header_names, is_blank, split_fields
 from daybook.functions.money import or_zero
 from daybook.functions.parsing import DATE_FORM, parse_plain_date
-from daybook.functions.text import NULL_TOKENS, null_if_token, trim_to_null
+from daybook.functions.text import NULL_TOKENS, null_if_token
 from daybook.operators.days import broadcast_days
 from daybook.operators.skew import fits_broadcast, lookup
 from daybook.sources.csv_files import (
@@ -22,6 +22,7 @@ from daybook.sources.csv_files import (
     MISSING_FILE,
     ORDERS,
     REQUIRED_COLUMNS,
+    normalize_names,
 )
 from daybook.sources.tables import LANDED_FILES, LANDED_RECORDS
 
@@ -141,19 +142,21 @@ class Landing:
     def raw_rows(self, kind: str, run_dates: DataFrame) -> DataFrame:
         """The raw orders or items of the batches in ``run_dates``.
 
-        Files differ in their extra columns, so these travel as one JSON object in ``extras``.
+        Every extra column of any of their files is a column, null in the rows of other files.
         """
         files = self.files.where(F.col("kind") == kind).join(
             broadcast_days(run_dates.select("run_date")), "run_date", "left_semi"
         )
-        known = KNOWN_COLUMNS[kind]
-        extras = F.map_from_entries(extra_cells(known))
-        trimmed = F.transform_values(extras, lambda _, value: trim_to_null(value))
-        has_extras = F.size(F.array_except("header", F.lit(list(known)))) > 0
-        rows = self.split_records(files.withColumn("has_extras", has_extras)).select(
+        columns = {name: name for name in KNOWN_COLUMNS[kind]}
+        # Only the distinct headers are collected, as they make up the schema.
+        for (header,) in sorted(files.select("header").distinct().collect()):
+            for written, name in zip(header, normalize_names(header)):
+                while written not in columns and name in columns.values():
+                    name += "_"
+                columns.setdefault(written, name)
+        rows = self.split_records(files).select(
             F.col("record_id").alias("line_id"),
-            *[field(name).alias(name) for name in known],
-            F.when(F.col("has_extras"), F.to_json(trimmed)).alias("extras"),
+            *[field(written).alias(name) for written, name in columns.items()],
             "run_date",
         )
         return rows if kind == ORDERS else rows.drop("line_id")

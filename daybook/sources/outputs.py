@@ -4,7 +4,7 @@ The report is written last. Every output is written even if it has no rows, so t
 an earlier run can never pass for current ones.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -101,14 +101,23 @@ class DatedFolder(_Folder):
 
     def finished_dates(self) -> set[date]:
         """The run dates whose four outputs all come from one finished run."""
-        return set(map(date.fromisoformat, self._journal.latest().get("finished", [])))
+        return set(self.fingerprints())
 
-    def write(self, outputs: Outputs, run_dates: Collection[date]) -> None:
-        """Replace the outputs of ``run_dates``. They count as unfinished until all are written."""
+    def fingerprints(self) -> dict[date, str | None]:
+        """Each finished run date with the fingerprint of its input, if it was written with one."""
+        finished = self._journal.latest().get("finished", {})
+        return {date.fromisoformat(day): fingerprint for day, fingerprint in finished.items()}
+
+    def write(self, outputs: Outputs, run_dates: Collection[date] | Mapping[date, str]) -> None:
+        """Replace the outputs of ``run_dates``, which may map to the fingerprints of their input.
+
+        The dates count as unfinished until all outputs are written.
+        """
         if not run_dates:
             return
-        others = self.finished_dates() - set(run_dates)
-        self._journal.append({"finished": sorted(map(str, others))})
+        new = run_dates if isinstance(run_dates, Mapping) else dict.fromkeys(run_dates)
+        others = {day: known for day, known in self.fingerprints().items() if day not in new}
+        self._note_finished(others)
 
         def write_revenue() -> None:
             CSV.replace_run_dates(outputs.revenue, self._path(REVENUE), run_dates, ["order_date"])
@@ -123,7 +132,10 @@ class DatedFolder(_Folder):
             lambda: write_rejects(outputs.rejected_items, REJECTED_ITEMS),
         )
         self.write_reports(outputs.figures, outputs.started_at, run_dates)
-        self._journal.append({"finished": sorted(map(str, others | set(run_dates)))})
+        self._note_finished({**others, **new})
+
+    def _note_finished(self, fingerprints: Mapping[date, str | None]) -> None:
+        self._journal.append({"finished": {str(day): known for day, known in fingerprints.items()}})
 
     def write_reports(
         self, figures: DataFrame, started_at: datetime, run_dates: Collection[date] = ()

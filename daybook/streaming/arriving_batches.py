@@ -9,6 +9,7 @@ import posixpath
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.days import collect_dates
 from daybook.plans.daily.batch import process_files
-from daybook.plans.daily.landing import run_ready_batches
-from daybook.session import checkpoint, scratch_folder
-from daybook.sources.csv_files import BrokenFileError
+from daybook.plans.daily.landing import main_figures, run_ready_batches
+from daybook.session import checkpoint, run_together, scratch_folder
+from daybook.sources.csv_files import ITEMS, ORDERS, BrokenFileError, first_fault
 from daybook.sources.landed import Landing, identify_files
 from daybook.sources.outputs import FAILURE_SCHEMA, DatedFolder
-from daybook.sources.store import Increment, StoredTable
+from daybook.sources.storage import Location
+from daybook.sources.store import Increment, Store, StoredTable
 from daybook.sources.tables import LANDED_FILES, LANDED_RECORDS
 from daybook.streaming.sinks import apply_to_store, finish
 
@@ -56,9 +58,10 @@ def follow_landed_files(
 
     def process(increment: Increment, arrived: DataFrame) -> None:
         pairs = checkpoint(complete_pairs(increment, arrived))
-        if not pairs.isEmpty():
-            landing = Landing(pairs, read_records(increment.spark))
-            run_ready_batches(landing, DatedFolder(increment.spark, output_dir))
+        # Two ids per run date. As a filter they reach the scan, which a join would not.
+        if file_ids := [row.file_id for row in pairs.select("file_id").collect()]:
+            records = read_records(increment.spark).where(F.col("file_id").isin(file_ids))
+            run_ready_batches(Landing(pairs, records), DatedFolder(increment.spark, output_dir))
 
     return apply_to_store(files, state_dir, process, every)
 
@@ -68,10 +71,16 @@ def follow_input_folder(
 ) -> StreamingQuery:
     """Like ``follow_landed_files``, for a folder into which whole CSV files are moved."""
 
-    def process(increment: Increment, arrived: DataFrame) -> None:
-        folder = DatedFolder(increment.spark, output_dir)
-        for run_date in collect_dates(complete_pairs(increment, arrived)):
-            _run_files(run_date, input_dir, folder)
+    def process(increment: Increment, _: DataFrame) -> None:
+        # An empty file starts a micro-batch but has no row in it, so the folder is asked itself.
+        session, writing = increment.spark, Lock()
+        present = [(name,) for name in Location(session, input_dir).names()]
+        arrived = session.createDataFrame(present, "file_name string").join(
+            increment.read(ARRIVED_FILES), "file_name", "left_anti"
+        )
+        run = partial(_run_files, input_dir, DatedFolder(session, output_dir), writing)
+        complete = collect_dates(complete_pairs(increment, arrived))
+        run_together(session, *[partial(run, run_date) for run_date in complete])
 
     # As the content column is never selected, this source only lists the files.
     listing = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(input_dir)
@@ -79,6 +88,23 @@ def follow_input_folder(
     return apply_to_store(names, state_dir, process, every)
 
 
+def batch_states(spark: SparkSession, state_dir: str, output_dir: str) -> DataFrame:
+    """Where each run date stands: waiting for a file, stopped by one, or done, with its figures."""
+    folder = DatedFolder(spark, output_dir)
+    absent = F.get(F.array_except(F.lit([ORDERS, ITEMS]), F.collect_set("kind")), 0)
+    awaited = F.concat(absent, F.lit("_"), F.col("run_date").cast("string"), F.lit(".csv"))
+    arrived, figures = Store(spark, state_dir).latest().read(ARRIVED_FILES), main_figures(folder)
+    state = F.coalesce(F.when(F.isnotnull("awaited"), "waiting"), "state", F.lit("succeeded"))
+    return (
+        arrived.groupBy("run_date")
+        .agg(awaited.alias("awaited"))
+        .join(folder.failures(), "run_date", "left")
+        .join(figures, "run_date", "left")
+        .withColumns({"state": state, "blocking_file": F.coalesce("awaited", "failed_file")})
+        .select("run_date", "state", "blocking_file", *figures.columns[1:])
+    )
+
+
 def stream_landed_batches(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
@@ -91,11 +117,14 @@ def stream_landed_batches(
     return DatedFolder(spark, output_dir).revenue()
 
 
-def _run_files(run_date: date, input_dir: str, folder: DatedFolder) -> None:
+def _run_files(input_dir: str, folder: DatedFolder, writing: Lock, run_date: date) -> None:
+    """Process one pair. Several are read at once, but the folder takes one writer at a time."""
     try:
-        with process_files(folder.spark, run_date, input_dir) as outputs:
+        with process_files(folder.spark, run_date, input_dir) as outputs, writing:
             folder.write(outputs, [run_date])
-    except BrokenFileError as error:
+    except BrokenFileError as found:
+        error = first_fault(folder.spark, input_dir, run_date, found)
         logger.warning("The batch of %s is not loaded: %s", run_date, error)
-        failure = (run_date, error.fault, posixpath.basename(error.path))
-        folder.write_failures(folder.spark.createDataFrame([failure], FAILURE_SCHEMA), [run_date])
+        failure = [(run_date, error.fault, posixpath.basename(error.path))]
+        with writing:
+            folder.write_failures(folder.spark.createDataFrame(failure, FAILURE_SCHEMA), [run_date])

@@ -10,10 +10,17 @@ import pytest
 from daybook import jobs
 from daybook.__main__ import main
 from daybook.plans.book import Book
-from daybook.plans.daily.backfill import backfill, backfill_batches, quality_report, rerun_dates
+from daybook.plans.daily.backfill import (
+    backfill,
+    backfill_batches,
+    quality_report,
+    reprocess,
+    rerun_dates,
+)
 from daybook.plans.daily.batch import run_daily_job
 from daybook.plans.daily.landing import run_landed_batches
 from daybook.plans.daily.requests import folder_name, replay_run_requests
+from daybook.plans.daily.steps import report_json_sink
 from daybook.sources.outputs import DatedFolder, RunFolder
 from tests.comparing import bag
 from tests.shop import DAY, ITEM_HEADER, ORDER_HEADER, item, landed, order, write_tables
@@ -114,6 +121,32 @@ def test_a_run_writes_all_four_outputs(spark, tmp_path):
     }
 
 
+def test_two_days_of_revenue_from_eleven_orders_and_eleven_items(spark, tmp_path):
+    # A made-up batch in which each of the seven rules is broken once, and one order comes twice.
+    orders = """order_id,customer_id,order_date,status,ingested_at
+        1,a,2024-01-01,completed,2024-01-01T10:00:00Z
+        1,a,2024-01-01,completed,2024-01-01T11:00:00Z
+        2,b,2024-01-01,completed
+        3,c,2024-01-01,pending
+        4,d,2024-01-01,completed
+        5,,2024-01-01,completed
+        6,f,,completed
+        7,g,2024-01-01,
+        ,h,2024-01-01,completed
+        9,i,2024-01-02,completed
+        10,j,2024-01-01,cancelled"""
+    lines = "1,2,10 1,1,20 2,3,10 2,1,-5 3,2,15 4,1,30 9,2,25 99,1,99 2,,10 10,3,12 4,0,5".split()
+    items = "\n".join(["order_id,quantity,unit_price,ingested_at", *lines])
+    data = deliver(tmp_path / "data", orders, items)
+    folder = run_daily_job(spark, "2024-01-01", data, str(tmp_path / "output"))
+
+    assert folder.revenue().collect() == [(DAY, 100, 3), (NEXT_DAY, 50, 1)]
+    report = folder.report().first()
+    assert (report.input, report.duplicates, report.rejected) == ((11, 11), (1, 0), (4, 3))
+    assert (report.valid, report.output) == ((6, 8), (2, 150, 4))
+    assert [list(counts.values()) for counts in report.rejection_reasons] == [[1] * 4, [1] * 3]
+
+
 def test_a_rerun_on_empty_files_leaves_nothing_old(spark, tmp_path, monkeypatch):
     output, empty = tmp_path / "output", deliver(tmp_path / "empty", ORDER_HEADER, ITEM_HEADER)
     folder = run_daily_job(spark, "2024-01-01", deliver(tmp_path / "data"), str(output))
@@ -170,6 +203,11 @@ def test_any_job_can_be_run_by_name(spark, tmp_path, capsys, monkeypatch):
     assert "stream_daily_revenue" in capsys.readouterr().out
 
 
+def test_the_report_alone_carries_the_given_run_date(spark, empty_dir, tmp_path):
+    report_json_sink(spark, empty_dir, str(tmp_path), run_date=str(DAY))
+    assert RunFolder(spark, str(tmp_path)).report().first().run_date == DAY
+
+
 def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
     def batch(day: date, price: str) -> dict:
         items = [item("1", run_date=day), item("1", run_date=day, unit_price=price)]
@@ -201,7 +239,7 @@ def test_a_backfill_resumes_after_a_stop(spark, tmp_path, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(DatedFolder, "write_reports", stop_in_second_step)
-        backfill(Book.read(spark, data), DatedFolder(spark, str(output)), dates_per_step=1)
+        backfill(Book.read(spark, data), DatedFolder(spark, str(output)), step_bytes=1)
     assert DatedFolder(spark, str(output)).finished_dates() == {DAY}
     finished = {file for file in files_of(output) if str(DAY) in file.parent.name}
 
@@ -230,12 +268,43 @@ def test_a_broken_landed_batch_stops_only_itself(spark, tmp_path):
 
     assert [row.run_date for row in reports.collect()] == [DAY]
     (rejected,) = records_of(output / "rejected_orders.csv")
-    assert json.loads(rejected["extras"]) == {"note": "a,b", "quantity": None}
+    assert ",".join(rejected) == f"{ORDER_HEADER},note,quantity,rejection_reason"
+    assert (rejected["note"], rejected["quantity"]) == ("a,b", "")
     assert DatedFolder(spark, str(output)).failures().collect() == [
         (NEXT_DAY, "missing_columns", "order_items_2024-01-02.csv")
     ]
 
 
+def test_a_landed_date_that_has_become_broken_gives_no_row(spark, tmp_path):
+    def reported(name: str, item_header: str) -> int:
+        files = {f"orders_{DAY}.csv": [ORDER_HEADER], f"order_items_{DAY}.csv": [item_header]}
+        data = write_tables(tmp_path / name, **landed(files))
+        return run_landed_batches(spark, data, str(tmp_path / "output")).count()
+
+    assert (reported("sound", ITEM_HEADER), reported("broken", "order_id")) == (1, 0)
+
+
+def test_a_backfill_reruns_changed_and_named_dates_only(spark, tmp_path, monkeypatch):
+    def archive(name: str, price: str) -> str:
+        items = [item("1", unit_price=price), item("1", run_date=NEXT_DAY)]
+        return write_tables(tmp_path / name, raw_orders=orders, raw_order_items=items)
+
+    orders, output = [order("1"), order("1", run_date=NEXT_DAY)], tmp_path / "output"
+    backfill_batches(spark, archive("first", "free"), str(output))
+    data = archive("corrected", "5")
+    changes = reprocess(Book.read(spark, data), DatedFolder(spark, str(output)))
+    assert sorted(changes.collect()) == [
+        (DAY, "rerun", 0, 0, 1, 5, 0, 0),
+        (NEXT_DAY, "kept", 10, 0, 0, 10, 0, 0),
+    ]
+
+    before = files_of(output)
+    monkeypatch.setattr(jobs, "build_session", lambda: spark)
+    options = [f"--output-dir={output}", f"--rerun={NEXT_DAY}", "--step-bytes=1"]
+    jobs.main(["backfill_batches", "--data-dir", data, *options])
+    assert {file.parent.name for file in before ^ files_of(output)} == {f"run_date={NEXT_DAY}"}
+
+
 def test_each_requested_folder_holds_its_last_success(spark, messy_dir, tmp_path):
     root = tmp_path / "root"
     requests = replay_run_requests(spark, messy_dir, str(root)).orderBy("request_id").collect()

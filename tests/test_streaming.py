@@ -10,7 +10,11 @@ from daybook.sources.journal import Journal
 from daybook.sources.outputs import DatedFolder
 from daybook.sources.store import Store
 from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
-from daybook.streaming.arriving_batches import follow_input_folder, stream_landed_batches
+from daybook.streaming.arriving_batches import (
+    batch_states,
+    follow_input_folder,
+    stream_landed_batches,
+)
 from daybook.streaming.latest_orders import stream_latest_orders, track_latest_orders
 from daybook.streaming.sinks import append_to_files, finish
 from daybook.streaming.stalled_orders import stream_stalled_orders
@@ -177,3 +181,13 @@ def test_a_watched_folder_is_processed_pair_by_pair(spark, configure, tmp_path):
     assert folder.failures().collect() == [
         (date(2023, 12, 31), "malformed_record", "orders_2023-12-31.csv")
     ]
+
+    output_after({"orders_2024-01-02.csv": "", "order_items_2024-01-03.csv": ""})
+    output_after({"order_items_2024-01-02.csv": "", "notes.txt": ""})
+    states = sorted(batch_states(spark, str(state), str(output)).collect())
+    assert [(row.state, row.blocking_file, row.total_revenue) for row in states] == [
+        ("malformed_record", "orders_2023-12-31.csv", None),
+        ("succeeded", None, 6.0),
+        ("missing_columns", "orders_2024-01-02.csv", None),
+        ("waiting", "orders_2024-01-03.csv", None),
+    ]
