@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import lookup
+from daybook.operators.skew import find_hot_keys, lookup
 from daybook.session import checkpoint
 
 WIDE_BASKET = 64
@@ -33,32 +33,41 @@ def frequent_pairs(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET
         .groupBy("item")
         .agg(F.sort_array(F.collect_list("basket")).alias("aside"))
     )
-    items = (
+    items = checkpoint(
         _frequent_items(members, min_baskets)
         .join(set_aside, "item", "left")
         .withColumn("aside", F.coalesce("aside", F.array()))
     )
     leading = lookup(sized, items, ["item"]).where(~F.array_contains("aside", F.col("basket")))
-    candidates = _count_pairs(checkpoint(leading), wide)
-
-    unchecked = F.array_union("a.aside", "b.aside")
-    holds_a = F.array_contains("a.aside", F.col("basket"))
-    probes = (
-        candidates.where(F.col("counted") + F.size(unchecked) >= min_baskets)
-        .withColumn("basket", F.explode_outer(unchecked))
-        .withColumn("item", F.when(holds_a, F.col("b.item")).otherwise(F.col("a.item")))
-    )
+    counted = checkpoint(_count_pairs(checkpoint(leading), wide, min_baskets))
+    candidates = counted
+    for side in "ab":
+        details, key = items.toDF(*[f"{name}_{side}" for name in items.columns]), [f"item_{side}"]
+        candidates = lookup(candidates, details, key, hot=find_hot_keys(counted, key))
+    candidates = checkpoint(candidates)
+
+    pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
+    found = probe_baskets(candidates, in_wide_baskets).select(*pair, F.lit(1))
     return (
-        probes.join(in_wide_baskets, ["basket", "item"], "left")
-        .groupBy(
-            *[F.col(f"{side}.item").alias(f"item_{side}") for side in "ab"],
-            *[F.col(f"{side}.baskets").alias(f"baskets_{side}") for side in "ab"],
-        )
-        .agg((F.max("counted") + F.count("size")).alias("baskets"))
+        candidates.select(*pair, "counted")
+        .union(found)
+        .groupBy(*pair)
+        .agg(F.sum("counted").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
 
 
+def probe_baskets(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """A candidate once for each basket that one of its items has set aside and the other is in.
+
+    All partners of a best seller ask the same basket for it, so such a probe is a hot key.
+    """
+    holds_a = F.array_contains("aside_a", F.col("basket"))
+    probes = candidates.withColumn("basket", F.explode(F.array_union("aside_a", "aside_b")))
+    sought = F.when(holds_a, F.col("item_b")).otherwise(F.col("item_a"))
+    return lookup(probes.withColumn("item", sought), members, ["basket", "item"], "left_semi")
+
+
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """The sorted sets ``items``, of 2 to ``max_size``, that ``min_baskets`` or more baskets hold.
 
@@ -101,9 +110,12 @@ def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
     return counts.where(F.col("baskets") >= min_baskets)
 
 
-def _count_pairs(entries: DataFrame, wide: int) -> DataFrame:
-    """Count the baskets that two entries share. A wide basket is split over several join keys."""
-    entry = F.struct("item", "baskets", "aside")
+def _count_pairs(entries: DataFrame, wide: int, min_baskets: int) -> DataFrame:
+    """Count the baskets that two entries share, if enough could be added from those set aside.
+
+    A wide basket is split over several join keys.
+    """
+    entry = F.struct("item", F.size("aside").alias("aside"))
     parts = F.coalesce(F.ceil(F.col("size") / wide), F.lit(1))
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     own_part = F.pmod(F.xxhash64("item"), parts)
@@ -112,8 +124,10 @@ def _count_pairs(entries: DataFrame, wide: int) -> DataFrame:
     return (
         left.join(right, ["basket", "part"])
         .where(F.col("a.item") < F.col("b.item"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("counted"))
+        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+        .agg(F.count("*").alias("counted"), F.expr("max(a.aside + b.aside) AS unchecked"))
+        .where(F.col("counted") + F.col("unchecked") >= min_baskets)
+        .drop("unchecked")
     )
 
 

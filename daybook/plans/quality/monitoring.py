@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from daybook.functions.money import ratio
 from daybook.operators.days import collect_dates, fill_gaps
 from daybook.operators.revenue import total_lines
+from daybook.operators.skew import never_broadcast
+from daybook.operators.validation import is_valid_order
+from daybook.operators.versions import version
 from daybook.plans.book import Book, stack_sources
 from daybook.plans.daily.backfill import quality_figures
 from daybook.session import checkpoint, scratch_folder
@@ -92,12 +95,26 @@ def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_lags(book: Book) -> DataFrame:
     """How many valid orders and items first came how many days after their order date."""
+
+    def arrival(table: str, came_on: Column, line_count: Column) -> Column:
+        fields = {"source_table": F.lit(table), "came_on": came_on, "line_count": line_count}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    valid_date = F.when(is_valid_order(), F.col("order_date")).alias("order_date")
     orders = book.versions.groupBy("order_id").agg(
-        F.min("run_date").alias("came_on"), F.lit(1).alias("line_count")
+        F.min(version(valid_date))["order_date"].alias("order_date"),
+        arrival(ORDERS, F.min("run_date"), F.lit(1).cast("bigint")).alias("order"),
+    )
+    # An order has at most one entry per run date.
+    items = (
+        total_lines(book.items, ["order_id", "run_date"])
+        .groupBy("order_id")
+        .agg(F.collect_list(arrival(ITEMS, F.col("run_date"), F.col("line_count"))).alias("items"))
     )
-    items = total_lines(book.items, ["order_id", F.col("run_date").alias("came_on")])
     lags = (
-        book.join_valid_orders(stack_sources(orders, items))
+        orders.where(F.col("order_date").isNotNull())
+        .join(never_broadcast(items), "order_id", "left")
+        .select("order_date", F.inline(F.concat(F.array("order"), F.coalesce("items", F.array()))))
         .groupBy("source_table", F.date_diff("came_on", "order_date").alias("lag_days"))
         .agg(F.sum("line_count").alias("row_count"))
     )

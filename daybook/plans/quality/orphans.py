@@ -17,13 +17,14 @@ from daybook.sources.formats import PARQUET
 def explain_orphans(book: Book) -> DataFrame:
     """Each key among the orphan items, with its cause and what its items are worth."""
     parents = book.orders.select("order_id", "line_id", F.col(REASON).alias("order_reason"))
+    is_valid = F.col("line_id").isNotNull() & F.col("order_reason").isNull()
+    # Both sides have one row per id, so a window holds only the spellings of one id.
+    look_alike = F.min(F.when(is_valid, F.col("order_id"))).over(Window.partitionBy(_loose_key()))
     orphans = (
         total_lines(book.items, ["order_id"])
-        .join(never_broadcast(parents), "order_id", "left")
-        .where(F.col("line_id").isNull() | F.col("order_reason").isNotNull())
-    )
-    look_alikes = book.valid_orders.groupBy(_loose_key().alias("loose_key")).agg(
-        F.min("order_id").alias("look_alike")
+        .join(parents, "order_id", "full")
+        .withColumn("look_alike", look_alike)
+        .where(F.col("line_count").isNotNull() & ~is_valid)
     )
     cause = (
         F.when(F.col("order_id").isNull(), "null_key")
@@ -31,8 +32,7 @@ def explain_orphans(book: Book) -> DataFrame:
         .when(F.col("look_alike").isNotNull(), "near_match")
         .otherwise("unknown_order")
     )
-    looks_alike = _loose_key() == F.col("loose_key")
-    return orphans.join(never_broadcast(look_alikes), looks_alike, "left").select(
+    return orphans.select(
         "order_id",
         cause.alias("cause"),
         "order_reason",

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators import bloom, components
-from daybook.operators.baskets import frequent_pairs, frequent_sets
+from daybook.operators.baskets import frequent_pairs, frequent_sets, probe_baskets
 from daybook.operators.bloom import BloomTable
 from daybook.operators.ordered import medians, walk, walk_in_slices
 from daybook.operators.sampling import sample_per_group
@@ -128,6 +128,23 @@ def test_huge_baskets_are_counted_without_being_paired(spark):
     ]
 
 
+def test_the_probes_for_a_best_seller_are_spread(spark, as_at_scale, configure):
+    configure("spark.sql.shuffle.partitions", 16)
+    candidates = spark.range(1, 2000, numPartitions=16).selectExpr(
+        "0L AS item_a", "id AS item_b", "slice(array(-1), 1, 0) AS aside_a", "array(-1) AS aside_b"
+    )
+    standing_order = spark.range(2000).selectExpr("-1 AS basket", "id AS item")
+    assert largest_partition_share(probe_baskets(candidates, standing_order)) < 0.3
+
+
+def test_every_key_with_its_share_of_a_partition_is_hot(spark, as_at_scale, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", True)
+    rows = spark.range(1500 * 20, numPartitions=2).selectExpr("id % 1500 AS key")
+    assert not find_hot_keys(rows, ["key"]).hashes
+    configure("spark.sql.shuffle.partitions", 400)
+    assert len(find_hot_keys(rows, ["key"]).hashes) == 1500
+
+
 def test_frequent_sets(spark, as_at_scale):
     baskets = skewed_baskets()
     expected = {

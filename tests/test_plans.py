@@ -42,6 +42,24 @@ def test_generated_methods_stay_short_enough_to_be_compiled(explain, name):
     assert max(map(int, sizes)) < 8_000
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"), [("duplicate_count", 1), ("orphan_causes", 2), ("arrival_lag", 2)]
+)
+def test_no_table_is_scanned_twice_or_without_need(explain, name, scans):
+    assert explain(name).count("FileScan") == scans
+
+
+def test_a_micro_batch_scans_only_the_files_that_arrived(
+    spark, messy_dir, tmp_path, monkeypatch, capsys
+):
+    def explain_instead(landing, _):
+        landing.split_records().explain("formatted")
+
+    monkeypatch.setattr("daybook.streaming.arriving_batches.run_ready_batches", explain_instead)
+    JOBS["stream_landed_batches"](spark, messy_dir, str(tmp_path))
+    assert re.search(r"PushedFilters: .*In\(file_id", capsys.readouterr().out)
+
+
 def test_scratch_folders_are_fresh_and_shared(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))
