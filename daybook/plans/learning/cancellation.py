@@ -18,7 +18,7 @@ from daybook.operators.skew import lookup, never_broadcast
 from daybook.operators.validation import is_valid_order
 from daybook.operators.versions import version
 from daybook.plans.book import Book
-from daybook.session import checkpoint, run_together, scratch_folder
+from daybook.session import checkpoint, empty_frame, scratch_folder
 from daybook.sources.formats import PARQUET
 
 TEST_FROM = date(2025, 2, 1)
@@ -30,18 +30,21 @@ _CUSTOMER_SCHEMA = "customer_id string, settled bigint, excess_cancelled double"
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """A logistic regression, with each customer's cancellations above those expected."""
+    """A logistic regression, with each customer's cancellations above those expected.
 
-    regression: LogisticRegressionModel
+    A model that has learned nothing has neither, and gives every order a probability of one half.
+    """
+
+    regression: LogisticRegressionModel | None
     customers: DataFrame
 
     @classmethod
-    def learn(cls, settled: DataFrame) -> "CancellationModel | None":
-        """Learn from orders with a known ``was_cancelled``; None unless both outcomes occur."""
+    def learn(cls, settled: DataFrame) -> "CancellationModel":
+        """Learn from orders with a known ``was_cancelled``, provided both outcomes occur."""
         labelled = settled.withColumn("label", F.col("was_cancelled").cast("double"))
         rate = labelled.agg(F.avg("label")).first()[0]
         if rate in (None, 0, 1):
-            return None
+            return cls(None, empty_frame(settled.sparkSession, _CUSTOMER_SCHEMA))
         excess = F.col("label") - rate
         customers = labelled.groupBy("customer_id").agg(
             F.count("*").alias("settled"), F.sum(excess).alias("excess_cancelled")
@@ -55,18 +58,20 @@ class CancellationModel:
     def load(cls, spark: SparkSession, path: str) -> "CancellationModel":
         """A model stored by ``save``."""
         customers = PARQUET.read(spark, f"{path}/customers", _CUSTOMER_SCHEMA)
+        if customers.isEmpty():
+            return cls(None, customers)
         return cls(LogisticRegressionModel.load(f"{path}/regression"), customers)
 
     def save(self, path: str) -> None:
         """Store the model, replacing an earlier one."""
-        run_together(
-            self.customers.sparkSession,
-            lambda: self.regression.write().overwrite().save(f"{path}/regression"),
-            lambda: PARQUET.replace(self.customers, f"{path}/customers"),
-        )
+        if self.regression is not None:
+            self.regression.write().overwrite().save(f"{path}/regression")
+        PARQUET.replace(self.customers, f"{path}/customers")
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add ``cancel_probability`` to rows of ``once_pending_orders``."""
+        if self.regression is None:
+            return orders.withColumn("cancel_probability", F.lit(0.5))
         features = _features(F.col("excess_cancelled"), F.col("settled"))
         examples = lookup(orders, self.customers, ["customer_id"], "left").select("*", features)
         # The last digits vary with the order in which the training tasks finish.
@@ -103,7 +108,7 @@ def predict_cancellation(
 ) -> DataFrame:
     """Learn from orders settled with a date before ``test_from``, store the model, and score all.
 
-    With nothing to learn from, no model is stored and every probability is one half.
+    With nothing to learn from, the stored model gives every order one half.
     """
     split = (
         F.when(F.col("was_cancelled").isNull(), "open")
@@ -112,12 +117,8 @@ def predict_cancellation(
     )
     orders = checkpoint(once_pending_orders(Book.read(spark, data_dir)).withColumn("split", split))
     model = CancellationModel.learn(orders.where(F.col("split") == "train"))
-    if model is None:
-        scored = orders.withColumn("cancel_probability", F.lit(0.5))
-    else:
-        model.save(model_dir or scratch_folder(spark, "cancellation-model"))
-        scored = model.score(orders)
-    return scored.select("order_id", "split", "was_cancelled", "cancel_probability")
+    model.save(model_dir or scratch_folder(spark, "cancellation-model"))
+    return model.score(orders).select("order_id", "split", "was_cancelled", "cancel_probability")
 
 
 def _features(excess_cancelled: Column, settled: Column) -> Column:

@@ -9,13 +9,12 @@ from daybook.plans.book import Book
 
 HELD_OUT_DAYS = 14
 BASELINE_DAYS = 28
-MEMORY_DAYS = 364
 # A day further than this many median deviations from the usual level doesn't shape the trend.
 OUTLIER_DEVIATIONS = 4
 
 
 def backtest_forecast(daily_revenue: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
-    """Forecast the last days from those before, beside the truth and a trailing-mean baseline.
+    """Forecast the last days from all before, beside the truth and a trailing-mean baseline.
 
     The profile is each weekday's median revenue. The trend is a least-squares line through revenue
     relative to the profile, without outliers such as sales events and missing files. There are no
@@ -25,7 +24,7 @@ def backtest_forecast(daily_revenue: DataFrame, held_out_days: int = HELD_OUT_DA
     # Day 0 is the last one to learn from.
     last_known = F.date_sub(F.max("order_date").over(series), held_out_days)
     day, level = F.col("day"), F.col("level")
-    known = F.when(day.between(1 - MEMORY_DAYS, 0), F.col("actual_revenue"))
+    known = F.when(day <= 0, F.col("actual_revenue"))
     recent = F.when(day.between(1 - BASELINE_DAYS, 0), F.col("total_revenue"))
     usual = F.when(F.col("deviation") <= OUTLIER_DEVIATIONS * F.col("usual_deviation"), level)
     trend = F.regr_intercept(usual, day).over(series) + day * F.regr_slope(usual, day).over(series)

@@ -1,5 +1,7 @@
 """Daily revenue and the quality figures in a reporting database."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +31,19 @@ def publish_revenue(raw_orders: DataFrame, raw_items: DataFrame, database: Datab
 
 
 def publish_revenue_to_database(
-    spark: SparkSession, data_dir: str, url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Publish to the database at a JDBC ``url``, and return the daily revenue that it then holds.
 
     The address defaults to the setting ``spark.daybook.reporting.url``. Without either, a local
-    session makes a trial run against a database inside its own process.
+    session makes a trial run against a database inside its own process. ``properties`` are those
+    of the connection, such as a user and a password.
     """
     url = url or spark.conf.get(URL_SETTING, None)
-    database = Database(spark, url) if url else Database.in_process(spark)
+    database = Database(spark, url, properties or {}) if url else Database.in_process(spark)
     book = Book.read(spark, data_dir)
     publish_revenue(book.raw_orders, book.raw_items, database)
     stored = database.read(REVENUE_TABLE)

@@ -49,6 +49,20 @@ def test_the_forecast_ignores_outliers_and_the_held_out_days(spark):
     assert set(days.actual_revenue) == {7777} and set(days.baseline_revenue) == {sum(week) / 7}
 
 
+def test_days_of_earlier_years_influence_the_forecast(spark):
+    low, high = (forecasts(spark, [old] * 622 + [100] * 378) for old in (1, 1_000_000))
+    assert (low.forecast_revenue != high.forecast_revenue).all()
+
+
+def test_an_empty_model_replaces_the_stored_one(spark, messy_dir, empty_dir, tmp_path):
+    predict_cancellation(spark, messy_dir, str(tmp_path), test_from=date.max)
+    assert CancellationModel.load(spark, str(tmp_path)).regression is not None
+    predict_cancellation(spark, empty_dir, str(tmp_path))
+    orders = once_pending_orders(Book.read(spark, messy_dir))
+    scored = CancellationModel.load(spark, str(tmp_path)).score(orders)
+    assert set(frame(scored).cancel_probability) == {0.5}
+
+
 def test_a_forecast_needs_six_weeks(spark):
     assert forecasts(spark, [5] * 41).empty
     assert list(forecasts(spark, [5] + [0] * 40 + [-5]).forecast_revenue) == [0] * 14
