@@ -13,12 +13,17 @@ from daybook.plain_sql import statement
 
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
-    """The result of a plain SQL statement over the tables in ``data_dir``."""
+    """The result of the plain SQL statement of this name over the tables in ``data_dir``."""
+    return run_statement(statement(name), data_dir)
+
+
+def run_statement(sql: str, data_dir: str) -> pa.Table:
+    """The result of DuckDB SQL over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.read_parquet(str(files)).create_view(table.stem)
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def bag(rows: DataFrame | pa.Table) -> Counter:

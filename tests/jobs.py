@@ -20,13 +20,16 @@ WITHOUT_STATEMENT = (
     "approx_order_value_quantiles",
     "approx_orphan_screen",
     "batch_anomaly_scores",
+    "consolidate_quarantines",
     "customer_segments",
     "estimate_rejected_prices",
     "forecast_daily_revenue",
     "linked_customer_ids",
     "predict_cancellation",
+    "publish_gated_revenue",
     "recommend_products",
     "reject_review_sample",
+    "repair_rejected_rows",
 )
 
 STATEMENTS = {

@@ -1,5 +1,6 @@
 """Stored tables and the jobs that keep or replace them: increments, stops and reruns."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.plans.history.as_known import revenue_restatements
 from daybook.plans.history.current_orders import CURRENT_ORDERS, KEYLESS_ORDERS, upsert_orders
 from daybook.plans.history.running_revenue import DAILY_REVENUE, incremental_daily_revenue
+from daybook.plans.publishing.gated_revenue import PUBLISHED_REVENUE, publish_gated_revenue
 from daybook.plans.publishing.monthly_tables import publish_partitioned_tables
 from daybook.plans.publishing.reporting_database import publish_revenue_to_database
 from daybook.plans.quality.monitoring import quality_alerts
@@ -128,6 +130,73 @@ def test_a_month_that_was_applied_in_part_is_completed(spark, tmp_path):
     assert history.collect() == [(JANUARY, DAY, 20.0, 1)]
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_late_files_of_an_applied_date_count_once(spark, tmp_path, step):
+    def revenue_after(tables: dict) -> list:
+        data = write_tables(tmp_path / "data", **tables)
+        return incremental_daily_revenue(spark, data, str(tmp_path / "store")).collect()
+
+    first, second = [{"raw_orders": [order("1")]}, {"raw_order_items": [item("1")]}][::step]
+    assert revenue_after(first) == []
+    assert revenue_after(second) == [(JANUARY, DAY, 10.0, 1)]
+    assert revenue_after({"raw_order_items": [item("1")]}) == [(JANUARY, DAY, 20.0, 1)]
+    assert revenue_after({}) == [(JANUARY, DAY, 20.0, 1)]
+    assert len(Store(spark, str(tmp_path / "store")).history()) == 3
+
+
+def test_a_second_orders_file_of_an_applied_date_is_merged(spark, tmp_path):
+    for orders in ([order("1")], [order("1", status="newer", ingested_at="2024-01-02")], []):
+        data = write_tables(tmp_path / "data", raw_orders=orders)
+        (current,) = upsert_orders(spark, data, str(tmp_path / "store")).collect()
+    assert (current.status, current.version_count) == ("newer", 2)
+
+
+def test_small_increments_neither_read_nor_rewrite_a_large_table(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_TABLE", 2)
+    store, table = Store(spark, str(tmp_path)), replace(PRICES, indexed_by="product")
+    for ids, price in ((range(400_000), 1), (range(5, 7), 2), (range(5, 6), None)):
+        rows = spark.range(ids.start, ids.stop).selectExpr("string(id) AS product")
+        with store.increment() as increment:
+            priced = rows.withColumn("price", F.lit(price).cast("int"))
+            increment.upsert(table, priced, remove_if=F.isnull("price"))
+    (base,), (_, small), merged = (state.folders["prices"] for state in store.history())
+    assert len(merged) == 2 and merged[0] == base
+    assert store.superseded() == [f"{tmp_path}/{small}"] and not store.superseded(store.history())
+
+    found = store.latest().read(table, spark.range(4, 7).selectExpr("string(id) AS product"))
+    assert dict(found.collect()) == {"4": 1, "6": 2}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.longMetric("numOutputRows").value() < 400_000 / 8
+
+
+def test_a_stopped_publication_leaves_the_previous_revenue(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path / "data", raw_orders=[order("1")], raw_order_items=[item("1")])
+    publish_gated_revenue(spark, data, str(tmp_path / "store"))
+    write_tables(tmp_path / "data", raw_order_items=[item("1")])
+    monkeypatch.setattr(Journal, "append", fail)
+    with pytest.raises(ConnectionError):
+        publish_gated_revenue(spark, data, str(tmp_path / "store"))
+    published = Store(spark, str(tmp_path / "store")).latest().read(PUBLISHED_REVENUE)
+    assert published.collect() == [(DAY, 10.0, 1)]
+
+
+def test_a_table_that_was_left_without_its_key_gets_one(spark):
+    database = Database.in_process(spark)
+    rows = spark.createDataFrame([(1, 2), (1, 3)], "id int, amount int").coalesce(1)
+    rows.limit(0).write.jdbc(database.url, "sales")
+    with pytest.raises(Exception, match="duplicate key"):
+        database.upsert(Upsert("sales", rows, "id"))
+
+
+def test_connection_properties_reach_the_database(spark, empty_dir):
+    """Derby creates a database only if its address or the properties ask for that."""
+    url = Database.in_process(spark).url.removesuffix(";create=true")
+    assert publish_revenue_to_database(spark, empty_dir, url, {"create": "true"}).isEmpty()
+
+
 def test_publishing_again_leaves_no_stale_partition(spark, tmp_path):
     data, output = tmp_path / "data", tmp_path / "output"
     write_tables(data, raw_orders=[order("1")], raw_order_items=[item("1", note="kept")])
