@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from daybook.session import scratch_table
 from daybook.sources import csv_records
 from daybook.sources.csv_files import (
     BrokenFileError,
@@ -16,6 +17,7 @@ from daybook.sources.csv_files import (
 )
 from daybook.sources.formats import CSV, PARQUET
 from tests.comparing import assert_same_rows
+from tests.settings import session_option
 
 
 @pytest.fixture(params=["file", "folder"])
@@ -32,6 +34,21 @@ def read(request, spark, tmp_path):
     return read_text
 
 
+@pytest.fixture
+def split_every(spark, monkeypatch):
+    """Cuts CSV files, but no Parquet table, into splits of so many bytes."""
+
+    def use(size: int) -> None:
+        def store(lines, purpose):
+            with session_option(spark, "spark.sql.files.maxPartitionBytes", size):
+                assert lines.rdd.getNumPartitions() > 5
+                return scratch_table(lines, purpose)
+
+        monkeypatch.setattr(csv_records, "scratch_table", store)
+
+    return use
+
+
 def in_file_order(rows) -> list[tuple]:
     return [row[1:] for row in sorted(rows.collect())]
 
@@ -81,26 +98,25 @@ def test_clashing_names_are_kept_apart():
 
 
 @pytest.mark.parametrize("split_bytes", [23, 400])
-def test_a_file_may_be_split_inside_quoted_fields(spark, configure, tmp_path, split_bytes):
+def test_a_file_may_be_split_inside_quoted_fields(spark, split_every, tmp_path, split_bytes):
     rows = [*awkward_rows(80), ("long", "no quotes\n" * 90, None), ("stray", 'a"b', "\n")]
     text = io.StringIO()
     csv.writer(text).writerows([("n", "a", "b"), *rows[:-1]])
     path = tmp_path / "input.csv"
     path.write_bytes((text.getvalue() + 'stray,a"b,"\n"').encode())
-    configure("spark.sql.files.maxPartitionBytes", split_bytes)
-    assert spark.read.text(str(path)).rdd.getNumPartitions() > 5
+    split_every(split_bytes)
     assert in_file_order(read_as_text(spark, str(path))) == rows
 
 
 @pytest.mark.parametrize("ending", ["3,fine\n", '3,"quoted"\n'])
-def test_a_quote_left_open_in_a_last_field_is_named(read, configure, ending):
-    configure("spark.sql.files.maxPartitionBytes", 100)
+def test_a_quote_left_open_in_a_last_field_is_named(read, split_every, ending):
+    split_every(60)
     with pytest.raises(BrokenFileError, match='record: 1,"stray'), catching_malformed_records():
         read('a,b\n0,"sound\nrecord"\n1,"stray\n' + "2,fine\n" * 50 + ending).collect()
 
 
-def test_a_record_is_judged_by_its_quoting_and_not_by_its_length(read, configure):
-    configure("spark.sql.files.maxPartitionBytes", 100_000)
+def test_a_record_is_judged_by_its_quoting_and_not_by_its_length(read, split_every):
+    split_every(50_000)
     note = "2,fine\n" * 50_000
     assert in_file_order(read(f'a,b\n1,"{note}"\n3,last')) == [("1", note), ("3", "last")]
 
