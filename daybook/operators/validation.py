@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import named
-from daybook.operators.skew import lookup, lookup_measured, never_broadcast
+from daybook.operators.skew import lookup_measured, never_broadcast
 
 # A rule maps its rejection reason to the condition that breaks it. Rules apply in their order.
 Rules = Mapping[str, Column]
@@ -67,9 +67,11 @@ def tag_items(
     """Add ``rejection_reason`` to cleaned items, by their values and then by their order.
 
     ``valid_orders`` has one row per key. Its status plays no part, and a null key finds no order.
+    Only the items' distinct keys go to meet the orders.
     """
-    parents = never_broadcast(valid_orders.select(*keys, F.lit(True).alias(_IS_LISTED)))
-    return _tag_joined(items, lookup(items, parents, keys, "left"), F.isnull(_IS_LISTED))
+    parents = never_broadcast(valid_orders.select(*keys))
+    orphan_keys = items.select(*keys).distinct().join(parents, list(keys), "left_anti")
+    return tag_items_by_orphan_keys(items, orphan_keys)
 
 
 def tag_items_by_orphan_keys(items: DataFrame, orphan_keys: DataFrame) -> DataFrame:
@@ -79,7 +81,8 @@ def tag_items_by_orphan_keys(items: DataFrame, orphan_keys: DataFrame) -> DataFr
     """
     marks = orphan_keys.withColumn(_IS_LISTED, F.lit(True))
     joined = lookup_measured(items, marks, orphan_keys.columns, "left")
-    return _tag_joined(items, joined, F.isnull("order_id") | F.col(_IS_LISTED))
+    rules = {**item_value_rules(), ORPHAN_ITEM: F.isnull("order_id") | F.col(_IS_LISTED)}
+    return joined.select(*map(named, items.columns), first_failure(rules).alias(REASON))
 
 
 def valid_rows(tagged: DataFrame) -> DataFrame:
@@ -92,10 +95,5 @@ def rejected_rows(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col(REASON).isNotNull())
 
 
-def _tag_joined(items: DataFrame, joined: DataFrame, is_orphan: Column) -> DataFrame:
-    reason = first_failure({**item_value_rules(), ORPHAN_ITEM: is_orphan})
-    return joined.select(*map(named, items.columns), reason.alias(REASON))
-
-
 def _failures(rules: Rules) -> list[Column]:
     return [F.when(broken, reason) for reason, broken in rules.items()]
