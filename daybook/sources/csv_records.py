@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.csv_fields import ends_inside_quotes
 from daybook.operators.skew import lookup_measured
-from daybook.session import scratch_table
+from daybook.session import checkpoint, scratch_table
 
 _SPLIT = ["part", "split"]
 _LINE = [*_SPLIT, "row"]
@@ -58,6 +58,8 @@ def special_lines(lines: DataFrame) -> DataFrame:
         F.array(F.min(row) - 1, F.max(row) + 1).alias("edges"),
         F.min(F.when(text.rlike(r"[^ \t\r]"), row)).alias("row"),
     )
+    # One row per split, stored so that its several uses don't each scan all lines.
+    splits = checkpoint(splits.coalesce(1))
     headers = splits.dropna().groupBy("part").agg(F.min(F.struct("split", "row")).alias("first"))
     # A step that changes nothing stands before and after each split, for lines at its edges.
     steps = lines.where(text.contains('"')).select(
@@ -79,6 +81,8 @@ def _pieces(steps: DataFrame) -> DataFrame:
         f"opener_{case}": F.max(F.when(opens[case], F.struct("split", "row"))).over(in_split)
         for case in _CASES
     }
+    # The join would add this filter to one side only. With it on both, they share one shuffle.
+    steps = steps.where("part IS NOT NULL AND split IS NOT NULL")
     chained = _chain(steps, in_split).withColumns({**openers, "next": F.lead(row).over(in_split)})
     opener = F.col("opener")
     is_opener = opener == F.struct("split", "row")

@@ -128,6 +128,14 @@ def test_only_lines_with_quotes_reach_a_window(spark, tmp_path, capsys):
     assert 'StringContains(text,")' in plan and not re.search(r"(Exchange|Window)\n.*text#", plan)
 
 
+def test_lines_with_quotes_are_scanned_and_shuffled_once(spark, tmp_path, configure, capsys):
+    configure("spark.sql.adaptive.enabled", False)
+    lines = spark.createDataFrame([], "part string, split bigint, row bigint, text string")
+    csv_records.special_lines(PARQUET.replace(lines, str(tmp_path))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
     for number, count in ((9, 1), (10, 3), (11, 2)):
         (tmp_path / f"part-{number}.csv").write_text("a\n" + f"{number}\n" * count)
