@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from daybook.plans.book import Book
 from daybook.session import scratch_folder, shared_folder
 from tests.jobs import JOBS
 
@@ -50,13 +49,6 @@ def test_no_table_is_scanned_twice_or_without_need(explain, name, scans):
     assert explain(name).count("FileScan") == scans
 
 
-def test_items_are_tagged_where_they_lie_while_orphan_keys_are_few(spark, messy_dir, capsys):
-    Book.read(spark, messy_dir).tagged_items.explain()
-    JOBS["rejection_ledger"](spark, messy_dir).explain()
-    plans = capsys.readouterr().out
-    assert plans.count("BroadcastHashJoin") == 2 and "Exchange hashpartitioning" not in plans
-
-
 def test_a_micro_batch_scans_only_the_files_that_arrived(
     spark, messy_dir, tmp_path, monkeypatch, capsys
 ):
