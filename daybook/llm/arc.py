@@ -11,17 +11,10 @@ from datetime import datetime
 from typing import BinaryIO
 from urllib.parse import quote_from_bytes
 
-from pyspark.sql import Column, DataFrame
-
-from daybook.llm.warc import (
-    RECORD_SCHEMA,
-    digest,
-    mark_revisits,
-    parse_archives,
-    read_up_to,
-    split_http,
-    write_warc,
-)
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from daybook.llm.archive_streams import ArchiveFormat, read_up_to
+from daybook.llm.warc import RECORD_SCHEMA, digest, mark_revisits, split_http, write_warc
 
 # Old crawlers left spaces in addresses and content types, and wrote dates of several lengths.
 _START = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{12,17}) (?P<mime>.*)"
@@ -40,6 +33,21 @@ def convert_arc(archives: DataFrame, output_dir: str, precedence: Column | None
     write_warc(mark_revisits(parse_arc(archives), precedence), output_dir)
 
 
+def convert_arc_files(
+    spark: SparkSession, path: str, output_dir: str, precedence: Column | None = None
+) -> None:
+    """Like ``convert_arc``, for an ARC file or a folder of them."""
+    write_warc(mark_revisits(read_arc(spark, path), precedence), output_dir)
+
+
+def read_arc(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``parse_arc``, for an ARC file or a folder of them. Files may have any size.
+
+    If a file breaks off right after the "http" that starts a line, that line is left out.
+    """
+    return _ARC.from_files(spark, path)
+
+
 def parse_arc(archives: DataFrame) -> DataFrame:
     """The WARC equivalent of each record in the ``content``, plain or gzipped, of each ``path``.
 
@@ -53,7 +61,7 @@ def parse_arc(archives: DataFrame) -> DataFrame:
     length. A repeated row gives its records again, an empty table gives none, and other columns
     are ignored.
     """
-    return parse_archives(archives, _converted, RECORD_SCHEMA)
+    return _ARC.from_table(archives)
 
 
 def _converted(stream: BinaryIO, path: str) -> Iterator[dict]:
@@ -134,3 +142,6 @@ def _iso_date(stamp: bytes) -> str:
 def _printable(field: bytes) -> str:
     """Percent-encode spaces, control characters and bytes beyond ASCII."""
     return quote_from_bytes(field, safe="!\"#$%&'()*+,/:;=?@[\\]^`{|}")
+
+
+_ARC = ArchiveFormat(_converted, RECORD_SCHEMA, seam="\nhttp")

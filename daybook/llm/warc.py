@@ -7,18 +7,16 @@ the HTTP header of a response and otherwise empty, and the ``payload``.
 import base64
 import gzip
 import hashlib
-import io
 import re
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from daybook.llm.archive_streams import ArchiveFormat, read_up_to
 from daybook.llm.documents import unused_name
 from daybook.llm.groups import with_group_totals
 from daybook.sources.storage import Location
@@ -41,20 +39,20 @@ HEADERS = {
 }
 RECORD_SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", head binary, payload binary"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-BATCH_BYTES = 4 * 2**20
+CONCURRENT_RENAMES = 32
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``content`` of each file in a folder. A file must be smaller than 2 GB."""
-    return spark.read.format("binaryFile").load(path).select("path", "content")
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``parse_warc``, for a WARC file or a folder of them. Files may have any size."""
+    return _WARC.from_files(spark, path)
 
 
 def parse_warc(archives: DataFrame) -> DataFrame:
-    """The records of plain or gzipped WARC files, and whether each is ``intact`` by its digests.
+    """The records in each ``content``, plain or gzipped, and whether their digests are ``intact``.
 
-    Null or empty content has no records. Content that isn't WARC fails, naming its path.
+    Null or empty content has no records. Content that isn't WARC fails, naming its ``path``.
     """
-    return parse_archives(archives, _warc_records, f"{RECORD_SCHEMA}, intact boolean")
+    return _WARC.from_table(archives)
 
 
 def mark_revisits(
@@ -110,36 +108,12 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 5_000) ->
     members = records.select(pack(header, block).cast("string"))
     members.write.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
     folder = Location(records.sparkSession, path)
-    for name in list(folder.names()):
-        (folder / name).rename(folder / f"{name.removesuffix('.txt')}.warc.gz")
 
+    def name_as_warc(name: str) -> None:
+        (folder / name).rename(folder / f"{name.removesuffix('.txt')}.warc.gz")
 
-def parse_archives(
-    archives: DataFrame, parse: Callable[[BinaryIO, str], Iterator[dict]], schema: str
-) -> DataFrame:
-    """Stream each archive, unpacked if it is gzipped, through ``parse``, in bounded batches."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def records(path: str, content: bytes) -> Iterator[dict]:
-        stream = io.BytesIO(content)
-        try:
-            yield from parse(gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream, path)
-        except (EOFError, OSError, ValueError, zlib.error) as error:
-            raise ValueError(f"Cannot read the archive {path}: {error}") from error
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for path, content in zip(*batch.columns):
-                for row in records(path.as_py() or "", content.as_py() or b""):
-                    rows.append(row)
-                    size += len(row["head"]) + len(row["payload"]) + 1024
-                    if size >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return archives.select("path", "content").mapInArrow(run, schema)
+    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+        list(pool.map(name_as_warc, list(folder.names())))
 
 
 def digest(content: bytes) -> str:
@@ -156,15 +130,6 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[:end], block[end:]
 
 
-def read_up_to(stream: BinaryIO, length: int) -> bytes:
-    """``length`` bytes, or those that are left. A false length reserves no memory."""
-    parts = []
-    while length > 0 and (part := stream.read(min(length, BATCH_BYTES))):
-        parts.append(part)
-        length -= len(part)
-    return b"".join(parts)
-
-
 def _member(header: bytes, block: bytes) -> bytes:
     """A whole record as gzip that ends in a zero byte, as a member below 16 MiB does by itself."""
     measures = f"\r\nWARC-Block-Digest: {digest(block)}\r\nContent-Length: {len(block)}\r\n\r\n"
@@ -191,3 +156,6 @@ def _warc_records(stream: BinaryIO, path: str) -> Iterator[dict]:
         checked = [said == digest(part) for said, part in claims if said and said[:5] == "sha1:"]
         intact = len(block) == length and all(checked)
         yield row | {"head": head, "payload": payload, "intact": intact}
+
+
+_WARC = ArchiveFormat(_warc_records, f"{RECORD_SCHEMA}, intact boolean", seam="\nWARC/")

@@ -3,13 +3,14 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 
 import pytest
 from pyspark.errors import PythonException
 
-from daybook.llm.arc import UNKNOWN_DATE, convert_arc, parse_arc
-from daybook.llm.warc import mark_revisits, parse_warc, read_archives
+from daybook.llm.arc import UNKNOWN_DATE, convert_arc, convert_arc_files, parse_arc, read_arc
+from daybook.llm.warc import mark_revisits, parse_warc, read_warc
 from tests.llm.corpus import with_clashing
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -42,9 +43,9 @@ def test_files_of_both_versions_make_the_round_trip(spark, tmp_path):
     ]
     (old / "1.arc").write_bytes(b"".join(first))
     (old / "2.arc.gz").write_bytes(b"".join(map(gzip.compress, second)))
-    convert_arc(read_archives(spark, str(old)), str(new))
+    convert_arc_files(spark, str(old), str(new))
 
-    stored = parse_warc(read_archives(spark, str(new))).collect()
+    stored = read_warc(spark, str(new)).collect()
     assert len({row.record_id for row in stored if row.intact}) == len(stored) == 6
     by_url = {row.url: row for row in stored if row.record_type != "warcinfo"}
     assert {url: (r.record_type, r.date, r.head, r.payload) for url, r in by_url.items()} == {
@@ -60,7 +61,7 @@ def test_files_of_both_versions_make_the_round_trip(spark, tmp_path):
     infos = {row.record_id for row in stored if row.record_type == "warcinfo"}
     assert {row.warcinfo_id for row in by_url.values()} == infos
 
-    again = parse_arc(read_archives(spark, str(old))).collect()
+    again = read_arc(spark, str(old)).collect()
     assert {row.record_id for row in again} == {row.record_id for row in stored}
 
     members = []
@@ -73,6 +74,31 @@ def test_files_of_both_versions_make_the_round_trip(spark, tmp_path):
     assert [(text[:10], text[-4:]) for text in members] == [(b"WARC/1.1\r\n", b"\r\n\r\n")] * 6
 
 
+def test_files_give_the_same_records_however_they_are_split(spark, tmp_path, configure):
+    chance = random.Random(0)
+    pieces = [TRICKY, b"\nhttp", b"\n\nhtt", b"\nWARC/", b"\r", b"text"]
+    payloads = [b"".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(60)]
+    content = start() + b"".join(record("http://a.example/", HEAD + each) for each in payloads)
+    files = {"1.arc": content, "2.arc": content, "3.arc.gz": gzip.compress(content), "4.arc": b""}
+    files["misnamed.arc"] = gzip.compress(content)
+    for name, stored in files.items():
+        (tmp_path / name).write_bytes(stored)
+
+    configure("spark.sql.files.maxPartitionBytes", 2_000)
+    records = read_arc(spark, str(tmp_path)).where("record_type != 'warcinfo'").collect()
+    by_file = {}
+    for row in records:
+        by_file.setdefault(row.warcinfo_id, []).append(row.payload)
+    assert list(by_file.values()) == [payloads] * 4
+
+
+def test_a_file_with_broken_gzip_is_named(spark, tmp_path):
+    # This file is cut off on purpose.
+    (tmp_path / "cut.arc.gz").write_bytes(gzip.compress(start() + record("dns:a", TRICKY))[:-20])
+    with pytest.raises(Exception, match="cut.arc.gz"):
+        read_arc(spark, str(tmp_path)).collect()
+
+
 def test_damage_loses_no_bytes(spark):
     # This archive is corrupted on purpose: it has stray lines, and its end is cut off.
     content = start() + b"stray\n\nlines\n" + record("http://a.example/", HEAD + b"0123456789")[:-5]
@@ -105,11 +131,11 @@ def test_odd_rows_a_huge_record_and_clashing_columns(spark, tmp_path):
     huge, twice = b"x" * 17 * 2**20, ("twice", record("http://b.example/", HEAD))
     rows = [("null", None), ("empty", b""), (None, record("http://a.example/", HEAD + huge))]
     convert_arc(with_clashing(archives(spark, [*rows, twice, twice]), "url"), str(tmp_path / "new"))
-    stored = parse_warc(read_archives(spark, str(tmp_path / "new"))).where("intact")
+    stored = read_warc(spark, str(tmp_path / "new")).where("intact")
     sizes = stored.selectExpr("length(payload)", "record_type").collect()
     assert sorted(sizes) == [(0, "response"), (0, "response"), (len(huge), "response")]
 
 
 def test_an_empty_table(spark, tmp_path):
     convert_arc(archives(spark, []), str(tmp_path / "new"))
-    assert not parse_warc(read_archives(spark, str(tmp_path / "new"))).collect()
+    assert not read_warc(spark, str(tmp_path / "new")).collect()
