@@ -8,7 +8,7 @@
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.documents import DOCUMENT, attach, document_key
-from daybook.llm.shingles import (
-    Runs,
-    occurrences,
-    ranges,
-    scramble,
-    shingles_of,
-    similarity,
-    words_of,
-)
+from daybook.llm.shingles import Runs, occurrences, scramble, shingles_of, words_of
+from daybook.llm.sliding import fingerprints, similarities
 from daybook.llm.text_functions import text_function
 from daybook.operators.skew import lookup, lookup_measured, never_broadcast
 from daybook.session import scratch_table
@@ -35,7 +28,11 @@ BLOCKS, BLOCK_BITS = 4, 16
 # 32 MiB. A benchmark that crowds the sieve lets more windows through, but loses none.
 MAX_SIEVE_SLOTS = 2**22
 
-_SKETCH = "length bigint, fingerprint bigint, elements array<bigint>"
+_ITEM = "length bigint, fingerprint bigint, elements array<bigint>"
+_PASSAGE = (
+    "length bigint, first_word bigint, shingles array<bigint>, "
+    "start array<bigint>, fingerprint array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -128,50 +125,96 @@ def _blocks(sketches: DataFrame) -> DataFrame:
 
 
 def _verified_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    def sketch_items(texts: list[str]) -> pa.StructArray:
-        shingles = shingles_of(words_of(texts), rule.shingle_words)
-        return _sketch(shingles, shingles.sizes)
-
-    sketch = text_function(sketch_items, _SKETCH)("text").alias("sketch")
-    sketched = benchmark.select("item_id", sketch).select("item_id", "sketch.*").distinct()
-    items = scratch_table(sketched, "benchmark").where(F.col("length") > 0)
-    windows = scratch_table(_windows(docs, items, rule), "windows")
-
-    near = within_radius(windows, items, rule.radius)
-    candidates = lookup_measured(
-        lookup(windows, near, ["length", "fingerprint"]),
-        items.toDF("item_id", "length", "neighbour", "item_elements"),
-        ["length", "neighbour"],
+    """For each passage and item, the best of its candidate windows if that is similar enough."""
+    items = scratch_table(_items(benchmark, rule), "benchmark").where(F.col("length") > 0)
+    passages = scratch_table(_passages(docs, items, rule), "passages")
+
+    windows = passages.select("passage", "length", F.inline(F.arrays_zip("start", "fingerprint")))
+    candidates = (
+        lookup(windows, within_radius(windows, items, rule.radius), ["length", "fingerprint"])
+        .groupBy("passage", "neighbour")
+        .agg(F.sort_array(F.collect_list("start")).alias("starts"))
+        .join(never_broadcast(passages.drop("start", "fingerprint")), "passage")
+    )
+    pairs = lookup_measured(
+        candidates, items.withColumnRenamed("fingerprint", "neighbour"), ["length", "neighbour"]
+    )
+    verify = F.arrow_udf(_best_windows, "array<struct<similarity double, start bigint>>")
+    best = F.inline(verify("shingles", "starts", "elements", F.lit(rule.threshold)))
+    return pairs.select(DOCUMENT, "item_id", "first_word", best).withColumn(
+        "first_word", F.col("first_word") + F.col("start")
     )
-    scored = candidates.withColumn("similarity", similarity("elements", "item_elements"))
-    return scored.where(F.col("similarity") >= rule.threshold)
 
 
-def _windows(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """A sketch of every window that the sieve lets through, for every length that an item has."""
+def _best_windows(
+    passages: pa.Array, starts: pa.Array, items: pa.Array, thresholds: pa.Array
+) -> pa.Array:
+    """For each row, a list of its earliest best window, or an empty one below the threshold."""
+    found = []
+    for *lists, threshold in zip(passages, starts, items, thresholds):
+        shingles, places, item = (each.values.to_numpy() for each in lists)
+        size = min(len(item), len(shingles))
+        scores = similarities(shingles.view(np.uint64), size, places, item.view(np.uint64))
+        best = scores.argmax()
+        found.append([(scores[best], places[best])] if scores[best] >= threshold.as_py() else [])
+    window = pa.struct({"similarity": pa.float64(), "start": pa.int64()})
+    return pa.array(found, pa.list_(window))
+
+
+def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each distinct item with its ``length`` in shingles, ``fingerprint`` and ``elements``."""
+
+    def sketch(texts: list[str]) -> pa.StructArray:
+        shingles = shingles_of(words_of(texts), rule.shingle_words)
+        prints = [
+            fingerprints(run, len(run), np.zeros(1, np.int64))[0] if len(run) else 0
+            for run in np.split(shingles.hashes, shingles.starts[1:])
+        ]
+        columns = [shingles.sizes, np.array(prints, np.int64), occurrences(shingles).to_arrow()]
+        return pa.StructArray.from_arrays(columns, ["length", "fingerprint", "elements"])
+
+    sketched = benchmark.select("item_id", text_function(sketch, _ITEM)("text").alias("sketch"))
+    return sketched.select("item_id", "sketch.*").distinct()
+
+
+def _passages(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The windows that the sieve lets through, for every length that an item has.
+
+    Windows that start in the same ``length`` words of a text make one ``passage``. It holds their
+    ``shingles`` once, and the ``start`` and ``fingerprint`` of each, so it is never larger than
+    two items, and a text's passages of one length never larger than twice the text.
+    """
     # n shingles can't make more than the square root of 2n different lengths.
     lengths = [row.length for row in items.select("length").distinct().collect()]
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(items))
 
-    def sketch_windows(texts: list[str]) -> pa.ListArray:
+    def cut(texts: list[str]) -> list[list[tuple]]:
         shingles = shingles_of(words_of(texts), rule.shingle_words)
-        starts, nominal = _promising(shingles, sieve.value, lengths, rule.threshold)
-        owners = shingles.owners[starts]
-        sizes = np.minimum(nominal, shingles.sizes[owners])
-        windows = Runs(shingles.hashes[ranges(sizes, starts)], sizes)
-        sketches = _sketch(windows, nominal, first_word=starts - shingles.starts[owners])
-        offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, sketches)
-
-    find = text_function(sketch_windows, f"array<struct<{_SKETCH}, first_word bigint>>")
-    return docs.select(document_key(), F.inline(find("text")))
+        owners, begins, found = shingles.owners, shingles.starts, [[] for _ in texts]
+        for length, starts in _promising(shingles, sieve.value, lengths, rule.threshold):
+            sections = starts - (starts - begins[owners[starts]]) % length
+            for group in np.split(starts, np.flatnonzero(np.diff(sections)) + 1):
+                first, text = group[0], owners[group[0]]
+                size = min(length, shingles.sizes[text])
+                run, places = shingles.hashes[first : group[-1] + size], group - first
+                windows = places, fingerprints(run, size, places)
+                found[text].append((length, first - begins[text], run.view(np.int64), *windows))
+        return found
+
+    find = text_function(cut, f"array<struct<{_PASSAGE}>>")
+    passages = docs.select(document_key(), F.inline(find("text")))
+    return passages.withColumn("passage", F.monotonically_increasing_id())
 
 
 def _sieve(items: DataFrame) -> np.ndarray:
-    """A word per slot of hashed shingles, with a bit for the length of each item that has one."""
+    """A word per slot of hashed shingles, with a bit for the length of each item that has one.
+
+    Each shingle rotates its bit by its own hash, so even items of equal length use all the bits.
+    """
     shingles = items.agg(F.sum("length")).first()[0] or 0
     sieve = np.zeros(min(2 ** (16 * shingles).bit_length(), MAX_SIEVE_SLOTS), np.int64)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("length") % 64).cast("int"))
+    place = (F.col("length") + F.shiftrightunsigned("element", 58)) % 64
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
     filled = (
         items.select("length", F.explode("elements").alias("element"))
         .groupBy(F.col("element").bitwiseAND(len(sieve) - 1).alias("slot"))
@@ -179,24 +222,27 @@ def _sieve(items: DataFrame) -> np.ndarray:
         .toArrow()
     )
     sieve[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    return sieve
+    return sieve.view(np.uint64)
 
 
 def _promising(
     shingles: Runs, sieve: np.ndarray, lengths: Sequence[int], threshold: float
-) -> np.ndarray:
-    """The starts, ascending, and the lengths of the windows that could be an item's best match.
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length with the ascending starts of its windows that could be an item's best match.
 
     A window needs enough marked shingles. It is also skipped if moving it by a word would only give
     up an unmarked one, or if an earlier window of its text holds the very same shingles.
     """
-    marks = sieve[scramble(shingles.hashes).view(np.int64) & (len(sieve) - 1)]
+    elements = scramble(shingles.hashes)
+    marks = sieve[elements.view(np.int64) & (len(sieve) - 1)]
     marked, owners, begins = np.flatnonzero(marks), shingles.owners, shingles.starts
+    words, turns = marks[marked], elements[marked] >> 58
+    marks[marked] = words = words >> turns | words << (64 - turns) % 64
+    hits_of = {bit: marked[words & bit != 0] for bit in {1 << length % 64 for length in lengths}}
     sums = np.cumsum(np.append(np.uint64(0), shingles.hashes))
-    found = [np.zeros((2, 0), np.int64)]
     for length in lengths:
-        bit, needed = np.int64(1) << length % 64, math.ceil(threshold * length - 1e-9)
-        hits = marked[marks[marked] & bit != 0]
+        bit, needed = 1 << length % 64, math.ceil(threshold * length - 1e-9)
+        hits = hits_of[bit]
         firsts, lasts = hits[: max(len(hits) - needed + 1, 0)], hits[needed - 1 :]
         firsts = firsts[lasts - firsts < length]
         if not len(firsts):
@@ -206,17 +252,5 @@ def _promising(
         starts = np.maximum(ends - length, begins[texts])
         outdone = (starts > begins[texts]) & (marks[starts - 1] & ~marks[ends - 1] & bit != 0)
         contents = scramble(sums[ends] - sums[starts], texts)[~outdone]
-        starts = starts[~outdone][np.unique(contents, return_index=True)[1]]
-        found.append(np.stack([starts, np.full(len(starts), length)]))
-    windows = np.concatenate(found, axis=1)
-    return windows[:, np.argsort(windows[0])]
-
-
-def _sketch(runs: Runs, lengths: np.ndarray, **more: np.ndarray) -> pa.StructArray:
-    """Each run as a set, with its SimHash: the bits that most of its shingles have set."""
-    sets = occurrences(runs)
-    bits = np.unpackbits(np.append(sets.hashes, np.uint64(0)).view(np.uint8)).reshape(-1, 64)
-    votes = np.add.reduceat(bits, sets.starts, dtype=np.int32)
-    fingerprints = np.packbits(2 * votes > sets.sizes[:, None]).view(np.int64)
-    fields = {"length": lengths, "fingerprint": fingerprints, "elements": sets.to_arrow(), **more}
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        if len(contents):
+            yield length, np.sort(starts[~outdone][np.unique(contents, return_index=True)[1]])

@@ -10,6 +10,7 @@ from daybook.llm import contamination
 from daybook.llm.contamination import mark_contaminated, within_radius
 from daybook.llm.jobs import benchmark_leaks
 from daybook.llm.tables import BENCHMARK, DOCUMENTS
+from daybook.session import scratch_table
 from tests.llm.corpus import (
     documents,
     edited,
@@ -48,7 +49,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
     }
 
 
-@pytest.mark.parametrize("sieve_slots", [contamination.MAX_SIEVE_SLOTS, 64])
+@pytest.mark.parametrize("sieve_slots", [contamination.MAX_SIEVE_SLOTS, 64, 2])
 def test_leaks_are_those_of_brute_force(spark, as_at_scale, sieve_slots):
     items = [prose(f"item {size}", size) for size in (5, 12, 30, 60, 60 + 64)] + ["ha " * 20]
     texts = [prose("clean", 100), "ha " * 300]
@@ -97,6 +98,27 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
     }
 
 
+def test_a_long_item_that_is_quoted_over_and_over(spark):
+    # Nearly every window of this text resembles the item, and 30,000 of them differ.
+    book = prose("book", 30_000)
+    docs = documents(spark, [(1, f"Preface. {book} {book} {book}")])
+    assert mark_contaminated(docs, benchmark(spark, [(7, book)])).first().leaks == [(7, 1, 1)]
+
+
+def test_items_of_one_length_in_a_dump_of_the_benchmark(spark):
+    items = [prose(f"item {n}", 40) for n in range(300)]
+    docs = documents(spark, [(1, "\n".join(items)), (2, prose("clean", 5_000))])
+    # There are ten shingles for each slot.
+    with (
+        mock.patch.object(contamination, "MAX_SIEVE_SLOTS", 1024),
+        mock.patch.object(contamination, "scratch_table", wraps=scratch_table) as store,
+    ):
+        dump, clean = sorted(mark_contaminated(docs, benchmark(spark, enumerate(items))).collect())
+    assert dump.leaks == [(n, 1, 40 * n) for n in range(300)] and not clean.contaminated
+    stored = {purpose: rows for (rows, purpose), _ in store.call_args_list}
+    assert stored["passages"].where("document.doc_id = 2").isEmpty()
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(0, 20))]
     assert not mark_contaminated(documents(spark, []), benchmark(spark, rows)).collect()
