@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from daybook.llm.html_marks import ADVERTS, FURNITURE, is_hidden, marks_of
+
 # Elements that begin and end a block.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -16,6 +18,8 @@ UNSEEN_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
+# Elements within a line that are left out of it if they are hidden or hold an advert.
+INLINE_TAGS = frozenset("a b em font i ins label small span strong sup".split())
 # Start tags that end an open element, in addition to a paragraph, whose end tag may be left out.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -29,7 +33,10 @@ IMPLIED_ENDS = {
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element, which holds the page's blocks from ``start`` up to ``end``."""
+    """A block-level element, which holds the page's blocks from ``start`` up to ``end``.
+
+    It is ``in_article`` if it is an ``article`` or lies within one, and ``in_main`` likewise.
+    """
 
     tag: str
     attributes: dict[str, str | None]
@@ -37,6 +44,11 @@ class Element:
     start: int
     end: int = 0
 
+    def __post_init__(self):
+        self.is_main = self.tag == "main" or self.attributes.get("role") == "main"
+        self.in_main = self.is_main or bool(self.parent and self.parent.in_main)
+        self.in_article = self.tag == "article" or bool(self.parent and self.parent.in_article)
+
     def holds(self, index: int) -> bool:
         """Whether the block with this index lies within the element."""
         return self.start <= index < self.end
@@ -60,21 +72,31 @@ def split_page(html: str) -> tuple[list[Block], list[Element]]:
     return splitter.blocks, splitter.elements
 
 
+def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
+    if tag in INLINE_TAGS and attributes.keys() - {"href"}:
+        return is_hidden(attributes) or bool(marks_of(tag, attributes) & ADVERTS)
+    return tag in UNSEEN_TAGS
+
+
 class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
         self.current = Element("body", {}, None, 0)
         self.blocks, self.elements = [], [self.current]
-        self.open_tags, self.unseen = Counter(), []
+        self.open_tags = Counter()
+        # The element whose content is being skipped, and the tags that are open from it inward.
+        self.unseen, self.unseen_tags = None, Counter()
         self.pieces, self.link_chars = [], 0
         self.link_within, self.after_break = None, False
 
     def handle_starttag(self, tag, attrs):
-        if tag in UNSEEN_TAGS:
-            self.unseen.append(tag)
-        elif self.unseen:
-            return
-        elif tag in BLOCK_TAGS:
+        if self.unseen in INLINE_TAGS and tag in BLOCK_TAGS and self.current.tag == "p":
+            self.unseen = None
+        if self.unseen:
+            self.unseen_tags[tag] += 1
+        elif _is_unseen(tag, dict(attrs)):
+            self.unseen, self.unseen_tags = tag, Counter([tag])
+        elif tag in BLOCK_TAGS or ("-" in tag and marks_of(tag, dict(attrs)) & FURNITURE):
             while self.current.tag in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self._leave()
             self._end_block()
@@ -90,11 +112,14 @@ class _Splitter(HTMLParser):
             self.after_break = True
 
     def handle_endtag(self, tag):
-        if tag in self.unseen:
-            del self.unseen[self.unseen.index(tag) :]
+        if self.unseen and self.unseen_tags[tag]:
+            self.unseen_tags[tag] -= 1
+            if not self.unseen_tags[self.unseen]:
+                self.unseen = None
         elif tag == "a":
             self.link_within = None
-        elif self.open_tags[tag] and not self.unseen:
+        elif self.open_tags[tag]:
+            self.unseen = None
             while self._leave() != tag:
                 pass
 

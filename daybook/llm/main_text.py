@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from daybook.llm.html_blocks import Block, Element, split_page
+from daybook.llm.html_marks import FURNITURE, is_hidden, marks_of
 from daybook.llm.text_functions import text_function
 
 # Frequent function words of English, French, German and Spanish.
@@ -25,13 +26,13 @@ STOP_WORDS = frozenset(
     auch auf das dem den der die ein eine es für im ist mit nicht sich sie und von war zu
     al como con del el las lo los más no para por su una y""".split()
 )
-# Tags, roles, and words of classes and ids that mark what surrounds an article.
-FURNITURE = frozenset(
-    """ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs byline comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer form header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+# Headings, in the same languages, of what is appended to an article.
+APPENDIX = re.compile(
+    r"(?i)(\d+ )?(reader |user )?(comments|commentaires|kommentare|comentarios)( \(\d+\))?:?"
+    r"|1 comment|\d+ (replies|responses)|leave a (comment|reply)|related (articles|posts|stories)"
 )
+# Words that make a header an article's own, as in the class "entry-header".
+ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # Elements that are meant for running text, rather than for layout.
 TEXT_TAGS = HEADINGS | {"blockquote", "dd", "dt", "figcaption", "li", "p", "pre"}
@@ -77,7 +78,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 def _classify(block: Block, rules: BlockRules) -> bool | None:
     """The first pass: whether a block is content by itself, or None if that is ambiguous."""
     if block.link_density > rules.max_link_density:
-        return False
+        # A headline often links to its own page.
+        return None if block.element.tag == "h1" and block.element.in_article else False
     if len(block.text) < rules.min_length:
         return None
     words = block.text.lower().split()
@@ -131,41 +133,59 @@ def _is_article(element: Element) -> bool:
 
 
 def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements that are hidden or marked as furniture, and all within them.
+    """The elements that are hidden, appended or marked as furniture, and all within them.
 
     An article within an article is a comment. A mark doesn't count on an element that wraps the
     headline and most of the page's text, nor on the headings in an article's own header.
     """
-    sums = [0, *accumulate(len(block.text) * (1 - block.link_density) for block in blocks)]
-    landmarks = [element for element in elements if element.tag in ("h1", "main")]
-    wrappers = set()
-    for element in landmarks:
-        while element and element not in wrappers:
-            wrappers.add(element)
-            element = element.parent
-
-    furniture, in_article = set(), set()
+    wrappers, appended = _wrappers(blocks, elements), _appended(blocks, elements)
+    furniture, own_headers = set(), set()
     for element in elements[1:]:
-        parent, attributes = element.parent, element.attributes
-        names = [element.tag, *(attributes.get(name) or "" for name in ("class", "id", "role"))]
-        words = re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(names))
-        is_marked = (
-            not FURNITURE.isdisjoint(map(str.lower, words))
-            or (element.tag == "article" and parent in in_article)
-            or "hidden" in attributes
-            or "display:none" in (attributes.get("style") or "").replace(" ", "")
+        parent, words = element.parent, marks_of(element.tag, element.attributes)
+        marks = words & FURNITURE
+        is_apart = (
+            element in appended
+            or is_hidden(element.attributes)
+            or (element.tag == "article" and parent.in_article)
         )
-        if element.tag == "article" or parent in in_article:
-            in_article.add(element)
         if parent in furniture:
-            heads_article = parent.tag == "header" and parent in in_article
-            if not (heads_article and element.tag in HEADINGS and parent.parent not in furniture):
+            furniture.add(element)
+        elif element in wrappers:
+            continue
+        elif is_apart or marks - {"header"}:
+            furniture.add(element)
+        elif parent in own_headers or marks:
+            is_own = parent in own_headers or parent.in_article or parent.in_main
+            if not (is_own or words & ARTICLE_WORDS):
                 furniture.add(element)
-        elif is_marked:
-            holds_most = sums[element.end] - sums[element.start] > sums[-1] / 2
-            if not (holds_most and element in wrappers):
-                furniture.add(element)
-    return furniture
+            elif element.tag not in HEADINGS:
+                own_headers.add(element)
+    return furniture | own_headers
+
+
+def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """The elements that hold both a headline, or ``main``, and most of the page's text."""
+    sums = [0, *accumulate(len(block.text) * (1 - block.link_density) for block in blocks)]
+    around = set()
+    for element in (e for e in elements if e.tag == "h1" or e.is_main):
+        while element and element not in around:
+            around.add(element)
+            element = element.parent
+    return {e for e in around if sums[e.end] - sums[e.start] > sums[-1] / 2}
+
+
+def _appended(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """Headings such as "3 Comments" and their later siblings, up to a heading of the same rank."""
+    appended, opened_by = set(), {}
+    for element in elements:
+        is_heading = element.tag in HEADINGS and element.start < element.end
+        if is_heading and element.tag <= opened_by.get(element.parent, "h6"):
+            opened_by.pop(element.parent, None)
+            if element.tag != "h1" and APPENDIX.fullmatch(blocks[element.start].text):
+                opened_by[element.parent] = element.tag
+        if element.parent in opened_by:
+            appended.add(element)
+    return appended
 
 
 def _frames(
@@ -174,19 +194,24 @@ def _frames(
     """Where on the page to look, which keeps out prose in unmarked comments and sidebars.
 
     That is the ``article`` with the headline. Otherwise it depends on the richest element, whose
-    own paragraphs have the most text that could be content: all articles if it lies in one, and
-    else the smallest element around both it and the headline.
+    own paragraphs have the most text that could be content. If it lies in an article, all articles
+    count, but for teasers, which start with a link. If not, the frame is the smallest element
+    around both it and the top headings, or else ``main``.
     """
-    headlines = [index for index in labels if blocks[index].element.tag == "h1"]
-    headed = [e for e in elements if headlines and e.holds(headlines[0]) and e.holds(headlines[-1])]
+    possible = [index for index, label in labels.items() if label is not False]
+
+    def around_all(tag: str) -> list[Element]:
+        found = [index for index in possible if blocks[index].element.tag == tag]
+        return [e for e in elements if e.holds(found[0]) and e.holds(found[-1])] if found else []
+
+    headed = around_all("h1")
     if headed_articles := list(filter(_is_article, headed)):
         return headed_articles[:1]
 
     wealth = Counter()
-    for index, label in labels.items():
-        if label is not False:
-            element, text = blocks[index].element, blocks[index].text
-            wealth[element.parent if element.tag in TEXT_TAGS else element] += len(text)
+    for index in possible:
+        element, text = blocks[index].element, blocks[index].text
+        wealth[element.parent if element.tag in TEXT_TAGS else element] += len(text)
     richest = max(wealth, key=wealth.get, default=elements[0])
 
     def holds_richest(element: Element) -> bool:
@@ -197,5 +222,6 @@ def _frames(
         if not articles or articles[-1].end <= element.start:
             articles.append(element)
     if any(map(holds_richest, articles)):
-        return articles
-    return list(filter(holds_richest, headed))[-1:] or elements[:1]
+        return [e for e in articles if holds_richest(e) or labels.get(e.start) is not False]
+    frames = headed or around_all("h2") or [e for e in elements if e.is_main]
+    return list(filter(holds_richest, frames))[-1:] or elements[:1]

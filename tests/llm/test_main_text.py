@@ -19,6 +19,8 @@ KEYWORDS = "flood river mill council wall weather rain storm water damage insura
 LINKS = '<a href="/">Home</a> | <a href="/news">News</a> | <a href="/sport">Sport</a>'
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>Nobody was hurt.</p><p>{SECOND}</p><p>More soon.</p>"
 ARTICLE = f"Flood\n{FIRST}\nNobody was hurt.\n{SECOND}\nMore soon."
+PARAGRAPHS = BODY.removeprefix("<h1>Flood</h1>")
+THREAD = f"<p>{REMARK}</p>" * 4
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Daily</h1></header><nav>{LINKS}</nav><main><article>{BODY}
@@ -32,8 +34,32 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{KEYWORDS}<tr><td>© Daily</table>",
     "flat": f"<div>{LINKS}</div>{BODY}<div>{KEYWORDS}</div><p>Tags</p><p>{LINKS}</p>© Daily",
     "all in a form": f"<form><div>{LINKS}</div><div>{BODY}</div><button>Send</button></form>",
-    "article header": f"<article><header><h1>Flood</h1><p>By Sam</p></header>{BODY[14:]}</article>",
+    "article header": f"""<article><header><h1>Flood</h1><p>By Sam</p></header>
+        {PARAGRAPHS}</article>""",
     "hidden": f'<article>{BODY}<p hidden>{REMARK}<p style="display: none">{REMARK}</article>',
+    "post header": f"""<div><div class="post-header"><h1>Flood</h1><div>By Sam</div></div>
+        <div>{PARAGRAPHS}</div></div><div>{LINKS}</div>""",
+    "header in main": f"""<header><h1>Daily</h1></header>
+        <main><header><div><h1>Flood</h1></div><nav><h2>Menu</h2></nav></header>{PARAGRAPHS}""",
+    "linked headline": f'<article><h1><a href="/flood">Flood</a></h1>{PARAGRAPHS}</article>',
+    "linked site name": f'<h1><a href="/">Daily</a></h1><div>{BODY}</div><div>{REMARK}</div>',
+    "state classes": f'<h1>Flood</h1><div class="text has-ads no-sidebar">{PARAGRAPHS}</div>',
+    "topic classes": f"""<article class="tag-social category-cookies comments-open">{BODY}</article>
+        <div id="comments">{THREAD}</div>""",
+    "inline": f"""<article>{BODY}<p><span hidden><span>a</span>b</span>
+        <i style="visibility:hidden">c</p>
+        <ins class="adsbygoogle">Buy boots</ins><a class="sponsored">Buy</a></article>""",
+    "open advert": f'<article><h1>Flood</h1><p><span class="ad">Buy boots{PARAGRAPHS}</article>',
+    "open button": f"<div><button>Menu</div><article>{BODY}</article>",
+    "custom element": f"<cookie-banner><p>{REMARK}</p></cookie-banner>{BODY}",
+    "labelled": f'<article>{BODY}<div aria-label="Advertisement">{REMARK}</div></article>',
+    "teasers": f"""<h1>Daily</h1><article><h2>Flood</h2>{PARAGRAPHS}</article>
+        <article><h3><a href="/dog">A dog</a></h3><p>{REMARK}</p></article>""",
+    "headed comments": f"<div>{BODY}<h3>3 Comments</h3><h4>Sam</h4><div>{REMARK}</div></div>",
+    "comments in article": f"<article>{BODY}<section><h2>Kommentare (4)</h2>{THREAD}</article>",
+    "long comments": f"<div><div>{BODY}</div><div><h3>Reader comments</h3>{THREAD}</div></div>",
+    "lower headline": f"<div><h2>Flood</h2>{PARAGRAPHS}</div><div><p>{REMARK}</p></div>",
+    "main alone": f"<div>{REMARK}</div><main><p>Flood</p>{PARAGRAPHS}</main><div>{REMARK}</div>",
 }
 
 
