@@ -6,12 +6,15 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from daybook import plans, streaming
 from daybook.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # How a job's parameter of each type is given on the command line.
 OPTION_TYPES = {
     int: {"type": int, "help": "default: %(default)s"},
@@ -21,23 +24,34 @@ OPTION_TYPES = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: each public function that takes a session and a data folder."""
+def find_jobs() -> Jobs:
+    """Every job of the shop, in the order of their names."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if _parameters(function)[:2] == ["spark", "data_dir"] and not name.startswith("_"):
-                    jobs[name] = function
+            jobs.update(jobs_of(importlib.import_module(found.name)))
     return dict(sorted(jobs.items()))
 
 
+def jobs_of(module: ModuleType) -> Jobs:
+    """A module's jobs by name: each public function that takes a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if _parameters(function)[:2] == ["spark", "data_dir"] and not name.startswith("_")
+    }
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names."""
+    run_chosen(find_jobs(), "daybook.jobs", arguments)
+
+
+def run_chosen(jobs: Jobs, program: str, arguments: Sequence[str] | None) -> None:
     """Run one job, and show the start of its result or store all of it."""
-    parser = argparse.ArgumentParser(prog="daybook.jobs", description=main.__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=run_chosen.__doc__)
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
