@@ -20,6 +20,7 @@ def text_function(
     """A column function made of ``compute``, which gives one value for each of a list of texts.
 
     It is called with whole texts, about ``PORTION_BYTES`` of them, and with "" in place of null.
+    Bytes that aren't UTF-8, which Spark's strings may hold, become replacement characters.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -32,9 +33,9 @@ def text_function(
 
 
 def _portions(texts: pa.Array) -> Iterator[list[str]]:
-    texts = texts.fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     # Each text also has a fixed cost, so a portion of empty ones is bounded too.
     sizes = pc.binary_length(texts).to_numpy() + 256
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION_BYTES, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield texts[start:end].to_pylist()
+        yield [text.decode(errors="replace") for text in texts[start:end].to_pylist()]
