@@ -5,10 +5,12 @@ import gzip
 import hashlib
 import random
 import zlib
+from unittest import mock
 
 import pytest
 from pyspark.errors import PythonException
 
+from daybook.llm.__main__ import main
 from daybook.llm.arc import UNKNOWN_DATE, convert_arc, convert_arc_files, parse_arc, read_arc
 from daybook.llm.warc import mark_revisits, parse_warc, read_warc
 from tests.llm.corpus import with_clashing
@@ -136,6 +138,18 @@ def test_odd_rows_a_huge_record_and_clashing_columns(spark, tmp_path):
     assert sorted(sizes) == [(0, "response"), (0, "response"), (len(huge), "response")]
 
 
+def test_the_command_line_converts_a_folder(spark, tmp_path):
+    old, new, listed = tmp_path / "old", tmp_path / "new", tmp_path / "listed"
+    old.mkdir()
+    (old / "1.arc").write_bytes(start() + record("http://a.example/", HEAD + b"page"))
+    folders = [f"--data-dir={old}", f"--output-dir={new}", f"--result-dir={listed}"]
+    with mock.patch("daybook.jobs.build_session", return_value=spark):
+        main(["convert_archives", *folders])
+    records = spark.read.parquet(str(listed)).select("record_type", "intact").collect()
+    assert sorted(records) == [("response", True), ("warcinfo", True)]
+    assert list(new.glob("*.warc.gz"))
+
+
 def test_an_empty_table(spark, tmp_path):
     convert_arc(archives(spark, []), str(tmp_path / "new"))
     assert not read_warc(spark, str(tmp_path / "new")).collect()
