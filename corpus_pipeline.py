@@ -5,6 +5,8 @@ their columns unchanged, extra ones included. Every stage reads texts whole, how
 null text as empty and a null id as the smallest, and turns an empty table into an empty table.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm.contamination import drop_contaminated
@@ -13,7 +15,9 @@ from daybook.llm.language import drop_unidentified, learn_dictionaries
 from daybook.llm.mixing import Recipe, mix
 from daybook.llm.near_duplicates import drop_near_duplicates
 from daybook.llm.tables import BENCHMARK, DOCUMENTS
-from daybook.session import scratch_table
+from daybook.session import scratch_folder
+from daybook.sources.journal import Journal
+from daybook.sources.storage import Location
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +61,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, through Parquet tables in the shared folder."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, through Parquet tables in ``work_dir``.
+
+    That is a new place in the shared folder unless it is given. Given again after a stop, it lets
+    the run go on after its last finished stage, so the input must not have changed meanwhile.
+    """
+    folder = Location(spark, work_dir or scratch_folder(spark, "corpus"))
+    journal = Journal(folder / "journal")
+    progress = journal.latest() or {"input": str(sf_dir), "tables": {}}
+    if progress["input"] != str(sf_dir):
+        raise ValueError(f"{folder.path} holds a run over {progress['input']}, not over {sf_dir}")
+
+    docs, tables = DOCUMENTS.read(spark, sf_dir), progress["tables"]
     for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+        if name not in tables:
+            tables = {**tables, name: f"{name}-{uuid.uuid4().hex}"}
+            stage(spark, docs, sf_dir).write.parquet((folder / tables[name]).path)
+            journal.append({**progress, "tables": tables})
+        docs = spark.read.parquet((folder / tables[name]).path)
     return docs

@@ -1,6 +1,9 @@
 """Each stage of the pipeline removes what it is there for, and nothing else."""
 
 from collections import Counter
+from unittest import mock
+
+import pytest
 
 import corpus_pipeline
 from daybook.llm.tables import BENCHMARK, DOCUMENTS
@@ -36,6 +39,24 @@ def test_the_stages_on_planted_and_odd_rows(spark, tmp_path):
     assert Counter(row.doc_id for row in mixed) == {row[0]: 2 for row in clean} | {200: 1}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    documents(spark, enumerate("abcd")).write.parquet(f"{data}/documents.parquet")
+    first = mock.Mock(side_effect=lambda spark, docs, folder: docs.where("doc_id > 0"))
+
+    def run_with_second_stage(condition: str):
+        stages = [("first", first), ("second", lambda spark, docs, folder: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, data, work)
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with_second_stage("if(doc_id < 3, true, raise_error('stopped'))")
+    assert sorted(row.doc_id for row in run_with_second_stage("doc_id < 3").collect()) == [1, 2]
+    assert first.call_count == 1
+    with pytest.raises(ValueError, match="not over elsewhere"):
+        corpus_pipeline.run(spark, "elsewhere", work)
+
+
 def test_empty_tables(spark, tmp_path):
     for table in (DOCUMENTS, BENCHMARK):
         spark.createDataFrame([], table.schema).write.parquet(f"{tmp_path}/{table.name}.parquet")
