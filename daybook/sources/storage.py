@@ -1,7 +1,7 @@
 """Listings and small bookkeeping files, through the file systems that Spark itself uses."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -71,6 +71,14 @@ class Location:
             stream.close()
         draft.rename(target)
 
+    def write_joined(self, parts: Iterable["Location"]) -> None:
+        """Make this a new file with the bytes of ``parts``, holding one small buffer at a time."""
+        streams = self.spark._jvm.org.apache.hadoop.io.IOUtils
+        with closing(self._system.create(self._path, False)) as target:
+            for part in parts:
+                with closing(part._system.open(part._path)) as source:
+                    streams.copyBytes(source, target, 2**20, False)
+
     def rename(self, target: "Location") -> None:
         """Move this file to a place that is still free."""
         if target.exists() or not self._system.rename(self._path, target._path):
