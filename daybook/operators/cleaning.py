@@ -1,6 +1,6 @@
 """Turning raw text rows into typed rows. No row is dropped and no text fails the job."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,17 @@ def text_columns(rows: DataFrame) -> list[str]:
 
 
 def standardize(
-    raw: DataFrame, parsers: Mapping[str, Parser], null_tokens: Sequence[str] = NULL_TOKENS
+    raw: DataFrame,
+    parsers: Mapping[str, Parser],
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
-    """Clean every text column, extra ones included, then parse those that ``parsers`` names."""
-    texts, tokens = text_columns(raw), tuple(null_tokens)
+    """Clean every text column, extra ones included, then parse those that ``parsers`` names.
+
+    With ``only``, the columns that it doesn't name stay as they are.
+    """
+    texts = [name for name in text_columns(raw) if only is None or name in only]
+    tokens = tuple(null_tokens)
     # In two projections, because a parser mentions its input several times.
     cleaned = raw.withColumns({name: _cleaned(name, tokens) for name in texts})
     return cleaned.withColumns(
@@ -43,9 +50,11 @@ def standardize_orders(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS)
     return standardize(raw, ORDER_PARSERS, null_tokens)
 
 
-def standardize_items(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+def standardize_items(
+    raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, only: Collection[str] | None = None
+) -> DataFrame:
     """Items with a decimal quantity and price, and an instant."""
-    return standardize(raw, ITEM_PARSERS, null_tokens)
+    return standardize(raw, ITEM_PARSERS, null_tokens, only)
 
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -14,6 +14,7 @@ Rules = Mapping[str, Column]
 REASON = "rejection_reason"
 REQUIRED_ORDER_FIELDS = ("order_id", "customer_id", "order_date", "status")
 ORDER_REASONS = tuple(f"null_{field}" for field in REQUIRED_ORDER_FIELDS)
+CHECKED_ITEM_FIELDS = ("order_id", "quantity", "unit_price")
 NULL_QUANTITY = "null_quantity"
 INVALID_UNIT_PRICE = "invalid_unit_price"
 ORPHAN_ITEM = "orphan_item"

@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 from daybook.functions.money import AMOUNT_TYPE
 from daybook.functions.text import NULL_TOKENS
 from daybook.operators import revenue
-from daybook.operators.cleaning import standardize_items, standardize_orders
+from daybook.operators.cleaning import standardize_items, standardize_orders, where_parsed
 from daybook.operators.skew import HotKeys, find_hot_keys, lookup, never_broadcast
-from daybook.operators.validation import REQUIRED_ORDER_FIELDS, tag_items, tag_orders, valid_rows
+from daybook.operators.validation import (
+    CHECKED_ITEM_FIELDS,
+    REASON,
+    REQUIRED_ORDER_FIELDS,
+    tag_items,
+    tag_items_by_orphan_keys,
+    tag_orders,
+    valid_rows,
+)
 from daybook.operators.versions import newest_versions
 from daybook.sources.csv_files import ITEMS, ORDERS
 from daybook.sources.tables import RAW_ITEMS, RAW_ORDERS
@@ -108,6 +116,11 @@ class Book(OrderBook):
         """Every delivered item, cleaned."""
         return standardize_items(self.raw_items, self.null_tokens)
 
+    @cached_property
+    def items_to_check(self) -> DataFrame:
+        """Like ``items``, but the columns that no rule reads are still as they were delivered."""
+        return standardize_items(self.raw_items, self.null_tokens, CHECKED_ITEM_FIELDS)
+
     @cached_property
     def hot_orders(self) -> HotKeys:
         """The order keys with very many items. Finding them runs a job over the key column."""
@@ -145,6 +158,17 @@ class Book(OrderBook):
         """Each order date's revenue, rounded to cents, and its number of orders."""
         return revenue.round_days(revenue.daily_totals(self.order_revenue, self.batch_keys))
 
+    def rejected_items(self, orphan_keys: DataFrame) -> DataFrame:
+        """The cleaned items for the quarantine, given the distinct keys that have orphans.
+
+        The columns that no rule reads are cleaned last, for the rejects alone. Cleaning them all
+        ahead of the join also makes the generated method too long for the JVM to compile.
+        """
+        tagged = tag_items_by_orphan_keys(self.items_to_check, orphan_keys)
+        rejected = where_parsed(tagged, F.col(REASON).isNotNull())
+        unchecked = set(self.raw_items.columns) - set(CHECKED_ITEM_FIELDS)
+        return standardize_items(rejected, self.null_tokens, unchecked)
+
     def of_completed_orders(self, rows: DataFrame) -> DataFrame:
         """Keep the item rows of valid, completed orders and add the order's date and customer."""
         parents = revenue.completed(self.valid_orders)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.text import NULL_TOKENS
 from daybook.operators.report import batch_figures, batch_revenue, summarize, tally_orders
-from daybook.operators.validation import rejected_rows, tag_items_by_orphan_keys
+from daybook.operators.validation import rejected_rows
 from daybook.plans.book import Book
 from daybook.session import cached, checkpoint, scratch_folder
 from daybook.sources.csv_files import (
@@ -34,18 +34,17 @@ def process_batches(book: Book, run_dates: DataFrame | None = None) -> Iterator[
     is written. ``run_dates`` names batches that get a report even if they have no rows.
     """
     started_at = datetime.now(timezone.utc)
-    tally = tally_orders(book.whole_orders, book.items, book.keys)
+    tally = tally_orders(book.whole_orders, book.items_to_check, book.keys)
     with cached(tally):
         summary = checkpoint(summarize(tally, book.batch_keys))
         if run_dates is not None:
             summary = summary.unionByName(run_dates.select("run_date"), allowMissingColumns=True)
         orders = rejected_rows(tally).select("rejected_order.*")
         orphan_keys = tally.where(~F.col("is_valid")).select(book.keys)
-        items = tag_items_by_orphan_keys(book.items, orphan_keys)
         yield Outputs(
             revenue=batch_revenue(summary, book.batch_keys),
             rejected_orders=orders.drop("line_id", "duplicates_removed"),
-            rejected_items=rejected_rows(items),
+            rejected_items=book.rejected_items(orphan_keys),
             figures=batch_figures(summary, book.batch_keys),
             started_at=started_at,
         )
@@ -58,7 +57,11 @@ def process_files(
     """Apply the daily rules to the two CSV files of a run date, parsing each file once."""
     started_at = datetime.now(timezone.utc)
     book = Book(*read_batch(spark, input_dir, run_date), null_tokens=null_tokens)
-    with catching_malformed_records(), cached(book.items), process_batches(book) as outputs:
+    with (
+        catching_malformed_records(),
+        cached(book.items_to_check),
+        process_batches(book) as outputs,
+    ):
         dated = outputs.each(lambda rows: rows.withColumn("run_date", F.lit(run_date)))
         yield replace(dated, started_at=started_at)
 

@@ -98,7 +98,7 @@ def process_landed(landing: Landing, run_dates: DataFrame) -> Iterator[Outputs]:
     """Apply the daily rules to the landed batches of ``run_dates``, which must all be ready."""
     raw_orders, raw_items = landing.raw_rows(ORDERS, run_dates), landing.raw_rows(ITEMS, run_dates)
     book = Book(raw_orders, raw_items, per_run_date=True)
-    with cached(book.items), process_batches(book, run_dates) as outputs:
+    with cached(book.items_to_check), process_batches(book, run_dates) as outputs:
         yield outputs
 
 

@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from daybook.plans.book import Book
+from daybook.plans.daily.batch import process_batches
 from daybook.session import scratch_folder, shared_folder
 from tests.jobs import JOBS
 
@@ -42,6 +44,17 @@ def test_generated_methods_stay_short_enough_to_be_compiled(explain, name):
     assert max(map(int, sizes)) < 8_000
 
 
+def test_only_rejected_items_are_cleaned_in_full(spark, messy_dir, configure, capsys):
+    configure("spark.sql.adaptive.enabled", False)
+    with process_batches(Book.read(spark, messy_dir, per_run_date=True)) as outputs:
+        outputs.rejected_items.explain()
+        after_join = capsys.readouterr().out.partition("BroadcastHashJoin")[0]
+        outputs.rejected_items.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+    assert "RLIKE(ingested_at" in after_join
+
+
 @pytest.mark.parametrize(
     ("name", "scans"), [("duplicate_count", 1), ("orphan_causes", 2), ("arrival_lag", 2)]
 )
