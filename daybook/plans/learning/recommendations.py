@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.ordered import walk_in_slices
-from daybook.operators.skew import find_hot_keys, lookup
+from daybook.operators.skew import HotKeys, find_hot_keys, lookup
 from daybook.plans.book import Book
-from daybook.session import checkpoint
+from daybook.session import checkpoint, shuffle_partitions
 
 HELD_OUT_FROM = date(2025, 3, 1)
+CANDIDATES_PER_TASK = 250_000
 
 # The group that stands for all customers. No cleaned product id is empty.
 _EVERYONE = ""
@@ -39,8 +40,9 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
             F.count("*").alias("owned"),
         )
     )
+    hot_customers = find_hot_keys(owned, ["customer_id"])
     in_groups = (
-        lookup(rated, customers, ["customer_id"], hot=find_hot_keys(owned, ["customer_id"]))
+        lookup(rated, customers, ["customer_id"], hot=hot_customers)
         .groupBy("group", "product_id", "buyers")
         .agg(F.count("*").cast("double").alias("score"))
     )
@@ -48,12 +50,11 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
     best_first = [F.desc("score"), F.desc("buyers"), "product_id"]
     rankings = walk_in_slices(in_groups.unionByName(overall), ["group"], best_first)
 
+    most_candidates = customers.agg(F.sum(2 * (F.col("owned") + count))).first()[0] or 0
+    tasks = max(shuffle_partitions(owned.sparkSession), most_candidates // CANDIDATES_PER_TASK + 1)
     product_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(*best_first))
     return (
-        _candidates(customers, rankings, count)
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.max("buyers").alias("buyers"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        _not_owned(_candidates(customers, rankings, count), owned, hot_customers, tasks)
         .select("customer_id", product_rank.alias("product_rank"), "product_id", "score")
         .where(F.col("product_rank") <= count)
     )
@@ -87,3 +88,23 @@ def _candidates(customers: DataFrame, rankings: DataFrame, count: int) -> DataFr
         .select("customer_id", "owned", F.inline("entries"))
         .where(F.col("position") <= depth)
     )
+
+
+def _not_owned(candidates: DataFrame, owned: DataFrame, hot: HotKeys, tasks: int) -> DataFrame:
+    """Each candidate that its customer hasn't bought, once, with its best score.
+
+    Candidates are many times the rows that they are unpacked from, which Spark cannot foresee when
+    it sizes tasks. So they are dealt over ``tasks`` before any of them is held in memory. Only a
+    hot customer's are split up, so that the others' can be cut to the best few where they lie.
+    """
+    pair = ["customer_id", "product_id"]
+    bought = owned.select(*pair, F.lit(True).alias("is_owned"))
+    return (
+        candidates.select(*pair, "score", "buyers")
+        .unionByName(bought, allowMissingColumns=True)
+        .withColumn("spread", F.when(hot.holds_row, F.col("product_id")))
+        .repartition(tasks, "customer_id", "spread")
+        .groupBy(*pair, "spread")
+        .agg(*[F.max(name).alias(name) for name in ("score", "buyers", "is_owned")])
+        .where(F.isnull("is_owned"))
+    )

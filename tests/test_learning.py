@@ -1,5 +1,6 @@
 """The learned results beat simple baselines on held-out data, and never see that data."""
 
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -184,6 +185,19 @@ def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark, as_at_scale)
     ]
 
 
+def test_more_candidates_are_ranked_in_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr("daybook.plans.learning.recommendations.CANDIDATES_PER_TASK", 100)
+    purchases = spark.range(300).selectExpr("string(id) customer_id", "string(id % 6) product_id")
+    offers = recommend(purchases)
+    offers.explain()
+    tasks = re.findall(r"hashpartitioning\(customer_id[^)]*, (\d+)\)", capsys.readouterr().out)
+    candidates = 300 * 2 * 6
+    assert max(map(int, tasks)) >= candidates / 100
+    assert sorted((int(row.customer_id), int(row.product_id)) for row in offers.collect()) == [
+        (customer, new) for customer in range(300) for new in range(6) if new != customer % 6
+    ]
+
+
 def test_batches_without_a_file_score_as_anomalies(spark, sample_dir):
     data = sample_dir("sf0.01")
     reports = run_sql("quality_report", data).to_pandas()
