@@ -40,7 +40,8 @@ def process_batches(book: Book, run_dates: DataFrame | None = None) -> Iterator[
         if run_dates is not None:
             summary = summary.unionByName(run_dates.select("run_date"), allowMissingColumns=True)
         orders = rejected_rows(tally).select("rejected_order.*")
-        orphan_keys = tally.where(~F.col("is_valid")).select(book.keys)
+        has_orphans = ~F.col("is_valid") & (F.col("line_count") > 0)
+        orphan_keys = tally.where(has_orphans).select(book.keys)
         yield Outputs(
             revenue=batch_revenue(summary, book.batch_keys),
             rejected_orders=orders.drop("line_id", "duplicates_removed"),

@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -17,7 +18,7 @@ from daybook.plans.daily.backfill import (
     reprocess,
     rerun_dates,
 )
-from daybook.plans.daily.batch import run_daily_job
+from daybook.plans.daily.batch import process_batches, run_daily_job
 from daybook.plans.daily.landing import run_landed_batches
 from daybook.plans.daily.requests import folder_name, replay_run_requests
 from daybook.plans.daily.steps import report_json_sink
@@ -320,3 +321,15 @@ def test_each_requested_folder_holds_its_last_success(spark, messy_dir, tmp_path
         days = records_of(folder / "daily_revenue.csv")
         assert (report.run_date, rejects) == (last.held_run_date, last.held_rejects)
         assert sum(float(day["total_revenue"]) for day in days) == pytest.approx(last.held_revenue)
+
+
+def test_items_are_looked_up_only_among_the_keys_that_have_orphans(spark, messy_dir):
+    book = Book.read(spark, messy_dir, per_run_date=True)
+    expected = book.tagged_items.dropna(subset="rejection_reason")
+    orphans = expected.where("rejection_reason = 'orphan_item'").select(book.keys)
+    with (
+        mock.patch.object(book, "rejected_items", wraps=book.rejected_items) as finding_rejects,
+        process_batches(book) as outputs,
+    ):
+        assert set(finding_rejects.call_args.args[0].collect()) == set(orphans.collect())
+        assert bag(outputs.rejected_items.toArrow()) == bag(expected.toArrow())
